@@ -1,0 +1,87 @@
+"""Which generated statements may run unattended, and which of them can share one run.
+
+People ask the same few questions about many different subscribers and hosts. Statements that differ only in such a
+name, or in their LIMIT, have the same *shape*, and one join answers all of them with a single scan.
+"""
+
+from collections.abc import Collection
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from wiretone.functions.text import or_default
+from wiretone.functions.times import as_utc
+
+# The only words that may precede an opening parenthesis. Spark SQL also has functions that run arbitrary code.
+CALLABLE_WORDS = (
+    *("abs", "avg", "ceil", "coalesce", "count", "date_trunc", "floor", "hour", "length", "lower", "max", "min"),
+    *("now", "round", "stddev", "sum", "to_date", "upper"),
+    *("and", "by", "distinct", "having", "in", "not", "or", "select", "where"),
+)
+
+# Stands in a shape for the name that its statements ask about.
+ASKED_NAME = "asked.asked_name"
+
+_NAME_FILTER = r"\A([^']* where (?:subscriber|second_party|severity|anomaly_type) ?= ?)'((?:[^']++|'')*+)'"
+_LIMIT = r" limit ([0-9]{1,9})\z"
+_SIMPLE_ORDER = r" order by (\w+(?: asc| desc)?(?:, ?\w+(?: asc| desc)?)*)\z"
+
+
+def is_approved(statement: Column, tables: Collection[str]) -> Column:
+    """Whether the statement is one plain SELECT over one of `tables`, with only everyday functions."""
+    code = F.regexp_replace(_normalized(statement), r"'[^']*'", "''")
+    calls = F.regexp_extract_all(code, F.lit(r"(\w+) ?\("), 1)
+    return (
+        code.rlike(rf"\Aselect .* from (?:{'|'.join(tables)})(?: (?:where|group|order|limit) .*)?\z")
+        & ~code.rlike(r"[^\w (),.*+/<>=!%'-]|--|/\*|\bfrom\b.*\bfrom\b")
+        & ~code.rlike(r".\b(?:select|union|intersect|except|minus|table|values|over|using)\b")
+        & ~statement.rlike(r"[\\$]")
+        & (F.size(F.array_except(calls, F.lit(list(CALLABLE_WORDS)))) == 0)
+    )
+
+
+def with_shapes(statements: DataFrame, as_of: datetime, row_cap: int) -> DataFrame:
+    """Split each approved `sql_text` into a `shape`, the `asked_name` to put in it, `sort_keys` and a `row_limit`.
+
+    A statement that cannot share a run keeps its name and its ORDER BY in the shape. `now()` becomes `as_of`.
+    """
+    text, body, sort_keys = F.col("_text"), F.col("_body"), F.col("sort_keys")
+    parts = (
+        statements.withColumn("_text", _normalized(F.col("sql_text"), as_of))
+        .withColumn("_body", F.regexp_replace(text, _LIMIT, ""))
+        .withColumn("sort_keys", F.regexp_extract(body, _SIMPLE_ORDER, 1))
+    )
+
+    def is_selected(key: Column) -> Column:
+        return F.regexp_like(body, F.concat(F.lit(r"\Aselect (?:.*(?:,| as) ?)?\b"), key, F.lit(r"(?:,.*)? from ")))
+
+    # A shared run sorts its output afterwards, so it can only sort by columns that are selected.
+    key_names = F.regexp_extract_all(sort_keys, F.lit(r"(?:\A|, ?)(\w+)"), 1)
+    sorts_output = body.startswith("select * from ") | F.forall(key_names, is_selected)
+    unsorted = F.regexp_replace(body, _SIMPLE_ORDER, "")
+    is_plain = ~unsorted.rlike(r"\b(?:or|order|limit|rollup|cube)\b") & ~sort_keys.rlike(r"\b[0-9]")
+    shared = body.rlike(_NAME_FILTER + r"(?:\z| (?:and|group|order) )") & sorts_output & is_plain
+    own_limit = F.regexp_extract(text, _LIMIT, 1).try_cast("int")
+    asked_name = F.replace(F.regexp_extract(body, _NAME_FILTER, 2), F.lit("''"), F.lit("'"))
+    split = {
+        "shape": F.when(shared, F.regexp_replace(unsorted, _NAME_FILTER, f"$1{ASKED_NAME}")).otherwise(body),
+        "asked_name": or_default(F.when(shared, asked_name), ""),
+        "sort_keys": or_default(F.when(shared, sort_keys), ""),
+        "is_shared": shared,
+        "row_limit": F.least(own_limit, F.lit(row_cap)),
+    }
+    return parts.withColumns(split).drop("_text", "_body")
+
+
+def _normalized(statement: Column, as_of: datetime | None = None) -> Column:
+    """The statement in lower case with single spaces and no final semicolon. Quoted texts stay as they are."""
+
+    def tidy(part: Column, place: Column) -> Column:
+        code = F.regexp_replace(F.lower(part), r"\s+", " ")
+        if as_of:
+            moment = f"timestamp '{as_utc(as_of).isoformat()}'"
+            code = F.regexp_replace(code, r"\bnow ?\( ?\)|\bcurrent_timestamp\b", moment)
+        return F.when(place % 2 == 0, code).otherwise(part)
+
+    return F.btrim(F.array_join(F.transform(F.split(statement, "'"), tidy), "'"), F.lit(" ;"))

@@ -1,0 +1,73 @@
+"""Tables with one current row per key, for upserts and for what a stream carries from batch to batch."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from wiretone.functions.times import utc_date
+from wiretone.plans.ranking import top_per_key
+from wiretone.plans.workspace import cached
+from wiretone.schemas import LONG, struct
+from wiretone.sources.tables import Batch, FileTable
+
+REVISION = "revision"
+
+
+class KeyedTable:
+    """An upsert appends only the changed rows, and a read keeps each key's newest. Keys must not be null.
+
+    Once `fold_after` writes have piled up, the next upsert rewrites them as one. With `dated_by`, which must be one
+    of the keys, lookups and folding touch only the dates concerned.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        keys: Sequence[str],
+        dated_by: str | None = None,
+        fold_after: int = 16,
+    ):
+        self.schema = schema
+        self.keys = list(keys)
+        self.fold_after = fold_after
+        self.changes = FileTable(spark, path, struct(schema, **{REVISION: LONG}), dated_by)
+
+    def has_applied(self, batch: Batch | None) -> bool:
+        """Whether this batch is already part of the table."""
+        return self.changes.has_applied(batch)
+
+    def read(self) -> DataFrame:
+        """The current row of every key."""
+        return self._newest(self.changes.read()).drop(REVISION)
+
+    def rows_for(self, wanted: DataFrame) -> DataFrame:
+        """The current rows of those keys that occur in `wanted`."""
+        stored = self.changes.read(self._dates_of(wanted))
+        return self._newest(stored.join(wanted.select(self.keys).distinct(), self.keys, "left_semi")).drop(REVISION)
+
+    def upsert(self, rows: DataFrame, batch: Batch | None = None) -> None:
+        """Insert new keys and update known ones. `rows` has one row per key; a repeated batch is skipped."""
+        crowded = {date for date, loads in self.changes.loads_per_date().items() if loads >= self.fold_after}
+        if crowded:
+            self.changes.replace(self._newest(self.changes.read(crowded)), lambda date: date in crowded)
+        self.changes.append(rows.withColumn(REVISION, F.lit(self.changes.version().number)), batch)
+
+    def merge(self, rows: DataFrame, combine: Sequence[Column], batch: Batch | None = None) -> None:
+        """Upsert, for each key in `rows`, the `combine` aggregates over those rows and the key's stored one."""
+        if not self.has_applied(batch):
+            with cached(rows):
+                self.upsert(rows.unionByName(self.rows_for(rows)).groupBy(self.keys).agg(*combine), batch)
+
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        if any(loads > 1 for loads in self.changes.loads_per_date().values()):
+            changes = top_per_key(changes, self.keys, [F.desc(REVISION)], 1)
+        return changes.select(*self.schema.names, REVISION)
+
+    def _dates_of(self, rows: DataFrame) -> set[str] | None:
+        if self.changes.dated_by is None or not self.changes.version().folders:
+            return None
+        return {row[0] for row in rows.select(utc_date(self.changes.dated_by).cast("string")).distinct().collect()}
