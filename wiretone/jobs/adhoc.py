@@ -4,7 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wiretone.sources.datasets import TRAFFIC_TABLE_NAMES, load_table
+from wiretone.sources.datasets import load_traffic
 
 DEFAULT_ROW_CAP = 100
 
@@ -22,5 +22,4 @@ def run_select(spark: SparkSession, statement: str, tables: Mapping[str, DataFra
 
 def query_tables(spark: SparkSession, statement: str, data_dir: str, row_cap: int = DEFAULT_ROW_CAP) -> DataFrame:
     """The first `row_cap` rows of a trusted SELECT over subscriber_stats, global_stats and traffic_anomalies."""
-    tables = {name: load_table(spark, data_dir, name) for name in TRAFFIC_TABLE_NAMES}
-    return run_select(spark, statement, tables).limit(row_cap)
+    return run_select(spark, statement, load_traffic(spark, data_dir)).limit(row_cap)

@@ -4,9 +4,9 @@ Each remembers, in the same step in which it changes, up to which day it has bee
 since then, so repeating a run changes nothing and a missed run is made up for by the next.
 """
 
-from datetime import date
+from datetime import UTC, date, datetime, time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wiretone.functions.times import utc_date
@@ -61,8 +61,11 @@ def update_reach_summaries(summaries: FileTable, stats: DataFrame, before: date)
 
 
 def _unseen_days(stats: DataFrame, table: FileTable, before: date) -> DataFrame:
-    since = date.fromordinal(table.version().batches.get(_WRITER, 1))
-    if DATE_COLUMN in stats.columns:
-        return stats.where((F.col(DATE_COLUMN) >= since) & (F.col(DATE_COLUMN) < before))
-    start, end = (F.lit(f"{day.isoformat()}T00:00:00Z").cast("timestamp") for day in (since, before))
-    return stats.where((F.col("record_timestamp") >= start) & (F.col("record_timestamp") < end))
+    def precedes(day: date) -> Column:
+        if DATE_COLUMN in stats.columns:
+            return F.col(DATE_COLUMN) < day
+        return F.col("record_timestamp") < datetime.combine(day, time(), UTC)
+
+    fed_until = table.version().batches.get(_WRITER)
+    unseen = stats.where(precedes(before))
+    return unseen.where(~precedes(date.fromordinal(fed_until))) if fed_until else unseen

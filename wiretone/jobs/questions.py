@@ -19,7 +19,7 @@ from wiretone.plans.lookups import lookup
 from wiretone.plans.workspace import cached, materialize, run_together, scratch_folder
 from wiretone.schemas import DOUBLE, LONG, TEXT, struct
 from wiretone.sources.files import Folder
-from wiretone.sources.tables import Sink
+from wiretone.sources.tables import FileTable
 
 _QUESTION = struct(question_id=LONG, status=TEXT, sql_text=TEXT)
 ACCEPTED_STATEMENTS = struct(_QUESTION, warnings=T.ArrayType(TEXT), explanation=TEXT, confidence=DOUBLE)
@@ -29,10 +29,14 @@ _RESULTS = struct(shape_id=TEXT, asked_name=TEXT, rows=T.ArrayType(TEXT), error=
 CONCURRENT_SHAPES = 16
 
 
-def sort_questions(questions: DataFrame, accepted: Sink, refused: Sink, whole_words: bool = False) -> None:
-    """Write the accepted statements with their annotations, and apart from them all other questions with a reason."""
+def sort_questions(questions: DataFrame, accepted: FileTable, refused: FileTable, whole_words: bool = False) -> None:
+    """Write the accepted statements with their annotations, and apart from them all other questions with a reason.
+
+    A question that either table already holds is skipped, so the job can be run again on a log that has grown.
+    """
     is_accepted = F.col("status") == ACCEPTED
-    with cached(triage_questions(questions, whole_words)) as triaged:
+    done = accepted.read().select("question_id").union(refused.read().select("question_id"))
+    with cached(triage_questions(questions.join(done, "question_id", "left_anti"), whole_words)) as triaged:
         run_together(
             questions.sparkSession,
             lambda: accepted.append(triaged.where(is_accepted)),

@@ -31,7 +31,7 @@ _SIMPLE_ORDER = r" order by (\w+(?: asc| desc)?(?:, ?\w+(?: asc| desc)?)*)\z"
 def is_approved(statement: Column, tables: Collection[str]) -> Column:
     """Whether the statement is one plain SELECT over one of `tables`, with only everyday functions."""
     code = F.regexp_replace(_normalized(statement), r"'[^']*'", "''")
-    calls = F.regexp_extract_all(code, F.lit(r"(\w+) ?\("), 1)
+    calls = F.regexp_extract_all(code, F.lit(r"((?:\. ?)?\w+) ?\("), 1)
     return (
         code.rlike(rf"\Aselect .* from (?:{'|'.join(tables)})(?: (?:where|group|order|limit) .*)?\z")
         & ~code.rlike(r"[^\w (),.*+/<>=!%'-]|--|/\*|\bfrom\b.*\bfrom\b")

@@ -5,6 +5,7 @@ from collections.abc import Callable
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from wiretone.plans.lookups import lookup
@@ -16,7 +17,7 @@ TARGETS_PER_TILE = 8_192
 
 
 def compare_within_cells(
-    probes: DataFrame, targets: DataFrame, compare: Callable[[pa.Table, pa.Table], pa.Table], schema: StructType | str
+    probes: DataFrame, targets: DataFrame, compare: Callable[[pa.Table, pa.Table], pa.Table], schema: StructType
 ) -> DataFrame:
     """Run `compare(probes, targets)` so that each probe meets each target of its `cell` exactly once.
 
@@ -38,6 +39,10 @@ def compare_within_cells(
             .select([F.col(name).alias(name) for name in (*side.columns, "_row", "_column")])
         )
 
+    def compare_tile(tile_probes: pa.Table, tile_targets: pa.Table) -> pa.Table:
+        has_pairs = tile_probes.num_rows and tile_targets.num_rows
+        return compare(tile_probes, tile_targets) if has_pairs else to_arrow_schema(schema).empty_table()
+
     tile = "cell", "_row", "_column"
     pairs = tiled(probes, "_row", "_column").groupBy(*tile).cogroup(tiled(targets, "_column", "_row").groupBy(*tile))
-    return pairs.applyInArrow(lambda tile_probes, tile_targets: compare(tile_probes, tile_targets), schema)
+    return pairs.applyInArrow(compare_tile, schema)

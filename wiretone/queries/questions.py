@@ -11,7 +11,7 @@ from wiretone.models import LanguageModel, example_picker
 from wiretone.operators import generated_sql, prompts
 from wiretone.plans.workspace import scratch_folder
 from wiretone.queries.settings import AS_OF
-from wiretone.sources.datasets import TRAFFIC_TABLE_NAMES, load_table
+from wiretone.sources.datasets import load_table, load_traffic
 from wiretone.sources.tables import FileTable
 
 
@@ -140,5 +140,5 @@ def answer_questions_job(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, load_model: Callable[[], LanguageModel] = example_picker
 ) -> DataFrame:
     """Answer the questions: generate the missing SQL, screen it, and run what is approved over the stored tables."""
-    tables = {name: load_table(spark, data_dir, name) for name in TRAFFIC_TABLE_NAMES}
-    return answer_questions(load_table(spark, data_dir, "sql_questions"), tables, load_model, as_of)
+    questions = load_table(spark, data_dir, "sql_questions")
+    return answer_questions(questions, load_traffic(spark, data_dir), load_model, as_of)

@@ -13,6 +13,10 @@ SETTINGS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Recording the Python call site of every column expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A streaming job runs the same few hundred generated classes in every batch; the default cache holds 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # With isolation, each streaming query gets a class loader of its own and compiles all of them again.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

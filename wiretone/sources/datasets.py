@@ -6,7 +6,6 @@ from typing import Generic, NamedTuple, TypeVar
 from pyspark.sql import DataFrame, SparkSession
 
 from wiretone import schemas
-from wiretone.sources.files import Folder
 from wiretone.sources.tables import FileTable, JdbcTable, Sink
 
 TABLE_SCHEMAS = {
@@ -57,6 +56,12 @@ def stored_table(spark: SparkSession, data_dir: str, name: str) -> FileTable:
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the table `name` that a job wrote to `data_dir`, or else the plain Parquet `name.parquet` there."""
-    if Folder(spark, data_dir).exists(name):
-        return stored_table(spark, data_dir, name).read()
+    stored = stored_table(spark, data_dir, name)
+    if stored.exists():
+        return stored.read()
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+
+
+def load_traffic(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The three traffic tables of a data folder, by name."""
+    return {name: load_table(spark, data_dir, name) for name in TRAFFIC_TABLE_NAMES}

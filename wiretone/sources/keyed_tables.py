@@ -10,7 +10,7 @@ from wiretone.functions.times import utc_date
 from wiretone.plans.ranking import top_per_key
 from wiretone.plans.workspace import cached
 from wiretone.schemas import LONG, struct
-from wiretone.sources.tables import Batch, FileTable
+from wiretone.sources.tables import Batch, FileTable, Version
 
 REVISION = "revision"
 
@@ -42,19 +42,23 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        return self._newest(self.changes.read()).drop(REVISION)
+        version = self.changes.version()
+        return self._newest(self.changes.read(version=version), version).drop(REVISION)
 
     def rows_for(self, wanted: DataFrame) -> DataFrame:
         """The current rows of those keys that occur in `wanted`."""
-        stored = self.changes.read(self._dates_of(wanted))
-        return self._newest(stored.join(wanted.select(self.keys).distinct(), self.keys, "left_semi")).drop(REVISION)
+        version = self.changes.version()
+        stored = self.changes.read(self._dates_of(wanted) if version.folders else None, version)
+        matches = stored.join(wanted.select(self.keys).distinct(), self.keys, "left_semi")
+        return self._newest(matches, version).drop(REVISION)
 
     def upsert(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Insert new keys and update known ones. `rows` has one row per key; a repeated batch is skipped."""
-        crowded = {date for date, loads in self.changes.loads_per_date().items() if loads >= self.fold_after}
+        version = self.changes.version()
+        crowded = {date for date, loads in version.loads_per_date().items() if loads >= self.fold_after}
         if crowded:
-            self.changes.replace(self._newest(self.changes.read(crowded)), lambda date: date in crowded)
-        self.changes.append(rows.withColumn(REVISION, F.lit(self.changes.version().number)), batch)
+            self.changes.replace(self._newest(self.changes.read(crowded), version), lambda date: date in crowded)
+        self.changes.append(rows.withColumn(REVISION, F.lit(version.number)), batch)
 
     def merge(self, rows: DataFrame, combine: Sequence[Column], batch: Batch | None = None) -> None:
         """Upsert, for each key in `rows`, the `combine` aggregates over those rows and the key's stored one."""
@@ -62,12 +66,12 @@ class KeyedTable:
             with cached(rows):
                 self.upsert(rows.unionByName(self.rows_for(rows)).groupBy(self.keys).agg(*combine), batch)
 
-    def _newest(self, changes: DataFrame) -> DataFrame:
-        if any(loads > 1 for loads in self.changes.loads_per_date().values()):
+    def _newest(self, changes: DataFrame, version: Version) -> DataFrame:
+        if any(loads > 1 for loads in version.loads_per_date().values()):
             changes = top_per_key(changes, self.keys, [F.desc(REVISION)], 1)
         return changes.select(*self.schema.names, REVISION)
 
     def _dates_of(self, rows: DataFrame) -> set[str] | None:
-        if self.changes.dated_by is None or not self.changes.version().folders:
+        if self.changes.dated_by is None:
             return None
         return {row[0] for row in rows.select(utc_date(self.changes.dated_by).cast("string")).distinct().collect()}

@@ -43,6 +43,10 @@ class Version:
     folders: list[str] = field(default_factory=list)
     batches: dict[str, int] = field(default_factory=dict)
 
+    def loads_per_date(self) -> Counter[str]:
+        """How many writes make up each ISO date. An undated table counts them all under ''."""
+        return Counter(map(_date_of, self.folders))
+
 
 class FileTable:
     """Folders that Spark writes, plus a small file that lists which of them are current.
@@ -69,6 +73,10 @@ class FileTable:
         self.file_format = file_format
         self._versions = Folder(spark, f"{self.path}/_versions")
 
+    def exists(self) -> bool:
+        """Whether the table was ever created or written to."""
+        return self._versions.exists("1.json")
+
     def version(self) -> Version:
         """The newest version. They are numbered without gaps, so a binary search finds it without a listing."""
 
@@ -88,14 +96,11 @@ class FileTable:
         last = self.version().batches.get(batch.writer)
         return last is not None and last >= batch.number
 
-    def loads_per_date(self) -> Counter[str]:
-        """How many writes make up each ISO date. An undated table counts them all under ''."""
-        return Counter(map(_date_of, self.version().folders))
-
-    def read(self, dates: Collection[str] | None = None) -> DataFrame:
-        """The current rows, of all or only of the given ISO dates. Later writes do not change the result."""
+    def read(self, dates: Collection[str] | None = None, version: Version | None = None) -> DataFrame:
+        """The rows of all or only of the given ISO dates, now or as of `version`. Later writes do not change them."""
         schema = struct(self.schema, **{DATE_COLUMN: DATE}) if self.dated_by else self.schema
-        paths = [f"{self.path}/{name}" for name in self.version().folders if dates is None or _date_of(name) in dates]
+        folders = (version or self.version()).folders
+        paths = [f"{self.path}/{name}" for name in folders if dates is None or _date_of(name) in dates]
         if not paths:
             return no_rows(self.spark, schema)
         reader = self.spark.read.format(self.file_format).schema(schema).option("basePath", self.path)
@@ -103,7 +108,7 @@ class FileTable:
 
     def create(self) -> None:
         """Make an empty table unless one exists."""
-        if not self.version().number:
+        if not self.exists():
             self._publish([], [], None)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
@@ -118,6 +123,14 @@ class FileTable:
             retired = [name for name in self.version().folders if dates(_date_of(name))]
             self._publish(self._write(rows), retired, batch)
 
+    def consolidate(self, max_loads: int = 16) -> None:
+        """Rewrite as one each date that has more than `max_loads` writes, as a stream's small batches leave behind."""
+        version = self.version()
+        dates = {date for date, loads in version.loads_per_date().items() if loads > max_loads}
+        if dates:
+            retired = [name for name in version.folders if _date_of(name) in dates]
+            self._publish(self._write(self.read(dates, version)), retired, None)
+
     def _write(self, rows: DataFrame) -> list[str]:
         load = f"load=x{uuid4().hex}"
         typed = rows.select([F.col(column.name).cast(column.dataType) for column in self.schema])

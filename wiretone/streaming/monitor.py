@@ -5,9 +5,9 @@ need from that archive. Windows follow the time of arrival, so a packet with a w
 """
 
 from collections.abc import Sequence
-from typing import Literal
+from typing import Literal, get_args
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wiretone.operators import rollups
@@ -73,10 +73,20 @@ def monitor_mac_traffic(
         _fill_tables(run, traffic, rollups.with_bounds(destinations), tables, judge)
 
 
+def read_archive(spark: SparkSession, archive: str) -> DataFrame:
+    """The packets in a monitor's archive, or in any other Parquet folder of packets, for a backfill."""
+    rows = spark.read.schema(DECODED_MESSAGES).parquet(str(archive))
+    return well_formed(rows.fillna(WELL_FORMED, "status"))
+
+
 def _archived_packets(run: StreamRun, topic: Topic, archive: str, starting: Position) -> DataFrame:
-    """Start decoding, and return the stream of packets. Malformed messages are counted in the log and stay in the
-    archive, with their payload and the reason."""
-    since = {"earliest": lambda: None, "latest": run.first_started}[starting]()
+    """Start decoding, and return the stream of packets.
+
+    Malformed messages are counted in the log and stay in the archive, each with its payload and the reason.
+    """
+    if starting not in get_args(Position):
+        raise ValueError(f"A job starts at the earliest or the latest message, not at {starting!r}")
+    since = run.first_started() if starting == "latest" else None
     malformed = F.count_if(F.col("status") != WELL_FORMED).alias("malformed_messages")
     decoded = decode_messages(topic.read(run.spark, since)).observe("decoded", F.count("*").alias("messages"), malformed)
     writer = decoded.writeStream.format("parquet").option("path", str(archive))
