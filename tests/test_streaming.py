@@ -1,5 +1,6 @@
 """The streaming jobs equal their batch counterparts, across restarts, failures and late packets."""
 
+import inspect
 import json
 import logging
 import time
@@ -10,7 +11,8 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.builders import at, frame, message, messages, packet, packets, records, registry, stat, stats, values
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, run_duckdb
+from tests.test_queries_against_sql import RESTATEMENTS
 from wiretone import schemas
 from wiretone.jobs.alerts import AlertFeed
 from wiretone.operators import attribution, filters, rollups
@@ -26,6 +28,8 @@ from wiretone.streaming.publisher import publish_captures
 from wiretone.streaming.replay import in_slices
 from wiretone.streaming.runs import Mode, StreamRun
 
+REPLAYED = [query for query in RESTATEMENTS if "min_slices" in inspect.signature(query).parameters]
+
 
 def deliveries(tmp_path, *batches):
     """Add each batch to the inbox and yield the run that should take it in."""
@@ -42,7 +46,7 @@ class FailsOnce:
     """A sink whose job dies right after its first write."""
 
     def __init__(self, sink):
-        self.sink, self.has_failed = sink, False
+        self.sink, self.has_applied, self.has_failed = sink, sink.has_applied, False
 
     def append(self, rows, batch=None):
         self.sink.append(rows, batch)
@@ -56,7 +60,7 @@ def rerun_on_failure(run, job):
         job(run)
     except StreamingQueryException as error:
         assert "power cut" in str(error)
-        job(StreamRun(run.spark, run.checkpoint, run.mode))
+        rerun_on_failure(StreamRun(run.spark, run.checkpoint, run.mode), job)
 
 
 def test_monitor_survives_restarts_and_a_crash_between_its_writes(spark, tmp_path, caplog):
@@ -66,9 +70,10 @@ def test_monitor_survives_restarts_and_a_crash_between_its_writes(spark, tmp_pat
     topic = messages(spark, [*map(message, rows), {"arrival_time": at(220), "payload": "{bad"}])
     devices, tables = write_registry(registry(spark), tmp_path / "registry"), traffic_tables(spark, tmp_path)
     source, alerts = topics.MessageFolder(str(tmp_path / "inbox")), FailsOnce(AlertFeed(spark, tmp_path / "alerts"))
+    fragile = tables._replace(global_stats=FailsOnce(tables.global_stats))
 
     def job(run):
-        monitor.monitor_traffic(run, source, devices, tmp_path / "archive", tables, alerts, "earliest")
+        monitor.monitor_traffic(run, source, devices, tmp_path / "archive", fragile, alerts, "earliest")
 
     with caplog.at_level(logging.WARNING, "wiretone"):
         for run in deliveries(tmp_path, *split(topic, "message_id", 3, 5)):
@@ -224,6 +229,11 @@ def test_silence_is_reported_once_and_without_waiting_for_the_silent(spark, tmp_
     ]
 
 
+@pytest.mark.parametrize("query", REPLAYED, ids=lambda query: query.__name__)
+def test_stops_do_not_change_a_replay(spark, data_dir, query):
+    assert_same_rows(query(spark, data_dir, min_slices=3), run_duckdb(RESTATEMENTS[query], data_dir))
+
+
 def test_slices_hold_every_row_once_and_in_order(spark):
     rows = packets(spark, [packet(seconds) for seconds in (9, 1, 1, 1, 1, 1, 5, 3)])
     slices = [values(part, "arrival_time") for part in in_slices(rows, "arrival_time", min_slices=4)]

@@ -1,6 +1,7 @@
 """Stored tables, the shared folder, and the batch jobs that maintain tables."""
 
 from datetime import date
+from pathlib import Path
 from types import SimpleNamespace
 from unittest.mock import Mock
 
@@ -33,22 +34,33 @@ def test_a_repeated_batch_is_skipped_for_its_own_writer_only(spark, tmp_path):
 def test_a_failed_write_changes_nothing_and_readers_keep_their_snapshot(spark, tmp_path):
     table = stored_table(spark, tmp_path, "subscriber_stats")
     table.append(stats(spark, [stat(0, 1), stat(DAY, 2)]))
-    snapshot = table.read()
+    version, snapshot = table.version(), table.read()
     with pytest.raises(Exception, match="disk on fire"):
-        table.replace(snapshot.withColumn("bytes", F.raise_error("disk on fire")))
+        table.replace(version, ["2025-03-10"], snapshot.withColumn("bytes", F.raise_error("disk on fire")))
     assert values(table.read(), "bytes") == [(1,), (2,)]
-    table.replace(stats(spark, [stat(DAY, 3)]), lambda day: day == "2025-03-11")
+    table.replace(version, ["2025-03-11"], stats(spark, [stat(DAY, 3)]))
     assert values(table.read(), "bytes", "record_date") == [(1, date(2025, 3, 10)), (3, date(2025, 3, 11))]
     assert values(snapshot, "bytes") == [(1,), (2,)]
 
 
+def test_a_replacement_keeps_later_appends_and_refuses_a_rival(spark, tmp_path):
+    table = stored_table(spark, tmp_path, "subscriber_stats")
+    table.append(stats(spark, [stat(0, 1)]))
+    version = table.version()
+    table.append(stats(spark, [stat(0, 2)]))
+    table.replace(version, version.dates(), stats(spark, [stat(0, 3)]))
+    with pytest.raises(RuntimeError, match="Another job"):
+        table.replace(version, version.dates(), stats(spark, [stat(0, 4)]))
+    assert values(table.read(), "bytes") == [(2,), (3,)]
+
+
 def test_consolidation_keeps_rows_and_applied_batches(spark, tmp_path):
     table = stored_table(spark, tmp_path, "subscriber_stats")
     for number in range(3):
         table.append(stats(spark, [stat(0), stat(DAY * number)]), Batch("stream", number))
     before = table.read()
-    table.consolidate(max_loads=1)
-    assert set(table.version().loads_per_date().values()) == {1} and table.has_applied(Batch("stream", 2))
+    table.consolidate(min_loads=2)
+    assert len(table.version().folders) == 3 and table.has_applied(Batch("stream", 2))
     assert_same_rows(table.read(), before)
 
 
@@ -76,6 +88,14 @@ def test_scratch_space_is_the_configured_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in file
 
 
+def test_staging_removes_its_own_folder_and_nothing_else(spark):
+    kept = workspace.materialize(spark.range(2), "numbers")
+    before = set(Path(spark.conf.get("spark.checkpoint.dir")).iterdir())
+    with workspace.staged(spark.range(3), "numbers") as numbers:
+        assert numbers.count() == 3
+    assert set(Path(spark.conf.get("spark.checkpoint.dir")).iterdir()) == before and kept.count() == 2
+
+
 def test_a_cluster_never_gets_a_local_scratch_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -17,4 +17,4 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     Catalyst pushes a filter below a plain projection by pasting the column's expression into it, which would parse
     a JSON text again for every field the filter mentions. It does not push filters through a generator.
     """
-    return rows.withColumn(name, F.explode(F.array(value)))
+    return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))

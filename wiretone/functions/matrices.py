@@ -6,7 +6,9 @@ import pyarrow.compute as pc
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray, dim: int) -> np.ndarray:
-    """One row of doubles per vector. A null vector, or one without exactly `dim` finite values, becomes zeros."""
+    """One row of doubles per list or packed vector. A list without exactly `dim` finite values becomes zeros."""
+    if not pa.types.is_nested(vectors.type):
+        return np.frombuffer(b"".join(vectors.to_pylist()), np.float32).reshape(-1, dim).astype(float)
     fits = pc.fill_null(pc.equal(pc.list_value_length(vectors), dim), False)
     values = pc.list_flatten(vectors.filter(fits)).to_numpy(zero_copy_only=False)
     matrix = np.zeros((len(vectors), dim))
@@ -15,6 +17,11 @@ def to_matrix(vectors: pa.Array | pa.ChunkedArray, dim: int) -> np.ndarray:
     return matrix
 
 
+def pack(vectors: pa.Array, dim: int) -> pa.Array:
+    """Vectors as the bytes of their 32-bit floats, which Spark writes and shuffles many times faster than arrays."""
+    return pa.array([vector.tobytes() for vector in to_matrix(vectors, dim).astype(np.float32)], pa.binary())
+
+
 def unit_matrix(vectors: pa.Array | pa.ChunkedArray, dim: int) -> np.ndarray:
     """Like `to_matrix`, with every row that is not zero scaled to length 1."""
     matrix = to_matrix(vectors, dim)
@@ -24,29 +31,28 @@ def unit_matrix(vectors: pa.Array | pa.ChunkedArray, dim: int) -> np.ndarray:
 
 def to_vectors(matrix: np.ndarray) -> pa.Array:
     """The rows of a matrix as an Arrow column."""
-    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[-1]
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
-def round_score(scores: np.ndarray) -> np.ndarray:
-    """Round half up to six decimals, so that ties are real ties and not decided by floating-point noise."""
-    return np.sign(scores) * np.floor(np.abs(scores) * 1e6 + 0.5) / 1e6
+def best_per_row(scores: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, column and value of each row's `counts` highest scores above -inf, best first, ties to the left.
 
-
-def best_per_row(scores: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Row and column numbers of each row's `counts` highest scores above -inf, best first, ties to the left."""
+    Scores are rounded half up to six decimals before they are compared, so floating-point noise breaks no tie.
+    """
     depth = min(int(counts.max()), scores.shape[1])
-    floors = np.partition(scores, -depth, axis=1)[:, -depth]
+    floors = np.partition(scores, -depth, axis=1)[:, -depth] - 2e-6
     rows, columns = np.nonzero(scores >= np.maximum(floors, np.finfo(float).min)[:, None])
-    order = np.lexsort((columns, -scores[rows, columns], rows))
-    rows, columns = rows[order], columns[order]
-    wanted = np.arange(len(rows)) - np.searchsorted(rows, rows) < counts[rows]
-    return rows[wanted], columns[wanted]
+    contenders = scores[rows, columns]
+    rounded = np.sign(contenders) * np.floor(np.abs(contenders) * 1e6 + 0.5) / 1e6
+    order = np.lexsort((columns, -rounded, rows))
+    wanted = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < counts[rows]]
+    return rows[wanted], columns[wanted], rounded[wanted]
 
 
 def squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """From every point to every centre, rounded so that equal points always agree on the nearest."""
-    distances = (points**2).sum(axis=1)[:, None] - 2 * points @ centres.T + (centres**2).sum(axis=1)
+    distances = np.einsum("ij,ij->i", points, points)[:, None] + points @ (-2 * centres.T) + (centres**2).sum(axis=1)
     return np.maximum(distances, 0).round(12)
 
 
@@ -70,6 +76,5 @@ def cells_to_probe(
 
 def group_sums(points: np.ndarray, groups: np.ndarray, group_count: int) -> tuple[np.ndarray, np.ndarray]:
     """The number of points in each group, and their sum."""
-    sums = np.zeros((group_count, points.shape[1]))
-    np.add.at(sums, groups, points)
-    return np.bincount(groups, minlength=group_count), sums
+    sums = [points[groups == group].sum(axis=0) for group in range(group_count)]
+    return np.bincount(groups, minlength=group_count), np.array(sums)

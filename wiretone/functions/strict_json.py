@@ -2,7 +2,7 @@
 
 On its own `from_json` ignores whatever follows the first value, respells bare decimals, and returns the same text for
 the array [1] as for the string "[1]". `parse_object` closes the first gap at no extra cost. The other two are rare, so
-callers test values with `is_ambiguous` and read only those rows again, through `disambiguate`.
+callers test values with `any_ambiguous` and read only those rows again, through `disambiguate`.
 """
 
 from pyspark.sql import Column
@@ -53,9 +53,9 @@ def distinct_members(members: Column) -> Column:
     return let(members, rebuild)
 
 
-def is_ambiguous(value: Column) -> Column:
-    """Whether a parsed text may stand for an array, an object or a respelled number rather than for itself."""
-    return value.isNotNull() & value.rlike(r'\A(?:[\[{"]|-?[0-9]+\.[0-9]+(?:E|\z))')
+def any_ambiguous(values: Column) -> Column:
+    """Whether any text in a parsed array may stand for an array, an object or a respelled number instead of itself."""
+    return F.concat_ws("\n", F.lit(""), values).rlike(r'\n(?:[\[{"]|-?[0-9]++\.[0-9]++(?:E|\n|\z))')
 
 
 def disambiguate(text: Column) -> Column:

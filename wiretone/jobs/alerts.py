@@ -13,6 +13,10 @@ class AlertFeed:
     def __init__(self, spark: SparkSession, path: str):
         self.lines = FileTable(spark, path, struct(alert_line=TEXT), file_format="text")
 
+    def has_applied(self, batch: Batch | None) -> bool:
+        """Whether the feed already has the lines of this batch."""
+        return self.lines.has_applied(batch)
+
     def append(self, anomalies: DataFrame, batch: Batch | None = None) -> None:
         """Add a line for each anomaly. A batch that was applied before is skipped."""
         self.lines.append(alert_lines(anomalies), batch)

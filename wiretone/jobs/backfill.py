@@ -46,6 +46,7 @@ def backfill(
 
 def _replace_after(table: FileTable, computed: DataFrame, cut: datetime) -> None:
     """Dates before that of the cut are not even read."""
-    cut_date, is_after = cut.date().isoformat(), F.col("record_timestamp") > cut
-    kept = table.read([cut_date]).where(~is_after).select(table.schema.names)
-    table.replace(kept.union(computed.where(is_after).select(table.schema.names)), lambda date: date >= cut_date)
+    version, cut_date, is_after = table.version(), cut.date().isoformat(), F.col("record_timestamp") > cut
+    kept = table.read([cut_date], version).where(~is_after).select(table.schema.names)
+    rows = kept.union(computed.where(is_after).select(table.schema.names))
+    table.replace(version, {date for date in version.dates() if date >= cut_date}, rows)

@@ -16,11 +16,9 @@ COMPACTED_STATS = struct(struct(grain=TEXT), SUBSCRIBER_STATS, source_rows=LONG)
 def fold_old_rows(stats: DataFrame, cut: datetime) -> DataFrame:
     """Rows from `cut` on as they are, and one row per hour and connection for the rest. Folding twice is harmless."""
     is_old = F.col("record_timestamp") < as_utc(cut)
-    hours = (
-        stats.where(is_old)
-        .groupBy(F.lit("hour").alias("grain"), floor_time("record_timestamp", HOUR).alias("record_timestamp"), *CONNECTION)
-        .agg(F.sum("bytes").alias("bytes"), F.max("last_seen").alias("last_seen"), F.sum("source_rows").alias("source_rows"))
-    )
+    hour = F.lit("hour").alias("grain"), floor_time("record_timestamp", HOUR).alias("record_timestamp")
+    sums = [F.sum(name).alias(name) for name in ("bytes", "source_rows")]
+    hours = stats.where(is_old).groupBy(*hour, *CONNECTION).agg(F.max("last_seen").alias("last_seen"), *sums)
     return hours.unionByName(stats.where(~is_old))
 
 
@@ -31,10 +29,11 @@ def compact_stats(spark: SparkSession, data_dir: str, cut: datetime) -> DataFram
     `source_rows`, which its other readers and writers need not know about.
     """
     table = FileTable(spark, f"{data_dir}/subscriber_stats", COMPACTED_STATS, dated_by="record_timestamp")
-    due = _with_grain(table.read()).where((F.col("grain") == "minute") & (F.col("record_timestamp") < as_utc(cut)))
-    dates = {row[0].isoformat() for row in due.select(DATE_COLUMN).distinct().collect()}
-    if dates:
-        table.replace(fold_old_rows(_with_grain(table.read(dates)).drop(DATE_COLUMN), cut), lambda date: date in dates)
+    version = table.version()
+    minutes = _with_grain(table.read(version=version)).where(F.col("grain") == "minute")
+    due = minutes.where(F.col("record_timestamp") < as_utc(cut)).select(DATE_COLUMN).distinct()
+    if dates := {row[0].isoformat() for row in due.collect()}:
+        table.replace(version, dates, fold_old_rows(_with_grain(table.read(dates, version)).drop(DATE_COLUMN), cut))
     return _with_grain(table.read()).drop(DATE_COLUMN)
 
 

@@ -8,33 +8,39 @@ from collections.abc import Iterator
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wiretone.functions.matrices import cells_to_probe, to_matrix, to_vectors, unit_matrix
+from wiretone.functions import matrices
 from wiretone.functions.vectors import is_usable
 from wiretone.operators.search import DEFAULT_HITS, SINGLE_WEIGHT, TEXT_SEARCH, Modality, best_documents
-from wiretone.plans.kmeans import fit_kmeans
-from wiretone.schemas import INT, TEXT, VECTOR, struct
+from wiretone.plans.kmeans import even_centres, starting_centres
+from wiretone.schemas import BINARY, INT, TEXT, struct
 
 MAX_CELLS = 1_024
-MIN_PROBED_CELLS = 8
-_CELLS = "cell int, centre array<double>, documents long"
+MIN_PROBED_CELLS = 5
+_ENTRIES = struct(id=TEXT, vector=BINARY, cell=INT)
+_CENTRES = "cell int, centre array<double>"
 
 
 def build_index(corpus: DataFrame, path: str, modality: Modality = TEXT_SEARCH) -> None:
     """Write an index of the usable vectors to a new folder. The list of cells comes last and marks it complete."""
-    spark = corpus.sparkSession
-    vectors = corpus.select(F.col("doc_id").alias("id"), F.col(modality.vector).cast(VECTOR).alias("vector"))
+    spark, as_points = corpus.sparkSession, partial(matrices.unit_matrix, dim=modality.dim)
+    vectors = corpus.select(F.col("doc_id").alias("id"), F.col(modality.vector).alias("vector"))
     vectors = vectors.where(is_usable(F.col("vector"), modality.dim))
-    cell_count = min(math.isqrt(corpus.count()) + 1, MAX_CELLS)
-    cells = fit_kmeans(vectors, cell_count, partial(unit_matrix, dim=modality.dim), max_passes=1, attempts=1)
-    placed = cells.assign(vectors).select("id", "vector", F.col("cluster_id").alias("cell"))
-    placed.hint("rebalance", "cell").write.partitionBy("cell").parquet(f"{path}/vectors")
+    row_count = vectors.count()
+    cell_count = min(math.isqrt(row_count // 3) + 1, MAX_CELLS)
+    centres = starting_centres(vectors, row_count, cell_count, as_points, even_centres)
 
-    numbers = pa.array(range(len(cells.centres)), pa.int32())
-    listing = pa.table({"cell": numbers, "centre": to_vectors(cells.centres), "documents": cells.sizes})
-    spark.createDataFrame(listing, _CELLS).coalesce(1).write.parquet(f"{path}/cells")
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            cells = matrices.nearest_centre(as_points(batch["vector"]), centres).astype("int32")
+            yield pa.record_batch([batch["id"], matrices.pack(batch["vector"], modality.dim), cells], _ENTRIES.names)
+
+    vectors.mapInArrow(place, _ENTRIES).hint("rebalance", "cell").write.partitionBy("cell").parquet(f"{path}/vectors")
+    listing = pa.table({"cell": pa.array(range(len(centres)), pa.int32()), "centre": matrices.to_vectors(centres)})
+    sizes = _entries(spark, path).groupBy("cell").count()
+    sizes.join(spark.createDataFrame(listing, _CENTRES), "cell").write.parquet(f"{path}/cells")
 
 
 def search_index(
@@ -46,21 +52,25 @@ def search_index(
 ) -> DataFrame:
     """Each usable request's best `hits` in the nearest `probed_share` of the cells. Scores are exact."""
     spark = requests.sparkSession
-    cells = spark.read.schema(_CELLS).parquet(f"{path}/cells").toArrow()
-    centres, sizes = to_matrix(cells["centre"], modality.dim), cells["documents"].to_numpy()
-    numbers = cells["cell"].to_numpy()
+    cells = spark.read.schema(f"{_CENTRES}, count long").parquet(f"{path}/cells").toArrow()
+    numbers, sizes = cells["cell"].to_numpy(), cells["count"].to_numpy()
+    centres = matrices.to_matrix(cells["centre"], modality.dim)
     min_cells = max(MIN_PROBED_CELLS, math.ceil(probed_share * len(centres)))
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            row, cell, _ = cells_to_probe(unit_matrix(batch[1], modality.dim), centres, sizes, min_cells, hits)
+            points = matrices.unit_matrix(batch[modality.vector], modality.dim)
+            row, cell, _ = matrices.cells_to_probe(points, centres, sizes, min_cells, hits)
             yield batch.take(row).append_column("cell", pa.array(numbers[cell]))
 
     asked = requests.select(F.col("request_id").alias("id"), modality.vector)
     asked = asked.where(is_usable(F.col(modality.vector), modality.dim))
     probes = asked.mapInArrow(route, struct(asked.schema, cell=INT))
     probed_cells = [row.cell for row in probes.select("cell").distinct().collect()]
-    stored = spark.read.schema(struct(id=TEXT, vector=VECTOR, cell=INT)).parquet(f"{path}/vectors")
-    documents = stored.where(F.col("cell").isin(probed_cells)).withColumnRenamed("vector", modality.vector)
+    documents = _entries(spark, path).where(F.col("cell").isin(probed_cells))
     queries = probes.withColumns({"top_k": F.lit(hits), modality.weight: F.lit(SINGLE_WEIGHT)})
-    return best_documents(queries, documents, [modality]).drop("total")
+    return best_documents(queries, documents.withColumnRenamed("vector", modality.vector), [modality]).drop("total")
+
+
+def _entries(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(_ENTRIES).parquet(f"{path}/vectors")

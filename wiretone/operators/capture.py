@@ -82,8 +82,8 @@ def with_event_time(packets: DataFrame) -> DataFrame:
 
 def _read_lines(lines: DataFrame) -> DataFrame:
     line = F.col("raw_line")
-    parsed = with_column_once(lines.withColumn("raw_line", strip(line)), "_json", strict_json.parse_object(line, _LINE))
-    records = with_column_once(parsed, "_record", F.coalesce(_plain_record(line), _unusual_record(line)))
+    parsed = with_column_once(lines, "_json", strict_json.parse_object(line, _LINE))
+    records = with_column_once(parsed, "_record", F.coalesce(_plain_record(line), _unusual_record(strip(line))))
     kind, length = F.col("_record.kind"), _field("frame_len")
     has_bad_length = (kind == "packet") & (length != "") & to_int32(length).isNull()
     line_kind = F.when(has_bad_length, "bad_field").otherwise(kind)
@@ -109,7 +109,7 @@ def _plain_record(line: Column) -> Column:
     # The schema reads a member that holds null like a missing one, and a layer of unknown keys like an empty one.
     may_hide_null = line.contains("null") & line.rlike(rf'"(?:index|{"|".join(LAYER_FIELDS)})"\s*:\s*null|\\')
     may_hide_keys = tcp.isNotNull() & tcp["tcp_tcp_srcport"].isNull()
-    has_odd_value = F.exists(F.array_append(values, timestamp), strict_json.is_ambiguous)
+    has_odd_value = strict_json.any_ambiguous(F.array_append(values, timestamp))
     is_packet = F.col("_json.layers.frame").isNotNull() & ~(may_hide_null | may_hide_keys | has_odd_value)
     kind = F.when(is_index, "index").otherwise("packet")
     return F.when(is_index | is_packet, _record(kind, timestamp, values, tcp.isNotNull()))

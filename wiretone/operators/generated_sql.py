@@ -107,7 +107,8 @@ def _first_fenced(reply: Column, fence: str) -> Column:
 
 def _objection(upper: Column, whole_words: bool) -> Column:
     def names(keyword: str) -> Column:
-        return upper.rlike(rf"(?<!\w){keyword}(?!\w)") if whole_words else upper.contains(keyword)
+        occurs = upper.contains(keyword)
+        return occurs & upper.rlike(rf"(?<!\w){keyword}(?!\w)") if whole_words else occurs
 
     forbidden = [F.when(names(keyword), FORBIDDEN_TEXT + keyword) for keyword in FORBIDDEN_KEYWORDS]
     return F.coalesce(*forbidden, F.when(~upper.startswith("SELECT"), NOT_SELECT_TEXT))

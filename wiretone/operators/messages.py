@@ -80,5 +80,5 @@ def _exact_values(payload: Column, message: Column) -> Column:
 
     first_reading = values_of(message)
     second_reading = let(F.from_json(strict_json.disambiguate(payload), _MESSAGE), settle)
-    in_doubt = F.exists(first_reading, strict_json.is_ambiguous)
+    in_doubt = strict_json.any_ambiguous(first_reading)
     return F.when(in_doubt, second_reading).when(message.isNotNull(), result(first_reading, F.lit(False)))

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wiretone.functions.matrices import best_per_row, round_score, unit_matrix
+from wiretone.functions.matrices import best_per_row, unit_matrix
 from wiretone.functions.text import or_default
 from wiretone.functions.vectors import is_usable
 from wiretone.plans.tiles import compare_within_cells
@@ -125,13 +125,12 @@ def _score(queries: pa.Table, documents: pa.Table, modalities: Sequence[Modality
             probes = unit_matrix(some[modality.vector], modality.dim)
             similarity += some[modality.weight].to_numpy()[:, None] * (probes @ target.T)
             eligible &= ~probes.any(axis=1)[:, None] | target.any(axis=1)
-        scores = np.where(eligible, round_score(similarity + 1), -np.inf)
-        row, column = best_per_row(scores, some["top_k"].to_numpy())
+        row, column, score = best_per_row(np.where(eligible, similarity + 1, -np.inf), some["top_k"].to_numpy())
         hits = {
             "request_id": some["id"].take(row),
             "top_k": some["top_k"].take(row),
             "doc_id": documents["id"].take(column),
-            "score": scores[row, column],
+            "score": score,
             "scored": np.where(np.diff(row, prepend=-1) > 0, eligible.sum(axis=1)[row], 0),
         }
         found.append(pa.table(hits))

@@ -3,12 +3,13 @@
 from collections.abc import Callable
 
 import numpy as np
+from pyspark.ml.feature import Normalizer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wiretone.functions.vectors import dot, is_usable
+from wiretone.functions.vectors import is_usable
 from wiretone.models import TextModel
 from wiretone.plans.inference import Step, apply_step
 from wiretone.plans.lookups import lookup
@@ -46,11 +47,15 @@ def embed_queries_from_corpus(requests: DataFrame, corpus: DataFrame, dim: int =
     vector = F.col("text_embedding")
     query_words = requests.select("request_id", _each_word("query_text"))
     asked = query_words.select("word", F.lit(True).alias("is_asked")).distinct()
-    corpus_words = corpus.where(is_usable(vector, dim)).select("doc_id", vector, _each_word("transcription"))
-    mentions = lookup(corpus_words, asked, ["word"], spread_by=["doc_id"]).where("is_asked")
-    meanings = mentions.groupBy("word").agg(
-        Summarizer.sum(array_to_vector(vector), 1 / F.sqrt(dot(vector, vector))).alias("directions"),
-        F.count("*").alias("mentions"),
+    # Words are matched first and vectors fetched afterwards, so no vector is copied for every word of its transcript.
+    corpus_words = lookup(corpus.select("doc_id", _each_word("transcription")), asked, ["word"], spread_by=["doc_id"])
+    mentions = corpus_words.where("is_asked").groupBy("doc_id").agg(F.collect_list("word").alias("words"))
+    usable = corpus.where(is_usable(vector, dim)).select("doc_id", array_to_vector(vector).alias("vector"))
+    directions = Normalizer(inputCol="vector", outputCol="direction").transform(usable.join(mentions, "doc_id"))
+    meanings = (
+        directions.select(F.explode("words").alias("word"), "direction")
+        .groupBy("word")
+        .agg(Summarizer.sum(F.col("direction")).alias("directions"), F.count("*").alias("mentions"))
     )
     known_words = lookup(query_words, meanings, ["word"], spread_by=["request_id"]).where(F.col("mentions") > 0)
     meaning = vector_to_array(Summarizer.sum(F.col("directions"), 1 / F.col("mentions")), "float32")

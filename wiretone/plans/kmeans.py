@@ -23,10 +23,9 @@ AsPoints = Callable[[pa.Array], np.ndarray]
 
 @dataclass(frozen=True)
 class Clustering:
-    """A point belongs to the nearest of `centres`; `sizes` and `means` describe each centre's points."""
+    """A point belongs to the nearest of `centres`; `means` holds the mean of each centre's points."""
 
     centres: np.ndarray
-    sizes: np.ndarray
     means: np.ndarray
     as_points: AsPoints
 
@@ -44,21 +43,13 @@ class Clustering:
         return rows.mapInArrow(label, struct(rows.schema, cluster_id=INT, distance=DOUBLE))
 
 
-def fit_kmeans(
-    rows: DataFrame, k: int, as_points: AsPoints, tolerance: float = 0.01, max_passes: int = 50, attempts: int = 4
-) -> Clustering:
-    """Find at most `k` clusters, refining until under `tolerance` of the rows are nearer to another cluster's mean."""
+def fit_kmeans(rows: DataFrame, k: int, as_points: AsPoints, tolerance: float = 0.02, max_passes: int = 50) -> Clustering:
+    """Find at most `k` clusters, refining until at most `tolerance` of the rows are nearer to another's mean."""
     row_count = rows.count()
     if not row_count:
-        return Clustering(np.empty((0, 0)), np.empty(0, int), np.empty((0, 0)), as_points)
-
-    def seed(sample: pa.Table) -> pa.Table:
-        return pa.table({"centre": to_vectors(seed_centres(as_points(sample.sort_by("id")["vector"]), k, attempts))})
-
-    sample = rows.where(in_sample(F.lit(SEED_ROWS_PER_CENTRE * k / row_count))).select("id", "vector")
-    seeds = sample.groupBy().applyInArrow(seed, "centre array<double>")
-    clustering, _ = _refine(rows, as_points, np.array(sorted(row.centre for row in seeds.collect())))
-    for _ in range(max_passes - 1):
+        return Clustering(np.empty((0, 0)), np.empty((0, 0)), as_points)
+    clustering, _ = _refine(rows, as_points, starting_centres(rows, row_count, k, as_points, spread_centres))
+    for _ in range(max_passes):
         refined, moved = _refine(rows, as_points, clustering.means, clustering.centres)
         if moved <= tolerance * row_count:
             break
@@ -66,31 +57,55 @@ def fit_kmeans(
     return clustering
 
 
+def starting_centres(
+    rows: DataFrame, row_count: int, k: int, as_points: AsPoints, choose: Callable[[np.ndarray, int], np.ndarray]
+) -> np.ndarray:
+    """At most `k` centres, fitted in one task to a sample whose size depends only on `k`."""
+
+    def seed(sample: pa.Table) -> pa.Table:
+        return pa.table({"centre": to_vectors(choose(as_points(sample.sort_by("id")["vector"]), k))})
+
+    sample = rows.where(in_sample(F.lit(SEED_ROWS_PER_CENTRE * k / max(row_count, 1)))).select("id", "vector")
+    return np.array(sorted(row.centre for row in sample.groupBy().applyInArrow(seed, "centre array<double>").collect()))
+
+
 def in_sample(fraction: Column) -> Column:
     """Whether a row is among the `fraction` of rows whose `id` hashes lowest."""
     return F.shiftrightunsigned(F.xxhash64("id"), 11) / 2.0**53 < fraction
 
 
-def seed_centres(points: np.ndarray, k: int, attempts: int = 1) -> np.ndarray:
-    """At most `k` distinct centres for a bounded sample: the best of some k-means++ starts, each briefly refined."""
+def even_centres(sample: np.ndarray, k: int) -> np.ndarray:
+    """At most `k` centres with about equally many points each, as the cells of an index should have."""
+    distinct = np.array(list({point.tobytes(): point for point in sample}.values()))
+    return _settle(sample, np.random.default_rng(0).permutation(distinct)[:k])
+
+
+def spread_centres(sample: np.ndarray, k: int, attempts: int = 6) -> np.ndarray:
+    """At most `k` centres that also find small, remote clusters: the best of several greedy k-means++ starts."""
     random = np.random.default_rng(0)
 
     def attempt() -> np.ndarray:
-        chosen = [random.integers(len(points))]
-        gaps = squared_distances(points, points[chosen])[:, 0]
+        chosen = [random.integers(len(sample))]
+        gaps = squared_distances(sample, sample[chosen])[:, 0]
         while len(chosen) < k and gaps.any():
-            candidates = random.choice(len(points), size=4, p=gaps / gaps.sum())
-            gaps_with = np.minimum(gaps[:, None], squared_distances(points, points[candidates]))
+            candidates = random.choice(len(sample), size=4, p=gaps / gaps.sum())
+            gaps_with = np.minimum(gaps[:, None], squared_distances(sample, sample[candidates]))
             best = gaps_with.sum(axis=0).argmin()
             chosen.append(candidates[best])
             gaps = gaps_with[:, best]
-        centres = points[chosen]
-        for _ in range(10):
-            sizes, sums = group_sums(points, nearest_centre(points, centres), len(centres))
-            centres = sums[sizes > 0] / sizes[sizes > 0, None]
-        return centres
+        return _settle(sample, sample[chosen])
+
+    def cost(centres: np.ndarray) -> float:
+        return squared_distances(sample, centres).min(axis=1).sum()
+
+    return min((attempt() for _ in range(attempts)), key=cost)
+
 
-    return min((attempt() for _ in range(attempts)), key=lambda found: squared_distances(points, found).min(axis=1).sum())
+def _settle(sample: np.ndarray, centres: np.ndarray, steps: int = 8) -> np.ndarray:
+    for _ in range(steps):
+        sizes, sums = group_sums(sample, nearest_centre(sample, centres), len(centres))
+        centres = sums[sizes > 0] / sizes[sizes > 0, None]
+    return centres
 
 
 def _refine(
@@ -112,4 +127,4 @@ def _refine(
     totals = partial.groupBy("slot").agg(F.sum("total").alias("total")).toArrow().sort_by("slot")["total"]
     sizes, moved, sums = np.hsplit(totals.to_numpy().reshape(len(centres), -1), [1, 2])
     means = np.where(sizes > 0, sums / np.maximum(sizes, 1), centres)
-    return Clustering(centres, sizes[:, 0].astype(int), means, as_points), int(moved.sum())
+    return Clustering(centres, means, as_points), int(moved.sum())

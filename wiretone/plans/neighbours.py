@@ -5,57 +5,71 @@ is compared with only the residents of those, so the work grows little faster th
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from wiretone.functions import matrices
-from wiretone.plans.kmeans import SEED_ROWS_PER_CENTRE, in_sample, seed_centres
+from wiretone.plans.kmeans import SEED_ROWS_PER_CENTRE, even_centres, in_sample
 from wiretone.plans.lookups import lookup
 from wiretone.plans.ranking import top_per_key
 from wiretone.plans.tiles import compare_within_cells
 from wiretone.plans.workspace import materialize
-from wiretone.schemas import DOUBLE, LONG, TEXT, struct
+from wiretone.schemas import BINARY, DOUBLE, LONG, TEXT, struct
 
-CELL_SIZE = 128
+CELL_SIZE = 256
 CROWDED_SIZE = 16 * CELL_SIZE
 MAX_CHILDREN = 512
 MAX_LEVELS = 4
 # How many of a split cell's children a vector goes on to: as a resident of that cell, and as a visitor.
-RESIDENT_PROBES = 10
+RESIDENT_PROBES = 8
 VISITOR_PROBES = 3
 
 
 def nearest_neighbours(points: DataFrame, dim: int, k: int) -> DataFrame:
     """For each `id` with its usable `vector`, `k` others as `rank`, `neighbour_id` and their exact `similarity`."""
-    # Equal vectors have the same neighbours, so one of them searches for all. No list of k can show more of them than
-    # the k + 1 with the smallest ids, so only those need a cell, however many copies there are.
     fingerprint = F.concat_ws(":", F.xxhash64("vector"), F.xxhash64(F.lit(1), "vector"))
     points = points.select("id", "vector", fingerprint.alias("fingerprint"))
-    rows = top_per_key(points, ["fingerprint"], ["id"], k + 1).select(
-        *points.columns,
-        F.lit(0).cast("long").alias("cell"),
-        F.lit(True).alias("resides"),
-        (F.col("rank") == 1).alias("searches"),
-    )
-    rows = materialize(rows, "cells")
+    rows = materialize(_first_cell(points, dim, k + 1), "cells")
     for _ in range(MAX_LEVELS):
         crowded = rows.where("resides").groupBy("cell").count().where(F.col("count") > CROWDED_SIZE)
         if crowded.isEmpty():
             break
         rows = materialize(_split_cells(rows, materialize(crowded, "crowded-cells"), dim, k + 1), "cells")
 
-    matches = _best_in_cells(rows, dim, k + 1)
-    best = top_per_key(matches, ["fingerprint"], [F.desc("similarity"), "neighbour_id"], k + 1)
-    in_order = F.sort_array(F.collect_list(F.struct("rank", "neighbour_id", "similarity")))
-    lists = best.groupBy("fingerprint").agg(in_order.alias("nearest"))
-    others = F.slice(F.filter("nearest", lambda near: near["neighbour_id"] != F.col("id")), 1, k)
-    return (
-        lookup(points.drop("vector"), lists, ["fingerprint"], spread_by=["id"], salts=2)
-        .select("id", F.posexplode(others).alias("place", "near"))
-        .select("id", (F.col("place") + 1).alias("rank"), "near.neighbour_id", "near.similarity")
+    merged = F.slice(F.sort_array(F.flatten(F.collect_list("nearest"))), 1, k + 1)
+    lists = _best_in_cells(rows, dim, k + 1).groupBy("fingerprint").agg(merged.alias("nearest"))
+    others = F.slice(F.filter("nearest", lambda near: near["id"] != F.col("id")), 1, k)
+    found = lookup(points.drop("vector"), lists, ["fingerprint"], spread_by=["id"], salts=2)
+    return found.select("id", F.posexplode(others).alias("place", "near")).select(
+        "id",
+        (F.col("place") + 1).alias("rank"),
+        F.col("near.id").alias("neighbour_id"),
+        (-F.col("near.negated_similarity")).alias("similarity"),
+    )
+
+
+def _first_cell(points: DataFrame, dim: int, list_length: int) -> DataFrame:
+    """All points in one cell, marked by whether each `resides` there and whether it `searches`.
+
+    Equal vectors have the same neighbours, so one of them searches for all. A list can only ever show those of them
+    with the smallest ids, so the others need no cell, however many copies there are.
+    """
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.set_column(1, "vector", matrices.pack(batch["vector"], dim))
+
+    packed = points.mapInArrow(pack, struct(id=points.schema["id"].dataType, vector=BINARY, fingerprint=TEXT))
+    return top_per_key(packed, ["fingerprint"], ["id"], list_length).select(
+        *packed.columns,
+        F.lit(0).cast("long").alias("cell"),
+        (F.col("rank") == 1).alias("searches"),
+        F.lit(True).alias("resides"),
     )
 
 
@@ -64,7 +78,7 @@ def _split_cells(rows: DataFrame, crowded: DataFrame, dim: int, min_residents: i
 
     def fit_children(sample: pa.Table) -> pa.Table:
         points = matrices.unit_matrix(sample.sort_by("id")["vector"], dim)
-        centres = seed_centres(points, min(math.ceil(sample["count"][0].as_py() / CELL_SIZE), MAX_CHILDREN))
+        centres = even_centres(points, min(math.ceil(sample["count"][0].as_py() / CELL_SIZE), MAX_CHILDREN))
         return pa.table(
             {
                 "cell": sample["cell"][: len(centres)],
@@ -93,27 +107,23 @@ def _split_cells(rows: DataFrame, crowded: DataFrame, dim: int, min_residents: i
     fraction = F.least(F.lit(1 / CELL_SIZE), MAX_CHILDREN / F.col("count")) * SEED_ROWS_PER_CENTRE
     samples = movers.where(F.col("resides") & in_sample(fraction)).groupBy("cell")
     children = samples.applyInArrow(fit_children, "cell long, id long, centre array<double>, sampled long")
-    moved_schema = rows.select("id", "vector", "fingerprint", "cell", "searches", "resides").schema
-    moved = compare_within_cells(movers, materialize(children, "centres"), descend, struct(moved_schema, child=LONG))
+    moved = compare_within_cells(movers, materialize(children, "centres"), descend, struct(rows.schema, child=LONG))
     stayers = sized.where(F.col("count").isNull()).drop("count")
     return stayers.unionByName(moved.withColumn("cell", F.xxhash64("cell", "child")).drop("child"))
 
 
 def _best_in_cells(rows: DataFrame, dim: int, count: int) -> DataFrame:
-    """Each searcher's `count` most similar residents in every cell that it visits."""
+    """For each searcher and cell that it visits, the `nearest` residents, in a form that sorts the best first."""
 
     def compare(searchers: pa.Table, residents: pa.Table) -> pa.Table:
         residents = residents.sort_by("id")
         cosines = matrices.unit_matrix(searchers["vector"], dim) @ matrices.unit_matrix(residents["vector"], dim).T
-        scores = matrices.round_score(cosines)
-        row, column = matrices.best_per_row(scores, np.full(len(scores), count))
-        return pa.table(
-            {
-                "fingerprint": searchers["fingerprint"].take(row),
-                "neighbour_id": residents["id"].take(column),
-                "similarity": scores[row, column],
-            }
-        )
-
-    schema = struct(fingerprint=TEXT, neighbour_id=rows.schema["id"].dataType, similarity=DOUBLE)
+        _, column, similarity = matrices.best_per_row(cosines, np.full(len(cosines), count))
+        found = pa.table({"negated_similarity": -similarity, "id": residents["id"].take(column)}).to_struct_array()
+        offsets = np.arange(len(cosines) + 1, dtype=np.int32) * min(count, residents.num_rows)
+        nearest = pa.ListArray.from_arrays(offsets, found.combine_chunks())
+        return pa.table({"fingerprint": searchers["fingerprint"], "nearest": nearest})
+
+    match = struct(negated_similarity=DOUBLE, id=rows.schema["id"].dataType)
+    schema = struct(fingerprint=TEXT, nearest=ArrayType(match))
     return compare_within_cells(rows.where("searches"), rows.where("resides"), compare, schema)

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from wiretone.functions.times import DAY, HOUR, floor_time
 from wiretone.plans.lookups import lookup
 
-MAX_RANGES = 8_192
-SAMPLES_PER_RANGE = 32
+RANGES_PER_PARTITION = 8
+MAX_RANGES = 16_384
+SAMPLES_PER_RANGE = 16
 
 
 def running_sums(
@@ -51,7 +52,7 @@ def running_sums(
 
 def _range_cuts(rows: DataFrame, position: Column, row_count: int) -> list[list[int]]:
     """Sorted positions that split the rows evenly. They affect only the balance of the work, never a sum."""
-    ranges = min(4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_RANGES)
+    ranges = min(RANGES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_RANGES)
     fraction = min(1.0, ranges * SAMPLES_PER_RANGE / max(row_count, 1))
     sample = sorted(row[0] for row in rows.select(position).sample(fraction, seed=0).collect())
     return sample[SAMPLES_PER_RANGE::SAMPLES_PER_RANGE]
@@ -103,18 +104,21 @@ def as_of_join(events: DataFrame, history: DataFrame, key: str, time: str, value
     """
     readings = history.select(key, time, F.struct(time, value).alias("_reading"), F.lit(False).alias("_asked"))
     moments = events.select(key, time, F.lit(True).alias("_asked"))
+    merged = F.max("_reading").alias("_reading"), F.max("_asked").alias("_asked")
     timeline = (
         readings.unionByName(moments, allowMissingColumns=True)
         .groupBy(key, time)
-        .agg(F.max("_reading").alias("_reading"), F.max("_asked").alias("_asked"))
+        .agg(*merged)
         .withColumn("_hour", floor_time(time, HOUR))
     )
     latest = F.last("_reading", ignorenulls=True)
     earlier_hours = Window.partitionBy(key).orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         timeline.groupBy(key, "_hour")
-        .agg(F.max("_reading").alias("_reading"))
-        .select(key, "_hour", latest.over(earlier_hours).alias("_carried"))
+        .agg(*merged)
+        .withColumn("_carried", latest.over(earlier_hours))
+        .where("_asked")
+        .select(key, "_hour", "_carried")
     )
     this_hour = Window.partitionBy(key, "_hour").orderBy(time).rowsBetween(Window.unboundedPreceding, 0)
     answers = (

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-# Below this many bytes per core, a Parquet table usually has fewer row groups than the cluster has cores.
-SMALL_BYTES_PER_CORE = 8 * 1024**2
+# Spark makes no scan task for less than 4 MB of a file.
+SMALL_BYTES_PER_CORE = 3 * 1024**2
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -17,9 +17,12 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= limit
 
 
+def leaves_cores_idle(rows: DataFrame) -> bool:
+    """Whether a table is so small that scanning it makes fewer tasks than there are cores."""
+    return estimated_bytes(rows) <= rows.sparkSession.sparkContext.defaultParallelism * SMALL_BYTES_PER_CORE
+
+
 def use_all_cores(rows: DataFrame, row_id: str) -> DataFrame:
     """Spread a small table over every core ahead of costly per-row work. A large one is left unshuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or estimated_bytes(rows) > cores * SMALL_BYTES_PER_CORE:
-        return rows
-    return rows.repartition(cores, row_id)
+    return rows.repartition(cores, row_id) if leaves_cores_idle(rows) else rows

@@ -12,6 +12,8 @@ from uuid import uuid4
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from wiretone.sources.files import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -36,9 +38,23 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Cut the lineage by writing `rows` to the shared folder. Later plans then also know their true size."""
-    path = scratch_folder(rows.sparkSession, purpose)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _written(rows, scratch_folder(rows.sparkSession, purpose))
+
+
+@contextmanager
+def staged(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """Like `materialize`, for the length of a block, after which the folder made for it is removed."""
+    own_folder = scratch_folder(rows.sparkSession, purpose)
+    written = _written(rows, own_folder)
+    try:
+        yield written
+    finally:
+        Folder(rows.sparkSession, own_folder).remove()
+
+
+def _written(rows: DataFrame, new_folder: str) -> DataFrame:
+    rows.write.mode("errorifexists").parquet(new_folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(new_folder)
 
 
 @contextmanager

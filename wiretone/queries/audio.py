@@ -26,14 +26,9 @@ def read_audio_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the uploads as a folder of files, take that folder in again, and keep the files declared as audio."""
     folder = scratch_folder(spark, "uploads")
     write_upload_folder(load_table(spark, data_dir, "audio_clips"), folder)
-    files = read_upload_folder(spark, folder).where(corpus.is_declared_audio())
-    return files.select(
-        "upload_id",
-        "filename",
-        "content_type",
-        F.length("audio_bytes").cast("long").alias("size_bytes"),
-        F.sha2("audio_bytes", 256).alias("sha256"),
-    )
+    size, checksum = F.length("audio_bytes").cast("long"), F.sha2("audio_bytes", 256)
+    files = read_upload_folder(spark, folder, content=[size.alias("size_bytes"), checksum.alias("sha256")])
+    return files.where(corpus.is_declared_audio()).drop("upload_timestamp", "metadata")
 
 
 AUDIO_FILES_SQL = """

@@ -13,7 +13,7 @@ from wiretone.sources.datasets import load_table
 from wiretone.sources.registry import read_registry, write_registry
 from wiretone.sources.topics import LineFolder
 from wiretone.streaming.publisher import publish_captures
-from wiretone.streaming.replay import replay
+from wiretone.streaming.replay import Replay
 
 
 def classify_capture_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,14 +93,13 @@ RESOLVED_HOSTNAMES_SQL = _resolved_sql("SELECT seq, source_ip, dest_ip, source_h
 
 
 def capture_to_topic_job(
-    spark: SparkSession, data_dir: str, excluded_hosts: Collection[str] = MONITORING_HOSTS
+    spark: SparkSession, data_dir: str, min_slices: int = 1, excluded_hosts: Collection[str] = MONITORING_HOSTS
 ) -> DataFrame:
     """Replay the sniffer logs through the publisher, and read back the messages that it sent."""
-    work = scratch_folder(spark, "publisher")
-    lines, reverse_dns = load_table(spark, data_dir, "capture_lines"), load_table(spark, data_dir, "reverse_dns")
-    topic = LineFolder(f"{work}/topic")
-    for run in replay(lines, "line_id", f"{work}/logs", f"{work}/checkpoint", text_column="raw_line"):
-        publish_captures(run, f"{work}/logs", topic, reverse_dns, excluded_hosts)
+    replay = Replay(spark, data_dir, "capture_lines", "line_id", min_slices, text_column="raw_line")
+    topic, reverse_dns = LineFolder(f"{replay.folder}/topic"), load_table(spark, data_dir, "reverse_dns")
+    for run in replay:
+        publish_captures(run, replay.source, topic, reverse_dns, excluded_hosts)
     sent = spark.read.schema(struct(**{**dict.fromkeys(WIRE_NAMES, TEXT), "frameLen": INT})).json(topic.path)
     return sent.withColumnsRenamed({**WIRE_NAMES, "timestamp": "capture_ms"})
 

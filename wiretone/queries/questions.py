@@ -9,14 +9,19 @@ from pyspark.sql import functions as F
 from wiretone.jobs.questions import ACCEPTED_STATEMENTS, REFUSED_QUESTIONS, answer_questions, sort_questions
 from wiretone.models import LanguageModel, example_picker
 from wiretone.operators import generated_sql, prompts
+from wiretone.plans.sizing import use_all_cores
 from wiretone.plans.workspace import scratch_folder
 from wiretone.queries.settings import AS_OF
 from wiretone.sources.datasets import load_table, load_traffic
 from wiretone.sources.tables import FileTable
 
 
+def _questions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return use_all_cores(load_table(spark, data_dir, "sql_questions"), "question_id")
+
+
 def _statements(spark: SparkSession, data_dir: str) -> DataFrame:
-    replies = load_table(spark, data_dir, "sql_questions").where(F.col("completion").isNotNull())
+    replies = _questions(spark, data_dir).where(F.col("completion").isNotNull())
     return generated_sql.extract_sql(replies)
 
 
@@ -100,7 +105,7 @@ ANNOTATED_STATEMENTS_SQL = f"""
 
 def sql_screen_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per day how the statements fare in the screen."""
-    return generated_sql.screen_audit(load_table(spark, data_dir, "sql_questions"))
+    return generated_sql.screen_audit(_questions(spark, data_dir))
 
 
 SCREEN_AUDIT_SQL = f"""
@@ -117,7 +122,7 @@ def question_to_sql_job(spark: SparkSession, data_dir: str) -> DataFrame:
     work = scratch_folder(spark, "questions")
     accepted = FileTable(spark, f"{work}/accepted", ACCEPTED_STATEMENTS)
     refused = FileTable(spark, f"{work}/refused", REFUSED_QUESTIONS)
-    sort_questions(load_table(spark, data_dir, "sql_questions"), accepted, refused)
+    sort_questions(_questions(spark, data_dir), accepted, refused)
     return refused.read().unionByName(accepted.read(), allowMissingColumns=True)
 
 
@@ -140,5 +145,4 @@ def answer_questions_job(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, load_model: Callable[[], LanguageModel] = example_picker
 ) -> DataFrame:
     """Answer the questions: generate the missing SQL, screen it, and run what is approved over the stored tables."""
-    questions = load_table(spark, data_dir, "sql_questions")
-    return answer_questions(questions, load_traffic(spark, data_dir), load_model, as_of)
+    return answer_questions(_questions(spark, data_dir), load_traffic(spark, data_dir), load_model, as_of)

@@ -1,17 +1,17 @@
-"""The streaming jobs, run over a replay of an archived table with a stop and a restart on the way."""
+"""The streaming jobs, run over a replay of an archived table. `min_slices` forces stops and restarts on the way."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wiretone.jobs.alerts import AlertFeed
+from wiretone.plans.sizing import leaves_cores_idle
 from wiretone.plans.workspace import scratch_folder
 from wiretone.queries.anomalies import anomalies_sql, high_traffic_sql
 from wiretone.queries.ingest import PARSED_PACKETS_SQL
 from wiretone.queries.traffic import (
     RUNNING_SUBSCRIBER_TOTALS_SQL,
     first_match_sql,
-    packets_and_subscribers,
     running_totals_sql,
     user_traffic_sql,
     valid_packets_sql,
@@ -23,16 +23,25 @@ from wiretone.sources.registry import write_registry
 from wiretone.sources.tables import FileTable
 from wiretone.sources.topics import MessageFolder
 from wiretone.streaming import anomalies, monitor, packets, totals
-from wiretone.streaming.replay import replay
+from wiretone.streaming.replay import Replay
 
 
-def traffic_monitor_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def _replay_topic(spark: SparkSession, data_dir: str, min_slices: int) -> tuple[Replay, MessageFolder]:
+    replay = Replay(spark, data_dir, "packet_messages", "arrival_time", min_slices)
+    return replay, MessageFolder(replay.source, spread=leaves_cores_idle(replay.rows))
+
+
+def _replay_packets(spark: SparkSession, data_dir: str, min_slices: int) -> Replay:
+    return Replay(spark, data_dir, "packets", "arrival_time", min_slices)
+
+
+def traffic_monitor_job(spark: SparkSession, data_dir: str, min_slices: int = 1) -> DataFrame:
     """Stream the topic into subscriber statistics, destination statistics and anomalies, and stack the three."""
-    work = scratch_folder(spark, "monitor")
-    registry = write_registry(load_table(spark, data_dir, "subscribers"), f"{work}/registry")
-    topic, tables, alerts = MessageFolder(f"{work}/topic"), traffic_tables(spark, work), AlertFeed(spark, f"{work}/alerts")
-    for run in replay(load_table(spark, data_dir, "packet_messages"), "arrival_time", topic.path, f"{work}/checkpoint"):
-        monitor.monitor_traffic(run, topic, registry, f"{work}/archive", tables, alerts, starting="earliest")
+    replay, topic = _replay_topic(spark, data_dir, min_slices)
+    registry = write_registry(load_table(spark, data_dir, "subscribers"), f"{replay.folder}/registry")
+    tables, alerts = traffic_tables(spark, replay.folder), AlertFeed(spark, f"{replay.folder}/alerts")
+    for run in replay:
+        monitor.monitor_traffic(run, topic, registry, f"{replay.folder}/archive", tables, alerts, starting="earliest")
     measures = "packets", "bytes", "last_seen", "severity", "anomaly_score", "description"
     return _stacked(tables).select("target", "record_timestamp", *CONNECTION, "anomaly_type", *measures)
 
@@ -60,12 +69,12 @@ MONITOR_TABLES_SQL = f"""
 """
 
 
-def mac_traffic_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def mac_traffic_job(spark: SparkSession, data_dir: str, min_slices: int = 1) -> DataFrame:
     """Stream the topic into per-minute hardware-address statistics and z-score anomalies, and stack the three."""
-    work = scratch_folder(spark, "mac-monitor")
-    topic, tables = MessageFolder(f"{work}/topic"), traffic_tables(spark, work)
-    for run in replay(load_table(spark, data_dir, "packet_messages"), "arrival_time", topic.path, f"{work}/checkpoint"):
-        monitor.monitor_mac_traffic(run, topic, f"{work}/archive", tables)
+    replay, topic = _replay_topic(spark, data_dir, min_slices)
+    tables = traffic_tables(spark, replay.folder)
+    for run in replay:
+        monitor.monitor_mac_traffic(run, topic, f"{replay.folder}/archive", tables)
     measures = "packets", "bytes", "severity", "anomaly_score"
     return _stacked(tables).select("target", "record_timestamp", *CONNECTION, *measures)
 
@@ -94,12 +103,12 @@ def _stacked(tables: TrafficTables[FileTable]) -> DataFrame:
     return stacked.withColumn("bytes", F.coalesce("bytes", "current_value")).fillna("", ["subscriber", "anomaly_type"])
 
 
-def running_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def running_totals_job(spark: SparkSession, data_dir: str, min_slices: int = 1) -> DataFrame:
     """Stream the topic into the two feeds of running totals, and stack them."""
-    work = scratch_folder(spark, "running-totals")
-    registry = write_registry(load_table(spark, data_dir, "subscribers"), f"{work}/registry")
-    topic, (subscriber_feed, protocol_feed) = MessageFolder(f"{work}/topic"), totals.json_feeds(spark, work)
-    for run in replay(load_table(spark, data_dir, "packet_messages"), "arrival_time", topic.path, f"{work}/checkpoint"):
+    replay, topic = _replay_topic(spark, data_dir, min_slices)
+    registry = write_registry(load_table(spark, data_dir, "subscribers"), f"{replay.folder}/registry")
+    subscriber_feed, protocol_feed = totals.json_feeds(spark, replay.folder)
+    for run in replay:
         totals.stream_running_totals(run, topic, registry, subscriber_feed, protocol_feed)
     by_subscriber = subscriber_feed.read().select(F.lit("subscriber").alias("scope"), "*")
     by_protocol = protocol_feed.read().withColumnRenamed("aggregation_type", "scope")
@@ -117,12 +126,12 @@ RUNNING_FEEDS_SQL = f"""
 """
 
 
-def stream_latest_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_totals(spark: SparkSession, data_dir: str, min_slices: int = 1) -> DataFrame:
     """Keep the table of current totals per subscriber and protocol up to date from the packet stream."""
-    work, (archive, subscribers) = scratch_folder(spark, "latest-totals"), packets_and_subscribers(spark, data_dir)
-    table = totals.latest_totals(spark, f"{work}/totals")
-    for run in replay(archive, "arrival_time", f"{work}/inbox", f"{work}/checkpoint"):
-        totals.stream_latest_totals(run, f"{work}/inbox", subscribers, table)
+    replay, subscribers = _replay_packets(spark, data_dir, min_slices), load_table(spark, data_dir, "subscribers")
+    table = totals.latest_totals(spark, f"{replay.folder}/totals")
+    for run in replay:
+        totals.stream_latest_totals(run, replay.source, subscribers, table)
     return table.read().drop("arrival_time", "seq")
 
 
@@ -133,28 +142,28 @@ LATEST_TOTALS_SQL = f"""
 """
 
 
-def stream_subscriber_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_subscriber_windows(spark: SparkSession, data_dir: str, min_slices: int = 1) -> DataFrame:
     """Stream per-minute subscriber statistics on capture time, allowing packets two minutes to arrive."""
-    work, (archive, subscribers) = scratch_folder(spark, "minutes"), packets_and_subscribers(spark, data_dir)
-    for run in replay(archive, "arrival_time", f"{work}/inbox", f"{work}/checkpoint"):
-        packets.stream_subscriber_windows(run, f"{work}/inbox", subscribers, f"{work}/windows")
-    return _written(spark, f"{work}/windows", packets.SUBSCRIBER_WINDOWS)
+    replay, subscribers = _replay_packets(spark, data_dir, min_slices), load_table(spark, data_dir, "subscribers")
+    for run in replay:
+        packets.stream_subscriber_windows(run, replay.source, subscribers, f"{replay.folder}/windows")
+    return _written(spark, f"{replay.folder}/windows", packets.SUBSCRIBER_WINDOWS)
 
 
-def stream_destination_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_destination_windows(spark: SparkSession, data_dir: str, min_slices: int = 1) -> DataFrame:
     """Stream sliding ten-minute destination statistics on capture time, allowing packets two minutes to arrive."""
-    work, (archive, subscribers) = scratch_folder(spark, "sliding"), packets_and_subscribers(spark, data_dir)
-    for run in replay(archive, "arrival_time", f"{work}/inbox", f"{work}/checkpoint"):
-        packets.stream_destination_windows(run, f"{work}/inbox", subscribers, f"{work}/windows")
-    return _written(spark, f"{work}/windows", packets.DESTINATION_WINDOWS)
+    replay, subscribers = _replay_packets(spark, data_dir, min_slices), load_table(spark, data_dir, "subscribers")
+    for run in replay:
+        packets.stream_destination_windows(run, replay.source, subscribers, f"{replay.folder}/windows")
+    return _written(spark, f"{replay.folder}/windows", packets.DESTINATION_WINDOWS)
 
 
-def stream_drop_resent_packets(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_drop_resent_packets(spark: SparkSession, data_dir: str, min_slices: int = 1) -> DataFrame:
     """Remove from the packet stream the copies that the producer's retries create."""
-    work = scratch_folder(spark, "distinct-packets")
-    for run in replay(load_table(spark, data_dir, "packets"), "arrival_time", f"{work}/inbox", f"{work}/checkpoint"):
-        packets.stream_distinct_packets(run, f"{work}/inbox", f"{work}/packets")
-    return _written(spark, f"{work}/packets", PACKET_FIELDS)
+    replay = _replay_packets(spark, data_dir, min_slices)
+    for run in replay:
+        packets.stream_distinct_packets(run, replay.source, f"{replay.folder}/packets")
+    return _written(spark, f"{replay.folder}/packets", PACKET_FIELDS)
 
 
 def _written(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -167,12 +176,12 @@ ON_TIME_DESTINATION_WINDOWS_SQL = windows_sql(user_traffic_sql(_ON_TIME_SQL), "s
 DISTINCT_PACKETS_SQL = f"SELECT DISTINCT * EXCLUDE (seq, arrival_time) {_ON_TIME_SQL}"
 
 
-def stream_late_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_late_corrections(spark: SparkSession, data_dir: str, min_slices: int = 1) -> DataFrame:
     """Keep per-minute subscriber statistics complete by correcting stored windows when late packets arrive."""
-    work, (archive, subscribers) = scratch_folder(spark, "corrections"), packets_and_subscribers(spark, data_dir)
-    table = packets.corrected_windows(spark, f"{work}/windows")
-    for run in replay(archive, "arrival_time", f"{work}/inbox", f"{work}/checkpoint"):
-        packets.stream_late_corrections(run, f"{work}/inbox", subscribers, table)
+    replay, subscribers = _replay_packets(spark, data_dir, min_slices), load_table(spark, data_dir, "subscribers")
+    table = packets.corrected_windows(spark, f"{replay.folder}/windows")
+    for run in replay:
+        packets.stream_late_corrections(run, replay.source, subscribers, table)
     return table.read()
 
 
@@ -183,21 +192,21 @@ CORRECTED_WINDOWS_SQL = windows_sql(
 )
 
 
-def stream_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_anomalies(spark: SparkSession, data_dir: str, min_slices: int = 1) -> DataFrame:
     """Keep a ten-sample baseline per connection over the stream of statistics, and raise anomalies as they occur."""
-    work, stats = scratch_folder(spark, "anomaly-stream"), load_table(spark, data_dir, "subscriber_stats")
-    table = stored_table(spark, work, "traffic_anomalies")
-    for run in replay(stats, "record_timestamp", f"{work}/inbox", f"{work}/checkpoint"):
-        anomalies.stream_anomalies(run, f"{work}/inbox", table)
+    replay = Replay(spark, data_dir, "subscriber_stats", "record_timestamp", min_slices)
+    table = stored_table(spark, replay.folder, "traffic_anomalies")
+    for run in replay:
+        anomalies.stream_anomalies(run, replay.source, table)
     return table.read().select(table.schema.names).drop("detection_time")
 
 
-def stream_silent_connections(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_silent_connections(spark: SparkSession, data_dir: str, min_slices: int = 1) -> DataFrame:
     """Alert when an established connection has been wholly silent for ten minutes."""
-    work, stats = scratch_folder(spark, "silence"), load_table(spark, data_dir, "subscriber_stats")
-    table = FileTable(spark, f"{work}/alerts", anomalies.SILENCE_ALERTS)
-    for run in replay(stats, "record_timestamp", f"{work}/inbox", f"{work}/checkpoint"):
-        anomalies.stream_silent_connections(run, f"{work}/inbox", table)
+    replay = Replay(spark, data_dir, "subscriber_stats", "record_timestamp", min_slices)
+    table = FileTable(spark, f"{replay.folder}/alerts", anomalies.SILENCE_ALERTS)
+    for run in replay:
+        anomalies.stream_silent_connections(run, replay.source, table)
     return table.read()
 
 

@@ -4,15 +4,14 @@ An upload folder holds one file per upload in `clips/`, named by its id, and in
 about it. Client file names are never used as paths, since they may be missing, repeat or hold slashes.
 """
 
-import os
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from uuid import uuid4
 
 from pyarrow import fs
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from wiretone.schemas import AUDIO_CLIPS, LONG, TEXT, TIME, struct
+from wiretone.schemas import LONG, TEXT, TIME, struct
 from wiretone.sources.files import Folder
 
 MANIFEST = struct(upload_id=LONG, upload_timestamp=TIME, filename=TEXT, content_type=TEXT, metadata=TEXT)
@@ -24,8 +23,10 @@ AUDIO_TYPES = {"flac": "audio/flac", "m4a": "audio/mp4", "mp3": "audio/mpeg", "o
 def write_upload_folder(uploads: DataFrame, path: str) -> None:
     """Export uploads to a new upload folder. Tasks write the files themselves, each under a hidden name at first."""
     uploads.select(MANIFEST.names).write.parquet(f"{path}/manifest")
-    clips = Folder(uploads.sparkSession, f"{path}/clips").create()
-    location = clips if ":/" in clips else os.path.abspath(clips)
+    clips = Folder(uploads.sparkSession, f"{path}/clips")
+    clips.create()
+    # Spark has no writer for single binary files. Arrow reaches the same stores, but has another name for one.
+    location = clips.uri().replace("s3a://", "s3://")
 
     def write_files(rows: Iterator[Row]) -> None:
         system, folder = fs.FileSystem.from_uri(location)
@@ -38,14 +39,17 @@ def write_upload_folder(uploads: DataFrame, path: str) -> None:
     uploads.select("upload_id", "audio_bytes").foreachPartition(write_files)
 
 
-def read_upload_folder(spark: SparkSession, path: str) -> DataFrame:
-    """The uploads of an upload folder, each with its file's whole content as `audio_bytes`."""
+def read_upload_folder(spark: SparkSession, path: str, content: Sequence[Column | str] = ("audio_bytes",)) -> DataFrame:
+    """The uploads of an upload folder, each with its file's whole content as `audio_bytes`.
+
+    A caller who needs only, say, a checksum passes that as `content`, so that the bytes never reach a shuffle.
+    """
     manifest = spark.read.schema(MANIFEST).parquet(f"{path}/manifest")
-    files = spark.read.format("binaryFile").load(f"{path}/clips")
-    contents = files.select(F.col("_metadata.file_name").try_cast("long").alias("upload_id"), "content")
-    # Spark does not list empty files, so an upload without a listed file is an empty one.
-    uploads = manifest.join(contents, "upload_id", "left").withColumn("audio_bytes", F.coalesce("content", F.lit(b"")))
-    return uploads.select(AUDIO_CLIPS.names)
+    upload_id = F.col("_metadata.file_name").try_cast("long").alias("upload_id")
+    files = spark.read.format("binaryFile").load(f"{path}/clips").select(upload_id, F.col("content").alias("audio_bytes"))
+    # Spark gives no row for an empty file.
+    empty = manifest.join(files, "upload_id", "left_anti").select("upload_id", F.lit(b""))
+    return manifest.join(files.union(empty).select("upload_id", *content), "upload_id")
 
 
 def read_loose_files(spark: SparkSession, path: str) -> DataFrame:

@@ -16,6 +16,10 @@ class Folder:
     def _at(self, name: str):
         return self._path_class(f"{self.path}/{name}")
 
+    def uri(self) -> str:
+        """The full address, with the file system that a bare path stands for."""
+        return self._system.makeQualified(self._at("")).toUri().toASCIIString()
+
     def exists(self, name: str = "") -> bool:
         """Whether the folder itself, or the named entry in it, exists."""
         return self._system.exists(self._at(name))
@@ -26,6 +30,10 @@ class Folder:
             self._system.mkdirs(self._at(""))
         return self.path
 
+    def remove(self) -> None:
+        """Remove the folder and its content. Only for a folder that the caller has just made itself."""
+        self._system.delete(self._at(""), True)
+
     def subfolders(self) -> list[str]:
         """The names of the folders directly inside this one."""
         return [entry.getPath().getName() for entry in self._system.listStatus(self._at("")) if entry.isDirectory()]

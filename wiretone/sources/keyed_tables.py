@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from wiretone.functions.times import utc_date
 from wiretone.plans.ranking import top_per_key
-from wiretone.plans.workspace import cached
+from wiretone.plans.workspace import staged
 from wiretone.schemas import LONG, struct
 from wiretone.sources.tables import Batch, FileTable, Version
 
@@ -19,7 +19,7 @@ class KeyedTable:
     """An upsert appends only the changed rows, and a read keeps each key's newest. Keys must not be null.
 
     Once `fold_after` writes have piled up, the next upsert rewrites them as one. With `dated_by`, which must be one
-    of the keys, lookups and folding touch only the dates concerned.
+    of the keys, lookups and folding touch only the dates concerned. A table has one writer at a time.
     """
 
     def __init__(
@@ -55,19 +55,18 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Insert new keys and update known ones. `rows` has one row per key; a repeated batch is skipped."""
         version = self.changes.version()
-        crowded = {date for date, loads in version.loads_per_date().items() if loads >= self.fold_after}
-        if crowded:
-            self.changes.replace(self._newest(self.changes.read(crowded), version), lambda date: date in crowded)
+        if crowded := version.dates(min_loads=self.fold_after):
+            self.changes.replace(version, crowded, self._newest(self.changes.read(crowded, version), version))
         self.changes.append(rows.withColumn(REVISION, F.lit(version.number)), batch)
 
     def merge(self, rows: DataFrame, combine: Sequence[Column], batch: Batch | None = None) -> None:
         """Upsert, for each key in `rows`, the `combine` aggregates over those rows and the key's stored one."""
         if not self.has_applied(batch):
-            with cached(rows):
-                self.upsert(rows.unionByName(self.rows_for(rows)).groupBy(self.keys).agg(*combine), batch)
+            with staged(rows, "changes") as changes:
+                self.upsert(changes.unionByName(self.rows_for(changes)).groupBy(self.keys).agg(*combine), batch)
 
     def _newest(self, changes: DataFrame, version: Version) -> DataFrame:
-        if any(loads > 1 for loads in version.loads_per_date().values()):
+        if version.dates(min_loads=2):
             changes = top_per_key(changes, self.keys, [F.desc(REVISION)], 1)
         return changes.select(*self.schema.names, REVISION)
 

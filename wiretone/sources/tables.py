@@ -32,7 +32,11 @@ class Batch(NamedTuple):
 class Sink(Protocol):
     """Anything that a job can append rows to."""
 
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> None: ...
+    def has_applied(self, batch: Batch | None) -> bool:
+        """Whether the sink knows that it already holds this batch."""
+
+    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
+        """Add the rows, unless their batch was applied before."""
 
 
 @dataclass
@@ -43,9 +47,13 @@ class Version:
     folders: list[str] = field(default_factory=list)
     batches: dict[str, int] = field(default_factory=dict)
 
-    def loads_per_date(self) -> Counter[str]:
-        """How many writes make up each ISO date. An undated table counts them all under ''."""
-        return Counter(map(_date_of, self.folders))
+    def folders_of(self, dates: Collection[str] | None) -> list[str]:
+        """The folders of these ISO dates, or all of them. An undated table has the single date ''."""
+        return [name for name in self.folders if dates is None or _date_of(name) in dates]
+
+    def dates(self, min_loads: int = 1) -> set[str]:
+        """The ISO dates that are made up of at least `min_loads` writes."""
+        return {date for date, loads in Counter(map(_date_of, self.folders)).items() if loads >= min_loads}
 
 
 class FileTable:
@@ -53,7 +61,7 @@ class FileTable:
 
     A write goes to a new folder and takes effect when the next list is published, so readers never see half of it and
     a failed write leaves the table as it was. Nothing is deleted or overwritten; folders missing from
-    `version().folders` are left to the owner's retention policy. A table has one writer at a time.
+    `version().folders` are left to the owner's retention policy.
 
     With `dated_by`, rows are partitioned by the UTC date of that column, which reads back as `record_date`.
     """
@@ -99,8 +107,7 @@ class FileTable:
     def read(self, dates: Collection[str] | None = None, version: Version | None = None) -> DataFrame:
         """The rows of all or only of the given ISO dates, now or as of `version`. Later writes do not change them."""
         schema = struct(self.schema, **{DATE_COLUMN: DATE}) if self.dated_by else self.schema
-        folders = (version or self.version()).folders
-        paths = [f"{self.path}/{name}" for name in folders if dates is None or _date_of(name) in dates]
+        paths = [f"{self.path}/{name}" for name in (version or self.version()).folders_of(dates)]
         if not paths:
             return no_rows(self.spark, schema)
         reader = self.spark.read.format(self.file_format).schema(schema).option("basePath", self.path)
@@ -113,29 +120,25 @@ class FileTable:
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows, creating the table if it is absent. A batch that was applied before is skipped."""
-        self.replace(rows, lambda _: False, batch)
-
-    def replace(
-        self, rows: DataFrame, dates: Callable[[str], bool] = lambda _: True, batch: Batch | None = None
-    ) -> None:
-        """In one step, add `rows` and retire the stored rows of every ISO date that `dates` accepts."""
         if not self.has_applied(batch):
-            retired = [name for name in self.version().folders if dates(_date_of(name))]
-            self._publish(self._write(rows), retired, batch)
+            self._publish(self._write(rows), [], batch)
+
+    def replace(self, version: Version, dates: Collection[str], rows: DataFrame) -> None:
+        """In one step, retire what `version` held for these ISO dates and add `rows`. Later appends are kept."""
+        self._publish(self._write(rows), version.folders_of(dates), None)
 
-    def consolidate(self, max_loads: int = 16) -> None:
-        """Rewrite as one each date that has more than `max_loads` writes, as a stream's small batches leave behind."""
+    def consolidate(self, min_loads: int = 16) -> None:
+        """Rewrite as one each date that has at least `min_loads` writes, as a stream's small batches leave behind."""
         version = self.version()
-        dates = {date for date, loads in version.loads_per_date().items() if loads > max_loads}
-        if dates:
-            retired = [name for name in version.folders if _date_of(name) in dates]
-            self._publish(self._write(self.read(dates, version)), retired, None)
+        if dates := version.dates(min_loads):
+            self.replace(version, dates, self.read(dates, version))
 
     def _write(self, rows: DataFrame) -> list[str]:
+        # The letter keeps Spark from ever reading the name as a number.
         load = f"load=x{uuid4().hex}"
         typed = rows.select([F.col(column.name).cast(column.dataType) for column in self.schema])
         if self.dated_by is None:
-            typed.write.save(f"{self.path}/{load}", self.file_format)
+            typed.write.save(f"{self.path}/{load}", self.file_format, timeZone="UTC")
             return [load]
         # Rebalancing gives each date a few well-sized files and splits a busy date over many tasks.
         dated = typed.withColumn(DATE_COLUMN, utc_date(self.dated_by)).hint("rebalance", DATE_COLUMN)
@@ -144,6 +147,8 @@ class FileTable:
 
     def _publish(self, added: list[str], retired: list[str], batch: Batch | None) -> None:
         current = self.version()
+        if not set(retired).issubset(current.folders):
+            raise RuntimeError(f"Another job replaced rows of {self.path} in the meantime")
         following = Version(
             number=current.number + 1,
             folders=sorted(set(current.folders).difference(retired).union(added)),
@@ -167,6 +172,10 @@ class JdbcTable:
     schema: StructType
     options: Mapping[str, str]
 
+    def has_applied(self, batch: Batch | None) -> bool:
+        """The database keeps no record of batches."""
+        return False
+
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Insert the rows, from all tasks at once."""
         rows.select(self.schema.names).write.save(format="jdbc", mode="append", dbtable=self.name, **self.options)

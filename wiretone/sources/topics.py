@@ -71,12 +71,17 @@ class LineFolder:
 
 @dataclass(frozen=True)
 class MessageFolder:
-    """Parquet files of messages that carry their own id and arrival time, added in the order of arrival."""
+    """Parquet files of messages that carry their own id and arrival time, added in the order of arrival.
+
+    With `spread`, messages are dealt out to all cores, which pays when a batch has too few files to occupy them.
+    """
 
     path: str
+    spread: bool = False
 
     def read(self, spark: SparkSession, since: datetime | None = None) -> DataFrame:
-        return _written_since(spark.readStream.schema(PACKET_MESSAGES).parquet(self.path), since)
+        messages = _written_since(spark.readStream.schema(PACKET_MESSAGES).parquet(self.path), since)
+        return messages.repartition(spark.sparkContext.defaultParallelism, "message_id") if self.spread else messages
 
 
 def _written_since(files: DataFrame, since: datetime | None) -> DataFrame:

@@ -47,7 +47,7 @@ class AnomalyJudge:
         found = apply_rules(rolling_baseline(known, "record_timestamp").where("is_new"), "record_timestamp", self.rules)
         newest = top_per_key(known, CONNECTION, [F.desc("record_timestamp")], HISTORY_SIZE)
         history = F.collect_list(F.struct("record_timestamp", "bytes")).alias("history")
-        with cached(known), cached(as_stored_anomalies(found, "record_timestamp")) as anomalies:
+        with cached(as_stored_anomalies(found, "record_timestamp")) as anomalies:
             run_together(samples.sparkSession, *(partial(sink.append, anomalies, batch) for sink in self.sinks))
             self.histories.upsert(newest.groupBy(*CONNECTION).agg(history), batch)
 
@@ -60,7 +60,7 @@ def stream_anomalies(run: StreamRun, stats_folder: str, target: Sink, rules: Seq
     stats = run.spark.readStream.schema(SUBSCRIBER_STATS).parquet(str(stats_folder))
     samples = stored_samples(run.watermarked(stats, "record_timestamp", delay_seconds=1))
     with run:
-        run.each_cached_batch("anomalies", samples, AnomalyJudge(run, rules, [target]).judge)
+        run.each_staged_batch("anomalies", samples, AnomalyJudge(run, rules, [target]).judge)
 
 
 def stream_silent_connections(
@@ -91,7 +91,7 @@ def stream_silent_connections(
 
     stream = run.spark.readStream.schema(SUBSCRIBER_STATS).parquet(str(stats_folder))
     with run:
-        run.each_cached_batch("silence", stream.select(*CONNECTION, "record_timestamp"), raise_alerts)
+        run.each_staged_batch("silence", stream.select(*CONNECTION, "record_timestamp"), raise_alerts)
 
 
 def _period_ends(samples: DataFrame, seconds: int) -> DataFrame:

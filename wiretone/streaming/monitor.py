@@ -105,5 +105,5 @@ def _fill_tables(
         if isinstance(table, FileTable):
             table.create()
     minutes = rollups.subscriber_windows(traffic, "arrival_time")
-    run.each_cached_batch("subscribers", rollups.as_stored_stats(minutes), store_minutes)
-    run.each_cached_batch("destinations", rollups.as_stored_stats(destinations), tables.global_stats.append)
+    run.each_staged_batch("subscribers", rollups.as_stored_stats(minutes), store_minutes)
+    run.append_to("destinations", rollups.as_stored_stats(destinations), tables.global_stats)

@@ -4,37 +4,63 @@ import math
 from collections.abc import Iterator
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wiretone.plans.sizing import estimated_bytes, use_all_cores
+from wiretone.plans.workspace import scratch_folder
 from wiretone.schemas import TIME
+from wiretone.sources.datasets import load_table, stored_table
 from wiretone.streaming.runs import Mode, StreamRun
 
-SLICE_BYTES_PER_CORE = 1024**3
+SLICE_BYTES_PER_CORE = 64 * 1024**2
+
+
+class Replay:
+    """A table of a data folder as a stream of files at `source`, in the order of the column `order`.
+
+    Iterating gives the runs with which a streaming job should take the files in; the last tells it that the input has
+    ended. A table that fits one micro-batch is read where it lies. A larger one is copied over slice by slice, with
+    the job stopping and resuming in between, so that its state never holds more than one slice's windows.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        table: str,
+        order: str,
+        min_slices: int = 1,
+        text_column: str | None = None,
+    ):
+        self.spark = spark
+        self.text_column = text_column
+        self.rows = load_table(spark, data_dir, table)
+        self.slices = [use_all_cores(rows, order) for rows in in_slices(self.rows, order, min_slices)]
+        # A fresh folder for the job's checkpoint, in which the caller can also put the job's targets.
+        self.folder = scratch_folder(spark, f"replay-{table}")
+        self.in_place = len(self.slices) == 1 and not text_column and not stored_table(spark, data_dir, table).exists()
+        # The braces make a pattern of the path, without which Spark streams only from folders and not from one file.
+        self.source = f"{data_dir}/{{{table}.parquet}}" if self.in_place else f"{self.folder}/source"
+
+    def __iter__(self) -> Iterator[StreamRun]:
+        for rows in self.slices:
+            if self.text_column:
+                rows.select(self.text_column).write.mode("append").text(self.source)
+            elif not self.in_place:
+                rows.write.mode("append").parquet(self.source)
+            mode = Mode.FINISH if rows is self.slices[-1] else Mode.CATCH_UP
+            yield StreamRun(self.spark, f"{self.folder}/checkpoint", mode)
 
 
 def in_slices(archive: DataFrame, order: str, min_slices: int = 2) -> list[DataFrame]:
     """The whole archive in consecutive, similar-sized slices of the column `order`. A larger one gets more slices."""
-    position = F.unix_micros(order) if archive.schema[order].dataType == TIME else F.col(order)
     slice_bytes = SLICE_BYTES_PER_CORE * archive.sparkSession.sparkContext.defaultParallelism
     slices = max(min_slices, math.ceil(estimated_bytes(archive) / slice_bytes))
-    starts = archive.select(F.percentile_approx(position, [n / slices for n in range(slices)])).first()[0] or []
-    cuts = [F.timestamp_micros(F.lit(cut)) if archive.schema[order].dataType == TIME else cut for cut in starts[1:]]
+    if slices == 1:
+        return [archive]
+    is_time = archive.schema[order].dataType == TIME
+    quantiles = F.percentile_approx(F.unix_micros(order) if is_time else order, [n / slices for n in range(1, slices)])
+    cuts = [F.timestamp_micros(F.lit(cut)) if is_time else cut for cut in archive.select(quantiles).first()[0] or []]
     reached = [F.lit(True), *(F.col(order) >= cut for cut in cuts), F.lit(False)]
     return [archive.where(start & ~end) for start, end in pairwise(reached)]
-
-
-def replay(
-    archive: DataFrame, order: str, inbox: str, checkpoint: str, min_slices: int = 2, text_column: str | None = None
-) -> Iterator[StreamRun]:
-    """Copy the archive's rows, unchanged and slice by slice, to the folder `inbox`, as Parquet or as lines of text.
-
-    After each slice this yields the run with which a streaming job should take it in. So the job stops and resumes
-    between slices, never holds more than one slice's windows, and is told with the last that its input has ended.
-    """
-    slices = in_slices(archive, order, min_slices)
-    for rows in slices:
-        spread = use_all_cores(rows, order).select(text_column or "*")
-        spread.write.mode("append").save(str(inbox), "text" if text_column else "parquet")
-        yield StreamRun(archive.sparkSession, checkpoint, Mode.FINISH if rows is slices[-1] else Mode.CATCH_UP)

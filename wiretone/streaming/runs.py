@@ -2,8 +2,7 @@
 
 import logging
 from collections import Counter
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from datetime import UTC, datetime
 from enum import StrEnum
 
@@ -11,22 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from wiretone.plans.workspace import cached
+from wiretone.plans.workspace import staged
 from wiretone.sources.files import Folder
-from wiretone.sources.tables import Batch
+from wiretone.sources.tables import Batch, Sink
 
 log = logging.getLogger(__name__)
 
 END_OF_TIME = datetime(9999, 1, 1, tzinfo=UTC)
 
-# State that can outgrow the heap, saved as changes instead of snapshots. The session's own choices take precedence.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 class Mode(StrEnum):
     """How long a run lasts."""
@@ -97,8 +88,7 @@ class StreamRun:
             writer = writer.trigger(processingTime=f"{interval_seconds or self.interval_seconds:.3f} seconds")
         else:
             writer = writer.trigger(availableNow=True)
-        with self._state_settings():
-            self._last_batches[writer.start(checkpointLocation=f"{self.checkpoint}/{name}")] = -1
+        self._last_batches[writer.start(checkpointLocation=f"{self.checkpoint}/{name}")] = -1
 
     def each_batch(self, name: str, rows: DataFrame, handle: Callable[[DataFrame, Batch], None]) -> None:
         """Start a query that hands each micro-batch to `handle`. After a failure, the same batch comes again."""
@@ -109,15 +99,31 @@ class StreamRun:
 
         self.start(name, rows.writeStream.foreachBatch(labelled))
 
-    def each_cached_batch(self, name: str, rows: DataFrame, handle: Callable[[DataFrame, Batch], None]) -> None:
-        """Like `each_batch`, but each batch is computed once and in full, as state requires, and skipped if empty."""
+    def each_staged_batch(self, name: str, rows: DataFrame, handle: Callable[[DataFrame, Batch], None]) -> None:
+        """Like `each_batch`, for a `handle` that reads its rows several times. Empty batches are skipped.
+
+        The batch is written to the shared folder first. Caching would not do: Spark misses that cache where a plan
+        uses the batch twice, and would then run the query's stateful operators again.
+        """
+
+        def from_files(batch_rows: DataFrame, batch: Batch) -> None:
+            with staged(batch_rows, name) as written:
+                if not written.isEmpty():
+                    handle(written, batch)
+
+        self.each_batch(name, rows, from_files)
 
-        def computed(batch_rows: DataFrame, batch: Batch) -> None:
-            with cached(batch_rows):
-                if batch_rows.count():
-                    handle(batch_rows, batch)
+    def append_to(self, name: str, rows: DataFrame, sink: Sink) -> None:
+        """Start a query that appends its rows to `sink`."""
 
-        self.each_batch(name, rows, computed)
+        def append(batch_rows: DataFrame, batch: Batch) -> None:
+            if sink.has_applied(batch):
+                # The rows are stored already, but the query's state advances only if they are computed.
+                batch_rows.write.format("noop").mode("append").save()
+            else:
+                sink.append(batch_rows, batch)
+
+        self.each_batch(name, rows, append)
 
     def finish_stage(self) -> None:
         """In a run that ends by itself, wait for the queries so far, so that later ones see all of their output."""
@@ -143,15 +149,3 @@ class StreamRun:
             self.counts.update(seen)
             level = logging.WARNING if seen["rows_too_late"] or seen["malformed_messages"] else logging.INFO
             log.log(level, "Batch %d of %s: %s", progress.batchId, self.checkpoint, dict(seen))
-
-    @contextmanager
-    def _state_settings(self) -> Iterator[None]:
-        """A query copies the session's settings as it starts, so the defaults need to hold only for that moment."""
-        unset = [key for key in STATE_SETTINGS if self.spark.conf.get(key, None) is None]
-        for key in unset:
-            self.spark.conf.set(key, STATE_SETTINGS[key])
-        try:
-            yield
-        finally:
-            for key in unset:
-                self.spark.conf.unset(key)

@@ -67,7 +67,7 @@ def stream_running_totals(
     traffic = totals.countable(attribute_first_match(parse_packets(topic.read(run.spark)), subscribers))
     needed = "message_id", "arrival_time", "event_time", "frame_len", *totals.SUBSCRIBER_KEYS, *_PACKET_DETAILS.names
     with run:
-        run.each_cached_batch("running-totals", traffic.select(*needed), emit_both)
+        run.each_staged_batch("running-totals", traffic.select(*needed), emit_both)
 
 
 def latest_totals(spark: SparkSession, path: str) -> KeyedTable:
