@@ -7,7 +7,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from wiretone.sources.datasets import TABLE_SCHEMAS
+from wiretone.schemas import TABLE_SCHEMAS
 
 
 def run_duckdb(sql: str, data_dir: Path | str) -> pa.Table:

@@ -57,8 +57,8 @@ def test_descriptions_round_half_up(spark):
 
 
 def test_z_scores_at_their_limits(spark):
-    severities = {(90, 110, 90, 110, size): severity for size, severity in [(106, "LOW"), (120, "MEDIUM"), (130, "HIGH")]}
-    severities |= {(90, 110, 90, 110, 140): "CRITICAL", (90, 110, 90, 110, 105): None, (7, 7, 7, 900): None}
+    by_size = {105: None, 106: "LOW", 120: "MEDIUM", 130: "HIGH", 140: "CRITICAL"}
+    severities = {(90, 110, 90, 110, size): severity for size, severity in by_size.items()} | {(7, 7, 7, 900): None}
     found = judge_last_minutes(spark, severities, [anomalies.HighTraffic()])
     assert {sizes: rows[0]["severity"] if rows else None for sizes, rows in found.items()} == severities
 

@@ -6,7 +6,6 @@ import struct
 import wave
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import at, frame, records, tone, uploads, values, wave_file
@@ -101,7 +100,8 @@ def test_durations_of_odd_files(spark):
         b"": unreadable,
         b"plain text": unreadable,
     }
-    measured = values(audio.audio_durations(uploads(spark, cases)), "upload_id", "readable", "sample_rate", "channels", "frames")
+    durations = audio.audio_durations(uploads(spark, cases))
+    measured = values(durations, "upload_id", "readable", "sample_rate", "channels", "frames")
     assert [row[1:] for row in measured] == list(cases.values())
 
 
@@ -118,7 +118,8 @@ def test_other_rates_and_widths_are_converted_on_request(spark):
     layouts = [(16_000, 16), (44_100, 16), (8_000, 16), (16_000, 24), (48_000, 32), (16_000, 8)]
     clips = uploads(spark, [wave_file(tone(440, rate=rate), rate, bits) for rate, bits in layouts])
     assert audio.audio_embeddings(clips).where("error IS NOT NULL").count() == 5
-    standard, *others = (row["audio_embedding"] for row in records(audio.audio_embeddings(clips, convert=True), "upload_id"))
+    converted = records(audio.audio_embeddings(clips, convert=True), "upload_id")
+    standard, *others = (row["audio_embedding"] for row in converted)
     assert all(cosine(standard, other) > 0.98 for other in others[:-1])
     assert np.argmax(others[-1]) == np.argmax(standard)
 
@@ -143,7 +144,8 @@ def test_one_failing_text_does_not_spoil_its_batch(spark):
     def load():
         return lambda texts: [[1 / len(text)] * 384 for text in texts]
 
-    texts = frame(spark, schemas.DOCUMENTS, [{"doc_id": n, "text": text} for n, text in enumerate(["a", "", None, "bb"])])
+    rows = [{"doc_id": n, "text": text} for n, text in enumerate(["a", "", None, "bb"])]
+    texts = frame(spark, schemas.DOCUMENTS, rows)
     embedded = embed_texts(texts.coalesce(1), "text", load).withColumn("first", F.col("text_embedding")[0])
     assert values(embedded, "doc_id", "first", "error") == [
         (0, 1.0, None),
@@ -218,7 +220,7 @@ def test_loose_files_are_typed_by_their_ending(spark, tmp_path):
 
 
 def test_catalogue_is_the_same_for_overlapping_repeated_and_reordered_batches(spark, tmp_path):
-    rows = [{"filename": None}, {"filename": "", "upload_timestamp": at(9)}, {"filename": None, "upload_timestamp": at(9)}]
+    rows = [{"filename": None}, *({"filename": name, "upload_timestamp": at(9)} for name in ("", None))]
     rows += [{"filename": "other"}, {"filename": None, "content_type": None}]
     clips, catalogue = uploads(spark, [row | {"audio_bytes": b"same"} for row in rows]), ClipCatalogue(spark, tmp_path)
     for ids in ([2, 3], [0, 1, 2, 4], [2, 3]):

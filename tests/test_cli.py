@@ -16,7 +16,8 @@ def run(command: str, **options: object) -> None:
 def test_from_sniffer_logs_to_the_dashboard(spark, data_dir, tmp_path, capsys):
     layers = {"frame": {"frame_frame_len": "768"}, "ip": {"ip_ip_src": "10.9.9.1", "ip_ip_dst_host": "far.example"}}
     (tmp_path / "logs").mkdir()
-    (tmp_path / "logs" / "radio.log").write_text(f"{json.dumps({'timestamp': '1741564800000', 'layers': layers})}\n" * 2)
+    line = json.dumps({"timestamp": "1741564800000", "layers": layers})
+    (tmp_path / "logs" / "radio.log").write_text(f"{line}\n{line}\n")
     (tmp_path / "devices.json").write_text(json.dumps({"10.9.9.1": {"subscriber": "ada"}}))
     shutil.copy(f"{data_dir}/reverse_dns.parquet", tmp_path)
     stream = {"topic": tmp_path / "topic", "data": tmp_path, "mode": "finish"}

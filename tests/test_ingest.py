@@ -194,7 +194,8 @@ def test_only_unresolved_hostnames_are_looked_up(spark):
 
 
 def test_registry_survives_export_to_many_files(spark, tmp_path):
-    devices = [{"ip": f"10.0.0.{n}", "subscriber": f' O\'Neil "{n}"\n🛰', "machine_id": "", "mac": None} for n in range(9)]
+    name = ' O\'Neil "Jr"\n🛰'
+    devices = [{"ip": f"10.0.0.{n}", "subscriber": name, "machine_id": "", "mac": None} for n in range(9)]
     devices.append({"ip": "", "subscriber": None, "machine_id": None, "mac": None})
     folder = write_registry(frame(spark, schemas.SUBSCRIBERS, devices), tmp_path / "registry", devices_per_file=2)
     assert len(list((tmp_path / "registry").glob("part-*"))) > 1

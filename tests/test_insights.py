@@ -21,7 +21,8 @@ from wiretone.sources.datasets import load_table
 
 
 def test_reach_estimates_are_close(spark, large_data_dir):
-    exact = run_duckdb("SELECT second_party, sum(bytes)::BIGINT, count(DISTINCT subscriber) FROM subscriber_stats GROUP BY 1", large_data_dir)
+    sql = "SELECT second_party, sum(bytes)::BIGINT, count(DISTINCT subscriber) FROM subscriber_stats GROUP BY 1"
+    exact = run_duckdb(sql, large_data_dir)
     estimated = {row[0]: row[1:] for row in maintenance.approx_destination_reach(spark, large_data_dir).collect()}
     assert len(estimated) == exact.num_rows
     for name, total, reach in zip(*exact.to_pydict().values()):
@@ -36,14 +37,15 @@ def test_quantiles_are_real_values_of_nearly_the_right_rank(spark, large_data_di
         own = sizes.get_group(subscriber).to_numpy()
         assert row_count == len(own)
         for fraction, value in zip((0.5, 0.95, 0.99), found):
-            assert value in own and (own < value).mean() <= fraction + 0.005 and (own <= value).mean() >= fraction - 0.005
+            assert value in own
+            assert (own < value).mean() <= fraction + 0.005 and (own <= value).mean() >= fraction - 0.005
 
 
 def test_a_talker_of_exactly_one_percent_is_found_in_a_crowd(spark):
     number = F.col("id")
     sender = F.when(number < 500, "early").when(number % 100 == 50, "steady").otherwise(number.cast("string"))
     crowd = spark.range(50_000, numPartitions=7).select(sender.alias("source_ip"))
-    assert values(estimates.heavy_talkers(crowd), "source_ip", "estimated_packets", "total_packets") == [("early", 500, 50_000)]
+    assert estimates.heavy_talkers(crowd).collect() == [("early", 500, 50_000)]
     assert estimates.heavy_talkers(packets(spark, [packet(0, source_ip=""), packet(0, source_ip=None)])).isEmpty()
 
 
@@ -66,7 +68,8 @@ def check_graph(spark, chain_length: int):
     chance = random.Random(chain_length)
     names = [f"{chance.choice('aZé🛰Ａ')}{n}" for n in chance.sample(range(10_000), chain_length + 150)]
     chain, hub, rest = names[:chain_length], names[-150:-90], names[-90:]
-    links = [*zip(chain, chain[1:]), *((hub[0], spoke) for spoke in hub[1:]), *(chance.sample(rest, 2) for _ in range(60))]
+    links = [*zip(chain, chain[1:]), *((hub[0], spoke) for spoke in hub[1:])]
+    links += [chance.sample(rest, 2) for _ in range(60)]
     origins = [chain[0], hub[5], hub[6], *rest[:9], "alone"]
     rows = frame(spark, schemas.struct(a=schemas.TEXT, b=schemas.TEXT), [{"a": a, "b": b} for a, b in links])
 
@@ -91,7 +94,8 @@ def test_graphs_that_no_task_sees_whole(spark):
 
 
 def test_hosts_and_unknown_never_join_groups(spark):
-    rows = [stat(0, 1, *pair) for pair in (("ada", "host"), ("bo", "host"), ("ada", "unknown"), ("unknown", "bo"), ("bo", "bo"))]
+    pairs = ("ada", "host"), ("bo", "host"), ("ada", "unknown"), ("unknown", "bo"), ("bo", "bo")
+    rows = [stat(0, 1, *pair) for pair in pairs]
     groups = network.subscriber_groups(stats(spark, rows), registry(spark).fillna("unknown"))
     assert values(groups, *groups.columns) == [("ada", "ada", 1, 0), ("bo", "bo", 1, 0)]
 
@@ -108,7 +112,8 @@ def check_clusters(rows: list[dict], points: np.ndarray, clusters: int, max_shar
 
 def test_sound_clusters_are_tight_and_independent_of_partitioning(spark, large_data_dir):
     corpus = load_table(spark, large_data_dir, "audio_corpus")
-    sounds, found = unit_vectors(corpus, "doc_id", "audio_embedding", 128), search.cluster_audio_corpus(spark, large_data_dir)
+    sounds = unit_vectors(corpus, "doc_id", "audio_embedding", 128)
+    found = search.cluster_audio_corpus(spark, large_data_dir)
     assert [doc_id for (doc_id,) in values(found, "doc_id")] == list(sounds)
     check_clusters(records(found, "doc_id"), np.array(list(sounds.values())), 16, 0.4)
     assert_same_rows(clusters.cluster_clips(corpus.repartition(5)), found)
@@ -126,14 +131,16 @@ def test_habit_clusters_are_tight(spark, large_data_dir):
 
 def test_habits_are_shares_of_bytes_by_utc_hour(spark):
     rows = [stat(6 * 3_600 - 1, 1), stat(6 * 3_600, 2), stat(-1, 5), stat(0, 0, subscriber="idle")]
-    assert values(clusters.cluster_habits(stats(spark, rows)), "subscriber", "shares") == [("ada", [0.125, 0.25, 0, 0.625])]
+    habits = clusters.cluster_habits(stats(spark, rows))
+    assert values(habits, "subscriber", "shares") == [("ada", [0.125, 0.25, 0, 0.625])]
 
 
 def test_forecast_beats_the_mean_on_held_out_samples(spark, data_dir):
     forecast = insights.forecast_connection_bytes(spark, data_dir)
     expected = f"""
         SELECT record_timestamp, subscriber, second_party, bytes AS actual_bytes, avg_bytes AS baseline_bytes
-        FROM ({baseline_sql(STORED_SAMPLES_SQL)}) WHERE sample_count >= 3 AND record_timestamp >= '{FORECAST_TRAINING_END}'
+        FROM ({baseline_sql(STORED_SAMPLES_SQL)})
+        WHERE sample_count >= 3 AND record_timestamp >= '{FORECAST_TRAINING_END}'
     """
     assert_same_rows(forecast.drop("predicted_bytes"), run_duckdb(expected, data_dir))
     actual, baseline, predicted = np.log1p(values(forecast, "actual_bytes", "baseline_bytes", "predicted_bytes")).T

@@ -1,6 +1,7 @@
 """From model replies to SQL and answers. Every question and reply here is made up for the tests."""
 
 import json
+from uuid import uuid4
 
 import pytest
 from pyspark.sql import functions as F
@@ -55,7 +56,8 @@ def test_the_screen_gives_one_reason_or_its_advice(spark, whole_words):
 
 def test_short_prose_gives_way_to_a_stock_explanation(spark):
     fenced = f"```sql\nSELECT '{'🛰' * 200}'\n```"
-    annotated = generated_sql.annotate_sql(generated_sql.extract_sql(replies(spark, ["👍" * 9 + fenced, "👍" * 10 + fenced])))
+    statements = generated_sql.extract_sql(replies(spark, ["👍" * 9 + fenced, "👍" * 10 + fenced]))
+    annotated = generated_sql.annotate_sql(statements)
     assert values(annotated, "question_id", "explanation", "confidence", "confidence_band") == [
         (0, f"Generated SQL query to answer: SELECT '{'🛰' * 92}...", 0.5, "low"),
         (1, "👍" * 10, 0.5, "low"),
@@ -75,16 +77,17 @@ def test_sorting_questions_again_adds_only_new_ones(spark, tmp_path):
 
 
 def test_the_model_is_asked_once_per_distinct_question(spark):
-    def load():
-        from uuid import uuid4
-
-        return lambda texts, sampling: [f"{sampling.max_tokens} {1 // ('crash' not in text)} {uuid4()}" for text in texts]
+    def model(texts, sampling):
+        if any("crash" in text for text in texts):
+            raise TimeoutError("overloaded")
+        return [f"{sampling.max_tokens} {uuid4()}" for _ in texts]
 
     asked = [("same", None), ("same", None), ("crash", None), ("", None), (None, None), ("same", "kept")]
     rows = [{"question_id": n, "question": question, "completion": reply} for n, (question, reply) in enumerate(asked)]
-    first, second, failed = records(prompts.generate_completions(frame(spark, schemas.SQL_QUESTIONS, rows), load), "question_id")
-    assert first["completion"] == second["completion"] and first["completion"].startswith("500 1 ")
-    assert failed["completion"] is None and "ZeroDivisionError" in failed["error"]
+    generated = prompts.generate_completions(frame(spark, schemas.SQL_QUESTIONS, rows), lambda: model)
+    first, second, failed = records(generated, "question_id")
+    assert first["completion"] == second["completion"] and first["completion"].startswith("500 ")
+    assert failed["completion"] is None and failed["error"] == "TimeoutError: overloaded"
 
 
 def test_logged_questions_get_what_the_model_gives_directly(spark, data_dir):
@@ -96,7 +99,10 @@ def test_logged_questions_get_what_the_model_gives_directly(spark, data_dir):
 
 
 def test_only_plain_selects_over_one_stored_table_are_approved(spark):
-    harmless = [TIDY + ";", "select count(distinct subscriber) from subscriber_stats where second_party = 'from reflect(`'"]
+    harmless = [
+        TIDY + ";",
+        "select count(distinct subscriber) from subscriber_stats where second_party = 'from reflect(`'",
+    ]
     risky = [
         "SELECT reflect('java.lang.System', 'exit', 1) FROM global_stats",
         "SELECT java_method\n('a', 'b') FROM global_stats",
@@ -131,7 +137,8 @@ def test_statements_that_differ_in_name_limit_or_spelling_share_a_shape(spark):
 def test_shared_runs_answer_like_running_each_statement_alone(spark):
     names = ["ada", "O'Neil", "now() or limit 1"]
     rows = [stat(-1_000 * n, 3 + n * n, names[n % 3], f"host{n % 4}") for n in range(24)]
-    tables = {"subscriber_stats": stats(spark, rows), "traffic_anomalies": frame(spark, schemas.TRAFFIC_ANOMALIES, [anomaly(0)])}
+    alerts = frame(spark, schemas.TRAFFIC_ANOMALIES, [anomaly(0)])
+    tables = {"subscriber_stats": stats(spark, rows), "traffic_anomalies": alerts}
     recent = "record_timestamp > NOW() - INTERVAL 4 HOUR"
     templates = [
         f"SELECT second_party, SUM(bytes) AS moved FROM subscriber_stats WHERE subscriber = ? AND {recent} "
@@ -144,9 +151,11 @@ def test_shared_runs_answer_like_running_each_statement_alone(spark):
     quoted = ["'" + name.replace("'", "''") + "'" for name in (*names, "nobody")]
     statements = [template.replace("?", name) for template in templates for name in quoted]
     statements.append("SELECT subscriber FROM traffic_anomalies WHERE anomaly_type = 'TRAFFIC_DROP' LIMIT 0")
-    others = ["SELECT nothing FROM subscriber_stats", "SELECT bytes / 0 FROM subscriber_stats", "SELECT 1", "DROP TABLE x", None]
+    others = ["SELECT nothing FROM subscriber_stats", "SELECT bytes / 0 FROM subscriber_stats"]
+    others += ["SELECT 1", "DROP TABLE x", None]
 
-    answers = records(jobs.answer_questions(replies(spark, statements + others), tables, example_picker, at(0), 5), "question_id")
+    asked = replies(spark, statements + others)
+    answers = records(jobs.answer_questions(asked, tables, example_picker, at(0), row_cap=5), "question_id")
     for statement, row in zip(statements, answers):
         alone = run_select(spark, statement.replace("NOW()", f"TIMESTAMP '{at(0)}'"), tables).limit(5)
         assert list(map(json.loads, row["answer"])) == list(map(json.loads, alone.toJSON().collect())), statement

@@ -51,7 +51,8 @@ def test_ties_go_to_the_smaller_name_by_code_point(spark):
 def test_unknown_severities_come_last_on_the_dashboard(spark):
     rows = [anomaly(0, severity=severity) for severity in ("high", "LOW", "", "CRITICAL", "LOW")]
     board = reports.dashboard(stats(spark, []), frame(spark, schemas.TRAFFIC_ANOMALIES, rows), as_of=at(0))
-    assert values(board, "rank", "label", "row_count") == [(1, "CRITICAL", 1), (2, "LOW", 2), (3, "", 1), (4, "high", 1)]
+    expected = [(1, "CRITICAL", 1), (2, "LOW", 2), (3, "", 1), (4, "high", 1)]
+    assert values(board, "rank", "label", "row_count") == expected
 
 
 def test_only_back_to_back_windows_are_summed(spark):

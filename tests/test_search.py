@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import frame, plan_of, records, values
+from tests.builders import frame, plan_of, records, tone, values, wave_file
 from tests.comparison import assert_same_rows, run_duckdb
 from tests.test_audio import cosine, sound_vector_by_definition
 from wiretone import schemas
@@ -44,7 +44,8 @@ def ranked_lists(rows, key: str, other: str, score: str) -> dict:
 
 def test_vector_expressions_on_odd_vectors(spark):
     cases = [[1.0, 3.0], [2.0, 2.0], [0.0, -0.0], [1.0, None], [1.0, NAN], [1.0, -INF], [], None, [1.0]]
-    rows = frame(spark, schemas.struct(n=schemas.INT, v=schemas.VECTOR), [{"n": n, "v": v} for n, v in enumerate(cases)])
+    schema = schemas.struct(n=schemas.INT, v=schemas.VECTOR)
+    rows = frame(spark, schema, [{"n": n, "v": v} for n, v in enumerate(cases)])
     vector = F.col("v")
     computed = vectors.is_usable(vector, 2), vectors.standardize(vector), vectors.cosine(vector, F.lit([1.0, 0.0]))
     _, usable, standardized, cosines = zip(*sorted(rows.select("n", *computed).collect()))
@@ -57,8 +58,11 @@ def test_vector_expressions_on_odd_vectors(spark):
 def test_hybrid_search_on_odd_requests_and_documents(spark, tmp_path):
     sound = padded(1, dim=128)
     documents = {"b": (padded(1), sound), "a": (padded(1e30), None), "c": (padded(-1), padded(0, 2, dim=128))}
-    documents |= {"zero": (padded(), sound), "nan": (padded(NAN), None), "short": ([1.0], None), "gap": (padded(None), None)}
-    rows = [{"doc_id": key, "text_embedding": text, "audio_embedding": audio} for key, (text, audio) in documents.items()]
+    documents |= {"zero": (padded(), sound), "nan": (padded(NAN), None)}
+    documents |= {"short": ([1.0], None), "gap": (padded(None), None)}
+    rows = [
+        {"doc_id": key, "text_embedding": text, "audio_embedding": audio} for key, (text, audio) in documents.items()
+    ]
     asked = [
         {"text_embedding": padded(1e-30), "text_weight": NAN, "top_k": 2**31 - 1},
         {"text_embedding": padded(1), "audio_embedding": sound, "text_weight": -3.0, "audio_weight": INF},
@@ -111,6 +115,39 @@ def test_word_search_uses_the_model_that_encoded_the_corpus(spark, tmp_path):
     assert values(errors.read(), "request_id", "error") == [(2, "ValueError: no text")]
 
 
+def test_words_and_a_sample_are_weighed_together(spark, tmp_path):
+    low, high = wave_file(tone(440)), wave_file(tone(3_000))
+    rows = [
+        {
+            "doc_id": f"{words} {pitch}",
+            "text_embedding": list(word_hasher()([words])[0]),
+            "audio_embedding": list(sound_vector_by_definition(clip)),
+        }
+        for words in ("rain", "train")
+        for pitch, clip in (("low", low), ("high", high))
+    ]
+    asked = [("train", low), ("train", None), (None, low), ("train", b"not audio"), (None, None)]
+    requests = [
+        {"request_id": n, "query_text": words, "sample_bytes": sample, "top_k": 1}
+        for n, (words, sample) in enumerate(asked)
+    ]
+    errors = FileTable(spark, tmp_path, searches.REQUEST_ERRORS)
+    hits = searches.search_by_words_and_samples(
+        frame(spark, schemas.SEARCH_REQUESTS, requests), frame(spark, schemas.AUDIO_CORPUS, rows), errors, word_hasher
+    )
+    expected = [(0, "train low", 2.0), (1, "train high", 1.5), (2, "rain low", 1.5)]
+    assert values(hits, "request_id", "doc_id", "score") == expected
+    assert values(errors.read(), "request_id") == [(3,), (4,)]
+
+
+def test_stored_requests_rank_alike_by_words_or_sample_alone_and_in_a_hybrid(spark, data_dir):
+    def best(hits):
+        return hits.where("rank = 1").select("request_id", "doc_id")
+
+    alone = queries.text_search_job(spark, data_dir).union(queries.audio_sample_search_job(spark, data_dir))
+    assert_same_rows(best(queries.words_and_sample_search_job(spark, data_dir)), best(alone))
+
+
 def test_words_encoded_from_the_corpus_land_near_the_true_query_vectors(spark, large_data_dir):
     requests, corpus = (load_table(spark, large_data_dir, name) for name in ("search_requests", "audio_corpus"))
     true = unit_vectors(requests, "request_id", "text_embedding", 384)
@@ -142,16 +179,20 @@ def test_index_finds_most_true_hits(spark, data_dir, large_data_dir):
 def test_a_search_reads_only_a_part_of_the_index(spark, large_data_dir, tmp_path):
     vector_index.build_index(load_table(spark, large_data_dir, "audio_corpus"), tmp_path)
     request = load_table(spark, large_data_dir, "search_requests").where("request_id = 1")
-    (pruning,) = (line for line in plan_of(vector_index.search_index(request, tmp_path)).splitlines() if "PartitionFilters" in line)
+    plan = plan_of(vector_index.search_index(request, tmp_path))
+    (pruning,) = (line for line in plan.splitlines() if "PartitionFilters" in line)
     assert pruning.count(",") + 1 < len(list(tmp_path.glob("vectors/cell=*"))) / 3
 
 
 def neighbour_recall(corpus) -> float:
     sounds = unit_vectors(corpus, "doc_id", "audio_embedding", 128)
-    return recall(ranked_lists(clusters.similar_clips(corpus), "doc_id", "neighbour_id", "similarity"), sounds, sounds, 1, 0)
+    lists = ranked_lists(clusters.similar_clips(corpus), "doc_id", "neighbour_id", "similarity")
+    return recall(lists, sounds, sounds, 1, 0)
 
 
-def test_similar_clips_find_most_true_neighbours(spark, large_data_dir):
+def test_similar_clips_find_most_true_neighbours(spark, large_data_dir, monkeypatch):
+    monkeypatch.setattr(neighbours, "CELL_SIZE", 48)
+    monkeypatch.setattr(neighbours, "CROWDED_SIZE", 768)
     assert neighbour_recall(load_table(spark, large_data_dir, "audio_corpus")) >= 0.9
 
 

@@ -18,6 +18,7 @@ from wiretone.jobs.alerts import AlertFeed
 from wiretone.operators import attribution, filters, rollups
 from wiretone.operators.messages import parse_packets
 from wiretone.operators.totals import running_protocol_totals, running_subscriber_totals
+from wiretone.plans.ordered import slice_number
 from wiretone.sources import topics
 from wiretone.sources.datasets import stored_table, traffic_tables
 from wiretone.sources.registry import write_registry
@@ -25,7 +26,6 @@ from wiretone.sources.tables import FileTable
 from wiretone.streaming import anomalies, monitor, totals
 from wiretone.streaming import packets as packet_jobs
 from wiretone.streaming.publisher import publish_captures
-from wiretone.streaming.replay import in_slices
 from wiretone.streaming.runs import Mode, StreamRun
 
 REPLAYED = [query for query in RESTATEMENTS if "min_slices" in inspect.signature(query).parameters]
@@ -35,7 +35,8 @@ def deliveries(tmp_path, *batches):
     """Add each batch to the inbox and yield the run that should take it in."""
     for rows in batches:
         rows.coalesce(1).write.mode("append").parquet(str(tmp_path / "inbox"))
-        yield StreamRun(rows.sparkSession, tmp_path / "checkpoint", Mode.FINISH if rows is batches[-1] else Mode.CATCH_UP)
+        mode = Mode.FINISH if rows is batches[-1] else Mode.CATCH_UP
+        yield StreamRun(rows.sparkSession, tmp_path / "checkpoint", mode)
 
 
 def split(rows, column, *cuts):
@@ -126,7 +127,8 @@ def test_publisher_resumes_and_reports_its_counts(spark, tmp_path):
     reports = []
     for number, lines in enumerate([[log_line("a"), "", "listening", log_line("own")], [log_line("a"), log_line("b")]]):
         (logs / f"{number}.log").write_text("\n".join(lines))
-        counts = publish_captures(StreamRun(spark, tmp_path / "progress", Mode.CATCH_UP), logs, topic, reverse_dns, ["own"])
+        run = StreamRun(spark, tmp_path / "progress", Mode.CATCH_UP)
+        counts = publish_captures(run, logs, topic, reverse_dns, excluded_hosts=["own"])
         reports.append((counts["lines_read"], counts["packets_sent"]))
     assert reports == [(4, 1), (2, 2)]
     sent = [json.loads(row.value) for row in spark.read.text(topic.path).collect()]
@@ -155,7 +157,8 @@ def test_windows_count_exactly_the_packets_that_are_on_time(spark, tmp_path, job
 
 
 def test_copies_are_recognised_across_restarts(spark, tmp_path):
-    rows = packets(spark, [*LAGGING, packet(700, dest_ip=None), packet(700, lag=1, dest_ip=None), packet(700, dest_ip="")])
+    blanks = packet(700, dest_ip=None), packet(700, lag=1, dest_ip=None), packet(700, dest_ip="")
+    rows = packets(spark, [*LAGGING, *blanks])
     for run in deliveries(tmp_path, *split(rows, "seq", 2, 3, 11)):
         packet_jobs.stream_distinct_packets(run, tmp_path / "inbox", tmp_path / "distinct")
     distinct = spark.read.parquet(str(tmp_path / "distinct"))
@@ -184,13 +187,18 @@ def test_latest_totals_describe_the_last_packet_to_arrive(spark, tmp_path):
 
 
 def test_running_totals_continue_across_restarts_and_a_crash(spark, tmp_path):
-    rows = [packet(n // 2, frame_len=n, protocol=[None, "", "udp"][n % 3], source_ip=f"10.0.0.{n % 4}") for n in range(30)]
+    stacks = None, "", "udp"
+    rows = [packet(n // 2, frame_len=n, protocol=stacks[n % 3], source_ip=f"10.0.0.{n % 4}") for n in range(30)]
     topic, source = messages(spark, list(map(message, rows))), topics.MessageFolder(str(tmp_path / "inbox"))
     devices = write_registry(registry(spark), tmp_path / "registry")
     by_subscriber, by_protocol = totals.json_feeds(spark, tmp_path)
     fragile = FailsOnce(by_protocol)
+
+    def job(run):
+        totals.stream_running_totals(run, source, devices, by_subscriber, fragile)
+
     for run in deliveries(tmp_path, *split(topic, "message_id", 7, 9)):
-        rerun_on_failure(run, lambda attempt: totals.stream_running_totals(attempt, source, devices, by_subscriber, fragile))
+        rerun_on_failure(run, job)
     traffic = attribution.attribute_first_match(parse_packets(topic), registry(spark))
     assert fragile.has_failed
     assert_same_rows(by_subscriber.read(), running_subscriber_totals(traffic, "message_id"))
@@ -234,11 +242,10 @@ def test_stops_do_not_change_a_replay(spark, data_dir, query):
     assert_same_rows(query(spark, data_dir, min_slices=3), run_duckdb(RESTATEMENTS[query], data_dir))
 
 
-def test_slices_hold_every_row_once_and_in_order(spark):
-    rows = packets(spark, [packet(seconds) for seconds in (9, 1, 1, 1, 1, 1, 5, 3)])
-    slices = [values(part, "arrival_time") for part in in_slices(rows, "arrival_time", min_slices=4)]
-    assert len(slices) == 4 and sum(slices, []) == values(rows, "arrival_time")
-    assert [part.count() for part in in_slices(packets(spark, []), "arrival_time")] == [0]
+def test_slices_follow_the_order_and_keep_ties_together(spark):
+    rows = packets(spark, [packet(seconds) for seconds in (9, 1, 1, 1, 1, 1, 5, 3, 7, 8, 2, 4)])
+    numbered = values(rows.withColumn("slice", slice_number(rows, "arrival_time", 4)), "arrival_time", "slice")
+    assert [number for _, number in numbered] == [1, 1, 1, 1, 1, 2, 2, 2, 3, 3, 3, 3]
 
 
 def test_kafka_records_become_messages_in_the_order_of_their_offsets(spark):

@@ -151,7 +151,7 @@ def test_inventory_takes_in_each_day_once(spark, tmp_path):
 
 
 def test_reach_can_be_asked_for_any_run_of_days(spark, tmp_path):
-    rows = [stat(0, subscriber="ada"), stat(0, subscriber=""), stat(DAY, subscriber="ada"), stat(2 * DAY, subscriber="bo")]
+    rows = [stat(day * DAY, subscriber=name) for day, name in ((0, "ada"), (0, ""), (1, "ada"), (2, "bo"))]
     stored_table(spark, tmp_path, "subscriber_stats").append(stats(spark, rows))
     summaries = daily.reach_summaries(spark, tmp_path / "reach")
     for day in (11, 11, 13):

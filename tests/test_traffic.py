@@ -36,7 +36,8 @@ def test_attribution_covers_every_combination_of_ends(spark):
 
 
 def test_first_match_prefers_the_source(spark):
-    attributed = attribution.attribute_first_match(packets(spark, [packet(0, **ends) for ends in ENDS]), registry(spark))
+    rows = packets(spark, [packet(0, **ends) for ends in ENDS])
+    attributed = attribution.attribute_first_match(rows, registry(spark))
     found = values(attributed, "seq", "traffic_type", "subscriber", "subscriber_mac")
     assert [found[seq][1:] for seq in (0, 2, 5, 7)] == [
         ("out", "ada", "02:00:00:00:00:01"),

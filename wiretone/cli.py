@@ -53,7 +53,7 @@ OPTIONS = {
     "--query-model": {"help": "the corpus's text model; without it, words are looked up in the corpus", **_MODEL},
     "--language-model": {"required": True, **_MODEL},
     "--decoder": {"help": "a decoder for formats other than PCM WAVE", **_MODEL},
-    "--by": {"choices": ["vectors", "words", "samples"], "default": "vectors"},
+    "--by": {"choices": ["vectors", "words", "samples", "words-and-samples"], "default": "vectors"},
     "--output": {"help": "write the result to this new Parquet folder instead of showing its first rows"},
     "statement": {"help": "a trusted SELECT"},
     "name": {"help": "a function of wiretone.queries, such as reports.top_destinations"},
@@ -135,6 +135,8 @@ def _search(spark: SparkSession, args: Arguments) -> DataFrame:
         return searches.search_by_words(requests, corpus, errors, args.query_model)
     if args.by == "samples":
         return searches.search_by_samples(requests, corpus, errors, args.decoder)
+    if args.by == "words-and-samples":
+        return searches.search_by_words_and_samples(requests, corpus, errors, args.query_model, args.decoder)
     return searches.search_by_vectors(requests, corpus, errors)
 
 

@@ -50,8 +50,10 @@ class Clip:
         return np.fft.irfft(np.fft.rfft(mono), length) * (length / len(mono))
 
 
-def decode(content: bytes, decoder: Decoder | None = None) -> Clip:
+def decode(content: bytes | None, decoder: Decoder | None = None) -> Clip:
     """Read an integer PCM WAVE file, and hand anything else to `decoder`. Raises if the clip cannot be read."""
+    if content is None:
+        raise ValueError("no clip")
     try:
         return _read_wave(content)
     except ValueError:

@@ -25,6 +25,7 @@ _QUESTION = struct(question_id=LONG, status=TEXT, sql_text=TEXT)
 ACCEPTED_STATEMENTS = struct(_QUESTION, warnings=T.ArrayType(TEXT), explanation=TEXT, confidence=DOUBLE)
 REFUSED_QUESTIONS = struct(_QUESTION, reason=TEXT)
 _RESULTS = struct(shape_id=TEXT, asked_name=TEXT, rows=T.ArrayType(TEXT), error=TEXT)
+_FOR_EACH_NAME = "SELECT asked_name, found.*, to_json(struct(found.*)) AS _row FROM asked, LATERAL ({shape}) found"
 
 CONCURRENT_SHAPES = 16
 
@@ -58,7 +59,8 @@ def answer_questions(
     by a person. The other statuses are those of `triage_questions`.
     """
     generated = generate_completions(questions, load_model).select("question_id", F.col("completion").alias("reply"))
-    replied = questions.join(generated, "question_id", "left").withColumn("completion", F.coalesce("completion", "reply"))
+    replied = questions.join(generated, "question_id", "left")
+    replied = replied.withColumn("completion", F.coalesce("completion", "reply"))
     triaged = materialize(triage_questions(replied, whole_words=True), "triaged-questions")
 
     distinct = triaged.where(F.col("status") == ACCEPTED).select("sql_text").distinct()
@@ -106,14 +108,16 @@ def _run_shapes(shaped: DataFrame, tables: Mapping[str, DataFrame], row_cap: int
 
 def _shape_rows(shape: Row, asked: DataFrame, tables: Mapping[str, DataFrame], row_cap: int) -> DataFrame:
     """For each asked name, the first `row_cap` rows of the shape as JSON texts, in order."""
-    spark = asked.sparkSession
+    spark, named = asked.sparkSession, {name: rows for name, rows in tables.items() if name in shape.shape}
     if shape.is_shared:
-        lateral = f"SELECT asked_name, found.*, to_json(struct(found.*)) AS _row FROM asked, LATERAL ({shape.shape}) found"
         order = ", ".join(filter(None, [shape.sort_keys, "_row"]))
         place = F.expr(f"row_number() OVER (PARTITION BY asked_name ORDER BY {order})")
-        rows = run_select(spark, lateral, {**tables, "asked": asked}).withColumn("_place", place)
+        rows = run_select(spark, _FOR_EACH_NAME.format(shape=shape.shape), {**named, "asked": asked})
     else:
-        first_rows = run_select(spark, shape.shape, tables).limit(row_cap).select(F.to_json(F.struct("*")).alias("_row"))
-        rows = first_rows.withColumns({"asked_name": F.lit(""), "_place": F.monotonically_increasing_id()})
+        # After a limit the rows lie in one partition, in their order.
+        place = F.monotonically_increasing_id()
+        first_rows = run_select(spark, shape.shape, named).limit(row_cap)
+        rows = first_rows.select(F.lit("").alias("asked_name"), F.to_json(F.struct("*")).alias("_row"))
+    rows = rows.withColumn("_place", place)
     in_order = F.sort_array(F.collect_list(F.struct("_place", "_row")))["_row"]
     return rows.where(F.col("_place") <= row_cap).groupBy("asked_name").agg(in_order.alias("rows"))

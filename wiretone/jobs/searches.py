@@ -15,36 +15,61 @@ from wiretone.schemas import LONG, TEXT, struct
 from wiretone.sources.tables import Sink
 
 REQUEST_ERRORS = struct(request_id=LONG, error=TEXT)
+_BOTH = search.TEXT_SEARCH, search.AUDIO_SEARCH
 
 
 def search_by_vectors(requests: DataFrame, corpus: DataFrame, errors: Sink) -> DataFrame:
     """Hybrid search by the text and sound vectors that the requests bring."""
-    _report(requests, [search.TEXT_SEARCH, search.AUDIO_SEARCH], errors)
-    return search.hybrid_search(requests, corpus)
+    return search.hybrid_search(_answerable(requests.withColumn("error", F.lit(None)), _BOTH, errors), corpus)
 
 
 def search_by_words(
     requests: DataFrame, corpus: DataFrame, errors: Sink, load_model: Callable[[], TextModel] | None = None
 ) -> DataFrame:
     """Search by each request's `query_text`, encoded by the corpus's text model or, without it, from the corpus."""
-    wanted = requests.select("request_id", "query_text", "top_k", "text_weight")
-    encoded = embed_texts(wanted, "query_text", load_model) if load_model else embed_queries_from_corpus(wanted, corpus)
-    encoded = materialize(encoded, "query-vectors")
-    _report(encoded, [search.TEXT_SEARCH], errors)
-    return search.search_by_text(encoded, corpus)
+    encoded = _encode_words(requests.select("request_id", "query_text", "top_k", "text_weight"), corpus, load_model)
+    answerable = _answerable(materialize(encoded, "query-vectors"), [search.TEXT_SEARCH], errors)
+    return search.search_by_text(answerable, corpus)
 
 
-def search_by_samples(requests: DataFrame, corpus: DataFrame, errors: Sink, decoder: Decoder | None = None) -> DataFrame:
+def search_by_samples(
+    requests: DataFrame, corpus: DataFrame, errors: Sink, decoder: Decoder | None = None
+) -> DataFrame:
     """Search by the example clip that each request brings as `sample_bytes`."""
-    sample = F.coalesce("sample_bytes", F.lit(b"")).alias("audio_bytes")
-    embedded = audio_embeddings(requests.select("request_id", sample, "top_k", "audio_weight"), decoder)
-    embedded = materialize(embedded, "query-vectors")
-    _report(embedded, [search.AUDIO_SEARCH], errors)
-    return search.search_by_audio(embedded, corpus)
-
-
-def _report(requests: DataFrame, modalities: Sequence[search.Modality], errors: Sink) -> None:
-    error = search.request_error(modalities)
-    if "error" in requests.columns:
-        error = F.coalesce("error", error)
-    errors.append(requests.withColumn("error", error).where(F.col("error").isNotNull()))
+    encoded = _encode_samples(requests.select("request_id", "sample_bytes", "top_k", "audio_weight"), decoder)
+    answerable = _answerable(materialize(encoded, "query-vectors"), [search.AUDIO_SEARCH], errors)
+    return search.search_by_audio(answerable, corpus)
+
+
+def search_by_words_and_samples(
+    requests: DataFrame,
+    corpus: DataFrame,
+    errors: Sink,
+    load_model: Callable[[], TextModel] | None = None,
+    decoder: Decoder | None = None,
+) -> DataFrame:
+    """Hybrid search by whichever of words and an example clip a request brings. Either one failing is an error."""
+    wanted = requests.drop("text_embedding", "audio_embedding").withColumns(
+        {"has_words": F.col("query_text").isNotNull(), "has_sample": F.col("sample_bytes").isNotNull()}
+    )
+    with_words = _encode_words(wanted, corpus, load_model).withColumnRenamed("error", "words_error")
+    error = F.coalesce(F.when(F.col("has_words"), F.col("words_error")), F.when(F.col("has_sample"), F.col("error")))
+    encoded = _encode_samples(with_words, decoder).withColumn("error", error)
+    return search.hybrid_search(_answerable(materialize(encoded, "query-vectors"), _BOTH, errors), corpus)
+
+
+def _encode_words(requests: DataFrame, corpus: DataFrame, load_model: Callable[[], TextModel] | None) -> DataFrame:
+    if load_model:
+        return embed_texts(requests, "query_text", load_model)
+    return embed_queries_from_corpus(requests, corpus)
+
+
+def _encode_samples(requests: DataFrame, decoder: Decoder | None) -> DataFrame:
+    return audio_embeddings(requests.withColumnRenamed("sample_bytes", "audio_bytes"), decoder)
+
+
+def _answerable(requests: DataFrame, modalities: Sequence[search.Modality], errors: Sink) -> DataFrame:
+    """Report the requests that have an `error` or no usable vectors, and return the others."""
+    checked = requests.withColumn("error", F.coalesce("error", search.request_error(modalities)))
+    errors.append(checked.where(F.col("error").isNotNull()))
+    return checked.where(F.col("error").isNull())

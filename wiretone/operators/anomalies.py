@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from wiretone.functions.text import or_default
-from wiretone.operators.baselines import HISTORY_SIZE, MIN_HISTORY, exact_mean, rolling_baseline
+from wiretone.operators.baselines import HISTORY_SIZE, MIN_HISTORY, history_length, history_mean, rolling_baseline
 from wiretone.plans.ordered import as_of_join, over_previous_rows
 from wiretone.schemas import CONNECTION
 
@@ -142,8 +142,8 @@ def spike_threshold_sweep(
     """
 
     def ratios(in_order: WindowSpec) -> dict[str, Column]:
-        can_judge = F.lag(time, MIN_HISTORY).over(in_order).isNotNull()
-        means = {size: exact_mean("bytes", in_order.rowsBetween(-size, -1)) for size in history_sizes}
+        can_judge = history_length(in_order, MIN_HISTORY) == MIN_HISTORY
+        means = {size: history_mean("bytes", in_order, size) for size in history_sizes}
         return {f"ratio_{size}": F.when(can_judge & (mean > 0), F.col("bytes") / mean) for size, mean in means.items()}
 
     settings = [(size, threshold) for size in history_sizes for threshold in thresholds]

@@ -64,7 +64,8 @@ def analyse_clips(clips: DataFrame, load_model: Callable[[], SpeechModel], decod
         model, sound_vector = load_model(), sound_vectorizer()
         return lambda clip: (clip.duration, sound_vector(clip).astype("float32"), *_transcript(model, clip))
 
-    return _per_clip(clips, decoder, load, struct(duration=DOUBLE, audio_embedding=VECTOR, transcription=TEXT, lang=TEXT))
+    outputs = struct(duration=DOUBLE, audio_embedding=VECTOR, transcription=TEXT, lang=TEXT)
+    return _per_clip(clips, decoder, load, outputs)
 
 
 def _transcript(model: SpeechModel, clip: Clip) -> tuple[str, str]:

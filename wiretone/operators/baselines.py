@@ -4,7 +4,7 @@ A sample is one connection's `bytes` at one time. Silent minutes are not filled
 history is simply the previous few samples, however old and whether or not they were anomalous.
 """
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wiretone.functions.text import or_default
@@ -20,23 +20,35 @@ def stored_samples(stats: DataFrame) -> DataFrame:
     return stats.groupBy("record_timestamp", *CONNECTION).agg(F.max("bytes").alias("bytes"))
 
 
-def exact_mean(column: str, frame: WindowSpec) -> Column:
-    """The integer sum over the count, which unlike a running mean is exact at a threshold. 0 for an empty frame."""
-    return or_default(F.try_divide(F.sum(column).over(frame), F.count("*").over(frame)), 0.0)
+def history_length(in_order: WindowSpec, size: int) -> Column:
+    """How many samples a history of at most `size` holds."""
+    return F.least(F.row_number().over(in_order) - 1, F.lit(size))
+
+
+def history_mean(column: str, in_order: WindowSpec, size: int) -> Column:
+    """The mean of an integer column over the previous `size` samples, or 0 without any.
+
+    The sum is exact, so a rule is decided rightly on its very limit. It is the difference of two running sums, because
+    Spark adds up a sliding frame afresh for every row.
+    """
+
+    def sum_through(offset: int) -> Column:
+        return or_default(F.sum(column).over(in_order.rowsBetween(Window.unboundedPreceding, offset)), 0)
+
+    return (sum_through(-1) - sum_through(-1 - size)) / F.greatest(history_length(in_order, size), F.lit(1))
 
 
 def rolling_baseline(samples: DataFrame, time: str, history_size: int = HISTORY_SIZE) -> DataFrame:
     """Add `sample_count`, `avg_bytes`, `stddev_bytes` and, given `packets`, `avg_packets` of each sample's history."""
 
     def measures(in_order: WindowSpec) -> dict[str, Column]:
-        history = in_order.rowsBetween(-history_size, -1)
         baseline = {
-            "sample_count": F.count("*").over(history).cast("int"),
-            "avg_bytes": exact_mean("bytes", history),
-            "stddev_bytes": or_default(F.stddev_pop("bytes").over(history), 0.0),
+            "sample_count": history_length(in_order, history_size),
+            "avg_bytes": history_mean("bytes", in_order, history_size),
+            "stddev_bytes": or_default(F.stddev_pop("bytes").over(in_order.rowsBetween(-history_size, -1)), 0.0),
         }
         if "packets" in samples.columns:
-            baseline["avg_packets"] = exact_mean("packets", history)
+            baseline["avg_packets"] = history_mean("packets", in_order, history_size)
         return baseline
 
     return over_previous_rows(samples, CONNECTION, time, history_size, measures)

@@ -122,8 +122,8 @@ def _unusual_record(line: Column) -> Column:
     def from_members(members: Column) -> Column:
         layers = strict_json.member(members, "layers")
         known = F.map_filter(strict_json.nested_members(layers), lambda name, _: F.array_contains(layer_names, name))
-        opened = F.transform_values(strict_json.distinct_members(known), lambda _, text: strict_json.nested_members(text))
-        return let(opened, lambda by_layer: from_layers(members, layers, by_layer))
+        opened = F.transform_values(known, lambda _, text: strict_json.nested_members(text))
+        return let(strict_json.distinct_members(opened), lambda by_layer: from_layers(members, layers, by_layer))
 
     def from_layers(members: Column, layers: Column, by_layer: Column) -> Column:
         def read(layer: Column, key: Column) -> Column:

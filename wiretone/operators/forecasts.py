@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from wiretone.functions.times import MICROS, as_utc, micros_between
-from wiretone.operators.baselines import HISTORY_SIZE, MIN_HISTORY, exact_mean
+from wiretone.operators.baselines import HISTORY_SIZE, MIN_HISTORY, history_mean
 from wiretone.plans.ordered import over_previous_rows
 from wiretone.plans.workspace import materialize
 from wiretone.schemas import CONNECTION
@@ -46,7 +46,7 @@ def _examples(samples: DataFrame) -> DataFrame:
     def measures(in_order: WindowSpec) -> dict[str, Column]:
         history = in_order.rowsBetween(-HISTORY_SIZE, -1)
         return {
-            "baseline_bytes": exact_mean("bytes", history),
+            "baseline_bytes": history_mean("bytes", in_order, HISTORY_SIZE),
             "mean_log": F.avg("log_bytes").over(history),
             "logs": F.collect_list("log_bytes").over(history),
             "previous_time": F.lag("record_timestamp").over(in_order),

@@ -28,10 +28,10 @@ ACCEPTED = "accepted"
 def extract_sql(replies: DataFrame) -> DataFrame:
     """Add each `completion`'s `sql_text` and where it was `found_in`: a tagged fence, a bare one, or the whole text."""
     reply = F.col("completion")
-    fences = replies.withColumns({"_tagged": _first_fenced(reply, SQL_FENCE), "_bare": _first_fenced(reply, BARE_FENCE)})
+    fences = {"_tagged": _first_fenced(reply, SQL_FENCE), "_bare": _first_fenced(reply, BARE_FENCE)}
     found_in = F.when(F.col("_tagged").isNotNull(), "sql_fence").when(F.col("_bare").isNotNull(), "bare_fence")
     found = {"sql_text": strip(F.coalesce("_tagged", "_bare", reply)), "found_in": found_in.otherwise("whole_text")}
-    return fences.withColumns(found).drop("_tagged", "_bare")
+    return replies.withColumns(fences).withColumns(found).drop(*fences)
 
 
 def screen_sql(statements: DataFrame, whole_words: bool = False) -> DataFrame:

@@ -5,22 +5,20 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wiretone import schemas
 from wiretone.models import LanguageModel, Sampling
 from wiretone.plans.inference import Step, apply_step
 from wiretone.plans.lookups import lookup
 from wiretone.plans.workspace import materialize
+from wiretone.schemas import TABLE_SCHEMAS, TEXT, struct
 
-TABLE_NOTES = (
-    ("subscriber_stats", schemas.SUBSCRIBER_STATS, "One row per minute in which a subscriber talked to a second party."),
-    ("global_stats", schemas.GLOBAL_STATS, "Ten-minute totals every 30 seconds. Rows overlap, so never add them up."),
-    (
-        "traffic_anomalies",
-        schemas.TRAFFIC_ANOMALIES,
+TABLE_NOTES = {
+    "subscriber_stats": "One row per minute in which a subscriber talked to a second party.",
+    "global_stats": "Ten-minute totals every 30 seconds. Rows overlap, so never add them up.",
+    "traffic_anomalies": (
         "One row per alert. anomaly_type is TRAFFIC_SPIKE, TRAFFIC_DROP or NEW_CONNECTION, "
-        "and severity is LOW, MEDIUM, HIGH or CRITICAL.",
+        "and severity is LOW, MEDIUM, HIGH or CRITICAL."
     ),
-)
+}
 
 INSTRUCTIONS = """\
 Answer with one Spark SQL SELECT over one of these tables, in a fenced block tagged sql, and one sentence on what it
@@ -56,8 +54,8 @@ The most packets that each host saw in ten minutes of the past day.
 def build_prompt(question: str) -> str:
     """The tables, the rules, three examples and the question. Columns come from the schemas, so they cannot drift."""
     tables = "".join(
-        f"Table {name}({', '.join(column.simpleString() for column in schema)})\n{note}\n\n"
-        for name, schema, note in TABLE_NOTES
+        f"Table {name}({', '.join(column.simpleString() for column in TABLE_SCHEMAS[name])})\n{note}\n\n"
+        for name, note in TABLE_NOTES.items()
     )
     return f"{tables}{INSTRUCTIONS}\nQuestion: {' '.join(question.split())}\nReply:\n"
 
@@ -79,5 +77,5 @@ def generate_completions(
     distinct = unanswered.select("question", F.col("question").alias("text")).distinct()
     # Questions are tiny but slow to answer, so they are spread by the cluster's size and not by their bytes.
     distinct = distinct.repartition(questions.sparkSession.sparkContext.defaultParallelism, "question")
-    replies = apply_step(distinct, "text", load_step, schemas.struct(completion=schemas.TEXT), batch_size)
+    replies = apply_step(distinct, "text", load_step, struct(completion=TEXT), batch_size)
     return lookup(unanswered, materialize(replies, "completions"), ["question"], spread_by=["question_id"], salts=4)

@@ -100,7 +100,9 @@ def subscriber_activity(stats: DataFrame, hours: float = 24, as_of: datetime | N
     return activity.orderBy(F.desc("total_bytes"), "subscriber")
 
 
-def subscriber_summary(stats: DataFrame, hours: float = 24, as_of: datetime | None = None, limit: int = 10) -> DataFrame:
+def subscriber_summary(
+    stats: DataFrame, hours: float = 24, as_of: datetime | None = None, limit: int = 10
+) -> DataFrame:
     """The subscribers that moved the most bytes, with their connections and destinations."""
     measures = _total_bytes(), _connection_count(), _unique_destinations()
     return _heaviest(lookback(stats, hours, as_of), "subscriber", measures, limit)

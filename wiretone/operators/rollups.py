@@ -60,7 +60,8 @@ def slide_panes(slide_totals: DataFrame, keys: Sequence[str], seconds: int, slid
         return with_bounds(slide_totals.groupBy(window, *keys).agg(*merged_totals()))
     latest_start = F.unix_seconds("window.start")
     starts = F.explode(F.sequence(latest_start - (seconds - slide), latest_start, F.lit(slide)))
-    windows = slide_totals.repartition(*keys).withColumn("_start", starts).groupBy("_start", *keys).agg(*merged_totals())
+    copies = slide_totals.repartition(*keys).withColumn("_start", starts)
+    windows = copies.groupBy("_start", *keys).agg(*merged_totals())
     start = F.timestamp_seconds("_start")
     bounds = start.alias("window_start"), add_seconds(start, seconds).alias("window_end")
     return windows.select(*bounds, *windows.drop("_start").columns)
@@ -110,7 +111,11 @@ def daily_usage(traffic: DataFrame) -> DataFrame:
             "subscriber",
             or_default("subscriber_machine", UNKNOWN).alias("subscriber_machine"),
         )
-        .agg(F.count("*").alias("packets"), *bytes_by_direction, F.countDistinct("second_party").alias("second_parties"))
+        .agg(
+            F.count("*").alias("packets"),
+            *bytes_by_direction,
+            F.countDistinct("second_party").alias("second_parties"),
+        )
     )
 
 

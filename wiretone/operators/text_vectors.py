@@ -38,11 +38,10 @@ def embed_texts(
 
 
 def embed_queries_from_corpus(requests: DataFrame, corpus: DataFrame, dim: int = TEXT_DIM) -> DataFrame:
-    """Set each request's `text_embedding` from its `query_text`, without the model that encoded the corpus.
+    """Replace each request's `query_text` by a `text_embedding` and an `error`, without the corpus's text model.
 
     A word stands for the mean direction of the transcripts that contain it, and a query for the mean of its words.
-    That places the query in the corpus's own space; common words point nowhere in particular and so weigh little. The
-    vector is null if the corpus has none of the words.
+    That places the query in the corpus's own space; common words point nowhere in particular and so weigh little.
     """
     vector = F.col("text_embedding")
     query_words = requests.select("request_id", _each_word("query_text"))
@@ -60,7 +59,8 @@ def embed_queries_from_corpus(requests: DataFrame, corpus: DataFrame, dim: int =
     known_words = lookup(query_words, meanings, ["word"], spread_by=["request_id"]).where(F.col("mentions") > 0)
     meaning = vector_to_array(Summarizer.sum(F.col("directions"), 1 / F.col("mentions")), "float32")
     queries = known_words.groupBy("request_id").agg(meaning.alias("text_embedding"))
-    return requests.drop("text_embedding").join(queries, "request_id", "left")
+    encoded = requests.drop("query_text", "text_embedding").join(queries, "request_id", "left")
+    return encoded.withColumn("error", F.when(vector.isNull(), "no word that occurs in the corpus"))
 
 
 def _each_word(text: str) -> Column:

@@ -43,7 +43,9 @@ class Clustering:
         return rows.mapInArrow(label, struct(rows.schema, cluster_id=INT, distance=DOUBLE))
 
 
-def fit_kmeans(rows: DataFrame, k: int, as_points: AsPoints, tolerance: float = 0.02, max_passes: int = 50) -> Clustering:
+def fit_kmeans(
+    rows: DataFrame, k: int, as_points: AsPoints, tolerance: float = 0.02, max_passes: int = 50
+) -> Clustering:
     """Find at most `k` clusters, refining until at most `tolerance` of the rows are nearer to another's mean."""
     row_count = rows.count()
     if not row_count:

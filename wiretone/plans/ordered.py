@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from wiretone.functions.times import DAY, HOUR, floor_time
 from wiretone.plans.lookups import lookup
+from wiretone.schemas import TIME
 
 RANGES_PER_PARTITION = 8
 MAX_RANGES = 16_384
@@ -69,6 +70,15 @@ def _cuts_passed(position: Column, cuts: list[list[int]]) -> Column:
     return F.aggregate(strides, F.lit(0), advance)
 
 
+def slice_number(rows: DataFrame, order: str, slices: int) -> Column:
+    """In which of `slices` consecutive, similar-sized slices of the bigint or timestamp `order` a row lies, from 0."""
+    if slices == 1:
+        return F.lit(0)
+    position = F.unix_micros(order) if rows.schema[order].dataType == TIME else F.col(order)
+    cuts = rows.select(F.percentile_approx(position, [n / slices for n in range(1, slices)])).first()[0]
+    return _cuts_passed(F.array(position), [[cut] for cut in cuts or []])
+
+
 def over_previous_rows(
     samples: DataFrame,
     keys: Sequence[str],

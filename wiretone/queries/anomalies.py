@@ -16,7 +16,8 @@ STORED_SAMPLES_SQL = """
 
 def rolling_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute each connection's baseline from its previous ten active minutes."""
-    return baselines.rolling_baseline(subscriber_windows(spark, data_dir).drop("window_start", "last_seen"), "window_end")
+    minutes = subscriber_windows(spark, data_dir).drop("window_start", "last_seen")
+    return baselines.rolling_baseline(minutes, "window_end")
 
 
 def baseline_sql(samples: str, time: str = "record_timestamp", size: int = 10, more: str = "") -> str:

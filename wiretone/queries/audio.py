@@ -11,11 +11,11 @@ from wiretone.jobs.audio_index import STORED, Corpus, with_doc_id
 from wiretone.jobs.clip_catalogue import ClipCatalogue
 from wiretone.models import SpeechModel, TextModel, pitch_namer, word_hasher
 from wiretone.operators import audio, corpus, text_vectors
+from wiretone.plans.ordered import slice_number
 from wiretone.plans.sizing import use_all_cores
 from wiretone.plans.workspace import scratch_folder
 from wiretone.sources.audio_files import read_upload_folder, write_upload_folder
 from wiretone.sources.datasets import load_table
-from wiretone.streaming.replay import in_slices
 
 
 def _clips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,11 +122,13 @@ VALIDATED_CORPUS_SQL = f"""
 """
 
 
-def upsert_audio_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_audio_uploads(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
     """Merge the uploads, in batches by time, into a catalogue in which a repeated file updates its entry."""
+    uploads = load_table(spark, data_dir, "audio_clips")
     catalogue = ClipCatalogue(spark, scratch_folder(spark, "catalogue"))
-    for uploads in in_slices(load_table(spark, data_dir, "audio_clips"), "upload_timestamp"):
-        catalogue.merge(uploads)
+    batch_number = slice_number(uploads, "upload_timestamp", batches)
+    for number in range(batches):
+        catalogue.merge(uploads.where(batch_number == number))
     return catalogue.read()
 
 

@@ -162,7 +162,9 @@ def load_subscriber_registry(spark: SparkSession, data_dir: str) -> DataFrame:
 REGISTRY_SQL = "SELECT ip, subscriber, machine_id, mac FROM subscribers"
 
 
-def filtered_packets(spark: SparkSession, data_dir: str, excluded_hosts: Collection[str] = MONITORING_HOSTS) -> DataFrame:
+def filtered_packets(
+    spark: SparkSession, data_dir: str, excluded_hosts: Collection[str] = MONITORING_HOSTS
+) -> DataFrame:
     """The archived packets that pass the host, control-traffic and validity filters."""
     packets = load_table(spark, data_dir, "packets")
     return filters.valid_packets(filters.exclude_protocols(filters.exclude_hosts(packets, excluded_hosts)))

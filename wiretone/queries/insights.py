@@ -86,4 +86,5 @@ def classify_protocols(spark: SparkSession, data_dir: str, train_before: datetim
     packets = load_table(spark, data_dir, "packets")
     is_training = F.col("protocol").isNotNull() & (F.col("arrival_time") < as_utc(train_before))
     model = protocols.train_protocol_model(packets.where(is_training))
-    return protocols.predict_protocols(packets.where(~is_training), model).select("seq", "protocol", "predicted_protocol")
+    labelled = protocols.predict_protocols(packets.where(~is_training), model)
+    return labelled.select("seq", "protocol", "predicted_protocol")

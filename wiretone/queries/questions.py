@@ -142,7 +142,10 @@ SORTED_QUESTIONS_SQL = f"""
 
 
 def answer_questions_job(
-    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, load_model: Callable[[], LanguageModel] = example_picker
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = AS_OF,
+    load_model: Callable[[], LanguageModel] = example_picker,
 ) -> DataFrame:
     """Answer the questions: generate the missing SQL, screen it, and run what is approved over the stored tables."""
     return answer_questions(_questions(spark, data_dir), load_traffic(spark, data_dir), load_model, as_of)

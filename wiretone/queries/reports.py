@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from wiretone.jobs.adhoc import DEFAULT_ROW_CAP, query_tables
 from wiretone.operators import reports
 from wiretone.queries.settings import AS_OF, WATCHED_SUBSCRIBER
-from wiretone.sources.datasets import TABLE_SCHEMAS, load_table
+from wiretone.schemas import TABLE_SCHEMAS
+from wiretone.sources.datasets import load_table
 
 
 def _period_sql(hours: int, since: str = ">=", time: str = "record_timestamp") -> str:

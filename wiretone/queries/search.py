@@ -74,6 +74,17 @@ def audio_sample_search_job(spark: SparkSession, data_dir: str, decoder: Decoder
     return searches.search_by_samples(*_requests_and_corpus(spark, data_dir), _error_table(spark), decoder)
 
 
+def words_and_sample_search_job(
+    spark: SparkSession,
+    data_dir: str,
+    load_model: Callable[[], TextModel] | None = None,
+    decoder: Decoder | None = None,
+) -> DataFrame:
+    """Encode each request's words and example clip, whichever it has, and search by their weighted similarities."""
+    requests, corpus = _requests_and_corpus(spark, data_dir)
+    return searches.search_by_words_and_samples(requests, corpus, _error_table(spark), load_model, decoder)
+
+
 def approx_text_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a cosine index of the transcript vectors, and answer the requests from a part of it."""
     (requests, corpus), index = _requests_and_corpus(spark, data_dir), scratch_folder(spark, "text-index")

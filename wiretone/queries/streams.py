@@ -6,7 +6,6 @@ from pyspark.sql.types import StructType
 
 from wiretone.jobs.alerts import AlertFeed
 from wiretone.plans.sizing import leaves_cores_idle
-from wiretone.plans.workspace import scratch_folder
 from wiretone.queries.anomalies import anomalies_sql, high_traffic_sql
 from wiretone.queries.ingest import PARSED_PACKETS_SQL
 from wiretone.queries.traffic import (

@@ -132,8 +132,8 @@ def running_protocol_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def running_totals_sql(packets: str, keys: str, packet_id: str = "seq") -> str:
     """SQL that adds cumulative totals per key in the order of arrival."""
     return f"""
-        SELECT *, count(*) OVER so_far AS packet_count, (sum(coalesce(frame_len, 0)) OVER so_far)::BIGINT AS total_bytes,
-               event_time AS last_seen
+        SELECT *, count(*) OVER so_far AS packet_count,
+               (sum(coalesce(frame_len, 0)) OVER so_far)::BIGINT AS total_bytes, event_time AS last_seen
         FROM (SELECT * REPLACE (coalesce(protocol, '') AS protocol) FROM ({packets}))
         WINDOW so_far AS (PARTITION BY {keys} ORDER BY arrival_time, {packet_id})
     """

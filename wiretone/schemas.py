@@ -100,3 +100,19 @@ SEARCH_REQUESTS = struct(
 DOCUMENTS = struct(doc_id=LONG, text=TEXT)
 
 SQL_QUESTIONS = struct(question_id=LONG, asked_at=TIME, question=TEXT, completion=TEXT)
+
+TABLE_SCHEMAS = {
+    "packets": PACKETS,
+    "packet_messages": PACKET_MESSAGES,
+    "capture_lines": CAPTURE_LINES,
+    "subscribers": SUBSCRIBERS,
+    "reverse_dns": REVERSE_DNS,
+    "subscriber_stats": SUBSCRIBER_STATS,
+    "global_stats": GLOBAL_STATS,
+    "traffic_anomalies": TRAFFIC_ANOMALIES,
+    "audio_clips": AUDIO_CLIPS,
+    "audio_corpus": AUDIO_CORPUS,
+    "search_requests": SEARCH_REQUESTS,
+    "documents": DOCUMENTS,
+    "sql_questions": SQL_QUESTIONS,
+}

@@ -46,7 +46,8 @@ def read_upload_folder(spark: SparkSession, path: str, content: Sequence[Column
     """
     manifest = spark.read.schema(MANIFEST).parquet(f"{path}/manifest")
     upload_id = F.col("_metadata.file_name").try_cast("long").alias("upload_id")
-    files = spark.read.format("binaryFile").load(f"{path}/clips").select(upload_id, F.col("content").alias("audio_bytes"))
+    files = spark.read.format("binaryFile").load(f"{path}/clips")
+    files = files.select(upload_id, F.col("content").alias("audio_bytes"))
     # Spark gives no row for an empty file.
     empty = manifest.join(files, "upload_id", "left_anti").select("upload_id", F.lit(b""))
     return manifest.join(files.union(empty).select("upload_id", *content), "upload_id")

@@ -5,25 +5,9 @@ from typing import Generic, NamedTuple, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wiretone import schemas
+from wiretone.schemas import STORED_CORPUS, TABLE_SCHEMAS
 from wiretone.sources.tables import FileTable, JdbcTable, Sink
 
-TABLE_SCHEMAS = {
-    "packets": schemas.PACKETS,
-    "packet_messages": schemas.PACKET_MESSAGES,
-    "capture_lines": schemas.CAPTURE_LINES,
-    "subscribers": schemas.SUBSCRIBERS,
-    "reverse_dns": schemas.REVERSE_DNS,
-    "subscriber_stats": schemas.SUBSCRIBER_STATS,
-    "global_stats": schemas.GLOBAL_STATS,
-    "traffic_anomalies": schemas.TRAFFIC_ANOMALIES,
-    "audio_clips": schemas.AUDIO_CLIPS,
-    "audio_corpus": schemas.AUDIO_CORPUS,
-    "search_requests": schemas.SEARCH_REQUESTS,
-    "documents": schemas.DOCUMENTS,
-    "sql_questions": schemas.SQL_QUESTIONS,
-}
-
 Table = TypeVar("Table", bound=Sink)
 
 
@@ -50,7 +34,7 @@ def database_traffic_tables(options: Mapping[str, str]) -> TrafficTables[JdbcTab
 
 def stored_table(spark: SparkSession, data_dir: str, name: str) -> FileTable:
     """The table of that name as this library's jobs write it under `data_dir`."""
-    schema = schemas.STORED_CORPUS if name == "audio_corpus" else TABLE_SCHEMAS[name]
+    schema = STORED_CORPUS if name == "audio_corpus" else TABLE_SCHEMAS[name]
     return FileTable(spark, f"{data_dir}/{name}", schema, "record_timestamp" if name in TRAFFIC_TABLE_NAMES else None)
 
 

@@ -46,13 +46,17 @@ class Folder:
         finally:
             stream.close()
 
+    def rename(self, name: str, new_name: str) -> None:
+        """Give an entry a name that is still free."""
+        if self.exists(new_name) or not self._system.rename(self._at(name), self._at(new_name)):
+            raise FileExistsError(f"Cannot create {self.path}/{new_name}; another job may have written it")
+
     def publish_text(self, name: str, text: str) -> None:
         """Add a small UTF-8 file that readers see either whole or not at all. An existing file is never replaced."""
-        draft = self._at(f".draft-{uuid4().hex}")
-        stream = self._system.create(draft, False)
+        draft = f".draft-{uuid4().hex}"
+        stream = self._system.create(self._at(draft), False)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        if self.exists(name) or not self._system.rename(draft, self._at(name)):
-            raise FileExistsError(f"{self.path}/{name} was written by someone else")
+        self.rename(draft, name)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wiretone.functions.times import MICROS, add_seconds, floor_time
+from wiretone.functions.times import MICROS, floor_time
 from wiretone.operators.anomalies import STANDARD_RULES, Rule, apply_rules, as_stored_anomalies
 from wiretone.operators.baselines import HISTORY_SIZE, MIN_HISTORY, rolling_baseline, stored_samples
 from wiretone.plans.ranking import top_per_key
@@ -42,7 +42,8 @@ class AnomalyJudge:
         """Judge each sample against its connection's previous ones, and then let it join them."""
         if self.histories.has_applied(batch):
             return
-        earlier = self.histories.rows_for(samples).select(*CONNECTION, F.inline("history"), F.lit(False).alias("is_new"))
+        histories = self.histories.rows_for(samples)
+        earlier = histories.select(*CONNECTION, F.inline("history"), F.lit(False).alias("is_new"))
         known = earlier.unionByName(samples.withColumn("is_new", F.lit(True)).select(earlier.columns))
         found = apply_rules(rolling_baseline(known, "record_timestamp").where("is_new"), "record_timestamp", self.rules)
         newest = top_per_key(known, CONNECTION, [F.desc("record_timestamp")], HISTORY_SIZE)
@@ -72,21 +73,22 @@ def stream_silent_connections(
     """
     last_samples = KeyedTable(run.spark, f"{run.checkpoint}/last-samples", LAST_SAMPLES, CONNECTION)
     newest_time = F.max(F.unix_micros("record_timestamp"))
+    deadline = F.unix_micros("record_timestamp") + silence_seconds * MICROS
 
     def raise_alerts(stats: DataFrame, batch: Batch) -> None:
         if last_samples.has_applied(batch):
             return
         stored = last_samples.changes.read()
         clock_before, clock = stored.agg(newest_time).first()[0], stats.agg(newest_time).first()[0]
-        deadline = F.unix_micros("record_timestamp") + silence_seconds * MICROS
+        # A sample whose deadline the clock had passed before this batch has had its alert, if it was due one.
         is_pending = F.lit(True) if clock_before is None else deadline >= clock_before
         watched = stats.select(*CONNECTION).union(stored.where(is_pending).select(*CONNECTION))
         samples = last_samples.rows_for(watched).unionByName(stats.withColumn("samples_seen", F.lit(1)))
         with cached(_period_ends(samples, silence_seconds)) as ends:
-            heard_again = F.coalesce(F.unix_micros("next_time"), F.lit(clock))
-            silent = ends.where(is_pending & (heard_again > deadline) & (F.col("samples_seen") >= MIN_HISTORY))
-            alert_time = add_seconds("record_timestamp", silence_seconds)
-            target.append(silent.withColumns({"silent_since": F.col("record_timestamp"), "alert_time": alert_time}), batch)
+            quiet_until = F.coalesce(F.unix_micros("next_time"), F.lit(clock))
+            silent = ends.where(is_pending & (quiet_until > deadline) & (F.col("samples_seen") >= MIN_HISTORY))
+            times = {"silent_since": F.col("record_timestamp"), "alert_time": F.timestamp_micros(deadline)}
+            target.append(silent.withColumns(times), batch)
             last_samples.upsert(ends.where(F.col("next_time").isNull()), batch)
 
     stream = run.spark.readStream.schema(SUBSCRIBER_STATS).parquet(str(stats_folder))

@@ -88,8 +88,9 @@ def _archived_packets(run: StreamRun, topic: Topic, archive: str, starting: Posi
         raise ValueError(f"A job starts at the earliest or the latest message, not at {starting!r}")
     since = run.first_started() if starting == "latest" else None
     malformed = F.count_if(F.col("status") != WELL_FORMED).alias("malformed_messages")
-    decoded = decode_messages(topic.read(run.spark, since)).observe("decoded", F.count("*").alias("messages"), malformed)
-    writer = decoded.writeStream.format("parquet").option("path", str(archive))
+    decoded = decode_messages(topic.read(run.spark, since))
+    observed = decoded.observe("decoded", F.count("*").alias("messages"), malformed)
+    writer = observed.writeStream.format("parquet").option("path", str(archive))
     run.start("decode", writer, run.interval_seconds / DECODINGS_PER_INTERVAL)
     run.finish_stage()
     return well_formed(run.spark.readStream.schema(DECODED_MESSAGES).parquet(str(archive)))
@@ -99,7 +100,11 @@ def _fill_tables(
     run: StreamRun, traffic: DataFrame, destinations: DataFrame, tables: TrafficTables, judge: AnomalyJudge
 ) -> None:
     def store_minutes(minutes: DataFrame, batch: Batch) -> None:
-        run_together(run.spark, lambda: tables.subscriber_stats.append(minutes, batch), lambda: judge.judge(minutes, batch))
+        run_together(
+            run.spark,
+            lambda: tables.subscriber_stats.append(minutes, batch),
+            lambda: judge.judge(minutes, batch),
+        )
 
     for table in tables:
         if isinstance(table, FileTable):

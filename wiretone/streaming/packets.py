@@ -56,7 +56,11 @@ def corrected_windows(spark: SparkSession, path: str) -> KeyedTable:
 
 
 def stream_late_corrections(
-    run: StreamRun, packet_folder: str, subscribers: DataFrame, target: KeyedTable, allowed_lag: int = ALLOWED_LAG_SECONDS
+    run: StreamRun,
+    packet_folder: str,
+    subscribers: DataFrame,
+    target: KeyedTable,
+    allowed_lag: int = ALLOWED_LAG_SECONDS,
 ) -> None:
     """Keep per-minute totals complete: a packet is added to its window however late it comes, and none is dropped."""
 

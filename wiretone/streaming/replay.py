@@ -1,16 +1,15 @@
-"""Feeding an archived table to an incremental job, to reprocess history or to rehearse a deployment."""
+"""Feeding an archived table to a streaming job, to reprocess history or to rehearse a deployment."""
 
 import math
 from collections.abc import Iterator
-from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
+from wiretone.plans.ordered import slice_number
 from wiretone.plans.sizing import estimated_bytes, use_all_cores
 from wiretone.plans.workspace import scratch_folder
-from wiretone.schemas import TIME
 from wiretone.sources.datasets import load_table, stored_table
+from wiretone.sources.files import Folder
 from wiretone.streaming.runs import Mode, StreamRun
 
 SLICE_BYTES_PER_CORE = 64 * 1024**2
@@ -20,8 +19,9 @@ class Replay:
     """A table of a data folder as a stream of files at `source`, in the order of the column `order`.
 
     Iterating gives the runs with which a streaming job should take the files in; the last tells it that the input has
-    ended. A table that fits one micro-batch is read where it lies. A larger one is copied over slice by slice, with
-    the job stopping and resuming in between, so that its state never holds more than one slice's windows.
+    ended. A table that fits one micro-batch is read where it lies. A larger one is cut into slices in a single pass,
+    and the job stops and resumes between them, so that its state never holds more than one slice's windows. With
+    `text_column`, the files hold that column as lines of text.
     """
 
     def __init__(
@@ -34,33 +34,28 @@ class Replay:
         text_column: str | None = None,
     ):
         self.spark = spark
+        self.order = order
         self.text_column = text_column
         self.rows = load_table(spark, data_dir, table)
-        self.slices = [use_all_cores(rows, order) for rows in in_slices(self.rows, order, min_slices)]
+        slice_bytes = SLICE_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+        self.slices = max(min_slices, math.ceil(estimated_bytes(self.rows) / slice_bytes))
         # A fresh folder for the job's checkpoint, in which the caller can also put the job's targets.
         self.folder = scratch_folder(spark, f"replay-{table}")
-        self.in_place = len(self.slices) == 1 and not text_column and not stored_table(spark, data_dir, table).exists()
+        self.in_place = self.slices == 1 and not text_column and not stored_table(spark, data_dir, table).exists()
         # The braces make a pattern of the path, without which Spark streams only from folders and not from one file.
-        self.source = f"{data_dir}/{{{table}.parquet}}" if self.in_place else f"{self.folder}/source"
+        self.source = f"{data_dir}/{{{table}.parquet}}" if self.in_place else f"{self.folder}/delivered-*"
 
     def __iter__(self) -> Iterator[StreamRun]:
-        for rows in self.slices:
-            if self.text_column:
-                rows.select(self.text_column).write.mode("append").text(self.source)
-            elif not self.in_place:
-                rows.write.mode("append").parquet(self.source)
-            mode = Mode.FINISH if rows is self.slices[-1] else Mode.CATCH_UP
+        if not self.in_place:
+            self._write_slices()
+        folder = Folder(self.spark, self.folder)
+        for number in range(self.slices):
+            if folder.exists(f"waiting/slice={number}"):
+                folder.rename(f"waiting/slice={number}", f"delivered-{number}")
+            mode = Mode.FINISH if number == self.slices - 1 else Mode.CATCH_UP
             yield StreamRun(self.spark, f"{self.folder}/checkpoint", mode)
 
-
-def in_slices(archive: DataFrame, order: str, min_slices: int = 2) -> list[DataFrame]:
-    """The whole archive in consecutive, similar-sized slices of the column `order`. A larger one gets more slices."""
-    slice_bytes = SLICE_BYTES_PER_CORE * archive.sparkSession.sparkContext.defaultParallelism
-    slices = max(min_slices, math.ceil(estimated_bytes(archive) / slice_bytes))
-    if slices == 1:
-        return [archive]
-    is_time = archive.schema[order].dataType == TIME
-    quantiles = F.percentile_approx(F.unix_micros(order) if is_time else order, [n / slices for n in range(1, slices)])
-    cuts = [F.timestamp_micros(F.lit(cut)) if is_time else cut for cut in archive.select(quantiles).first()[0] or []]
-    reached = [F.lit(True), *(F.col(order) >= cut for cut in cuts), F.lit(False)]
-    return [archive.where(start & ~end) for start, end in pairwise(reached)]
+    def _write_slices(self) -> None:
+        number = slice_number(self.rows, self.order, self.slices).alias("slice")
+        sliced = use_all_cores(self.rows, self.order).select(self.text_column or "*", number)
+        sliced.write.save(f"{self.folder}/waiting", "text" if self.text_column else "parquet", partitionBy="slice")

@@ -24,7 +24,9 @@ from wiretone.streaming.runs import StreamRun
 COUNTERS = struct(packet_count=LONG, total_bytes=LONG)
 _SIGHTING = struct(last_seen=TIME, source_hostname=TEXT, dest_hostname=TEXT)
 _PACKET_DETAILS = struct(struct(traffic_type=TEXT), _SIGHTING)
-SUBSCRIBER_FEED = struct(struct(message_id=LONG, subscriber=TEXT, protocol=TEXT, traffic_type=TEXT), COUNTERS, _SIGHTING)
+SUBSCRIBER_FEED = struct(
+    struct(message_id=LONG, subscriber=TEXT, protocol=TEXT, traffic_type=TEXT), COUNTERS, _SIGHTING
+)
 PROTOCOL_FEED = struct(struct(message_id=LONG, aggregation_type=TEXT, protocol=TEXT), COUNTERS, last_seen=TIME)
 LATEST_TOTALS = struct(struct(subscriber=TEXT, protocol=TEXT), COUNTERS, _PACKET_DETAILS, arrival_time=TIME, seq=LONG)
 
@@ -37,32 +39,43 @@ def json_feeds(spark: SparkSession, path: str) -> tuple[FileTable, FileTable]:
     )
 
 
-def stream_running_totals(
-    run: StreamRun, topic: Topic, registry_path: str, subscriber_feed: Sink, protocol_feed: Sink
-) -> None:
-    """Emit, for every packet from the topic's start, the totals of its subscriber and protocol and of its protocol.
+class _Tally:
+    """The running totals of one set of keys, which it carries from batch to batch in a table.
 
-    One protocol carries most of the traffic, so keyed state would leave one task with most of every batch. Instead
-    each batch is summed across all tasks and added to the totals that the batches before it left in a table.
+    One protocol has most of the traffic, so keyed state would leave one task with most of every batch. Instead each
+    batch is summed up across all tasks and then added to what the batches before it came to.
     """
-    subscribers = materialize(read_registry(run.spark, registry_path), "registry")
 
-    def emit(packets: DataFrame, batch: Batch, sum_up: Callable[..., DataFrame], keys: Sequence[str], feed: Sink) -> None:
+    def __init__(self, run: StreamRun, keys: Sequence[str], sum_up: Callable[..., DataFrame], feed: Sink):
+        self.keys = keys
+        self.sum_up = sum_up
+        self.feed = feed
         schema = struct(struct(**dict.fromkeys(keys, TEXT)), COUNTERS)
-        carried = KeyedTable(run.spark, f"{run.checkpoint}/totals-by-{keys[0]}", schema, keys)
-        if carried.has_applied(batch):
+        self.carried = KeyedTable(run.spark, f"{run.checkpoint}/totals-by-{keys[0]}", schema, keys)
+
+    def emit(self, packets: DataFrame, batch: Batch) -> None:
+        """Feed out the totals at every packet. The table changes last, so a failed batch can simply run again."""
+        if self.carried.has_applied(batch):
             return
-        before = carried.rows_for(packets).select(*keys, F.struct(*COUNTERS.names).alias("before"))
-        rows = lookup(sum_up(packets, "message_id"), before, keys, spread_by=["message_id"])
-        feed.append(rows.withColumns({name: F.col(name) + or_default(f"before.{name}", 0) for name in COUNTERS.names}), batch)
-        carried.merge(packets.groupBy(*keys).agg(*_count_packets()), _add_counters(), batch)
+        before = self.carried.rows_for(packets).select(*self.keys, F.struct(*COUNTERS.names).alias("before"))
+        rows = lookup(self.sum_up(packets, "message_id"), before, self.keys, spread_by=["message_id"])
+        since_start = {name: F.col(name) + or_default(f"before.{name}", 0) for name in COUNTERS.names}
+        self.feed.append(rows.withColumns(since_start), batch)
+        self.carried.merge(packets.groupBy(*self.keys).agg(*_count_packets()), _add_counters(), batch)
+
+
+def stream_running_totals(
+    run: StreamRun, topic: Topic, registry_path: str, subscriber_feed: Sink, protocol_feed: Sink
+) -> None:
+    """Emit, for every packet from the topic's start, the totals of its subscriber and protocol and of its protocol."""
+    subscribers = materialize(read_registry(run.spark, registry_path), "registry")
+    tallies = (
+        _Tally(run, totals.SUBSCRIBER_KEYS, totals.running_subscriber_totals, subscriber_feed),
+        _Tally(run, totals.PROTOCOL_KEYS, totals.running_protocol_totals, protocol_feed),
+    )
 
     def emit_both(packets: DataFrame, batch: Batch) -> None:
-        run_together(
-            run.spark,
-            partial(emit, packets, batch, totals.running_subscriber_totals, totals.SUBSCRIBER_KEYS, subscriber_feed),
-            partial(emit, packets, batch, totals.running_protocol_totals, totals.PROTOCOL_KEYS, protocol_feed),
-        )
+        run_together(run.spark, *(partial(tally.emit, packets, batch) for tally in tallies))
 
     traffic = totals.countable(attribute_first_match(parse_packets(topic.read(run.spark)), subscribers))
     needed = "message_id", "arrival_time", "event_time", "frame_len", *totals.SUBSCRIBER_KEYS, *_PACKET_DETAILS.names
