@@ -191,6 +191,15 @@ def test_indexing_again_adds_only_new_uploads(spark, tmp_path):
     assert load_table(spark, tmp_path, "audio_corpus").count() == 2
 
 
+def test_a_rejected_upload_can_be_indexed_later_and_copied_to_another_corpus(spark, tmp_path):
+    corpus, copy = Corpus(spark, tmp_path / "corpus"), Corpus(spark, tmp_path / "copy")
+    for decoder in (None, lambda content: (np.ones(len(content)), 8_000)):
+        corpus.index(uploads(spark, [b"another format"]), pitch_namer, word_hasher, decoder)
+    assert values(corpus.outcomes(), "status") == [("stored",)]
+    copy.add(corpus.documents.read())
+    assert_same_rows(copy.documents.read(), corpus.documents.read())
+
+
 def test_vectors_of_the_wrong_length_never_reach_the_corpus(spark, tmp_path):
     corpus = Corpus(spark, tmp_path)
     corpus.index(uploads(spark, [A440]), pitch_namer, lambda: lambda texts: [[1.0] * 3] * len(texts))

@@ -10,7 +10,7 @@ from wiretone import schemas
 from wiretone.operators import audits, capture, filters
 from wiretone.operators.hostnames import resolve_hostnames
 from wiretone.operators.messages import decode_messages, encode_messages, parse_packets
-from wiretone.queries import ingest
+from wiretone.sources.datasets import load_table
 from wiretone.sources.registry import read_registry, write_registry
 from wiretone.sources.topics import read_capture_logs
 
@@ -156,7 +156,7 @@ def test_filters_after_the_parse_do_not_repeat_it(spark, data_dir):
     def parses(rows):
         return plan_of(rows).count("from_json")
 
-    topic = ingest.load_table(spark, data_dir, "packet_messages")
+    topic = load_table(spark, data_dir, "packet_messages")
     assert parses(filters.valid_packets(parse_packets(topic))) == parses(decode_messages(topic))
 
 

@@ -66,6 +66,24 @@ def test_large_registry_is_salted_and_gives_the_same_rows(spark, data_dir):
     assert_same_rows(attributed, run_duckdb(traffic.ATTRIBUTED_TRAFFIC_SQL, data_dir))
 
 
+@pytest.mark.usefixtures("as_if_huge")
+@pytest.mark.parametrize(
+    ("query", "sql"),
+    [
+        (traffic.subscriber_windows, traffic.SUBSCRIBER_WINDOWS_SQL),
+        (traffic.destination_windows, traffic.DESTINATION_WINDOWS_SQL),
+        (traffic.known_subscriber_usage, traffic.DAILY_USAGE_SQL),
+        (traffic.connection_sessions, traffic.SESSIONS_SQL),
+    ],
+    ids=["minutes", "sliding", "days", "sessions"],
+)
+def test_rollups_shuffle_flows_instead_of_packets_to_a_large_registry(spark, data_dir, query, sql):
+    rollup = query(spark, data_dir)
+    first_shuffle = next(line for line in plan_of(rollup).splitlines() if "hashpartitioning" in line)
+    assert "dest_hostname" in first_shuffle and "_salt" not in first_shuffle
+    assert_same_rows(rollup, run_duckdb(sql, data_dir))
+
+
 def user_traffic(spark, rows):
     return attribution.user_traffic(packets(spark, rows), registry(spark))
 

@@ -11,34 +11,34 @@ from wiretone.operators.audio import analyse_clips
 from wiretone.operators.corpus import is_declared_audio, metadata_map, vector_fault
 from wiretone.operators.text_vectors import embed_texts
 from wiretone.plans.sizing import use_all_cores
-from wiretone.plans.workspace import materialize, run_together
+from wiretone.plans.workspace import run_together, staged
 from wiretone.schemas import STORED_CORPUS, TEXT, struct
 from wiretone.sources.datasets import stored_table
-from wiretone.sources.tables import FileTable
+from wiretone.sources.keyed_tables import KeyedTable
 
 STORED = "stored"
 REJECTED_DOCUMENTS = struct(STORED_CORPUS, status=TEXT, error=TEXT)
 
 
 class Corpus:
-    """The corpus in a data folder, and beside it the documents that were turned away. An id is taken in only once."""
+    """The corpus in a data folder, and beside it the documents that were turned away.
+
+    An id is stored only once, so any batch can be offered again. A rejected one gets a new chance each time, for
+    instance with a decoder that was missing before.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.documents = stored_table(spark, data_dir, "audio_corpus")
-        self.rejects = FileTable(spark, f"{data_dir}/audio_rejects", REJECTED_DOCUMENTS)
+        self.rejects = KeyedTable(spark, f"{data_dir}/audio_rejects", REJECTED_DOCUMENTS, ["doc_id"])
 
     def outcomes(self) -> DataFrame:
-        """Every document ever offered, with its `status`: 'stored' or why it was not."""
+        """Every document ever offered, with its `status`: 'stored', or why it was last rejected."""
         stored = self.documents.read().withColumn("status", F.lit(STORED))
-        return stored.unionByName(self.rejects.read(), allowMissingColumns=True)
-
-    def unseen(self, rows: DataFrame) -> DataFrame:
-        """The rows whose `doc_id` was neither stored nor rejected before."""
-        return rows.join(self.outcomes().select("doc_id"), "doc_id", "left_anti")
+        return stored.unionByName(self._not_stored(self.rejects.read()), allowMissingColumns=True)
 
     def add(self, documents: DataFrame) -> None:
-        """Store the unseen documents whose vectors fit the corpus, and set the others aside."""
-        self._store(self.unseen(documents).withColumns({"status": vector_fault(), "error": F.lit(None)}))
+        """Store the documents whose vectors fit the corpus, and set the others aside."""
+        self._store(self._not_stored(documents).withColumns({"status": vector_fault(), "error": F.lit(None)}))
 
     def index(
         self,
@@ -47,8 +47,8 @@ class Corpus:
         load_text_model: Callable[[], TextModel],
         decoder: Decoder | None = None,
     ) -> None:
-        """Turn each unseen upload into a document, or record why not: 'not_audio', 'unreadable' or a bad vector."""
-        pending = self.unseen(with_doc_id(use_all_cores(uploads, "upload_id")))
+        """Turn each upload into a document, or record why not: 'not_audio', 'unreadable' or a bad vector."""
+        pending = self._not_stored(with_doc_id(use_all_cores(uploads, "upload_id")))
         analysed = analyse_clips(pending.where(is_declared_audio()), load_speech_model, decoder)
         analysed = analysed.withColumnRenamed("error", "clip_error").withColumn("text", F.col("transcription"))
         status = F.when(F.col("clip_error").isNotNull(), "unreadable").otherwise(vector_fault())
@@ -57,14 +57,19 @@ class Corpus:
         )
         others = pending.where(~is_declared_audio()).drop("audio_bytes").withColumn("status", F.lit("not_audio"))
         # Written once, so that the models run once per clip although two tables are filled from the result.
-        self._store(materialize(clips.unionByName(others, allowMissingColumns=True), "analysed-clips"))
+        with staged(clips.unionByName(others, allowMissingColumns=True), "analysed-clips") as judged:
+            self._store(judged)
+
+    def _not_stored(self, rows: DataFrame) -> DataFrame:
+        return rows.join(self.documents.read().select("doc_id"), "doc_id", "left_anti")
 
     def _store(self, judged: DataFrame) -> None:
-        documents = judged.withColumn("metadata", metadata_map(F.col("metadata")))
+        is_text = judged.schema["metadata"].dataType == TEXT
+        documents = judged.withColumn("metadata", metadata_map(F.col("metadata"))) if is_text else judged
         run_together(
             judged.sparkSession,
             lambda: self.documents.append(documents.where(F.col("status").isNull())),
-            lambda: self.rejects.append(documents.where(F.col("status").isNotNull())),
+            lambda: self.rejects.upsert(documents.where(F.col("status").isNotNull())),
         )
 
 

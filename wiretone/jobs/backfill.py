@@ -11,7 +11,7 @@ from wiretone.functions.times import as_utc
 from wiretone.operators import rollups
 from wiretone.operators.anomalies import STANDARD_RULES, Rule, as_stored_anomalies, detect_anomalies
 from wiretone.operators.attribution import user_traffic
-from wiretone.plans.workspace import materialize, run_together
+from wiretone.plans.workspace import run_together, staged
 from wiretone.schemas import CONNECTION
 from wiretone.sources.datasets import TrafficTables
 from wiretone.sources.tables import FileTable
@@ -30,18 +30,21 @@ def backfill(
     into short panes from which all three tables are derived. Each table changes in one step, and running the job
     again, after a failure or a success, leaves the same rows.
     """
+    slide = rollups.DESTINATION_SLIDE_SECONDS
+    traffic = user_traffic(archive, subscribers, resolution=slide)
+    with staged(rollups.panes(traffic, CONNECTION, slide), "backfill-panes") as panes:
+        updates = zip(tables, _table_rows(panes, rules))
+        run_together(panes.sparkSession, *(partial(_replace_after, *update, as_utc(cut)) for update in updates))
+
+
+def _table_rows(panes: DataFrame, rules: Sequence[Rule]) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Subscriber statistics, destination statistics and anomalies, in the order of `TrafficTables`."""
     slide, destination = rollups.DESTINATION_SLIDE_SECONDS, ["second_party"]
-    panes = materialize(rollups.panes(user_traffic(archive, subscribers), CONNECTION, slide), "backfill-panes")
     minutes = rollups.with_bounds(rollups.merge_panes(panes, CONNECTION, rollups.WINDOW_SECONDS))
     destination_panes = rollups.merge_panes(panes, destination, slide)
     sliding = rollups.slide_panes(destination_panes, destination, rollups.DESTINATION_WINDOW_SECONDS, slide)
     anomalies = as_stored_anomalies(detect_anomalies(minutes, "window_end", rules), "window_end")
-    run_together(
-        archive.sparkSession,
-        partial(_replace_after, tables.subscriber_stats, rollups.as_stored_stats(minutes), as_utc(cut)),
-        partial(_replace_after, tables.global_stats, rollups.as_stored_stats(sliding), as_utc(cut)),
-        partial(_replace_after, tables.traffic_anomalies, anomalies, as_utc(cut)),
-    )
+    return rollups.as_stored_stats(minutes), rollups.as_stored_stats(sliding), anomalies
 
 
 def _replace_after(table: FileTable, computed: DataFrame, cut: datetime) -> None:

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from wiretone.functions.text import or_default
 from wiretone.operators.filters import exclude_protocols
+from wiretone.operators.rollups import as_flows
 from wiretone.plans.lookups import lookup
+from wiretone.plans.sizing import fits_broadcast
 from wiretone.schemas import UNKNOWN
 
 
@@ -48,9 +50,16 @@ def attribute_first_match(packets: DataFrame, subscribers: DataFrame) -> DataFra
     return _with_devices(packets, subscribers).withColumns(attribution).drop("_source", "_dest")
 
 
-def user_traffic(packets: DataFrame, subscribers: DataFrame) -> DataFrame:
-    """The attributed packets that statistics count: all but network housekeeping."""
-    return attribute_traffic(exclude_protocols(packets), subscribers)
+def user_traffic(packets: DataFrame, subscribers: DataFrame, resolution: int | None = None) -> DataFrame:
+    """The attributed packets that statistics count: all but network housekeeping.
+
+    A batch job that will only roll them up over multiples of `resolution` seconds should say so. If the registry is
+    too large to broadcast, they are then merged into flows first, and the joins shuffle those instead of the packets.
+    """
+    counted = exclude_protocols(packets)
+    if resolution and not fits_broadcast(subscribers):
+        counted = as_flows(counted, resolution)
+    return attribute_traffic(counted, subscribers)
 
 
 def _with_devices(packets: DataFrame, subscribers: DataFrame) -> DataFrame:

@@ -50,7 +50,7 @@ def registry_gaps(packets: DataFrame, subscribers: DataFrame, local_prefix: str
     senders = (
         packets.where(F.col("source_ip").startswith(local_prefix) & (F.col("source_mac") != ""))
         .groupBy("source_ip", F.lower("source_mac").alias("seen_mac"))
-        .agg(*packet_totals())
+        .agg(*packet_totals(packets))
     )
     entries = subscribers.select(
         F.col("ip").alias("source_ip"), "subscriber", F.col("mac").alias("registered_mac"), F.lit(True).alias("listed")

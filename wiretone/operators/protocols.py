@@ -21,6 +21,7 @@ CONTEXTS = (
     ("transport",),
     (),
 )
+BROADEST = len(CONTEXTS) - 1
 MIN_VOTES = 2
 # Frames below this length are mostly bare headers, whose exact length tells protocols apart.
 HEADER_BYTES = 128
@@ -31,19 +32,22 @@ def train_protocol_model(packets: DataFrame) -> DataFrame:
     seen = packets.where(F.col("protocol").isNotNull()).groupBy("protocol", *_features()).count()
     contexts = F.posexplode(F.array(*(_context_key(level) for level in range(len(CONTEXTS))))).alias("level", "context")
     votes = seen.select("protocol", "count", contexts).groupBy("level", "context", "protocol").sum("count")
-    trusted = votes.where((F.col("sum(count)") >= MIN_VOTES) | (F.col("level") == len(CONTEXTS) - 1))
+    trusted = votes.where((F.col("sum(count)") >= MIN_VOTES) | (F.col("level") == BROADEST))
     winners = top_per_key(trusted, ["context"], [F.desc("sum(count)"), "protocol"], 1)
     return materialize(winners.select("context", "protocol"), "protocol-model")
 
 
 def predict_protocols(packets: DataFrame, model: DataFrame) -> DataFrame:
-    """Add `predicted_protocol`, which is null only if the model is empty."""
-    rows = packets.select("*", *_features())
-    for level in range(len(CONTEXTS)):
-        votes = model.withColumnRenamed("protocol", f"_vote_{level}")
-        rows = lookup(rows.withColumn("context", _context_key(level)), votes, ["context"], spread_by=["event_time"])
-    prediction = F.coalesce(*(f"_vote_{level}" for level in range(len(CONTEXTS))))
-    return rows.select(*packets.columns, prediction.alias("predicted_protocol"))
+    """Add `predicted_protocol`, null only if the model is empty. Each distinct kind of packet is looked up once."""
+    kinds = packets.select(_features()).distinct()
+    for level in range(BROADEST):
+        votes = model.withColumnRenamed("protocol", f"vote_{level}")
+        kinds = lookup(kinds.withColumn("context", _context_key(level)), votes, ["context"], CONTEXTS[0], salts=4)
+    commonest = model.where(F.col("context") == _context_key(BROADEST)).select("protocol").scalar()
+    prediction = F.coalesce(*(f"vote_{level}" for level in range(BROADEST)), commonest).alias("predicted_protocol")
+    predictions = materialize(kinds.select(_context_key(0).alias("_kind"), prediction), "protocol-predictions")
+    rows = packets.select("*", *_features()).select(*packets.columns, _context_key(0).alias("_kind"))
+    return lookup(rows, predictions, ["_kind"], spread_by=["event_time", "source_port"]).drop("_kind")
 
 
 def _features() -> list[Column]:

@@ -21,9 +21,32 @@ def packet_bytes() -> Column:
     return or_default("frame_len", 0)
 
 
-def packet_totals() -> list[Column]:
-    """The aggregates that describe a group of packets."""
-    return [F.count("*").alias("packets"), F.sum(packet_bytes()).alias("bytes"), F.max("event_time").alias("last_seen")]
+def as_flows(packets: DataFrame, seconds: int) -> DataFrame:
+    """One row for all packets between two ends in a period, which stands in for them in any coarser rollup.
+
+    A flow has their number as `packets`, their summed `frame_len`, and their times from `first_seen` to `event_time`.
+    """
+    ends = "source_ip", "dest_ip", "source_hostname", "dest_hostname"
+    return packets.groupBy(floor_time("event_time", seconds).alias("period"), *ends).agg(
+        F.count("*").alias("packets"),
+        F.sum("frame_len").alias("frame_len"),
+        F.min("event_time").alias("first_seen"),
+        F.max("event_time").alias("event_time"),
+    )
+
+
+def _are_flows(rows: DataFrame) -> bool:
+    return "packets" in rows.columns
+
+
+def packet_count(rows: DataFrame) -> Column:
+    """The aggregate that counts the packets in a group of packets or flows."""
+    return (F.sum("packets") if _are_flows(rows) else F.count("*")).alias("packets")
+
+
+def packet_totals(rows: DataFrame) -> list[Column]:
+    """The aggregates that describe a group of packets or flows."""
+    return [packet_count(rows), F.sum(packet_bytes()).alias("bytes"), F.max("event_time").alias("last_seen")]
 
 
 def merged_totals() -> list[Column]:
@@ -33,7 +56,7 @@ def merged_totals() -> list[Column]:
 
 def panes(packets: DataFrame, keys: Sequence[str], seconds: int, time: str = "event_time", *more: Column) -> DataFrame:
     """Totals, and `more` aggregates, per key and `window` of `seconds`. Packets without that time are left out."""
-    return packets.groupBy(F.window(time, f"{seconds} seconds"), *keys).agg(*packet_totals(), *more)
+    return packets.groupBy(F.window(time, f"{seconds} seconds"), *keys).agg(*packet_totals(packets), *more)
 
 
 def merge_panes(short_panes: DataFrame, keys: Sequence[str], seconds: int) -> DataFrame:
@@ -111,11 +134,7 @@ def daily_usage(traffic: DataFrame) -> DataFrame:
             "subscriber",
             or_default("subscriber_machine", UNKNOWN).alias("subscriber_machine"),
         )
-        .agg(
-            F.count("*").alias("packets"),
-            *bytes_by_direction,
-            F.countDistinct("second_party").alias("second_parties"),
-        )
+        .agg(packet_count(traffic), *bytes_by_direction, F.countDistinct("second_party").alias("second_parties"))
     )
 
 
@@ -128,7 +147,7 @@ def connection_sessions(traffic: DataFrame, gap_seconds: int = SESSION_GAP_SECON
     periods = (
         traffic.where(F.col("event_time").isNotNull())
         .groupBy(*CONNECTION, floor_time("event_time", gap_seconds))
-        .agg(F.min("event_time").alias("first_seen"), *packet_totals())
+        .agg(F.min("first_seen" if _are_flows(traffic) else "event_time").alias("first_seen"), *packet_totals(traffic))
     )
     in_order = Window.partitionBy(*CONNECTION).orderBy("first_seen")
     continues = micros_between(F.lag("last_seen").over(in_order), "first_seen") <= gap_seconds * MICROS

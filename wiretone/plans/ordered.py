@@ -6,6 +6,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from wiretone.functions.binding import let
 from wiretone.functions.times import DAY, HOUR, floor_time
 from wiretone.plans.lookups import lookup
 from wiretone.schemas import TIME
@@ -62,12 +63,15 @@ def _range_cuts(rows: DataFrame, position: Column, row_count: int) -> list[list[
 def _cuts_passed(position: Column, cuts: list[list[int]]) -> Column:
     """How many of the sorted cuts lie at or before `position`, by binary search."""
     table = F.from_json(F.lit(json.dumps(cuts)), "array<array<bigint>>")
-    strides = F.array(*(F.lit(1 << bit) for bit in range(len(cuts).bit_length(), -1, -1)))
+    strides = F.lit([1 << bit for bit in reversed(range(max(len(cuts).bit_length(), 1)))])
 
-    def advance(passed: Column, stride: Column) -> Column:
-        return F.when(F.try_element_at(table, passed + stride) <= position, passed + stride).otherwise(passed)
+    def search(wanted: Column) -> Column:
+        def advance(passed: Column, stride: Column) -> Column:
+            return F.when(F.try_element_at(table, passed + stride) <= wanted, passed + stride).otherwise(passed)
 
-    return F.aggregate(strides, F.lit(0), advance)
+        return F.aggregate(strides, F.lit(0), advance)
+
+    return let(position, search)
 
 
 def slice_number(rows: DataFrame, order: str, slices: int) -> Column:
@@ -117,9 +121,11 @@ def as_of_join(events: DataFrame, history: DataFrame, key: str, time: str, value
     merged = F.max("_reading").alias("_reading"), F.max("_asked").alias("_asked")
     timeline = (
         readings.unionByName(moments, allowMissingColumns=True)
+        .where(F.col(time).isNotNull())
         .groupBy(key, time)
         .agg(*merged)
-        .withColumn("_hour", floor_time(time, HOUR))
+        # With a nullable hour, Catalyst would filter only one use of the timeline and so compute it twice.
+        .withColumn("_hour", F.coalesce(F.floor(F.unix_seconds(time) / HOUR), F.lit(0)))
     )
     latest = F.last("_reading", ignorenulls=True)
     earlier_hours = Window.partitionBy(key).orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)

@@ -4,6 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wiretone.functions.times import DAY
 from wiretone.operators import attribution, capture, reports, rollups, totals
 from wiretone.operators.filters import CONTROL_STACKS
 from wiretone.plans.sizing import use_all_cores
@@ -17,6 +18,10 @@ def packets_and_subscribers(spark: SparkSession, data_dir: str) -> tuple[DataFra
     return load_table(spark, data_dir, "packets"), load_table(spark, data_dir, "subscribers")
 
 
+def _user_traffic(spark: SparkSession, data_dir: str, resolution: int) -> DataFrame:
+    return attribution.user_traffic(*packets_and_subscribers(spark, data_dir), resolution)
+
+
 def attribute_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attribute every packet to a subscriber, device, direction and second party."""
     traffic = attribution.attribute_traffic(*packets_and_subscribers(spark, data_dir))
@@ -74,12 +79,12 @@ FIRST_MATCH_SQL = first_match_sql("FROM packets")
 
 def subscriber_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll the packets up per minute, subscriber and second party."""
-    return rollups.subscriber_windows(attribution.user_traffic(*packets_and_subscribers(spark, data_dir)))
+    return rollups.subscriber_windows(_user_traffic(spark, data_dir, rollups.WINDOW_SECONDS))
 
 
 def destination_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll the packets up per second party in ten-minute windows that slide every 30 seconds."""
-    return rollups.destination_windows(attribution.user_traffic(*packets_and_subscribers(spark, data_dir)))
+    return rollups.destination_windows(_user_traffic(spark, data_dir, rollups.DESTINATION_SLIDE_SECONDS))
 
 
 def mac_pair_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,7 +156,7 @@ RUNNING_PROTOCOL_TOTALS_SQL = f"""
 
 def known_subscriber_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the daily usage of each known subscriber and device, split by direction."""
-    return rollups.daily_usage(attribution.user_traffic(*packets_and_subscribers(spark, data_dir)))
+    return rollups.daily_usage(_user_traffic(spark, data_dir, DAY))
 
 
 DAILY_USAGE_SQL = f"""
@@ -167,7 +172,7 @@ DAILY_USAGE_SQL = f"""
 
 def connection_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each connection's packets into sessions that five quiet minutes end."""
-    return rollups.connection_sessions(attribution.user_traffic(*packets_and_subscribers(spark, data_dir)))
+    return rollups.connection_sessions(_user_traffic(spark, data_dir, rollups.SESSION_GAP_SECONDS))
 
 
 SESSIONS_SQL = f"""
@@ -188,7 +193,8 @@ def capture_to_top_subscribers(spark: SparkSession, data_dir: str, as_of: dateti
     """Go from raw sniffer logs straight to the ten subscribers that moved the most data in 24 hours."""
     lines = use_all_cores(load_table(spark, data_dir, "capture_lines"), "line_id")
     packets = capture.packets_to_publish(lines, load_table(spark, data_dir, "reverse_dns"), MONITORING_HOSTS)
-    traffic = attribution.user_traffic(capture.with_event_time(packets), load_table(spark, data_dir, "subscribers"))
+    subscribers = load_table(spark, data_dir, "subscribers")
+    traffic = attribution.user_traffic(capture.with_event_time(packets), subscribers, rollups.WINDOW_SECONDS)
     return reports.subscriber_summary(rollups.as_stored_stats(rollups.subscriber_windows(traffic)), as_of=as_of)
 
 
