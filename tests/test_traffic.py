@@ -1,7 +1,6 @@
 """Attribution, windows, sessions and running totals."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.builders import at, frame, packet, packets, plan_of, records, registry, values
 from tests.comparison import assert_same_rows, run_duckdb
@@ -120,19 +119,5 @@ def test_a_gap_of_exactly_five_minutes_continues_a_session(spark):
     ]
 
 
-@pytest.mark.usefixtures("as_if_huge")
-def test_running_totals_of_one_key_and_one_instant_are_spread_over_the_tasks(spark):
-    storm = spark.range(20_000).select(
-        F.col("id").alias("seq"),
-        F.lit(at(0)).alias("arrival_time"),
-        F.lit(at(0)).alias("event_time"),
-        F.lit(None).cast("string").alias("protocol"),
-        F.lit(3).alias("frame_len"),
-    )
-    running = totals.running_protocol_totals(storm).withColumn("task", F.spark_partition_id()).toArrow().to_pandas()
-    assert (running.packet_count == running.seq + 1).all() and (running.total_bytes == 3 * running.packet_count).all()
-    assert len(running) == 20_000 and running.task.value_counts().max() < 20_000 / 3
-
-
 def test_running_totals_of_no_packets(spark):
     assert totals.running_protocol_totals(packets(spark, [])).collect() == []

@@ -22,7 +22,7 @@ from wiretone.sources.datasets import TrafficTables, database_traffic_tables, lo
 from wiretone.sources.files import Folder
 from wiretone.sources.registry import read_registry
 from wiretone.sources.tables import FileTable
-from wiretone.sources.topics import open_topic
+from wiretone.sources.topics import MessageFolder, open_topic
 from wiretone.streaming.monitor import monitor_mac_traffic, monitor_traffic, read_archive
 from wiretone.streaming.publisher import publish_captures
 from wiretone.streaming.runs import Mode, StreamRun
@@ -72,6 +72,8 @@ def _monitored_tables(spark: SparkSession, args: Arguments) -> TrafficTables:
 
 def _publish(spark: SparkSession, args: Arguments) -> None:
     """Turn sniffer logs into packet messages."""
+    if isinstance(args.topic, MessageFolder):
+        raise SystemExit("Messages can be published to Kafka or to a folder of lines, but not to Parquet")
     reverse_dns = load_table(spark, args.data, "reverse_dns")
     publish_captures(_run(spark, args), args.logs, args.topic, reverse_dns, args.exclude_host)
 

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from wiretone.functions.text import or_default
 from wiretone.operators.corpus import is_declared_audio
-from wiretone.plans.workspace import cached
+from wiretone.plans.lookups import lookup
+from wiretone.plans.workspace import staged
 from wiretone.schemas import LONG, TEXT, TIME, struct
 from wiretone.sources.keyed_tables import KeyedTable
 from wiretone.sources.tables import FileTable
@@ -24,16 +25,17 @@ class ClipCatalogue:
     def merge(self, uploads: DataFrame) -> None:
         """Insert the new clips among the audio uploads and update the known ones. A clip is its name and its bytes."""
         clip_id = F.sha2(F.concat(F.sha2("audio_bytes", 256), or_default("filename", "")), 256)
-        identified = uploads.where(is_declared_audio()).withColumn("clip_id", clip_id).select(UPLOAD_LOG.names)
-        with cached(identified):
+        audio = uploads.where(is_declared_audio()).withColumn("clip_id", clip_id)
+        with staged(audio.select(UPLOAD_LOG.names), "uploads") as identified:
             self.log.append(identified.join(self.log.read(), "upload_id", "left_anti"))
-            entries = self.log.read().groupBy("clip_id").agg(
+            touched = identified.select("clip_id", F.lit(True).alias("is_touched")).distinct()
+            history = lookup(self.log.read(), touched, ["clip_id"], ["upload_id"], salts=4).where("is_touched")
+            entries = history.groupBy("clip_id").agg(
                 F.max(F.struct("upload_timestamp", "upload_id", "filename", "metadata")).alias("newest"),
                 F.min("upload_timestamp").alias("first_uploaded"),
                 F.count("*").alias("uploads"),
             )
-            touched = entries.join(identified.select("clip_id").distinct(), "clip_id")
-            self.entries.upsert(touched.select("clip_id", "newest.*", "first_uploaded", "uploads"))
+            self.entries.upsert(entries.select("clip_id", "newest.*", "first_uploaded", "uploads"))
 
     def read(self) -> DataFrame:
         """One row per clip, described by its newest upload."""

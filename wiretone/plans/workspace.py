@@ -17,13 +17,18 @@ from wiretone.sources.files import Folder
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether all of the session's executors run on this machine."""
+    return re.fullmatch(r"local(-cluster)?(\[.*])?", spark.sparkContext.master) is not None
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in `spark.checkpoint.dir`. Only a single-machine session falls back to a temporary one."""
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not re.fullmatch(r"local(-cluster)?(\[.*])?", context.master):
+    if not is_single_machine(spark):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
     own_folder = tempfile.mkdtemp(prefix="wiretone-")
     atexit.register(shutil.rmtree, own_folder, ignore_errors=True)

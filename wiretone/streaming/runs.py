@@ -2,7 +2,8 @@
 
 import logging
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from enum import StrEnum
 
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from wiretone.plans.workspace import staged
+from wiretone.plans.workspace import is_single_machine, staged
 from wiretone.sources.files import Folder
 from wiretone.sources.tables import Batch, Sink
 
@@ -88,7 +89,8 @@ class StreamRun:
             writer = writer.trigger(processingTime=f"{interval_seconds or self.interval_seconds:.3f} seconds")
         else:
             writer = writer.trigger(availableNow=True)
-        self._last_batches[writer.start(checkpointLocation=f"{self.checkpoint}/{name}")] = -1
+        with _state_partitions(self.spark):
+            self._last_batches[writer.start(checkpointLocation=f"{self.checkpoint}/{name}")] = -1
 
     def each_batch(self, name: str, rows: DataFrame, handle: Callable[[DataFrame, Batch], None]) -> None:
         """Start a query that hands each micro-batch to `handle`. After a failure, the same batch comes again."""
@@ -149,3 +151,17 @@ class StreamRun:
             self.counts.update(seen)
             level = logging.WARNING if seen["rows_too_late"] or seen["malformed_messages"] else logging.INFO
             log.log(level, "Batch %d of %s: %s", progress.batchId, self.checkpoint, dict(seen))
+
+
+@contextmanager
+def _state_partitions(spark: SparkSession) -> Iterator[None]:
+    """Let a query that starts in this block keep one state store per core, not 200, on an untuned single machine."""
+    setting = "spark.sql.shuffle.partitions"
+    is_untuned = is_single_machine(spark) and spark.conf.get(setting, None) is None
+    if is_untuned:
+        spark.conf.set(setting, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        if is_untuned:
+            spark.conf.unset(setting)
