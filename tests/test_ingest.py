@@ -1,6 +1,7 @@
 """Capture lines and topic messages. The broken JSON here is made up for the tests."""
 
 import json
+import random
 import re
 
 import pytest
@@ -98,12 +99,75 @@ def test_fields_are_flattened_exactly(spark):
     assert all(value is not None for row in flat for value in row.values())
 
 
-def parse_by_hand(payload: str | None) -> dict | None:
+def load_strictly(text: str) -> object:
+    """Python's own JSON reader, with numbers left as they are spelled."""
+
     def refuse(constant: str):
         raise ValueError(constant)
 
+    return json.loads(text, parse_int=str, parse_float=str, parse_constant=refuse)
+
+
+def is_int32(text: object) -> bool:
+    return isinstance(text, str) and bool(re.fullmatch("-?[0-9]+", text)) and -(2**31) <= int(text) < 2**31
+
+
+def flatten_by_hand(text: str) -> str | tuple:
+    """The twelve fields of a packet line, or the kind of any other line."""
+    try:
+        record = {**load_strictly(text.strip())}
+    except (TypeError, ValueError):
+        return "not_json" if text.strip() else "blank"
+    layers = record.get("layers")
+    if "index" in record or layers is None or layers == {}:
+        return "index" if "index" in record else "no_layers"
+    if not isinstance(layers, dict) or not all(isinstance(layers.get(name, {}), dict) for name in capture.LAYER_FIELDS):
+        return "bad_field"
+    length = layers.get("frame", {}).get("frame_frame_len")
+    if length not in (None, "") and not is_int32(length):
+        return "bad_field"
+
+    def field(key: str, default: str = "") -> str:
+        value = (record if key == "timestamp" else layers.get(key.split("_")[0], {})).get(key)
+        return value if isinstance(value, str) else json.dumps(value) if isinstance(value, bool) else default
+
+    ips, ports = (field("ip_ip_src"), field("ip_ip_dst")), "tcp_tcp" if layers.get("tcp") else "udp_udp"
+    hosts = field("ip_ip_src_host", ips[0]), field("ip_ip_dst_host", ips[1])
+    others = "eth_eth_src", "eth_eth_dst", "frame_frame_protocols", f"{ports}_srcport", f"{ports}_dstport"
+    return field("timestamp"), *ips, *hosts, *map(field, others), field("ip_ip_proto"), int(length or 0)
+
+
+def random_line(chance: random.Random) -> str:
+    """A packet line with members missing, repeated or of the wrong type, and now and then a damaged character."""
+    odd = ['""', "7", "-1.50", "2E3", "null", "true", "[]", '["a"]', "{}", '{"a":null}', '"[x"', '"{}"', '"~"', '"1.5"']
+    odd += [r'"\\"', r'"\"[\":1"', r'"\n["', '"null"']
+
+    def value(shape: dict | None) -> str:
+        if chance.random() < 0.06:
+            return chance.choice(odd)
+        if shape is None:
+            return f'"{chance.randrange(100)}"'
+        keys = chance.choices([*shape, "other"], k=chance.randrange(2 * len(shape) + 1))
+        return "{" + ",".join(f'"{key}"{chance.choice([":", " : "])}{value(shape.get(key))}' for key in keys) + "}"
+
+    layers = {layer: dict.fromkeys(fields) for layer, fields in capture.LAYER_FIELDS.items()}
+    index = f',"index":{chance.choice(odd)}' if chance.random() < 0.05 else ""
+    text = f'{{"timestamp":{value(None)},"layers":{value(layers)}{index}}}'
+    place = chance.randrange(len(text) * 6)
+    return text[:place] + chance.choice('"\\,:]}{\t ') + text[place + 1 :] if place <= len(text) else text
+
+
+def test_random_lines_are_read_like_by_a_strict_json_library(spark):
+    chance = random.Random(7)
+    texts = [random_line(chance) for _ in range(20_000)]
+    found = dict(values(capture.classify_lines(lines(spark, texts)), "line_id", "line_kind"))
+    found |= {row[0]: row[2:] for row in capture.flatten_capture(lines(spark, texts)).collect()}
+    assert [(text, found[n]) for n, text in enumerate(texts) if found[n] != flatten_by_hand(text)] == []
+
+
+def parse_by_hand(payload: str | None) -> dict | None:
     try:
-        parsed = json.loads(payload, parse_int=str, parse_float=str, parse_constant=refuse)
+        parsed = load_strictly(payload)
         wire = {column: parsed.get(name) for name, column in schemas.WIRE_NAMES.items()}
     except (TypeError, ValueError, AttributeError):
         return None
@@ -111,7 +175,7 @@ def parse_by_hand(payload: str | None) -> dict | None:
         return None
     fields = {column: json.dumps(value) if isinstance(value, bool) else value for column, value in wire.items()}
     length, millis = fields["frame_len"], fields["event_time"]
-    if length and not (re.fullmatch("-?[0-9]+", length) and -(2**31) <= int(length) < 2**31):
+    if length and not is_int32(length):
         return None
     is_time = millis and re.fullmatch("[0-9]{1,13}", millis)
     return fields | {"frame_len": int(length) if length else None, "event_time": int(millis) if is_time else None}

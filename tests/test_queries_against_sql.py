@@ -92,6 +92,7 @@ RESTATEMENTS = {
     search.search_by_text: search.TEXT_HITS_SQL,
     search.search_by_audio: search.AUDIO_HITS_SQL,
     search.hybrid_search_job: search.HYBRID_HITS_SQL,
+    search.search_request_errors: search.REQUEST_ERRORS_SQL,
     questions.extract_sql: questions.EXTRACTED_STATEMENTS_SQL,
     questions.screen_sql: questions.SCREENED_STATEMENTS_SQL,
     questions.screen_sql_whole_words: questions.WORD_SCREENED_STATEMENTS_SQL,

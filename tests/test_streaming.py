@@ -16,6 +16,8 @@ from tests.test_queries_against_sql import RESTATEMENTS
 from wiretone import schemas
 from wiretone.jobs.alerts import AlertFeed
 from wiretone.operators import attribution, filters, rollups
+from wiretone.operators.anomalies import STANDARD_RULES, HighTraffic, detect_anomalies
+from wiretone.operators.baselines import stored_samples
 from wiretone.operators.messages import parse_packets
 from wiretone.operators.totals import running_protocol_totals, running_subscriber_totals
 from wiretone.plans.ordered import slice_number
@@ -25,7 +27,9 @@ from wiretone.sources.registry import write_registry
 from wiretone.sources.tables import FileTable
 from wiretone.streaming import anomalies, monitor, totals
 from wiretone.streaming import packets as packet_jobs
+from wiretone.streaming.judges import KeyedStateJudge, TableJudge
 from wiretone.streaming.publisher import publish_captures
+from wiretone.streaming.replay import Replay
 from wiretone.streaming.runs import Mode, StreamRun
 
 REPLAYED = [query for query in RESTATEMENTS if "min_slices" in inspect.signature(query).parameters]
@@ -64,7 +68,8 @@ def rerun_on_failure(run, job):
         rerun_on_failure(StreamRun(run.spark, run.checkpoint, run.mode), job)
 
 
-def test_monitor_survives_restarts_and_a_crash_between_its_writes(spark, tmp_path, caplog):
+@pytest.mark.parametrize("judge_type", [TableJudge, KeyedStateJudge])
+def test_monitor_survives_restarts_and_a_crash_between_its_writes(spark, tmp_path, caplog, judge_type):
     rows = [packet(0), packet(70), packet(130), packet(140, event_time=None), packet(190, frame_len=700)]
     rows += [packet(200, protocol="eth:ethertype:arp"), packet(-9_000, lag=9_210, frame_len=800)]
     # The broken payload is made up for the test.
@@ -74,7 +79,8 @@ def test_monitor_survives_restarts_and_a_crash_between_its_writes(spark, tmp_pat
     fragile = tables._replace(global_stats=FailsOnce(tables.global_stats))
 
     def job(run):
-        monitor.monitor_traffic(run, source, devices, tmp_path / "archive", fragile, alerts, "earliest")
+        targets = tmp_path / "archive", fragile, alerts
+        monitor.monitor_traffic(run, source, devices, *targets, starting="earliest", judge_type=judge_type)
 
     with caplog.at_level(logging.WARNING, "wiretone"):
         for run in deliveries(tmp_path, *split(topic, "message_id", 3, 5)):
@@ -215,6 +221,15 @@ def test_a_sample_split_over_batches_is_judged_once_with_its_greatest_bytes(spar
     assert values(spikes, "record_timestamp", "current_value", "baseline_value") == [(at(660), 400, 100.0)]
 
 
+def test_keyed_state_raises_the_same_anomalies_as_a_batch(spark, data_dir):
+    replay = Replay(spark, data_dir, "subscriber_stats", "record_timestamp", min_slices=2)
+    table, rules = stored_table(spark, replay.folder, "traffic_anomalies"), [*STANDARD_RULES, HighTraffic()]
+    for run in replay:
+        anomalies.stream_anomalies(run, replay.source, table, rules, KeyedStateJudge)
+    expected = detect_anomalies(stored_samples(replay.rows), "record_timestamp", rules)
+    assert_same_rows(table.read().select(expected.columns), expected)
+
+
 def test_silence_is_reported_once_and_without_waiting_for_the_silent(spark, tmp_path):
     def other(seconds):
         return stat(seconds, subscriber=f"passer-by at {seconds}")

@@ -23,6 +23,7 @@ from wiretone.sources.files import Folder
 from wiretone.sources.registry import read_registry
 from wiretone.sources.tables import FileTable
 from wiretone.sources.topics import MessageFolder, open_topic
+from wiretone.streaming.judges import KeyedStateJudge, TableJudge
 from wiretone.streaming.monitor import monitor_mac_traffic, monitor_traffic, read_archive
 from wiretone.streaming.publisher import publish_captures
 from wiretone.streaming.runs import Mode, StreamRun
@@ -40,6 +41,13 @@ OPTIONS = {
     "--registry": {"required": True, "help": "the device registry: a JSON file, or a folder of them"},
     "--archive": {"required": True, "help": "the Parquet folder of decoded packets"},
     "--jdbc-url": {"help": "write the traffic tables to this database instead of the data folder"},
+    "--keyed-state": {
+        "dest": "judge_type",
+        "action": "store_const",
+        "const": KeyedStateJudge,
+        "default": TableJudge,
+        "help": "keep baselines in Spark's state store, which is faster if few connections are active at a time",
+    },
     "--logs": {"required": True, "help": "the folder of sniffer logs"},
     "--exclude-host": {"action": "append", "default": [], "metavar": "IP"},
     "--min-score": {"type": float, "default": HighTraffic.min_score},
@@ -59,7 +67,7 @@ OPTIONS = {
     "name": {"help": "a function of wiretone.queries, such as reports.top_destinations"},
 }
 STREAM = ("--topic", "--checkpoint", "--mode")
-MONITOR = (*STREAM, "--starting", "--archive", "--data", "--jdbc-url")
+MONITOR = (*STREAM, "--starting", "--archive", "--data", "--jdbc-url", "--keyed-state")
 
 
 def _run(spark: SparkSession, args: Arguments) -> StreamRun:
@@ -81,13 +89,14 @@ def _publish(spark: SparkSession, args: Arguments) -> None:
 def _monitor(spark: SparkSession, args: Arguments) -> None:
     """Stream the topic into the three traffic tables and an alert feed."""
     tables, alerts = _monitored_tables(spark, args), AlertFeed(spark, f"{args.data}/alerts")
-    monitor_traffic(_run(spark, args), args.topic, args.registry, args.archive, tables, alerts, args.starting)
+    choices = {"starting": args.starting, "judge_type": args.judge_type}
+    monitor_traffic(_run(spark, args), args.topic, args.registry, args.archive, tables, alerts, **choices)
 
 
 def _mac_monitor(spark: SparkSession, args: Arguments) -> None:
     """Stream the topic into the three traffic tables by hardware address."""
-    tables = _monitored_tables(spark, args)
-    monitor_mac_traffic(_run(spark, args), args.topic, args.archive, tables, args.min_score, args.starting)
+    choices = {"min_score": args.min_score, "starting": args.starting, "judge_type": args.judge_type}
+    monitor_mac_traffic(_run(spark, args), args.topic, args.archive, _monitored_tables(spark, args), **choices)
 
 
 def _running_totals(spark: SparkSession, args: Arguments) -> None:

@@ -23,6 +23,8 @@ class Sampling:
     max_tokens: int = 500
     temperature: float = 0.1
     top_p: float = 0.9
+    # Without this, a model that completes text would go on to invent further questions.
+    stop: tuple[str, ...] = ("\nQuestion:",)
 
 
 # From a clip to its text and its language code, which may be None.

@@ -52,3 +52,15 @@ def rolling_baseline(samples: DataFrame, time: str, history_size: int = HISTORY_
         return baseline
 
     return over_previous_rows(samples, CONNECTION, time, history_size, measures)
+
+
+def baseline_from_history(samples: DataFrame) -> DataFrame:
+    """The baseline of `rolling_baseline`, for samples that bring their previous bytes along as the array `history`."""
+    divisor = F.greatest("sample_count", F.lit(1))
+    total = F.aggregate("history", F.lit(0).cast("long"), lambda so_far, size: so_far + size)
+    squares = F.aggregate("history", F.lit(0.0), lambda so_far, size: so_far + (size - F.col("avg_bytes")) ** 2)
+    return (
+        samples.withColumn("sample_count", F.size("history"))
+        .withColumn("avg_bytes", total / divisor)
+        .withColumn("stddev_bytes", F.sqrt(squares / divisor))
+    )

@@ -104,9 +104,10 @@ def best_documents(queries: DataFrame, documents: DataFrame, modalities: Sequenc
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            asking = shared.value.filter(pc.is_in(shared.value["cell"], batch["cell"].unique()))
-            if asking.num_rows:
-                yield from _score(asking, pa.table(batch), modalities).to_batches()
+            for cell in batch["cell"].unique():
+                asking, present = (rows.filter(pc.equal(rows["cell"], cell)) for rows in (shared.value, batch))
+                if asking.num_rows:
+                    yield from _score(asking, pa.table(present), modalities).to_batches()
 
     hits = _merge(documents.mapInArrow(scan, schema))
     return F.broadcast(hits) if sum(held["top_k"].to_pylist()) <= MAX_BROADCAST_HITS else hits
@@ -119,11 +120,12 @@ def _score(queries: pa.Table, documents: pa.Table, modalities: Sequence[Modality
     found = []
     for start in range(0, queries.num_rows, QUERIES_PER_PRODUCT):
         some = queries.slice(start, QUERIES_PER_PRODUCT)
-        eligible = some["cell"].to_numpy()[:, None] == documents["cell"].to_numpy()
-        similarity = np.zeros(eligible.shape)
+        similarity = np.zeros((some.num_rows, documents.num_rows))
+        eligible = np.ones(similarity.shape, bool)
         for modality, target in zip(modalities, targets):
             probes = unit_matrix(some[modality.vector], modality.dim)
             similarity += some[modality.weight].to_numpy()[:, None] * (probes @ target.T)
+            # A document needs a usable vector for every modality that the query uses.
             eligible &= ~probes.any(axis=1)[:, None] | target.any(axis=1)
         row, column, score = best_per_row(np.where(eligible, similarity + 1, -np.inf), some["top_k"].to_numpy())
         hits = {

@@ -37,16 +37,38 @@ def hybrid_search_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return searches.search_by_vectors(*_requests_and_corpus(spark, data_dir), _error_table(spark))
 
 
-def _hits_sql(default_weight: float, *modalities: search.Modality) -> str:
-    def usable(vector: str, dim: int) -> str:
-        return f"if({is_finite_sql(vector, dim)} AND list_distinct({vector}) <> [0], {vector}::DOUBLE[], NULL)"
+def search_request_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the requests that a hybrid search cannot answer, each with the reason."""
+    error = search.request_error([search.TEXT_SEARCH, search.AUDIO_SEARCH])
+    requests = load_table(spark, data_dir, "search_requests")
+    return requests.where(error.isNotNull()).select("request_id", error.alias("error"))
+
+
+def _is_usable_sql(vector: str, dim: int) -> str:
+    return f"({is_finite_sql(vector, dim)} AND list_distinct({vector}) <> [0])"
+
 
+REQUEST_ERRORS_SQL = f"""
+    SELECT request_id,
+           CASE WHEN text_embedding IS NULL AND audio_embedding IS NULL THEN 'nothing to search by'
+                WHEN text_embedding IS NOT NULL AND NOT {_is_usable_sql("text_embedding", 384)}
+                     THEN 'text_embedding needs 384 finite values that are not all zero'
+                WHEN audio_embedding IS NOT NULL AND NOT {_is_usable_sql("audio_embedding", 128)}
+                     THEN 'audio_embedding needs 128 finite values that are not all zero' END AS error
+    FROM search_requests WHERE error IS NOT NULL
+"""
+
+
+def _hits_sql(default_weight: float, *modalities: search.Modality) -> str:
     terms = [
         f"""if(r.{vector} IS NULL, 0, if(isfinite(r.{weight}), r.{weight}, {default_weight})
                                       * list_cosine_similarity(r.usable_{vector}, d.usable_{vector}))"""
         for vector, weight, _ in modalities
     ]
-    checked = ", ".join(f"{usable(vector, dim)} AS usable_{vector}" for vector, _, dim in modalities)
+    checked = ", ".join(
+        f"if({_is_usable_sql(vector, dim)}, {vector}::DOUBLE[], NULL) AS usable_{vector}"
+        for vector, _, dim in modalities
+    )
     return f"""
         WITH documents AS MATERIALIZED (SELECT *, {checked} FROM audio_corpus),
         scored AS (

@@ -1,67 +1,40 @@
-"""Anomaly detection on streams of statistics.
-
-What a connection's past contributes is kept in a table beside the checkpoint, and each micro-batch goes through the
-same window functions as a batch job. That stays in the JVM, where a stateful Python function would be called once
-per connection and batch. The table changes last, so a batch that fails halfway is simply judged again.
-"""
+"""Alerts from a stream of subscriber statistics, which arrive as Parquet files in the order of `record_timestamp`."""
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from wiretone.functions.times import MICROS, floor_time
-from wiretone.operators.anomalies import STANDARD_RULES, Rule, apply_rules, as_stored_anomalies
-from wiretone.operators.baselines import HISTORY_SIZE, MIN_HISTORY, rolling_baseline, stored_samples
-from wiretone.plans.ranking import top_per_key
-from wiretone.plans.workspace import cached, run_together
+from wiretone.operators.anomalies import STANDARD_RULES, Rule
+from wiretone.operators.baselines import MIN_HISTORY, stored_samples
+from wiretone.plans.workspace import cached
 from wiretone.schemas import CONNECTION, LONG, SUBSCRIBER_STATS, TEXT, TIME, struct
 from wiretone.sources.keyed_tables import KeyedTable
 from wiretone.sources.tables import Batch, Sink
+from wiretone.streaming.judges import Judge, TableJudge
 from wiretone.streaming.runs import StreamRun
 
 _CONNECTION = struct(subscriber=TEXT, second_party=TEXT)
-HISTORIES = struct(_CONNECTION, history=T.ArrayType(struct(record_timestamp=TIME, bytes=LONG)))
 LAST_SAMPLES = struct(_CONNECTION, record_timestamp=TIME, samples_seen=LONG)
 SILENCE_ALERTS = struct(_CONNECTION, silent_since=TIME, alert_time=TIME, samples_seen=LONG)
 
 SILENCE_SECONDS = 600
 
 
-class AnomalyJudge:
-    """Judges batches of samples, which come in the order of time, and sends the anomalies to every one of `sinks`."""
-
-    def __init__(self, run: StreamRun, rules: Sequence[Rule], sinks: Sequence[Sink]):
-        self.rules = rules
-        self.sinks = sinks
-        self.histories = KeyedTable(run.spark, f"{run.checkpoint}/histories", HISTORIES, CONNECTION)
-
-    def judge(self, samples: DataFrame, batch: Batch) -> None:
-        """Judge each sample against its connection's previous ones, and then let it join them."""
-        if self.histories.has_applied(batch):
-            return
-        histories = self.histories.rows_for(samples)
-        earlier = histories.select(*CONNECTION, F.inline("history"), F.lit(False).alias("is_new"))
-        known = earlier.unionByName(samples.withColumn("is_new", F.lit(True)).select(earlier.columns))
-        found = apply_rules(rolling_baseline(known, "record_timestamp").where("is_new"), "record_timestamp", self.rules)
-        newest = top_per_key(known, CONNECTION, [F.desc("record_timestamp")], HISTORY_SIZE)
-        history = F.collect_list(F.struct("record_timestamp", "bytes")).alias("history")
-        with cached(as_stored_anomalies(found, "record_timestamp")) as anomalies:
-            run_together(samples.sparkSession, *(partial(sink.append, anomalies, batch) for sink in self.sinks))
-            self.histories.upsert(newest.groupBy(*CONNECTION).agg(history), batch)
-
-
-def stream_anomalies(run: StreamRun, stats_folder: str, target: Sink, rules: Sequence[Rule] = STANDARD_RULES) -> None:
-    """Raise anomalies from subscriber statistics that arrive as Parquet files in the order of `record_timestamp`.
-
-    A sample is judged once a later row has arrived, when no repeat of it with more bytes can follow.
-    """
+def stream_anomalies(
+    run: StreamRun,
+    stats_folder: str,
+    target: Sink,
+    rules: Sequence[Rule] = STANDARD_RULES,
+    judge_type: type[Judge] = TableJudge,
+) -> None:
+    """Raise each anomaly once. A sample is judged when a later row shows that no larger repeat of it can follow."""
     stats = run.spark.readStream.schema(SUBSCRIBER_STATS).parquet(str(stats_folder))
     samples = stored_samples(run.watermarked(stats, "record_timestamp", delay_seconds=1))
+    judge = judge_type(run, rules, [target])
     with run:
-        run.each_staged_batch("anomalies", samples, AnomalyJudge(run, rules, [target]).judge)
+        run.each_staged_batch("anomalies", judge.prepare(samples), judge.judge)
 
 
 def stream_silent_connections(

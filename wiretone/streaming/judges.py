@@ -1,0 +1,97 @@
+"""Two ways to remember each connection's recent samples while judging a stream. They raise the same anomalies.
+
+`TableJudge` stays in the JVM and is by far the cheaper per sample, but scans the histories of all connections in every
+batch. `KeyedStateJudge` touches only those of the batch, at the price of a Python call for each. It wins once the
+connections ever seen outnumber those of a batch about a thousand times. A checkpoint keeps the way it started with.
+"""
+
+from abc import ABC, abstractmethod
+from collections import deque
+from collections.abc import Iterator, Sequence
+from functools import partial
+
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+
+from wiretone.operators.anomalies import Rule, apply_rules, as_stored_anomalies
+from wiretone.operators.baselines import HISTORY_SIZE, baseline_from_history, rolling_baseline
+from wiretone.plans.ranking import top_per_key
+from wiretone.plans.workspace import cached, run_together
+from wiretone.schemas import CONNECTION, LONG, TEXT, TIME, struct
+from wiretone.sources.keyed_tables import KeyedTable
+from wiretone.sources.tables import Batch, Sink
+from wiretone.streaming.runs import StreamRun
+
+HISTORIES = struct(subscriber=TEXT, second_party=TEXT, history=T.ArrayType(struct(record_timestamp=TIME, bytes=LONG)))
+_SIZES = struct(history=T.ArrayType(LONG))
+
+
+class Judge(ABC):
+    """Judges samples, which come in the order of `record_timestamp`, and sends the anomalies to all of `sinks`."""
+
+    def __init__(self, run: StreamRun, rules: Sequence[Rule], sinks: Sequence[Sink]):
+        self.run = run
+        self.rules = rules
+        self.sinks = sinks
+
+    def prepare(self, samples: DataFrame) -> DataFrame:
+        """The stream of samples, with whatever `judge` needs on top of their own columns."""
+        return samples
+
+    @abstractmethod
+    def judge(self, samples: DataFrame, batch: Batch) -> None:
+        """Judge one batch of the prepared stream. Each sample then joins its history, anomalous or not."""
+
+    def _raise_anomalies(self, baselines: DataFrame, batch: Batch) -> None:
+        found = as_stored_anomalies(apply_rules(baselines, "record_timestamp", self.rules), "record_timestamp")
+        with cached(found):
+            run_together(self.run.spark, *(partial(sink.append, found, batch) for sink in self.sinks))
+
+
+class TableJudge(Judge):
+    """Keeps the histories in a table beside the checkpoint, and runs the batch operators on every micro-batch."""
+
+    def judge(self, samples: DataFrame, batch: Batch) -> None:
+        table = KeyedTable(self.run.spark, f"{self.run.checkpoint}/histories", HISTORIES, CONNECTION)
+        if table.has_applied(batch):
+            return
+        earlier = table.rows_for(samples).select(*CONNECTION, F.inline("history"), F.lit(False).alias("is_new"))
+        known = earlier.unionByName(samples.withColumn("is_new", F.lit(True)).select(earlier.columns))
+        self._raise_anomalies(rolling_baseline(known, "record_timestamp").where("is_new"), batch)
+
+        # The table changes last, so a batch that fails halfway is judged again against the same histories.
+        newest = top_per_key(known, CONNECTION, [F.desc("record_timestamp")], HISTORY_SIZE)
+        history = F.collect_list(F.struct("record_timestamp", "bytes")).alias("history")
+        table.upsert(newest.groupBy(*CONNECTION).agg(history), batch)
+
+
+class KeyedStateJudge(Judge):
+    """Keeps the histories in Spark's own state store, which has to be RocksDB."""
+
+    def prepare(self, samples: DataFrame) -> DataFrame:
+        # Times cross into Python as numbers, which no time zone can shift.
+        times = [column.name for column in samples.schema if column.dataType == TIME]
+        numeric = samples.withColumns({name: F.unix_micros(name) for name in times})
+        by_connection = numeric.groupBy(*CONNECTION)
+        extended = by_connection.transformWithState(_RecentSizes(), struct(numeric.schema, _SIZES), "append", "none")
+        return extended.withColumns({name: F.timestamp_micros(name) for name in times})
+
+    def judge(self, samples: DataFrame, batch: Batch) -> None:
+        self._raise_anomalies(baseline_from_history(samples), batch)
+
+
+class _RecentSizes(StatefulProcessor):
+    """Adds to each of a connection's samples, of which there is one per moment, the bytes of its previous ones."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.state = handle.getValueState("sizes", _SIZES)
+
+    def handleInputRows(self, key: tuple, rows: Iterator[Row], timer_values: object) -> Iterator[Row]:
+        (stored,) = self.state.get() or ([],)
+        history = deque(stored, maxlen=HISTORY_SIZE)
+        for sample in sorted(rows, key=lambda row: row.record_timestamp):
+            yield Row(**sample.asDict(), history=list(history))
+            history.append(sample.bytes)
+        self.state.update((list(history),))

@@ -20,7 +20,7 @@ from wiretone.sources.datasets import TrafficTables
 from wiretone.sources.registry import read_registry
 from wiretone.sources.tables import Batch, FileTable, Sink
 from wiretone.sources.topics import Topic
-from wiretone.streaming.anomalies import AnomalyJudge
+from wiretone.streaming.judges import Judge, TableJudge
 from wiretone.streaming.runs import StreamRun
 
 Position = Literal["earliest", "latest"]
@@ -40,6 +40,7 @@ def monitor_traffic(
     alerts: Sink,
     starting: Position = "latest",
     rules: Sequence[Rule] = STANDARD_RULES,
+    judge_type: type[Judge] = TableJudge,
 ) -> None:
     """Fill the tables by subscriber and second party, and send every anomaly to `alerts` as well."""
     # A snapshot, so that editing the registry file cannot disturb a running job.
@@ -47,7 +48,7 @@ def monitor_traffic(
     with run:
         traffic = user_traffic(_archived_packets(run, topic, archive, starting), subscribers)
         traffic = run.watermarked(traffic, "arrival_time", ARRIVAL_SKEW_SECONDS)
-        judge = AnomalyJudge(run, rules, [tables.traffic_anomalies, alerts])
+        judge = judge_type(run, rules, [tables.traffic_anomalies, alerts])
         _fill_tables(run, traffic, rollups.destination_windows(traffic, "arrival_time"), tables, judge)
 
 
@@ -58,6 +59,7 @@ def monitor_mac_traffic(
     tables: TrafficTables,
     min_score: float = HighTraffic.min_score,
     starting: Position = "earliest",
+    judge_type: type[Judge] = TableJudge,
 ) -> None:
     """Fill the tables by hardware address, which needs no registry, and flag minutes by their z-score.
 
@@ -69,7 +71,7 @@ def monitor_mac_traffic(
         traffic = packets.withColumnsRenamed({"source_mac": "subscriber", "dest_mac": "second_party"})
         traffic = run.watermarked(traffic, "arrival_time", ARRIVAL_SKEW_SECONDS)
         destinations = rollups.panes(traffic, ["second_party"], rollups.WINDOW_SECONDS, "arrival_time")
-        judge = AnomalyJudge(run, [HighTraffic(min_score)], [tables.traffic_anomalies])
+        judge = judge_type(run, [HighTraffic(min_score)], [tables.traffic_anomalies])
         _fill_tables(run, traffic, rollups.with_bounds(destinations), tables, judge)
 
 
@@ -97,7 +99,7 @@ def _archived_packets(run: StreamRun, topic: Topic, archive: str, starting: Posi
 
 
 def _fill_tables(
-    run: StreamRun, traffic: DataFrame, destinations: DataFrame, tables: TrafficTables, judge: AnomalyJudge
+    run: StreamRun, traffic: DataFrame, destinations: DataFrame, tables: TrafficTables, judge: Judge
 ) -> None:
     def store_minutes(minutes: DataFrame, batch: Batch) -> None:
         run_together(
@@ -110,5 +112,5 @@ def _fill_tables(
         if isinstance(table, FileTable):
             table.create()
     minutes = rollups.subscriber_windows(traffic, "arrival_time")
-    run.each_staged_batch("subscribers", rollups.as_stored_stats(minutes), store_minutes)
+    run.each_staged_batch("subscribers", judge.prepare(rollups.as_stored_stats(minutes)), store_minutes)
     run.append_to("destinations", rollups.as_stored_stats(destinations), tables.global_stats)
