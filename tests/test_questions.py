@@ -4,7 +4,6 @@ import json
 from uuid import uuid4
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.builders import anomaly, at, frame, records, stat, stats, values
 from wiretone import schemas
@@ -12,7 +11,7 @@ from wiretone.jobs import questions as jobs
 from wiretone.jobs.adhoc import run_select
 from wiretone.models import example_picker
 from wiretone.operators import generated_sql, prompts
-from wiretone.operators.statement_shapes import is_approved, with_shapes
+from wiretone.operators.statement_shapes import approved, with_shapes
 from wiretone.queries import questions as queries
 from wiretone.sources.datasets import TRAFFIC_TABLE_NAMES, load_table
 from wiretone.sources.tables import FileTable
@@ -122,8 +121,9 @@ def test_only_plain_selects_over_one_stored_table_are_approved(spark):
         "SELECT '${env:HOME}' FROM global_stats",
         "SELECT 1 FROM global_stats; SET x = 1",
     ]
-    verdicts = replies(spark, harmless + risky).where(is_approved(F.col("completion"), TRAFFIC_TABLE_NAMES))
-    assert [text for _, text in values(verdicts, "question_id", "completion")] == harmless
+    statements = replies(spark, harmless + risky).withColumnRenamed("completion", "sql_text")
+    passed = approved(statements, TRAFFIC_TABLE_NAMES)
+    assert [text for _, text in values(passed, "question_id", "sql_text")] == harmless
 
 
 def test_statements_that_differ_in_name_limit_or_spelling_share_a_shape(spark):
@@ -145,7 +145,7 @@ def test_shared_runs_answer_like_running_each_statement_alone(spark):
         "GROUP BY second_party ORDER BY moved DESC LIMIT 3",
         "SELECT count(DISTINCT second_party) AS n, max(bytes) AS top FROM subscriber_stats WHERE subscriber = ?",
         "SELECT * FROM subscriber_stats WHERE subscriber = ? ORDER BY second_party, bytes DESC",
-        "SELECT second_party FROM subscriber_stats WHERE subscriber = ? ORDER BY bytes LIMIT 2",
+        "SELECT coalesce(NULL, bytes, 0) AS size FROM subscriber_stats WHERE subscriber = ? ORDER BY bytes LIMIT 2",
         "SELECT sum(bytes) AS moved FROM subscriber_stats WHERE subscriber = ? AND bytes > 9 OR bytes < 5",
     ]
     quoted = ["'" + name.replace("'", "''") + "'" for name in (*names, "nobody")]

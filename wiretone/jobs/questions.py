@@ -14,7 +14,7 @@ from wiretone.jobs.adhoc import DEFAULT_ROW_CAP, run_select
 from wiretone.models import LanguageModel
 from wiretone.operators.generated_sql import ACCEPTED, triage_questions
 from wiretone.operators.prompts import generate_completions
-from wiretone.operators.statement_shapes import is_approved, with_shapes
+from wiretone.operators.statement_shapes import approved, with_shapes
 from wiretone.plans.lookups import lookup
 from wiretone.plans.workspace import cached, materialize, run_together, scratch_folder
 from wiretone.schemas import DOUBLE, LONG, TEXT, struct
@@ -55,8 +55,8 @@ def answer_questions(
     """Each question's `answer`, as at most `row_cap` JSON rows, or the `reason` why it has none.
 
     Questions without a reply get one from the model. A statement runs only if it passes both the screen and the much
-    narrower `is_approved`; `status` is then 'answered' or 'failed'. One that passes only the screen 'needs_approval'
-    by a person. The other statuses are those of `triage_questions`.
+    narrower test of `approved`; its `status` is then 'answered' or 'failed'. One that passes only the screen
+    'needs_approval' by a person. The other statuses are those of `triage_questions`.
     """
     generated = generate_completions(questions, load_model).select("question_id", F.col("completion").alias("reply"))
     replied = questions.join(generated, "question_id", "left")
@@ -64,7 +64,7 @@ def answer_questions(
     triaged = materialize(triage_questions(replied, whole_words=True), "triaged-questions")
 
     distinct = triaged.where(F.col("status") == ACCEPTED).select("sql_text").distinct()
-    shaped = with_shapes(distinct.where(is_approved(F.col("sql_text"), tables)), as_of, row_cap)
+    shaped = with_shapes(approved(distinct, tables), as_of, row_cap)
     shaped = materialize(shaped.withColumn("shape_id", F.sha2(F.concat_ws(";", "shape", "sort_keys"), 256)), "shapes")
     results = lookup(shaped, _run_shapes(shaped, tables, row_cap), ["shape_id", "asked_name"], ["sql_text"], salts=2)
     answers = results.select(

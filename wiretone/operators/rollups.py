@@ -73,14 +73,15 @@ def with_bounds(windows: DataFrame) -> DataFrame:
 def slide_panes(slide_totals: DataFrame, keys: Sequence[str], seconds: int, slide: int) -> DataFrame:
     """Overlapping windows of `seconds`, one every `slide`, from panes of `slide` seconds.
 
-    Copying a pane to each of its windows costs the same however many packets it holds. In batch the copies are also
-    made after the shuffle, which moves at most one row per key and slide.
+    Copying a pane to each of its windows costs the same however many packets it holds. In batch a key's panes, at most
+    one per slide, are also brought together first, so that the copies are merged where they are made.
     """
     if seconds % slide:
         raise ValueError(f"A window of {seconds} s is no multiple of its slide of {slide} s")
     if slide_totals.isStreaming:
         window = F.window("window", f"{seconds} seconds", f"{slide} seconds")
         return with_bounds(slide_totals.groupBy(window, *keys).agg(*merged_totals()))
+    # Unlike `window`, which a stream needs for its watermark, `explode` keeps the partitioning and so saves a shuffle.
     latest_start = F.unix_seconds("window.start")
     starts = F.explode(F.sequence(latest_start - (seconds - slide), latest_start, F.lit(slide)))
     copies = slide_totals.repartition(*keys).withColumn("_start", starts)

@@ -10,6 +10,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wiretone.functions.binding import with_column_once
 from wiretone.functions.text import or_default
 from wiretone.functions.times import as_utc
 
@@ -19,6 +20,8 @@ CALLABLE_WORDS = (
     *("now", "round", "stddev", "sum", "to_date", "upper"),
     *("and", "by", "distinct", "having", "in", "not", "or", "select", "where"),
 )
+# Words that bring in a second query, a script or a window.
+COMPOUND_WORDS = ("select", "union", "intersect", "except", "minus", "table", "values", "over", "using")
 
 # Stands in a shape for the name that its statements ask about.
 ASKED_NAME = "asked.asked_name"
@@ -28,17 +31,17 @@ _LIMIT = r" limit ([0-9]{1,9})\z"
 _SIMPLE_ORDER = r" order by (\w+(?: asc| desc)?(?:, ?\w+(?: asc| desc)?)*)\z"
 
 
-def is_approved(statement: Column, tables: Collection[str]) -> Column:
-    """Whether the statement is one plain SELECT over one of `tables`, with only everyday functions."""
-    code = F.regexp_replace(_normalized(statement), r"'[^']*'", "''")
+def approved(statements: DataFrame, tables: Collection[str]) -> DataFrame:
+    """The rows whose `sql_text` is one plain SELECT over one of `tables`, with only everyday functions."""
+    statement, code = F.col("sql_text"), F.col("_code")
+    reads_one_table = code.rlike(rf"\Aselect .* from (?:{'|'.join(tables)})(?: (?:where|group|order|limit) .*)?\z")
+    reaches_further = code.rlike(rf"\bfrom\b.*\bfrom\b|.\b(?:{'|'.join(COMPOUND_WORDS)})\b")
+    # Comments, escapes, variables and other kinds of quotes could all hide code from these patterns.
+    may_hide_code = code.rlike(r"[^\w (),.*+/<>=!%'-]|--|/\*") | statement.rlike(r"[\\$]")
     calls = F.regexp_extract_all(code, F.lit(r"((?:\. ?)?\w+) ?\("), 1)
-    return (
-        code.rlike(rf"\Aselect .* from (?:{'|'.join(tables)})(?: (?:where|group|order|limit) .*)?\z")
-        & ~code.rlike(r"[^\w (),.*+/<>=!%'-]|--|/\*|\bfrom\b.*\bfrom\b")
-        & ~code.rlike(r".\b(?:select|union|intersect|except|minus|table|values|over|using)\b")
-        & ~statement.rlike(r"[\\$]")
-        & (F.size(F.array_except(calls, F.lit(list(CALLABLE_WORDS)))) == 0)
-    )
+    calls_others = F.size(F.array_except(calls, F.lit(list(CALLABLE_WORDS)))) > 0
+    without_texts = with_column_once(statements, "_code", F.regexp_replace(_normalized(statement), r"'[^']*'", "''"))
+    return without_texts.where(reads_one_table & ~(reaches_further | may_hide_code | calls_others)).drop("_code")
 
 
 def with_shapes(statements: DataFrame, as_of: datetime, row_cap: int) -> DataFrame:
@@ -52,16 +55,9 @@ def with_shapes(statements: DataFrame, as_of: datetime, row_cap: int) -> DataFra
         .withColumn("_body", F.regexp_replace(text, _LIMIT, ""))
         .withColumn("sort_keys", F.regexp_extract(body, _SIMPLE_ORDER, 1))
     )
-
-    def is_selected(key: Column) -> Column:
-        return F.regexp_like(body, F.concat(F.lit(r"\Aselect (?:.*(?:,| as) ?)?\b"), key, F.lit(r"(?:,.*)? from ")))
-
-    # A shared run sorts its output afterwards, so it can only sort by columns that are selected.
-    key_names = F.regexp_extract_all(sort_keys, F.lit(r"(?:\A|, ?)(\w+)"), 1)
-    sorts_output = body.startswith("select * from ") | F.forall(key_names, is_selected)
     unsorted = F.regexp_replace(body, _SIMPLE_ORDER, "")
     is_plain = ~unsorted.rlike(r"\b(?:or|order|limit|rollup|cube)\b") & ~sort_keys.rlike(r"\b[0-9]")
-    shared = body.rlike(_NAME_FILTER + r"(?:\z| (?:and|group|order) )") & sorts_output & is_plain
+    shared = body.rlike(_NAME_FILTER + r"(?:\z| (?:and|group|order) )") & is_plain & _selects(body, sort_keys)
     own_limit = F.regexp_extract(text, _LIMIT, 1).try_cast("int")
     asked_name = F.replace(F.regexp_extract(body, _NAME_FILTER, 2), F.lit("''"), F.lit("'"))
     split = {
@@ -74,6 +70,14 @@ def with_shapes(statements: DataFrame, as_of: datetime, row_cap: int) -> DataFra
     return parts.withColumns(split).drop("_text", "_body")
 
 
+def _selects(body: Column, sort_keys: Column) -> Column:
+    """Whether every sort key is surely an output column. A shared run sorts its output afterwards and needs that."""
+    outputs = F.regexp_replace(F.regexp_extract(body, r"\Aselect (.*?) from ", 1), r"\(.*\)", "()")
+    names = F.regexp_extract_all(outputs, F.lit(r"(?:\A|, ?| as )(\w+)(?=,|\z)"), 1)
+    key_names = F.regexp_extract_all(sort_keys, F.lit(r"(?:\A|, ?)(\w+)"), 1)
+    return (outputs == "*") | (F.size(F.array_except(key_names, names)) == 0)
+
+
 def _normalized(statement: Column, as_of: datetime | None = None) -> Column:
     """The statement in lower case with single spaces and no final semicolon. Quoted texts stay as they are."""
 
