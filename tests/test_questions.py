@@ -63,11 +63,11 @@ def test_short_prose_gives_way_to_a_stock_explanation(spark):
     ]
 
 
-def test_sorting_questions_again_adds_only_new_ones(spark, tmp_path):
+def test_sorting_again_picks_up_new_questions_and_late_replies(spark, tmp_path):
     accepted = FileTable(spark, tmp_path / "accepted", jobs.ACCEPTED_STATEMENTS)
     refused = FileTable(spark, tmp_path / "refused", jobs.REFUSED_QUESTIONS)
-    for count in (2, 3):
-        jobs.sort_questions(replies(spark, [TIDY, "no", None][:count]), accepted, refused)
+    for log in ([None, "no"], [TIDY, "no", None]):
+        jobs.sort_questions(replies(spark, log), accepted, refused)
     assert values(accepted.read(), "question_id", "confidence") == [(0, 0.9)]
     assert values(refused.read(), "question_id", "status", "reason") == [
         (1, "rejected", "Invalid SQL generated: Query must be a SELECT statement"),

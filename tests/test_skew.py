@@ -27,8 +27,8 @@ def spread_out(rows: DataFrame):
     return produced
 
 
-def test_registry_lookup(spark):
-    attributed = spread_out(attribution.attribute_traffic(one_connection(spark, 1), registry(spark)))
+def test_registry_lookup_even_of_identical_copies(spark):
+    attributed = spread_out(attribution.attribute_traffic(one_connection(spark, 0), registry(spark)))
     assert set(attributed.traffic_type) == {"out"}
 
 

@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.builders import at, frame, message, messages, packet, packets, records, registry, stat, stats, values
+from tests.builders import START, at, frame, message, messages, packet, packets, records, registry, stat, stats, values
 from tests.comparison import assert_same_rows, run_duckdb
 from tests.test_queries_against_sql import RESTATEMENTS
 from wiretone import schemas
@@ -27,10 +27,10 @@ from wiretone.sources.registry import write_registry
 from wiretone.sources.tables import FileTable
 from wiretone.streaming import anomalies, monitor, totals
 from wiretone.streaming import packets as packet_jobs
-from wiretone.streaming.judges import KeyedStateJudge, TableJudge
 from wiretone.streaming.publisher import publish_captures
 from wiretone.streaming.replay import Replay
 from wiretone.streaming.runs import Mode, StreamRun
+from wiretone.streaming.watchers import KeyedStateWatcher, TableWatcher
 
 REPLAYED = [query for query in RESTATEMENTS if "min_slices" in inspect.signature(query).parameters]
 
@@ -68,8 +68,8 @@ def rerun_on_failure(run, job):
         rerun_on_failure(StreamRun(run.spark, run.checkpoint, run.mode), job)
 
 
-@pytest.mark.parametrize("judge_type", [TableJudge, KeyedStateJudge])
-def test_monitor_survives_restarts_and_a_crash_between_its_writes(spark, tmp_path, caplog, judge_type):
+@pytest.mark.parametrize("watcher_type", [TableWatcher, KeyedStateWatcher])
+def test_monitor_survives_restarts_and_a_crash_between_its_writes(spark, tmp_path, caplog, watcher_type):
     rows = [packet(0), packet(70), packet(130), packet(140, event_time=None), packet(190, frame_len=700)]
     rows += [packet(200, protocol="eth:ethertype:arp"), packet(-9_000, lag=9_210, frame_len=800)]
     # The broken payload is made up for the test.
@@ -80,7 +80,7 @@ def test_monitor_survives_restarts_and_a_crash_between_its_writes(spark, tmp_pat
 
     def job(run):
         targets = tmp_path / "archive", fragile, alerts
-        monitor.monitor_traffic(run, source, devices, *targets, starting="earliest", judge_type=judge_type)
+        monitor.monitor_traffic(run, source, devices, *targets, starting="earliest", watcher_type=watcher_type)
 
     with caplog.at_level(logging.WARNING, "wiretone"):
         for run in deliveries(tmp_path, *split(topic, "message_id", 3, 5)):
@@ -123,6 +123,19 @@ def test_a_following_monitor_starts_at_the_latest_message_without_a_registry(spa
     assert spark.streams.active == []
 
 
+def test_on_a_live_topic_windows_close_by_the_wall_clock(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(topics.MessageFolder, "is_live", lambda _: True)
+    topic, tables = topics.MessageFolder(str(tmp_path / "inbox")), traffic_tables(spark, tmp_path)
+    five_minutes_ago = time.time() - START.timestamp() - 300
+    messages(spark, [message(packet(five_minutes_ago))]).write.parquet(topic.path)
+    for _ in range(2):
+        run = StreamRun(spark, tmp_path / "checkpoint", Mode.CATCH_UP)
+        targets = tmp_path / "archive", tables, AlertFeed(spark, tmp_path / "alerts")
+        monitor.monitor_traffic(run, topic, tmp_path / "absent", *targets, starting="earliest")
+    assert values(tables.subscriber_stats.read(), "bytes") == [(100,)]
+    assert 9 <= tables.global_stats.read().count() < 20
+
+
 def test_publisher_resumes_and_reports_its_counts(spark, tmp_path):
     def log_line(source):
         return json.dumps({"timestamp": "5", "layers": {"frame": {}, "ip": {"ip_ip_src": source}}})
@@ -225,7 +238,7 @@ def test_keyed_state_raises_the_same_anomalies_as_a_batch(spark, data_dir):
     replay = Replay(spark, data_dir, "subscriber_stats", "record_timestamp", min_slices=2)
     table, rules = stored_table(spark, replay.folder, "traffic_anomalies"), [*STANDARD_RULES, HighTraffic()]
     for run in replay:
-        anomalies.stream_anomalies(run, replay.source, table, rules, KeyedStateJudge)
+        anomalies.stream_anomalies(run, replay.source, table, rules, KeyedStateWatcher)
     expected = detect_anomalies(stored_samples(replay.rows), "record_timestamp", rules)
     assert_same_rows(table.read().select(expected.columns), expected)
 

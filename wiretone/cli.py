@@ -23,11 +23,11 @@ from wiretone.sources.files import Folder
 from wiretone.sources.registry import read_registry
 from wiretone.sources.tables import FileTable
 from wiretone.sources.topics import MessageFolder, open_topic
-from wiretone.streaming.judges import KeyedStateJudge, TableJudge
 from wiretone.streaming.monitor import monitor_mac_traffic, monitor_traffic, read_archive
 from wiretone.streaming.publisher import publish_captures
-from wiretone.streaming.runs import Mode, StreamRun
+from wiretone.streaming.runs import SAVE_INTERVAL_SECONDS, Mode, StreamRun
 from wiretone.streaming.totals import json_feeds, stream_running_totals
+from wiretone.streaming.watchers import KeyedStateWatcher, TableWatcher
 
 Arguments = argparse.Namespace
 
@@ -37,15 +37,16 @@ OPTIONS = {
     "--topic": {"required": True, "type": open_topic, "help": "kafka://SERVERS/NAME, parquet:FOLDER or FOLDER"},
     "--checkpoint": {"required": True, "help": "where the job saves its progress"},
     "--mode": {"type": Mode, "choices": list(Mode), "default": Mode.FOLLOW},
+    "--interval": {"type": float, "default": SAVE_INTERVAL_SECONDS, "help": "seconds between batches when following"},
     "--starting": {"choices": ["earliest", "latest"], "default": "latest"},
     "--registry": {"required": True, "help": "the device registry: a JSON file, or a folder of them"},
     "--archive": {"required": True, "help": "the Parquet folder of decoded packets"},
     "--jdbc-url": {"help": "write the traffic tables to this database instead of the data folder"},
     "--keyed-state": {
-        "dest": "judge_type",
+        "dest": "watcher_type",
         "action": "store_const",
-        "const": KeyedStateJudge,
-        "default": TableJudge,
+        "const": KeyedStateWatcher,
+        "default": TableWatcher,
         "help": "keep baselines in Spark's state store, which is faster if few connections are active at a time",
     },
     "--logs": {"required": True, "help": "the folder of sniffer logs"},
@@ -66,12 +67,12 @@ OPTIONS = {
     "statement": {"help": "a trusted SELECT"},
     "name": {"help": "a function of wiretone.queries, such as reports.top_destinations"},
 }
-STREAM = ("--topic", "--checkpoint", "--mode")
+STREAM = ("--topic", "--checkpoint", "--mode", "--interval")
 MONITOR = (*STREAM, "--starting", "--archive", "--data", "--jdbc-url", "--keyed-state")
 
 
 def _run(spark: SparkSession, args: Arguments) -> StreamRun:
-    return StreamRun(spark, args.checkpoint, args.mode)
+    return StreamRun(spark, args.checkpoint, args.mode, args.interval)
 
 
 def _monitored_tables(spark: SparkSession, args: Arguments) -> TrafficTables:
@@ -89,13 +90,13 @@ def _publish(spark: SparkSession, args: Arguments) -> None:
 def _monitor(spark: SparkSession, args: Arguments) -> None:
     """Stream the topic into the three traffic tables and an alert feed."""
     tables, alerts = _monitored_tables(spark, args), AlertFeed(spark, f"{args.data}/alerts")
-    choices = {"starting": args.starting, "judge_type": args.judge_type}
+    choices = {"starting": args.starting, "watcher_type": args.watcher_type}
     monitor_traffic(_run(spark, args), args.topic, args.registry, args.archive, tables, alerts, **choices)
 
 
 def _mac_monitor(spark: SparkSession, args: Arguments) -> None:
     """Stream the topic into the three traffic tables by hardware address."""
-    choices = {"min_score": args.min_score, "starting": args.starting, "judge_type": args.judge_type}
+    choices = {"min_score": args.min_score, "starting": args.starting, "watcher_type": args.watcher_type}
     monitor_mac_traffic(_run(spark, args), args.topic, args.archive, _monitored_tables(spark, args), **choices)
 
 

@@ -33,15 +33,19 @@ CONCURRENT_SHAPES = 16
 def sort_questions(questions: DataFrame, accepted: FileTable, refused: FileTable, whole_words: bool = False) -> None:
     """Write the accepted statements with their annotations, and apart from them all other questions with a reason.
 
-    A question that either table already holds is skipped, so the job can be run again on a log that has grown.
+    Both tables are replaced, so the job can be run again when questions were added or got their reply.
     """
+
+    def refill(table: FileTable, rows: DataFrame) -> None:
+        version = table.version()
+        table.replace(version, version.dates(), rows)
+
     is_accepted = F.col("status") == ACCEPTED
-    done = accepted.read().select("question_id").union(refused.read().select("question_id"))
-    with cached(triage_questions(questions.join(done, "question_id", "left_anti"), whole_words)) as triaged:
+    with cached(triage_questions(questions, whole_words)) as triaged:
         run_together(
             questions.sparkSession,
-            lambda: accepted.append(triaged.where(is_accepted)),
-            lambda: refused.append(triaged.where(~is_accepted)),
+            partial(refill, accepted, triaged.where(is_accepted)),
+            partial(refill, refused, triaged.where(~is_accepted)),
         )
 
 

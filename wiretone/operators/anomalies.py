@@ -114,7 +114,7 @@ def apply_rules(baselines: DataFrame, time: str, rules: Sequence[Rule], min_hist
 def detect_anomalies(
     samples: DataFrame, time: str, rules: Sequence[Rule] = STANDARD_RULES, history_size: int = HISTORY_SIZE
 ) -> DataFrame:
-    """Judge every sample against its connection's previous ones, by all rules in one pass."""
+    """Compare every sample with its connection's previous ones, by all rules in one pass."""
     return apply_rules(rolling_baseline(samples, time, history_size), time, rules)
 
 

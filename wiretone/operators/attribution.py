@@ -8,7 +8,7 @@ from wiretone.operators.filters import exclude_protocols
 from wiretone.operators.rollups import as_flows
 from wiretone.plans.lookups import lookup
 from wiretone.plans.sizing import fits_broadcast
-from wiretone.schemas import UNKNOWN
+from wiretone.schemas import PACKET_MARKS, UNKNOWN
 
 
 def attribute_traffic(packets: DataFrame, subscribers: DataFrame) -> DataFrame:
@@ -68,5 +68,5 @@ def _with_devices(packets: DataFrame, subscribers: DataFrame) -> DataFrame:
         entries = subscribers.select(
             F.col("ip").alias(f"{end}_ip"), F.struct("subscriber", "machine_id", "mac").alias(f"_{end}")
         )
-        packets = lookup(packets, entries, [f"{end}_ip"], spread_by=["event_time", "frame_len"])
+        packets = lookup(packets, entries, [f"{end}_ip"], spread_by=PACKET_MARKS)
     return packets

@@ -71,8 +71,7 @@ def flatten_capture(lines: DataFrame) -> DataFrame:
 
 def packets_to_publish(lines: DataFrame, reverse_dns: DataFrame, excluded_hosts: Collection[str]) -> DataFrame:
     """Flat packets with resolved hostnames, without the traffic of `excluded_hosts`."""
-    packets = exclude_hosts(flatten_capture(lines), excluded_hosts)
-    return resolve_hostnames(packets, reverse_dns, spread_by=["capture_ms", "source_port"])
+    return resolve_hostnames(exclude_hosts(flatten_capture(lines), excluded_hosts), reverse_dns)
 
 
 def with_event_time(packets: DataFrame) -> DataFrame:

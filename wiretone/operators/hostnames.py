@@ -1,23 +1,18 @@
 """Reverse name lookups as a join, in place of one network call per packet."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wiretone.plans.lookups import lookup
+from wiretone.schemas import PACKET_MARKS
 
 
-def resolve_hostnames(
-    packets: DataFrame,
-    reverse_dns: DataFrame,
-    skip_prefixes: Collection[str] = (),
-    spread_by: Sequence[str] = ("event_time", "source_port"),
-) -> DataFrame:
+def resolve_hostnames(packets: DataFrame, reverse_dns: DataFrame, skip_prefixes: Collection[str] = ()) -> DataFrame:
     """At both ends, replace a hostname that merely repeats the IP by the IP's smallest known name.
 
     Failed lookups, which are null or empty, are ignored, as are addresses that start with one of `skip_prefixes`.
-    `spread_by` names columns that differ between the packets of one busy host.
     """
     found = reverse_dns.where((F.col("ip") != "") & (F.col("hostname") != ""))
     for prefix in skip_prefixes:
@@ -26,6 +21,6 @@ def resolve_hostnames(
     for end in ("source", "dest"):
         ip, hostname = f"{end}_ip", f"{end}_hostname"
         resolved = F.coalesce(F.when(F.col(hostname) == F.col(ip), F.col("_name")), hostname)
-        joined = lookup(packets, names.withColumnRenamed("ip", ip), [ip], spread_by)
+        joined = lookup(packets, names.withColumnRenamed("ip", ip), [ip], spread_by=PACKET_MARKS)
         packets = joined.withColumn(hostname, resolved).drop("_name")
     return packets

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from wiretone.plans.lookups import lookup
 from wiretone.plans.ranking import top_per_key
 from wiretone.plans.workspace import materialize
+from wiretone.schemas import PACKET_MARKS
 
 # From the most to the least specific.
 CONTEXTS = (
@@ -47,7 +48,7 @@ def predict_protocols(packets: DataFrame, model: DataFrame) -> DataFrame:
     prediction = F.coalesce(*(f"vote_{level}" for level in range(BROADEST)), commonest).alias("predicted_protocol")
     predictions = materialize(kinds.select(_context_key(0).alias("_kind"), prediction), "protocol-predictions")
     rows = packets.select("*", *_features()).select(*packets.columns, _context_key(0).alias("_kind"))
-    return lookup(rows, predictions, ["_kind"], spread_by=["event_time", "source_port"]).drop("_kind")
+    return lookup(rows, predictions, ["_kind"], spread_by=PACKET_MARKS).drop("_kind")
 
 
 def _features() -> list[Column]:

@@ -14,13 +14,14 @@ def lookup(
     """Left-join `table`, which has at most one row per key, to a batch or a stream of `rows`.
 
     A table within the broadcast threshold is broadcast. A larger one is copied `salts` times and each row picks a copy
-    by hashing its `spread_by` columns, so a hot key is shared by that many tasks. That also holds on streams, which
-    have no adaptive skew handling; in batch, Spark splits what is still too large. Use few salts when the table is
-    nearly as large as `rows`.
+    by hashing whichever `spread_by` columns it has, so a hot key is shared by that many tasks. That also holds in
+    stateful streams, which have no adaptive skew handling; elsewhere Spark splits what is still too large. Use few
+    salts when the table is nearly as large as `rows`.
     """
     columns = rows.columns + [name for name in table.columns if name not in keys]
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), "left").select(columns)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(salts)))
+    spread = F.hash(*(name for name in spread_by if name in rows.columns))
+    salted = rows.withColumn("_salt", F.pmod(spread, F.lit(salts)))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return salted.join(copies, [*keys, "_salt"], "left").select(columns)

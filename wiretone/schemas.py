@@ -39,6 +39,9 @@ WIRE_NAMES = {
 }
 CAPTURED_FIELDS = tuple(WIRE_NAMES.values())
 
+# Columns that tell one busy host's packets apart, even resent ones. Each stage of ingestion has some of them.
+PACKET_MARKS = ("seq", "message_id", "line_id", "capture_ms", "event_time", "frame_len")
+
 
 def struct(*bases: T.StructType, **fields: T.DataType) -> T.StructType:
     """The fields of `bases` followed by the named ones, all nullable."""

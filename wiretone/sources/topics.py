@@ -18,10 +18,16 @@ class Topic(Protocol):
     def read(self, spark: SparkSession, since: datetime | None = None) -> DataFrame:
         """A stream of `message_id`, `arrival_time` and `payload`, from the earliest message or from `since`."""
 
+    def is_live(self) -> bool:
+        """Whether a batch always holds every message that has arrived by the wall clock."""
+
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """Needs Spark's Kafka connector on the class path. Publishing to Kafka is at least once."""
+    """Needs Spark's Kafka connector on the class path. Publishing to Kafka is at least once.
+
+    Give the topic `message.timestamp.type=LogAppendTime`, so that its timestamps really are times of arrival.
+    """
 
     servers: str
     name: str
@@ -32,6 +38,9 @@ class KafkaTopic:
         reader = spark.readStream.format("kafka").options(subscribe=self.name, startingOffsets=start)
         return from_kafka_records(reader.options(**self._client_options()).load())
 
+    def is_live(self) -> bool:
+        return not any(option.lower().endswith("offsetspertrigger") for option in self.options)
+
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         """A writer that publishes each `payload` as a message without a key."""
         values = messages.select(F.col("payload").alias("value"))
@@ -64,6 +73,9 @@ class LineFolder:
             F.col("value").alias("payload"),
         )
 
+    def is_live(self) -> bool:
+        return True
+
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         """A writer that adds each `payload` as a line, exactly once."""
         return messages.select("payload").writeStream.format("text").option("path", self.path)
@@ -83,6 +95,9 @@ class MessageFolder:
         messages = _written_since(spark.readStream.schema(PACKET_MESSAGES).parquet(self.path), since)
         return messages.repartition(spark.sparkContext.defaultParallelism, "message_id") if self.spread else messages
 
+    def is_live(self) -> bool:
+        return False
+
 
 def _written_since(files: DataFrame, since: datetime | None) -> DataFrame:
     return files.where(F.col("_metadata.file_modification_time") >= since) if since else files

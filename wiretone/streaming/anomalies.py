@@ -12,8 +12,8 @@ from wiretone.plans.workspace import cached
 from wiretone.schemas import CONNECTION, LONG, SUBSCRIBER_STATS, TEXT, TIME, struct
 from wiretone.sources.keyed_tables import KeyedTable
 from wiretone.sources.tables import Batch, Sink
-from wiretone.streaming.judges import Judge, TableJudge
 from wiretone.streaming.runs import StreamRun
+from wiretone.streaming.watchers import TableWatcher, Watcher
 
 _CONNECTION = struct(subscriber=TEXT, second_party=TEXT)
 LAST_SAMPLES = struct(_CONNECTION, record_timestamp=TIME, samples_seen=LONG)
@@ -27,14 +27,14 @@ def stream_anomalies(
     stats_folder: str,
     target: Sink,
     rules: Sequence[Rule] = STANDARD_RULES,
-    judge_type: type[Judge] = TableJudge,
+    watcher_type: type[Watcher] = TableWatcher,
 ) -> None:
     """Raise each anomaly once. A sample is judged when a later row shows that no larger repeat of it can follow."""
     stats = run.spark.readStream.schema(SUBSCRIBER_STATS).parquet(str(stats_folder))
     samples = stored_samples(run.watermarked(stats, "record_timestamp", delay_seconds=1))
-    judge = judge_type(run, rules, [target])
+    watcher = watcher_type(run, rules, [target])
     with run:
-        run.each_staged_batch("anomalies", judge.prepare(samples), judge.judge)
+        run.each_staged_batch("anomalies", watcher.prepare(samples), watcher.inspect)
 
 
 def stream_silent_connections(

@@ -20,8 +20,8 @@ from wiretone.sources.datasets import TrafficTables
 from wiretone.sources.registry import read_registry
 from wiretone.sources.tables import Batch, FileTable, Sink
 from wiretone.sources.topics import Topic
-from wiretone.streaming.judges import Judge, TableJudge
 from wiretone.streaming.runs import StreamRun
+from wiretone.streaming.watchers import TableWatcher, Watcher
 
 Position = Literal["earliest", "latest"]
 
@@ -29,6 +29,8 @@ Position = Literal["earliest", "latest"]
 ARRIVAL_SKEW_SECONDS = 10
 # Decoding runs more often than the windows that wait for it.
 DECODINGS_PER_INTERVAL = 4
+# The status of archive rows that only say up to when the topic has been read.
+TICK = "tick"
 
 
 def monitor_traffic(
@@ -40,16 +42,16 @@ def monitor_traffic(
     alerts: Sink,
     starting: Position = "latest",
     rules: Sequence[Rule] = STANDARD_RULES,
-    judge_type: type[Judge] = TableJudge,
+    watcher_type: type[Watcher] = TableWatcher,
 ) -> None:
     """Fill the tables by subscriber and second party, and send every anomaly to `alerts` as well."""
     # A snapshot, so that editing the registry file cannot disturb a running job.
     subscribers = materialize(read_registry(run.spark, registry_path), "registry")
     with run:
-        traffic = user_traffic(_archived_packets(run, topic, archive, starting), subscribers)
-        traffic = run.watermarked(traffic, "arrival_time", ARRIVAL_SKEW_SECONDS)
-        judge = judge_type(run, rules, [tables.traffic_anomalies, alerts])
-        _fill_tables(run, traffic, rollups.destination_windows(traffic, "arrival_time"), tables, judge)
+        packets, ticks = _archive_topic(run, topic, archive, starting)
+        traffic = run.watermarked(user_traffic(packets, subscribers), "arrival_time", ARRIVAL_SKEW_SECONDS, ticks)
+        watcher = watcher_type(run, rules, [tables.traffic_anomalies, alerts])
+        _fill_tables(run, traffic, rollups.destination_windows(traffic, "arrival_time"), tables, watcher)
 
 
 def monitor_mac_traffic(
@@ -59,7 +61,7 @@ def monitor_mac_traffic(
     tables: TrafficTables,
     min_score: float = HighTraffic.min_score,
     starting: Position = "earliest",
-    judge_type: type[Judge] = TableJudge,
+    watcher_type: type[Watcher] = TableWatcher,
 ) -> None:
     """Fill the tables by hardware address, which needs no registry, and flag minutes by their z-score.
 
@@ -67,12 +69,12 @@ def monitor_mac_traffic(
     statistics are per minute here, and do not overlap.
     """
     with run:
-        packets = valid_packets(_archived_packets(run, topic, archive, starting))
-        traffic = packets.withColumnsRenamed({"source_mac": "subscriber", "dest_mac": "second_party"})
-        traffic = run.watermarked(traffic, "arrival_time", ARRIVAL_SKEW_SECONDS)
+        packets, ticks = _archive_topic(run, topic, archive, starting)
+        traffic = valid_packets(packets).withColumnsRenamed({"source_mac": "subscriber", "dest_mac": "second_party"})
+        traffic = run.watermarked(traffic, "arrival_time", ARRIVAL_SKEW_SECONDS, ticks)
         destinations = rollups.panes(traffic, ["second_party"], rollups.WINDOW_SECONDS, "arrival_time")
-        judge = judge_type(run, [HighTraffic(min_score)], [tables.traffic_anomalies])
-        _fill_tables(run, traffic, rollups.with_bounds(destinations), tables, judge)
+        watcher = watcher_type(run, [HighTraffic(min_score)], [tables.traffic_anomalies])
+        _fill_tables(run, traffic, rollups.with_bounds(destinations), tables, watcher)
 
 
 def read_archive(spark: SparkSession, archive: str) -> DataFrame:
@@ -81,36 +83,43 @@ def read_archive(spark: SparkSession, archive: str) -> DataFrame:
     return well_formed(rows.fillna(WELL_FORMED, "status"))
 
 
-def _archived_packets(run: StreamRun, topic: Topic, archive: str, starting: Position) -> DataFrame:
-    """Start decoding, and return the stream of packets.
+def _archive_topic(
+    run: StreamRun, topic: Topic, archive: str, starting: Position
+) -> tuple[DataFrame, DataFrame | None]:
+    """Start decoding, and return the archive's streams of packets and, for a live topic, of ticks.
 
-    Malformed messages are counted in the log and stay in the archive, each with its payload and the reason.
+    Malformed messages are counted in the log and stay in the archive, each with its payload and the reason. A tick in
+    every batch lets windows close while the network is silent; travelling with the packets, it cannot overtake them.
     """
     if starting not in get_args(Position):
         raise ValueError(f"A job starts at the earliest or the latest message, not at {starting!r}")
     since = run.first_started() if starting == "latest" else None
-    malformed = F.count_if(F.col("status") != WELL_FORMED).alias("malformed_messages")
-    decoded = decode_messages(topic.read(run.spark, since))
-    observed = decoded.observe("decoded", F.count("*").alias("messages"), malformed)
-    writer = observed.writeStream.format("parquet").option("path", str(archive))
+    counts = F.count("*").alias("messages"), F.count_if(F.col("status") != WELL_FORMED).alias("malformed_messages")
+    rows = decode_messages(topic.read(run.spark, since)).observe("decoded", *counts)
+    if topic.is_live():
+        pulse = run.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+        tick = pulse.select(F.current_timestamp().alias("arrival_time"), F.lit(TICK).alias("status"))
+        rows = rows.unionByName(tick, allowMissingColumns=True)
+    writer = rows.writeStream.format("parquet").option("path", str(archive))
     run.start("decode", writer, run.interval_seconds / DECODINGS_PER_INTERVAL)
     run.finish_stage()
-    return well_formed(run.spark.readStream.schema(DECODED_MESSAGES).parquet(str(archive)))
+    archived = run.spark.readStream.schema(DECODED_MESSAGES).parquet(str(archive))
+    return well_formed(archived), archived.where(F.col("status") == TICK) if topic.is_live() else None
 
 
 def _fill_tables(
-    run: StreamRun, traffic: DataFrame, destinations: DataFrame, tables: TrafficTables, judge: Judge
+    run: StreamRun, traffic: DataFrame, destinations: DataFrame, tables: TrafficTables, watcher: Watcher
 ) -> None:
     def store_minutes(minutes: DataFrame, batch: Batch) -> None:
         run_together(
             run.spark,
             lambda: tables.subscriber_stats.append(minutes, batch),
-            lambda: judge.judge(minutes, batch),
+            lambda: watcher.inspect(minutes, batch),
         )
 
     for table in tables:
         if isinstance(table, FileTable):
             table.create()
     minutes = rollups.subscriber_windows(traffic, "arrival_time")
-    run.each_staged_batch("subscribers", judge.prepare(rollups.as_stored_stats(minutes)), store_minutes)
+    run.each_staged_batch("subscribers", watcher.prepare(rollups.as_stored_stats(minutes)), store_minutes)
     run.append_to("destinations", rollups.as_stored_stats(destinations), tables.global_stats)

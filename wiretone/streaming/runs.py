@@ -17,6 +17,7 @@ from wiretone.sources.tables import Batch, Sink
 
 log = logging.getLogger(__name__)
 
+SAVE_INTERVAL_SECONDS = 60
 END_OF_TIME = datetime(9999, 1, 1, tzinfo=UTC)
 
 
@@ -34,10 +35,16 @@ class Mode(StrEnum):
 class StreamRun:
     """Jobs start their queries inside `with run:`. Leaving the block waits for them, and stops all if one fails."""
 
-    def __init__(self, spark: SparkSession, checkpoint: str, mode: Mode = Mode.FOLLOW, interval_seconds: float = 60):
+    def __init__(
+        self,
+        spark: SparkSession,
+        checkpoint: str,
+        mode: Mode = Mode.FOLLOW,
+        interval_seconds: float = SAVE_INTERVAL_SECONDS,
+    ):
         self.spark = spark
         self.checkpoint = str(checkpoint).rstrip("/")
-        self.mode = mode
+        self.mode = Mode(mode)
         self.interval_seconds = interval_seconds
         # What the queries observed during this run, added up over their batches.
         self.counts: Counter[str] = Counter()
@@ -65,23 +72,22 @@ class StreamRun:
             folder.publish_text("first-started", datetime.now(UTC).isoformat())
         return datetime.fromisoformat(folder.read_text("first-started"))
 
-    def watermarked(self, rows: DataFrame, time: str, delay_seconds: int) -> DataFrame:
-        """`rows` with a watermark that jumps to the end of time when the run finishes the input.
+    def watermarked(self, rows: DataFrame, time: str, delay_seconds: int, ticks: DataFrame | None = None) -> DataFrame:
+        """`rows` with a watermark that also follows `ticks`, and jumps to the end of time when the input is finished.
 
-        Spark closes a window only on seeing a later row, so the last ones would stay open forever. A marker from a
-        second, otherwise empty source supplies that row and is dropped right after the watermark has seen it. Apply
-        filters before this call: Catalyst would push later ones down to the marker.
+        Spark closes a window only on seeing a later row, so the last ones would stay open forever. Ticks, and a marker
+        from an otherwise empty source, supply such rows and are dropped right after the watermark has seen them.
+        Apply filters before this call: Catalyst would push later ones down and drop them too early.
         """
-        markers = Folder(self.spark, f"{self.checkpoint}/end-of-input")
-        end = self.spark.readStream.text(markers.create()).select(F.lit(END_OF_TIME).alias(time))
-        if self.mode is Mode.FINISH and not markers.exists("marker"):
-            markers.publish_text("marker", "end\n")
-        elif self.mode is not Mode.FINISH and markers.exists("marker"):
-            raise ValueError(f"The input of {self.checkpoint} was finished, so any further row would count as late")
-        # The marker's other columns are null, and the saved state may not change its nullability when it arrives.
+        clock = self._end_marker().select(F.lit(END_OF_TIME).alias(time))
+        clock = clock if ticks is None else clock.union(ticks.select(time))
+        # The clock's other columns are null, and the saved state may not change its nullability when one arrives.
         nullable = {f.name: F.when(F.col(time).isNotNull(), F.col(f.name)) for f in rows.schema if not f.nullable}
-        marked = rows.withColumns(nullable).unionByName(end, allowMissingColumns=True)
-        return marked.withWatermark(time, f"{delay_seconds} seconds").where(F.col(time) < END_OF_TIME)
+        kept = rows.withColumns({**nullable, "_kept_before": F.lit(END_OF_TIME)})
+        merged = kept.unionByName(clock.withColumn("_kept_before", F.col(time)), allowMissingColumns=True)
+        # Only a condition on the watermark's own column is certain to stay behind the watermark.
+        is_row = F.col(time) < F.col("_kept_before")
+        return merged.withWatermark(time, f"{delay_seconds} seconds").where(is_row).drop("_kept_before")
 
     def start(self, name: str, writer: DataStreamWriter, interval_seconds: float | None = None) -> None:
         """Start a query with its own checkpoint under `name`."""
@@ -132,6 +138,15 @@ class StreamRun:
         if self.mode is not Mode.FOLLOW:
             self._wait()
 
+    def _end_marker(self) -> DataFrame:
+        """A stream that gets its only row when a run finishes the input."""
+        markers = Folder(self.spark, f"{self.checkpoint}/end-of-input")
+        if self.mode is Mode.FINISH and not markers.exists("marker"):
+            markers.publish_text("marker", "end\n")
+        elif self.mode is not Mode.FINISH and markers.exists("marker"):
+            raise ValueError(f"The input of {self.checkpoint} was finished, so any further row would count as late")
+        return self.spark.readStream.text(markers.create())
+
     def _wait(self) -> None:
         waiting = list(self._last_batches)
         while waiting:

@@ -1,8 +1,8 @@
-"""Two ways to remember each connection's recent samples while judging a stream. They raise the same anomalies.
+"""Two ways to remember each connection's recent samples while watching a stream. They raise the same anomalies.
 
-`TableJudge` stays in the JVM and is by far the cheaper per sample, but scans the histories of all connections in every
-batch. `KeyedStateJudge` touches only those of the batch, at the price of a Python call for each. It wins once the
-connections ever seen outnumber those of a batch about a thousand times. A checkpoint keeps the way it started with.
+`TableWatcher` stays in the JVM and is by far the cheaper per sample, but scans all connections' histories in every
+batch. `KeyedStateWatcher` touches only those of the batch, at the price of a Python call of some milliseconds for each,
+so it pays when a batch has only a tiny share of all connections. A checkpoint keeps the way it started with.
 """
 
 from abc import ABC, abstractmethod
@@ -28,8 +28,8 @@ HISTORIES = struct(subscriber=TEXT, second_party=TEXT, history=T.ArrayType(struc
 _SIZES = struct(history=T.ArrayType(LONG))
 
 
-class Judge(ABC):
-    """Judges samples, which come in the order of `record_timestamp`, and sends the anomalies to all of `sinks`."""
+class Watcher(ABC):
+    """Inspects samples, which come in the order of `record_timestamp`, and sends the anomalies to all of `sinks`."""
 
     def __init__(self, run: StreamRun, rules: Sequence[Rule], sinks: Sequence[Sink]):
         self.run = run
@@ -37,12 +37,12 @@ class Judge(ABC):
         self.sinks = sinks
 
     def prepare(self, samples: DataFrame) -> DataFrame:
-        """The stream of samples, with whatever `judge` needs on top of their own columns."""
+        """The stream of samples, with whatever `inspect` needs on top of their own columns."""
         return samples
 
     @abstractmethod
-    def judge(self, samples: DataFrame, batch: Batch) -> None:
-        """Judge one batch of the prepared stream. Each sample then joins its history, anomalous or not."""
+    def inspect(self, samples: DataFrame, batch: Batch) -> None:
+        """Apply the rules to one batch of the prepared stream. Each sample then joins its history, anomalous or not."""
 
     def _raise_anomalies(self, baselines: DataFrame, batch: Batch) -> None:
         found = as_stored_anomalies(apply_rules(baselines, "record_timestamp", self.rules), "record_timestamp")
@@ -50,10 +50,10 @@ class Judge(ABC):
             run_together(self.run.spark, *(partial(sink.append, found, batch) for sink in self.sinks))
 
 
-class TableJudge(Judge):
+class TableWatcher(Watcher):
     """Keeps the histories in a table beside the checkpoint, and runs the batch operators on every micro-batch."""
 
-    def judge(self, samples: DataFrame, batch: Batch) -> None:
+    def inspect(self, samples: DataFrame, batch: Batch) -> None:
         table = KeyedTable(self.run.spark, f"{self.run.checkpoint}/histories", HISTORIES, CONNECTION)
         if table.has_applied(batch):
             return
@@ -61,13 +61,13 @@ class TableJudge(Judge):
         known = earlier.unionByName(samples.withColumn("is_new", F.lit(True)).select(earlier.columns))
         self._raise_anomalies(rolling_baseline(known, "record_timestamp").where("is_new"), batch)
 
-        # The table changes last, so a batch that fails halfway is judged again against the same histories.
+        # The table changes last, so a batch that fails halfway is inspected again against the same histories.
         newest = top_per_key(known, CONNECTION, [F.desc("record_timestamp")], HISTORY_SIZE)
         history = F.collect_list(F.struct("record_timestamp", "bytes")).alias("history")
         table.upsert(newest.groupBy(*CONNECTION).agg(history), batch)
 
 
-class KeyedStateJudge(Judge):
+class KeyedStateWatcher(Watcher):
     """Keeps the histories in Spark's own state store, which has to be RocksDB."""
 
     def prepare(self, samples: DataFrame) -> DataFrame:
@@ -78,7 +78,7 @@ class KeyedStateJudge(Judge):
         extended = by_connection.transformWithState(_RecentSizes(), struct(numeric.schema, _SIZES), "append", "none")
         return extended.withColumns({name: F.timestamp_micros(name) for name in times})
 
-    def judge(self, samples: DataFrame, batch: Batch) -> None:
+    def inspect(self, samples: DataFrame, batch: Batch) -> None:
         self._raise_anomalies(baseline_from_history(samples), batch)
 
 
