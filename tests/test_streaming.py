@@ -276,6 +276,10 @@ def test_slices_follow_the_order_and_keep_ties_together(spark):
     assert [number for _, number in numbered] == [1, 1, 1, 1, 1, 2, 2, 2, 3, 3, 3, 3]
 
 
+def test_a_folder_topic_can_be_read_before_anything_is_published(spark, tmp_path):
+    assert topics.open_topic(str(tmp_path / "new")).read(spark).columns == schemas.PACKET_MESSAGES.names
+
+
 def test_kafka_records_become_messages_in_the_order_of_their_offsets(spark):
     schema = schemas.struct(value=schemas.BINARY, partition=schemas.INT, offset=schemas.LONG, timestamp=schemas.TIME)
     rows = [{"value": "é".encode(), "partition": p, "offset": o, "timestamp": at(0)} for p, o in ((1, 2**40), (0, 0))]

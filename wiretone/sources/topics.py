@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from wiretone.schemas import PACKET_MESSAGES
+from wiretone.sources.files import Folder
 
 
 class Topic(Protocol):
@@ -66,7 +67,8 @@ class LineFolder:
     path: str
 
     def read(self, spark: SparkSession, since: datetime | None = None) -> DataFrame:
-        lines = _written_since(spark.readStream.text(self.path, lineSep="\n"), since)
+        # A consumer may well start before the producer has made the folder.
+        lines = _written_since(spark.readStream.text(Folder(spark, self.path).create(), lineSep="\n"), since)
         return lines.select(
             F.xxhash64("_metadata.file_path", "value").alias("message_id"),
             F.current_timestamp().alias("arrival_time"),
