@@ -207,6 +207,7 @@ def test_similar_clips_over_several_levels_when_a_third_are_copies(spark, monkey
     chance = np.random.default_rng(1)
     matrix = chance.normal(size=(2_400, 5)) @ chance.normal(size=(5, 128))
     matrix[::3] = matrix[0]
+    matrix[::6] *= chance.uniform(1, 9, size=(400, 1))
     assert neighbour_recall(sound_corpus(spark, matrix)) >= 0.9
 
 

@@ -1,11 +1,13 @@
 """Approximate nearest neighbours, by cosine similarity, for every row of a table.
 
-Crowded cells are split by k-means, level by level. A vector lives in one cell and also visits a few nearby ones, and
-is compared with only the residents of those, so the work grows little faster than the number of rows.
+Every vector has two roles. As a *resident* it lies in one cell; as a *searcher* it visits that cell and a few nearby
+ones, and is compared with only their residents. Crowded cells are split by k-means, level by level, so the work grows
+little faster than the number of rows.
 """
 
 import math
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -25,9 +27,11 @@ CELL_SIZE = 256
 CROWDED_SIZE = 16 * CELL_SIZE
 MAX_CHILDREN = 512
 MAX_LEVELS = 4
-# How many of a split cell's children a vector goes on to: as a resident of that cell, and as a visitor.
-RESIDENT_PROBES = 8
-VISITOR_PROBES = 3
+# How many of a split cell's children a searcher goes on to: from its home cell, and from one that it only visits.
+HOME_PROBES = 8
+AWAY_PROBES = 3
+# Unit vectors that agree in steps of this size point the same way, for the purpose of being someone's neighbour.
+DIRECTION_STEP = 1e-5
 
 
 def nearest_neighbours(points: DataFrame, dim: int, k: int) -> DataFrame:
@@ -54,23 +58,25 @@ def nearest_neighbours(points: DataFrame, dim: int, k: int) -> DataFrame:
 
 
 def _first_cell(points: DataFrame, dim: int, list_length: int) -> DataFrame:
-    """All points in one cell, marked by whether each `resides` there and whether it `searches`.
+    """All residents and searchers in one cell, where even a huge group of copies takes up little room.
 
-    Equal vectors have the same neighbours, so one of them searches for all. A list can only ever show those of them
-    with the smallest ids, so the others need no cell, however many copies there are.
+    Equal vectors have the same neighbours, so one of them searches for all. And of the vectors that point the same
+    way, no more need to be residents than fit in one list.
     """
+    schema = struct(id=points.schema["id"].dataType, vector=BINARY, fingerprint=TEXT, direction=BINARY)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.set_column(1, "vector", matrices.pack(batch["vector"], dim))
-
-    packed = points.mapInArrow(pack, struct(id=points.schema["id"].dataType, vector=BINARY, fingerprint=TEXT))
-    return top_per_key(packed, ["fingerprint"], ["id"], list_length).select(
-        *packed.columns,
-        F.lit(0).cast("long").alias("cell"),
-        (F.col("rank") == 1).alias("searches"),
-        F.lit(True).alias("resides"),
-    )
+            steps = np.rint(matrices.unit_matrix(batch["vector"], dim) / DIRECTION_STEP).astype(np.int32)
+            directions = [blake2b(row.tobytes(), digest_size=16).digest() for row in steps]
+            columns = [batch["id"], matrices.pack(batch["vector"], dim), batch["fingerprint"], directions]
+            yield pa.record_batch(columns, schema.names)
+
+    packed = materialize(points.mapInArrow(pack, schema), "packed-vectors")
+    residents = top_per_key(packed, ["direction"], ["id"], list_length).withColumn("resides", F.lit(True))
+    searchers = top_per_key(packed, ["fingerprint"], ["id"], 1).withColumn("resides", F.lit(False))
+    start = F.lit(0).cast("long").alias("cell"), F.lit(True).alias("at_home")
+    return residents.union(searchers).select(*points.columns, "resides", *start)
 
 
 def _split_cells(rows: DataFrame, crowded: DataFrame, dim: int, min_residents: int) -> DataFrame:
@@ -90,17 +96,18 @@ def _split_cells(rows: DataFrame, crowded: DataFrame, dim: int, min_residents: i
 
     def descend(movers: pa.Table, children: pa.Table) -> pa.Table:
         children = children.sort_by("id")
-        resides, searches = movers["resides"].to_numpy(), movers["searches"].to_numpy()
+        resides, at_home = movers["resides"].to_numpy(), movers["at_home"].to_numpy()
         row, child, place = matrices.cells_to_probe(
             matrices.unit_matrix(movers["vector"], dim),
             matrices.to_matrix(children["centre"], dim),
             children["sampled"].to_numpy(),
-            np.where(resides, RESIDENT_PROBES, VISITOR_PROBES),
+            np.where(at_home, HOME_PROBES, AWAY_PROBES),
             min_residents,
         )
-        moved = movers.select(["id", "vector", "fingerprint", "cell", "searches"]).take(row)
-        moved = moved.append_column("resides", pa.array(resides[row] & (place == 0)))
-        return moved.append_column("child", pa.array(child)).filter(searches[row] | (place == 0))
+        goes = (place == 0) | ~resides[row]
+        moved = movers.select(["id", "vector", "fingerprint", "resides", "cell"]).take(row[goes])
+        moved = moved.append_column("at_home", pa.array((at_home[row] & (place == 0))[goes]))
+        return moved.append_column("child", pa.array(child[goes]))
 
     sized = lookup(rows, crowded, ["cell"], spread_by=["id"])
     movers = sized.where(F.col("count").isNotNull())
@@ -126,4 +133,4 @@ def _best_in_cells(rows: DataFrame, dim: int, count: int) -> DataFrame:
 
     match = struct(negated_similarity=DOUBLE, id=rows.schema["id"].dataType)
     schema = struct(fingerprint=TEXT, nearest=ArrayType(match))
-    return compare_within_cells(rows.where("searches"), rows.where("resides"), compare, schema)
+    return compare_within_cells(rows.where(~F.col("resides")), rows.where("resides"), compare, schema)

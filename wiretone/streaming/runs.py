@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from datetime import UTC, datetime
 from enum import StrEnum
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -49,8 +50,11 @@ class StreamRun:
         # What the queries observed during this run, added up over their batches.
         self.counts: Counter[str] = Counter()
         self._last_batches: dict[StreamingQuery, int] = {}
+        self._is_stopped = False
 
     def __enter__(self) -> "StreamRun":
+        if self._is_stopped:
+            raise ValueError("This run is over; resume with a new one on the same checkpoint")
         return self
 
     def __exit__(self, error_type: type | None, *_: object) -> None:
@@ -62,6 +66,7 @@ class StreamRun:
 
     def stop(self) -> None:
         """Stop every query of this run. Another thread may call this to end a run that follows its input."""
+        self._is_stopped = True
         for query in list(self._last_batches):
             query.stop()
 
@@ -149,11 +154,16 @@ class StreamRun:
 
     def _wait(self) -> None:
         waiting = list(self._last_batches)
-        while waiting:
-            for query in list(waiting):
-                if query.awaitTermination(1):
-                    waiting.remove(query)
-                self._note_progress(query)
+        try:
+            while waiting and not self._is_stopped:
+                for query in list(waiting):
+                    if query.awaitTermination(1):
+                        waiting.remove(query)
+                    self._note_progress(query)
+        except StreamingQueryException:
+            # A batch that `stop` cuts short reports a failure, but the next run simply repeats it.
+            if not self._is_stopped:
+                raise
 
     def _note_progress(self, query: StreamingQuery) -> None:
         for progress in query.recentProgress:
