@@ -49,11 +49,7 @@ def test_a_talker_of_exactly_one_percent_is_found_in_a_crowd(spark):
     assert estimates.heavy_talkers(packets(spark, [packet(0, source_ip=""), packet(0, source_ip=None)])).isEmpty()
 
 
-def routes_by_hand(links: list[tuple], origins: list[str]) -> dict:
-    near = defaultdict(list)
-    for a, b in links:
-        near[a].append(b)
-        near[b].append(a)
+def routes_by_hand(near: dict[str, list[str]], origins: list[str]) -> dict:
     routes = {origin: (0, origin) for origin in sorted(origins)}
     queue = list(routes)
     for node in queue:
@@ -66,26 +62,30 @@ def routes_by_hand(links: list[tuple], origins: list[str]) -> dict:
 
 def check_graph(spark, chain_length: int):
     chance = random.Random(chain_length)
-    names = [f"{chance.choice('aZé🛰Ａ')}{n}" for n in chance.sample(range(10_000), chain_length + 150)]
+    names = [f"{chance.choice('aZé🛰Ａ')}{n}" for n in chance.sample(range(10**6), chain_length + 150)]
     chain, hub, rest = names[:chain_length], names[-150:-90], names[-90:]
     links = [*zip(chain, chain[1:]), *((hub[0], spoke) for spoke in hub[1:])]
     links += [chance.sample(rest, 2) for _ in range(60)]
     origins = [chain[0], hub[5], hub[6], *rest[:9], "alone"]
     rows = frame(spark, schemas.struct(a=schemas.TEXT, b=schemas.TEXT), [{"a": a, "b": b} for a, b in links])
 
-    roots = {}
+    near, roots = defaultdict(list), {}
+    for a, b in links:
+        near[a].append(b)
+        near[b].append(a)
     for name in sorted(names):
-        roots |= {} if name in roots else dict.fromkeys(routes_by_hand(links, [name]), name)
+        if name not in roots:
+            roots |= dict.fromkeys(routes_by_hand(near, [name]), name)
     expected = [(node, root) for node, root in sorted(roots.items()) if node != root]
     assert values(graphs.connected_components(rows), "node", "root") == expected
 
     sources = frame(spark, schemas.struct(node=schemas.TEXT), [{"node": name} for name in origins])
     found = {node: (hops, origin) for node, hops, origin in graphs.nearest_origins(rows, sources).collect()}
-    assert found == routes_by_hand(links, origins)
+    assert found == routes_by_hand(near, origins)
 
 
 def test_graphs_with_a_very_long_chain(spark):
-    check_graph(spark, chain_length=3_000)
+    check_graph(spark, chain_length=120_000)
 
 
 @pytest.mark.usefixtures("as_if_huge")

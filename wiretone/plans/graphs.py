@@ -6,6 +6,7 @@ the lineage stays short and a lost executor costs at most one pass.
 """
 
 import heapq
+import math
 from collections import defaultdict
 from collections.abc import Iterator
 from itertools import count
@@ -21,6 +22,8 @@ from wiretone.plans.workspace import materialize
 
 # The most links that a task holds in memory at once.
 CHUNK_LINKS = 500_000
+# What is still open after this many hops is long chains, which go faster in few full chunks than in many small ones.
+USUAL_HOPS = 4
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -87,7 +90,11 @@ def nearest_origins(links: DataFrame, origins: DataFrame) -> DataFrame:
         offered = F.col("to_source").withField("hops", F.col("to_source.hops") + 1)
         if arcs.where(offered.isNotNull() & (unreached | (offered < F.col("to_target")))).isEmpty():
             return best
-        open_arcs = arcs.select("source", "target", "to_source.hops", "to_source.origin").hint("rebalance", "source")
+        open_arcs = arcs.select("source", "target", "to_source.hops", "to_source.origin")
+        if settled_hops < USUAL_HOPS:
+            open_arcs = open_arcs.hint("rebalance", "source")
+        else:
+            open_arcs = open_arcs.repartition(math.ceil(open_arcs.count() / CHUNK_LINKS), "source", "target")
         found = open_arcs.mapInArrow(_explore, best.schema)
         shortest = best.union(found).groupBy("node").agg(F.min(route).alias("route"))
         best = materialize(shortest.select("node", "route.*"), "distances")
