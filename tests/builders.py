@@ -145,3 +145,9 @@ def uploads(spark: SparkSession, rows: list[bytes | dict]) -> DataFrame:
         for number, row in enumerate(rows)
     ]
     return frame(spark, schemas.AUDIO_CLIPS, filled)
+
+
+def sound_corpus(spark: SparkSession, matrix: np.ndarray) -> DataFrame:
+    """A corpus with one document per row of sound vectors."""
+    rows = [{"doc_id": f"d{n:05}", "audio_embedding": list(vector)} for n, vector in enumerate(matrix)]
+    return frame(spark, schemas.AUDIO_CORPUS, rows)

@@ -7,9 +7,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import at, frame, packet, packets, records, registry, stat, stats, values
+from tests.brute_force import unit_vectors
+from tests.builders import at, frame, packet, packets, records, registry, sound_corpus, stat, stats, values
 from tests.comparison import assert_same_rows, run_duckdb
-from tests.test_search import sound_corpus, unit_vectors
 from wiretone import schemas
 from wiretone.operators import clusters, estimates, network, protocols
 from wiretone.operators.forecasts import forecast_bytes

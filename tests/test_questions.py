@@ -163,6 +163,15 @@ def test_shared_runs_answer_like_running_each_statement_alone(spark):
     assert statuses == ["failed", "failed", "needs_approval", "rejected", "answered"]
 
 
+def test_a_question_on_which_the_model_fails_says_so(spark):
+    def model(texts, sampling):
+        raise TimeoutError("overloaded")
+
+    tables = {"subscriber_stats": stats(spark, [])}
+    answers = jobs.answer_questions(replies(spark, [None]), tables, lambda: model, at(0))
+    assert values(answers, "status", "reason", "answer") == [("no_completion", "TimeoutError: overloaded", None)]
+
+
 def test_most_logged_questions_are_answered(spark, data_dir):
     answers = records(queries.answer_questions_job(spark, data_dir))
     assert len(answers) == load_table(spark, data_dir, "sql_questions").count()

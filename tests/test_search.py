@@ -6,9 +6,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import frame, plan_of, records, tone, values, wave_file
+from tests.brute_force import cosine, sound_vector_by_definition, unit_vectors
+from tests.builders import frame, plan_of, records, sound_corpus, tone, values, wave_file
 from tests.comparison import assert_same_rows, run_duckdb
-from tests.test_audio import cosine, sound_vector_by_definition
 from wiretone import schemas
 from wiretone.functions import vectors
 from wiretone.jobs import searches, vector_index
@@ -27,12 +27,6 @@ def padded(*start: float, dim: int = 384) -> list[float]:
     return [*start, *[0.0] * (dim - len(start))]
 
 
-def unit_vectors(rows, id_column: str, column: str, dim: int) -> dict:
-    found = {row[id_column]: np.array(row[column] or [], dtype=float) for row in records(rows, id_column)}
-    usable = {key: v for key, v in found.items() if len(v) == dim and np.isfinite(v).all() and v.any()}
-    return {key: vector / np.linalg.norm(vector) for key, vector in usable.items()}
-
-
 def ranked_lists(rows, key: str, other: str, score: str) -> dict:
     lists = defaultdict(list)
     for row in records(rows, key, "rank"):
@@ -196,11 +190,6 @@ def test_similar_clips_find_most_true_neighbours(spark, large_data_dir, monkeypa
     assert neighbour_recall(load_table(spark, large_data_dir, "audio_corpus")) >= 0.9
 
 
-def sound_corpus(spark, matrix):
-    rows = [{"doc_id": f"d{n:05}", "audio_embedding": list(vector)} for n, vector in enumerate(matrix)]
-    return frame(spark, schemas.AUDIO_CORPUS, rows)
-
-
 def test_similar_clips_over_several_levels_when_a_third_are_copies(spark, monkeypatch):
     for name, value in (("CELL_SIZE", 20), ("CROWDED_SIZE", 60), ("MAX_CHILDREN", 12)):
         monkeypatch.setattr(neighbours, name, value)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import START, at, frame, message, messages, packet, packets, records, registry, stat, stats, values
 from tests.comparison import assert_same_rows, run_duckdb
-from tests.test_queries_against_sql import RESTATEMENTS
+from tests.restatements import RESTATEMENTS
 from wiretone import schemas
 from wiretone.jobs.alerts import AlertFeed
 from wiretone.operators import attribution, filters, rollups

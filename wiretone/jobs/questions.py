@@ -62,11 +62,7 @@ def answer_questions(
     narrower test of `approved`; its `status` is then 'answered' or 'failed'. One that passes only the screen
     'needs_approval' by a person. The other statuses are those of `triage_questions`.
     """
-    generated = generate_completions(questions, load_model).select("question_id", F.col("completion").alias("reply"))
-    replied = questions.join(generated, "question_id", "left")
-    replied = replied.withColumn("completion", F.coalesce("completion", "reply"))
-    triaged = materialize(triage_questions(replied, whole_words=True), "triaged-questions")
-
+    triaged = materialize(triage_questions(_with_replies(questions, load_model), whole_words=True), "triaged-questions")
     distinct = triaged.where(F.col("status") == ACCEPTED).select("sql_text").distinct()
     shaped = with_shapes(approved(distinct, tables), as_of, row_cap)
     shaped = materialize(shaped.withColumn("shape_id", F.sha2(F.concat_ws(";", "shape", "sort_keys"), 256)), "shapes")
@@ -82,7 +78,7 @@ def answer_questions(
         "question_id",
         F.coalesce(outcome, "status").alias("status"),
         "sql_text",
-        F.coalesce("reason", "error").alias("reason"),
+        F.coalesce("reason", "model_error", "error").alias("reason"),
         "warnings",
         "explanation",
         "confidence",
@@ -91,6 +87,13 @@ def answer_questions(
     )
 
 
+def _with_replies(questions: DataFrame, load_model: Callable[[], LanguageModel]) -> DataFrame:
+    generated = generate_completions(questions, load_model)
+    replies = generated.select("question_id", F.col("completion").alias("reply"), F.col("error").alias("model_error"))
+    joined = questions.join(replies, "question_id", "left")
+    return joined.withColumn("completion", F.coalesce("completion", "reply")).drop("reply")
+
+
 def _run_shapes(shaped: DataFrame, tables: Mapping[str, DataFrame], row_cap: int) -> DataFrame:
     """Run every distinct shape as a Spark job of its own. Only the shapes' texts pass through this process."""
     spark = shaped.sparkSession

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from wiretone.functions.text import or_default, strip
 from wiretone.functions.times import utc_date
+from wiretone.schemas import SQL_QUESTIONS
 
 # Fenced code blocks, tagged as SQL or bare.
 SQL_FENCE = r"(?isU)```sql\s*\n(.*?)\n```"
@@ -68,7 +69,10 @@ def annotate_sql(statements: DataFrame) -> DataFrame:
 
 
 def triage_questions(questions: DataFrame, whole_words: bool = False) -> DataFrame:
-    """Each question's `status`: no_question, no_completion, rejected with a `reason`, or accepted with annotations."""
+    """Each question's `status`: no_question, no_completion, rejected with a `reason`, or accepted with annotations.
+
+    Columns that a question log does not have are passed through.
+    """
     status = (
         F.when(or_default("question", "") == "", "no_question")
         .when(F.col("completion").isNull(), "no_completion")
@@ -83,6 +87,7 @@ def triage_questions(questions: DataFrame, whole_words: bool = False) -> DataFra
         F.when(accepted | rejected, F.col("sql_text")).alias("sql_text"),
         F.when(rejected, F.concat(F.lit(REJECTED_TEXT), F.get("warnings", 0))).alias("reason"),
         *(F.when(accepted, F.col(name)).alias(name) for name in ("warnings", "explanation", "confidence")),
+        *questions.drop(*SQL_QUESTIONS.names).columns,
     )
 
 
