@@ -37,6 +37,15 @@ def test_from_sniffer_logs_to_the_dashboard(spark, data_dir, tmp_path, capsys):
     assert load_table(spark, tmp_path, "subscriber_stats").count() == 1
 
 
+def test_plain_history_stays_visible_once_a_job_writes_its_table(spark, data_dir, tmp_path):
+    shutil.copy(f"{data_dir}/subscriber_stats.parquet", tmp_path)
+    for _ in range(2):
+        run("compact", data=tmp_path, cut="2025-03-09")
+    before, after = (load_table(spark, folder, "subscriber_stats") for folder in (data_dir, tmp_path))
+    assert after.count() < before.count()
+    assert after.groupBy().sum("bytes").first() == before.groupBy().sum("bytes").first()
+
+
 def test_from_audio_files_to_search_hits(spark, data_dir, tmp_path, capsys):
     (tmp_path / "clips").mkdir()
     for hertz in (440, 3_000):

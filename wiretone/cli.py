@@ -18,7 +18,14 @@ from wiretone.operators.anomalies import HighTraffic
 from wiretone.operators.reports import dashboard
 from wiretone.session import build_session
 from wiretone.sources.audio_files import read_loose_files, read_upload_folder
-from wiretone.sources.datasets import TrafficTables, database_traffic_tables, load_table, load_traffic, traffic_tables
+from wiretone.sources.datasets import (
+    TrafficTables,
+    database_traffic_tables,
+    is_only_plain,
+    load_table,
+    load_traffic,
+    traffic_tables,
+)
 from wiretone.sources.files import Folder
 from wiretone.sources.registry import read_registry
 from wiretone.sources.tables import FileTable
@@ -36,9 +43,9 @@ OPTIONS = {
     "--data": {"required": True, "help": "the data folder that holds the tables"},
     "--topic": {"required": True, "type": open_topic, "help": "kafka://SERVERS/NAME, parquet:FOLDER or FOLDER"},
     "--checkpoint": {"required": True, "help": "where the job saves its progress"},
-    "--mode": {"type": Mode, "choices": list(Mode), "default": Mode.FOLLOW},
+    "--mode": {"type": Mode, "choices": list(Mode), "default": Mode.FOLLOW, "help": "how long the job runs"},
     "--interval": {"type": float, "default": SAVE_INTERVAL_SECONDS, "help": "seconds between batches when following"},
-    "--starting": {"choices": ["earliest", "latest"], "default": "latest"},
+    "--starting": {"choices": ["earliest", "latest"], "default": "latest", "help": "where a new checkpoint starts"},
     "--registry": {"required": True, "help": "the device registry: a JSON file, or a folder of them"},
     "--archive": {"required": True, "help": "the Parquet folder of decoded packets"},
     "--jdbc-url": {"help": "write the traffic tables to this database instead of the data folder"},
@@ -50,19 +57,23 @@ OPTIONS = {
         "help": "keep baselines in Spark's state store, which is faster if few connections are active at a time",
     },
     "--logs": {"required": True, "help": "the folder of sniffer logs"},
-    "--exclude-host": {"action": "append", "default": [], "metavar": "IP"},
-    "--min-score": {"type": float, "default": HighTraffic.min_score},
+    "--exclude-host": {"action": "append", "default": [], "metavar": "IP", "help": "may be given several times"},
+    "--min-score": {"type": float, "default": HighTraffic.min_score, "help": "the z-score above which to alert"},
     "--cut": {"required": True, "type": datetime.fromisoformat, "help": "an ISO time, by default in UTC"},
     "--as-of": {"type": datetime.fromisoformat, "help": "an ISO time, by default now"},
-    "--hours": {"type": float, "default": 24},
-    "--row-cap": {"type": int, "default": DEFAULT_ROW_CAP},
+    "--hours": {"type": float, "default": 24, "help": "how far to look back"},
+    "--row-cap": {"type": int, "default": DEFAULT_ROW_CAP, "help": "the most rows that a statement returns"},
     "--uploads": {"required": True, "help": "an upload folder, or any folder of audio files"},
-    "--speech-model": {"required": True, **_MODEL},
-    "--text-model": {"required": True, **_MODEL},
+    "--speech-model": {"required": True, "help": "loads the model that transcribes clips", **_MODEL},
+    "--text-model": {"required": True, "help": "loads the model that encodes transcripts", **_MODEL},
     "--query-model": {"help": "the corpus's text model; without it, words are looked up in the corpus", **_MODEL},
-    "--language-model": {"required": True, **_MODEL},
+    "--language-model": {"required": True, "help": "loads the model that writes SQL", **_MODEL},
     "--decoder": {"help": "a decoder for formats other than PCM WAVE", **_MODEL},
-    "--by": {"choices": ["vectors", "words", "samples", "words-and-samples"], "default": "vectors"},
+    "--by": {
+        "choices": ["vectors", "words", "samples", "words-and-samples"],
+        "default": "vectors",
+        "help": "which parts of the requests to search by",
+    },
     "--output": {"help": "write the result to this new Parquet folder instead of showing its first rows"},
     "statement": {"help": "a trusted SELECT"},
     "name": {"help": "a function of wiretone.queries, such as reports.top_destinations"},
@@ -114,8 +125,8 @@ def _backfill(spark: SparkSession, args: Arguments) -> None:
 
 def _compact(spark: SparkSession, args: Arguments) -> None:
     """Fold subscriber statistics before a cut into hours, and merge the small files of the other tables."""
-    compact_stats(spark, args.data, args.cut)
     tables = traffic_tables(spark, args.data)
+    compact_stats(spark, args.data, args.cut)
     for table in (tables.global_stats, tables.traffic_anomalies, AlertFeed(spark, f"{args.data}/alerts").lines):
         table.consolidate()
 
@@ -135,6 +146,8 @@ def _index_audio(spark: SparkSession, args: Arguments) -> DataFrame:
     """Add uploaded clips to the corpus, and count the corpus's outcomes."""
     read = read_upload_folder if Folder(spark, args.uploads).exists("manifest") else read_loose_files
     corpus = Corpus(spark, args.data)
+    if is_only_plain(spark, args.data, "audio_corpus"):
+        corpus.add(load_table(spark, args.data, "audio_corpus"))
     corpus.index(read(spark, args.uploads), args.speech_model, args.text_model, args.decoder)
     return corpus.outcomes().groupBy("status").count()
 

@@ -43,21 +43,22 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Cut the lineage by writing `rows` to the shared folder. Later plans then also know their true size."""
-    return _written(rows, scratch_folder(rows.sparkSession, purpose))
+    return written_to(rows, scratch_folder(rows.sparkSession, purpose))
 
 
 @contextmanager
 def staged(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
     """Like `materialize`, for the length of a block, after which the folder made for it is removed."""
     own_folder = scratch_folder(rows.sparkSession, purpose)
-    written = _written(rows, own_folder)
+    written = written_to(rows, own_folder)
     try:
         yield written
     finally:
         Folder(rows.sparkSession, own_folder).remove()
 
 
-def _written(rows: DataFrame, new_folder: str) -> DataFrame:
+def written_to(rows: DataFrame, new_folder: str) -> DataFrame:
+    """The same rows, read back from a folder that did not exist before."""
     rows.write.mode("errorifexists").parquet(new_folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(new_folder)
 

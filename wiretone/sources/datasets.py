@@ -6,6 +6,7 @@ from typing import Generic, NamedTuple, TypeVar
 from pyspark.sql import DataFrame, SparkSession
 
 from wiretone.schemas import STORED_CORPUS, TABLE_SCHEMAS
+from wiretone.sources.files import Folder
 from wiretone.sources.tables import FileTable, JdbcTable, Sink
 
 Table = TypeVar("Table", bound=Sink)
@@ -23,8 +24,15 @@ TRAFFIC_TABLE_NAMES = TrafficTables._fields
 
 
 def traffic_tables(spark: SparkSession, data_dir: str) -> TrafficTables[FileTable]:
-    """The traffic tables as Parquet under `data_dir`, partitioned by date."""
-    return TrafficTables(*(stored_table(spark, data_dir, name) for name in TRAFFIC_TABLE_NAMES))
+    """The traffic tables under `data_dir`, ready to be written to.
+
+    History that is there only as plain Parquet is copied in first, because the written table will take its place.
+    """
+    tables = TrafficTables(*(stored_table(spark, data_dir, name) for name in TRAFFIC_TABLE_NAMES))
+    for name, table in tables._asdict().items():
+        if is_only_plain(spark, data_dir, name):
+            table.append(load_table(spark, data_dir, name))
+    return tables
 
 
 def database_traffic_tables(options: Mapping[str, str]) -> TrafficTables[JdbcTable]:
@@ -38,6 +46,11 @@ def stored_table(spark: SparkSession, data_dir: str, name: str) -> FileTable:
     return FileTable(spark, f"{data_dir}/{name}", schema, "record_timestamp" if name in TRAFFIC_TABLE_NAMES else None)
 
 
+def is_only_plain(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether the table exists as `name.parquet` but no job has written it yet."""
+    return Folder(spark, data_dir).exists(f"{name}.parquet") and not stored_table(spark, data_dir, name).exists()
+
+
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the table `name` that a job wrote to `data_dir`, or else the plain Parquet `name.parquet` there."""
     stored = stored_table(spark, data_dir, name)

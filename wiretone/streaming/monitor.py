@@ -15,7 +15,7 @@ from wiretone.operators.anomalies import STANDARD_RULES, HighTraffic, Rule
 from wiretone.operators.attribution import user_traffic
 from wiretone.operators.filters import valid_packets
 from wiretone.operators.messages import DECODED_MESSAGES, WELL_FORMED, decode_messages, well_formed
-from wiretone.plans.workspace import materialize, run_together
+from wiretone.plans.workspace import run_together
 from wiretone.sources.datasets import TrafficTables
 from wiretone.sources.registry import read_registry
 from wiretone.sources.tables import Batch, FileTable, Sink
@@ -45,8 +45,7 @@ def monitor_traffic(
     watcher_type: type[Watcher] = TableWatcher,
 ) -> None:
     """Fill the tables by subscriber and second party, and send every anomaly to `alerts` as well."""
-    # A snapshot, so that editing the registry file cannot disturb a running job.
-    subscribers = materialize(read_registry(run.spark, registry_path), "registry")
+    subscribers = run.snapshot(read_registry(run.spark, registry_path))
     with run:
         packets, ticks = _archive_topic(run, topic, archive, starting)
         traffic = run.watermarked(user_traffic(packets, subscribers), "arrival_time", ARRIVAL_SKEW_SECONDS, ticks)

@@ -6,13 +6,14 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from enum import StrEnum
+from uuid import uuid4
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from wiretone.plans.workspace import is_single_machine, staged
+from wiretone.plans.workspace import is_single_machine, staged, written_to
 from wiretone.sources.files import Folder
 from wiretone.sources.tables import Batch, Sink
 
@@ -77,6 +78,10 @@ class StreamRun:
             folder.publish_text("first-started", datetime.now(UTC).isoformat())
         return datetime.fromisoformat(folder.read_text("first-started"))
 
+    def snapshot(self, rows: DataFrame) -> DataFrame:
+        """A copy of a static input for this run, so that edits to the original cannot disturb the job."""
+        return written_to(rows, f"{self.checkpoint}/snapshots/{uuid4().hex}")
+
     def watermarked(self, rows: DataFrame, time: str, delay_seconds: int, ticks: DataFrame | None = None) -> DataFrame:
         """`rows` with a watermark that also follows `ticks`, and jumps to the end of time when the input is finished.
 

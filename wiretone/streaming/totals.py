@@ -12,7 +12,7 @@ from wiretone.operators.attribution import attribute_first_match
 from wiretone.operators.messages import parse_packets
 from wiretone.operators.rollups import packet_bytes
 from wiretone.plans.lookups import lookup
-from wiretone.plans.workspace import materialize, run_together
+from wiretone.plans.workspace import run_together
 from wiretone.schemas import LONG, TEXT, TIME, struct
 from wiretone.sources.keyed_tables import KeyedTable
 from wiretone.sources.registry import read_registry
@@ -68,7 +68,7 @@ def stream_running_totals(
     run: StreamRun, topic: Topic, registry_path: str, subscriber_feed: Sink, protocol_feed: Sink
 ) -> None:
     """Emit, for every packet from the topic's start, the totals of its subscriber and protocol and of its protocol."""
-    subscribers = materialize(read_registry(run.spark, registry_path), "registry")
+    subscribers = run.snapshot(read_registry(run.spark, registry_path))
     tallies = (
         _Tally(run, totals.SUBSCRIBER_KEYS, totals.running_subscriber_totals, subscriber_feed),
         _Tally(run, totals.PROTOCOL_KEYS, totals.running_protocol_totals, protocol_feed),
