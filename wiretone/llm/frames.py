@@ -11,15 +11,29 @@ from wiretone.plans.workspace import staged
 
 # How many of the most frequent keys a lookup broadcasts. Any other key then has less than 1 / HOT_KEYS of the rows.
 HOT_KEYS = 10_000
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 SaveTable = Callable[[DataFrame, str], DataFrame]
 
 
 @contextmanager
 def scratch_tables() -> Iterator[SaveTable]:
-    """Give a function that writes rows to a new table in the shared folder. Its tables go when the block ends."""
+    """Give a function that writes rows to a new table in the shared folder. Its tables go when the block ends.
+
+    The shuffle files behind a table go as soon as it is written, so that a job of many steps does not pile them up.
+    """
+
+    def save(rows: DataFrame, purpose: str) -> DataFrame:
+        settings = rows.sparkSession.conf
+        before = settings.get(SHUFFLE_CLEANUP_SETTING)
+        settings.set(SHUFFLE_CLEANUP_SETTING, "true")
+        try:
+            return tables.enter_context(staged(rows, purpose))
+        finally:
+            settings.set(SHUFFLE_CLEANUP_SETTING, before)
+
     with ExitStack() as tables:
-        yield lambda rows, purpose: tables.enter_context(staged(rows, purpose))
+        yield save
 
 
 def unused_name(purpose: str) -> str:
