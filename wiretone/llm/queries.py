@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from wiretone.llm import bpe, decontamination, quality, secret_scan, sharding, simhash, url_filter, warc
 from wiretone.llm.frames import utf8
+from wiretone.llm.line_dedup import remove_repeated_lines
+from wiretone.llm.substring_dedup import remove_repeated_strings
 from wiretone.plans.workspace import scratch_folder
 
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
@@ -117,6 +119,23 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the runs of lines that occur earlier in the corpus, and which lines those were."""
+    cleaned = remove_repeated_lines(read_table(spark, data_dir, "documents"))
+    return cleaned.select("doc_id", "text", F.size("removed_lines").cast("long").alias("n_removed"), "removed_lines")
+
+
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in 400-byte strings that repeat, with a digest of what is left."""
+    return remove_repeated_strings(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        F.length(utf8("text")).cast("long").alias("n_bytes"),
+        (F.length(utf8("text")) - F.length("kept_bytes")).cast("long").alias("n_removed"),
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality measures and whether it is kept, with the line model fitted on the folder's labels."""
     docs = read_table(spark, data_dir, "documents")
