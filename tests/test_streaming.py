@@ -27,12 +27,13 @@ from wiretone.sources.registry import write_registry
 from wiretone.sources.tables import FileTable
 from wiretone.streaming import anomalies, monitor, totals
 from wiretone.streaming import packets as packet_jobs
+from wiretone.streaming.archive import read_archive
+from wiretone.streaming.histories import with_history
 from wiretone.streaming.publisher import publish_captures
 from wiretone.streaming.replay import Replay
 from wiretone.streaming.runs import Mode, StreamRun
-from wiretone.streaming.watchers import KeyedStateWatcher, TableWatcher
 
-REPLAYED = [query for query in RESTATEMENTS if "min_slices" in inspect.signature(query).parameters]
+REPLAYED = [query for query in RESTATEMENTS if "runs" in inspect.signature(query).parameters]
 
 
 def deliveries(tmp_path, *batches):
@@ -68,8 +69,7 @@ def rerun_on_failure(run, job):
         rerun_on_failure(StreamRun(run.spark, run.checkpoint, run.mode), job)
 
 
-@pytest.mark.parametrize("watcher_type", [TableWatcher, KeyedStateWatcher])
-def test_monitor_survives_restarts_and_a_crash_between_its_writes(spark, tmp_path, caplog, watcher_type):
+def test_monitor_survives_restarts_and_a_crash_between_its_writes(spark, tmp_path, caplog):
     rows = [packet(0), packet(70), packet(130), packet(140, event_time=None), packet(190, frame_len=700)]
     rows += [packet(200, protocol="eth:ethertype:arp"), packet(-9_000, lag=9_210, frame_len=800)]
     # The broken payload is made up for the test.
@@ -80,7 +80,7 @@ def test_monitor_survives_restarts_and_a_crash_between_its_writes(spark, tmp_pat
 
     def job(run):
         targets = tmp_path / "archive", fragile, alerts
-        monitor.monitor_traffic(run, source, devices, *targets, starting="earliest", watcher_type=watcher_type)
+        monitor.monitor_traffic(run, source, devices, *targets, starting="earliest")
 
     with caplog.at_level(logging.WARNING, "wiretone"):
         for run in deliveries(tmp_path, *split(topic, "message_id", 3, 5)):
@@ -95,7 +95,7 @@ def test_monitor_survives_restarts_and_a_crash_between_its_writes(spark, tmp_pat
     ]
     assert values(tables.traffic_anomalies.read(), "anomaly_type") == [("NEW_CONNECTION",), ("TRAFFIC_SPIKE",)]
     assert alerts.sink.lines.read().count() == 2
-    archived = monitor.read_archive(spark, tmp_path / "archive")
+    archived = read_archive(spark, tmp_path / "archive")
     assert_same_rows(archived, parse_packets(topic))
     sliding = rollups.destination_windows(attribution.user_traffic(archived, registry(spark)), "arrival_time")
     columns = schemas.GLOBAL_STATS.names
@@ -114,7 +114,7 @@ def test_a_following_monitor_starts_at_the_latest_message_without_a_registry(spa
             time.sleep(3)
             messages(spark, [message(packet(1)), message(packet(500))]).coalesce(1).write.mode("append").parquet(inbox)
             deadline = time.monotonic() + 120
-            while not (job.done() or tables.subscriber_stats.version().folders or time.monotonic() > deadline):
+            while not (job.done() or tables.subscriber_stats.files() or time.monotonic() > deadline):
                 time.sleep(0.2)
         finally:
             run.stop()
@@ -136,6 +136,62 @@ def test_on_a_live_topic_windows_close_by_the_wall_clock(spark, tmp_path, monkey
     assert 9 <= tables.global_stats.read().count() < 20
 
 
+def test_a_lagging_message_corrects_the_stored_windows(spark, tmp_path):
+    arrivals = 50, 130, 1_000, 55, 3, 1_001, 2_000, 56
+    topic, tables = messages(spark, [message(packet(seconds)) for seconds in arrivals]), traffic_tables(spark, tmp_path)
+    devices, source = write_registry(registry(spark), tmp_path / "registry"), topics.MessageFolder(f"{tmp_path}/inbox")
+    targets = tmp_path / "archive", tables, AlertFeed(spark, tmp_path / "alerts")
+    for run in deliveries(tmp_path, *split(topic, "message_id", 3, 7)):
+        monitor.monitor_traffic(run, source, devices, *targets, starting="earliest")
+        assert run.counts["rows_too_late"] == 0
+    minutes = spark.read.parquet(tables.subscriber_stats.path)
+    assert values(minutes, "record_timestamp", "bytes", "last_seen")[0] == (at(60), 400, at(56))
+    assert minutes.count() == 4
+    sliding = rollups.destination_windows(attribution.user_traffic(parse_packets(topic), registry(spark)), "arrival_time")
+    columns = schemas.GLOBAL_STATS.names
+    assert_same_rows(tables.global_stats.read().select(columns), rollups.as_stored_stats(sliding).select(columns))
+
+
+def test_a_backlog_of_unordered_files_is_counted_in_bounded_batches(spark, tmp_path):
+    inbox, tables = str(tmp_path / "inbox"), traffic_tables(spark, tmp_path)
+    for seconds in (900, 0, 400):
+        messages(spark, [message(packet(seconds))]).coalesce(1).write.mode("append").parquet(inbox)
+    run = StreamRun(spark, tmp_path / "checkpoint", Mode.FINISH, batch_bytes=1)
+    monitor.monitor_mac_traffic(run, topics.MessageFolder(inbox), tmp_path / "archive", tables)
+    assert len(list(tmp_path.glob("archive/load=*"))) == 3
+    assert values(tables.global_stats.read(), "record_timestamp", "bytes") == [(at(end), 100) for end in (60, 420, 960)]
+
+
+def test_published_lines_are_totalled_in_order_with_ids_of_their_own(spark, tmp_path):
+    logs, topic = tmp_path / "logs", topics.LineFolder(str(tmp_path / "topic"))
+    logs.mkdir()
+    for number, sizes in enumerate([(1, 2, 3, 4, 5, 5), (7, 6)]):
+        lines = [json.dumps({"timestamp": "5", "layers": {"frame": {"frame_frame_len": f"{size}"}}}) for size in sizes]
+        (logs / f"{number}.log").write_text("\n".join(lines))
+        run = StreamRun(spark, tmp_path / "publishing", Mode.CATCH_UP)
+        publish_captures(run, logs, topic, frame(spark, schemas.REVERSE_DNS, []))
+    feeds = totals.json_feeds(spark, tmp_path)
+    totals.stream_running_totals(StreamRun(spark, tmp_path / "adding", Mode.FINISH), topic, tmp_path / "absent", *feeds)
+    _, running, ids = zip(*values(feeds[1].read(), "packet_count", "total_bytes", "message_id"))
+    assert running == (1, 3, 6, 10, 15, 20, 27, 33) and len(set(ids)) == 8
+
+
+def test_a_small_batch_reads_the_same_state_however_many_connections_are_idle(spark, tmp_path):
+    def state_reads(idle: int) -> tuple:
+        folder = tmp_path / str(idle)
+        crowd = spark.range(idle).withColumns({name: F.lit(value) for name, value in stat(0).items()})
+        crowd = crowd.withColumns({"subscriber": F.col("id").cast("string"), "bytes": F.col("id")})
+        for run in deliveries(folder, crowd, stats(spark, [stat(60, subscriber="7")])):
+            samples = run.read_parquet(folder / "inbox", schemas.SUBSCRIBER_STATS)
+            with run:
+                run.start("all", with_history(run, samples, "record_timestamp", F.col("bytes")).writeStream.format("noop"))
+                (query,) = spark.streams.active
+        metrics = query.lastProgress.stateOperators[0].customMetrics
+        return metrics["rocksdbGetCount"], metrics["rocksdbTotalBytesReadThroughIterator"]
+
+    assert state_reads(10) == state_reads(5_000)
+
+
 def test_publisher_resumes_and_reports_its_counts(spark, tmp_path):
     def log_line(source):
         return json.dumps({"timestamp": "5", "layers": {"frame": {}, "ip": {"ip_ip_src": source}}})
@@ -193,7 +249,7 @@ def test_late_packets_correct_stored_windows(spark, tmp_path):
     for run in deliveries(tmp_path, *split(rows, "seq", 2, 6)):
         packet_jobs.stream_late_corrections(run, tmp_path / "inbox", registry(spark), table)
     expected = rollups.subscriber_windows(attribution.user_traffic(rows, registry(spark)))
-    assert_same_rows(table.read().drop("late_packets"), expected)
+    assert_same_rows(table.read().drop("late_packets", "record_date"), expected)
     assert values(table.read().where("late_packets = 1"), "window_start", "packets") == [(at(-86_400), 1), (at(0), 2)]
 
 
@@ -235,10 +291,11 @@ def test_a_sample_split_over_batches_is_judged_once_with_its_greatest_bytes(spar
 
 
 def test_keyed_state_raises_the_same_anomalies_as_a_batch(spark, data_dir):
-    replay = Replay(spark, data_dir, "subscriber_stats", "record_timestamp", min_slices=2)
+    replay = Replay(spark, data_dir, "subscriber_stats", "record_timestamp", runs=2)
     table, rules = stored_table(spark, replay.folder, "traffic_anomalies"), [*STANDARD_RULES, HighTraffic()]
     for run in replay:
-        anomalies.stream_anomalies(run, replay.source, table, rules, KeyedStateWatcher)
+        anomalies.stream_anomalies(run, replay.source, table, rules)
+        assert run.counts["batches"] > 1
     expected = detect_anomalies(stored_samples(replay.rows), "record_timestamp", rules)
     assert_same_rows(table.read().select(expected.columns), expected)
 
@@ -267,7 +324,7 @@ def test_silence_is_reported_once_and_without_waiting_for_the_silent(spark, tmp_
 
 @pytest.mark.parametrize("query", REPLAYED, ids=lambda query: query.__name__)
 def test_stops_do_not_change_a_replay(spark, data_dir, query):
-    assert_same_rows(query(spark, data_dir, min_slices=3), run_duckdb(RESTATEMENTS[query], data_dir))
+    assert_same_rows(query(spark, data_dir, runs=3), run_duckdb(RESTATEMENTS[query], data_dir))
 
 
 def test_slices_follow_the_order_and_keep_ties_together(spark):

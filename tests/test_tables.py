@@ -1,5 +1,6 @@
 """Stored tables, the shared folder, and the batch jobs that maintain tables."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -14,43 +15,77 @@ from wiretone import schemas
 from wiretone.jobs import daily
 from wiretone.jobs.backfill import backfill
 from wiretone.jobs.compaction import compact_stats
-from wiretone.operators.estimates import destination_reach
+from wiretone.operators.baselines import stored_samples
+from wiretone.operators.estimates import bytes_quantiles, destination_reach
+from wiretone.operators.reports import subscriber_summary
 from wiretone.plans import workspace
 from wiretone.sources.datasets import database_traffic_tables, load_table, stored_table, traffic_tables
-from wiretone.sources.keyed_tables import KeyedTable
-from wiretone.sources.tables import Batch
+from wiretone.sources.tables import Batch, FileTable
+from wiretone.sources.upserts import upsert
 
 DAY = 86_400
 
 
+def assert_plainly_readable(table: FileTable) -> None:
+    assert_same_rows(table.spark.read.parquet(table.path).drop("load"), table.read())
+
+
 def test_a_repeated_batch_is_skipped_for_its_own_writer_only(spark, tmp_path):
     table = stored_table(spark, tmp_path, "subscriber_stats")
-    for size, batch in enumerate([Batch("a", 0), Batch("a", 0), Batch("a", 2), Batch("a", 1), Batch("b", 0), None]):
+    for size, batch in enumerate([Batch("a", 0), Batch("a", 0), Batch("a", 1), Batch("a", 0), Batch("b", 0), None]):
         table.append(stats(spark, [stat(0, size)]), batch)
     assert values(table.read(), "bytes") == [(0,), (2,), (4,), (5,)]
-    assert table.version().number == 4
 
 
-def test_a_failed_write_changes_nothing_and_readers_keep_their_snapshot(spark, tmp_path):
+def test_writers_and_a_rewriter_side_by_side_lose_no_acknowledged_row(spark, tmp_path):
+    def write(writer: int) -> None:
+        table = stored_table(spark, tmp_path, "subscriber_stats")
+        for number in range(5):
+            table.append(stats(spark, [stat(0, 5 * writer + number)]), Batch(f"writer{writer}", number))
+            if writer == 0:
+                table.consolidate(min_loads=2)
+
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(write, range(4)))
+    assert values(spark.read.parquet(f"{tmp_path}/subscriber_stats"), "bytes") == [(size,) for size in range(20)]
+
+
+def test_a_failed_write_changes_nothing(spark, tmp_path):
     table = stored_table(spark, tmp_path, "subscriber_stats")
     table.append(stats(spark, [stat(0, 1), stat(DAY, 2)]))
-    version, snapshot = table.version(), table.read()
     with pytest.raises(Exception, match="disk on fire"):
-        table.replace(version, ["2025-03-10"], snapshot.withColumn("bytes", F.raise_error("disk on fire")))
+        table.replace(table.files(), table.read().withColumn("bytes", F.raise_error("disk on fire")))
     assert values(table.read(), "bytes") == [(1,), (2,)]
-    table.replace(version, ["2025-03-11"], stats(spark, [stat(DAY, 3)]))
+    table.replace(table.files(["2025-03-11"]), stats(spark, [stat(DAY, 3)]))
     assert values(table.read(), "bytes", "record_date") == [(1, date(2025, 3, 10)), (3, date(2025, 3, 11))]
-    assert values(snapshot, "bytes") == [(1,), (2,)]
+    assert_plainly_readable(table)
+
+
+def test_a_swap_that_dies_halfway_is_completed_by_the_next_reader(spark, tmp_path, monkeypatch):
+    table = stored_table(spark, tmp_path, "subscriber_stats")
+    table.append(stats(spark, [stat(0, 1), stat(DAY, 2)]))
+    files, move = table.files(), table._folder.move
+
+    def move_all_but_the_last(name: str, new_name: str) -> bool:
+        if name == files[-1]:
+            raise OSError("power cut")
+        return move(name, new_name)
+
+    monkeypatch.setattr(table._folder, "move", move_all_but_the_last)
+    with pytest.raises(OSError, match="power cut"):
+        table.replace(files, stats(spark, [stat(0, 3)]))
+    assert values(load_table(spark, tmp_path, "subscriber_stats"), "bytes") == [(3,)]
 
 
 def test_a_replacement_keeps_later_appends_and_refuses_a_rival(spark, tmp_path):
     table = stored_table(spark, tmp_path, "subscriber_stats")
-    table.append(stats(spark, [stat(0, 1)]))
-    version = table.version()
-    table.append(stats(spark, [stat(0, 2)]))
-    table.replace(version, version.dates(), stats(spark, [stat(0, 3)]))
+    table.append(stats(spark, [stat(0, 1)]), Batch("b", 0))
+    early_files = table.files()
+    table.append(stats(spark, [stat(0, 2)]), Batch("a", 0))
+    all_files = table.files()
+    table.replace(early_files, stats(spark, [stat(0, 3)]))
     with pytest.raises(RuntimeError, match="Another job"):
-        table.replace(version, version.dates(), stats(spark, [stat(0, 4)]))
+        table.replace(all_files, stats(spark, [stat(0, 4)]))
     assert values(table.read(), "bytes") == [(2,), (3,)]
 
 
@@ -58,21 +93,22 @@ def test_consolidation_keeps_rows_and_applied_batches(spark, tmp_path):
     table = stored_table(spark, tmp_path, "subscriber_stats")
     for number in range(3):
         table.append(stats(spark, [stat(0), stat(DAY * number)]), Batch("stream", number))
-    before = table.read()
+    before = table.read().toArrow()
     table.consolidate(min_loads=2)
-    assert len(table.version().folders) == 3 and table.has_applied(Batch("stream", 2))
+    assert len(table.files()) == 3 and all(table.has_applied(Batch("stream", number)) for number in range(3))
     assert_same_rows(table.read(), before)
 
 
-def test_merges_survive_folding(spark, tmp_path):
+def test_upserts_apply_once_and_rewrite_only_the_files_of_their_keys(spark, tmp_path):
     schema = schemas.struct(name=schemas.TEXT, total=schemas.LONG)
-    table = KeyedTable(spark, tmp_path, schema, ["name"], fold_after=2)
-    for number, names in enumerate(["ab", "a", "ac", "a", "b"]):
+    table = FileTable(spark, tmp_path / "with space", schema)
+    for number, names in enumerate(["z", "ab", "a", "ac", "a", "b"]):
         rows = frame(spark, schema, [{"name": name, "total": 1} for name in names])
         for _ in range(2):
-            table.merge(rows, [F.sum("total").alias("total")], Batch("counter", number))
-    assert values(table.read(), "name", "total") == [("a", 4), ("b", 2), ("c", 1)]
-    assert len(table.changes.version().folders) == 2
+            upsert(table, rows, ["name"], [F.sum("total").alias("total")], Batch("counter", number))
+    assert values(table.read(), "name", "total") == [("a", 4), ("b", 2), ("c", 1), ("z", 1)]
+    assert any(name.startswith(Batch("counter", 0).folder) for name in table.files())
+    assert_plainly_readable(table)
 
 
 def test_database_tables_append_their_own_columns():
@@ -109,7 +145,7 @@ def test_backfill_replaces_what_follows_the_cut_and_completes_after_a_stop(spark
     archive = packets(spark, [packet(0), packet(60), packet(120), packet(180.5, frame_len=500)])
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
-        patch.setattr(tables.global_stats, "_publish", Mock(side_effect=OSError("stopped")))
+        patch.setattr(tables.global_stats, "_write", Mock(side_effect=OSError("stopped")))
         backfill(archive, registry(spark), tables, at(120))
     backfill(archive, registry(spark), tables, at(120))
 
@@ -122,6 +158,8 @@ def test_backfill_replaces_what_follows_the_cut_and_completes_after_a_stop(spark
     ]
     assert values(tables.traffic_anomalies.read(), "detection_time", "severity") == [(at(240), "CRITICAL")]
     assert values(tables.global_stats.read(), "record_timestamp") == [(at(end),) for end in range(150, 781, 30)]
+    for table in tables:
+        assert_plainly_readable(table)
 
 
 def test_compaction_keeps_all_bytes_and_can_be_repeated_or_moved_on(spark, tmp_path):
@@ -131,31 +169,45 @@ def test_compaction_keeps_all_bytes_and_can_be_repeated_or_moved_on(spark, tmp_p
     shown = "record_timestamp", "grain", "bytes", "source_rows"
     assert values(compacted, *shown)[:2] == [(at(0), "hour", 3, 2), (at(1_800), "minute", 4, 1)]
 
-    version = table.version()
+    files = table.files()
     assert_same_rows(compact_stats(spark, tmp_path, at(1_800)), compacted)
-    assert table.version() == version
+    assert table.files() == files
 
     later = compact_stats(spark, tmp_path, at(7_200))
     assert values(later, *shown) == [(at(0), "hour", 15, 4), (at(DAY), "minute", 16, 1)]
     assert values(load_table(spark, tmp_path, "subscriber_stats"), "bytes") == [(15,), (16,)]
+    assert_plainly_readable(table)
+
+
+def test_compacted_hours_stay_out_of_baselines_and_still_count_as_their_minutes(spark, tmp_path):
+    table = stored_table(spark, tmp_path, "subscriber_stats")
+    table.append(stats(spark, [stat(600 * number) for number in range(15)]))
+    before = subscriber_summary(table.read(), as_of=at(DAY)).toArrow()
+    compact_stats(spark, tmp_path, at(7_200))
+    compacted = load_table(spark, tmp_path, "subscriber_stats")
+    assert_same_rows(subscriber_summary(compacted, as_of=at(DAY)), before)
+    assert values(stored_samples(compacted), "bytes") == [(100,)] * 3
+    assert values(bytes_quantiles(compacted), "p99_bytes") == [(100,)]
 
 
-def test_inventory_takes_in_each_day_once(spark, tmp_path):
+def test_inventory_counts_each_row_once_also_when_a_day_comes_again_with_late_rows(spark, tmp_path):
     early_sighting = stat(5, 1) | {"last_seen": at(9 * DAY)}
-    rows = stats(spark, [early_sighting, stat(5, 2), stat(DAY, 4), stat(3 * DAY, 8), stat(7, 16, second_party="once")])
-    for day in (11, 11, 12, 11, 20, 20):
-        daily.update_inventory(daily.connection_inventory(spark, tmp_path), rows, before=date(2025, 3, day))
-    regular, once = records(daily.connection_inventory(spark, tmp_path).read().drop("subscriber"), "second_party")
+    rows = [early_sighting, stat(DAY, 4), stat(5, 2), stat(3 * DAY, 8), stat(7, 16, second_party="once")]
+    inventory = daily.ConnectionInventory(spark, tmp_path)
+    inventory.update(stats(spark, [*rows[:2], stat(9, second_party="later backfilled away")]))
+    for days in ([10], [13], [10, 13]):
+        inventory.update(stats(spark, rows), [date(2025, 3, day) for day in days])
+    regular, once = records(inventory.read().drop("subscriber"), "second_party")
     assert list(regular.values()) == ["far.example", at(5), at(9 * DAY), 15, 4, 3]
     assert list(once.values()) == ["once", at(7), at(6), 16, 1, 1]
 
 
 def test_reach_can_be_asked_for_any_run_of_days(spark, tmp_path):
     rows = [stat(day * DAY, subscriber=name) for day, name in ((0, "ada"), (0, ""), (1, "ada"), (2, "bo"))]
-    stored_table(spark, tmp_path, "subscriber_stats").append(stats(spark, rows))
     summaries = daily.reach_summaries(spark, tmp_path / "reach")
-    for day in (11, 11, 13):
-        daily.update_reach_summaries(summaries, load_table(spark, tmp_path, "subscriber_stats"), date(2025, 3, day))
+    for arrived in (rows[1:], rows[:1], []):
+        stored_table(spark, tmp_path, "subscriber_stats").append(stats(spark, arrived))
+        daily.update_reach_summaries(summaries, load_table(spark, tmp_path, "subscriber_stats"))
     shown = "total_bytes", "unique_subscribers"
     assert values(destination_reach(summaries.read()), *shown) == [(400, 3)]
     assert values(destination_reach(summaries.read(["2025-03-10", "2025-03-11"])), *shown) == [(300, 2)]

@@ -30,11 +30,11 @@ from wiretone.sources.files import Folder
 from wiretone.sources.registry import read_registry
 from wiretone.sources.tables import FileTable
 from wiretone.sources.topics import MessageFolder, open_topic
-from wiretone.streaming.monitor import monitor_mac_traffic, monitor_traffic, read_archive
+from wiretone.streaming.archive import read_archive
+from wiretone.streaming.monitor import SKEW_SECONDS, monitor_mac_traffic, monitor_traffic
 from wiretone.streaming.publisher import publish_captures
 from wiretone.streaming.runs import SAVE_INTERVAL_SECONDS, Mode, StreamRun
 from wiretone.streaming.totals import json_feeds, stream_running_totals
-from wiretone.streaming.watchers import KeyedStateWatcher, TableWatcher
 
 Arguments = argparse.Namespace
 
@@ -44,18 +44,13 @@ OPTIONS = {
     "--topic": {"required": True, "type": open_topic, "help": "kafka://SERVERS/NAME, parquet:FOLDER or FOLDER"},
     "--checkpoint": {"required": True, "help": "where the job saves its progress"},
     "--mode": {"type": Mode, "choices": list(Mode), "default": Mode.FOLLOW, "help": "how long the job runs"},
-    "--interval": {"type": float, "default": SAVE_INTERVAL_SECONDS, "help": "seconds between batches when following"},
+    "--interval": {"type": float, "default": SAVE_INTERVAL_SECONDS, "help": "seconds within which results follow"},
     "--starting": {"choices": ["earliest", "latest"], "default": "latest", "help": "where a new checkpoint starts"},
     "--registry": {"required": True, "help": "the device registry: a JSON file, or a folder of them"},
     "--archive": {"required": True, "help": "the Parquet folder of decoded packets"},
     "--jdbc-url": {"help": "write the traffic tables to this database instead of the data folder"},
-    "--keyed-state": {
-        "dest": "watcher_type",
-        "action": "store_const",
-        "const": KeyedStateWatcher,
-        "default": TableWatcher,
-        "help": "keep baselines in Spark's state store, which is faster if few connections are active at a time",
-    },
+    "--batch-bytes": {"type": int, "help": "the most input that a micro-batch takes, by default 64 MB per core"},
+    "--skew": {"type": int, "default": SKEW_SECONDS, "help": "seconds that a window waits before it is stored"},
     "--logs": {"required": True, "help": "the folder of sniffer logs"},
     "--exclude-host": {"action": "append", "default": [], "metavar": "IP", "help": "may be given several times"},
     "--min-score": {"type": float, "default": HighTraffic.min_score, "help": "the z-score above which to alert"},
@@ -78,12 +73,12 @@ OPTIONS = {
     "statement": {"help": "a trusted SELECT"},
     "name": {"help": "a function of wiretone.queries, such as reports.top_destinations"},
 }
-STREAM = ("--topic", "--checkpoint", "--mode", "--interval")
-MONITOR = (*STREAM, "--starting", "--archive", "--data", "--jdbc-url", "--keyed-state")
+STREAM = ("--topic", "--checkpoint", "--mode", "--interval", "--batch-bytes")
+MONITOR = (*STREAM, "--starting", "--archive", "--data", "--jdbc-url", "--skew")
 
 
 def _run(spark: SparkSession, args: Arguments) -> StreamRun:
-    return StreamRun(spark, args.checkpoint, args.mode, args.interval)
+    return StreamRun(spark, args.checkpoint, args.mode, args.interval, args.batch_bytes)
 
 
 def _monitored_tables(spark: SparkSession, args: Arguments) -> TrafficTables:
@@ -101,13 +96,13 @@ def _publish(spark: SparkSession, args: Arguments) -> None:
 def _monitor(spark: SparkSession, args: Arguments) -> None:
     """Stream the topic into the three traffic tables and an alert feed."""
     tables, alerts = _monitored_tables(spark, args), AlertFeed(spark, f"{args.data}/alerts")
-    choices = {"starting": args.starting, "watcher_type": args.watcher_type}
+    choices = {"starting": args.starting, "skew_seconds": args.skew}
     monitor_traffic(_run(spark, args), args.topic, args.registry, args.archive, tables, alerts, **choices)
 
 
 def _mac_monitor(spark: SparkSession, args: Arguments) -> None:
     """Stream the topic into the three traffic tables by hardware address."""
-    choices = {"min_score": args.min_score, "starting": args.starting, "watcher_type": args.watcher_type}
+    choices = {"min_score": args.min_score, "starting": args.starting, "skew_seconds": args.skew}
     monitor_mac_traffic(_run(spark, args), args.topic, args.archive, _monitored_tables(spark, args), **choices)
 
 

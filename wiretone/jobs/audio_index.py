@@ -14,7 +14,8 @@ from wiretone.plans.sizing import use_all_cores
 from wiretone.plans.workspace import run_together, staged
 from wiretone.schemas import STORED_CORPUS, TEXT, struct
 from wiretone.sources.datasets import stored_table
-from wiretone.sources.keyed_tables import KeyedTable
+from wiretone.sources.tables import FileTable
+from wiretone.sources.upserts import upsert
 
 STORED = "stored"
 REJECTED_DOCUMENTS = struct(STORED_CORPUS, status=TEXT, error=TEXT)
@@ -29,7 +30,7 @@ class Corpus:
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.documents = stored_table(spark, data_dir, "audio_corpus")
-        self.rejects = KeyedTable(spark, f"{data_dir}/audio_rejects", REJECTED_DOCUMENTS, ["doc_id"])
+        self.rejects = FileTable(spark, f"{data_dir}/audio_rejects", REJECTED_DOCUMENTS)
 
     def outcomes(self) -> DataFrame:
         """Every document ever offered, with its `status`: 'stored', or why it was last rejected."""
@@ -69,7 +70,7 @@ class Corpus:
         run_together(
             judged.sparkSession,
             lambda: self.documents.append(documents.where(F.col("status").isNull())),
-            lambda: self.rejects.upsert(documents.where(F.col("status").isNotNull())),
+            lambda: upsert(self.rejects, documents.where(F.col("status").isNotNull()), ["doc_id"]),
         )
 
 

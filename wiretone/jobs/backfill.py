@@ -14,7 +14,7 @@ from wiretone.operators.attribution import user_traffic
 from wiretone.plans.workspace import run_together, staged
 from wiretone.schemas import CONNECTION
 from wiretone.sources.datasets import TrafficTables
-from wiretone.sources.tables import FileTable
+from wiretone.sources.tables import FileTable, date_of_file
 
 
 def backfill(
@@ -49,7 +49,7 @@ def _table_rows(panes: DataFrame, rules: Sequence[Rule]) -> tuple[DataFrame, Dat
 
 def _replace_after(table: FileTable, computed: DataFrame, cut: datetime) -> None:
     """Dates before that of the cut are not even read."""
-    version, cut_date, is_after = table.version(), cut.date().isoformat(), F.col("record_timestamp") > cut
-    kept = table.read([cut_date], version).where(~is_after).select(table.schema.names)
-    rows = kept.union(computed.where(is_after).select(table.schema.names))
-    table.replace(version, {date for date in version.dates() if date >= cut_date}, rows)
+    cut_date, is_after = cut.date().isoformat(), F.col("record_timestamp") > cut
+    files = [name for name in table.files() if date_of_file(name) >= cut_date]
+    kept = table.read_files([name for name in files if date_of_file(name) == cut_date]).where(~is_after)
+    table.replace(files, table.typed(kept).union(table.typed(computed.where(is_after))))

@@ -8,8 +8,8 @@ from wiretone.operators.corpus import is_declared_audio
 from wiretone.plans.lookups import lookup
 from wiretone.plans.workspace import staged
 from wiretone.schemas import LONG, TEXT, TIME, struct
-from wiretone.sources.keyed_tables import KeyedTable
 from wiretone.sources.tables import FileTable
+from wiretone.sources.upserts import upsert
 
 UPLOAD_LOG = struct(upload_id=LONG, clip_id=TEXT, filename=TEXT, metadata=TEXT, upload_timestamp=TIME)
 CATALOGUE = struct(UPLOAD_LOG, first_uploaded=TIME, uploads=LONG)
@@ -20,7 +20,7 @@ class ClipCatalogue:
 
     def __init__(self, spark: SparkSession, path: str):
         self.log = FileTable(spark, f"{path}/uploads", UPLOAD_LOG)
-        self.entries = KeyedTable(spark, f"{path}/clips", CATALOGUE, ["clip_id"])
+        self.entries = FileTable(spark, f"{path}/clips", CATALOGUE)
 
     def merge(self, uploads: DataFrame) -> None:
         """Insert the new clips among the audio uploads and update the known ones. A clip is its name and its bytes."""
@@ -35,7 +35,7 @@ class ClipCatalogue:
                 F.min("upload_timestamp").alias("first_uploaded"),
                 F.count("*").alias("uploads"),
             )
-            self.entries.upsert(entries.select("clip_id", "newest.*", "first_uploaded", "uploads"))
+            upsert(self.entries, entries.select("clip_id", "newest.*", "first_uploaded", "uploads"), ["clip_id"])
 
     def read(self) -> DataFrame:
         """One row per clip, described by its newest upload."""

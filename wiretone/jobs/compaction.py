@@ -5,12 +5,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wiretone.functions.text import or_default
 from wiretone.functions.times import HOUR, as_utc, floor_time
-from wiretone.schemas import CONNECTION, DATE_COLUMN, LONG, SUBSCRIBER_STATS, TEXT, struct
-from wiretone.sources.tables import FileTable
-
-COMPACTED_STATS = struct(struct(grain=TEXT), SUBSCRIBER_STATS, source_rows=LONG)
+from wiretone.operators.grains import minute_rows
+from wiretone.schemas import CONNECTION, SUBSCRIBER_STATS
+from wiretone.sources.datasets import stored_table
 
 
 def fold_old_rows(stats: DataFrame, cut: datetime) -> DataFrame:
@@ -23,19 +21,13 @@ def fold_old_rows(stats: DataFrame, cut: datetime) -> DataFrame:
 
 
 def compact_stats(spark: SparkSession, data_dir: str, cut: datetime) -> DataFrame:
-    """Fold the stored subscriber statistics before `cut`, in place and in one step, and return the whole table.
+    """Fold the stored subscriber statistics before `cut` in place, and return the whole table.
 
-    Only the dates that still have minutes to fold are rewritten. The table gains the columns `grain` and
-    `source_rows`, which its other readers and writers need not know about.
+    Only the dates that still have minutes to fold are rewritten. Reports count a folded row as its `source_rows`, and
+    baselines and quantiles, which are about minutes, leave it out.
     """
-    table = FileTable(spark, f"{data_dir}/subscriber_stats", COMPACTED_STATS, dated_by="record_timestamp")
-    version = table.version()
-    minutes = _with_grain(table.read(version=version)).where(F.col("grain") == "minute")
-    due = minutes.where(F.col("record_timestamp") < as_utc(cut)).select(DATE_COLUMN).distinct()
-    if dates := {row[0].isoformat() for row in due.collect()}:
-        table.replace(version, dates, fold_old_rows(_with_grain(table.read(dates, version)).drop(DATE_COLUMN), cut))
-    return _with_grain(table.read()).drop(DATE_COLUMN)
-
-
-def _with_grain(stats: DataFrame) -> DataFrame:
-    return stats.withColumns({"grain": or_default("grain", "minute"), "source_rows": or_default("source_rows", 1)})
+    table = stored_table(spark, data_dir, "subscriber_stats")
+    due = minute_rows(table.read()).where(F.col("record_timestamp") < as_utc(cut))
+    if files := table.files(table.dates_of(due)):
+        table.replace(files, fold_old_rows(table.typed(table.read_files(files)), cut))
+    return table.read().select("grain", *SUBSCRIBER_STATS.names, "source_rows")

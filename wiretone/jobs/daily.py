@@ -1,53 +1,52 @@
 """Tables that take in subscriber statistics by whole UTC days.
 
-Each remembers, in the same step in which it changes, up to which day it has been fed. A run takes in only the days
-since then, so repeating a run changes nothing and a missed run is made up for by the next.
+Each keeps what every day contributed, and taking a day in replaces its earlier contribution. Repeating a run therefore
+changes nothing, and a day that has gained late rows or has been backfilled is simply taken in again.
 """
 
-from datetime import UTC, date, datetime, time
+from collections.abc import Collection
+from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wiretone.functions.times import utc_date
 from wiretone.operators.estimates import REACH_SUMMARIES, daily_reach_summaries
+from wiretone.operators.grains import with_grain
 from wiretone.schemas import CONNECTION, DATE_COLUMN, LONG, TEXT, TIME, struct
-from wiretone.sources.keyed_tables import KeyedTable
-from wiretone.sources.tables import Batch, FileTable
-
-INVENTORY = struct(
-    subscriber=TEXT,
-    second_party=TEXT,
-    first_recorded=TIME,
-    last_seen=TIME,
-    total_bytes=LONG,
-    connection_count=LONG,
-    active_days=LONG,
+from wiretone.sources.tables import FileTable
+
+CONNECTION_DAYS = struct(
+    subscriber=TEXT, second_party=TEXT, first_recorded=TIME, last_seen=TIME, total_bytes=LONG, connection_count=LONG
 )
-_WRITER = "days-before"
+INVENTORY = struct(CONNECTION_DAYS, active_days=LONG)
 
 
-def connection_inventory(spark: SparkSession, path: str) -> KeyedTable:
-    """The table of every connection ever seen, with its lifetime totals."""
-    return KeyedTable(spark, path, INVENTORY, CONNECTION)
+class ConnectionInventory:
+    """Every connection ever seen, with its lifetime totals."""
 
+    def __init__(self, spark: SparkSession, path: str):
+        self.days = FileTable(spark, f"{path}/days", CONNECTION_DAYS, dated_by="first_recorded")
+        self.connections = FileTable(spark, f"{path}/connections", INVENTORY)
 
-def update_inventory(inventory: KeyedTable, stats: DataFrame, before: date) -> None:
-    """Merge in the days before `before` that the inventory has not seen. Other connections stay as they are."""
-    connections = (
-        _unseen_days(stats, inventory.changes, before)
-        .groupBy(*CONNECTION)
-        .agg(
+    def update(self, stats: DataFrame, days: Collection[date] | None = None) -> None:
+        """Take in these `days` of `stats`, or all that it has. What other days contributed stays as it is."""
+        last_seen = F.max("last_seen").alias("last_seen")
+        contributions = with_grain(_on_days(stats, days)).groupBy(*CONNECTION, utc_date("record_timestamp"))
+        contributions = contributions.agg(
             F.min("record_timestamp").alias("first_recorded"),
-            F.max("last_seen").alias("last_seen"),
+            last_seen,
             F.sum("bytes").alias("total_bytes"),
-            F.count("*").alias("connection_count"),
-            F.countDistinct(utc_date("record_timestamp")).alias("active_days"),
+            F.sum("source_rows").alias("connection_count"),
         )
-    )
-    sums = [F.sum(name).alias(name) for name in ("total_bytes", "connection_count", "active_days")]
-    combine = [F.min("first_recorded").alias("first_recorded"), F.max("last_seen").alias("last_seen"), *sums]
-    inventory.merge(connections, combine, Batch(_WRITER, before.toordinal()))
+        _replace_days(self.days, contributions, days)
+        sums = [F.sum(name).alias(name) for name in ("total_bytes", "connection_count")]
+        lifetime = F.min("first_recorded").alias("first_recorded"), last_seen, *sums, F.count("*").alias("active_days")
+        self.connections.replace(self.connections.files(), self.days.read().groupBy(*CONNECTION).agg(*lifetime))
+
+    def read(self) -> DataFrame:
+        """One row per connection."""
+        return self.connections.read()
 
 
 def reach_summaries(spark: SparkSession, path: str) -> FileTable:
@@ -55,17 +54,15 @@ def reach_summaries(spark: SparkSession, path: str) -> FileTable:
     return FileTable(spark, path, REACH_SUMMARIES, dated_by="record_timestamp")
 
 
-def update_reach_summaries(summaries: FileTable, stats: DataFrame, before: date) -> None:
-    """Add the summaries of the days before `before` that the table lacks."""
-    summaries.append(daily_reach_summaries(_unseen_days(stats, summaries, before)), Batch(_WRITER, before.toordinal()))
+def update_reach_summaries(summaries: FileTable, stats: DataFrame, days: Collection[date] | None = None) -> None:
+    """Summarise these `days` of `stats`, or all that it has. The summaries of other days stay as they are."""
+    _replace_days(summaries, daily_reach_summaries(_on_days(stats, days)), days)
+
 
+def _on_days(stats: DataFrame, days: Collection[date] | None) -> DataFrame:
+    day = F.col(DATE_COLUMN) if DATE_COLUMN in stats.columns else utc_date("record_timestamp")
+    return stats if days is None else stats.where(day.isin(list(days)))
 
-def _unseen_days(stats: DataFrame, table: FileTable, before: date) -> DataFrame:
-    def precedes(day: date) -> Column:
-        if DATE_COLUMN in stats.columns:
-            return F.col(DATE_COLUMN) < day
-        return F.col("record_timestamp") < datetime.combine(day, time(), UTC)
 
-    fed_until = table.version().batches.get(_WRITER)
-    unseen = stats.where(precedes(before))
-    return unseen.where(~precedes(date.fromordinal(fed_until))) if fed_until else unseen
+def _replace_days(table: FileTable, rows: DataFrame, days: Collection[date] | None) -> None:
+    table.replace(table.files(table.dates_of(rows) if days is None else {day.isoformat() for day in days}), rows)

@@ -35,17 +35,12 @@ def sort_questions(questions: DataFrame, accepted: FileTable, refused: FileTable
 
     Both tables are replaced, so the job can be run again when questions were added or got their reply.
     """
-
-    def refill(table: FileTable, rows: DataFrame) -> None:
-        version = table.version()
-        table.replace(version, version.dates(), rows)
-
     is_accepted = F.col("status") == ACCEPTED
     with cached(triage_questions(questions, whole_words)) as triaged:
         run_together(
             questions.sparkSession,
-            partial(refill, accepted, triaged.where(is_accepted)),
-            partial(refill, refused, triaged.where(~is_accepted)),
+            partial(accepted.replace, accepted.files(), triaged.where(is_accepted)),
+            partial(refused.replace, refused.files(), triaged.where(~is_accepted)),
         )
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wiretone.functions.text import or_default
+from wiretone.operators.grains import minute_rows
 from wiretone.plans.ordered import over_previous_rows
 from wiretone.schemas import CONNECTION
 
@@ -16,8 +17,11 @@ MIN_HISTORY = 3
 
 
 def stored_samples(stats: DataFrame) -> DataFrame:
-    """One sample per connection and `record_timestamp`. Restarts repeat stored rows; the largest of them counts."""
-    return stats.groupBy("record_timestamp", *CONNECTION).agg(F.max("bytes").alias("bytes"))
+    """One sample per connection and `record_timestamp`. Restarts repeat stored rows; the largest of them counts.
+
+    Hours that compaction has folded are no samples.
+    """
+    return minute_rows(stats).groupBy("record_timestamp", *CONNECTION).agg(F.max("bytes").alias("bytes"))
 
 
 def history_length(in_order: WindowSpec, size: int) -> Column:

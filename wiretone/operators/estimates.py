@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wiretone.functions.times import DAY, floor_time
+from wiretone.operators.grains import minute_rows
 from wiretone.schemas import BINARY, LONG, TEXT, TIME, struct
 
 REACH_SUMMARIES = struct(record_timestamp=TIME, second_party=TEXT, bytes=LONG, subscribers=BINARY)
@@ -32,7 +33,7 @@ def bytes_quantiles(stats: DataFrame, rank_error: float = 0.001) -> DataFrame:
     """Each subscriber's median, 95th and 99th percentile of bytes per connection minute."""
     percents = (50, 95, 99)
     quantiles = F.percentile_approx("bytes", [percent / 100 for percent in percents], int(1 / rank_error))
-    return stats.groupBy("subscriber").agg(
+    return minute_rows(stats).groupBy("subscriber").agg(
         F.count("*").alias("row_count"),
         *(quantiles[place].alias(f"p{percent}_bytes") for place, percent in enumerate(percents)),
     )

@@ -2,7 +2,7 @@
 
 Each looks back from `as_of`, which defaults to now; passing it makes a report repeatable. Ties are broken on the
 remaining columns, so a limit always cuts in the same place. A `connection_count` counts stored rows, that is, active
-minutes; `rollups.connection_sessions` counts real sessions.
+minutes, also those since folded into hours; `rollups.connection_sessions` counts real sessions.
 """
 
 from collections.abc import Sequence
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from wiretone.functions.text import format_bytes, or_default
 from wiretone.functions.times import as_utc, floor_time
+from wiretone.operators.grains import with_grain
 from wiretone.operators.rollups import DESTINATION_SLIDE_SECONDS, DESTINATION_WINDOW_SECONDS
 from wiretone.plans.ranking import top_ranked
 from wiretone.schemas import DATE_COLUMN, GLOBAL_STATS, SUBSCRIBER_STATS, TRAFFIC_ANOMALIES
@@ -95,7 +96,7 @@ def spikes_today(anomalies: DataFrame, as_of: datetime | None = None) -> DataFra
 def subscriber_activity(stats: DataFrame, hours: float = 24, as_of: datetime | None = None) -> DataFrame:
     """Every subscriber's traffic, destinations and last activity, the heaviest first."""
     last_activity = F.max("record_timestamp").alias("last_activity")
-    by_subscriber = lookback(stats, hours, as_of).groupBy("subscriber")
+    by_subscriber = with_grain(lookback(stats, hours, as_of)).groupBy("subscriber")
     activity = by_subscriber.agg(_connection_count(), _total_bytes(), _unique_destinations(), last_activity)
     return activity.orderBy(F.desc("total_bytes"), "subscriber")
 
@@ -207,7 +208,7 @@ def _newest(rows: DataFrame, columns: Sequence[str], limit: int, time: str = "re
 
 
 def _heaviest(stats: DataFrame, key: str, measures: Sequence[Column], limit: int) -> DataFrame:
-    ranked = top_ranked(stats.groupBy(key).agg(*measures), [F.desc("total_bytes"), key], limit)
+    ranked = top_ranked(with_grain(stats).groupBy(key).agg(*measures), [F.desc("total_bytes"), key], limit)
     return ranked.select(key, *ranked.drop(key).columns)
 
 
@@ -216,7 +217,7 @@ def _total_bytes() -> Column:
 
 
 def _connection_count() -> Column:
-    return F.count("*").alias("connection_count")
+    return F.sum("source_rows").alias("connection_count")
 
 
 def _unique_destinations() -> Column:

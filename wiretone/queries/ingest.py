@@ -93,10 +93,10 @@ RESOLVED_HOSTNAMES_SQL = _resolved_sql("SELECT seq, source_ip, dest_ip, source_h
 
 
 def capture_to_topic_job(
-    spark: SparkSession, data_dir: str, min_slices: int = 1, excluded_hosts: Collection[str] = MONITORING_HOSTS
+    spark: SparkSession, data_dir: str, runs: int = 1, excluded_hosts: Collection[str] = MONITORING_HOSTS
 ) -> DataFrame:
     """Replay the sniffer logs through the publisher, and read back the messages that it sent."""
-    replay = Replay(spark, data_dir, "capture_lines", "line_id", min_slices, text_column="raw_line")
+    replay = Replay(spark, data_dir, "capture_lines", "line_id", runs, text_column="raw_line")
     topic, reverse_dns = LineFolder(f"{replay.folder}/topic"), load_table(spark, data_dir, "reverse_dns")
     for run in replay:
         publish_captures(run, replay.source, topic, reverse_dns, excluded_hosts)

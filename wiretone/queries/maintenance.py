@@ -1,6 +1,6 @@
 """The jobs that maintain stored traffic tables, tried out on copies of them."""
 
-from datetime import date, datetime, timedelta
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -76,10 +76,10 @@ COMPACTED_STATS_SQL = f"""
 def upsert_connection_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the lifetime inventory of connections from the earlier half of the days, then merge in the later half."""
     stats = load_table(spark, data_dir, "subscriber_stats")
-    inventory = daily.connection_inventory(spark, scratch_folder(spark, "inventory"))
-    first, last = stats.agg(utc_date(F.min("record_timestamp")), utc_date(F.max("record_timestamp"))).first()
-    for through in (first + (last - first) // 2, last) if first else ():
-        daily.update_inventory(inventory, stats, before=through + timedelta(days=1))
+    inventory = daily.ConnectionInventory(spark, scratch_folder(spark, "inventory"))
+    days = sorted(stats.agg(F.collect_set(utc_date("record_timestamp"))).first()[0])
+    for half in (days[: len(days) // 2], days[len(days) // 2 :]):
+        inventory.update(stats, half)
     return inventory.read()
 
 
@@ -94,5 +94,5 @@ CONNECTION_INVENTORY_SQL = """
 def approx_destination_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a small summary per day and destination, and estimate from those how many subscribers each one reaches."""
     summaries = daily.reach_summaries(spark, scratch_folder(spark, "reach"))
-    daily.update_reach_summaries(summaries, load_table(spark, data_dir, "subscriber_stats"), before=date.max)
+    daily.update_reach_summaries(summaries, load_table(spark, data_dir, "subscriber_stats"))
     return destination_reach(summaries.read())

@@ -1,11 +1,10 @@
-"""The streaming jobs, run over a replay of an archived table. `min_slices` forces stops and restarts on the way."""
+"""The streaming jobs, run over a replay of an archived table. Several `runs` stop and resume on the way."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wiretone.jobs.alerts import AlertFeed
-from wiretone.plans.sizing import leaves_cores_idle
 from wiretone.queries.anomalies import anomalies_sql, high_traffic_sql
 from wiretone.queries.ingest import PARSED_PACKETS_SQL
 from wiretone.queries.traffic import (
@@ -25,18 +24,18 @@ from wiretone.streaming import anomalies, monitor, packets, totals
 from wiretone.streaming.replay import Replay
 
 
-def _replay_topic(spark: SparkSession, data_dir: str, min_slices: int) -> tuple[Replay, MessageFolder]:
-    replay = Replay(spark, data_dir, "packet_messages", "arrival_time", min_slices)
-    return replay, MessageFolder(replay.source, spread=leaves_cores_idle(replay.rows))
+def _replay_topic(spark: SparkSession, data_dir: str, runs: int) -> tuple[Replay, MessageFolder]:
+    replay = Replay(spark, data_dir, "packet_messages", "arrival_time", runs)
+    return replay, MessageFolder(replay.source)
 
 
-def _replay_packets(spark: SparkSession, data_dir: str, min_slices: int) -> Replay:
-    return Replay(spark, data_dir, "packets", "arrival_time", min_slices)
+def _replay_packets(spark: SparkSession, data_dir: str, runs: int) -> Replay:
+    return Replay(spark, data_dir, "packets", "arrival_time", runs)
 
 
-def traffic_monitor_job(spark: SparkSession, data_dir: str, min_slices: int = 1) -> DataFrame:
+def traffic_monitor_job(spark: SparkSession, data_dir: str, runs: int = 1) -> DataFrame:
     """Stream the topic into subscriber statistics, destination statistics and anomalies, and stack the three."""
-    replay, topic = _replay_topic(spark, data_dir, min_slices)
+    replay, topic = _replay_topic(spark, data_dir, runs)
     registry = write_registry(load_table(spark, data_dir, "subscribers"), f"{replay.folder}/registry")
     tables, alerts = traffic_tables(spark, replay.folder), AlertFeed(spark, f"{replay.folder}/alerts")
     for run in replay:
@@ -68,9 +67,9 @@ MONITOR_TABLES_SQL = f"""
 """
 
 
-def mac_traffic_job(spark: SparkSession, data_dir: str, min_slices: int = 1) -> DataFrame:
+def mac_traffic_job(spark: SparkSession, data_dir: str, runs: int = 1) -> DataFrame:
     """Stream the topic into per-minute hardware-address statistics and z-score anomalies, and stack the three."""
-    replay, topic = _replay_topic(spark, data_dir, min_slices)
+    replay, topic = _replay_topic(spark, data_dir, runs)
     tables = traffic_tables(spark, replay.folder)
     for run in replay:
         monitor.monitor_mac_traffic(run, topic, f"{replay.folder}/archive", tables)
@@ -102,9 +101,9 @@ def _stacked(tables: TrafficTables[FileTable]) -> DataFrame:
     return stacked.withColumn("bytes", F.coalesce("bytes", "current_value")).fillna("", ["subscriber", "anomaly_type"])
 
 
-def running_totals_job(spark: SparkSession, data_dir: str, min_slices: int = 1) -> DataFrame:
+def running_totals_job(spark: SparkSession, data_dir: str, runs: int = 1) -> DataFrame:
     """Stream the topic into the two feeds of running totals, and stack them."""
-    replay, topic = _replay_topic(spark, data_dir, min_slices)
+    replay, topic = _replay_topic(spark, data_dir, runs)
     registry = write_registry(load_table(spark, data_dir, "subscribers"), f"{replay.folder}/registry")
     subscriber_feed, protocol_feed = totals.json_feeds(spark, replay.folder)
     for run in replay:
@@ -125,9 +124,9 @@ RUNNING_FEEDS_SQL = f"""
 """
 
 
-def stream_latest_totals(spark: SparkSession, data_dir: str, min_slices: int = 1) -> DataFrame:
+def stream_latest_totals(spark: SparkSession, data_dir: str, runs: int = 1) -> DataFrame:
     """Keep the table of current totals per subscriber and protocol up to date from the packet stream."""
-    replay, subscribers = _replay_packets(spark, data_dir, min_slices), load_table(spark, data_dir, "subscribers")
+    replay, subscribers = _replay_packets(spark, data_dir, runs), load_table(spark, data_dir, "subscribers")
     table = totals.latest_totals(spark, f"{replay.folder}/totals")
     for run in replay:
         totals.stream_latest_totals(run, replay.source, subscribers, table)
@@ -141,25 +140,25 @@ LATEST_TOTALS_SQL = f"""
 """
 
 
-def stream_subscriber_windows(spark: SparkSession, data_dir: str, min_slices: int = 1) -> DataFrame:
+def stream_subscriber_windows(spark: SparkSession, data_dir: str, runs: int = 1) -> DataFrame:
     """Stream per-minute subscriber statistics on capture time, allowing packets two minutes to arrive."""
-    replay, subscribers = _replay_packets(spark, data_dir, min_slices), load_table(spark, data_dir, "subscribers")
+    replay, subscribers = _replay_packets(spark, data_dir, runs), load_table(spark, data_dir, "subscribers")
     for run in replay:
         packets.stream_subscriber_windows(run, replay.source, subscribers, f"{replay.folder}/windows")
     return _written(spark, f"{replay.folder}/windows", packets.SUBSCRIBER_WINDOWS)
 
 
-def stream_destination_windows(spark: SparkSession, data_dir: str, min_slices: int = 1) -> DataFrame:
+def stream_destination_windows(spark: SparkSession, data_dir: str, runs: int = 1) -> DataFrame:
     """Stream sliding ten-minute destination statistics on capture time, allowing packets two minutes to arrive."""
-    replay, subscribers = _replay_packets(spark, data_dir, min_slices), load_table(spark, data_dir, "subscribers")
+    replay, subscribers = _replay_packets(spark, data_dir, runs), load_table(spark, data_dir, "subscribers")
     for run in replay:
         packets.stream_destination_windows(run, replay.source, subscribers, f"{replay.folder}/windows")
     return _written(spark, f"{replay.folder}/windows", packets.DESTINATION_WINDOWS)
 
 
-def stream_drop_resent_packets(spark: SparkSession, data_dir: str, min_slices: int = 1) -> DataFrame:
+def stream_drop_resent_packets(spark: SparkSession, data_dir: str, runs: int = 1) -> DataFrame:
     """Remove from the packet stream the copies that the producer's retries create."""
-    replay = _replay_packets(spark, data_dir, min_slices)
+    replay = _replay_packets(spark, data_dir, runs)
     for run in replay:
         packets.stream_distinct_packets(run, replay.source, f"{replay.folder}/packets")
     return _written(spark, f"{replay.folder}/packets", PACKET_FIELDS)
@@ -175,13 +174,13 @@ ON_TIME_DESTINATION_WINDOWS_SQL = windows_sql(user_traffic_sql(_ON_TIME_SQL), "s
 DISTINCT_PACKETS_SQL = f"SELECT DISTINCT * EXCLUDE (seq, arrival_time) {_ON_TIME_SQL}"
 
 
-def stream_late_corrections(spark: SparkSession, data_dir: str, min_slices: int = 1) -> DataFrame:
+def stream_late_corrections(spark: SparkSession, data_dir: str, runs: int = 1) -> DataFrame:
     """Keep per-minute subscriber statistics complete by correcting stored windows when late packets arrive."""
-    replay, subscribers = _replay_packets(spark, data_dir, min_slices), load_table(spark, data_dir, "subscribers")
+    replay, subscribers = _replay_packets(spark, data_dir, runs), load_table(spark, data_dir, "subscribers")
     table = packets.corrected_windows(spark, f"{replay.folder}/windows")
     for run in replay:
         packets.stream_late_corrections(run, replay.source, subscribers, table)
-    return table.read()
+    return table.read().select(table.schema.names)
 
 
 CORRECTED_WINDOWS_SQL = windows_sql(
@@ -191,18 +190,18 @@ CORRECTED_WINDOWS_SQL = windows_sql(
 )
 
 
-def stream_anomalies(spark: SparkSession, data_dir: str, min_slices: int = 1) -> DataFrame:
+def stream_anomalies(spark: SparkSession, data_dir: str, runs: int = 1) -> DataFrame:
     """Keep a ten-sample baseline per connection over the stream of statistics, and raise anomalies as they occur."""
-    replay = Replay(spark, data_dir, "subscriber_stats", "record_timestamp", min_slices)
+    replay = Replay(spark, data_dir, "subscriber_stats", "record_timestamp", runs)
     table = stored_table(spark, replay.folder, "traffic_anomalies")
     for run in replay:
         anomalies.stream_anomalies(run, replay.source, table)
     return table.read().select(table.schema.names).drop("detection_time")
 
 
-def stream_silent_connections(spark: SparkSession, data_dir: str, min_slices: int = 1) -> DataFrame:
+def stream_silent_connections(spark: SparkSession, data_dir: str, runs: int = 1) -> DataFrame:
     """Alert when an established connection has been wholly silent for ten minutes."""
-    replay = Replay(spark, data_dir, "subscriber_stats", "record_timestamp", min_slices)
+    replay = Replay(spark, data_dir, "subscriber_stats", "record_timestamp", runs)
     table = FileTable(spark, f"{replay.folder}/alerts", anomalies.SILENCE_ALERTS)
     for run in replay:
         anomalies.stream_silent_connections(run, replay.source, table)

@@ -70,6 +70,9 @@ SUBSCRIBERS = struct(ip=TEXT, subscriber=TEXT, machine_id=TEXT, mac=TEXT)
 REVERSE_DNS = struct(ip=TEXT, hostname=TEXT)
 
 SUBSCRIBER_STATS = struct(record_timestamp=TIME, subscriber=TEXT, second_party=TEXT, bytes=LONG, last_seen=TIME)
+# As stored, a row also says whether it is a minute or a compacted hour, and how many minutes' rows went into it.
+STORED_STATS = struct(SUBSCRIBER_STATS, grain=TEXT, source_rows=LONG)
+MINUTE_GRAIN = {"grain": "minute", "source_rows": 1}
 GLOBAL_STATS = struct(record_timestamp=TIME, second_party=TEXT, packets=LONG, bytes=LONG, last_seen=TIME)
 TRAFFIC_ANOMALIES = struct(
     record_timestamp=TIME,

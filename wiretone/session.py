@@ -15,11 +15,6 @@ SETTINGS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Recording the Python call site of every column expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Streaming state that can outgrow the heap, saved as changes instead of snapshots.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A streaming job runs the same few hundred generated classes in every batch; the default cache holds 100.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # With isolation, each streaming query gets a class loader of its own and compiles all of them again.

@@ -5,7 +5,7 @@ from typing import Generic, NamedTuple, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wiretone.schemas import STORED_CORPUS, TABLE_SCHEMAS
+from wiretone.schemas import MINUTE_GRAIN, STORED_CORPUS, STORED_STATS, TABLE_SCHEMAS
 from wiretone.sources.files import Folder
 from wiretone.sources.tables import FileTable, JdbcTable, Sink
 
@@ -42,8 +42,10 @@ def database_traffic_tables(options: Mapping[str, str]) -> TrafficTables[JdbcTab
 
 def stored_table(spark: SparkSession, data_dir: str, name: str) -> FileTable:
     """The table of that name as this library's jobs write it under `data_dir`."""
-    schema = STORED_CORPUS if name == "audio_corpus" else TABLE_SCHEMAS[name]
-    return FileTable(spark, f"{data_dir}/{name}", schema, "record_timestamp" if name in TRAFFIC_TABLE_NAMES else None)
+    schema = {**TABLE_SCHEMAS, "audio_corpus": STORED_CORPUS, "subscriber_stats": STORED_STATS}[name]
+    dated_by = "record_timestamp" if name in TRAFFIC_TABLE_NAMES else None
+    defaults = MINUTE_GRAIN if name == "subscriber_stats" else None
+    return FileTable(spark, f"{data_dir}/{name}", schema, dated_by, defaults=defaults)
 
 
 def is_only_plain(spark: SparkSession, data_dir: str, name: str) -> bool:

@@ -2,6 +2,7 @@
 
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -34,9 +35,15 @@ class Folder:
         """Remove the folder and its content. Only for a folder that the caller has just made itself."""
         self._system.delete(self._at(""), True)
 
-    def subfolders(self) -> list[str]:
-        """The names of the folders directly inside this one."""
-        return [entry.getPath().getName() for entry in self._system.listStatus(self._at("")) if entry.isDirectory()]
+    def sizes(self, pattern: str) -> dict[str, int]:
+        """The name and size of each entry that matches a glob pattern, which may reach into subfolders."""
+        levels = pattern.count("/") + 1
+        entries = self._system.globStatus(self._at(pattern)) or ()
+        return {"/".join(entry.getPath().toString().split("/")[-levels:]): entry.getLen() for entry in entries}
+
+    def set_modified(self, name: str, epoch_millis: int) -> None:
+        """Set a file's modification time. Object stores ignore this, and take the time of the next rename instead."""
+        self._system.setTimes(self._at(name), epoch_millis, -1)
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
@@ -46,9 +53,21 @@ class Folder:
         finally:
             stream.close()
 
+    def move(self, name: str, new_name: str) -> bool:
+        """Move an entry unless it is gone or its new name is taken. Of two jobs that move one entry, one succeeds."""
+        if self.exists(new_name) or not self.exists(name):
+            return False
+        self._system.mkdirs(self._at(new_name).getParent())
+        try:
+            return self._system.rename(self._at(name), self._at(new_name))
+        except Py4JJavaError:
+            if self.exists(name):
+                raise
+            return False
+
     def rename(self, name: str, new_name: str) -> None:
         """Give an entry a name that is still free."""
-        if self.exists(new_name) or not self._system.rename(self._at(name), self._at(new_name)):
+        if not self.move(name, new_name):
             raise FileExistsError(f"Cannot create {self.path}/{new_name}; another job may have written it")
 
     def publish_text(self, name: str, text: str) -> None:

@@ -1,14 +1,12 @@
 """Stored tables that a job can write again after a failure without losing or doubling rows."""
 
-import json
-from bisect import bisect_left
 from collections import Counter
-from collections.abc import Collection, Mapping
-from dataclasses import dataclass, field
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass
 from typing import NamedTuple, Protocol
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -28,6 +26,11 @@ class Batch(NamedTuple):
     writer: str
     number: int
 
+    @property
+    def folder(self) -> str:
+        """The name under which the batch is stored. The letter keeps Spark from reading it as a number or a date."""
+        return f"load=x{self.writer}-{self.number}"
+
 
 class Sink(Protocol):
     """Anything that a job can append rows to."""
@@ -39,31 +42,15 @@ class Sink(Protocol):
         """Add the rows, unless their batch was applied before."""
 
 
-@dataclass
-class Version:
-    """What a table consists of at one moment: its data folders, and each writer's last batch number."""
-
-    number: int = 0
-    folders: list[str] = field(default_factory=list)
-    batches: dict[str, int] = field(default_factory=dict)
-
-    def folders_of(self, dates: Collection[str] | None) -> list[str]:
-        """The folders of these ISO dates, or all of them. An undated table has the single date ''."""
-        return [name for name in self.folders if dates is None or _date_of(name) in dates]
-
-    def dates(self, min_loads: int = 1) -> set[str]:
-        """The ISO dates that are made up of at least `min_loads` writes."""
-        return {date for date, loads in Counter(map(_date_of, self.folders)).items() if loads >= min_loads}
-
-
 class FileTable:
-    """Folders that Spark writes, plus a small file that lists which of them are current.
+    """A folder that any Spark reader can read as it is, with a subfolder `load=...` for each write.
 
-    A write goes to a new folder and takes effect when the next list is published, so readers never see half of it and
-    a failed write leaves the table as it was. Nothing is deleted or overwritten; folders missing from
-    `version().folders` are left to the owner's retention policy.
+    Spark writes a load under a hidden name, and one rename makes it part of the table. Writers therefore never meet,
+    and a batch is known to be stored by its folder alone. Nothing is deleted: files that a rewrite has replaced are
+    kept under `_replaced/`, which readers skip.
 
-    With `dated_by`, rows are partitioned by the UTC date of that column, which reads back as `record_date`.
+    With `dated_by`, rows are partitioned by the UTC date of that column, which reads back as `record_date`. `defaults`
+    are the values of columns that a writer may leave out.
     """
 
     def __init__(
@@ -73,92 +60,141 @@ class FileTable:
         schema: StructType,
         dated_by: str | None = None,
         file_format: str = "parquet",
+        defaults: Mapping[str, object] | None = None,
     ):
         self.spark = spark
         self.path = str(path).rstrip("/")
         self.schema = schema
         self.dated_by = dated_by
         self.file_format = file_format
-        self._versions = Folder(spark, f"{self.path}/_versions")
+        self.defaults = defaults or {}
+        self._folder = Folder(spark, self.path)
 
     def exists(self) -> bool:
         """Whether the table was ever created or written to."""
-        return self._versions.exists("1.json")
-
-    def version(self) -> Version:
-        """The newest version. They are numbered without gaps, so a binary search finds it without a listing."""
-
-        def is_absent(number: int) -> bool:
-            return not self._versions.exists(f"{number}.json")
+        return self._folder.exists("_emptied") or bool(self._folder.sizes("load=*"))
 
-        beyond = 1
-        while not is_absent(beyond):
-            beyond *= 2
-        newest = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_absent) - 1
-        return Version(**json.loads(self._versions.read_text(f"{newest}.json"))) if newest else Version()
+    def create(self) -> None:
+        """Make an empty table unless one exists."""
+        Folder(self.spark, f"{self.path}/_emptied").create()
 
     def has_applied(self, batch: Batch | None) -> bool:
-        """Whether this batch, or a later one of the same writer, is already part of the table."""
+        """Whether this batch has been stored, even if its rows have been rewritten since."""
         if batch is None:
             return False
-        last = self.version().batches.get(batch.writer)
-        return last is not None and last >= batch.number
+        self._finish_swaps()
+        return self._folder.exists(batch.folder) or self._folder.exists(f"_emptied/{batch.folder}")
+
+    def files(self, dates: Collection[str] | None = None) -> list[str]:
+        """The names of the data files of all or only of the given ISO dates."""
+        self._finish_swaps()
+        names = self._folder.sizes("load=*/*/part-*" if self.dated_by else "load=*/part-*")
+        return [name for name in names if dates is None or date_of_file(name) in dates]
+
+    def dates_of(self, rows: DataFrame) -> set[str] | None:
+        """The ISO dates under which `rows` would be stored, or None if the table is not dated."""
+        return self.dated_by and set(rows.agg(F.collect_set(utc_date(self.dated_by).cast("string"))).first()[0])
+
+    def read(self, dates: Collection[str] | None = None) -> DataFrame:
+        """The rows of all or only of the given ISO dates."""
+        self._finish_swaps()
+        rows = self._read([self.path] if self._folder.exists() else [])
+        return rows if dates is None else rows.where(F.col(DATE_COLUMN).isin([F.to_date(F.lit(day)) for day in dates]))
+
+    def read_files(self, files: Sequence[str]) -> DataFrame:
+        """The rows of some of `files()`, to compute their replacement from."""
+        return self._read([f"{self.path}/{name}" for name in files])
+
+    def typed(self, rows: DataFrame) -> DataFrame:
+        """Exactly the table's columns, with their types."""
+        missing = {name: F.lit(value) for name, value in self.defaults.items() if name not in rows.columns}
+        return rows.withColumns(missing).select([F.col(column.name).cast(column.dataType) for column in self.schema])
 
-    def read(self, dates: Collection[str] | None = None, version: Version | None = None) -> DataFrame:
-        """The rows of all or only of the given ISO dates, now or as of `version`. Later writes do not change them."""
+    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
+        """Add rows, creating the table if it is absent. A batch that was applied before is skipped."""
+        self.replace([], rows, batch)
+
+    def replace(self, files: Sequence[str], rows: DataFrame, batch: Batch | None = None) -> None:
+        """Put `rows` in the place of these `files`. Rows appended meanwhile are kept, and a rival rewrite is refused.
+
+        The swap takes a rename per file. If the job dies among them, the table's next reader or rewriter completes it.
+        """
+        if self.has_applied(batch):
+            return
+        load, draft = (batch or Batch(uuid4().hex, 0)).folder, self._write(rows)
+        if files:
+            swap = uuid4().hex
+            self._folder.publish_text(f"_replaced/{swap}/_files", "\n".join(files))
+            self._folder.rename(draft, f"_pending/{swap}.{load}")
+            if not self._swap(swap, load):
+                raise RuntimeError(f"Another job replaced rows of {self.path} in the meantime; nothing was changed")
+        else:
+            self._folder.rename(draft, load)
+            self._clear_away([load])
+        self.create()
+
+    def consolidate(self, min_loads: int = 16) -> None:
+        """Rewrite as one each date that has at least `min_loads` writes, as a stream's small batches leave behind."""
+        files = self.files()
+        loads = Counter(date for date, _ in {(date_of_file(name), _load_of_file(name)) for name in files})
+        if crowded := [name for name in files if loads[date_of_file(name)] >= min_loads]:
+            self.replace(crowded, self.read_files(crowded))
+
+    def _read(self, paths: list[str]) -> DataFrame:
         schema = struct(self.schema, **{DATE_COLUMN: DATE}) if self.dated_by else self.schema
-        paths = [f"{self.path}/{name}" for name in (version or self.version()).folders_of(dates)]
         if not paths:
             return no_rows(self.spark, schema)
         reader = self.spark.read.format(self.file_format).schema(schema).option("basePath", self.path)
         return reader.load(paths, lineSep="\n").select(schema.names)
 
-    def create(self) -> None:
-        """Make an empty table unless one exists."""
-        if not self.exists():
-            self._publish([], [], None)
+    def _write(self, rows: DataFrame) -> str:
+        draft, typed = f"_drafts/{uuid4().hex}", self.typed(rows)
+        if self.dated_by is None:
+            typed.write.save(f"{self.path}/{draft}", self.file_format, timeZone="UTC")
+        else:
+            # Rebalancing gives each date a few well-sized files and splits a busy date over many tasks.
+            dated = typed.withColumn(DATE_COLUMN, utc_date(self.dated_by)).hint("rebalance", DATE_COLUMN)
+            dated.write.save(f"{self.path}/{draft}", self.file_format, partitionBy=DATE_COLUMN)
+        return draft
+
+    def _finish_swaps(self) -> None:
+        for name in self._folder.sizes("_pending/*"):
+            self._swap(*name.removeprefix("_pending/").split(".", 1))
+
+    def _swap(self, swap: str, load: str) -> bool:
+        """Set the old files aside and bring in the new load, or undo that if another job has taken any of them."""
+        folder = self._folder
+        aside = {name: f"_replaced/{swap}/{name}" for name in folder.read_text(f"_replaced/{swap}/_files").split("\n")}
+        has_all = all(folder.move(name, new_name) or folder.exists(new_name) for name, new_name in aside.items())
+        folder.move(f"_pending/{swap}.{load}", load if has_all else f"_refused/{swap}")
+        if folder.exists(f"_pending/{swap}.{load}"):
+            raise OSError(f"Cannot move {self.path}/_pending/{swap}.{load}")
+        if folder.exists(f"_refused/{swap}"):
+            for name, new_name in aside.items():
+                folder.move(new_name, name)
+            return False
+        self._clear_away(set(map(_load_of_file, aside)))
+        return True
 
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Add rows, creating the table if it is absent. A batch that was applied before is skipped."""
-        if not self.has_applied(batch):
-            self._publish(self._write(rows), [], batch)
+    def _clear_away(self, loads: Collection[str]) -> None:
+        """Take loads without data files out of the readers' way. Their names still show that they were applied."""
+        for load in loads:
+            if not self._folder.sizes(f"{load}/*/part-*" if self.dated_by else f"{load}/part-*"):
+                self._folder.move(load, f"_emptied/{load}")
 
-    def replace(self, version: Version, dates: Collection[str], rows: DataFrame) -> None:
-        """In one step, retire what `version` held for these ISO dates and add `rows`. Later appends are kept."""
-        self._publish(self._write(rows), version.folders_of(dates), None)
 
-    def consolidate(self, min_loads: int = 16) -> None:
-        """Rewrite as one each date that has at least `min_loads` writes, as a stream's small batches leave behind."""
-        version = self.version()
-        if dates := version.dates(min_loads):
-            self.replace(version, dates, self.read(dates, version))
-
-    def _write(self, rows: DataFrame) -> list[str]:
-        # The letter keeps Spark from ever reading the name as a number.
-        load = f"load=x{uuid4().hex}"
-        typed = rows.select([F.col(column.name).cast(column.dataType) for column in self.schema])
-        if self.dated_by is None:
-            typed.write.save(f"{self.path}/{load}", self.file_format, timeZone="UTC")
-            return [load]
-        # Rebalancing gives each date a few well-sized files and splits a busy date over many tasks.
-        dated = typed.withColumn(DATE_COLUMN, utc_date(self.dated_by)).hint("rebalance", DATE_COLUMN)
-        dated.write.save(f"{self.path}/{load}", self.file_format, partitionBy=DATE_COLUMN)
-        return [f"{load}/{name}" for name in Folder(self.spark, f"{self.path}/{load}").subfolders()]
-
-    def _publish(self, added: list[str], retired: list[str], batch: Batch | None) -> None:
-        current = self.version()
-        if not set(retired).issubset(current.folders):
-            raise RuntimeError(f"Another job replaced rows of {self.path} in the meantime")
-        following = Version(
-            number=current.number + 1,
-            folders=sorted(set(current.folders).difference(retired).union(added)),
-            batches={**current.batches, batch.writer: batch.number} if batch else current.batches,
-        )
-        self._versions.publish_text(f"{following.number}.json", json.dumps(vars(following)))
-
-
-def _date_of(folder: str) -> str:
-    return folder.partition(f"/{DATE_COLUMN}=")[2]
+def stored_file_name() -> Column:
+    """For a row read from a `FileTable`, which of its `files()` holds it."""
+    return F.concat(F.lit("load="), F.substring_index(F.input_file_name(), "/load=", -1))
+
+
+def date_of_file(name: str) -> str:
+    """The ISO date of one of a table's `files()`, or '' if the table is not dated."""
+    return name.partition(f"/{DATE_COLUMN}=")[2].partition("/")[0]
+
+
+def _load_of_file(name: str) -> str:
+    return name.partition("/")[0]
 
 
 @dataclass(frozen=True)

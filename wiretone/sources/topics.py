@@ -7,20 +7,35 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from wiretone.schemas import PACKET_MESSAGES
 from wiretone.sources.files import Folder
 
+BATCH_BYTES_PER_CORE = 64 * 1024**2
+# Kafka bounds a batch by its number of messages, of about this size each.
+MESSAGE_BYTES = 400
+LINES_PER_FILE = 100_000
+
+
+def default_batch_bytes(spark: SparkSession) -> int:
+    """How much input a micro-batch takes unless told otherwise."""
+    return BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+
+
+def file_stream(spark: SparkSession, batch_bytes: int | None) -> DataStreamReader:
+    """A reader that takes files oldest first and in batches of bounded size, however large the backlog."""
+    return spark.readStream.option("maxBytesPerTrigger", batch_bytes or default_batch_bytes(spark))
+
 
 class Topic(Protocol):
     """A stream of messages."""
 
-    def read(self, spark: SparkSession, since: datetime | None = None) -> DataFrame:
+    def read(self, spark: SparkSession, since: datetime | None = None, batch_bytes: int | None = None) -> DataFrame:
         """A stream of `message_id`, `arrival_time` and `payload`, from the earliest message or from `since`."""
 
     def is_live(self) -> bool:
-        """Whether a batch always holds every message that has arrived by the wall clock."""
+        """Whether times of arrival follow the wall clock."""
 
 
 @dataclass(frozen=True)
@@ -34,13 +49,14 @@ class KafkaTopic:
     name: str
     options: Mapping[str, str] = field(default_factory=dict)
 
-    def read(self, spark: SparkSession, since: datetime | None = None) -> DataFrame:
+    def read(self, spark: SparkSession, since: datetime | None = None, batch_bytes: int | None = None) -> DataFrame:
         start = "latest" if since else "earliest"
         reader = spark.readStream.format("kafka").options(subscribe=self.name, startingOffsets=start)
+        reader = reader.option("maxOffsetsPerTrigger", (batch_bytes or default_batch_bytes(spark)) // MESSAGE_BYTES + 1)
         return from_kafka_records(reader.options(**self._client_options()).load())
 
     def is_live(self) -> bool:
-        return not any(option.lower().endswith("offsetspertrigger") for option in self.options)
+        return True
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         """A writer that publishes each `payload` as a message without a key."""
@@ -62,40 +78,42 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class LineFolder:
-    """Text files with one payload per line. A message arrives when a stream picks its file up."""
+    """Text files with one payload per line. A message arrives when its file is last modified.
+
+    The ids of a file's messages count up from a hash of its path. Numbering the lines needs each file in one piece, so
+    keep files to some tens of megabytes, as `writer` does.
+    """
 
     path: str
 
-    def read(self, spark: SparkSession, since: datetime | None = None) -> DataFrame:
+    def read(self, spark: SparkSession, since: datetime | None = None, batch_bytes: int | None = None) -> DataFrame:
         # A consumer may well start before the producer has made the folder.
-        lines = _written_since(spark.readStream.text(Folder(spark, self.path).create(), lineSep="\n"), since)
-        return lines.select(
-            F.xxhash64("_metadata.file_path", "value").alias("message_id"),
-            F.current_timestamp().alias("arrival_time"),
-            F.col("value").alias("payload"),
+        files = file_stream(spark, batch_bytes).text(Folder(spark, self.path).create(), wholetext=True)
+        lines = F.posexplode(F.split(F.regexp_replace("value", r"\n\z", ""), "\n")).alias("line", "payload")
+        numbered = _written_since(files, since).where(F.col("value") != "").select(
+            F.shiftrightunsigned(F.xxhash64("_metadata.file_path"), 2).alias("first_id"),
+            F.col("_metadata.file_modification_time").alias("arrival_time"),
+            lines,
         )
+        return numbered.select((F.col("first_id") + F.col("line")).alias("message_id"), "arrival_time", "payload")
 
     def is_live(self) -> bool:
         return True
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         """A writer that adds each `payload` as a line, exactly once."""
-        return messages.select("payload").writeStream.format("text").option("path", self.path)
+        writer = messages.select("payload").writeStream.format("text")
+        return writer.options(path=self.path, maxRecordsPerFile=LINES_PER_FILE)
 
 
 @dataclass(frozen=True)
 class MessageFolder:
-    """Parquet files of messages that carry their own id and arrival time, added in the order of arrival.
-
-    With `spread`, messages are dealt out to all cores, which pays when a batch has too few files to occupy them.
-    """
+    """Parquet files of messages that carry their own id and arrival time, added in the order of arrival."""
 
     path: str
-    spread: bool = False
 
-    def read(self, spark: SparkSession, since: datetime | None = None) -> DataFrame:
-        messages = _written_since(spark.readStream.schema(PACKET_MESSAGES).parquet(self.path), since)
-        return messages.repartition(spark.sparkContext.defaultParallelism, "message_id") if self.spread else messages
+    def read(self, spark: SparkSession, since: datetime | None = None, batch_bytes: int | None = None) -> DataFrame:
+        return _written_since(file_stream(spark, batch_bytes).schema(PACKET_MESSAGES).parquet(self.path), since)
 
     def is_live(self) -> bool:
         return False
@@ -114,7 +132,9 @@ def open_topic(address: str) -> KafkaTopic | MessageFolder | LineFolder:
     return LineFolder(address)
 
 
-def read_capture_logs(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
+def read_capture_logs(
+    spark: SparkSession, path: str, streaming: bool = False, batch_bytes: int | None = None
+) -> DataFrame:
     """The `raw_line`s of the sniffer logs in a folder, as they are now or as a stream of new files."""
-    reader = spark.readStream if streaming else spark.read
+    reader = file_stream(spark, batch_bytes) if streaming else spark.read
     return reader.text(str(path), lineSep="\n").withColumnRenamed("value", "raw_line")

@@ -1,0 +1,32 @@
+"""Inserting new keys into a stored table and updating known ones, by rewriting only the files that hold them."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from wiretone.plans.workspace import staged
+from wiretone.sources.tables import Batch, FileTable, stored_file_name
+
+
+def upsert(
+    table: FileTable, rows: DataFrame, keys: Sequence[str], combine: Sequence[Column] = (), batch: Batch | None = None
+) -> None:
+    """Leave one row for each key of `rows`: the `combine` aggregates over its new and stored rows, or else its new row.
+
+    Keys must not be null, and on a dated table they must decide the date. A batch that was applied before is skipped.
+    """
+    if table.has_applied(batch):
+        return
+    with staged(table.typed(rows), "changes") as changes:
+        changed_keys, files = changes.select(*keys).distinct(), []
+        if table.exists():
+            located = table.read(table.dates_of(changes)).select(*keys, stored_file_name().alias("file"))
+            holders = located.join(changed_keys, list(keys), "left_semi").agg(F.collect_set("file"))
+            files = holders.first()[0]
+        stored = table.typed(table.read_files(files))
+        if combine:
+            known = stored.join(changed_keys, list(keys), "left_semi")
+            changes = known.unionByName(changes).groupBy(*keys).agg(*combine)
+        untouched = stored.join(changed_keys, list(keys), "left_anti")
+        table.replace(files, untouched.unionByName(changes, allowMissingColumns=True), batch)

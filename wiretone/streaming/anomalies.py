@@ -1,40 +1,39 @@
 """Alerts from a stream of subscriber statistics, which arrive as Parquet files in the order of `record_timestamp`."""
 
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wiretone.functions.times import MICROS, floor_time
-from wiretone.operators.anomalies import STANDARD_RULES, Rule
-from wiretone.operators.baselines import MIN_HISTORY, stored_samples
-from wiretone.plans.workspace import cached
-from wiretone.schemas import CONNECTION, LONG, SUBSCRIBER_STATS, TEXT, TIME, struct
-from wiretone.sources.keyed_tables import KeyedTable
+from wiretone.functions.times import add_seconds
+from wiretone.operators.anomalies import STANDARD_RULES, Rule, apply_rules, as_stored_anomalies
+from wiretone.operators.baselines import MIN_HISTORY, baseline_from_history, stored_samples
+from wiretone.operators.grains import minute_rows
+from wiretone.plans.workspace import run_together
+from wiretone.schemas import CONNECTION, LONG, STORED_STATS, TEXT, TIME, struct
 from wiretone.sources.tables import Batch, Sink
+from wiretone.streaming.histories import with_history
 from wiretone.streaming.runs import StreamRun
-from wiretone.streaming.watchers import TableWatcher, Watcher
 
-_CONNECTION = struct(subscriber=TEXT, second_party=TEXT)
-LAST_SAMPLES = struct(_CONNECTION, record_timestamp=TIME, samples_seen=LONG)
-SILENCE_ALERTS = struct(_CONNECTION, silent_since=TIME, alert_time=TIME, samples_seen=LONG)
+SILENCE_ALERTS = struct(subscriber=TEXT, second_party=TEXT, silent_since=TIME, alert_time=TIME, samples_seen=LONG)
 
 SILENCE_SECONDS = 600
 
 
-def stream_anomalies(
-    run: StreamRun,
-    stats_folder: str,
-    target: Sink,
-    rules: Sequence[Rule] = STANDARD_RULES,
-    watcher_type: type[Watcher] = TableWatcher,
-) -> None:
+def raise_anomalies(samples: DataFrame, batch: Batch, rules: Sequence[Rule], sinks: Sequence[Sink]) -> None:
+    """Judge a batch of samples against the `history` that each brings along, and send the anomalies to all `sinks`."""
+    found = apply_rules(baseline_from_history(samples), "record_timestamp", rules)
+    stored = as_stored_anomalies(found, "record_timestamp")
+    run_together(samples.sparkSession, *(partial(sink.append, stored, batch) for sink in sinks))
+
+
+def stream_anomalies(run: StreamRun, stats_folder: str, target: Sink, rules: Sequence[Rule] = STANDARD_RULES) -> None:
     """Raise each anomaly once. A sample is judged when a later row shows that no larger repeat of it can follow."""
-    stats = run.spark.readStream.schema(SUBSCRIBER_STATS).parquet(str(stats_folder))
-    samples = stored_samples(run.watermarked(stats, "record_timestamp", delay_seconds=1))
-    watcher = watcher_type(run, rules, [target])
+    samples = stored_samples(run.watermarked(_read_minutes(run, stats_folder), "record_timestamp", delay_seconds=1))
+    samples = with_history(run, samples, "record_timestamp", F.col("bytes"))
     with run:
-        run.each_staged_batch("anomalies", watcher.prepare(samples), watcher.inspect)
+        run.each_staged_batch("anomalies", samples, partial(raise_anomalies, rules=rules, sinks=[target]))
 
 
 def stream_silent_connections(
@@ -42,48 +41,20 @@ def stream_silent_connections(
 ) -> None:
     """Alert once when an established connection has had no sample for `silence_seconds`, which no drop rule can see.
 
-    The clock is the newest `record_timestamp` of any connection, so an alert never waits for the silent one.
+    A silence is the end of a session window. The clock is the newest `record_timestamp` of any connection, so an alert
+    never waits for the silent one.
     """
-    last_samples = KeyedTable(run.spark, f"{run.checkpoint}/last-samples", LAST_SAMPLES, CONNECTION)
-    newest_time = F.max(F.unix_micros("record_timestamp"))
-    deadline = F.unix_micros("record_timestamp") + silence_seconds * MICROS
-
-    def raise_alerts(stats: DataFrame, batch: Batch) -> None:
-        if last_samples.has_applied(batch):
-            return
-        stored = last_samples.changes.read()
-        clock_before, clock = stored.agg(newest_time).first()[0], stats.agg(newest_time).first()[0]
-        # A sample whose deadline the clock had passed before this batch has had its alert, if it was due one.
-        is_pending = F.lit(True) if clock_before is None else deadline >= clock_before
-        watched = stats.select(*CONNECTION).union(stored.where(is_pending).select(*CONNECTION))
-        samples = last_samples.rows_for(watched).unionByName(stats.withColumn("samples_seen", F.lit(1)))
-        with cached(_period_ends(samples, silence_seconds)) as ends:
-            quiet_until = F.coalesce(F.unix_micros("next_time"), F.lit(clock))
-            silent = ends.where(is_pending & (quiet_until > deadline) & (F.col("samples_seen") >= MIN_HISTORY))
-            times = {"silent_since": F.col("record_timestamp"), "alert_time": F.timestamp_micros(deadline)}
-            target.append(silent.withColumns(times), batch)
-            last_samples.upsert(ends.where(F.col("next_time").isNull()), batch)
-
-    stream = run.spark.readStream.schema(SUBSCRIBER_STATS).parquet(str(stats_folder))
+    # Watermarks move by milliseconds. With time stretched a thousandfold, they tell microseconds apart.
+    stretched = F.timestamp_millis(F.unix_micros("record_timestamp")).alias("stretched")
+    moments = _read_minutes(run, stats_folder).select(*CONNECTION, "record_timestamp", stretched)
+    samples = moments.withWatermark("stretched", "1 millisecond").dropDuplicates()
+    sessions = samples.groupBy(F.session_window("stretched", f"{1_000 * silence_seconds} seconds"), *CONNECTION)
+    ended = sessions.agg(F.max("record_timestamp").alias("silent_since"), F.count("*").alias("samples"))
+    counted = with_history(run, ended.drop("session_window"), "silent_since", F.col("samples"))
+    alerts = counted.withColumnRenamed("running_total", "samples_seen").where(F.col("samples_seen") >= MIN_HISTORY)
     with run:
-        run.each_staged_batch("silence", stream.select(*CONNECTION, "record_timestamp"), raise_alerts)
-
+        run.append_to("silence", alerts.withColumn("alert_time", add_seconds("silent_since", silence_seconds)), target)
 
-def _period_ends(samples: DataFrame, seconds: int) -> DataFrame:
-    """Each connection's last sample in every period of `seconds`: the only ones that so long a silence can follow.
 
-    `samples_seen` comes in as the number of samples that a row stands for, and goes out as the running count.
-    """
-    distinct = samples.groupBy(*CONNECTION, "record_timestamp").agg(F.max("samples_seen").alias("samples"))
-    periods = distinct.groupBy(*CONNECTION, floor_time("record_timestamp", seconds)).agg(
-        F.min("record_timestamp").alias("first_time"),
-        F.max("record_timestamp").alias("record_timestamp"),
-        F.sum("samples").alias("samples"),
-    )
-    in_order = Window.partitionBy(*CONNECTION).orderBy("first_time")
-    return periods.select(
-        *CONNECTION,
-        "record_timestamp",
-        F.sum("samples").over(in_order.rowsBetween(Window.unboundedPreceding, 0)).alias("samples_seen"),
-        F.lead("first_time").over(in_order).alias("next_time"),
-    )
+def _read_minutes(run: StreamRun, stats_folder: str) -> DataFrame:
+    return minute_rows(run.read_parquet(stats_folder, STORED_STATS))

@@ -1,36 +1,36 @@
 """The live monitors: from the packet topic to subscriber statistics, destination statistics and anomalies.
 
-A first query decodes the topic into a Parquet archive, so JSON is parsed once. Two more read only the columns they
-need from that archive. Windows follow the time of arrival, so a packet with a wrong or missing capture time counts.
+A first query decodes and attributes the topic into a Parquet archive. Two more read only the columns they need from
+there. Windows follow the time of arrival, so a packet with a wrong or missing capture time counts.
+
+Every packet counts. Windows wait `skew_seconds` for a partition or file that lags behind the others, and what comes
+even later is added to the stored row. Such a correction raises no anomaly and does not change a baseline.
 """
 
 from collections.abc import Sequence
-from typing import Literal, get_args
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wiretone.functions.times import floor_time, micros_between
 from wiretone.operators import rollups
 from wiretone.operators.anomalies import STANDARD_RULES, HighTraffic, Rule
-from wiretone.operators.attribution import user_traffic
-from wiretone.operators.filters import valid_packets
-from wiretone.operators.messages import DECODED_MESSAGES, WELL_FORMED, decode_messages, well_formed
+from wiretone.operators.attribution import attribute_traffic
+from wiretone.operators.filters import exclude_protocols, valid_packets
 from wiretone.plans.workspace import run_together
+from wiretone.schemas import CONNECTION
 from wiretone.sources.datasets import TrafficTables
 from wiretone.sources.registry import read_registry
 from wiretone.sources.tables import Batch, FileTable, Sink
 from wiretone.sources.topics import Topic
+from wiretone.sources.upserts import upsert
+from wiretone.streaming.anomalies import raise_anomalies
+from wiretone.streaming.archive import Position, archive_topic
+from wiretone.streaming.histories import with_history
 from wiretone.streaming.runs import StreamRun
-from wiretone.streaming.watchers import TableWatcher, Watcher
-
-Position = Literal["earliest", "latest"]
 
-# How far the arrival times of a topic's partitions may be out of step.
-ARRIVAL_SKEW_SECONDS = 10
-# Decoding runs more often than the windows that wait for it.
-DECODINGS_PER_INTERVAL = 4
-# The status of archive rows that only say up to when the topic has been read.
-TICK = "tick"
+SKEW_SECONDS = 10
 
 
 def monitor_traffic(
@@ -42,15 +42,17 @@ def monitor_traffic(
     alerts: Sink,
     starting: Position = "latest",
     rules: Sequence[Rule] = STANDARD_RULES,
-    watcher_type: type[Watcher] = TableWatcher,
+    skew_seconds: int = SKEW_SECONDS,
 ) -> None:
     """Fill the tables by subscriber and second party, and send every anomaly to `alerts` as well."""
-    subscribers = run.snapshot(read_registry(run.spark, registry_path))
+    by_registry = partial(attribute_traffic, subscribers=run.snapshot(read_registry(run.spark, registry_path)))
+    seconds, slide = rollups.DESTINATION_WINDOW_SECONDS, rollups.DESTINATION_SLIDE_SECONDS
     with run:
-        packets, ticks = _archive_topic(run, topic, archive, starting)
-        traffic = run.watermarked(user_traffic(packets, subscribers), "arrival_time", ARRIVAL_SKEW_SECONDS, ticks)
-        watcher = watcher_type(run, rules, [tables.traffic_anomalies, alerts])
-        _fill_tables(run, traffic, rollups.destination_windows(traffic, "arrival_time"), tables, watcher)
+        packets, ticks = archive_topic(run, topic, archive, starting, skew_seconds, by_registry)
+        traffic = run.watermarked(exclude_protocols(packets), "counted_at", 0, ticks)
+        panes = _panes(traffic, ["second_party"], slide)
+        destinations = rollups.slide_panes(panes, ["second_party", "lateness"], seconds, slide)
+        _fill_tables(run, traffic, destinations, tables, rules, [tables.traffic_anomalies, alerts])
 
 
 def monitor_mac_traffic(
@@ -60,65 +62,67 @@ def monitor_mac_traffic(
     tables: TrafficTables,
     min_score: float = HighTraffic.min_score,
     starting: Position = "earliest",
-    watcher_type: type[Watcher] = TableWatcher,
+    skew_seconds: int = SKEW_SECONDS,
 ) -> None:
     """Fill the tables by hardware address, which needs no registry, and flag minutes by their z-score.
 
     The source MAC takes the place of the subscriber and the destination MAC that of the second party. Destination
     statistics are per minute here, and do not overlap.
     """
-    with run:
-        packets, ticks = _archive_topic(run, topic, archive, starting)
-        traffic = valid_packets(packets).withColumnsRenamed({"source_mac": "subscriber", "dest_mac": "second_party"})
-        traffic = run.watermarked(traffic, "arrival_time", ARRIVAL_SKEW_SECONDS, ticks)
-        destinations = rollups.panes(traffic, ["second_party"], rollups.WINDOW_SECONDS, "arrival_time")
-        watcher = watcher_type(run, [HighTraffic(min_score)], [tables.traffic_anomalies])
-        _fill_tables(run, traffic, rollups.with_bounds(destinations), tables, watcher)
 
+    def by_address(messages: DataFrame) -> DataFrame:
+        return messages.withColumns({"subscriber": F.col("source_mac"), "second_party": F.col("dest_mac")})
+
+    with run:
+        packets, ticks = archive_topic(run, topic, archive, starting, skew_seconds, by_address)
+        traffic = run.watermarked(valid_packets(packets), "counted_at", 0, ticks)
+        destinations = rollups.with_bounds(_panes(traffic, ["second_party"], rollups.WINDOW_SECONDS))
+        _fill_tables(run, traffic, destinations, tables, [HighTraffic(min_score)], [tables.traffic_anomalies])
 
-def read_archive(spark: SparkSession, archive: str) -> DataFrame:
-    """The packets in a monitor's archive, or in any other Parquet folder of packets, for a backfill."""
-    rows = spark.read.schema(DECODED_MESSAGES).parquet(str(archive))
-    return well_formed(rows.fillna(WELL_FORMED, "status"))
 
+def _panes(traffic: DataFrame, keys: Sequence[str], seconds: int) -> DataFrame:
+    """Totals by when packets are counted, and by their `lateness`: how many microseconds earlier their own pane was."""
+    lateness = micros_between(floor_time("arrival_time", seconds), floor_time("counted_at", seconds))
+    return rollups.panes(traffic.withColumn("lateness", lateness), [*keys, "lateness"], seconds, "counted_at")
 
-def _archive_topic(
-    run: StreamRun, topic: Topic, archive: str, starting: Position
-) -> tuple[DataFrame, DataFrame | None]:
-    """Start decoding, and return the archive's streams of packets and, for a live topic, of ticks.
 
-    Malformed messages are counted in the log and stay in the archive, each with its payload and the reason. A tick in
-    every batch lets windows close while the network is silent; travelling with the packets, it cannot overtake them.
-    """
-    if starting not in get_args(Position):
-        raise ValueError(f"A job starts at the earliest or the latest message, not at {starting!r}")
-    since = run.first_started() if starting == "latest" else None
-    counts = F.count("*").alias("messages"), F.count_if(F.col("status") != WELL_FORMED).alias("malformed_messages")
-    rows = decode_messages(topic.read(run.spark, since)).observe("decoded", *counts)
-    if topic.is_live():
-        pulse = run.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
-        tick = pulse.select(F.current_timestamp().alias("arrival_time"), F.lit(TICK).alias("status"))
-        rows = rows.unionByName(tick, allowMissingColumns=True)
-    writer = rows.writeStream.format("parquet").option("path", str(archive))
-    run.start("decode", writer, run.interval_seconds / DECODINGS_PER_INTERVAL)
-    run.finish_stage()
-    archived = run.spark.readStream.schema(DECODED_MESSAGES).parquet(str(archive))
-    return well_formed(archived), archived.where(F.col("status") == TICK) if topic.is_live() else None
+def _recorded(windows: DataFrame) -> DataFrame:
+    own_end = F.timestamp_micros(F.unix_micros("window_end") - F.col("lateness"))
+    return rollups.as_stored_stats(windows.withColumn("window_end", own_end)).drop("window_start", "window_end")
 
 
 def _fill_tables(
-    run: StreamRun, traffic: DataFrame, destinations: DataFrame, tables: TrafficTables, watcher: Watcher
+    run: StreamRun,
+    traffic: DataFrame,
+    destinations: DataFrame,
+    tables: TrafficTables,
+    rules: Sequence[Rule],
+    anomaly_sinks: Sequence[Sink],
 ) -> None:
-    def store_minutes(minutes: DataFrame, batch: Batch) -> None:
+    def store_minutes(rows: DataFrame, batch: Batch) -> None:
         run_together(
             run.spark,
-            lambda: tables.subscriber_stats.append(minutes, batch),
-            lambda: watcher.inspect(minutes, batch),
+            lambda: _store(tables.subscriber_stats, CONNECTION, rows, batch),
+            lambda: raise_anomalies(rows.where("lateness = 0"), batch, rules, anomaly_sinks),
         )
 
     for table in tables:
         if isinstance(table, FileTable):
             table.create()
-    minutes = rollups.subscriber_windows(traffic, "arrival_time")
-    run.each_staged_batch("subscribers", watcher.prepare(rollups.as_stored_stats(minutes)), store_minutes)
-    run.append_to("destinations", rollups.as_stored_stats(destinations), tables.global_stats)
+    minutes = _recorded(rollups.with_bounds(_panes(traffic, CONNECTION, rollups.WINDOW_SECONDS)))
+    samples = with_history(run, minutes, "record_timestamp", F.when(F.col("lateness") == 0, F.col("bytes")))
+    run.each_staged_batch("subscribers", samples, store_minutes)
+    run.each_staged_batch("destinations", _recorded(destinations), partial(_store, tables.global_stats, ["second_party"]))
+
+
+def _store(table: Sink, keys: Sequence[str], windows: DataFrame, batch: Batch) -> None:
+    """Append the closed windows and add late totals to their stored rows. A database gets those as further rows."""
+    table.append(windows.where("lateness = 0"), batch)
+    late, corrections = windows.where("lateness > 0"), Batch(f"{batch.writer}-late", batch.number)
+    if late.isEmpty():
+        return
+    if isinstance(table, FileTable):
+        sums = [F.sum(name).alias(name) for name in ("packets", "bytes") if name in table.schema.names]
+        upsert(table, late, ["record_timestamp", *keys], [*sums, F.max("last_seen").alias("last_seen")], corrections)
+    else:
+        table.append(late, corrections)

@@ -12,8 +12,8 @@ from wiretone.operators import rollups
 from wiretone.operators.attribution import user_traffic
 from wiretone.operators.filters import ALLOWED_LAG_SECONDS, is_late, is_on_time
 from wiretone.schemas import CAPTURED_FIELDS, CONNECTION, DATE_COLUMN, LONG, PACKETS, TEXT, TIME, struct
-from wiretone.sources.keyed_tables import KeyedTable
-from wiretone.sources.tables import Batch
+from wiretone.sources.tables import Batch, FileTable
+from wiretone.sources.upserts import upsert
 from wiretone.streaming.runs import StreamRun
 
 _BOUNDS = struct(window_start=TIME, window_end=TIME)
@@ -26,7 +26,7 @@ def stream_subscriber_windows(
     run: StreamRun, packet_folder: str, subscribers: DataFrame, target: str, allowed_lag: int = ALLOWED_LAG_SECONDS
 ) -> None:
     """Append each minute's totals per subscriber and second party to the Parquet table `target` once it is final."""
-    traffic = _on_time(run, user_traffic(read_packets(run.spark, packet_folder), subscribers), allowed_lag)
+    traffic = _on_time(run, user_traffic(run.read_parquet(packet_folder, PACKETS), subscribers), allowed_lag)
     _append_by_date(run, rollups.subscriber_windows(traffic), "window_start", target)
 
 
@@ -34,7 +34,7 @@ def stream_destination_windows(
     run: StreamRun, packet_folder: str, subscribers: DataFrame, target: str, allowed_lag: int = ALLOWED_LAG_SECONDS
 ) -> None:
     """Append each sliding window's totals per second party to the Parquet table `target` once it is final."""
-    traffic = _on_time(run, user_traffic(read_packets(run.spark, packet_folder), subscribers), allowed_lag)
+    traffic = _on_time(run, user_traffic(run.read_parquet(packet_folder, PACKETS), subscribers), allowed_lag)
     _append_by_date(run, rollups.destination_windows(traffic), "window_start", target)
 
 
@@ -45,21 +45,20 @@ def stream_distinct_packets(
 
     This groups instead of calling `dropDuplicates`, which on a stream would send a whole retry storm to one task.
     """
-    packets = _on_time(run, read_packets(run.spark, packet_folder), allowed_lag)
+    packets = _on_time(run, run.read_parquet(packet_folder, PACKETS), allowed_lag)
     _append_by_date(run, packets.groupBy(*CAPTURED_FIELDS).agg(F.count("*").alias("copies")), "event_time", target)
 
 
-def corrected_windows(spark: SparkSession, path: str) -> KeyedTable:
+def corrected_windows(spark: SparkSession, path: str) -> FileTable:
     """The table that `stream_late_corrections` keeps."""
-    schema = struct(SUBSCRIBER_WINDOWS, late_packets=LONG)
-    return KeyedTable(spark, path, schema, ["window_start", "window_end", *CONNECTION], dated_by="window_start")
+    return FileTable(spark, path, struct(SUBSCRIBER_WINDOWS, late_packets=LONG), dated_by="window_start")
 
 
 def stream_late_corrections(
     run: StreamRun,
     packet_folder: str,
     subscribers: DataFrame,
-    target: KeyedTable,
+    target: FileTable,
     allowed_lag: int = ALLOWED_LAG_SECONDS,
 ) -> None:
     """Keep per-minute totals complete: a packet is added to its window however late it comes, and none is dropped."""
@@ -67,15 +66,11 @@ def stream_late_corrections(
     def correct(traffic: DataFrame, batch: Batch) -> None:
         late = F.count_if(is_late(allowed_lag)).alias("late_packets")
         windows = rollups.with_bounds(rollups.panes(traffic, CONNECTION, rollups.WINDOW_SECONDS, "event_time", late))
-        target.merge(windows, [*rollups.merged_totals(), F.sum("late_packets").alias("late_packets")], batch)
+        combine = [*rollups.merged_totals(), F.sum("late_packets").alias("late_packets")]
+        upsert(target, windows, [*_BOUNDS.names, *CONNECTION], combine, batch)
 
     with run:
-        run.each_batch("corrections", user_traffic(read_packets(run.spark, packet_folder), subscribers), correct)
-
-
-def read_packets(spark: SparkSession, packet_folder: str) -> DataFrame:
-    """The stream of packets in a folder of Parquet files."""
-    return spark.readStream.schema(PACKETS).parquet(str(packet_folder))
+        run.each_batch("corrections", user_traffic(run.read_parquet(packet_folder, PACKETS), subscribers), correct)
 
 
 def _on_time(run: StreamRun, packets: DataFrame, allowed_lag: int) -> DataFrame:

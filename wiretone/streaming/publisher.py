@@ -23,7 +23,8 @@ def publish_captures(
 
     Logs for each batch, and returns for the whole run, the `lines_read` and `packets_sent`.
     """
-    lines = read_capture_logs(run.spark, logs, streaming=True).observe("read", F.count("*").alias("lines_read"))
+    lines = read_capture_logs(run.spark, logs, streaming=True, batch_bytes=run.batch_bytes)
+    lines = lines.observe("read", F.count("*").alias("lines_read"))
     messages = encode_messages(packets_to_publish(lines, reverse_dns, excluded_hosts))
     with run:
         run.start("publish", topic.writer(messages.observe("sent", F.count("*").alias("packets_sent"))))

@@ -1,61 +1,61 @@
 """Feeding an archived table to a streaming job, to reprocess history or to rehearse a deployment."""
 
 import math
+import time
 from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
-from wiretone.plans.ordered import slice_number
-from wiretone.plans.sizing import estimated_bytes, use_all_cores
+from wiretone.plans.sizing import estimated_bytes
 from wiretone.plans.workspace import scratch_folder
-from wiretone.sources.datasets import load_table, stored_table
+from wiretone.sources.datasets import load_table
 from wiretone.sources.files import Folder
+from wiretone.sources.topics import default_batch_bytes
 from wiretone.streaming.runs import Mode, StreamRun
 
-SLICE_BYTES_PER_CORE = 64 * 1024**2
+MIN_BATCHES = 3
+# How much of the stored table goes into one file of the stream.
+FILE_BYTES = 8 * 1024**2
 
 
 class Replay:
     """A table of a data folder as a stream of files at `source`, in the order of the column `order`.
 
-    Iterating gives the runs with which a streaming job should take the files in; the last tells it that the input has
-    ended. A table that fits one micro-batch is read where it lies. A larger one is cut into slices in a single pass,
-    and the job stops and resumes between them, so that its state never holds more than one slice's windows. With
-    `text_column`, the files hold that column as lines of text.
+    The table is range-partitioned into files, which the job takes in as several micro-batches of bounded size.
+    Iterating gives the job's `runs`, each with its share of the files; the last tells it that the input has ended.
+    More than one rehearses stopping and resuming. With `text_column`, the files hold that column as lines of text.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        data_dir: str,
-        table: str,
-        order: str,
-        min_slices: int = 1,
-        text_column: str | None = None,
+        self, spark: SparkSession, data_dir: str, table: str, order: str, runs: int = 1, text_column: str | None = None
     ):
         self.spark = spark
         self.order = order
+        self.runs = runs
         self.text_column = text_column
         self.rows = load_table(spark, data_dir, table)
-        slice_bytes = SLICE_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-        self.slices = max(min_slices, math.ceil(estimated_bytes(self.rows) / slice_bytes))
         # A fresh folder for the job's checkpoint, in which the caller can also put the job's targets.
         self.folder = scratch_folder(spark, f"replay-{table}")
-        self.in_place = self.slices == 1 and not text_column and not stored_table(spark, data_dir, table).exists()
-        # The braces make a pattern of the path, without which Spark streams only from folders and not from one file.
-        self.source = f"{data_dir}/{{{table}.parquet}}" if self.in_place else f"{self.folder}/delivered-*"
+        self.source = f"{self.folder}/delivered"
 
     def __iter__(self) -> Iterator[StreamRun]:
-        if not self.in_place:
-            self._write_slices()
-        folder = Folder(self.spark, self.folder)
-        for number in range(self.slices):
-            if folder.exists(f"waiting/slice={number}"):
-                folder.rename(f"waiting/slice={number}", f"delivered-{number}")
-            mode = Mode.FINISH if number == self.slices - 1 else Mode.CATCH_UP
-            yield StreamRun(self.spark, f"{self.folder}/checkpoint", mode)
-
-    def _write_slices(self) -> None:
-        number = slice_number(self.rows, self.order, self.slices).alias("slice")
-        sliced = use_all_cores(self.rows, self.order).select(self.text_column or "*", number)
-        sliced.write.save(f"{self.folder}/waiting", "text" if self.text_column else "parquet", partitionBy="slice")
+        folder, sizes = Folder(self.spark, self.folder), self._write_files()
+        share = sum(sizes.values()) // MIN_BATCHES + max(sizes.values(), default=0) + 1
+        batch_bytes, now = min(share, default_batch_bytes(self.spark)), time.time_ns() // 1_000_000
+        Folder(self.spark, self.source).create()
+        for run in range(self.runs):
+            for number, name in enumerate(sizes):
+                if number * self.runs // len(sizes) == run:
+                    # A stream takes files in the order of their modification times.
+                    folder.set_modified(name, now - len(sizes) + number)
+                    folder.rename(name, name.replace("waiting/", "delivered/"))
+            mode = Mode.FINISH if run == self.runs - 1 else Mode.CATCH_UP
+            yield StreamRun(self.spark, f"{self.folder}/checkpoint", mode, batch_bytes=batch_bytes)
+
+    def _write_files(self) -> dict[str, int]:
+        by_size = math.ceil(estimated_bytes(self.rows) / FILE_BYTES)
+        files = max(by_size, self.spark.sparkContext.defaultParallelism, 4 * MIN_BATCHES)
+        ranges = self.rows.repartitionByRange(files, self.order).select(self.text_column or "*")
+        ranges.write.save(f"{self.folder}/waiting", "text" if self.text_column else "parquet")
+        sizes = Folder(self.spark, self.folder).sizes("waiting/part-*")
+        return dict(sorted(sizes.items(), key=lambda entry: int(entry[0].split("-")[1])))

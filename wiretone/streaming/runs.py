@@ -2,8 +2,7 @@
 
 import logging
 from collections import Counter
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from datetime import UTC, datetime
 from enum import StrEnum
 from uuid import uuid4
@@ -12,21 +11,38 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
-from wiretone.plans.workspace import is_single_machine, staged, written_to
+from wiretone.plans.workspace import is_single_machine, session_settings, staged, written_to
 from wiretone.sources.files import Folder
 from wiretone.sources.tables import Batch, Sink
+from wiretone.sources.topics import file_stream
 
 log = logging.getLogger(__name__)
 
 SAVE_INTERVAL_SECONDS = 60
+# A result passes up to four triggers on its way through a job's queries, and should take no more than one interval.
+TRIGGERS_PER_INTERVAL = 4
+STATE_BUCKETS_PER_PARTITION = 4
 END_OF_TIME = datetime(9999, 1, 1, tzinfo=UTC)
 
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+STREAM_SETTINGS = {
+    # State that can outgrow the heap and is looked up by key, saved as changes instead of snapshots.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.multipleWatermarkPolicy": "min",
+}
+
+BatchHandler = Callable[[DataFrame, Batch], None]
+
 
 class Mode(StrEnum):
     """How long a run lasts."""
 
-    # Until it is stopped, saving its progress at every interval.
+    # Until it is stopped, saving its progress several times in every interval.
     FOLLOW = "follow"
     # Until the present input is processed. Open windows wait for the next run.
     CATCH_UP = "catch-up"
@@ -35,7 +51,10 @@ class Mode(StrEnum):
 
 
 class StreamRun:
-    """Jobs start their queries inside `with run:`. Leaving the block waits for them, and stops all if one fails."""
+    """Jobs start their queries inside `with run:`. Leaving the block waits for them, and stops all if one fails.
+
+    A micro-batch takes at most `batch_bytes` of input, by default 64 MB for each core.
+    """
 
     def __init__(
         self,
@@ -43,15 +62,19 @@ class StreamRun:
         checkpoint: str,
         mode: Mode = Mode.FOLLOW,
         interval_seconds: float = SAVE_INTERVAL_SECONDS,
+        batch_bytes: int | None = None,
     ):
         self.spark = spark
         self.checkpoint = str(checkpoint).rstrip("/")
         self.mode = Mode(mode)
         self.interval_seconds = interval_seconds
+        self.batch_bytes = batch_bytes
         # What the queries observed during this run, added up over their batches.
         self.counts: Counter[str] = Counter()
         self._last_batches: dict[StreamingQuery, int] = {}
         self._is_stopped = False
+        self._end_markers: Folder | None = None
+        self._windowed_writers: dict[str, DataStreamWriter] = {}
 
     def __enter__(self) -> "StreamRun":
         if self._is_stopped:
@@ -62,6 +85,7 @@ class StreamRun:
         try:
             if error_type is None:
                 self._wait()
+                self._close_windows()
         finally:
             self.stop()
 
@@ -73,51 +97,64 @@ class StreamRun:
 
     def first_started(self) -> datetime:
         """When the job first ran with this checkpoint, which is where a start at the latest message begins."""
-        folder = Folder(self.spark, self.checkpoint)
-        if not folder.exists("first-started"):
-            folder.publish_text("first-started", datetime.now(UTC).isoformat())
-        return datetime.fromisoformat(folder.read_text("first-started"))
+        return datetime.fromisoformat(self._decided_once("first-started", datetime.now(UTC).isoformat()))
+
+    def state_buckets(self) -> int:
+        """Into how many groups keys are hashed ahead of a stateful Python step. It never changes for a checkpoint."""
+        return int(self._decided_once("state-buckets", STATE_BUCKETS_PER_PARTITION * _state_partitions(self.spark)))
+
+    def read_parquet(self, folder: str, schema: StructType) -> DataFrame:
+        """The stream of the files in and below a folder, in the order of their modification times."""
+        return file_stream(self.spark, self.batch_bytes).schema(schema).parquet(str(folder), recursiveFileLookup=True)
 
     def snapshot(self, rows: DataFrame) -> DataFrame:
         """A copy of a static input for this run, so that edits to the original cannot disturb the job."""
         return written_to(rows, f"{self.checkpoint}/snapshots/{uuid4().hex}")
 
     def watermarked(self, rows: DataFrame, time: str, delay_seconds: int, ticks: DataFrame | None = None) -> DataFrame:
-        """`rows` with a watermark that also follows `ticks`, and jumps to the end of time when the input is finished.
+        """`rows` with a watermark, which jumps to the end of time when the input is finished.
 
-        Spark closes a window only on seeing a later row, so the last ones would stay open forever. Ticks, and a marker
-        from an otherwise empty source, supply such rows and are dropped right after the watermark has seen them.
-        Apply filters before this call: Catalyst would push later ones down and drop them too early.
+        Spark closes a window only on seeing a later row, so the last ones would stay open forever. A marker from an
+        otherwise empty source supplies such a row, and is dropped right after the watermark has seen it. With `ticks`,
+        the watermark follows those instead of the rows. Apply filters before this call: Catalyst would push later ones
+        down and drop markers and ticks too early.
         """
+
+        def with_watermark(stream: DataFrame) -> DataFrame:
+            # Only a condition on the watermark's own column is certain to stay behind the watermark.
+            is_row = F.col(time) < F.col("_kept_before")
+            return stream.withWatermark(time, f"{delay_seconds} seconds").where(is_row).drop("_kept_before")
+
         clock = self._end_marker().select(F.lit(END_OF_TIME).alias(time))
-        clock = clock if ticks is None else clock.union(ticks.select(time))
+        clock = (clock if ticks is None else clock.union(ticks.select(time))).withColumn("_kept_before", F.col(time))
         # The clock's other columns are null, and the saved state may not change its nullability when one arrives.
         nullable = {f.name: F.when(F.col(time).isNotNull(), F.col(f.name)) for f in rows.schema if not f.nullable}
         kept = rows.withColumns({**nullable, "_kept_before": F.lit(END_OF_TIME)})
-        merged = kept.unionByName(clock.withColumn("_kept_before", F.col(time)), allowMissingColumns=True)
-        # Only a condition on the watermark's own column is certain to stay behind the watermark.
-        is_row = F.col(time) < F.col("_kept_before")
-        return merged.withWatermark(time, f"{delay_seconds} seconds").where(is_row).drop("_kept_before")
+        merged = with_watermark(kept.unionByName(clock, allowMissingColumns=True))
+        # Of two watermarks the slower one counts, so the clock's own keeps the rows from running ahead of it.
+        return merged if ticks is None else merged.unionByName(with_watermark(clock), allowMissingColumns=True)
 
-    def start(self, name: str, writer: DataStreamWriter, interval_seconds: float | None = None) -> None:
+    def start(self, name: str, writer: DataStreamWriter) -> None:
         """Start a query with its own checkpoint under `name`."""
         if self.mode is Mode.FOLLOW:
-            writer = writer.trigger(processingTime=f"{interval_seconds or self.interval_seconds:.3f} seconds")
+            writer = writer.trigger(processingTime=f"{self.interval_seconds / TRIGGERS_PER_INTERVAL:.3f} seconds")
         else:
             writer = writer.trigger(availableNow=True)
-        with _state_partitions(self.spark):
+        if self._end_markers:
+            self._windowed_writers[name] = writer
+        with session_settings(self.spark, {**STREAM_SETTINGS, PARTITIONS_SETTING: _state_partitions(self.spark)}):
             self._last_batches[writer.start(checkpointLocation=f"{self.checkpoint}/{name}")] = -1
 
-    def each_batch(self, name: str, rows: DataFrame, handle: Callable[[DataFrame, Batch], None]) -> None:
+    def each_batch(self, name: str, rows: DataFrame, handle: BatchHandler, output_mode: str = "append") -> None:
         """Start a query that hands each micro-batch to `handle`. After a failure, the same batch comes again."""
 
         def labelled(batch_rows: DataFrame, number: int) -> None:
             # The id lives in the checkpoint, so a job that starts afresh never passes for its predecessor.
             handle(batch_rows, Batch(self.spark.sparkContext.getLocalProperty("sql.streaming.queryId"), number))
 
-        self.start(name, rows.writeStream.foreachBatch(labelled))
+        self.start(name, rows.writeStream.outputMode(output_mode).foreachBatch(labelled))
 
-    def each_staged_batch(self, name: str, rows: DataFrame, handle: Callable[[DataFrame, Batch], None]) -> None:
+    def each_staged_batch(self, name: str, rows: DataFrame, handle: BatchHandler, output_mode: str = "append") -> None:
         """Like `each_batch`, for a `handle` that reads its rows several times. Empty batches are skipped.
 
         The batch is written to the shared folder first. Caching would not do: Spark misses that cache where a plan
@@ -129,7 +166,7 @@ class StreamRun:
                 if not written.isEmpty():
                     handle(written, batch)
 
-        self.each_batch(name, rows, from_files)
+        self.each_batch(name, rows, from_files, output_mode)
 
     def append_to(self, name: str, rows: DataFrame, sink: Sink) -> None:
         """Start a query that appends its rows to `sink`."""
@@ -148,14 +185,28 @@ class StreamRun:
         if self.mode is not Mode.FOLLOW:
             self._wait()
 
+    def _decided_once(self, name: str, value: object) -> str:
+        """The value that the first run with this checkpoint gave for `name`."""
+        folder = Folder(self.spark, self.checkpoint)
+        if not folder.exists(name):
+            folder.publish_text(name, str(value))
+        return folder.read_text(name)
+
     def _end_marker(self) -> DataFrame:
         """A stream that gets its only row when a run finishes the input."""
-        markers = Folder(self.spark, f"{self.checkpoint}/end-of-input")
-        if self.mode is Mode.FINISH and not markers.exists("marker"):
-            markers.publish_text("marker", "end\n")
-        elif self.mode is not Mode.FINISH and markers.exists("marker"):
+        self._end_markers = Folder(self.spark, f"{self.checkpoint}/end-of-input")
+        if self.mode is not Mode.FINISH and self._end_markers.exists("marker"):
             raise ValueError(f"The input of {self.checkpoint} was finished, so any further row would count as late")
-        return self.spark.readStream.text(markers.create())
+        return self.spark.readStream.text(self._end_markers.create())
+
+    def _close_windows(self) -> None:
+        """Deliver the end marker. It would overtake rows if it came before every batch had been taken in."""
+        markers = self._end_markers
+        if self.mode is Mode.FINISH and markers and not (self._is_stopped or markers.exists("marker")):
+            markers.publish_text("marker", "end\n")
+            for name, writer in list(self._windowed_writers.items()):
+                self.start(name, writer)
+            self._wait()
 
     def _wait(self) -> None:
         waiting = list(self._last_batches)
@@ -176,6 +227,7 @@ class StreamRun:
                 continue
             self._last_batches[query] = progress.batchId
             seen = Counter(rows_too_late=sum(state.numRowsDroppedByWatermark for state in progress.stateOperators))
+            seen["batches"] = 1
             for metrics in progress.observedMetrics.values():
                 seen.update(metrics.asDict())
             self.counts.update(seen)
@@ -183,15 +235,7 @@ class StreamRun:
             log.log(level, "Batch %d of %s: %s", progress.batchId, self.checkpoint, dict(seen))
 
 
-@contextmanager
-def _state_partitions(spark: SparkSession) -> Iterator[None]:
-    """Let a query that starts in this block keep one state store per core, not 200, on an untuned single machine."""
-    setting = "spark.sql.shuffle.partitions"
-    is_untuned = is_single_machine(spark) and spark.conf.get(setting, None) is None
-    if is_untuned:
-        spark.conf.set(setting, spark.sparkContext.defaultParallelism)
-    try:
-        yield
-    finally:
-        if is_untuned:
-            spark.conf.unset(setting)
+def _state_partitions(spark: SparkSession) -> int:
+    """How many state stores a new query keeps. On an untuned single machine that is one per core, not 200."""
+    is_untuned = is_single_machine(spark) and spark.conf.get(PARTITIONS_SETTING, None) is None
+    return spark.sparkContext.defaultParallelism if is_untuned else int(spark.conf.get(PARTITIONS_SETTING))

@@ -6,19 +6,17 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wiretone.functions.text import or_default
 from wiretone.operators import totals
 from wiretone.operators.attribution import attribute_first_match
 from wiretone.operators.messages import parse_packets
 from wiretone.operators.rollups import packet_bytes
 from wiretone.plans.lookups import lookup
 from wiretone.plans.workspace import run_together
-from wiretone.schemas import LONG, TEXT, TIME, struct
-from wiretone.sources.keyed_tables import KeyedTable
+from wiretone.schemas import LONG, PACKETS, TEXT, TIME, struct
 from wiretone.sources.registry import read_registry
 from wiretone.sources.tables import Batch, FileTable, Sink
 from wiretone.sources.topics import Topic
-from wiretone.streaming.packets import read_packets
+from wiretone.sources.upserts import upsert
 from wiretone.streaming.runs import StreamRun
 
 COUNTERS = struct(packet_count=LONG, total_bytes=LONG)
@@ -39,65 +37,63 @@ def json_feeds(spark: SparkSession, path: str) -> tuple[FileTable, FileTable]:
     )
 
 
-class _Tally:
-    """The running totals of one set of keys, which it carries from batch to batch in a table.
-
-    One protocol has most of the traffic, so keyed state would leave one task with most of every batch. Instead each
-    batch is summed up across all tasks and then added to what the batches before it came to.
-    """
-
-    def __init__(self, run: StreamRun, keys: Sequence[str], sum_up: Callable[..., DataFrame], feed: Sink):
-        self.keys = keys
-        self.sum_up = sum_up
-        self.feed = feed
-        schema = struct(struct(**dict.fromkeys(keys, TEXT)), COUNTERS)
-        self.carried = KeyedTable(run.spark, f"{run.checkpoint}/totals-by-{keys[0]}", schema, keys)
-
-    def emit(self, packets: DataFrame, batch: Batch) -> None:
-        """Feed out the totals at every packet. The table changes last, so a failed batch can simply run again."""
-        if self.carried.has_applied(batch):
-            return
-        before = self.carried.rows_for(packets).select(*self.keys, F.struct(*COUNTERS.names).alias("before"))
-        rows = lookup(self.sum_up(packets, "message_id"), before, self.keys, spread_by=["message_id"])
-        since_start = {name: F.col(name) + or_default(f"before.{name}", 0) for name in COUNTERS.names}
-        self.feed.append(rows.withColumns(since_start), batch)
-        self.carried.merge(packets.groupBy(*self.keys).agg(*_count_packets()), _add_counters(), batch)
-
-
 def stream_running_totals(
     run: StreamRun, topic: Topic, registry_path: str, subscriber_feed: Sink, protocol_feed: Sink
 ) -> None:
-    """Emit, for every packet from the topic's start, the totals of its subscriber and protocol and of its protocol."""
+    """Emit, for every packet from the topic's start, the totals of its subscriber and protocol and of its protocol.
+
+    One protocol has most of the traffic, so a stateful step per key would leave one task with most of every batch.
+    Instead a streaming aggregate keeps the totals, and each batch brings its packets together with the totals that they
+    lead to. The packets are then summed up across all tasks.
+    """
     subscribers = run.snapshot(read_registry(run.spark, registry_path))
-    tallies = (
-        _Tally(run, totals.SUBSCRIBER_KEYS, totals.running_subscriber_totals, subscriber_feed),
-        _Tally(run, totals.PROTOCOL_KEYS, totals.running_protocol_totals, protocol_feed),
-    )
 
-    def emit_both(packets: DataFrame, batch: Batch) -> None:
-        run_together(run.spark, *(partial(tally.emit, packets, batch) for tally in tallies))
+    def emit_both(rows: DataFrame, batch: Batch) -> None:
+        run_together(
+            run.spark,
+            partial(_emit, rows, totals.SUBSCRIBER_KEYS, totals.running_subscriber_totals, subscriber_feed, batch),
+            partial(_emit, rows, totals.PROTOCOL_KEYS, totals.running_protocol_totals, protocol_feed, batch),
+        )
 
-    traffic = totals.countable(attribute_first_match(parse_packets(topic.read(run.spark)), subscribers))
+    messages = topic.read(run.spark, batch_bytes=run.batch_bytes)
     needed = "message_id", "arrival_time", "event_time", "frame_len", *totals.SUBSCRIBER_KEYS, *_PACKET_DETAILS.names
+    packets = totals.countable(attribute_first_match(parse_packets(messages), subscribers)).select(*needed)
+    # A null subscriber stands for all of them.
+    scopes = packets.withColumn("subscriber", F.explode(F.array("subscriber", F.lit(None))))
+    reached = scopes.groupBy(*totals.SUBSCRIBER_KEYS).agg(*_count_packets())
     with run:
-        run.each_staged_batch("running-totals", traffic.select(*needed), emit_both)
+        both = packets.unionByName(reached, allowMissingColumns=True)
+        run.each_staged_batch("running-totals", both, emit_both, output_mode="update")
+
+
+def _emit(rows: DataFrame, keys: Sequence[str], sum_up: Callable[..., DataFrame], feed: Sink, batch: Batch) -> None:
+    """Feed out the totals at every packet of a batch, starting from those reached less what the batch adds."""
+    if feed.has_applied(batch):
+        return
+    is_packet = F.col("packet_count").isNull()
+    packets = rows.where(is_packet).drop(*COUNTERS.names)
+    reached = rows.where(~is_packet & (F.col("subscriber").isNotNull() == ("subscriber" in keys)))
+    undone = reached.select(*keys, *COUNTERS.names).union(packets.select(*keys, F.lit(-1), -packet_bytes().cast(LONG)))
+    before = undone.groupBy(*keys).agg(F.struct(*_add_counters()).alias("before"))
+    within_batch = lookup(sum_up(packets, "message_id"), before, keys, spread_by=["message_id"])
+    feed.append(within_batch.withColumns({name: F.col(name) + F.col("before")[name] for name in COUNTERS.names}), batch)
 
 
-def latest_totals(spark: SparkSession, path: str) -> KeyedTable:
+def latest_totals(spark: SparkSession, path: str) -> FileTable:
     """The table that `stream_latest_totals` keeps."""
-    return KeyedTable(spark, path, LATEST_TOTALS, totals.SUBSCRIBER_KEYS)
+    return FileTable(spark, path, LATEST_TOTALS)
 
 
-def stream_latest_totals(run: StreamRun, packet_folder: str, subscribers: DataFrame, target: KeyedTable) -> None:
+def stream_latest_totals(run: StreamRun, packet_folder: str, subscribers: DataFrame, target: FileTable) -> None:
     """Keep one row per subscriber and protocol, with its totals and the details of its last packet to arrive."""
     arrival = F.struct("arrival_time", "seq")
     of_last_packet = [F.max_by(name, arrival).alias(name) for name in (*_PACKET_DETAILS.names, "arrival_time", "seq")]
 
     def update(traffic: DataFrame, batch: Batch) -> None:
         changes = traffic.groupBy(*totals.SUBSCRIBER_KEYS).agg(*_count_packets(), *of_last_packet)
-        target.merge(changes, [*_add_counters(), *of_last_packet], batch)
+        upsert(target, changes, totals.SUBSCRIBER_KEYS, [*_add_counters(), *of_last_packet], batch)
 
-    stream = totals.countable(attribute_first_match(read_packets(run.spark, packet_folder), subscribers))
+    stream = totals.countable(attribute_first_match(run.read_parquet(packet_folder, PACKETS), subscribers))
     with run:
         run.each_batch("latest-totals", stream, update)
 
