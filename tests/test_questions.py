@@ -1,18 +1,22 @@
 """From model replies to SQL and answers. Every question and reply here is made up for the tests."""
 
 import json
+import re
 from uuid import uuid4
 
 import pytest
+from pyspark.errors import ParseException
 
 from tests.builders import anomaly, at, frame, records, stat, stats, values
+from tests.comparison import run_duckdb
 from wiretone import schemas
 from wiretone.jobs import questions as jobs
-from wiretone.jobs.adhoc import run_select
+from wiretone.jobs.adhoc import query_tables, run_select
 from wiretone.models import example_picker
 from wiretone.operators import generated_sql, prompts
-from wiretone.operators.statement_shapes import approved, with_shapes
+from wiretone.operators.statement_checks import StatementChecker
 from wiretone.queries import questions as queries
+from wiretone.queries.settings import AS_OF
 from wiretone.sources.datasets import TRAFFIC_TABLE_NAMES, load_table
 from wiretone.sources.tables import FileTable
 
@@ -97,9 +101,10 @@ def test_logged_questions_get_what_the_model_gives_directly(spark, data_dir):
     assert all(column in texts[0] for column in schemas.TRAFFIC_ANOMALIES.names)
 
 
-def test_only_plain_selects_over_one_stored_table_are_approved(spark):
+def test_only_queries_over_the_stored_tables_with_harmless_functions_are_approved(spark):
     harmless = [
-        TIDY + ";",
+        TIDY,
+        "WITH a AS (TABLE global_stats), b AS (FROM a SELECT *) SELECT rank() OVER (ORDER BY bytes) FROM B -- reflect(",
         "select count(distinct subscriber) from subscriber_stats where second_party = 'from reflect(`'",
     ]
     risky = [
@@ -119,19 +124,51 @@ def test_only_plain_selects_over_one_stored_table_are_approved(spark):
         "SELECT '\\'', reflect('a', 'b'), '\\'' FROM global_stats",
         "SELECT \"'\", reflect(\"a\", \"b\"), \"'\" FROM global_stats",
         "SELECT '${env:HOME}' FROM global_stats",
-        "SELECT 1 FROM global_stats; SET x = 1",
+        "WITH payroll AS (SELECT * FROM payroll) SELECT * FROM payroll",
+        "SELECT * FROM (WITH payroll AS (SELECT 1) SELECT 2), payroll",
+        "SELECT * FROM IDENTIFIER('pay' || 'roll')",
+        "SELECT IDENTIFIER('reflect')('a', 'b')",
+        "SELECT CASE WHEN true THEN transform(array(1), x -> TRY_REFLECT('a', 'b')) END",
+        "SELECT sum(bytes) OVER w FROM global_stats WINDOW w AS (ORDER BY reflect('a', 'b'))",
+        "SELECT * FROM range(1000000000000)",
     ]
-    statements = replies(spark, harmless + risky).withColumnRenamed("completion", "sql_text")
-    passed = approved(statements, TRAFFIC_TABLE_NAMES)
-    assert [text for _, text in values(passed, "question_id", "sql_text")] == harmless
+    checker = StatementChecker(spark, TRAFFIC_TABLE_NAMES, at(0))
+    assert [statement for statement in harmless + risky if not checker.check(statement).objection] == harmless
+    with pytest.raises(ParseException):
+        checker.check("SELECT 1 FROM global_stats; SET x = 1")
 
 
-def test_statements_that_differ_in_name_limit_or_spelling_share_a_shape(spark):
-    statement = "SELECT bytes FROM subscriber_stats WHERE subscriber = 'ada' ORDER BY bytes DESC LIMIT 500"
-    variants = [statement, statement.lower().replace(" ", "\n ").replace("ada", "O''Neil").replace("500", "5")]
-    shaped = with_shapes(replies(spark, variants).withColumnRenamed("completion", "sql_text"), at(0), 100)
-    assert values(shaped, "question_id", "asked_name", "row_limit") == [(0, "ada", 100), (1, "O'Neil", 5)]
-    assert shaped.select("shape", "sort_keys").distinct().count() == 1
+def test_answers_have_the_right_values_limits_and_clock(spark):
+    rows = [stat(40_000 - 100 * n, n) for n in range(600)]
+    alerts = frame(spark, schemas.TRAFFIC_ANOMALIES, [anomaly(0)])
+    tables = {"subscriber_stats": stats(spark, rows), "traffic_anomalies": alerts}
+    joined = "subscriber_stats JOIN traffic_anomalies USING (subscriber)"
+    today = "SELECT count(*) AS n FROM subscriber_stats WHERE '🛰' <> 'now()' AND to_date(record_timestamp) = {}"
+    reviewed = "SELECT reflect('java.lang.Math', 'abs', -3) AS n"
+    expected = {
+        "SELECT cast(sum(bytes) AS double) / 1000 AS n FROM subscriber_stats": [179.7],
+        f"SELECT max(bytes + current_value) AS n FROM {joined}": [1_099],
+        # The session's day began five and a half hours before the UTC one.
+        **{today.format(clock): [599] for clock in ("current_date", "CURDATE( )", "to_date(now())")},
+        "SELECT unix_timestamp() - unix_timestamp(timestamp(localtimestamp())) AS n": [0],
+        "SELECT max(bytes) AS n FROM subscriber_stats WHERE subscriber = 'nobody'": [None],
+        "SELECT bytes AS n FROM subscriber_stats ORDER BY n LIMIT 500;": list(range(500)),
+        "SELECT bytes AS n FROM subscriber_stats ORDER BY n LIMIT 200 OFFSET 5": list(range(5, 205)),
+        reviewed: ["3"],
+        "SELECT bytes AS n FROM subscriber_stats ORDER BY n": list(range(100)),
+    }
+    asked = replies(spark, [*expected, "SELECT * FROM subscriber_stats LIMIT 10001", reviewed.replace("3", "4")])
+    approvals = replies(spark, [reviewed]).withColumnRenamed("completion", "sql_text")
+    answers = jobs.answer_questions(asked, tables, example_picker, at(40_000), reviewed=approvals)
+    *answered, too_long, unreviewed = records(answers, "question_id")
+    assert [[json.loads(text)["n"] for text in row["answer"]] for row in answered] == list(expected.values())
+    assert [row["is_cut"] for row in answered] == [False] * (len(expected) - 1) + [True]
+    assert too_long["status"] == unreviewed["status"] == "needs_approval" and unreviewed["reason"] == "It calls reflect"
+
+
+def test_an_ad_hoc_statement_keeps_its_own_limit(spark, data_dir):
+    assert query_tables(spark, "SELECT * FROM global_stats LIMIT 500;", data_dir).count() == 500
+    assert query_tables(spark, "SELECT * FROM global_stats", data_dir).count() == 100
 
 
 def test_shared_runs_answer_like_running_each_statement_alone(spark):
@@ -152,13 +189,14 @@ def test_shared_runs_answer_like_running_each_statement_alone(spark):
     statements = [template.replace("?", name) for template in templates for name in quoted]
     statements.append("SELECT subscriber FROM traffic_anomalies WHERE anomaly_type = 'TRAFFIC_DROP' LIMIT 0")
     others = ["SELECT nothing FROM subscriber_stats", "SELECT bytes / 0 FROM subscriber_stats"]
-    others += ["SELECT 1", "DROP TABLE x", None]
+    others += ["SELECT * FROM payroll", "DROP TABLE x", None]
 
     asked = replies(spark, statements + others)
     answers = records(jobs.answer_questions(asked, tables, example_picker, at(0), row_cap=5), "question_id")
     for statement, row in zip(statements, answers):
         alone = run_select(spark, statement.replace("NOW()", f"TIMESTAMP '{at(0)}'"), tables).limit(5)
-        assert list(map(json.loads, row["answer"])) == list(map(json.loads, alone.toJSON().collect())), statement
+        as_json = alone.selectExpr("to_json(struct(*), map('ignoreNullFields', 'false'))")
+        assert row["answer"] == [text for (text,) in as_json.collect()], statement
     statuses = [row["status"] for row in answers[len(statements) :]]
     assert statuses == ["failed", "failed", "needs_approval", "rejected", "answered"]
 
@@ -176,4 +214,10 @@ def test_most_logged_questions_are_answered(spark, data_dir):
     answers = records(queries.answer_questions_job(spark, data_dir))
     assert len(answers) == load_table(spark, data_dir, "sql_questions").count()
     answered = [row for row in answers if row["status"] == "answered"]
-    assert len(answered) > 0.8 * len(answers) and all(len(row["answer"]) == row["row_count"] <= 100 for row in answered)
+    assert len(answered) > 0.8 * len(answers) and all(len(row["answer"]) == row["row_count"] for row in answered)
+    totals = {row["sql_text"]: row for row in answered if re.search(r"(?i) as (moved|peak|people)\b", row["sql_text"])}
+    assert len(totals) > 100
+    for statement, row in totals.items():
+        expected = run_duckdb(re.sub(r"(?i)now\(\)", f"TIMESTAMPTZ '{AS_OF}'", statement), data_dir).columns[-1]
+        found = [list(json.loads(text).values())[-1] for text in row["answer"]]
+        assert found == expected.to_pylist()[: 100 if row["is_cut"] else None], statement

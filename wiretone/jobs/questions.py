@@ -3,31 +3,25 @@
 from collections.abc import Callable, Mapping
 from datetime import datetime
 from functools import partial
-from itertools import islice
 
-from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wiretone.jobs.adhoc import DEFAULT_ROW_CAP, run_select
+from wiretone.functions.text import or_default
+from wiretone.jobs.adhoc import DEFAULT_ROW_CAP
+from wiretone.jobs.statements import run_statements
 from wiretone.models import LanguageModel
 from wiretone.operators.generated_sql import ACCEPTED, triage_questions
 from wiretone.operators.prompts import generate_completions
-from wiretone.operators.statement_shapes import approved, with_shapes
 from wiretone.plans.lookups import lookup
-from wiretone.plans.workspace import cached, materialize, run_together, scratch_folder
+from wiretone.plans.workspace import cached, materialize, run_together
 from wiretone.schemas import DOUBLE, LONG, TEXT, struct
-from wiretone.sources.files import Folder
-from wiretone.sources.tables import FileTable
+from wiretone.sources.tables import FileTable, no_rows
 
 _QUESTION = struct(question_id=LONG, status=TEXT, sql_text=TEXT)
 ACCEPTED_STATEMENTS = struct(_QUESTION, warnings=T.ArrayType(TEXT), explanation=TEXT, confidence=DOUBLE)
 REFUSED_QUESTIONS = struct(_QUESTION, reason=TEXT)
-_RESULTS = struct(shape_id=TEXT, asked_name=TEXT, rows=T.ArrayType(TEXT), error=TEXT)
-_FOR_EACH_NAME = "SELECT asked_name, found.*, to_json(struct(found.*)) AS _row FROM asked, LATERAL ({shape}) found"
-
-CONCURRENT_SHAPES = 16
 
 
 def sort_questions(questions: DataFrame, accepted: FileTable, refused: FileTable, whole_words: bool = False) -> None:
@@ -50,34 +44,33 @@ def answer_questions(
     load_model: Callable[[], LanguageModel],
     as_of: datetime,
     row_cap: int = DEFAULT_ROW_CAP,
+    reviewed: DataFrame | None = None,
 ) -> DataFrame:
-    """Each question's `answer`, as at most `row_cap` JSON rows, or the `reason` why it has none.
+    """Each question's `answer` as JSON rows, with `as_of` as the present, or the `reason` why it has none.
+
+    Questions without a reply get one from the model. A statement that passes the screen runs if it reads only `tables`
+    and calls only harmless built-in functions; its `status` is then 'answered' or 'failed'. Any other 'needs_approval',
+    which a person gives by listing its `sql_text` in `reviewed`. The other statuses are those of `triage_questions`.
 
-    Questions without a reply get one from the model. A statement runs only if it passes both the screen and the much
-    narrower test of `approved`; its `status` is then 'answered' or 'failed'. One that passes only the screen
-    'needs_approval' by a person. The other statuses are those of `triage_questions`.
+    A statement's own LIMIT holds. One without gets `row_cap` rows, and `is_cut` says whether there were more.
     """
     triaged = materialize(triage_questions(_with_replies(questions, load_model), whole_words=True), "triaged-questions")
-    distinct = triaged.where(F.col("status") == ACCEPTED).select("sql_text").distinct()
-    shaped = with_shapes(approved(distinct, tables), as_of, row_cap)
-    shaped = materialize(shaped.withColumn("shape_id", F.sha2(F.concat_ws(";", "shape", "sort_keys"), 256)), "shapes")
-    results = lookup(shaped, _run_shapes(shaped, tables, row_cap), ["shape_id", "asked_name"], ["sql_text"], salts=2)
-    answers = results.select(
-        "sql_text",
-        F.when(F.col("error").isNull(), "answered").otherwise("failed").alias("outcome"),
-        F.when(F.col("error").isNull(), F.slice(F.coalesce("rows", F.array()), 1, F.col("row_limit"))).alias("answer"),
-        "error",
-    )
-    outcome = F.when(F.col("status") == ACCEPTED, F.coalesce("outcome", F.lit("needs_approval")))
+    approvals = no_rows(questions.sparkSession, struct(sql_text=TEXT)) if reviewed is None else reviewed
+    approvals = approvals.select("sql_text", F.lit(True).alias("is_reviewed")).distinct()
+    is_accepted = F.col("status") == ACCEPTED
+    statements = triaged.where(is_accepted).select("sql_text").distinct().join(approvals, "sql_text", "left")
+    statements = statements.withColumn("is_reviewed", or_default("is_reviewed", False))
+    answers = run_statements(statements, tables, as_of, row_cap)
     return lookup(triaged, answers, ["sql_text"], spread_by=["question_id"], salts=4).select(
         "question_id",
-        F.coalesce(outcome, "status").alias("status"),
+        F.coalesce("outcome", "status").alias("status"),
         "sql_text",
         F.coalesce("reason", "model_error", "error").alias("reason"),
         "warnings",
         "explanation",
         "confidence",
         F.array_size("answer").alias("row_count"),
+        "is_cut",
         "answer",
     )
 
@@ -87,39 +80,3 @@ def _with_replies(questions: DataFrame, load_model: Callable[[], LanguageModel])
     replies = generated.select("question_id", F.col("completion").alias("reply"), F.col("error").alias("model_error"))
     joined = questions.join(replies, "question_id", "left")
     return joined.withColumn("completion", F.coalesce("completion", "reply")).drop("reply")
-
-
-def _run_shapes(shaped: DataFrame, tables: Mapping[str, DataFrame], row_cap: int) -> DataFrame:
-    """Run every distinct shape as a Spark job of its own. Only the shapes' texts pass through this process."""
-    spark = shaped.sparkSession
-    folder = Folder(spark, scratch_folder(spark, "answers")).create()
-
-    def run(shape: Row) -> None:
-        asked = shaped.where(F.col("shape_id") == shape.shape_id).select("asked_name").distinct()
-        path = f"{folder}/shape_id={shape.shape_id}"
-        try:
-            _shape_rows(shape, asked, tables, row_cap).write.parquet(path)
-        except PySparkException as error:
-            asked.withColumn("error", F.lit(str(error).splitlines()[0])).write.mode("append").parquet(path)
-
-    shapes = shaped.select("shape_id", "shape", "sort_keys", "is_shared").distinct().toLocalIterator()
-    while group := list(islice(shapes, CONCURRENT_SHAPES)):
-        run_together(spark, *(partial(run, shape) for shape in group))
-    return spark.read.schema(_RESULTS).parquet(folder)
-
-
-def _shape_rows(shape: Row, asked: DataFrame, tables: Mapping[str, DataFrame], row_cap: int) -> DataFrame:
-    """For each asked name, the first `row_cap` rows of the shape as JSON texts, in order."""
-    spark, named = asked.sparkSession, {name: rows for name, rows in tables.items() if name in shape.shape}
-    if shape.is_shared:
-        order = ", ".join(filter(None, [shape.sort_keys, "_row"]))
-        place = F.expr(f"row_number() OVER (PARTITION BY asked_name ORDER BY {order})")
-        rows = run_select(spark, _FOR_EACH_NAME.format(shape=shape.shape), {**named, "asked": asked})
-    else:
-        # After a limit the rows lie in one partition, in their order.
-        place = F.monotonically_increasing_id()
-        first_rows = run_select(spark, shape.shape, named).limit(row_cap)
-        rows = first_rows.select(F.lit("").alias("asked_name"), F.to_json(F.struct("*")).alias("_row"))
-    rows = rows.withColumn("_place", place)
-    in_order = F.sort_array(F.collect_list(F.struct("_place", "_row")))["_row"]
-    return rows.where(F.col("_place") <= row_cap).groupBy("asked_name").agg(in_order.alias("rows"))

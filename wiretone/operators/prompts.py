@@ -21,7 +21,7 @@ TABLE_NOTES = {
 }
 
 INSTRUCTIONS = """\
-Answer with one Spark SQL SELECT over one of these tables, in a fenced block tagged sql, and one sentence on what it
+Answer with one Spark SQL SELECT over only these tables, in a fenced block tagged sql, and one sentence on what it
 shows. Never change data. Filter on record_timestamp, over the past day unless the question names a period, and end
 with a LIMIT of at most 100.
 
