@@ -1,15 +1,17 @@
 """Decoding, embedding, transcribing and indexing clips. The damaged files are made up for the tests."""
 
 import math
+import re
 import struct
 
 import numpy as np
 from pyspark.sql import functions as F
 
 from tests.brute_force import cosine, read_with_wave_module, sound_vector_by_definition
-from tests.builders import at, frame, records, tone, uploads, values, wave_file
+from tests.builders import at, frame, plan_of, records, tone, uploads, values, wave_file
 from tests.comparison import assert_same_rows
 from wiretone import schemas
+from wiretone.jobs import audio_index
 from wiretone.jobs.audio_index import Corpus
 from wiretone.jobs.clip_catalogue import ClipCatalogue
 from wiretone.models import pitch_namer, word_hasher
@@ -17,7 +19,7 @@ from wiretone.operators import audio
 from wiretone.operators.corpus import metadata_map
 from wiretone.operators.text_vectors import embed_texts
 from wiretone.queries import audio as queries
-from wiretone.sources.audio_files import read_loose_files, read_upload_folder, write_upload_folder
+from wiretone.sources.audio_files import open_upload_folder, read_loose_files, read_upload_folder, write_upload_folder
 from wiretone.sources.datasets import load_table
 
 A440 = wave_file(tone(440))
@@ -88,6 +90,13 @@ def test_a_decoder_takes_over_for_other_formats(spark):
     assert audio.audio_embeddings(clips, decoder).where("size(audio_embedding) = 128").count() == 2
 
 
+def test_a_decoder_is_also_given_wave_files_of_another_rate(spark):
+    clips = uploads(spark, [A440, wave_file(tone(440, rate=44_100), 44_100), wave_file(tone(3_000))])
+    embedded = audio.audio_embeddings(clips, decoder=lambda content, sound=tone(3_000): (sound, 16_000))
+    low, decoded, high = (vector for _, vector in values(embedded, "upload_id", "audio_embedding"))
+    assert cosine(decoded, high) > 0.99 > 0.5 > cosine(decoded, low)
+
+
 def test_transcription_covers_the_whole_clip(spark):
     clips = uploads(spark, [wave_file(np.concatenate([np.zeros(31 * 16_000), tone(900, 1)])), b"broken"])
     heard, failed = records(audio.transcribe(clips, pitch_namer), "upload_id")
@@ -158,7 +167,34 @@ def test_a_rejected_upload_can_be_indexed_later_and_copied_to_another_corpus(spa
 def test_vectors_of_the_wrong_length_never_reach_the_corpus(spark, tmp_path):
     corpus = Corpus(spark, tmp_path)
     corpus.index(uploads(spark, [A440]), pitch_namer, lambda: lambda texts: [[1.0] * 3] * len(texts))
-    assert values(corpus.outcomes(), "status") == [("bad_text_vector",)] and corpus.documents.read().isEmpty()
+    assert values(corpus.outcomes(), "status") == [("analysis_failed",)] and corpus.documents.read().isEmpty()
+
+
+def test_a_model_failure_is_not_an_unreadable_clip_and_is_tried_again(spark, tmp_path):
+    def overloaded(clip):
+        raise TimeoutError("overloaded")
+
+    corpus, clips = Corpus(spark, tmp_path), uploads(spark, [A440, b"broken"])
+    corpus.index(clips, lambda: overloaded, word_hasher)
+    assert values(corpus.outcomes(), "status", "error") == [
+        ("analysis_failed", "TimeoutError: overloaded"),
+        ("unreadable", "ValueError: not a WAVE file"),
+    ]
+    corpus.index(clips, pitch_namer, word_hasher)
+    assert values(corpus.outcomes(), "status") == [("stored",), ("unreadable",)]
+
+
+def test_no_exchange_carries_clips_into_a_filled_corpus(spark, tmp_path, monkeypatch, as_if_huge):
+    corpus, plans, staged = Corpus(spark, tmp_path), [], audio_index.staged
+    corpus.index(uploads(spark, [A440]), pitch_namer, word_hasher)
+    write_upload_folder(uploads(spark, [A440, A440, b"", A440, A440]), tmp_path / "uploads")
+    monkeypatch.setattr(audio_index, "UPLOADS_PER_PASS", 2)
+    monkeypatch.setattr(audio_index, "staged", lambda rows, name: plans.append(plan_of(rows)) or staged(rows, name))
+    manifest, contents = open_upload_folder(spark, tmp_path / "uploads")
+    corpus.index(manifest, pitch_namer, word_hasher, contents=contents)
+    exchanged = re.findall(r"Exchange\nInput.*", "".join(plans))
+    assert exchanged and not any("audio_bytes" in columns or "content#" in columns for columns in exchanged)
+    assert values(corpus.outcomes(), "status") == [("stored",)] * 4 + [("unreadable",)]
 
 
 def test_only_a_json_object_gives_metadata(spark):

@@ -17,8 +17,8 @@ HOP = 512
 MIN_POWER = 1e-10
 RANGE_DB = 80
 
-# A caller's decoder for other formats, such as `soundfile.read` over the bytes. It returns samples from -1 to 1, with
-# one row per frame and one column per channel, and the sample rate.
+# A caller's decoder for other formats and rates, such as `soundfile.read` over the bytes. It returns samples from -1
+# to 1, with one row per frame and one column per channel, and the sample rate.
 Decoder = Callable[[bytes], tuple[np.ndarray, int]]
 
 
@@ -59,6 +59,16 @@ def decode(content: bytes | None, decoder: Decoder | None = None) -> Clip:
     except ValueError:
         if decoder is None:
             raise
+    return _from_decoder(content, decoder)
+
+
+def for_analysis(clip: Clip, content: bytes, decoder: Decoder | None) -> Clip:
+    """A clip as its sound vector is computed: a `decoder` also gets the WAVE files of another rate or width."""
+    was_read_natively = clip.full_scale > 1
+    return _from_decoder(content, decoder) if decoder and was_read_natively and not clip.is_standard else clip
+
+
+def _from_decoder(content: bytes, decoder: Decoder) -> Clip:
     samples, sample_rate = decoder(content)
     samples = np.asarray(samples, dtype=float)
     return Clip(samples[:, None] if samples.ndim == 1 else samples, int(sample_rate))

@@ -1,8 +1,9 @@
 """Filling the searchable corpus, from finished documents or from raw uploads."""
 
+import math
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wiretone.functions.sound import Decoder
@@ -10,7 +11,7 @@ from wiretone.models import SpeechModel, TextModel
 from wiretone.operators.audio import analyse_clips
 from wiretone.operators.corpus import is_declared_audio, metadata_map, vector_fault
 from wiretone.operators.text_vectors import embed_texts
-from wiretone.plans.sizing import use_all_cores
+from wiretone.plans.ordered import slice_number
 from wiretone.plans.workspace import run_together, staged
 from wiretone.schemas import STORED_CORPUS, TEXT, struct
 from wiretone.sources.datasets import stored_table
@@ -18,6 +19,7 @@ from wiretone.sources.tables import FileTable
 from wiretone.sources.upserts import upsert
 
 STORED = "stored"
+UPLOADS_PER_PASS = 1_000_000
 REJECTED_DOCUMENTS = struct(STORED_CORPUS, status=TEXT, error=TEXT)
 
 
@@ -47,19 +49,27 @@ class Corpus:
         load_speech_model: Callable[[], SpeechModel],
         load_text_model: Callable[[], TextModel],
         decoder: Decoder | None = None,
+        contents: DataFrame | None = None,
     ) -> None:
-        """Turn each upload into a document, or record why not: 'not_audio', 'unreadable' or a bad vector."""
-        pending = self._not_stored(with_doc_id(use_all_cores(uploads, "upload_id")))
-        analysed = analyse_clips(pending.where(is_declared_audio()), load_speech_model, decoder)
-        analysed = analysed.withColumnRenamed("error", "clip_error").withColumn("text", F.col("transcription"))
-        status = F.when(F.col("clip_error").isNotNull(), "unreadable").otherwise(vector_fault())
-        clips = embed_texts(analysed, "text", load_text_model).withColumns(
-            {"status": status, "error": F.coalesce("clip_error", "error")}
-        )
-        others = pending.where(~is_declared_audio()).drop("audio_bytes").withColumn("status", F.lit("not_audio"))
-        # Written once, so that the models run once per clip although two tables are filled from the result.
-        with staged(clips.unionByName(others, allowMissingColumns=True), "analysed-clips") as judged:
-            self._store(judged)
+        """Turn each new upload into a document, or record why not: 'not_audio', 'unreadable' or 'analysis_failed'.
+
+        The last means that a model or the decoder failed on a readable clip, and that a rerun may well succeed. The
+        bytes may come apart from the uploads, as `contents` with `upload_id` and `audio_bytes`.
+
+        New uploads are found by their ids alone. They are indexed and stored in passes of about `UPLOADS_PER_PASS`,
+        whose ids are broadcast, so that no clip's bytes are ever shuffled.
+        """
+        contents = (uploads if contents is None else contents).select("upload_id", "audio_bytes")
+        with staged(self._not_stored(with_doc_id(uploads.drop("audio_bytes"))), "pending-uploads") as pending:
+            for share in _id_ranges(pending):
+                wanted = pending.where(share & is_declared_audio()).select("upload_id")
+                clips = contents.where(share).join(F.broadcast(wanted), "upload_id", "left_semi")
+                analysed = analyse_clips(clips, load_speech_model, decoder).withColumnRenamed("error", "clip_error")
+                encoded = embed_texts(analysed.withColumn("text", F.col("transcription")), "text", load_text_model)
+                joined = pending.where(share).join(encoded, "upload_id", "left")
+                # Written once, so that the models run once per clip although two tables are filled from the result.
+                with staged(joined.withColumns(_outcome()), "analysed-clips") as judged:
+                    self._store(judged)
 
     def _not_stored(self, rows: DataFrame) -> DataFrame:
         return rows.join(self.documents.read().select("doc_id"), "doc_id", "left_anti")
@@ -74,6 +84,23 @@ class Corpus:
         )
 
 
+def _id_ranges(pending: DataFrame) -> list[Column]:
+    """Conditions on `upload_id` that cut the uploads into passes. A scan can skip files by them."""
+    passes = slice_number(pending, "upload_id", max(1, math.ceil(pending.count() / UPLOADS_PER_PASS)))
+    ranges = pending.withColumn("pass", passes).groupBy("pass").agg(F.min("upload_id"), F.max("upload_id")).collect()
+    return [F.col("upload_id").between(first, last) for _, first, last in sorted(ranges)]
+
+
+def _outcome() -> dict[str, Column]:
+    """The `status` of an upload that cannot be stored, and its `error`."""
+    failure = F.coalesce("analysis_error", "error")
+    status = F.when(~is_declared_audio(), "not_audio").when(F.col("duration").isNull(), "unreadable")
+    return {
+        "status": status.when(F.coalesce(failure, vector_fault()).isNotNull(), "analysis_failed"),
+        "error": F.coalesce("clip_error", failure, F.when(F.col("duration").isNotNull(), vector_fault())),
+    }
+
+
 def with_doc_id(uploads: DataFrame) -> DataFrame:
     """Add the id of each upload's document. It follows from the upload's id, which is what makes a rerun harmless."""
     return uploads.withColumn("doc_id", F.concat(F.lit("upload-"), F.col("upload_id").cast("string")))

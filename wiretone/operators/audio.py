@@ -10,16 +10,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wiretone.functions.sound import Clip, Decoder, decode, sound_vectorizer
+from wiretone.functions.sound import Clip, Decoder, decode, for_analysis, sound_vectorizer
 from wiretone.models import SpeechModel
-from wiretone.plans.inference import Step, apply_step
+from wiretone.plans.inference import Step, apply_step, describe_error
 from wiretone.schemas import DOUBLE, INT, LONG, TEXT, UNKNOWN, VECTOR, struct
 
+# From a decoded clip and its bytes to a tuple of results.
+Analysis = Callable[[Clip, bytes], tuple]
+
 
 def audio_durations(clips: DataFrame, decoder: Decoder | None = None) -> DataFrame:
     """Whether each clip is `readable`, and its `sample_rate`, `channels`, `frames` and `duration` in seconds."""
 
-    def measure(clip: Clip) -> tuple:
+    def measure(clip: Clip, _: bytes) -> tuple:
         frames, channels = clip.samples.shape
         return clip.sample_rate, channels, frames, clip.duration
 
@@ -30,41 +33,68 @@ def audio_durations(clips: DataFrame, decoder: Decoder | None = None) -> DataFra
 def audio_embeddings(clips: DataFrame, decoder: Decoder | None = None, convert: bool = False) -> DataFrame:
     """Each clip's `audio_embedding`, from its first 30 seconds.
 
-    By default only 16-bit clips at 16,000 Hz get one, because theirs depends on no choice of resampler. With `convert`
-    or a `decoder`, other clips are brought to that rate first.
+    By default only 16-bit clips at 16,000 Hz get one, because theirs depends on no choice of resampler. A `decoder` is
+    given all other clips. With one, or with `convert`, whatever still has another rate is resampled here.
     """
 
-    def load() -> Callable[[Clip], tuple]:
+    def load() -> Analysis:
         sound_vector = sound_vectorizer()
+        return lambda clip, content: (sound_vector(_embeddable(clip, content, decoder, convert)),)
 
-        def embed(clip: Clip) -> tuple:
-            if not (clip.is_standard or convert or decoder):
-                raise ValueError("not 16-bit sound at 16,000 Hz")
-            return (sound_vector(clip),)
+    return _per_clip(clips, decoder, load, struct(audio_embedding=T.ArrayType(DOUBLE)))
 
-        return embed
 
-    return _per_clip(clips, decoder, load, struct(audio_embedding=T.ArrayType(DOUBLE)))
+def embedding_errors(clips: DataFrame, decoder: Decoder | None = None) -> DataFrame:
+    """The clips for which `audio_embeddings` gives an `error`, found without computing any spectrum."""
+
+    def check(clip: Clip, content: bytes) -> tuple:
+        _embeddable(clip, content, decoder, convert=False)
+        return ()
+
+    return _per_clip(clips, decoder, lambda: check, struct()).where(F.col("error").isNotNull())
+
+
+def _embeddable(clip: Clip, content: bytes, decoder: Decoder | None, convert: bool) -> Clip:
+    if not (clip.is_standard or convert or decoder):
+        raise ValueError("not 16-bit sound at 16,000 Hz")
+    if not len(clip.samples):
+        raise ValueError("no frames")
+    return for_analysis(clip, content, decoder)
 
 
 def transcribe(clips: DataFrame, load_model: Callable[[], SpeechModel], decoder: Decoder | None = None) -> DataFrame:
     """Each whole clip's `transcription` and `lang`, which is 'unknown' where the model names none."""
 
-    def load() -> Callable[[Clip], tuple]:
+    def load() -> Analysis:
         model = load_model()
-        return lambda clip: _transcript(model, clip)
+        return lambda clip, _: _transcript(model, clip)
 
     return _per_clip(clips, decoder, load, struct(transcription=TEXT, lang=TEXT))
 
 
 def analyse_clips(clips: DataFrame, load_model: Callable[[], SpeechModel], decoder: Decoder | None = None) -> DataFrame:
-    """All that the corpus keeps of a clip's sound, from one decoding: duration, sound vector and transcript."""
+    """All that the corpus keeps of a clip's sound: duration, sound vector and transcript.
+
+    `error` means that the clip cannot be read or has no frames. Any later failure is an `analysis_error`.
+    """
 
-    def load() -> Callable[[Clip], tuple]:
+    def load() -> Analysis:
         model, sound_vector = load_model(), sound_vectorizer()
-        return lambda clip: (clip.duration, sound_vector(clip).astype("float32"), *_transcript(model, clip))
 
-    outputs = struct(duration=DOUBLE, audio_embedding=VECTOR, transcription=TEXT, lang=TEXT)
+        def analyse(clip: Clip, content: bytes) -> tuple:
+            if not len(clip.samples):
+                raise ValueError("no frames")
+            try:
+                vector = sound_vector(for_analysis(clip, content, decoder)).astype("float32")
+                return clip.duration, vector, *_transcript(model, clip), None
+            except MemoryError:
+                raise
+            except Exception as error:
+                return clip.duration, None, None, None, describe_error(error)
+
+        return analyse
+
+    outputs = struct(duration=DOUBLE, audio_embedding=VECTOR, transcription=TEXT, lang=TEXT, analysis_error=TEXT)
     return _per_clip(clips, decoder, load, outputs)
 
 
@@ -74,10 +104,10 @@ def _transcript(model: SpeechModel, clip: Clip) -> tuple[str, str]:
 
 
 def _per_clip(
-    clips: DataFrame, decoder: Decoder | None, load: Callable[[], Callable[[Clip], tuple]], outputs: T.StructType
+    clips: DataFrame, decoder: Decoder | None, load: Callable[[], Analysis], outputs: T.StructType
 ) -> DataFrame:
     def load_step() -> Step:
         analyse = load()
-        return lambda contents: [analyse(decode(content, decoder)) for content in contents]
+        return lambda contents: [analyse(decode(content, decoder), content) for content in contents]
 
     return apply_step(clips, "audio_bytes", load_step, outputs)

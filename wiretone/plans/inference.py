@@ -13,6 +13,11 @@ from wiretone.schemas import TEXT, struct
 Step = Callable[[list], Sequence[tuple]]
 
 
+def describe_error(error: Exception) -> str:
+    """How a row's failure is recorded."""
+    return f"{type(error).__name__}: {error}"
+
+
 def apply_step(
     rows: DataFrame, source: str, load_step: Callable[[], Step], outputs: StructType, batch_size: int = 1
 ) -> DataFrame:
@@ -32,7 +37,7 @@ def apply_step(
         except Exception as error:
             if len(inputs) > 1:
                 return [result for single in inputs for result in attempt(step, [single])]
-            return [(None,) * len(outputs) + (f"{type(error).__name__}: {error}",)]
+            return [(None,) * len(outputs) + (describe_error(error),)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         step = None

@@ -50,8 +50,7 @@ def audio_embeddings(spark: SparkSession, data_dir: str, decoder: Decoder | None
 
 def audio_embedding_errors(spark: SparkSession, data_dir: str, decoder: Decoder | None = None) -> DataFrame:
     """List each clip that gets no sound vector without conversion, with the reason."""
-    embedded = audio.audio_embeddings(_clips(spark, data_dir), decoder)
-    return embedded.where(F.col("error").isNotNull()).select("upload_id", "error")
+    return audio.embedding_errors(_clips(spark, data_dir), decoder)
 
 
 def resampled_audio_embeddings(spark: SparkSession, data_dir: str, decoder: Decoder | None = None) -> DataFrame:

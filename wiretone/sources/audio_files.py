@@ -39,15 +39,20 @@ def write_upload_folder(uploads: DataFrame, path: str) -> None:
     uploads.select("upload_id", "audio_bytes").foreachPartition(write_files)
 
 
+def open_upload_folder(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """The manifest of an upload folder, and apart from it the `upload_id` and `audio_bytes` of each non-empty file."""
+    upload_id = F.col("_metadata.file_name").try_cast("long").alias("upload_id")
+    files = spark.read.format("binaryFile").load(f"{path}/clips")
+    manifest = spark.read.schema(MANIFEST).parquet(f"{path}/manifest")
+    return manifest, files.select(upload_id, F.col("content").alias("audio_bytes"))
+
+
 def read_upload_folder(spark: SparkSession, path: str, content: Sequence[Column | str] = ("audio_bytes",)) -> DataFrame:
     """The uploads of an upload folder, each with its file's whole content as `audio_bytes`.
 
     A caller who needs only, say, a checksum passes that as `content`, so that the bytes never reach a shuffle.
     """
-    manifest = spark.read.schema(MANIFEST).parquet(f"{path}/manifest")
-    upload_id = F.col("_metadata.file_name").try_cast("long").alias("upload_id")
-    files = spark.read.format("binaryFile").load(f"{path}/clips")
-    files = files.select(upload_id, F.col("content").alias("audio_bytes"))
+    manifest, files = open_upload_folder(spark, path)
     # Spark gives no row for an empty file.
     empty = manifest.join(files, "upload_id", "left_anti").select("upload_id", F.lit(b""))
     return manifest.join(files.union(empty).select("upload_id", *content), "upload_id")
