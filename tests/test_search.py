@@ -3,6 +3,7 @@
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,12 +11,12 @@ from tests.brute_force import cosine, sound_vector_by_definition, unit_vectors
 from tests.builders import frame, plan_of, records, sound_corpus, tone, values, wave_file
 from tests.comparison import assert_same_rows, run_duckdb
 from wiretone import schemas
-from wiretone.functions import vectors
+from wiretone.functions import matrices, vectors
 from wiretone.jobs import searches, vector_index
 from wiretone.models import word_hasher
 from wiretone.operators import clusters, search
-from wiretone.operators.text_vectors import embed_queries_from_corpus
 from wiretone.plans import neighbours, tiles
+from wiretone.plans.workspace import materialize
 from wiretone.queries import search as queries
 from wiretone.sources.datasets import load_table
 from wiretone.sources.tables import FileTable
@@ -120,7 +121,7 @@ def test_words_and_a_sample_are_weighed_together(spark, tmp_path):
         for words in ("rain", "train")
         for pitch, clip in (("low", low), ("high", high))
     ]
-    asked = [("train", low), ("train", None), (None, low), ("train", b"not audio"), (None, None)]
+    asked = [("train", low), ("train", None), (None, low), ("train", b"not audio"), (None, None), ("", low)]
     requests = [
         {"request_id": n, "query_text": words, "sample_bytes": sample, "top_k": 1}
         for n, (words, sample) in enumerate(asked)
@@ -129,7 +130,7 @@ def test_words_and_a_sample_are_weighed_together(spark, tmp_path):
     hits = searches.search_by_words_and_samples(
         frame(spark, schemas.SEARCH_REQUESTS, requests), frame(spark, schemas.AUDIO_CORPUS, rows), errors, word_hasher
     )
-    expected = [(0, "train low", 2.0), (1, "train high", 1.5), (2, "rain low", 1.5)]
+    expected = [(0, "train low", 2.0), (1, "train high", 1.5), (2, "rain low", 1.5), (5, "rain low", 1.5)]
     assert values(hits, "request_id", "doc_id", "score") == expected
     assert values(errors.read(), "request_id") == [(3,), (4,)]
 
@@ -142,12 +143,16 @@ def test_stored_requests_rank_alike_by_words_or_sample_alone_and_in_a_hybrid(spa
     assert_same_rows(best(queries.words_and_sample_search_job(spark, data_dir)), best(alone))
 
 
-def test_words_encoded_from_the_corpus_land_near_the_true_query_vectors(spark, large_data_dir):
-    requests, corpus = (load_table(spark, large_data_dir, name) for name in ("search_requests", "audio_corpus"))
-    true = unit_vectors(requests, "request_id", "text_embedding", 384)
-    learned = unit_vectors(embed_queries_from_corpus(requests, corpus), "request_id", "text_embedding", 384)
-    assert np.median([learned[key] @ vector if key in learned else 0 for key, vector in true.items()]) > 0.6
-    assert {row.request_id for row in queries.text_search_job(spark, large_data_dir).collect()} == set(learned)
+def test_stored_requests_score_as_the_model_compares_them_with_the_transcripts(spark, data_dir):
+    requests = load_table(spark, data_dir, "search_requests").where("query_text <> ''")
+    texts = dict(values(requests, "request_id", "query_text"))
+    transcripts = [text for (text,) in values(load_table(spark, data_dir, "audio_corpus"), "transcription") if text]
+    model, best = word_hasher(), records(queries.text_search_job(spark, data_dir).where("rank = 1"))
+    encoded = np.array(model(transcripts))
+    assert {hit["request_id"] for hit in best} == {key for key, text in texts.items() if model([text])[0].any()}
+    for hit in best:
+        asked, found = model([texts[hit["request_id"]], hit["transcription"]])
+        assert asked @ found == pytest.approx((encoded @ asked).max(), abs=1e-5)
 
 
 def recall(lists: dict, probes: dict, targets: dict, weight: float, offset: float) -> float:
@@ -170,12 +175,16 @@ def test_index_finds_most_true_hits(spark, data_dir, large_data_dir):
         assert recall(lists, asked, documents, 0.7, 1) >= 0.9
 
 
+def share_of_cells_read(request, index) -> float:
+    plan = plan_of(vector_index.search_index(request, index))
+    (pruning,) = (line for line in plan.splitlines() if "PartitionFilters" in line)
+    return (pruning.count(",") + 1) / len(list(index.glob("vectors/cell=*")))
+
+
 def test_a_search_reads_only_a_part_of_the_index(spark, large_data_dir, tmp_path):
     vector_index.build_index(load_table(spark, large_data_dir, "audio_corpus"), tmp_path)
     request = load_table(spark, large_data_dir, "search_requests").where("request_id = 1")
-    plan = plan_of(vector_index.search_index(request, tmp_path))
-    (pruning,) = (line for line in plan.splitlines() if "PartitionFilters" in line)
-    assert pruning.count(",") + 1 < len(list(tmp_path.glob("vectors/cell=*"))) / 3
+    assert share_of_cells_read(request, tmp_path) < 1 / 3
 
 
 def neighbour_recall(corpus) -> float:
@@ -184,10 +193,45 @@ def neighbour_recall(corpus) -> float:
     return recall(lists, sounds, sounds, 1, 0)
 
 
-def test_similar_clips_find_most_true_neighbours(spark, large_data_dir, monkeypatch):
-    monkeypatch.setattr(neighbours, "CELL_SIZE", 48)
-    monkeypatch.setattr(neighbours, "CROWDED_SIZE", 768)
-    assert neighbour_recall(load_table(spark, large_data_dir, "audio_corpus")) >= 0.9
+def test_similar_clips_find_most_true_neighbours(spark, data_dir, large_data_dir):
+    for folder in (data_dir, large_data_dir):
+        assert neighbour_recall(load_table(spark, folder, "audio_corpus")) >= 0.9
+
+
+def clustered_vectors(count: int, dim: int) -> dict[str, np.ndarray]:
+    """Made-up unit vectors in 24 topics, each of which varies along a few directions of its own."""
+    chance = np.random.default_rng(dim)
+    centres, directions = chance.normal(size=(24, dim)), chance.normal(size=(24, 10, dim))
+    spreads = [centre + 0.25 * chance.normal(size=(count // 24, 10)) @ own for centre, own in zip(centres, directions)]
+    matrix = chance.permutation(np.concatenate(spreads)) + 0.2 * chance.normal(size=(count, dim))
+    rounded = (matrix / np.linalg.norm(matrix, axis=1, keepdims=True)).astype(np.float32).astype(float)
+    return {f"d{number}": vector / np.linalg.norm(vector) for number, vector in enumerate(rounded)}
+
+
+def vector_table(spark, by_id: dict, id_column: str, vector_column: str):
+    matrix = np.array(list(by_id.values()), np.float32)
+    return spark.createDataFrame(pa.table({id_column: list(by_id), vector_column: matrices.to_vectors(matrix)}))
+
+
+def test_similar_clips_keep_their_recall_on_thirty_thousand(spark):
+    sounds = clustered_vectors(30_000, 128)
+    found = clusters.similar_clips(vector_table(spark, sounds, "doc_id", "audio_embedding"))
+    lists = ranked_lists(found.where("doc_id LIKE '%00'"), "doc_id", "neighbour_id", "similarity")
+    assert recall(lists, {key: sounds[key] for key in sounds if key.endswith("00")}, sounds, 1, 0) >= 0.9
+
+
+def test_a_larger_index_scores_a_smaller_share_and_keeps_its_recall(spark, tmp_path):
+    made_up, shares = list(clustered_vectors(30_048, 384).items()), []
+    asked = {number: vector for number, (_, vector) in enumerate(made_up[30_000:])}
+    requests = vector_table(spark, asked, "request_id", "text_embedding")
+    for size in (3_000, 30_000):
+        documents, index = dict(made_up[:size]), tmp_path / str(size)
+        corpus = materialize(vector_table(spark, documents, "doc_id", "text_embedding"), "made-up")
+        vector_index.build_index(corpus, index)
+        lists = ranked_lists(vector_index.search_index(requests, index), "request_id", "doc_id", "score")
+        assert recall(lists, asked, documents, 0.7, 1) >= 0.9
+        shares.append(share_of_cells_read(requests.where("request_id = 0"), index))
+    assert shares[1] < 0.7 * shares[0]
 
 
 def test_similar_clips_over_several_levels_when_a_third_are_copies(spark, monkeypatch):

@@ -17,7 +17,7 @@ from wiretone.jobs.compaction import compact_stats
 from wiretone.operators.anomalies import HighTraffic
 from wiretone.operators.reports import dashboard
 from wiretone.session import build_session
-from wiretone.sources.audio_files import read_loose_files, read_upload_folder
+from wiretone.sources.audio_files import open_upload_folder, read_loose_files
 from wiretone.sources.datasets import (
     TrafficTables,
     database_traffic_tables,
@@ -57,11 +57,12 @@ OPTIONS = {
     "--cut": {"required": True, "type": datetime.fromisoformat, "help": "an ISO time, by default in UTC"},
     "--as-of": {"type": datetime.fromisoformat, "help": "an ISO time, by default now"},
     "--hours": {"type": float, "default": 24, "help": "how far to look back"},
-    "--row-cap": {"type": int, "default": DEFAULT_ROW_CAP, "help": "the most rows that a statement returns"},
+    "--row-cap": {"type": int, "default": DEFAULT_ROW_CAP, "help": "the most rows of a statement without a LIMIT"},
+    "--reviewed": {"help": "a Parquet table of the sql_text that a person has approved"},
     "--uploads": {"required": True, "help": "an upload folder, or any folder of audio files"},
     "--speech-model": {"required": True, "help": "loads the model that transcribes clips", **_MODEL},
     "--text-model": {"required": True, "help": "loads the model that encodes transcripts", **_MODEL},
-    "--query-model": {"help": "the corpus's text model; without it, words are looked up in the corpus", **_MODEL},
+    "--query-model": {"help": "loads the model that encoded the corpus; needed to search by words", **_MODEL},
     "--language-model": {"required": True, "help": "loads the model that writes SQL", **_MODEL},
     "--decoder": {"help": "a decoder for formats other than PCM WAVE", **_MODEL},
     "--by": {
@@ -139,11 +140,14 @@ def _sql(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _index_audio(spark: SparkSession, args: Arguments) -> DataFrame:
     """Add uploaded clips to the corpus, and count the corpus's outcomes."""
-    read = read_upload_folder if Folder(spark, args.uploads).exists("manifest") else read_loose_files
+    if Folder(spark, args.uploads).exists("manifest"):
+        uploads, contents = open_upload_folder(spark, args.uploads)
+    else:
+        uploads = contents = read_loose_files(spark, args.uploads)
     corpus = Corpus(spark, args.data)
     if is_only_plain(spark, args.data, "audio_corpus"):
         corpus.add(load_table(spark, args.data, "audio_corpus"))
-    corpus.index(read(spark, args.uploads), args.speech_model, args.text_model, args.decoder)
+    corpus.index(uploads, args.speech_model, args.text_model, args.decoder, contents)
     return corpus.outcomes().groupBy("status").count()
 
 
@@ -151,6 +155,8 @@ def _search(spark: SparkSession, args: Arguments) -> DataFrame:
     """Answer the search requests. Those that cannot be answered go to search_errors."""
     requests, corpus = load_table(spark, args.data, "search_requests"), load_table(spark, args.data, "audio_corpus")
     errors = FileTable(spark, f"{args.data}/search_errors", searches.REQUEST_ERRORS)
+    if "words" in args.by and not args.query_model:
+        raise SystemExit("Searching by words needs --query-model")
     if args.by == "words":
         return searches.search_by_words(requests, corpus, errors, args.query_model)
     if args.by == "samples":
@@ -170,7 +176,8 @@ def _sort_questions(spark: SparkSession, args: Arguments) -> None:
 def _answer(spark: SparkSession, args: Arguments) -> DataFrame:
     """Answer the logged questions from the traffic tables."""
     asked, tables = load_table(spark, args.data, "sql_questions"), load_traffic(spark, args.data)
-    return questions.answer_questions(asked, tables, args.language_model, args.as_of or datetime.now(UTC), args.row_cap)
+    as_of, reviewed = args.as_of or datetime.now(UTC), args.reviewed and spark.read.parquet(args.reviewed)
+    return questions.answer_questions(asked, tables, args.language_model, as_of, args.row_cap, reviewed)
 
 
 def _query(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -190,7 +197,7 @@ COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], DataFrame | None],
     "index-audio": (_index_audio, ("--uploads", "--data", "--speech-model", "--text-model", "--decoder", "--output")),
     "search": (_search, ("--data", "--by", "--query-model", "--decoder", "--output")),
     "sort-questions": (_sort_questions, ("--data",)),
-    "answer": (_answer, ("--data", "--language-model", "--as-of", "--row-cap", "--output")),
+    "answer": (_answer, ("--data", "--language-model", "--as-of", "--row-cap", "--reviewed", "--output")),
     "query": (_query, ("name", "--data", "--output")),
 }
 

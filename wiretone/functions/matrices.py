@@ -4,6 +4,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+# 32 MB of them, however many centres there are.
+DISTANCES_AT_ONCE = 4_000_000
+
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray, dim: int) -> np.ndarray:
     """One row of doubles per list or packed vector. A list without exactly `dim` finite values becomes zeros."""
@@ -58,7 +61,8 @@ def squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
 
 def nearest_centre(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """The number of each point's nearest centre."""
-    return squared_distances(points, centres).argmin(axis=1)
+    parts = np.array_split(points, len(points) * len(centres) // DISTANCES_AT_ONCE + 1)
+    return np.concatenate([squared_distances(part, centres).argmin(axis=1) for part in parts])
 
 
 def cells_to_probe(
@@ -76,5 +80,8 @@ def cells_to_probe(
 
 def group_sums(points: np.ndarray, groups: np.ndarray, group_count: int) -> tuple[np.ndarray, np.ndarray]:
     """The number of points in each group, and their sum."""
-    sums = [points[groups == group].sum(axis=0) for group in range(group_count)]
-    return np.bincount(groups, minlength=group_count), np.array(sums)
+    sizes, sums = np.bincount(groups, minlength=group_count), np.zeros((group_count, points.shape[1]))
+    if len(points):
+        starts = (sizes.cumsum() - sizes)[sizes > 0]
+        sums[sizes > 0] = np.add.reduceat(points[np.argsort(groups, kind="stable")], starts)
+    return sizes, sums

@@ -9,7 +9,7 @@ from wiretone.functions.sound import Decoder
 from wiretone.models import TextModel
 from wiretone.operators import search
 from wiretone.operators.audio import audio_embeddings
-from wiretone.operators.text_vectors import embed_queries_from_corpus, embed_texts
+from wiretone.operators.text_vectors import embed_texts
 from wiretone.plans.workspace import materialize
 from wiretone.schemas import LONG, TEXT, struct
 from wiretone.sources.tables import Sink
@@ -23,11 +23,17 @@ def search_by_vectors(requests: DataFrame, corpus: DataFrame, errors: Sink) -> D
     return search.hybrid_search(_answerable(requests.withColumn("error", F.lit(None)), _BOTH, errors), corpus)
 
 
+def encode_transcripts(corpus: DataFrame, load_model: Callable[[], TextModel]) -> DataFrame:
+    """The corpus with text vectors from this model, for when the one that indexed it is retired or not at hand."""
+    transcripts = corpus.drop("text_embedding").withColumn("text", F.col("transcription"))
+    return embed_texts(transcripts, "text", load_model).select(corpus.columns)
+
+
 def search_by_words(
-    requests: DataFrame, corpus: DataFrame, errors: Sink, load_model: Callable[[], TextModel] | None = None
+    requests: DataFrame, corpus: DataFrame, errors: Sink, load_model: Callable[[], TextModel]
 ) -> DataFrame:
-    """Search by each request's `query_text`, encoded by the corpus's text model or, without it, from the corpus."""
-    encoded = _encode_words(requests.select("request_id", "query_text", "top_k", "text_weight"), corpus, load_model)
+    """Search by each request's `query_text`. The model must be the one that encoded the corpus's transcripts."""
+    encoded = _encode_words(requests.select("request_id", "query_text", "top_k", "text_weight"), load_model)
     answerable = _answerable(materialize(encoded, "query-vectors"), [search.TEXT_SEARCH], errors)
     return search.search_by_text(answerable, corpus)
 
@@ -45,23 +51,24 @@ def search_by_words_and_samples(
     requests: DataFrame,
     corpus: DataFrame,
     errors: Sink,
-    load_model: Callable[[], TextModel] | None = None,
+    load_model: Callable[[], TextModel],
     decoder: Decoder | None = None,
 ) -> DataFrame:
-    """Hybrid search by whichever of words and an example clip a request brings. Either one failing is an error."""
+    """Hybrid search by whichever of words and an example clip a request brings. Either one failing is an error.
+
+    An empty text or clip counts as absent.
+    """
     wanted = requests.drop("text_embedding", "audio_embedding").withColumns(
-        {"has_words": F.col("query_text").isNotNull(), "has_sample": F.col("sample_bytes").isNotNull()}
+        {"has_words": F.length("query_text") > 0, "has_sample": F.length("sample_bytes") > 0}
     )
-    with_words = _encode_words(wanted, corpus, load_model).withColumnRenamed("error", "words_error")
+    with_words = _encode_words(wanted, load_model).withColumnRenamed("error", "words_error")
     error = F.coalesce(F.when(F.col("has_words"), F.col("words_error")), F.when(F.col("has_sample"), F.col("error")))
     encoded = _encode_samples(with_words, decoder).withColumn("error", error)
     return search.hybrid_search(_answerable(materialize(encoded, "query-vectors"), _BOTH, errors), corpus)
 
 
-def _encode_words(requests: DataFrame, corpus: DataFrame, load_model: Callable[[], TextModel] | None) -> DataFrame:
-    if load_model:
-        return embed_texts(requests, "query_text", load_model)
-    return embed_queries_from_corpus(requests, corpus)
+def _encode_words(requests: DataFrame, load_model: Callable[[], TextModel]) -> DataFrame:
+    return embed_texts(requests.withColumn("query_text", F.nullif("query_text", F.lit(""))), "query_text", load_model)
 
 
 def _encode_samples(requests: DataFrame, decoder: Decoder | None) -> DataFrame:

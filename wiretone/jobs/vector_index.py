@@ -1,12 +1,15 @@
 """A stored cosine index for approximate search: the corpus's vectors in one folder per k-means cell.
 
-A search compares its vector with the cells' centres and then reads only the folders of the nearest cells.
+A search compares its vector with the cells' centres and then reads only the folders of the nearest cells. There are
+as many cells as the square root of the corpus, and a search visits a multiple of the square root of those, so it scores
+an ever smaller share as the corpus grows. The centres start as randomly picked vectors and are refined on all of them.
 """
 
 import math
 from collections.abc import Iterator
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,11 +17,12 @@ from pyspark.sql import functions as F
 from wiretone.functions import matrices
 from wiretone.functions.vectors import is_usable
 from wiretone.operators.search import DEFAULT_HITS, SINGLE_WEIGHT, TEXT_SEARCH, Modality, best_documents
-from wiretone.plans.kmeans import even_centres, starting_centres
+from wiretone.plans.kmeans import in_sample, refine_centres
 from wiretone.schemas import BINARY, INT, TEXT, struct
 
-MAX_CELLS = 1_024
-MIN_PROBED_CELLS = 5
+# Centres are refined until no more than this share of the vectors would change their cell.
+SETTLED_SHARE = 0.1
+MIN_SCORED_PER_HIT = 8
 _ENTRIES = struct(id=TEXT, vector=BINARY, cell=INT)
 _CENTRES = "cell int, centre array<double>"
 
@@ -29,8 +33,11 @@ def build_index(corpus: DataFrame, path: str, modality: Modality = TEXT_SEARCH)
     vectors = corpus.select(F.col("doc_id").alias("id"), F.col(modality.vector).alias("vector"))
     vectors = vectors.where(is_usable(F.col("vector"), modality.dim))
     row_count = vectors.count()
-    cell_count = min(math.isqrt(row_count // 3) + 1, MAX_CELLS)
-    centres = starting_centres(vectors, row_count, cell_count, as_points, even_centres)
+    cell_count = math.isqrt(row_count) + 1
+    likely = vectors.where(in_sample(F.lit((2 * cell_count + 32) / max(row_count, 1))))
+    centres = np.unique(as_points(likely.orderBy(F.xxhash64("id")).limit(cell_count).toArrow()["vector"]), axis=0)
+    if row_count:
+        centres = refine_centres(vectors, centres, as_points, SETTLED_SHARE * row_count).means
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -48,19 +55,19 @@ def search_index(
     path: str,
     modality: Modality = TEXT_SEARCH,
     hits: int = DEFAULT_HITS,
-    probed_share: float = 0.15,
+    effort: float = 1.0,
 ) -> DataFrame:
-    """Each usable request's best `hits` in the nearest `probed_share` of the cells. Scores are exact."""
+    """Each usable request's best `hits` in its nearest cells. Scores are exact; more `effort` visits more cells."""
     spark = requests.sparkSession
     cells = spark.read.schema(f"{_CENTRES}, count long").parquet(f"{path}/cells").toArrow()
     numbers, sizes = cells["cell"].to_numpy(), cells["count"].to_numpy()
     centres = matrices.to_matrix(cells["centre"], modality.dim)
-    min_cells = max(MIN_PROBED_CELLS, math.ceil(probed_share * len(centres)))
+    min_cells = math.ceil(effort * math.sqrt(len(centres)))
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             points = matrices.unit_matrix(batch[modality.vector], modality.dim)
-            row, cell, _ = matrices.cells_to_probe(points, centres, sizes, min_cells, hits)
+            row, cell, _ = matrices.cells_to_probe(points, centres, sizes, min_cells, MIN_SCORED_PER_HIT * hits)
             yield batch.take(row).append_column("cell", pa.array(numbers[cell]))
 
     asked = requests.select(F.col("request_id").alias("id"), modality.vector)

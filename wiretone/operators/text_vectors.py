@@ -1,18 +1,12 @@
-"""Turning texts into vectors, with the caller's sentence model or with what the corpus itself reveals."""
+"""Turning texts into vectors with the caller's sentence model."""
 
 from collections.abc import Callable
 
 import numpy as np
-from pyspark.ml.feature import Normalizer
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from wiretone.functions.vectors import is_usable
 from wiretone.models import TextModel
 from wiretone.plans.inference import Step, apply_step
-from wiretone.plans.lookups import lookup
 from wiretone.schemas import TEXT_DIM, VECTOR, struct
 
 
@@ -35,34 +29,3 @@ def embed_texts(
         return encode
 
     return apply_step(rows, text, load_step, struct(text_embedding=VECTOR), batch_size)
-
-
-def embed_queries_from_corpus(requests: DataFrame, corpus: DataFrame, dim: int = TEXT_DIM) -> DataFrame:
-    """Replace each request's `query_text` by a `text_embedding` and an `error`, without the corpus's text model.
-
-    A word stands for the mean direction of the transcripts that contain it, and a query for the mean of its words.
-    That places the query in the corpus's own space; common words point nowhere in particular and so weigh little.
-    """
-    vector = F.col("text_embedding")
-    query_words = requests.select("request_id", _each_word("query_text"))
-    asked = query_words.select("word", F.lit(True).alias("is_asked")).distinct()
-    # Words are matched first and vectors fetched afterwards, so no vector is copied for every word of its transcript.
-    corpus_words = lookup(corpus.select("doc_id", _each_word("transcription")), asked, ["word"], spread_by=["doc_id"])
-    mentions = corpus_words.where("is_asked").groupBy("doc_id").agg(F.collect_list("word").alias("words"))
-    usable = corpus.where(is_usable(vector, dim)).select("doc_id", array_to_vector(vector).alias("vector"))
-    directions = Normalizer(inputCol="vector", outputCol="direction").transform(usable.join(mentions, "doc_id"))
-    meanings = (
-        directions.select(F.explode("words").alias("word"), "direction")
-        .groupBy("word")
-        .agg(Summarizer.sum(F.col("direction")).alias("directions"), F.count("*").alias("mentions"))
-    )
-    known_words = lookup(query_words, meanings, ["word"], spread_by=["request_id"]).where(F.col("mentions") > 0)
-    meaning = vector_to_array(Summarizer.sum(F.col("directions"), 1 / F.col("mentions")), "float32")
-    queries = known_words.groupBy("request_id").agg(meaning.alias("text_embedding"))
-    encoded = requests.drop("query_text", "text_embedding").join(queries, "request_id", "left")
-    return encoded.withColumn("error", F.when(vector.isNull(), "no word that occurs in the corpus"))
-
-
-def _each_word(text: str) -> Column:
-    words = F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
-    return F.explode(F.array_distinct(words)).alias("word")

@@ -4,6 +4,7 @@ Unlike MLlib's, the result does not depend on how the rows are ordered or partit
 rows chosen by a hash of their id. Every refining pass then reads all rows.
 """
 
+import logging
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 from wiretone.functions.matrices import group_sums, nearest_centre, squared_distances, to_vectors
 from wiretone.schemas import DOUBLE, INT, struct
 
+log = logging.getLogger(__name__)
+
 SEED_ROWS_PER_CENTRE = 48
 
 # Turns a column of vectors into the points to cluster, for example by scaling them to length 1.
@@ -46,26 +49,36 @@ class Clustering:
 def fit_kmeans(
     rows: DataFrame, k: int, as_points: AsPoints, tolerance: float = 0.02, max_passes: int = 50
 ) -> Clustering:
-    """Find at most `k` clusters, refining until at most `tolerance` of the rows are nearer to another's mean."""
+    """Find at most `k` clusters, refining until at most `tolerance` of the rows are nearer to another's mean.
+
+    If that takes more than `max_passes`, the clusters are returned as they stand, with a warning in the log.
+    """
     row_count = rows.count()
     if not row_count:
         return Clustering(np.empty((0, 0)), np.empty((0, 0)), as_points)
-    clustering, _ = _refine(rows, as_points, starting_centres(rows, row_count, k, as_points, spread_centres))
+    centres = starting_centres(rows, row_count, k, as_points)
+    return refine_centres(rows, centres, as_points, tolerance * row_count, max_passes)
+
+
+def refine_centres(
+    rows: DataFrame, centres: np.ndarray, as_points: AsPoints, max_moving_rows: float, max_passes: int = 50
+) -> Clustering:
+    """Move the centres to the means of their rows, pass by pass, until few enough rows change their cluster."""
+    clustering, moved = _refine(rows, as_points, centres)
     for _ in range(max_passes):
         refined, moved = _refine(rows, as_points, clustering.means, clustering.centres)
-        if moved <= tolerance * row_count:
-            break
+        if moved <= max_moving_rows:
+            return clustering
         clustering = refined
+    log.warning("K-means stopped after %d passes with %d rows still changing their cluster", max_passes, moved)
     return clustering
 
 
-def starting_centres(
-    rows: DataFrame, row_count: int, k: int, as_points: AsPoints, choose: Callable[[np.ndarray, int], np.ndarray]
-) -> np.ndarray:
+def starting_centres(rows: DataFrame, row_count: int, k: int, as_points: AsPoints) -> np.ndarray:
     """At most `k` centres, fitted in one task to a sample whose size depends only on `k`."""
 
     def seed(sample: pa.Table) -> pa.Table:
-        return pa.table({"centre": to_vectors(choose(as_points(sample.sort_by("id")["vector"]), k))})
+        return pa.table({"centre": to_vectors(spread_centres(as_points(sample.sort_by("id")["vector"]), k))})
 
     sample = rows.where(in_sample(F.lit(SEED_ROWS_PER_CENTRE * k / max(row_count, 1)))).select("id", "vector")
     return np.array(sorted(row.centre for row in sample.groupBy().applyInArrow(seed, "centre array<double>").collect()))

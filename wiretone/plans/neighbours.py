@@ -1,11 +1,11 @@
 """Approximate nearest neighbours, by cosine similarity, for every row of a table.
 
 Every vector has two roles. As a *resident* it lies in one cell; as a *searcher* it visits that cell and a few nearby
-ones, and is compared with only their residents. Crowded cells are split by k-means, level by level, so the work grows
-little faster than the number of rows.
+ones, and is compared with only their residents. The whole table, and then every crowded cell, is split by k-means,
+level by level, so the work grows little faster than the number of rows. A split's centres are fitted on a sample of
+`SEED_ROWS_PER_CENTRE` residents for each, and every row is then placed.
 """
 
-import math
 from collections.abc import Iterator
 from hashlib import blake2b
 
@@ -25,8 +25,8 @@ from wiretone.schemas import BINARY, DOUBLE, LONG, TEXT, struct
 
 CELL_SIZE = 256
 CROWDED_SIZE = 16 * CELL_SIZE
+# A cell that needs more children than this gets them over several levels.
 MAX_CHILDREN = 512
-MAX_LEVELS = 4
 # How many of a split cell's children a searcher goes on to: from its home cell, and from one that it only visits.
 HOME_PROBES = 8
 AWAY_PROBES = 3
@@ -39,11 +39,12 @@ def nearest_neighbours(points: DataFrame, dim: int, k: int) -> DataFrame:
     fingerprint = F.concat_ws(":", F.xxhash64("vector"), F.xxhash64(F.lit(1), "vector"))
     points = points.select("id", "vector", fingerprint.alias("fingerprint"))
     rows = materialize(_first_cell(points, dim, k + 1), "cells")
-    for _ in range(MAX_LEVELS):
-        crowded = rows.where("resides").groupBy("cell").count().where(F.col("count") > CROWDED_SIZE)
-        if crowded.isEmpty():
-            break
-        rows = materialize(_split_cells(rows, materialize(crowded, "crowded-cells"), dim, k + 1), "cells")
+    crowded, last_sizes = materialize(_cell_sizes(rows), "crowded-cells"), None
+    # Cells that k-means cannot tell apart any further stay as they are, and are compared in tiles.
+    while (sizes := crowded.agg(F.count("*"), F.sum("count")).first())[0] and sizes != last_sizes:
+        rows = materialize(_split_cells(rows, crowded, dim, k + 1), "cells")
+        crowded = materialize(_cell_sizes(rows).where(F.col("count") > CROWDED_SIZE), "crowded-cells")
+        last_sizes = sizes
 
     merged = F.slice(F.sort_array(F.flatten(F.collect_list("nearest"))), 1, k + 1)
     lists = _best_in_cells(rows, dim, k + 1).groupBy("fingerprint").agg(merged.alias("nearest"))
@@ -57,6 +58,10 @@ def nearest_neighbours(points: DataFrame, dim: int, k: int) -> DataFrame:
     )
 
 
+def _cell_sizes(rows: DataFrame) -> DataFrame:
+    return rows.where("resides").groupBy("cell").count()
+
+
 def _first_cell(points: DataFrame, dim: int, list_length: int) -> DataFrame:
     """All residents and searchers in one cell, where even a huge group of copies takes up little room.
 
@@ -84,7 +89,7 @@ def _split_cells(rows: DataFrame, crowded: DataFrame, dim: int, min_residents: i
 
     def fit_children(sample: pa.Table) -> pa.Table:
         points = matrices.unit_matrix(sample.sort_by("id")["vector"], dim)
-        centres = even_centres(points, min(math.ceil(sample["count"][0].as_py() / CELL_SIZE), MAX_CHILDREN))
+        centres = even_centres(points, sample["children"][0].as_py())
         return pa.table(
             {
                 "cell": sample["cell"][: len(centres)],
@@ -111,8 +116,9 @@ def _split_cells(rows: DataFrame, crowded: DataFrame, dim: int, min_residents: i
 
     sized = lookup(rows, crowded, ["cell"], spread_by=["id"])
     movers = sized.where(F.col("count").isNotNull())
-    fraction = F.least(F.lit(1 / CELL_SIZE), MAX_CHILDREN / F.col("count")) * SEED_ROWS_PER_CENTRE
-    samples = movers.where(F.col("resides") & in_sample(fraction)).groupBy("cell")
+    child_count = F.least(F.ceil(F.greatest(F.col("count") / CELL_SIZE, F.sqrt("count") / 1.5)), F.lit(MAX_CHILDREN))
+    is_sampled = F.col("resides") & in_sample(child_count * SEED_ROWS_PER_CENTRE / F.col("count"))
+    samples = movers.where(is_sampled).withColumn("children", child_count).groupBy("cell")
     children = samples.applyInArrow(fit_children, "cell long, id long, centre array<double>, sampled long")
     moved = compare_within_cells(movers, materialize(children, "centres"), descend, struct(rows.schema, child=LONG))
     stayers = sized.where(F.col("count").isNull()).drop("count")

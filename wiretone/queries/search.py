@@ -1,4 +1,4 @@
-"""Searching and browsing the audio corpus."""
+"""Searching and browsing the audio corpus. The text model defaults to a stand-in."""
 
 from collections.abc import Callable
 
@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wiretone.functions.sound import Decoder
 from wiretone.jobs import searches, vector_index
-from wiretone.models import TextModel
+from wiretone.models import TextModel, word_hasher
 from wiretone.operators import clusters, search
-from wiretone.plans.workspace import scratch_folder
+from wiretone.plans.sizing import use_all_cores
+from wiretone.plans.workspace import materialize, scratch_folder
 from wiretone.queries.audio import is_finite_sql
 from wiretone.sources.datasets import load_table
 from wiretone.sources.tables import FileTable
@@ -86,9 +87,15 @@ AUDIO_HITS_SQL = _hits_sql(0.7, search.AUDIO_SEARCH)
 HYBRID_HITS_SQL = _hits_sql(0.5, search.TEXT_SEARCH, search.AUDIO_SEARCH)
 
 
-def text_search_job(spark: SparkSession, data_dir: str, load_model: Callable[[], TextModel] | None = None) -> DataFrame:
-    """Encode each request's words and return the best matching clips. Without a model, the corpus itself serves."""
-    return searches.search_by_words(*_requests_and_corpus(spark, data_dir), _error_table(spark), load_model)
+def _encoded_corpus(spark: SparkSession, data_dir: str, load_model: Callable[[], TextModel]) -> DataFrame:
+    corpus = use_all_cores(load_table(spark, data_dir, "audio_corpus"), "doc_id")
+    return materialize(searches.encode_transcripts(corpus, load_model), "encoded-corpus")
+
+
+def text_search_job(spark: SparkSession, data_dir: str, load_model: Callable[[], TextModel] = word_hasher) -> DataFrame:
+    """Encode the transcripts and each request's words with one model, and return the best matching clips."""
+    requests, corpus = load_table(spark, data_dir, "search_requests"), _encoded_corpus(spark, data_dir, load_model)
+    return searches.search_by_words(requests, corpus, _error_table(spark), load_model)
 
 
 def audio_sample_search_job(spark: SparkSession, data_dir: str, decoder: Decoder | None = None) -> DataFrame:
@@ -99,11 +106,11 @@ def audio_sample_search_job(spark: SparkSession, data_dir: str, decoder: Decoder
 def words_and_sample_search_job(
     spark: SparkSession,
     data_dir: str,
-    load_model: Callable[[], TextModel] | None = None,
+    load_model: Callable[[], TextModel] = word_hasher,
     decoder: Decoder | None = None,
 ) -> DataFrame:
     """Encode each request's words and example clip, whichever it has, and search by their weighted similarities."""
-    requests, corpus = _requests_and_corpus(spark, data_dir)
+    requests, corpus = load_table(spark, data_dir, "search_requests"), _encoded_corpus(spark, data_dir, load_model)
     return searches.search_by_words_and_samples(requests, corpus, _error_table(spark), load_model, decoder)
 
 
