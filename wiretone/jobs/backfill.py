@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wiretone.functions.times import as_utc
 from wiretone.operators import rollups
 from wiretone.operators.anomalies import STANDARD_RULES, Rule, as_stored_anomalies, detect_anomalies
-from wiretone.operators.attribution import user_traffic
+from wiretone.operators.attribution import user_flows
 from wiretone.plans.workspace import run_together, staged
 from wiretone.schemas import CONNECTION
 from wiretone.sources.datasets import TrafficTables
@@ -27,12 +27,12 @@ def backfill(
     """Replace everything that the tables hold after `cut` by what the archive gives, and keep all earlier rows.
 
     Baselines come from the archive alone, so it should reach back some way before the cut. The archive is read once,
-    into short panes from which all three tables are derived. Each table changes in one step, and running the job
-    again, after a failure or a success, leaves the same rows.
+    into short panes from which all three tables are derived. Running the job again, after a failure or a success,
+    leaves the same rows.
     """
     slide = rollups.DESTINATION_SLIDE_SECONDS
-    traffic = user_traffic(archive, subscribers, resolution=slide)
-    with staged(rollups.panes(traffic, CONNECTION, slide), "backfill-panes") as panes:
+    flows = user_flows(archive, subscribers, slide)
+    with staged(rollups.panes(flows, CONNECTION, slide, grain=rollups.Grain.FLOW), "backfill-panes") as panes:
         updates = zip(tables, _table_rows(panes, rules))
         run_together(panes.sparkSession, *(partial(_replace_after, *update, as_utc(cut)) for update in updates))
 

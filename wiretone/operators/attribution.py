@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wiretone.functions.text import or_default
+from wiretone.functions.times import floor_time
 from wiretone.operators.filters import exclude_protocols
-from wiretone.operators.rollups import as_flows
 from wiretone.plans.lookups import lookup
 from wiretone.plans.sizing import fits_broadcast
 from wiretone.schemas import PACKET_MARKS, UNKNOWN
@@ -50,16 +50,25 @@ def attribute_first_match(packets: DataFrame, subscribers: DataFrame) -> DataFra
     return _with_devices(packets, subscribers).withColumns(attribution).drop("_source", "_dest")
 
 
-def user_traffic(packets: DataFrame, subscribers: DataFrame, resolution: int | None = None) -> DataFrame:
-    """The attributed packets that statistics count: all but network housekeeping.
+def user_traffic(packets: DataFrame, subscribers: DataFrame) -> DataFrame:
+    """The attributed packets that statistics count: all but network housekeeping."""
+    return attribute_traffic(exclude_protocols(packets), subscribers)
 
-    A batch job that will only roll them up over multiples of `resolution` seconds should say so. If the registry is
-    too large to broadcast, they are then merged into flows first, and the joins shuffle those instead of the packets.
+
+def user_flows(packets: DataFrame, subscribers: DataFrame, seconds: int) -> DataFrame:
+    """The same traffic at `Grain.FLOW`, for a batch job that will only roll it up over multiples of `seconds`.
+
+    Flows need not be as large as they could be. Merging them costs a shuffle, so it is done only where the registry is
+    too large to broadcast and the joins would otherwise shuffle every packet twice.
     """
-    counted = exclude_protocols(packets)
-    if resolution and not fits_broadcast(subscribers):
-        counted = as_flows(counted, resolution)
-    return attribute_traffic(counted, subscribers)
+    ends = "source_ip", "dest_ip", "source_hostname", "dest_hostname"
+    sizes = F.lit(1).cast("long").alias("packets"), F.col("frame_len").cast("long")
+    flows = exclude_protocols(packets).select(*ends, *sizes, F.col("event_time").alias("first_seen"), "event_time")
+    if not fits_broadcast(subscribers):
+        merges = {"packets": F.sum, "frame_len": F.sum, "first_seen": F.min, "event_time": F.max}
+        periods = flows.groupBy(floor_time("event_time", seconds), *ends)
+        flows = periods.agg(*(merge(name).alias(name) for name, merge in merges.items())).select(flows.columns)
+    return attribute_traffic(flows, subscribers)
 
 
 def _with_devices(packets: DataFrame, subscribers: DataFrame) -> DataFrame:

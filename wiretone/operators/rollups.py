@@ -1,6 +1,7 @@
 """Packet and byte totals per key over windows of time. The windows work on batches and on streams alike."""
 
 from collections.abc import Sequence
+from enum import Enum, auto
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,6 +15,8 @@ WINDOW_SECONDS = 60
 DESTINATION_WINDOW_SECONDS = 600
 DESTINATION_SLIDE_SECONDS = 30
 SESSION_GAP_SECONDS = 300
+# How many of one key's sliding windows are put together in the same place.
+WINDOWS_PER_SPAN = 2_048
 
 
 def packet_bytes() -> Column:
@@ -21,32 +24,26 @@ def packet_bytes() -> Column:
     return or_default("frame_len", 0)
 
 
-def as_flows(packets: DataFrame, seconds: int) -> DataFrame:
-    """One row for all packets between two ends in a period, which stands in for them in any coarser rollup.
+class Grain(Enum):
+    """What one row of traffic stands for."""
 
-    A flow has their number as `packets`, their summed `frame_len`, and their times from `first_seen` to `event_time`.
-    """
-    ends = "source_ip", "dest_ip", "source_hostname", "dest_hostname"
-    return packets.groupBy(floor_time("event_time", seconds).alias("period"), *ends).agg(
-        F.count("*").alias("packets"),
-        F.sum("frame_len").alias("frame_len"),
-        F.min("event_time").alias("first_seen"),
-        F.max("event_time").alias("event_time"),
-    )
-
-
-def _are_flows(rows: DataFrame) -> bool:
-    return "packets" in rows.columns
+    PACKET = auto()
+    # Any number of packets between two ends within one period: that many `packets`, with their summed `frame_len` and
+    # their times from `first_seen` to `event_time`.
+    FLOW = auto()
 
+    def packet_count(self) -> Column:
+        """The aggregate that counts the packets in a group of rows."""
+        return (F.sum("packets") if self is Grain.FLOW else F.count("*")).alias("packets")
 
-def packet_count(rows: DataFrame) -> Column:
-    """The aggregate that counts the packets in a group of packets or flows."""
-    return (F.sum("packets") if _are_flows(rows) else F.count("*")).alias("packets")
+    def first_seen(self) -> Column:
+        """The aggregate that finds the earliest packet in a group of rows."""
+        return F.min("first_seen" if self is Grain.FLOW else "event_time").alias("first_seen")
 
 
-def packet_totals(rows: DataFrame) -> list[Column]:
+def packet_totals(grain: Grain = Grain.PACKET) -> list[Column]:
     """The aggregates that describe a group of packets or flows."""
-    return [packet_count(rows), F.sum(packet_bytes()).alias("bytes"), F.max("event_time").alias("last_seen")]
+    return [grain.packet_count(), F.sum(packet_bytes()).alias("bytes"), F.max("event_time").alias("last_seen")]
 
 
 def merged_totals() -> list[Column]:
@@ -54,9 +51,16 @@ def merged_totals() -> list[Column]:
     return [F.sum("packets").alias("packets"), F.sum("bytes").alias("bytes"), F.max("last_seen").alias("last_seen")]
 
 
-def panes(packets: DataFrame, keys: Sequence[str], seconds: int, time: str = "event_time", *more: Column) -> DataFrame:
+def panes(
+    packets: DataFrame,
+    keys: Sequence[str],
+    seconds: int,
+    time: str = "event_time",
+    *more: Column,
+    grain: Grain = Grain.PACKET,
+) -> DataFrame:
     """Totals, and `more` aggregates, per key and `window` of `seconds`. Packets without that time are left out."""
-    return packets.groupBy(F.window(time, f"{seconds} seconds"), *keys).agg(*packet_totals(packets), *more)
+    return packets.groupBy(F.window(time, f"{seconds} seconds"), *keys).agg(*packet_totals(grain), *more)
 
 
 def merge_panes(short_panes: DataFrame, keys: Sequence[str], seconds: int) -> DataFrame:
@@ -73,8 +77,8 @@ def with_bounds(windows: DataFrame) -> DataFrame:
 def slide_panes(slide_totals: DataFrame, keys: Sequence[str], seconds: int, slide: int) -> DataFrame:
     """Overlapping windows of `seconds`, one every `slide`, from panes of `slide` seconds.
 
-    Copying a pane to each of its windows costs the same however many packets it holds. In batch a key's panes, at most
-    one per slide, are also brought together first, so that the copies are merged where they are made.
+    Copying a pane to each of its windows costs the same however many packets it holds. In batch the panes of a key
+    and a span of time are also brought together first, so that the copies are merged where they are made.
     """
     if seconds % slide:
         raise ValueError(f"A window of {seconds} s is no multiple of its slide of {slide} s")
@@ -82,18 +86,22 @@ def slide_panes(slide_totals: DataFrame, keys: Sequence[str], seconds: int, slid
         window = F.window("window", f"{seconds} seconds", f"{slide} seconds")
         return with_bounds(slide_totals.groupBy(window, *keys).agg(*merged_totals()))
     # Unlike `window`, which a stream needs for its watermark, `explode` keeps the partitioning and so saves a shuffle.
-    latest_start = F.unix_seconds("window.start")
-    starts = F.explode(F.sequence(latest_start - (seconds - slide), latest_start, F.lit(slide)))
-    copies = slide_totals.repartition(*keys).withColumn("_start", starts)
-    windows = copies.groupBy("_start", *keys).agg(*merged_totals())
+    latest, span = F.unix_seconds("window.start"), WINDOWS_PER_SPAN * slide
+    earliest, span_start = latest - (seconds - slide), F.col("_span") * span
+    spans = F.explode(F.sequence(F.floor(earliest / span), F.floor(latest / span)))
+    starts = F.sequence(F.greatest(earliest, span_start), F.least(latest, span_start + span - slide), F.lit(slide))
+    copies = slide_totals.withColumn("_span", spans).repartition(*keys, "_span").withColumn("_start", F.explode(starts))
+    windows = copies.groupBy("_start", "_span", *keys).agg(*merged_totals()).drop("_span")
     start = F.timestamp_seconds("_start")
     bounds = start.alias("window_start"), add_seconds(start, seconds).alias("window_end")
     return windows.select(*bounds, *windows.drop("_start").columns)
 
 
-def subscriber_windows(traffic: DataFrame, time: str = "event_time", seconds: int = WINDOW_SECONDS) -> DataFrame:
+def subscriber_windows(
+    traffic: DataFrame, time: str = "event_time", seconds: int = WINDOW_SECONDS, grain: Grain = Grain.PACKET
+) -> DataFrame:
     """Totals per minute, subscriber and second party."""
-    return with_bounds(panes(traffic, CONNECTION, seconds, time))
+    return with_bounds(panes(traffic, CONNECTION, seconds, time, grain=grain))
 
 
 def destination_windows(
@@ -101,9 +109,10 @@ def destination_windows(
     time: str = "event_time",
     seconds: int = DESTINATION_WINDOW_SECONDS,
     slide: int = DESTINATION_SLIDE_SECONDS,
+    grain: Grain = Grain.PACKET,
 ) -> DataFrame:
     """Totals per second party over ten minutes, every 30 seconds, so that each packet counts in 20 rows."""
-    return slide_panes(panes(traffic, ["second_party"], slide, time), ["second_party"], seconds, slide)
+    return slide_panes(panes(traffic, ["second_party"], slide, time, grain=grain), ["second_party"], seconds, slide)
 
 
 def mac_pair_windows(packets: DataFrame, time: str = "event_time") -> DataFrame:
@@ -121,7 +130,7 @@ def as_stored_stats(windows: DataFrame) -> DataFrame:
     return windows.withColumns({"record_timestamp": F.col("window_end"), "last_seen": floor_time("last_seen", 1)})
 
 
-def daily_usage(traffic: DataFrame) -> DataFrame:
+def daily_usage(traffic: DataFrame, grain: Grain = Grain.PACKET) -> DataFrame:
     """Usage per UTC date, subscriber and device, split by direction. Unattributed traffic is left out."""
     bytes_by_direction = [
         F.sum(F.when(F.col("traffic_type") == direction, packet_bytes()).otherwise(0)).alias(f"bytes_{direction}")
@@ -135,11 +144,13 @@ def daily_usage(traffic: DataFrame) -> DataFrame:
             "subscriber",
             or_default("subscriber_machine", UNKNOWN).alias("subscriber_machine"),
         )
-        .agg(packet_count(traffic), *bytes_by_direction, F.countDistinct("second_party").alias("second_parties"))
+        .agg(grain.packet_count(), *bytes_by_direction, F.countDistinct("second_party").alias("second_parties"))
     )
 
 
-def connection_sessions(traffic: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+def connection_sessions(
+    traffic: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS, grain: Grain = Grain.PACKET
+) -> DataFrame:
     """Each connection's sessions: runs of packets that are at most `gap_seconds` apart.
 
     No session can end inside a period as short as the gap, so each such period is first reduced to one row. However
@@ -148,7 +159,7 @@ def connection_sessions(traffic: DataFrame, gap_seconds: int = SESSION_GAP_SECON
     periods = (
         traffic.where(F.col("event_time").isNotNull())
         .groupBy(*CONNECTION, floor_time("event_time", gap_seconds))
-        .agg(F.min("first_seen" if _are_flows(traffic) else "event_time").alias("first_seen"), *packet_totals(traffic))
+        .agg(grain.first_seen(), *packet_totals(grain))
     )
     in_order = Window.partitionBy(*CONNECTION).orderBy("first_seen")
     continues = micros_between(F.lag("last_seen").over(in_order), "first_seen") <= gap_seconds * MICROS

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wiretone.functions.times import DAY
 from wiretone.operators import attribution, capture, reports, rollups, totals
+from wiretone.operators.rollups import Grain
 from wiretone.operators.filters import CONTROL_STACKS
 from wiretone.plans.sizing import use_all_cores
 from wiretone.queries.ingest import PUBLISHED_PACKETS_SQL, epoch_millis_sql
@@ -18,8 +19,8 @@ def packets_and_subscribers(spark: SparkSession, data_dir: str) -> tuple[DataFra
     return load_table(spark, data_dir, "packets"), load_table(spark, data_dir, "subscribers")
 
 
-def _user_traffic(spark: SparkSession, data_dir: str, resolution: int) -> DataFrame:
-    return attribution.user_traffic(*packets_and_subscribers(spark, data_dir), resolution)
+def _flows(spark: SparkSession, data_dir: str, seconds: int) -> DataFrame:
+    return attribution.user_flows(*packets_and_subscribers(spark, data_dir), seconds)
 
 
 def attribute_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,12 +80,12 @@ FIRST_MATCH_SQL = first_match_sql("FROM packets")
 
 def subscriber_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll the packets up per minute, subscriber and second party."""
-    return rollups.subscriber_windows(_user_traffic(spark, data_dir, rollups.WINDOW_SECONDS))
+    return rollups.subscriber_windows(_flows(spark, data_dir, rollups.WINDOW_SECONDS), grain=Grain.FLOW)
 
 
 def destination_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll the packets up per second party in ten-minute windows that slide every 30 seconds."""
-    return rollups.destination_windows(_user_traffic(spark, data_dir, rollups.DESTINATION_SLIDE_SECONDS))
+    return rollups.destination_windows(_flows(spark, data_dir, rollups.DESTINATION_SLIDE_SECONDS), grain=Grain.FLOW)
 
 
 def mac_pair_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,7 +157,7 @@ RUNNING_PROTOCOL_TOTALS_SQL = f"""
 
 def known_subscriber_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the daily usage of each known subscriber and device, split by direction."""
-    return rollups.daily_usage(_user_traffic(spark, data_dir, DAY))
+    return rollups.daily_usage(_flows(spark, data_dir, DAY), Grain.FLOW)
 
 
 DAILY_USAGE_SQL = f"""
@@ -172,7 +173,7 @@ DAILY_USAGE_SQL = f"""
 
 def connection_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each connection's packets into sessions that five quiet minutes end."""
-    return rollups.connection_sessions(_user_traffic(spark, data_dir, rollups.SESSION_GAP_SECONDS))
+    return rollups.connection_sessions(_flows(spark, data_dir, rollups.SESSION_GAP_SECONDS), grain=Grain.FLOW)
 
 
 SESSIONS_SQL = f"""
@@ -194,8 +195,9 @@ def capture_to_top_subscribers(spark: SparkSession, data_dir: str, as_of: dateti
     lines = use_all_cores(load_table(spark, data_dir, "capture_lines"), "line_id")
     packets = capture.packets_to_publish(lines, load_table(spark, data_dir, "reverse_dns"), MONITORING_HOSTS)
     subscribers = load_table(spark, data_dir, "subscribers")
-    traffic = attribution.user_traffic(capture.with_event_time(packets), subscribers, rollups.WINDOW_SECONDS)
-    return reports.subscriber_summary(rollups.as_stored_stats(rollups.subscriber_windows(traffic)), as_of=as_of)
+    flows = attribution.user_flows(capture.with_event_time(packets), subscribers, rollups.WINDOW_SECONDS)
+    minutes = rollups.subscriber_windows(flows, grain=Grain.FLOW)
+    return reports.subscriber_summary(rollups.as_stored_stats(minutes), as_of=as_of)
 
 
 TOP_CAPTURED_SUBSCRIBERS_SQL = f"""
