@@ -1,15 +1,9 @@
 """Connectivity and distances on an undirected graph, given as a DataFrame of links between `a` and `b`.
 
-Both algorithms alternate shuffles with work inside each task, which follows chains as far as the task's own share of
-the links allows. That takes far fewer passes than one shuffle per hop. Every pass is written to the shared folder, so
-the lineage stays short and a lost executor costs at most one pass.
+Every pass is written to the shared folder, so the lineage stays short and a lost executor costs at most one pass.
 """
 
-import heapq
-import math
-from collections import defaultdict
 from collections.abc import Iterator
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -22,14 +16,13 @@ from wiretone.plans.workspace import materialize
 
 # The most links that a task holds in memory at once.
 CHUNK_LINKS = 500_000
-# What is still open after this many hops is long chains, which go faster in few full chunks than in many small ones.
-USUAL_HOPS = 4
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """The `root`, or smallest node, of each `node`'s component. Roots themselves are not listed.
 
     This is the large-star, small-star algorithm of Kiveris et al., "Connected Components in MapReduce and Beyond".
+    Between shuffles, each task also contracts its own share of the links, which saves most of the passes.
     """
     stars = links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
     while True:
@@ -76,46 +69,49 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def nearest_origins(links: DataFrame, origins: DataFrame) -> DataFrame:
-    """For every `node` in reach of the nodes in `origins`: the fewest `hops`, and the smallest `origin` that near."""
-    arcs = links.select(F.col("a").alias("source"), F.col("b").alias("target")).union(links.select("b", "a"))
-    best = materialize(origins.select("node", F.lit(0).alias("hops"), F.col("node").alias("origin")), "distances")
-    route = F.struct("hops", "origin")
-    for settled_hops in count():
-        for end, other_end in (("source", "target"), ("target", "source")):
-            routes = best.select(F.col("node").alias(end), route.alias(f"to_{end}"))
-            arcs = lookup(arcs.drop(f"to_{end}"), routes, [end], spread_by=[other_end], salts=4)
-        # Each pass settles at least one more hop for good, and arcs into settled nodes are no longer needed.
-        unreached = F.col("to_target").isNull()
-        arcs = materialize(arcs.where(unreached | (F.col("to_target.hops") > settled_hops)), "open-arcs")
-        offered = F.col("to_source").withField("hops", F.col("to_source.hops") + 1)
-        if arcs.where(offered.isNotNull() & (unreached | (offered < F.col("to_target")))).isEmpty():
-            return best
-        open_arcs = arcs.select("source", "target", "to_source.hops", "to_source.origin")
-        if settled_hops < USUAL_HOPS:
-            open_arcs = open_arcs.hint("rebalance", "source")
-        else:
-            open_arcs = open_arcs.repartition(math.ceil(open_arcs.count() / CHUNK_LINKS), "source", "target")
-        found = open_arcs.mapInArrow(_explore, best.schema)
-        shortest = best.union(found).groupBy("node").agg(F.min(route).alias("route"))
+    """For every `node` in reach of the nodes in `origins`: the fewest `hops`, and the smallest `origin` that near.
+
+    Each pass joins the frontier, the nodes whose route has just improved, to their arcs. A chain without branches is
+    crossed by one arc, so only the junctions on the way cost a pass each.
+    """
+    arcs = _arcs_across_chains(links, origins)
+    best = origins.select("node", F.lit(0).alias("hops"), F.col("node").alias("origin"), F.lit(True).alias("is_new"))
+    while True:
+        # Of two equal routes the known one wins, which takes the node off the frontier.
+        shortest = best.groupBy("node").agg(F.min(F.struct("hops", "origin", "is_new")).alias("route"))
         best = materialize(shortest.select("node", "route.*"), "distances")
+        frontier = best.where("is_new").withColumnRenamed("node", "source")
+        if frontier.isEmpty():
+            return best.drop("is_new")
+        reached = lookup(arcs, frontier, ["source"], spread_by=["target"], salts=4).where("is_new")
+        offers = reached.select("target", F.col("hops") + F.col("length"), "origin", "is_new")
+        best = best.withColumn("is_new", F.lit(False)).union(offers)
 
 
-def _explore(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Extend the known routes along each chunk of arcs, shortest first."""
-    for chunk in _chunks(batches):
-        targets, queue, reached = defaultdict(list), [], {}
-        for source, target, hops, origin in zip(*chunk.to_pydict().values()):
-            targets[source].append(target)
-            if hops is not None:
-                heapq.heappush(queue, (hops + 1, origin, target))
-        while queue:
-            hops, origin, node = heapq.heappop(queue)
-            if node not in reached:
-                reached[node] = {"node": node, "hops": hops, "origin": origin}
-                for target in targets[node]:
-                    heapq.heappush(queue, (hops + 1, origin, target))
-        schema = pa.schema({"node": chunk["target"].type, "hops": chunk["hops"].type, "origin": chunk["origin"].type})
-        yield pa.RecordBatch.from_pylist(list(reached.values()), schema)
+def _arcs_across_chains(links: DataFrame, origins: DataFrame) -> DataFrame:
+    """For each link of each `target`: the nearest junction, end or origin that way, as `source`, and the `length`.
+
+    While the source is a mere link of a chain, `beyond` is its other neighbour. Pointer jumping doubles the length.
+    """
+    pairs = links.where("a != b").select("a", "b")
+    arcs = pairs.union(pairs.select("b", "a")).distinct().toDF("source", "target")
+    sides = F.array(F.min("target"), F.max("target")).alias("sides")
+    neighbours = arcs.groupBy("source").agg(sides, F.count("*").alias("n"))
+    inner = neighbours.where("n = 2").join(origins.select(F.col("node").alias("source")), "source", "left_anti")
+    beyond = F.get(F.array_remove("sides", F.col("target")), 0).alias("beyond")
+    arcs = lookup(arcs, materialize(inner, "chain-links"), ["source"], spread_by=["target"], salts=4)
+    arcs = arcs.select("target", F.col("source").alias("via"), "source", F.lit(1).alias("length"), beyond)
+    open_before = None
+    while True:
+        arcs = materialize(arcs, "arcs")
+        unfinished = arcs.where("beyond IS NOT NULL")
+        # Arcs that never finish run around a ring that no origin can reach.
+        if (still_open := unfinished.count()) in (0, open_before):
+            return arcs.where("beyond IS NULL").select("source", "target", "length")
+        onward = arcs.select(F.col("target").alias("source"), F.col("via").alias("beyond"), F.struct("*").alias("next"))
+        longer = unfinished.join(onward, ["source", "beyond"])
+        longer = longer.select("target", "via", "next.source", F.col("length") + F.col("next.length"), "next.beyond")
+        arcs, open_before = arcs.where("beyond IS NULL").union(longer), still_open
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
