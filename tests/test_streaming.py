@@ -147,7 +147,8 @@ def test_a_lagging_message_corrects_the_stored_windows(spark, tmp_path):
     minutes = spark.read.parquet(tables.subscriber_stats.path)
     assert values(minutes, "record_timestamp", "bytes", "last_seen")[0] == (at(60), 400, at(56))
     assert minutes.count() == 4
-    sliding = rollups.destination_windows(attribution.user_traffic(parse_packets(topic), registry(spark)), "arrival_time")
+    traffic = attribution.user_traffic(parse_packets(topic), registry(spark))
+    sliding = rollups.destination_windows(traffic, "arrival_time")
     columns = schemas.GLOBAL_STATS.names
     assert_same_rows(tables.global_stats.read().select(columns), rollups.as_stored_stats(sliding).select(columns))
 
@@ -183,8 +184,9 @@ def test_a_small_batch_reads_the_same_state_however_many_connections_are_idle(sp
         crowd = crowd.withColumns({"subscriber": F.col("id").cast("string"), "bytes": F.col("id")})
         for run in deliveries(folder, crowd, stats(spark, [stat(60, subscriber="7")])):
             samples = run.read_parquet(folder / "inbox", schemas.SUBSCRIBER_STATS)
+            remembered = with_history(run, samples, "record_timestamp", F.col("bytes"))
             with run:
-                run.start("all", with_history(run, samples, "record_timestamp", F.col("bytes")).writeStream.format("noop"))
+                run.start("all", remembered.writeStream.format("noop"))
                 (query,) = spark.streams.active
         metrics = query.lastProgress.stateOperators[0].customMetrics
         return metrics["rocksdbGetCount"], metrics["rocksdbTotalBytesReadThroughIterator"]

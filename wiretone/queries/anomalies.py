@@ -141,10 +141,10 @@ SPIKE_SWEEP_SQL = " UNION ALL ".join(
 
 
 def alert_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write one monitoring line per stored anomaly to a feed, and return those lines."""
-    stored = load_table(spark, data_dir, "traffic_anomalies")
-    AlertFeed(spark, scratch_folder(spark, "alert-feed")).append(stored)
-    return anomalies.alert_lines(stored)
+    """Write one monitoring line per stored anomaly to a feed, and read those lines back."""
+    feed = AlertFeed(spark, scratch_folder(spark, "alert-feed"))
+    feed.append(load_table(spark, data_dir, "traffic_anomalies"))
+    return feed.lines.read()
 
 
 def _decimals_sql(number: str, places: int) -> str:

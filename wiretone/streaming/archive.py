@@ -58,8 +58,8 @@ def archive_topic(
         clock = int(folder.read_text(f"{Batch(batch.writer, batch.number - 1).folder}/_clock")) if batch.number else 0
         rows = attribute(messages.where(F.col("status") != TICK))
         rows = rows.withColumn("counted_at", F.greatest("arrival_time", F.timestamp_micros(F.lit(clock))))
-        rows = rows.select(ARCHIVED_MESSAGES.names).observe(arrivals, F.max(F.unix_micros("arrival_time")).alias("last"))
-        rows.write.parquet(f"{folder.path}/{draft}")
+        last_arrival = F.max(F.unix_micros("arrival_time")).alias("last")
+        rows.select(ARCHIVED_MESSAGES.names).observe(arrivals, last_arrival).write.parquet(f"{folder.path}/{draft}")
 
         clock = max(clock, (arrivals.get["last"] or (began if topic.is_live() else 0)) - skew_seconds * MICROS)
         blank = {column.name: F.lit(None).cast(column.dataType) for column in ARCHIVED_MESSAGES}

@@ -112,7 +112,8 @@ def _fill_tables(
     minutes = _recorded(rollups.with_bounds(_panes(traffic, CONNECTION, rollups.WINDOW_SECONDS)))
     samples = with_history(run, minutes, "record_timestamp", F.when(F.col("lateness") == 0, F.col("bytes")))
     run.each_staged_batch("subscribers", samples, store_minutes)
-    run.each_staged_batch("destinations", _recorded(destinations), partial(_store, tables.global_stats, ["second_party"]))
+    store_destinations = partial(_store, tables.global_stats, ["second_party"])
+    run.each_staged_batch("destinations", _recorded(destinations), store_destinations)
 
 
 def _store(table: Sink, keys: Sequence[str], windows: DataFrame, batch: Batch) -> None:
