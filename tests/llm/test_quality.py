@@ -56,6 +56,11 @@ def test_a_menu_between_paragraphs_is_labelled_boilerplate(spark, model):
     assert judged.content_lines == [True, True, False, False, True] and judged.kept
 
 
+def test_prose_in_unfamiliar_styles_is_kept(spark, model):
+    texts = ["\n".join(prose(line, 8) for line in range(20)), prose(0, 99).title(), " ".join(map(hex, range(99)))]
+    assert quality.judge_quality(documents(spark, list(enumerate(texts))), model).where("NOT kept").isEmpty()
+
+
 def test_labels_of_one_kind_teach_nothing(spark):
     docs = documents(spark, [(1, prose(1, 30)), (2, None), (None, "x")])
     labels = spark.createDataFrame([(1, 0), (1, 0), (2, 1), (None, 1), (1, None)], "doc_id long, quality int")

@@ -1,5 +1,6 @@
 """Judging documents by fixed rules, and by how much of them a line-labelling model takes for content."""
 
+import math
 import string
 from functools import partial
 
@@ -16,9 +17,16 @@ WHITE_SPACE = " \t\n\v\f\r"
 SYMBOLS = "#*$%&|<>"
 # Repeats are looked for in windows of 2 ** REPEAT_DOUBLINGS words.
 REPEAT_DOUBLINGS = 3
-# The kinds of characters whose shares of a line the model sees. Letters outside ASCII count as lower case.
-CHARACTER_KINDS = (SYMBOLS, string.ascii_uppercase, string.digits, "!?", ".,;:", "\"'()+-/=@[\\]^_`{}~")
-FEATURE_COUNT = len(CHARACTER_KINDS) + 7
+# Kinds of characters, each with the share of a line that ordinary prose seldom exceeds.
+CHARACTER_KINDS = {
+    SYMBOLS: 0.03,
+    string.ascii_uppercase: 0.25,
+    string.digits: 0.25,
+    "!?": 0.05,
+    ".,;:": 0.2,
+    "\"'()+-/=@[\\]^_`{}~": 0.1,
+}
+FEATURE_COUNT = len(CHARACTER_KINDS) + 5
 TRAINING_SEQUENCE_LINES = 16
 
 
@@ -32,9 +40,9 @@ def train_line_model(
 ) -> ChainModel:
     """Fit the line model from `labels`, which gives some documents' ids a `quality` of 1 or 0.
 
-    Lines inherit their document's label. Good and bad documents are then spliced together in random order, so that the
-    model also learns how often content and boilerplate take turns. The sample holds up to `max_documents`, half for
-    each label, with up to `max_lines` lines of each.
+    Lines inherit their document's label, but a bad document's lines without any clear sign of boilerplate are left out.
+    Good and bad documents are then spliced together in random order, so that the model also learns how often content
+    and boilerplate take turns. The sample holds up to `max_documents`, half for each label, with `max_lines` of each.
 
     Null labels and ids are ignored. Unless both labels have lines, the model takes every line for content.
     """
@@ -45,12 +53,12 @@ def train_line_model(
     chosen = chosen.withColumn("order", F.xxhash64("text", "id", "quality")).orderBy("order").limit(max_documents)
     described = map_blocks("text", partial(_training_features, max_lines=max_lines), "features array<double>")
     sample = sorted(chosen.select("order", "quality", described["features"]).collect())
-    line_labels = np.array([label for _, label, values in sample for _ in range(len(values) // FEATURE_COUNT)])
-    if len(set(line_labels)) < 2:
+    line_labels = np.array([label for _, label, values in sample for _ in range(len(values) // FEATURE_COUNT)], int)
+    features = np.array([value for _, _, values in sample for value in values]).reshape(-1, FEATURE_COUNT)
+    usable = np.flatnonzero((line_labels == 1) | (features[:, 1:].max(axis=1) >= 0.5))
+    if len(set(line_labels[usable])) < 2:
         return ChainModel(np.zeros(FEATURE_COUNT), np.zeros((2, 2)))
-    features = np.concatenate([values for _, _, values in sample]).reshape(-1, FEATURE_COUNT)
-    sequences = -(-len(features) // TRAINING_SEQUENCE_LINES)
-    lines = np.resize(np.arange(len(features)), (sequences, TRAINING_SEQUENCE_LINES))
+    lines = np.resize(usable, (math.ceil(len(usable) / TRAINING_SEQUENCE_LINES), TRAINING_SEQUENCE_LINES))
     return fit_chain(features[lines], line_labels[lines])
 
 
@@ -130,17 +138,17 @@ class _Lines:
         self.ends_sentence = _is_among(word_bytes[byte_bounds[1:] - 1], ".!?")
 
     def features(self) -> np.ndarray:
-        """What the model sees of each line, all on a scale of about 0 to 1."""
+        """A constant, and each line's signs of boilerplate from 0 to 1. Prose in an unfamiliar style shows none."""
+        characters = np.maximum(self.characters, 1)
+        shares = (self.by_kind[kind] / characters / usual for kind, usual in CHARACTER_KINDS.items())
         return np.column_stack(
             [
                 np.ones(len(self.words)),
-                np.minimum(np.log(self.words) / 4, 1),
-                np.minimum(self.characters / self.words / 12, 1),
                 self.repeat_words / self.words,
                 self.echoed_words / self.words,
                 self.is_duplicate,
-                self.ends_sentence,
-                *(np.sqrt(counts / np.maximum(self.characters, 1)) for counts in self.by_kind.values()),
+                (self.words <= 3) & ~self.ends_sentence,
+                *(np.clip(share - 1, 0, 1) for share in shares),
             ]
         )
 
