@@ -1,5 +1,6 @@
 from collections.abc import Iterator
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
@@ -13,3 +14,12 @@ def few_hot_keys(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterat
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.fixture(scope="session")
+def empty_dir(data_dir: str, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A data folder whose tables have no rows."""
+    folder = tmp_path_factory.mktemp("empty")
+    for name in ("documents", "pages", "labels", "benchmark"):
+        pq.write_table(pq.read_schema(f"{data_dir}/{name}.parquet").empty_table(), folder / f"{name}.parquet")
+    return str(folder)

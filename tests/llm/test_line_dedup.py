@@ -30,7 +30,7 @@ def test_suffix_array_and_prefixes_equal_sorting(spark, few_hot_keys):
     sequences = [stem, stem, stem[:22] + [5] + stem[23:], [1] * 19, [7]]
     sequences += [draw.choices(range(3), k=draw.randint(1, 12)) for _ in range(40)]
     starts = {100 * number: sequence for number, sequence in enumerate(sequences)}
-    suffixes = sorted((symbols[skip:], start + skip) for start, symbols in starts.items() for skip in range(len(symbols)))
+    suffixes = sorted((whole[skip:], start + skip) for start, whole in starts.items() for skip in range(len(whole)))
     rows = [(position, position + len(suffix), suffix[0]) for suffix, position in suffixes]
     with scratch_tables() as save:
         symbols = save(spark.createDataFrame(rows, "position long, end long, symbol long"), "symbols")

@@ -28,10 +28,11 @@ def plain_known(text: str) -> list[tuple]:
 
 def test_known_forms_equal_brute_force(spark, model):
     draw = random.Random(0)
-    parts = ["Token", "API_key", "to\u212aen", "=", " : ", '"', "AKIA", "0123456", "abcdef01", "XYZ1234", "😀", " ", "\n"]
+    parts = ["Token", "API_key", "to\u212aen", "=", " : ", '"', "AKIA", "0123456", "abcdef01", "XYZ1234", *"😀 \n"]
     texts = ["".join(draw.choices(parts, k=25)) for _ in range(1500)]
     texts += [*ODD_TEXTS, "token=token=0123456789", prose(1, 50_000) + " passwd: '0123456789abcdef'"] * 2
-    rows = collect_keeping_clashes(secret_scan.find_secrets(with_clashes(documents(spark, [(1, t) for t in texts])), model))
+    docs = with_clashes(documents(spark, [(1, text) for text in texts]))
+    rows = collect_keeping_clashes(secret_scan.find_secrets(docs, model))
     assert Counter(row.text for row in rows) == Counter(texts)
     assert {secret.kind for row in rows for secret in row.secrets} == {"assign", "access", "hex", "random"}
     for row in rows:
@@ -43,7 +44,8 @@ def test_held_out_keys_are_found_and_names_are_not(spark, model):
     encoders = base64.b64encode, base64.urlsafe_b64encode, base64.b32encode, base64.b16encode
     keys = [draw.choice(encoders)(draw.randbytes(30)).decode() for _ in range(300)]
     names = [prose(1000 + number, 8).replace(" ", "_") for number in range(300)]
-    names += ["calculateMonthlyInterestRate", "MAXIMUM_RETRY_ATTEMPTS_2024", "internationalization", "src/main/scala/Parser"]
+    names += ["calculateMonthlyInterestRate", "MAXIMUM_RETRY_ATTEMPTS_2024"]
+    names += ["internationalization", "src/main/scala/Parser"]
     found = secret_scan.find_secrets(documents(spark, [(0, f"é {text} x") for text in keys + names]), model).collect()
     spans = {row.text[2:-2]: [tuple(secret) for secret in row.secrets] for row in found}
     assert sum(("random", 2, 2 + len(key)) in spans[key] for key in keys) >= 295

@@ -55,6 +55,7 @@ def test_links_connect_exactly_the_fingerprints_in_reach(spark, distance):
 
 def test_exactly_one_row_of_each_group_stays(spark):
     text, other = prose(1, 100), prose(2, 100)
-    rows = [(None, text), (4, text.replace("a", "A")), (2, text), (2, text), (2, other), (8, None), (7, ""), (None, "x")]
+    rows = [(None, text), (4, text.replace("a", "A")), (2, text), (2, text), (2, other)]
+    rows += [(8, None), (7, ""), (None, "x")]
     kept = collect_keeping_clashes(simhash.drop_near_duplicates(with_clashes(documents(spark, rows))))
     assert Counter((row.doc_id, row.text) for row in kept) == Counter([(2, text), (2, other), (7, ""), (None, "x")])

@@ -35,7 +35,8 @@ def test_verdicts_equal_brute_force(spark, rules_per_pass):
     rules = [(*place(), draw.choice(["allow", "block"])) for _ in range(40)]
     rules += [("b.b", "/", "allow"), ("b.b", "/", "block")]
     urls = ["http://{}{}{}".format(*place(), draw.choice(["", "?q=://a/", "#/x"])) for _ in range(600)]
-    urls += [None, "", "b.b/", "://", "x://B.B/", "x://É/x", "x://b.b:80/", "x://b.b/\n", "x://" + "a." * 50_000 + "b.b/"]
+    urls += [None, "", "b.b/", "://", "x://B.B/", "x://É/x", "x://b.b:80/", "x://b.b/\n"]
+    urls += ["x://" + "a." * 50_000 + "b.b/"]
     ignored = [(None, "/", "block"), ("", "", "block"), ("a", "/", None), ("a", "b", "block")]
     pages = with_clashes(spark.createDataFrame([(url, "stale") for url in urls], "url string, verdict string"))
     table = spark.createDataFrame(rules + ignored, RULES)

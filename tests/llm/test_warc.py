@@ -53,7 +53,8 @@ def test_small_payloads_are_all_responses(spark, tmp_path):
 
 
 def test_decoys_that_lead_back_into_the_true_chain_are_rejected(spark, tmp_path):
-    blocks = [DECOYS[:-4], b"", b"WARC/1.0\r\nContent-Length: 999999999999\r\n\r\n", gzip.compress(record(b"x")) * 9] * 3
+    endless = b"WARC/1.0\r\nContent-Length: 999999999999\r\n\r\n"
+    blocks = [DECOYS[:-4], b"", endless, gzip.compress(record(b"x")) * 9] * 3
     records = [record(block, number) for number, block in enumerate(blocks)]
     (tmp_path / "plain.warc").write_bytes(b"".join(records))
     (tmp_path / "stored.warc.gz").write_bytes(b"".join(gzip.compress(data, compresslevel=0) for data in records))

@@ -7,7 +7,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wiretone.plans.workspace import staged
+from wiretone.plans.workspace import session_settings, staged
 
 # How many of the most frequent keys a lookup broadcasts. Any other key then has less than 1 / HOT_KEYS of the rows.
 HOT_KEYS = 10_000
@@ -24,13 +24,8 @@ def scratch_tables() -> Iterator[SaveTable]:
     """
 
     def save(rows: DataFrame, purpose: str) -> DataFrame:
-        settings = rows.sparkSession.conf
-        before = settings.get(SHUFFLE_CLEANUP_SETTING)
-        settings.set(SHUFFLE_CLEANUP_SETTING, "true")
-        try:
+        with session_settings(rows.sparkSession, {SHUFFLE_CLEANUP_SETTING: "true"}):
             return tables.enter_context(staged(rows, purpose))
-        finally:
-            settings.set(SHUFFLE_CLEANUP_SETTING, before)
 
     with ExitStack() as tables:
         yield save

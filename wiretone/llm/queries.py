@@ -2,6 +2,7 @@
 
 import os
 from pathlib import Path
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,6 +58,22 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("page_id", "host", "path", "rule", "verdict")
 
 
+def _lower_sql(text: str) -> str:
+    return f"translate({text}, '{ascii_uppercase}', '{ascii_lowercase}')"
+
+
+URL_VERDICTS_SQL = f"""
+    SELECT page_id, urls.host, urls.path, rules.host || rules.path AS rule, coalesce(verdict, 'allow') AS verdict
+    FROM (SELECT page_id, row_number() OVER () AS page,
+                 {_lower_sql("regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1)")} AS host,
+                 regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
+          FROM pages) urls
+    LEFT JOIN (VALUES {", ".join(map(str, URL_RULES))}) rules(verdict, host, path)
+        ON ends_with('.' || urls.host, '.' || rules.host) AND starts_with(urls.path, rules.path)
+    QUALIFY row_number() OVER (PARTITION BY page ORDER BY length(rule) DESC) = 1
+"""
+
+
 def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document lands when all are shuffled into shards with equal numbers of rows."""
     return sharding.shuffle_into_shards(read_table(spark, data_dir, "documents"), SHARDS).select(
@@ -119,6 +136,28 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+_WORDS_SQL = rf"""regexp_extract_all({_lower_sql("coalesce(text, '')")}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words"""
+BENCHMARK_OVERLAP_SQL = f"""
+    WITH docs AS MATERIALIZED (SELECT doc_id, row_number() OVER () AS doc, {_WORDS_SQL} FROM documents),
+    items AS (SELECT item_id::VARCHAR AS item, {_WORDS_SQL}, least(len(words), 13) AS size FROM benchmark),
+    windows AS (
+        SELECT item, size, unnest([words[i : i + size - 1] FOR i IN range(1, len(words) - size + 2)]) AS gram
+        FROM items WHERE size > 0),
+    grams AS (
+        SELECT doc, unnest(range(1, len(words) - size + 2)) AS first,
+               unnest([words[i : i + size - 1] FOR i IN range(1, len(words) - size + 2)]) AS gram
+        FROM docs, (SELECT DISTINCT size FROM windows)),
+    hits AS (
+        SELECT doc, count(DISTINCT word) AS hit, list_sort(list(DISTINCT item) FILTER (item IS NOT NULL)) AS ids
+        FROM (SELECT doc, item, unnest(range(first, first + size)) AS word FROM grams JOIN windows USING (gram))
+        GROUP BY doc)
+    SELECT doc_id, len(words) AS n_words, coalesce(hit, 0) AS n_hit, coalesce(len(ids), 0) AS n_items,
+           sha256(coalesce(array_to_string(ids, ','), '')) AS items_sha256,
+           n_hit > 0 AND 20 * n_hit >= n_words AS contaminated
+    FROM docs LEFT JOIN hits USING (doc)
+"""
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the runs of lines that occur earlier in the corpus, and which lines those were."""
     cleaned = remove_repeated_lines(read_table(spark, data_dir, "documents"))
