@@ -2,7 +2,7 @@
 
 import base64
 import heapq
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from functools import partial
 from pathlib import Path
 
@@ -13,7 +13,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wiretone.llm.blocks import TextBlock, map_blocks, offsets_of
+from wiretone.llm.blocks import BLOCK_BYTES, TextBlock, map_blocks, offsets_of, slices_by_size
 from wiretone.llm.frames import with_fields
 
 # How the GPT-2 family of vocabularies splits a text into words, across which nothing merges.
@@ -55,16 +55,27 @@ class Vocabulary:
 
 
 def encode(
-    docs: DataFrame, vocabulary: Vocabulary, text_column: str = "text", block_bytes: int = 8 * 1024**2
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    text_column: str = "text",
+    block_bytes: int = 3 * 1024**2,
+    and_decode: bool = False,
 ) -> DataFrame:
     """Add `token_ids`, the encoding of each whole text without special tokens.
 
     A task takes about `block_bytes` of texts at a time and replays the merges once over their distinct words, so
     nothing is shuffled and memory does not grow with the corpus. The ids do not depend on the block size. Null and
     empty texts have no tokens, repeated rows are each encoded, and an empty table stays empty.
+
+    `and_decode` also adds what `decode` would, without sending the ids to a second Python worker.
     """
-    compute = partial(_encode_block, vocabulary=vocabulary)
-    return with_fields(docs, map_blocks(text_column, compute, "token_ids array<int>", block_bytes))
+
+    def compute(block: TextBlock) -> dict:
+        ids = _encode_block(block, vocabulary)
+        return {"token_ids": ids, "decoded": _decode_lists(ids, vocabulary.tokens) if and_decode else None}
+
+    fields = "token_ids array<int>, decoded binary" if and_decode else "token_ids array<int>"
+    return with_fields(docs, map_blocks(text_column, compute, fields, block_bytes))
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary, ids_column: str = "token_ids") -> DataFrame:
@@ -72,22 +83,28 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary, ids_column: str = "token_
     tokens = vocabulary.tokens
 
     @F.arrow_udf("binary")
-    def to_bytes(lists: pa.Array) -> pa.Array:
-        ids = lists.flatten()
-        known = pc.if_else(pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(tokens))), ids, None)
-        offsets = offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())
-        return pc.binary_join(pa.ListArray.from_arrays(offsets, tokens.take(known), mask=lists.is_null()), b"")
+    def to_bytes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for lists in batches:
+            for part in slices_by_size(np.diff(lists.offsets), BLOCK_BYTES):
+                yield _decode_lists(lists[part], tokens)
 
     return encoded.withColumn("decoded", to_bytes(ids_column))
 
 
-def _encode_block(block: TextBlock, vocabulary: Vocabulary) -> dict:
+def _decode_lists(lists: pa.ListArray, tokens: pa.Array) -> pa.Array:
+    ids = lists.flatten()
+    known = pc.if_else(pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(tokens))), ids, None)
+    offsets = offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())
+    return pc.binary_join(pa.ListArray.from_arrays(offsets, tokens.take(known), mask=lists.is_null()), b"")
+
+
+def _encode_block(block: TextBlock, vocabulary: Vocabulary) -> pa.ListArray:
     split = partial(regex.compile(vocabulary.pattern).findall, concurrent=False)
     texts = [pa.array(split(text.as_py().decode(errors="replace")), pa.binary()) for text in block.array]
     words = pa.concat_arrays(texts).dictionary_encode()
     encoded = _MergeReplay(words.dictionary, vocabulary).run().take(words.indices)
     first_words = offsets_of(np.array([len(text) for text in texts]))
-    return {"token_ids": pa.ListArray.from_arrays(encoded.offsets.take(first_words), encoded.values)}
+    return pa.ListArray.from_arrays(encoded.offsets.take(first_words), encoded.values)
 
 
 class _MergeReplay:
@@ -165,7 +182,7 @@ class _MergeReplay:
         if not len(positions):
             return
         entries = np.sort(self.pending[positions].astype(np.int64) << 32 | positions)
-        ranks, positions = entries >> 32, entries & 0xFFFFFFFF
+        ranks, positions = entries >> 32, entries.astype(np.int32)
         starts = [0, *(np.flatnonzero(ranks[1:] != ranks[:-1]) + 1).tolist()]
         for rank, start, end in zip(ranks[starts].tolist(), starts, [*starts[1:], len(ranks)]):
             if rank not in self.places:

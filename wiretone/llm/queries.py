@@ -109,7 +109,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(docs: DataFrame, vocabulary: bpe.Vocabulary) -> DataFrame:
     """Encode and decode documents: their `token_ids`, with digests of the ids and of the bytes that they decode to."""
-    return bpe.decode(bpe.encode(docs, vocabulary), vocabulary).select(
+    return bpe.encode(docs, vocabulary, and_decode=True).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
