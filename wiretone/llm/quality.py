@@ -6,12 +6,13 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from wiretone.llm.blocks import TextBlock, binary_array, covered, map_blocks, offsets_of
 from wiretone.llm.crf import ChainModel, fit_chain
 from wiretone.llm.frames import bounded_sample, with_fields
+from wiretone.plans.workspace import staged
 
 WHITE_SPACE = " \t\n\v\f\r"
 SYMBOLS = "#*$%&|<>"
@@ -47,12 +48,8 @@ def train_line_model(
     Null labels and ids are ignored. Unless both labels have lines, the model takes every line for content.
     """
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    known = labels.select(F.col(id_column).alias("id"), F.col("quality").cast("int")).join(texts, "id", "left_semi")
-    bad, good = (bounded_sample(known.where(F.col("quality") == label), max_documents // 2) for label in (0, 1))
-    chosen = texts.join(F.broadcast(bad.union(good)), "id").distinct()
-    chosen = chosen.withColumn("order", F.xxhash64("text", "id", "quality")).orderBy("order").limit(max_documents)
-    described = map_blocks("text", partial(_training_features, max_lines=max_lines), "features array<double>")
-    sample = sorted(chosen.select("order", "quality", described["features"]).collect())
+    rated = labels.select(F.col(id_column).alias("id"), F.col("quality").cast("int"))
+    sample = _training_sample(texts, rated, max_documents, max_lines)
     line_labels = np.array([label for _, label, values in sample for _ in range(len(values) // FEATURE_COUNT)], int)
     features = np.array([value for _, _, values in sample for value in values]).reshape(-1, FEATURE_COUNT)
     usable = np.flatnonzero((line_labels == 1) | (features[:, 1:].max(axis=1) >= 0.5))
@@ -62,6 +59,16 @@ def train_line_model(
     return fit_chain(features[lines], line_labels[lines])
 
 
+def _training_sample(texts: DataFrame, labels: DataFrame, max_documents: int, max_lines: int) -> list[Row]:
+    """The hash, label and flattened line features of each sampled document, ordered by the hash."""
+    described = map_blocks("text", partial(_training_features, max_lines=max_lines), "features array<double>")
+    with staged(labels.join(texts.select("id").distinct(), "id"), "known-labels") as known:
+        bad, good = (bounded_sample(known.where(F.col("quality") == label), max_documents // 2) for label in (0, 1))
+        chosen = texts.join(F.broadcast(bad.union(good)), "id").distinct()
+        chosen = chosen.withColumn("order", F.xxhash64("text", "id", "quality")).orderBy("order").limit(max_documents)
+        return sorted(chosen.select("order", "quality", described["features"]).collect())
+
+
 def judge_quality(
     docs: DataFrame,
     model: ChainModel,
