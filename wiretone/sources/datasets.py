@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wiretone.schemas import MINUTE_GRAIN, STORED_CORPUS, STORED_STATS, TABLE_SCHEMAS
 from wiretone.sources.files import Folder
-from wiretone.sources.tables import FileTable, JdbcTable, Sink
+from wiretone.sources.tables import Batch, FileTable, JdbcTable, Sink
 
 Table = TypeVar("Table", bound=Sink)
 
@@ -31,7 +31,7 @@ def traffic_tables(spark: SparkSession, data_dir: str) -> TrafficTables[FileTabl
     tables = TrafficTables(*(stored_table(spark, data_dir, name) for name in TRAFFIC_TABLE_NAMES))
     for name, table in tables._asdict().items():
         if is_only_plain(spark, data_dir, name):
-            table.append(load_table(spark, data_dir, name))
+            table.append(load_table(spark, data_dir, name), Batch("plain-history", 0))
     return tables
 
 

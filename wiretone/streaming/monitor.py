@@ -124,6 +124,7 @@ def _store(table: Sink, keys: Sequence[str], windows: DataFrame, batch: Batch) -
         return
     if isinstance(table, FileTable):
         sums = [F.sum(name).alias(name) for name in ("packets", "bytes") if name in table.schema.names]
-        upsert(table, late, ["record_timestamp", *keys], [*sums, F.max("last_seen").alias("last_seen")], corrections)
+        combine = [*sums, F.max("last_seen").alias("last_seen")]
+        upsert(table, late, ["record_timestamp", *keys, *table.defaults], combine, corrections)
     else:
         table.append(late, corrections)

@@ -142,7 +142,10 @@ class StreamRun:
             writer = writer.trigger(availableNow=True)
         if self._end_markers:
             self._windowed_writers[name] = writer
-        with session_settings(self.spark, {**STREAM_SETTINGS, PARTITIONS_SETTING: _state_partitions(self.spark)}):
+        settings = {**STREAM_SETTINGS, PARTITIONS_SETTING: _state_partitions(self.spark)}
+        # A batch without input only closes windows, which the end marker is about to do anyway.
+        settings["spark.sql.streaming.noDataMicroBatches.enabled"] = not self._is_marker_due()
+        with session_settings(self.spark, settings):
             self._last_batches[writer.start(checkpointLocation=f"{self.checkpoint}/{name}")] = -1
 
     def each_batch(self, name: str, rows: DataFrame, handle: BatchHandler, output_mode: str = "append") -> None:
@@ -199,11 +202,13 @@ class StreamRun:
             raise ValueError(f"The input of {self.checkpoint} was finished, so any further row would count as late")
         return self.spark.readStream.text(self._end_markers.create())
 
+    def _is_marker_due(self) -> bool:
+        return self.mode is Mode.FINISH and self._end_markers is not None and not self._end_markers.exists("marker")
+
     def _close_windows(self) -> None:
         """Deliver the end marker. It would overtake rows if it came before every batch had been taken in."""
-        markers = self._end_markers
-        if self.mode is Mode.FINISH and markers and not (self._is_stopped or markers.exists("marker")):
-            markers.publish_text("marker", "end\n")
+        if self._is_marker_due() and not self._is_stopped:
+            self._end_markers.publish_text("marker", "end\n")
             for name, writer in list(self._windowed_writers.items()):
                 self.start(name, writer)
             self._wait()
