@@ -31,12 +31,15 @@ def repeated_starts(block: TextBlock, weights: np.ndarray, length: int) -> np.nd
 
 
 def suffix_order(symbols: np.ndarray) -> np.ndarray:
-    """The starts of the suffixes in sorted order, for symbols below 1024 of which only the last is 0."""
+    """The starts of the suffixes in sorted order, for small symbols of which only the last is 0."""
     size, mask = len(symbols), 2**POSITION_BITS - 1
     if size > mask:
         raise ValueError(f"A block holds fewer than {mask} bytes")
-    padded = np.append(symbols, [0, 0, 0]).astype(np.int64)
-    prefixes, length = padded[:-3] << 30 | padded[1:-2] << 20 | padded[2:-1] << 10 | padded[3:], 4
+    symbol_bits = max(int(symbols.max()).bit_length(), 1)
+    prefixes, length = np.zeros(size, np.int64), min(2 * POSITION_BITS // symbol_bits, size)
+    for skip in range(length):
+        prefixes <<= symbol_bits
+        prefixes[: size - skip] |= symbols[skip:]
     positions, ranks, new_ranks = np.arange(size), np.empty(size, np.int32), np.zeros(size, np.int32)
     while True:
         prefixes <<= POSITION_BITS
@@ -44,7 +47,7 @@ def suffix_order(symbols: np.ndarray) -> np.ndarray:
         prefixes.sort()
         order = prefixes & mask
         prefixes >>= POSITION_BITS
-        np.cumsum(prefixes[1:] != prefixes[:-1], out=new_ranks[1:])
+        np.cumsum(prefixes[1:] != prefixes[:-1], dtype=np.int32, out=new_ranks[1:])
         if new_ranks[-1] == size - 1:
             return order
         ranks[order] = new_ranks
@@ -60,32 +63,46 @@ def common_prefixes(transform: np.ndarray, limit: int) -> np.ndarray:
     symbol that precedes them. Where a new interval ends at a boundary not seen before, the prefix shared across it is
     n, and only such intervals are queued, so there is one per suffix in all.
     """
-    levels = _wavelet_levels(transform)
-    shared = np.full(len(transform) + 1, limit, np.int32)
+    index = _BackwardIndex(transform)
+    shared = np.full(len(transform) + 1, limit, np.min_scalar_type(limit))
     shared[[0, -1]] = 0
-    intervals = np.array([[0], [len(transform)]], np.int32)
+    lows, highs = np.array([0], np.int32), np.array([len(transform)], np.int32)
     for value in range(limit):
-        for zeros_before in levels:
-            zeros = zeros_before.take(intervals)
-            halves = np.concatenate([zeros, intervals - zeros + zeros_before[-1]], axis=1)
-            intervals = halves.compress(halves[0] < halves[1], axis=1)
-        intervals = intervals.compress(shared.take(intervals[1]) == limit, axis=1)
-        if not intervals.size:
+        lows, highs = index.extend(lows, highs)
+        new = (shared.take(highs) == limit).nonzero()[0]
+        if not len(new):
             break
-        shared[intervals[1]] = value
+        lows, highs = lows.take(new), highs.take(new)
+        shared[highs] = value
     return shared[:-1]
 
 
-def _wavelet_levels(transform: np.ndarray) -> list[np.ndarray]:
-    """A wavelet matrix: running counts of zero bits in each pass of a radix sort, lowest bit first.
+class _BackwardIndex:
+    """A wavelet matrix of the transform: running counts of zero bits in each pass of a radix sort, lowest bit first.
 
     An interval taken through all levels falls apart by symbol, and each part lands where those symbols are in sorted
     order. That is the backward extension by each of them.
     """
-    levels = []
-    for bit in range(int(transform.max()).bit_length()):
-        is_zero = transform & (1 << bit) == 0
-        levels.append(np.zeros(len(transform) + 1, np.int32))
-        np.cumsum(is_zero, out=levels[-1][1:])
-        transform = np.concatenate([transform.compress(is_zero), transform.compress(~is_zero)])
-    return levels
+
+    def __init__(self, transform: np.ndarray):
+        self.sorted_place = np.empty(len(transform), np.int32)
+        self.sorted_place[np.argsort(transform, kind="stable")] = np.arange(len(transform), dtype=np.int32)
+        run_ends = np.append(np.flatnonzero(transform[1:] != transform[:-1]) + 1, len(transform)).astype(np.int32)
+        self.run_end = np.repeat(run_ends, np.diff(run_ends, prepend=0))
+        self.levels = np.zeros((int(transform.max()).bit_length(), len(transform) + 1), np.int32)
+        for bit, zeros_before in enumerate(self.levels):
+            is_zero = transform & (1 << bit) == 0
+            np.cumsum(is_zero, dtype=np.int32, out=zeros_before[1:])
+            transform = np.concatenate([transform.compress(is_zero), transform.compress(~is_zero)])
+
+    def extend(self, lows: np.ndarray, highs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All extensions of the intervals. Most lie within a run of one symbol, and skip the levels."""
+        is_run = self.run_end.take(lows) >= highs
+        runs, mixed = is_run.nonzero()[0], (~is_run).nonzero()[0]
+        parts = np.array([lows.take(mixed), highs.take(mixed)])
+        for zeros_before in self.levels:
+            zeros = zeros_before.take(parts)
+            halves = np.concatenate([zeros, parts - zeros + zeros_before[-1]], axis=1)
+            parts = halves.compress(halves[0] < halves[1], axis=1)
+        moved = self.sorted_place.take(lows.take(runs))
+        return np.concatenate([moved, parts[0]]), np.concatenate([moved + (highs - lows).take(runs), parts[1]])

@@ -51,10 +51,11 @@ def remove_repeated_strings(
     inside a character, so what is kept is binary.
 
     Null and empty texts have no spans and keep no bytes. Repeated rows are copies of each other, ids may be null or
-    reused, and an empty table stays empty. A transform covers about `block_bytes`; the result does not depend on it.
+    reused, and an empty table stays empty. One anchor may fill `block_bytes` of a transform, which holds at most four
+    times that; the result does not depend on it.
     """
-    if not 1 <= min_bytes <= block_bytes:
-        raise ValueError("min_bytes must be from 1 to block_bytes")
+    if not 1 <= min_bytes <= block_bytes <= BLOCK_BYTES:
+        raise ValueError(f"min_bytes must be from 1 to block_bytes, and that at most {BLOCK_BYTES}")
     key = document_key(id_column, text_column)
     texts = docs.select(key.alias("key"), F.lit(1).cast("long").alias("weight"), utf8(text_column).alias("data"))
     with scratch_tables() as save:
@@ -140,7 +141,8 @@ def _sliding_minimum(values: np.ndarray, length: int) -> np.ndarray:
 def _read_forms(texts: DataFrame, forms: DataFrame, save: SaveTable) -> DataFrame:
     """Each form's `data`, cut out of its example, under its digest as `key`."""
     request = F.struct(F.col("digest").alias("key"), "weight", "anchor", "load", "example.start", "length")
-    wanted = save(forms.groupBy(F.col("example.key").alias("key")).agg(F.collect_list(request).alias("forms")), "wanted")
+    by_text = forms.groupBy(F.col("example.key").alias("key"))
+    wanted = save(by_text.agg(F.collect_list(request).alias("forms")), "wanted-forms")
 
     def with_data(form: Column) -> Column:
         return form.withField("data", F.substring("data", form["start"] + 1, form["length"]))
@@ -151,16 +153,17 @@ def _read_forms(texts: DataFrame, forms: DataFrame, save: SaveTable) -> DataFram
 
 def _search_forms(forms: DataFrame, total_bytes: int, width: int, block_bytes: int) -> DataFrame:
     tasks = max(forms.sparkSession.sparkContext.defaultParallelism, math.ceil(total_bytes / TASK_BYTES))
-    bucketed = forms.withColumn("bucket", F.pmod(F.xxhash64("anchor"), F.lit(total_bytes // block_bytes + 1)))
+    buckets = total_bytes // (2 * block_bytes) + 1
+    bucketed = forms.withColumn("bucket", F.pmod(F.xxhash64("anchor"), F.lit(buckets))).repartition(tasks, "bucket")
 
     def search(bucket: pa.Table) -> pa.Table:
         bucket = bucket.sort_by("anchor").combine_chunks().to_batches()[0]
         bounds = np.append(np.unique(bucket["anchor"], return_index=True)[1], len(bucket))
         loads = np.add.reduceat(pc.binary_length(bucket["data"]).to_numpy(), bounds[:-1])
-        blocks = (bucket[bounds[part.start] : bounds[part.stop]] for part in slices_by_size(loads, 2 * block_bytes))
+        blocks = (bucket[bounds[part.start] : bounds[part.stop]] for part in slices_by_size(loads, 3 * block_bytes))
         return pa.concat_tables(_search_block(block, width) for block in blocks)
 
-    return bucketed.repartition(tasks, "bucket").groupBy("bucket").applyInArrow(search, "key binary, start int, end int")
+    return bucketed.groupBy("bucket").applyInArrow(search, "key binary, start int, end int")
 
 
 def _search_block(forms: pa.RecordBatch, width: int) -> pa.Table:
