@@ -6,28 +6,17 @@ transform". That search finds them by increasing value, so it can stop at the on
 
 import numpy as np
 
-from wiretone.llm.blocks import TextBlock
-
 # Sorting packs two ranks and a position into one 64-bit word, which limits the size of a block.
 POSITION_BITS = 21
 
 
-def repeated_starts(block: TextBlock, weights: np.ndarray, length: int) -> np.ndarray:
-    """Mark each byte at which a string of `length` bytes starts that occurs more than once.
-
-    Only strings that lie wholly inside one text count, those of text `i` as many times as `weights[i]`.
-    """
-    codes = np.cumsum(np.bincount(block.data, minlength=256) > 0).astype(np.uint16)
-    symbols = np.append(codes[block.data], np.uint16(0))
-    order = suffix_order(symbols)
-    intervals = np.cumsum(common_prefixes(symbols[order - 1], length) < length)
-    sizes = np.diff(block.offsets)
-    fitting = np.maximum(sizes - length + 1, 0)
-    counts = np.repeat(np.column_stack([weights, 0 * weights]), np.column_stack([fitting, sizes - fitting]).ravel())
-    counts = np.append(counts, 0)[order]
-    is_repeated = np.zeros(len(symbols), bool)
-    is_repeated[order] = (counts > 0) & (np.bincount(intervals, counts)[intervals] > 1)
-    return is_repeated[:-1]
+def equal_strings(data: np.ndarray, length: int) -> np.ndarray:
+    """A number for each position, the same for two positions exactly if the `length` bytes from there are equal."""
+    codes = np.cumsum(np.bincount(data, minlength=256) > 0).astype(np.uint16)
+    symbols = np.append(codes[data], np.uint16(0))
+    order, intervals = suffix_order(symbols), np.empty(len(symbols), np.int64)
+    intervals[order] = np.cumsum(common_prefixes(symbols[order - 1], length) < length)
+    return intervals[:-1]
 
 
 def suffix_order(symbols: np.ndarray) -> np.ndarray:

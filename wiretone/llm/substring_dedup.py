@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from wiretone.functions.binding import let
 from wiretone.llm.blocks import BLOCK_BYTES, RollingHash, TextBlock, slices_by_size
-from wiretone.llm.bwt import repeated_starts
+from wiretone.llm.bwt import equal_strings
 from wiretone.llm.frames import (
     SaveTable,
     attach_by_document,
@@ -33,6 +33,8 @@ from wiretone.plans.workspace import materialize
 
 # A text that repeats one short string keeps one anchor throughout, and is cut after this many windows.
 MAX_PIECE_WINDOWS = 4096
+# By how much each further search narrows the slack between anchor and window. At 400 bytes: 266, 15 and 0.
+SLACK_DIVISOR = 17
 # How many bytes of pieces one task searches.
 TASK_BYTES = 8 * 1024**2
 
@@ -69,33 +71,46 @@ def remove_repeated_strings(
 def _repeated_spans(texts: DataFrame, width: int, slack: int, block_bytes: int, save: SaveTable) -> DataFrame:
     """The `key`, `start` and `end` of overlapping spans that cover the repeats of `texts`, each counted `weight` times.
 
-    Anchors are `slack` bytes shorter than a window. Where one has more different pieces than fit a block, these become
-    the texts of another search with longer anchors. Without slack an anchor has just one piece, so that ends.
+    Anchors are `slack` bytes shorter than a window. One with more different pieces than fit a block is *crowded*. Its
+    pieces are scattered over many blocks, each of which settles the repeats it sees and passes on one copy of every
+    window, as texts for another search with longer anchors. Without slack an anchor has just one piece, so that ends.
     """
     columns = "key binary, weight long, start int, length int, anchor long, recurs boolean, digest binary"
-    pieces = save(texts.mapInArrow(partial(_cut_pieces, width=width, slack=slack), columns), "pieces")
+    pieces = texts.mapInArrow(partial(_cut_pieces, width=width, slack=slack), columns)
+    pieces = save(pieces.withColumn("row", F.monotonically_increasing_id()), "pieces")
     copies, weight = F.count("*").alias("copies"), F.sum("weight").alias("weight")
     anchors = pieces.groupBy("anchor").agg(copies, weight, F.max("recurs").alias("recurs"))
     anchors = save(anchors.where("weight > 1 OR recurs").select("anchor", "copies"), "anchors")
-    pieces = lookup_counted(pieces, anchors, ["anchor"], spread_by="key").where("copies IS NOT NULL").drop("copies")
+    pieces = lookup_counted(pieces, anchors, ["anchor"], spread_by="row").where("copies IS NOT NULL").drop("copies")
     pieces = save(pieces, "anchored-pieces")
 
     # A form is a piece's content, whichever texts it stands in.
     example = F.min(F.struct("key", "start")).alias("example")
     forms = save(pieces.groupBy("anchor", "digest", "length").agg(copies, weight, example), "forms")
     loads = save(forms.groupBy("anchor").agg(copies, F.sum("length").alias("load")), "anchor-loads")
-    total, heaviest = loads.agg(F.sum("load"), F.max("load")).first()
     contents = _read_forms(texts, lookup_counted(forms.drop("copies"), loads, ["anchor"], spread_by="digest"), save)
-    is_crowded = (F.col("load") > block_bytes) & (slack > 0)
-    spans = _search_forms(contents.where(~is_crowded), total or 0, width, block_bytes)
-    if slack > 0 and (heaviest or 0) > block_bytes:
-        crowded = contents.where(is_crowded).select(texts.columns)
-        spans = spans.union(_repeated_spans(crowded, width, slack // 17, block_bytes, save))
+    contents = contents.withColumn("is_crowded", (F.col("load") > block_bytes) & (slack > 0))
+    searched = save(_search_forms(contents, loads.agg(F.sum("load")).first()[0] or 0, width, block_bytes), "searched")
+    spans = searched.where("data IS NULL").drop("data")
+    passed_on = searched.where("data IS NOT NULL").select(
+        F.unhex(F.md5(F.concat_ws(":", F.hex("key"), "start"))).alias("key"),
+        F.lit(1).cast("long").alias("weight"),
+        "data",
+        F.col("key").alias("form"),
+        F.col("start").alias("shift"),
+    )
+    if not passed_on.isEmpty():
+        deeper = _repeated_spans(passed_on.select(texts.columns), width, slack // SLACK_DIVISOR, block_bytes, save)
+        spans = spans.union(_shifted(deeper.join(passed_on, "key"), "form"))
 
     by_form = _merged(spans).withColumnRenamed("key", "digest").join(forms.select("digest", "copies"), "digest")
-    found = lookup_counted(pieces, save(by_form, "form-spans"), ["digest"], spread_by="key")
-    found = found.select("key", F.col("start").alias("shift"), F.inline("spans"))
-    return found.select("key", *((F.col(edge) + F.col("shift")).alias(edge) for edge in ("start", "end")))
+    found = lookup_counted(pieces, save(by_form, "form-spans"), ["digest"], spread_by="row")
+    return _shifted(found.select("key", F.col("start").alias("shift"), F.inline("spans")), "key")
+
+
+def _shifted(spans: DataFrame, key: str) -> DataFrame:
+    edges = ((F.col(edge) + F.col("shift")).alias(edge) for edge in ("start", "end"))
+    return spans.select(F.col(key).alias("key"), *edges)
 
 
 def _cut_pieces(batches: Iterator[pa.RecordBatch], width: int, slack: int) -> Iterator[pa.RecordBatch]:
@@ -154,6 +169,8 @@ def _read_forms(texts: DataFrame, forms: DataFrame, save: SaveTable) -> DataFram
 def _search_forms(forms: DataFrame, total_bytes: int, width: int, block_bytes: int) -> DataFrame:
     tasks = max(forms.sparkSession.sparkContext.defaultParallelism, math.ceil(total_bytes / TASK_BYTES))
     buckets = total_bytes // (2 * block_bytes) + 1
+    anchor = F.when(F.col("is_crowded"), F.xxhash64("key")).otherwise(F.col("anchor"))
+    forms = forms.withColumn("anchor", anchor)
     bucketed = forms.withColumn("bucket", F.pmod(F.xxhash64("anchor"), F.lit(buckets))).repartition(tasks, "bucket")
 
     def search(bucket: pa.Table) -> pa.Table:
@@ -163,15 +180,27 @@ def _search_forms(forms: DataFrame, total_bytes: int, width: int, block_bytes: i
         blocks = (bucket[bounds[part.start] : bounds[part.stop]] for part in slices_by_size(loads, 3 * block_bytes))
         return pa.concat_tables(_search_block(block, width) for block in blocks)
 
-    return bucketed.groupBy("bucket").applyInArrow(search, "key binary, start int, end int")
+    return bucketed.groupBy("bucket").applyInArrow(search, "key binary, start int, end int, data binary")
 
 
 def _search_block(forms: pa.RecordBatch, width: int) -> pa.Table:
+    """The repeated spans of the forms, and with their `data` the spans that crowded forms pass on."""
     block = TextBlock(forms["data"])
-    firsts, ends = block.runs(repeated_starts(block, forms["weight"].to_numpy(), width))
-    owners = block.owners(firsts)
-    starts, ends = (np.array([firsts, ends + width - 1]) - block.offsets[owners]).astype(np.int32)
-    return pa.table({"key": forms["key"].take(owners), "start": starts, "end": ends})
+    windows = np.flatnonzero(np.arange(len(block.data)) + width <= np.repeat(block.offsets[1:], np.diff(block.offsets)))
+    strings, owners = equal_strings(block.data, width)[windows], block.owners(windows)
+    repeated = windows[np.bincount(strings, forms["weight"].to_numpy()[owners])[strings] > 1]
+    is_crowded = forms["is_crowded"].to_numpy(zero_copy_only=False)[owners]
+    first_copies = windows[is_crowded][np.unique(strings[is_crowded], return_index=True)[1]]
+
+    def spans_of(marked_windows: np.ndarray, with_data: bool) -> pa.Table:
+        firsts, after_lasts = block.runs(np.bincount(marked_windows, minlength=len(block.data)) > 0)
+        holders, ends = block.owners(firsts), after_lasts + width - 1
+        data = [block.data[first:end].tobytes() if with_data else None for first, end in zip(firsts, ends)]
+        start, end = (np.array([firsts, ends]) - block.offsets[holders]).astype(np.int32)
+        keys = forms["key"].take(holders)
+        return pa.table({"key": keys, "start": start, "end": end, "data": pa.array(data, pa.binary())})
+
+    return pa.concat_tables([spans_of(repeated, with_data=False), spans_of(first_copies, with_data=True)])
 
 
 def _merged(spans: DataFrame) -> DataFrame:
