@@ -159,7 +159,7 @@ def test_a_backlog_of_unordered_files_is_counted_in_bounded_batches(spark, tmp_p
         messages(spark, [message(packet(seconds))]).coalesce(1).write.mode("append").parquet(inbox)
     run = StreamRun(spark, tmp_path / "checkpoint", Mode.FINISH, batch_bytes=1)
     monitor.monitor_mac_traffic(run, topics.MessageFolder(inbox), tmp_path / "archive", tables)
-    assert len(list(tmp_path.glob("archive/load=*"))) == 3
+    assert len(list(tmp_path.glob("archive/load=*-[0-9]"))) == 3
     assert values(tables.global_stats.read(), "record_timestamp", "bytes") == [(at(end), 100) for end in (60, 420, 960)]
 
 

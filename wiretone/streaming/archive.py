@@ -19,7 +19,7 @@ from wiretone.schemas import TEXT, TIME, struct
 from wiretone.sources.files import Folder
 from wiretone.sources.tables import Batch
 from wiretone.sources.topics import Topic
-from wiretone.streaming.runs import StreamRun
+from wiretone.streaming.runs import END_OF_TIME, Mode, StreamRun
 
 Position = Literal["earliest", "latest"]
 
@@ -45,29 +45,37 @@ def archive_topic(
 
     `attribute` adds a subscriber and a second party to every message. Malformed messages are counted in the log and
     stay in the archive, each with its payload and the reason. The clock trails by `skew_seconds`; once a live topic
-    has been read to its end it follows the wall clock, so that windows also close while the network is silent.
+    has been read to its end it follows the wall clock, so that windows also close while the network is silent. When
+    the input is finished, a last tick sets it to the end of time.
     """
     if starting not in get_args(Position):
         raise ValueError(f"A job starts at the earliest or the latest message, not at {starting!r}")
-    folder = Folder(run.spark, archive)
+    # A job that starts afresh on an old archive reads back only its own batches.
+    folder, writer = Folder(run.spark, archive), run.decided_once("archive-writer", uuid4().hex)
+    own_loads = Batch(writer, 0).folder.removesuffix("0")
+
+    def seal(draft: str, load: str, clock: int) -> None:
+        blank = {column.name: F.lit(None).cast(column.dataType) for column in ARCHIVED_MESSAGES}
+        tick = blank | {"status": F.lit(TICK), "counted_at": F.timestamp_micros(F.lit(clock))}
+        ticks = run.spark.range(1, numPartitions=1).withColumns(tick).drop("id")
+        ticks.write.mode("append").parquet(f"{folder.path}/{draft}")
+        folder.publish_text(f"{draft}/_clock", str(clock))
+        folder.rename(draft, load)
 
     def store(messages: DataFrame, batch: Batch) -> None:
-        if folder.exists(batch.folder):
+        previous_load, load = (Batch(writer, number).folder for number in (batch.number - 1, batch.number))
+        if folder.exists(load):
             return
+        if folder.exists(f"{own_loads}end") and not messages.where(F.col("status") != TICK).isEmpty():
+            raise ValueError(f"The input of {run.checkpoint} was finished, so no further message can be counted")
         draft, arrivals, began = f"_drafts/{uuid4().hex}", Observation(), time.time_ns() // 1_000
-        clock = int(folder.read_text(f"{Batch(batch.writer, batch.number - 1).folder}/_clock")) if batch.number else 0
+        clock = int(folder.read_text(f"{previous_load}/_clock")) if batch.number else 0
         rows = attribute(messages.where(F.col("status") != TICK))
         rows = rows.withColumn("counted_at", F.greatest("arrival_time", F.timestamp_micros(F.lit(clock))))
         last_arrival = F.max(F.unix_micros("arrival_time")).alias("last")
         rows.select(ARCHIVED_MESSAGES.names).observe(arrivals, last_arrival).write.parquet(f"{folder.path}/{draft}")
-
-        clock = max(clock, (arrivals.get["last"] or (began if topic.is_live() else 0)) - skew_seconds * MICROS)
-        blank = {column.name: F.lit(None).cast(column.dataType) for column in ARCHIVED_MESSAGES}
-        tick = blank | {"status": F.lit(TICK), "counted_at": F.timestamp_micros(F.lit(clock))}
-        ticks = run.spark.range(1, numPartitions=1).withColumns(tick).drop("id")
-        ticks.write.mode("append").parquet(f"{folder.path}/{draft}")
-        folder.publish_text(f"{draft}/_clock", str(clock))
-        folder.rename(draft, batch.folder)
+        present = arrivals.get["last"] or (began if topic.is_live() else 0)
+        seal(draft, load, max(clock, present - skew_seconds * MICROS))
 
     since = run.first_started() if starting == "latest" else None
     counts = F.count("*").alias("messages"), F.count_if(F.col("status") != WELL_FORMED).alias("malformed_messages")
@@ -78,5 +86,7 @@ def archive_topic(
         decoded = decoded.unionByName(pulse.select(F.lit(TICK).alias("status")), allowMissingColumns=True)
     run.each_batch("decode", decoded, store)
     run.finish_stage()
-    archived = run.read_parquet(f"{folder.create()}/load=*", ARCHIVED_MESSAGES)
+    if run.mode is Mode.FINISH and not run.is_stopped and not folder.exists(f"{own_loads}end"):
+        seal(f"_drafts/{uuid4().hex}", f"{own_loads}end", int(END_OF_TIME.timestamp()) * MICROS)
+    archived = run.read_parquet(f"{folder.create()}/{own_loads}*", ARCHIVED_MESSAGES)
     return well_formed(archived), archived.where(F.col("status") == TICK)

@@ -72,12 +72,12 @@ class StreamRun:
         # What the queries observed during this run, added up over their batches.
         self.counts: Counter[str] = Counter()
         self._last_batches: dict[StreamingQuery, int] = {}
-        self._is_stopped = False
+        self.is_stopped = False
         self._end_markers: Folder | None = None
         self._windowed_writers: dict[str, DataStreamWriter] = {}
 
     def __enter__(self) -> "StreamRun":
-        if self._is_stopped:
+        if self.is_stopped:
             raise ValueError("This run is over; resume with a new one on the same checkpoint")
         return self
 
@@ -91,17 +91,24 @@ class StreamRun:
 
     def stop(self) -> None:
         """Stop every query of this run. Another thread may call this to end a run that follows its input."""
-        self._is_stopped = True
+        self.is_stopped = True
         for query in list(self._last_batches):
             query.stop()
 
+    def decided_once(self, name: str, value: object) -> str:
+        """The value that the first run with this checkpoint gave for `name`."""
+        folder = Folder(self.spark, self.checkpoint)
+        if not folder.exists(name):
+            folder.publish_text(name, str(value))
+        return folder.read_text(name)
+
     def first_started(self) -> datetime:
         """When the job first ran with this checkpoint, which is where a start at the latest message begins."""
-        return datetime.fromisoformat(self._decided_once("first-started", datetime.now(UTC).isoformat()))
+        return datetime.fromisoformat(self.decided_once("first-started", datetime.now(UTC).isoformat()))
 
     def state_buckets(self) -> int:
         """Into how many groups keys are hashed ahead of a stateful Python step. It never changes for a checkpoint."""
-        return int(self._decided_once("state-buckets", STATE_BUCKETS_PER_PARTITION * _state_partitions(self.spark)))
+        return int(self.decided_once("state-buckets", STATE_BUCKETS_PER_PARTITION * _state_partitions(self.spark)))
 
     def read_parquet(self, folder: str, schema: StructType) -> DataFrame:
         """The stream of the files in and below a folder, in the order of their modification times."""
@@ -116,8 +123,8 @@ class StreamRun:
 
         Spark closes a window only on seeing a later row, so the last ones would stay open forever. A marker from an
         otherwise empty source supplies such a row, and is dropped right after the watermark has seen it. With `ticks`,
-        the watermark follows those instead of the rows. Apply filters before this call: Catalyst would push later ones
-        down and drop markers and ticks too early.
+        the watermark follows only those, also to the end. Apply filters before this call: Catalyst would push later
+        ones down and drop markers and ticks too early.
         """
 
         def with_watermark(stream: DataFrame) -> DataFrame:
@@ -125,8 +132,8 @@ class StreamRun:
             is_row = F.col(time) < F.col("_kept_before")
             return stream.withWatermark(time, f"{delay_seconds} seconds").where(is_row).drop("_kept_before")
 
-        clock = self._end_marker().select(F.lit(END_OF_TIME).alias(time))
-        clock = (clock if ticks is None else clock.union(ticks.select(time))).withColumn("_kept_before", F.col(time))
+        clock = self._end_marker().select(F.lit(END_OF_TIME).alias(time)) if ticks is None else ticks.select(time)
+        clock = clock.withColumn("_kept_before", F.col(time))
         # The clock's other columns are null, and the saved state may not change its nullability when one arrives.
         nullable = {f.name: F.when(F.col(time).isNotNull(), F.col(f.name)) for f in rows.schema if not f.nullable}
         kept = rows.withColumns({**nullable, "_kept_before": F.lit(END_OF_TIME)})
@@ -188,13 +195,6 @@ class StreamRun:
         if self.mode is not Mode.FOLLOW:
             self._wait()
 
-    def _decided_once(self, name: str, value: object) -> str:
-        """The value that the first run with this checkpoint gave for `name`."""
-        folder = Folder(self.spark, self.checkpoint)
-        if not folder.exists(name):
-            folder.publish_text(name, str(value))
-        return folder.read_text(name)
-
     def _end_marker(self) -> DataFrame:
         """A stream that gets its only row when a run finishes the input."""
         self._end_markers = Folder(self.spark, f"{self.checkpoint}/end-of-input")
@@ -207,7 +207,7 @@ class StreamRun:
 
     def _close_windows(self) -> None:
         """Deliver the end marker. It would overtake rows if it came before every batch had been taken in."""
-        if self._is_marker_due() and not self._is_stopped:
+        if self._is_marker_due() and not self.is_stopped:
             self._end_markers.publish_text("marker", "end\n")
             for name, writer in list(self._windowed_writers.items()):
                 self.start(name, writer)
@@ -216,14 +216,14 @@ class StreamRun:
     def _wait(self) -> None:
         waiting = list(self._last_batches)
         try:
-            while waiting and not self._is_stopped:
+            while waiting and not self.is_stopped:
                 for query in list(waiting):
                     if query.awaitTermination(1):
                         waiting.remove(query)
                     self._note_progress(query)
         except StreamingQueryException:
             # A batch that `stop` cuts short reports a failure, but the next run simply repeats it.
-            if not self._is_stopped:
+            if not self.is_stopped:
                 raise
 
     def _note_progress(self, query: StreamingQuery) -> None:
