@@ -80,7 +80,7 @@ def audio_index_job(
 ) -> DataFrame:
     """Index the uploads into a new corpus, and report for each one its document or why it has none."""
     uploads, target = load_table(spark, data_dir, "audio_clips"), Corpus(spark, scratch_folder(spark, "corpus"))
-    target.index(uploads, load_speech_model, load_text_model, decoder)
+    target.index(uploads, load_speech_model, load_text_model, decoder, contents=_clips(spark, data_dir))
     outcomes = with_doc_id(uploads.select("upload_id")).join(_with_sizes(target.outcomes()), "doc_id")
     is_stored = F.col("status") == STORED
     stored = "doc_id", "duration", "metadata_keys", "text_dim", "audio_dim", "transcription", "lang", "audio_embedding"

@@ -18,6 +18,9 @@ def upsert(
     """
     if table.has_applied(batch):
         return
+    if not (combine or table.exists()):
+        table.append(rows, batch)
+        return
     with staged(table.typed(rows), "changes") as changes:
         changed_keys, files = changes.select(*keys).distinct(), []
         if table.exists():
