@@ -1,5 +1,7 @@
 """Which SQL restates which query."""
 
+import inspect
+
 from wiretone.queries import (
     anomalies,
     audio,
@@ -97,3 +99,6 @@ RESTATEMENTS = {
     questions.sql_screen_audit: questions.SCREEN_AUDIT_SQL,
     questions.question_to_sql_job: questions.SORTED_QUESTIONS_SQL,
 }
+
+# The streaming queries, which are held against their SQL together with the other tests of streams.
+REPLAYED = [query for query in RESTATEMENTS if "runs" in inspect.signature(query).parameters]

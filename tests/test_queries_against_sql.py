@@ -1,12 +1,14 @@
-"""Every query with an exact result gives the same rows as its restatement in DuckDB SQL."""
+"""Every batch query with an exact result gives the same rows as its restatement in DuckDB SQL."""
 
 import pytest
 
 from tests.comparison import assert_same_rows, run_duckdb
-from tests.restatements import RESTATEMENTS
+from tests.restatements import REPLAYED, RESTATEMENTS
 
+BATCH_QUERIES = [query for query in RESTATEMENTS if query not in REPLAYED]
 
-@pytest.mark.parametrize("query", RESTATEMENTS, ids=lambda query: query.__name__)
+
+@pytest.mark.parametrize("query", BATCH_QUERIES, ids=lambda query: query.__name__)
 def test_query_equals_its_sql(spark, data_dir, query):
     expected = run_duckdb(RESTATEMENTS[query], data_dir)
     assert expected.num_rows > 0

@@ -1,6 +1,5 @@
 """The streaming jobs equal their batch counterparts, across restarts, failures and late packets."""
 
-import inspect
 import json
 import logging
 import time
@@ -12,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import START, at, frame, message, messages, packet, packets, records, registry, stat, stats, values
 from tests.comparison import assert_same_rows, run_duckdb
-from tests.restatements import RESTATEMENTS
+from tests.restatements import REPLAYED, RESTATEMENTS
 from wiretone import schemas
 from wiretone.jobs.alerts import AlertFeed
 from wiretone.operators import attribution, filters, rollups
@@ -33,8 +32,6 @@ from wiretone.streaming.publisher import publish_captures
 from wiretone.streaming.replay import Replay
 from wiretone.streaming.runs import Mode, StreamRun
 
-REPLAYED = [query for query in RESTATEMENTS if "runs" in inspect.signature(query).parameters]
-
 
 def deliveries(tmp_path, *batches):
     """Add each batch to the inbox and yield the run that should take it in."""
