@@ -1,4 +1,4 @@
-"""Many-to-one joins that survive both a large lookup table and a hot key."""
+"""Lookups that survive both a large lookup table and a hot key."""
 
 from collections.abc import Sequence
 
@@ -11,7 +11,7 @@ from wiretone.plans.sizing import fits_broadcast
 def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str], salts: int = 16
 ) -> DataFrame:
-    """Left-join `table`, which has at most one row per key, to a batch or a stream of `rows`.
+    """Left-join `table` to a batch or a stream of `rows`.
 
     A table within the broadcast threshold is broadcast. A larger one is copied `salts` times and each row picks a copy
     by hashing whichever `spread_by` columns it has, so a hot key is shared by that many tasks. That also holds in

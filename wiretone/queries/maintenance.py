@@ -10,13 +10,14 @@ from wiretone.functions.times import utc_date
 from wiretone.jobs import daily
 from wiretone.jobs.backfill import backfill
 from wiretone.jobs.compaction import compact_stats
+from wiretone.jobs.repair import repair_history, repair_report
 from wiretone.operators.estimates import destination_reach
 from wiretone.plans.workspace import run_together, scratch_folder
 from wiretone.queries.anomalies import PACKET_ANOMALIES_SQL
 from wiretone.queries.settings import BACKFILL_CUT, COMPACTION_CUT
 from wiretone.queries.traffic import DESTINATION_WINDOWS_SQL, SUBSCRIBER_WINDOWS_SQL, packets_and_subscribers
 from wiretone.schemas import DATE_COLUMN
-from wiretone.sources.datasets import load_table, stored_table, traffic_tables
+from wiretone.sources.datasets import load_table, load_traffic, stored_table, traffic_tables
 
 
 def traffic_backfill_job(spark: SparkSession, data_dir: str, cut: datetime = BACKFILL_CUT) -> DataFrame:
@@ -56,6 +57,34 @@ BACKFILLED_DATES_SQL = " UNION ALL ".join(
 )
 
 
+def history_repair_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy the three tables without the rows that restarts inserted again, and sum up per hour what stayed and went."""
+    repaired, removed = (traffic_tables(spark, scratch_folder(spark, name)) for name in ("repaired", "removed"))
+    repair_history(load_traffic(spark, data_dir), repaired, removed)
+    return repair_report(repaired, removed)
+
+
+REPAIRED_HOURS_SQL = " UNION ALL ".join(
+    f"""
+    SELECT '{table}' AS target, time_bucket(INTERVAL 1 HOUR, record_timestamp) AS record_hour,
+           count(*) FILTER (nth = 1) AS kept_rows, count(*) FILTER (nth > 1) AS removed_rows,
+           sum(if(nth = 1, {size}, 0))::BIGINT AS kept_bytes, sum(if(nth > 1, {size}, 0))::BIGINT AS removed_bytes
+    FROM (SELECT *, row_number() OVER (PARTITION BY second_party, {size}, {others} ORDER BY record_timestamp) AS nth
+          FROM {table})
+    GROUP BY ALL
+    """
+    for table, size, others in (
+        ("subscriber_stats", "bytes", "subscriber, last_seen"),
+        ("global_stats", "bytes", "record_timestamp, packets, last_seen"),
+        (
+            "traffic_anomalies",
+            "current_value",
+            "detection_time, subscriber, anomaly_type, severity, anomaly_score, baseline_value, description",
+        ),
+    )
+)
+
+
 def compact_old_stats(spark: SparkSession, data_dir: str, cut: datetime = COMPACTION_CUT) -> DataFrame:
     """Fold a copy of the subscriber statistics into hours up to the cut, and return all of it."""
     copy = scratch_folder(spark, "compaction")
