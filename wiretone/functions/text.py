@@ -9,6 +9,9 @@ WHITE_SPACE = (
     "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
 )
 
+# Unicode letters and decimal digits, as the inside of a character class.
+WORD_CHARACTERS = r"\p{L}\p{Nd}"
+
 BYTE_UNITS = ("B", "KB", "MB", "GB", "TB")
 
 
@@ -22,6 +25,11 @@ def or_default(value: Column | str, default: object) -> Column:
     return F.coalesce(value, F.lit(default))
 
 
+def words_of(text: Column | str) -> Column:
+    """The runs of Unicode letters and decimal digits in the lower-cased text. Null has none."""
+    return F.regexp_extract_all(F.lower(or_default(text, "")), F.lit(f"[{WORD_CHARACTERS}]+"), 0)
+
+
 def to_int32(text: Column) -> Column:
     """Read a plain decimal integer that fits 32 bits. Padded, fractional or oversized text gives null."""
     return F.when(text.rlike(r"\A-?[0-9]+\z"), text).try_cast("int")

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wiretone.functions.sound import Decoder
+from wiretone.functions.vectors import is_finite
 from wiretone.models import TextModel
 from wiretone.operators import search
 from wiretone.operators.audio import audio_embeddings
 from wiretone.operators.text_vectors import embed_texts
 from wiretone.plans.workspace import materialize
-from wiretone.schemas import LONG, TEXT, struct
-from wiretone.sources.tables import Sink
+from wiretone.schemas import LONG, TEXT, TEXT_DIM, struct
+from wiretone.sources.tables import FileTable, Sink
 
 REQUEST_ERRORS = struct(request_id=LONG, error=TEXT)
 _BOTH = search.TEXT_SEARCH, search.AUDIO_SEARCH
@@ -24,9 +25,34 @@ def search_by_vectors(requests: DataFrame, corpus: DataFrame, errors: Sink) -> D
 
 
 def encode_transcripts(corpus: DataFrame, load_model: Callable[[], TextModel]) -> DataFrame:
-    """The corpus with text vectors from this model, for when the one that indexed it is retired or not at hand."""
+    """The corpus with text vectors from this model, for when the one that indexed it is retired or not at hand.
+
+    A document without a transcription has no vector. If any other gets none of the right length, computing the result
+    fails and names it, because it could otherwise never be found again.
+    """
     transcripts = corpus.drop("text_embedding").withColumn("text", F.col("transcription"))
-    return embed_texts(transcripts, "text", load_model).select(corpus.columns)
+    vector, reason = F.col("text_embedding"), F.coalesce("error", F.lit("its values are not all finite"))
+    refusal = F.raise_error(F.format_string("No text vector for document %s: %s", "doc_id", reason))
+    checked = F.when(F.col("transcription").isNull() | is_finite(vector, TEXT_DIM), vector).otherwise(refusal)
+    return embed_texts(transcripts, "text", load_model).withColumn("text_embedding", checked).select(corpus.columns)
+
+
+def reindex(corpus: DataFrame, target: str, load_model: Callable[[], TextModel]) -> DataFrame:
+    """Store the corpus under `target` with new text vectors and its other fields unchanged, and return it as stored.
+
+    The target's earlier documents are replaced only once every vector has passed its check, so a faulty model or a
+    stopped run leaves them as they were. Nothing is shuffled.
+    """
+    table = FileTable(corpus.sparkSession, target, corpus.schema)
+    table.replace(table.files(), encode_transcripts(corpus, load_model))
+    return table.read()
+
+
+def reindex_and_search(
+    corpus: DataFrame, target: str, requests: DataFrame, errors: Sink, load_model: Callable[[], TextModel]
+) -> DataFrame:
+    """Move the corpus to a new text model and answer word searches with it. Later ones need only `search_by_words`."""
+    return search_by_words(requests, reindex(corpus, target, load_model), errors, load_model)
 
 
 def search_by_words(

@@ -11,8 +11,11 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from wiretone.functions.sound import Clip
+from wiretone.functions.text import WORD_CHARACTERS
 from wiretone.schemas import TEXT_DIM
 
 
@@ -66,6 +69,20 @@ def word_hasher() -> TextModel:
     return lambda texts: [encode(text) for text in texts]
 
 
+def word_counter() -> TextModel:
+    """Stands in for a second sentence model: each value counts the words whose CRC-32 leaves that remainder."""
+
+    def encode(texts: list[str]) -> list[np.ndarray]:
+        lowered = pa.array([text.lower() for text in texts], pa.large_string())
+        return [count(words) for words in pc.split_pattern_regex(lowered, f"[^{WORD_CHARACTERS}]+").to_pylist()]
+
+    def count(words: list[str]) -> np.ndarray:
+        hashes = np.array([zlib.crc32(word.encode()) for word in words if word], dtype=np.int64)
+        return np.bincount(hashes % TEXT_DIM, minlength=TEXT_DIM)
+
+    return encode
+
+
 def example_picker() -> LanguageModel:
     """Stands in for a language model by repeating the prompt's example that shares most words with the question."""
 

@@ -23,6 +23,8 @@ from wiretone.schemas import AUDIO_DIM, DOUBLE, INT, LONG, TEXT_DIM, struct
 DEFAULT_HITS = 10
 SINGLE_WEIGHT = 0.7
 HYBRID_WEIGHT = 0.5
+# What a hit shows of its document.
+HIT_DETAILS = ("filename", "transcription", "lang", "duration")
 
 # Up to this many query vectors, about 32 MB, are sent to every task; more are shuffled to tiles of the corpus.
 MAX_BROADCAST_QUERIES = 16_384
@@ -80,15 +82,23 @@ def search(requests: DataFrame, corpus: DataFrame, modalities: Sequence[Modality
     queries = requests.where(request_error(modalities).isNull()).select(
         F.col("request_id").alias("id"),
         everywhere,
-        or_default("top_k", DEFAULT_HITS).cast("int").alias("top_k"),
+        wanted_hits(),
         *vectors,
         *(weight(modality.weight) for modality in modalities),
     )
     documents = corpus.select(F.col("doc_id").alias("id"), everywhere, *vectors)
-    hits = best_documents(queries.where(F.col("top_k") > 0), documents, modalities)
-    details = "filename", "transcription", "lang", "duration"
-    described = corpus.select("doc_id", *details).join(hits, "doc_id")
-    return described.select("request_id", "rank", "doc_id", "score", *details, "total")
+    return with_details(best_documents(queries.where(F.col("top_k") > 0), documents, modalities), corpus)
+
+
+def wanted_hits() -> Column:
+    """A request's `top_k`, or the default where it names none."""
+    return or_default("top_k", DEFAULT_HITS).cast("int").alias("top_k")
+
+
+def with_details(hits: DataFrame, corpus: DataFrame) -> DataFrame:
+    """Ranked hits with the `HIT_DETAILS` of their documents."""
+    described = corpus.select("doc_id", *HIT_DETAILS).join(hits, "doc_id")
+    return described.select("request_id", "rank", "doc_id", "score", *HIT_DETAILS, "total")
 
 
 def best_documents(queries: DataFrame, documents: DataFrame, modalities: Sequence[Modality]) -> DataFrame:
@@ -98,7 +108,7 @@ def best_documents(queries: DataFrame, documents: DataFrame, modalities: Sequenc
     held = queries.limit(MAX_BROADCAST_QUERIES + 1).toArrow()
     if held.num_rows > MAX_BROADCAST_QUERIES:
         candidates = compare_within_cells(queries, documents, lambda *tile: _score(*tile, modalities), schema)
-        return _merge(candidates)
+        return best_hits(candidates.select("*", merge_group()))
 
     shared = queries.sparkSession.sparkContext.broadcast(held)
 
@@ -109,7 +119,7 @@ def best_documents(queries: DataFrame, documents: DataFrame, modalities: Sequenc
                 if asking.num_rows:
                     yield from _score(asking, pa.table(present), modalities).to_batches()
 
-    hits = _merge(documents.mapInArrow(scan, schema))
+    hits = best_hits(documents.mapInArrow(scan, schema).select("*", merge_group()))
     return F.broadcast(hits) if sum(held["top_k"].to_pylist()) <= MAX_BROADCAST_HITS else hits
 
 
@@ -139,8 +149,14 @@ def _score(queries: pa.Table, documents: pa.Table, modalities: Sequence[Modality
     return pa.concat_tables(found)
 
 
-def _merge(candidates: DataFrame) -> DataFrame:
-    hits = candidates.withColumn("group", F.pmod(F.hash("doc_id"), F.lit(MERGE_GROUPS)))
+def merge_group() -> Column:
+    """The `group` in which a document first competes for a request's hits."""
+    return F.pmod(F.hash("doc_id"), F.lit(MERGE_GROUPS)).alias("group")
+
+
+def best_hits(candidates: DataFrame) -> DataFrame:
+    """Rank each request's `top_k` by `score`, first within each `merge_group`, and add up `scored` as its `total`."""
+    hits = candidates
     for rivals in (Window.partitionBy("request_id", "group"), Window.partitionBy("request_id")):
         rank = F.row_number().over(rivals.orderBy(F.desc("score"), "doc_id"))
         hits = (

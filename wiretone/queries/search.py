@@ -5,8 +5,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from wiretone.functions.sound import Decoder
-from wiretone.jobs import searches, vector_index
-from wiretone.models import TextModel, word_hasher
+from wiretone.functions.text import WORD_CHARACTERS
+from wiretone.jobs import keyword_index, searches, vector_index
+from wiretone.models import TextModel, word_counter, word_hasher
 from wiretone.operators import clusters, search
 from wiretone.plans.sizing import use_all_cores
 from wiretone.plans.workspace import materialize, scratch_folder
@@ -98,6 +99,43 @@ def text_search_job(spark: SparkSession, data_dir: str, load_model: Callable[[],
     return searches.search_by_words(requests, corpus, _error_table(spark), load_model)
 
 
+def reindex_and_search_job(
+    spark: SparkSession, data_dir: str, load_model: Callable[[], TextModel] = word_counter
+) -> DataFrame:
+    """Store a copy of the corpus with text vectors from a new model, and answer the requests' words from that copy."""
+    (requests, corpus), target = _requests_and_corpus(spark, data_dir), scratch_folder(spark, "reindexed-corpus")
+    corpus = use_all_cores(corpus, "doc_id")
+    return searches.reindex_and_search(corpus, target, requests, _error_table(spark), load_model)
+
+
+def keyword_search_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a full-text index of the transcripts, and find in it the clips in which each request's words are spoken."""
+    requests, corpus = _requests_and_corpus(spark, data_dir)
+    return keyword_index.index_and_search(corpus, scratch_folder(spark, "keyword-index"), requests)
+
+
+KEYWORD_HITS_SQL = f"""
+    WITH clips AS MATERIALIZED (
+        SELECT doc_id, regexp_extract_all(lower(transcription), '[{WORD_CHARACTERS}]+') AS words
+        FROM audio_corpus WHERE len(words) > 0),
+    postings AS (
+        SELECT doc_id, word, size, count(*) AS occurrences, count(*) OVER (PARTITION BY word) AS holders
+        FROM (SELECT doc_id, len(words) AS size, unnest(words) AS word FROM clips) GROUP BY doc_id, word, size),
+    asked AS (
+        SELECT DISTINCT request_id, top_k, unnest(regexp_extract_all(lower(query_text), '[{WORD_CHARACTERS}]+')) AS word
+        FROM search_requests),
+    scored AS (
+        SELECT request_id, top_k, doc_id,
+               round(sum(ln(1 + (clips - holders + 0.5) / (holders + 0.5)) * occurrences
+                         / (occurrences + 1.2 * (0.25 + 0.75 * size / mean_size))), 6) AS score
+        FROM asked JOIN postings USING (word), (SELECT count(*) AS clips, avg(len(words)) AS mean_size FROM clips)
+        GROUP BY ALL)
+    SELECT request_id, (row_number() OVER (PARTITION BY request_id ORDER BY score DESC, doc_id))::INT AS rank,
+           doc_id, score, filename, transcription, lang, duration, count(*) OVER (PARTITION BY request_id) AS total
+    FROM scored JOIN audio_corpus USING (doc_id) QUALIFY rank <= coalesce(top_k, 10)
+"""
+
+
 def audio_sample_search_job(spark: SparkSession, data_dir: str, decoder: Decoder | None = None) -> DataFrame:
     """Decode each request's example clip and return the clips that sound most like it."""
     return searches.search_by_samples(*_requests_and_corpus(spark, data_dir), _error_table(spark), decoder)
