@@ -68,6 +68,7 @@ RESTATEMENTS = {
     reports.dashboard_job: reports.DASHBOARD_SQL,
     reports.adhoc_sql: reports.MOST_TROUBLED_DESTINATIONS_SQL,
     maintenance.traffic_backfill_job: maintenance.BACKFILLED_DATES_SQL,
+    maintenance.history_repair_job: maintenance.REPAIRED_HOURS_SQL,
     maintenance.compact_old_stats: maintenance.COMPACTED_STATS_SQL,
     maintenance.upsert_connection_inventory: maintenance.CONNECTION_INVENTORY_SQL,
     streams.traffic_monitor_job: streams.MONITOR_TABLES_SQL,
@@ -91,6 +92,7 @@ RESTATEMENTS = {
     search.search_by_text: search.TEXT_HITS_SQL,
     search.search_by_audio: search.AUDIO_HITS_SQL,
     search.hybrid_search_job: search.HYBRID_HITS_SQL,
+    search.keyword_search_job: search.KEYWORD_HITS_SQL,
     search.search_request_errors: search.REQUEST_ERRORS_SQL,
     questions.extract_sql: questions.EXTRACTED_STATEMENTS_SQL,
     questions.screen_sql: questions.SCREENED_STATEMENTS_SQL,

@@ -58,3 +58,23 @@ def test_from_audio_files_to_search_hits(spark, data_dir, tmp_path, capsys):
     assert {row.filename for row in spark.read.parquet(str(tmp_path / "hits")).collect()} == {"440.wav", "3000.wav"}
     run("query|audio.list_audio", data=tmp_path)
     assert "tone3000" in capsys.readouterr().out
+
+
+def test_later_searches_use_the_keyword_index_and_the_reindexed_corpus(spark, data_dir, tmp_path):
+    for name in ("audio_corpus", "search_requests"):
+        shutil.copy(f"{data_dir}/{name}.parquet", tmp_path)
+    model, corpus = "wiretone.models:word_counter", tmp_path / "reindexed"
+
+    run("index-keywords", data=tmp_path)
+    run("search", data=tmp_path, by="keywords", output=tmp_path / "spoken")
+    run("reindex", data=tmp_path, target=corpus, text_model=model)
+    run("search", data=tmp_path, corpus=corpus, by="words", query_model=model, output=tmp_path / "similar")
+    spoken, similar = (spark.read.parquet(str(tmp_path / name)) for name in ("spoken", "similar"))
+    assert spoken.join(similar, ["request_id", "doc_id"]).count() > 0
+
+
+def test_a_repaired_folder_is_a_data_folder(spark, data_dir, tmp_path):
+    run("repair", data=data_dir, target=tmp_path)
+    folders = data_dir, tmp_path, tmp_path / "removed"
+    before, kept, removed = (load_table(spark, folder, "subscriber_stats").count() for folder in folders)
+    assert removed > 0 and kept + removed == before

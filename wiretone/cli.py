@@ -14,6 +14,8 @@ from wiretone.jobs.alerts import AlertFeed
 from wiretone.jobs.audio_index import Corpus
 from wiretone.jobs.backfill import backfill
 from wiretone.jobs.compaction import compact_stats
+from wiretone.jobs.keyword_index import KeywordIndex
+from wiretone.jobs.repair import repair_history, repair_report
 from wiretone.operators.anomalies import HighTraffic
 from wiretone.operators.reports import dashboard
 from wiretone.session import build_session
@@ -55,6 +57,7 @@ OPTIONS = {
     "--exclude-host": {"action": "append", "default": [], "metavar": "IP", "help": "may be given several times"},
     "--min-score": {"type": float, "default": HighTraffic.min_score, "help": "the z-score above which to alert"},
     "--cut": {"required": True, "type": datetime.fromisoformat, "help": "an ISO time, by default in UTC"},
+    "--target": {"required": True, "help": "the folder that the job fills; its earlier rows are replaced"},
     "--as-of": {"type": datetime.fromisoformat, "help": "an ISO time, by default now"},
     "--hours": {"type": float, "default": 24, "help": "how far to look back"},
     "--row-cap": {"type": int, "default": DEFAULT_ROW_CAP, "help": "the most rows of a statement without a LIMIT"},
@@ -65,10 +68,11 @@ OPTIONS = {
     "--query-model": {"help": "loads the model that encoded the corpus; needed to search by words", **_MODEL},
     "--language-model": {"required": True, "help": "loads the model that writes SQL", **_MODEL},
     "--decoder": {"help": "a decoder for formats other than PCM WAVE", **_MODEL},
+    "--corpus": {"help": "search the target of a reindex instead of the data folder's corpus"},
     "--by": {
-        "choices": ["vectors", "words", "samples", "words-and-samples"],
+        "choices": ["vectors", "words", "samples", "words-and-samples", "keywords"],
         "default": "vectors",
-        "help": "which parts of the requests to search by",
+        "help": "which parts of the requests to search by; keywords are looked up in the index of index-keywords",
     },
     "--output": {"help": "write the result to this new Parquet folder instead of showing its first rows"},
     "statement": {"help": "a trusted SELECT"},
@@ -119,6 +123,13 @@ def _backfill(spark: SparkSession, args: Arguments) -> None:
     backfill(archive, subscribers, traffic_tables(spark, args.data), args.cut)
 
 
+def _repair(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Copy the traffic tables to a target without the rows that restarts repeated, which go to its folder removed."""
+    repaired, removed = traffic_tables(spark, args.target), traffic_tables(spark, f"{args.target}/removed")
+    repair_history(load_traffic(spark, args.data), repaired, removed)
+    return repair_report(repaired, removed)
+
+
 def _compact(spark: SparkSession, args: Arguments) -> None:
     """Fold subscriber statistics before a cut into hours, and merge the small files of the other tables."""
     tables = traffic_tables(spark, args.data)
@@ -151,9 +162,26 @@ def _index_audio(spark: SparkSession, args: Arguments) -> DataFrame:
     return corpus.outcomes().groupBy("status").count()
 
 
+def _reindex(spark: SparkSession, args: Arguments) -> None:
+    """Store the corpus in a target with text vectors from another model."""
+    searches.reindex(load_table(spark, args.data, "audio_corpus"), args.target, args.text_model)
+
+
+def _keyword_index(spark: SparkSession, args: Arguments) -> KeywordIndex:
+    return KeywordIndex(spark, f"{args.data}/keyword_index")
+
+
+def _index_keywords(spark: SparkSession, args: Arguments) -> None:
+    """Build the full-text index of the corpus's transcripts."""
+    _keyword_index(spark, args).build(load_table(spark, args.data, "audio_corpus"))
+
+
 def _search(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Answer the search requests. Those that cannot be answered go to search_errors."""
-    requests, corpus = load_table(spark, args.data, "search_requests"), load_table(spark, args.data, "audio_corpus")
+    """Answer the search requests. Those that give no usable vector go to search_errors."""
+    requests = load_table(spark, args.data, "search_requests")
+    if args.by == "keywords":
+        return _keyword_index(spark, args).search(requests)
+    corpus = spark.read.parquet(args.corpus) if args.corpus else load_table(spark, args.data, "audio_corpus")
     errors = FileTable(spark, f"{args.data}/search_errors", searches.REQUEST_ERRORS)
     if "words" in args.by and not args.query_model:
         raise SystemExit("Searching by words needs --query-model")
@@ -191,11 +219,14 @@ COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], DataFrame | None],
     "mac-monitor": (_mac_monitor, (*MONITOR, "--min-score")),
     "running-totals": (_running_totals, (*STREAM, "--registry", "--data")),
     "backfill": (_backfill, ("--archive", "--registry", "--data", "--cut")),
+    "repair": (_repair, ("--data", "--target", "--output")),
     "compact": (_compact, ("--data", "--cut")),
     "dashboard": (_dashboard, ("--data", "--hours", "--as-of", "--output")),
     "sql": (_sql, ("statement", "--data", "--row-cap", "--output")),
     "index-audio": (_index_audio, ("--uploads", "--data", "--speech-model", "--text-model", "--decoder", "--output")),
-    "search": (_search, ("--data", "--by", "--query-model", "--decoder", "--output")),
+    "reindex": (_reindex, ("--data", "--target", "--text-model")),
+    "index-keywords": (_index_keywords, ("--data",)),
+    "search": (_search, ("--data", "--corpus", "--by", "--query-model", "--decoder", "--output")),
     "sort-questions": (_sort_questions, ("--data",)),
     "answer": (_answer, ("--data", "--language-model", "--as-of", "--row-cap", "--reviewed", "--output")),
     "query": (_query, ("name", "--data", "--output")),
