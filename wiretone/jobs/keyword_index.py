@@ -26,6 +26,8 @@ SATURATION = 1.2
 LENGTH_WEIGHT = 0.75
 # The index gets a folder of words for each this many bytes of stored clips.
 BYTES_PER_SHARD = 1024**3
+# Up to this many words of a batch of requests are named in the scans' filter, which skips pages of the sorted files.
+MAX_PUSHED_WORDS = 10_000
 
 _TABLES = {
     "clips": struct(**{name: CLIP_DETAILS[name].dataType for name in ("doc_id", *search.HIT_DETAILS)}),
@@ -78,7 +80,7 @@ class KeywordIndex:
         clips, mean_length, shards = self._read(build, "totals").first()
         requests = requests.select("request_id", search.wanted_hits(), "query_text").where(F.col("top_k") > 0)
         asked = requests.withColumn("word", F.explode(F.array_distinct(words_of("query_text")))).drop("query_text")
-        is_needed = F.col("shard").isin(asked.agg(F.collect_set(_shard(shards))).first()[0])
+        is_needed = _scan_filter(asked, shards)
         words, postings = (self._read(build, name).where(is_needed).drop("shard") for name in ("words", "postings"))
 
         known = lookup(asked, words, ["word"], spread_by=["request_id"], salts=1).where(F.col("holders").isNotNull())
@@ -116,6 +118,14 @@ def _shard(shards: int) -> Column:
     return F.pmod(F.hash("word"), F.lit(shards))
 
 
+def _scan_filter(asked: DataFrame, shards: int) -> Column:
+    """A condition that every entry of an asked word meets, and by which a scan can leave most others unread."""
+    listed = dict(asked.select("word", _shard(shards)).distinct().limit(MAX_PUSHED_WORDS + 1).collect())
+    if len(listed) > MAX_PUSHED_WORDS:
+        return F.col("shard").isin(asked.agg(F.collect_set(_shard(shards))).first()[0])
+    return F.col("shard").isin(set(listed.values())) & F.col("word").isin(set(listed))
+
+
 def _word_counts(text: str) -> Column:
     """Each distinct `word` of a text: its `place` among them, its `occurrences`, and the text's `length` in words."""
 
