@@ -44,6 +44,15 @@ def test_passages_around_the_threshold(spark):
     assert_equals_brute_force(spark, rows, 400)
 
 
+def test_a_repeat_of_several_megabytes_goes_whole(spark):
+    long = random.Random(0).randbytes(1_500_000).hex()
+    found = remove_repeated_strings(documents(spark, [(1, f"{long}!"), (2, f"<<{long}")]))
+    assert sorted(found.select("doc_id", "removed_spans", "kept_bytes").collect()) == [
+        (1, [(0, len(long))], b"!"),
+        (2, [(2, len(long) + 2)], b"<<"),
+    ]
+
+
 def test_crowded_anchors_are_searched_again_without_loss(spark, few_hot_keys):
     draw, common = random.Random(0), "a line shared by every text"
 

@@ -159,10 +159,14 @@ def _read_forms(texts: DataFrame, forms: DataFrame, save: SaveTable) -> DataFram
     by_text = forms.groupBy(F.col("example.key").alias("key"))
     wanted = save(by_text.agg(F.collect_list(request).alias("forms")), "wanted-forms")
 
-    def with_data(form: Column) -> Column:
-        return form.withField("data", F.substring("data", form["start"] + 1, form["length"]))
+    def cut_from(text: Column) -> Column:
+        def with_data(form: Column) -> Column:
+            return form.withField("data", F.substring(text, form["start"] + 1, form["length"]))
 
-    contents = texts.join(wanted.hint("shuffle_hash"), "key").select(F.inline(F.transform("forms", with_data)))
+        return F.transform("forms", with_data)
+
+    # Every read of a binary column copies it, so the text is bound once for all of its forms.
+    contents = texts.join(wanted.hint("shuffle_hash"), "key").select(F.inline(let(F.col("data"), cut_from)))
     return save(contents.drop("start", "length").distinct(), "form-contents")
 
 
