@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from os.path import commonprefix
 
 import pytest
@@ -9,17 +10,20 @@ from wiretone.llm.line_dedup import remove_repeated_lines
 from wiretone.llm.suffix_array import suffix_array
 
 
+def plain_runs(text: str | None) -> list[tuple]:
+    lines = [(number, line) for number, line in enumerate((text or "").split("\n")) if line.strip(" \t\r\v\f")]
+    return [tuple(zip(*lines[start:end])) for start in range(len(lines)) for end in range(start + 1, len(lines) + 1)]
+
+
 def plain_removed(texts: list, min_lines: int, min_chars: int) -> list[list[int]]:
+    copies = Counter(run for text in texts for _, run in plain_runs(text))
     seen, result = set(), []
     for text in texts:
-        lines = [(number, line) for number, line in enumerate((text or "").split("\n")) if line.strip(" \t\r\v\f")]
         removed = set()
-        for start in range(len(lines)):
-            for end in range(start + 1, len(lines) + 1):
-                numbers, run = zip(*lines[start:end])
-                if run in seen and (len(run) >= min_lines or sum(map(len, run)) >= min_chars):
-                    removed.update(range(numbers[0], numbers[-1] + 1))
-                seen.add(run)
+        for numbers, run in plain_runs(text):
+            if run in seen and (len(run) >= min_lines or sum(map(len, run)) * (copies[run] - 1) >= min_chars):
+                removed.update(range(numbers[0], numbers[-1] + 1))
+            seen.add(run)
         result.append(sorted(removed))
     return result
 
@@ -39,7 +43,7 @@ def test_suffix_array_and_prefixes_equal_sorting(spark, few_hot_keys):
     assert sorted(map(tuple, found)) == [(index, at, shared[index]) for index, (_, at) in enumerate(suffixes)]
 
 
-@pytest.mark.parametrize(("min_lines", "min_chars"), [(2, 50), (4, 12)])
+@pytest.mark.parametrize(("min_lines", "min_chars"), [(2, 50), (4, 12), (4, 60)])
 def test_deleted_lines_equal_brute_force(spark, few_hot_keys, min_lines, min_chars):
     draw = random.Random(min_lines)
     lines = ["a", "b", "c", "a ", "", " \r", "é" * 6, "seven 7", "x" * 50, *(f"{number}" for number in range(6))]
@@ -53,6 +57,14 @@ def test_deleted_lines_equal_brute_force(spark, few_hot_keys, min_lines, min_cha
         assert row.text == (text and "\n".join(kept))
 
 
+def test_a_short_footer_of_many_documents_goes_and_a_chance_repeat_stays(spark):
+    bodies = [prose(number, 12) for number in range(60)]
+    pages = [(number, f"*\n{body}\nContact us") for number, body in enumerate(bodies)]
+    by_chance = [(100, "Is it so?\nYes."), *[(101, "Yes.\nSo it is.")] * 20]
+    cleaned = remove_repeated_lines(documents(spark, pages + by_chance)).select("doc_id", "text")
+    assert sorted(map(tuple, cleaned.collect())) == [pages[0], *enumerate(bodies[1:], 1), *by_chance]
+
+
 def test_null_ids_come_last_and_repeated_rows_share_their_result(spark):
     rows = [(None, "a\nx"), (5, "a\nb"), (5, "a\nb"), (6, "b\nc"), (6, "b\nc"), (7, "d\ne"), (7, "f\nd")]
     texts = sorted(row.text for row in remove_repeated_lines(documents(spark, rows), min_lines=1).collect())

@@ -27,7 +27,10 @@ def remove_repeated_lines(
 ) -> DataFrame:
     """Delete each run of lines that also starts earlier in the corpus, and list its numbers in `removed_column`.
 
-    A run counts if it has `min_lines` lines or `min_chars` characters, so a short line that recurs by chance stays.
+    A run counts if it has `min_lines` lines, or if all its later copies together have `min_chars` characters. A single
+    line of any length therefore counts once it recurs often enough, as a header or footer does: the shorter it is, the
+    likelier it recurs by chance, and the more copies it takes.
+
     Earlier means in a document with a smaller id, or higher up in the same one; the first occurrence of a line is
     therefore never deleted. Lines are split at `\\n`, numbered from 0, and compared by a 128-bit digest. Blank lines do
     not interrupt a run, and go only when inside one. No run crosses from one document to the next.
@@ -41,9 +44,10 @@ def remove_repeated_lines(
     key = document_key(id_column, text_column)
     texts = docs.select(F.col(id_column).alias("id"), key.alias("key"), F.col(text_column).alias("text"))
     with scratch_tables() as save:
-        lines = save(_with_run_ends(_recurring_lines(texts, save), min_lines, min_chars), "recurring-lines")
+        lines = save(_with_runs(_recurring_lines(texts, save), min_lines), "recurring-lines")
         suffixes = save(lines.join(suffix_array(lines, save), "position"), "line-suffixes")
-        numbers = _later_runs(suffixes, min_lines, save).withColumn("cut", F.explode(F.sequence("number", "run_end")))
+        later = _later_runs(suffixes, min_lines, min_chars, save)
+        numbers = later.withColumn("cut", F.explode(F.sequence("number", "run_end")))
         findings = materialize(numbers.groupBy("key").agg(F.sort_array(F.collect_set("cut")).alias("finding")), "cuts")
     found = unused_name("lines")
     marked = attach_by_document(docs, findings, key, found)
@@ -68,32 +72,36 @@ def _recurring_lines(texts: DataFrame, save: SaveTable) -> DataFrame:
     return recurring.withColumn("end", end).drop("digest", "copies", "stretch")
 
 
-def _with_run_ends(lines: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
-    """Add `run_ends`: the last line of the run of 1, 2, ... `min_lines` lines from here, or null unless it counts."""
+def _with_runs(lines: DataFrame, min_lines: int) -> DataFrame:
+    """Add `runs`: the `chars` of the 1, 2, ... `min_lines` lines from here, and their last line `run_end` or null."""
     in_sequence = Window.partitionBy("row", "end").orderBy("position")
-    run_ends = [
-        F.when(
-            (F.sum("chars").over(in_sequence.rowsBetween(0, further)) >= min_chars) | (further + 1 == min_lines),
-            F.lead("number", further).over(in_sequence),
+    runs = [
+        F.struct(
+            F.sum("chars").over(in_sequence.rowsBetween(0, further)).alias("chars"),
+            F.lead("number", further).over(in_sequence).alias("run_end"),
         )
         for further in range(min_lines)
     ]
-    return lines.withColumn("run_ends", F.array(*run_ends)).drop("row", "chars")
+    return lines.withColumn("runs", F.array(*runs)).drop("row", "chars")
 
 
-def _later_runs(suffixes: DataFrame, min_lines: int, save: SaveTable) -> DataFrame:
+def _later_runs(suffixes: DataFrame, min_lines: int, min_chars: int, save: SaveTable) -> DataFrame:
     """The `key`, first line `number` and `run_end` of each run that counts and is not the first of its interval.
 
     A longer repeat is the union of its stretches of `min_lines` lines, so deeper intervals would add nothing.
     """
     intervals = lcp_intervals(suffixes, range(1, min_lines + 1))
     runs = intervals.select("*", F.posexplode("intervals").alias("depth", "interval"))
-    runs = runs.withColumns({"run_end": F.get("run_ends", "depth"), "place": id_order("id", "key", "number")})
+    runs = runs.withColumns({"run": F.get("runs", "depth"), "place": id_order("id", "key", "number")})
     repeat = ["depth", "interval"]
-    runs = save(runs.where("run_end IS NOT NULL").select(*repeat, "place", "run_end"), "line-runs")
-    repeats = runs.groupBy(repeat).agg(F.min("place").alias("first"), F.count("*").alias("copies"))
-    runs = lookup_counted(runs, save(repeats.where("copies > 1"), "repeats"), repeat, spread_by="place")
-    return runs.where("place > first").select("place.key", "place.number", "run_end")
+    runs = save(runs.where("run.run_end IS NOT NULL").select(*repeat, "place", "run.*"), "line-runs")
+    # Rows equal in id and text share their places, so they do not make a run look more frequent.
+    repeats = runs.groupBy(repeat).agg(
+        F.min("place").alias("first"), F.count("*").alias("copies"), F.count_distinct("place").alias("places")
+    )
+    runs = lookup_counted(runs, save(repeats.where("places > 1"), "repeats"), repeat, spread_by="place")
+    counts = (F.col("depth") + 1 == min_lines) | (F.col("chars") * (F.col("places") - 1) >= min_chars)
+    return runs.where(counts).where("place > first").select("place.key", "place.number", "run_end")
 
 
 def _without_lines(text_column: str, numbers: Column) -> Column:
