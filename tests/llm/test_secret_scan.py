@@ -52,6 +52,20 @@ def test_held_out_keys_are_found_and_names_are_not(spark, model):
     assert not any(spans[name] for name in names)
 
 
+def test_short_held_out_keys_are_found_by_their_score_and_short_names_are_not(spark, model):
+    draw, lengths = random.Random(98), [*range(12, 20)] * 40
+    keys = [base64.b64encode(draw.randbytes(15)).decode()[:length] for length in lengths]
+    words = (re.findall("[a-z]+", prose(2000 + number, 12)) for number in range(len(lengths)))
+    names = ["_".join(parts)[:length] for parts, length in zip(words, lengths)]
+    names += ["interestRate", "MAX_ATTEMPTS", "parseHttpHeader", "responsibility", "src/main/scala", "invoice_2024"]
+    found = secret_scan.find_secrets(documents(spark, [(0, f"é {text} x") for text in keys + names]), model).collect()
+    spans = {row.text[2:-2]: [tuple(secret) for secret in row.secrets] for row in found}
+    reported = [key for key in keys if ("random", 2, 2 + len(key)) in spans[key]]
+    assert reported == [key for key in keys if model.score(key) > 8]
+    assert len(reported) >= 0.9 * len(keys) and set(map(len, reported)) == set(lengths)
+    assert not any(spans[name] for name in names)
+
+
 def test_a_known_secret_is_not_reported_again_as_random(spark, model):
     found = secret_scan.find_secrets(documents(spark, [(1, "secret: q7ZpX2vKw9LmB4tRj8YcN3fH")]), model).first()
     assert [tuple(secret) for secret in found.secrets] == [("assign", 8, 32)]

@@ -106,13 +106,14 @@ def _identifier(draw: random.Random, vocabulary: list[str]) -> str:
 
 
 def find_secrets(
-    docs: DataFrame, model: RandomnessModel, text_column: str = "text", min_length: int = 20, min_score: float = 8.0
+    docs: DataFrame, model: RandomnessModel, text_column: str = "text", min_length: int = 12, min_score: float = 8.0
 ) -> DataFrame:
     """Add `secrets`: the `kind`, `start` and `end` of each find, in code points, ordered by start and then kind.
 
     Every known form is searched on its own, leftmost first and without overlap; for an assignment the span is the
     value. The model adds, as kind `random`, each token of at least `min_length` characters, with a letter among them,
-    that scores over `min_score` and does not already lie inside a known secret.
+    that scores over `min_score` and does not already lie inside a known secret. The default length is that of the
+    shortest known form.
 
     Whole texts are scanned, without a shuffle. Null and empty texts have no secrets, repeated rows are each scanned,
     and an empty table stays empty.
