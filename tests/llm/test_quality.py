@@ -61,6 +61,19 @@ def test_prose_in_unfamiliar_styles_is_kept(spark, model):
     assert quality.judge_quality(documents(spark, list(enumerate(texts))), model).where("NOT kept").isEmpty()
 
 
+def test_boilerplate_is_learnt_from_the_tails_of_long_documents(spark):
+    def page(seed: int, has_menu: bool) -> str:
+        lines = [f"{prose(100 * seed + line, 12)}." for line in range(48)]
+        return "\n".join(lines[:32] + [line.replace(" ", " | ") if has_menu else line for line in lines[32:]])
+
+    docs = documents(spark, [(number, page(number, has_menu=number % 2 == 0)) for number in range(40)])
+    labels = spark.createDataFrame([(number, number % 2) for number in range(40)], "doc_id long, quality int")
+    fitted = quality.train_line_model(docs, labels)
+    judged = quality.judge_quality(documents(spark, [(99, page(99, has_menu=True))]), fitted).first()
+    assert judged.content_lines == [True] * 32 + [False] * 16
+    assert np.array_equal(quality.train_line_model(docs.repartition(5), labels).weights, fitted.weights)
+
+
 def test_labels_of_one_kind_teach_nothing(spark):
     docs = documents(spark, [(1, prose(1, 30)), (2, None), (None, "x")])
     labels = spark.createDataFrame([(1, 0), (1, 0), (2, 1), (None, 1), (1, None)], "doc_id long, quality int")

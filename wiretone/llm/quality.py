@@ -2,6 +2,7 @@
 
 import math
 import string
+import zlib
 from functools import partial
 
 import numpy as np
@@ -44,6 +45,7 @@ def train_line_model(
     Lines inherit their document's label, but a bad document's lines without any clear sign of boilerplate are left out.
     Good and bad documents are then spliced together in random order, so that the model also learns how often content
     and boilerplate take turns. The sample holds up to `max_documents`, half for each label, with `max_lines` of each.
+    Those start where a hash of the text says and wrap around its end, so a footer is as likely to be seen as a header.
 
     Null labels and ids are ignored. Unless both labels have lines, the model takes every line for content.
     """
@@ -166,7 +168,11 @@ class _Lines:
 
 def _training_features(block: TextBlock, max_lines: int) -> dict:
     lines = _Lines(block)
-    return {"features": [rows[:max_lines].ravel() for rows in lines.by_text(lines.features(), len(block))]}
+    features = []
+    for text, rows in zip(block.array.to_pylist(), lines.by_text(lines.features(), len(block))):
+        is_chosen = np.roll(np.arange(len(rows)) < max_lines, zlib.crc32(text))
+        features.append(rows[is_chosen].ravel())
+    return {"features": features}
 
 
 def _measure(block: TextBlock, model: ChainModel) -> dict:
