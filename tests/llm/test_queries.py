@@ -7,8 +7,10 @@ from collections import Counter
 import pyarrow.parquet as pq
 import pytest
 import tiktoken
+from tokenizers import Tokenizer
 
 from tests.comparison import assert_same_rows, run_duckdb
+from tests.llm.test_packing import fillings, plain_best_fit, plain_pieces, tokenizer_file
 from tests.llm.test_quality import plain_measures
 from tests.llm.test_secret_scan import plain_known
 from tests.llm.test_simhash import plain_fingerprint
@@ -97,6 +99,15 @@ def test_quality_measures(spark, data_dir, docs):
     assert first_columns(queries.quality_verdicts(spark, data_dir), 7) == expected
 
 
+def test_packed_pieces(spark, data_dir, docs):
+    tokenizer, packed = Tokenizer.from_file(tokenizer_file()), queries.packed_pieces(spark, data_dir).collect()
+    encoded = [(doc_id, [*tokenizer.encode(text, add_special_tokens=False).ids, 0]) for doc_id, text in docs]
+    pieces = [(doc_id, *piece) for doc_id, ids in encoded for piece in plain_pieces(ids, 2_048)]
+    assert sorted(row[:5] for row in packed) == [(*piece[:4], zlib.crc32(piece[4])) for piece in pieces]
+    places = [(row.sequence_id, row.offset, row.length) for row in packed]
+    assert fillings(places) == plain_best_fit([piece[3] for piece in pieces], 2_048)
+
+
 @pytest.mark.parametrize(
     "query",
     [
@@ -110,6 +121,7 @@ def test_quality_measures(spark, data_dir, docs):
         queries.deduplicated_lines,
         queries.repeated_substrings,
         queries.quality_verdicts,
+        queries.packed_pieces,
     ],
 )
 def test_empty_tables_give_no_rows(spark, empty_dir, query):

@@ -7,13 +7,14 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wiretone.llm import bpe, decontamination, quality, secret_scan, sharding, simhash, url_filter, warc
+from wiretone.llm import bpe, decontamination, packing, quality, secret_scan, sharding, simhash, url_filter, warc
 from wiretone.llm.frames import utf8
 from wiretone.llm.line_dedup import remove_repeated_lines
 from wiretone.llm.substring_dedup import remove_repeated_strings
 from wiretone.plans.workspace import scratch_folder
 
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
+TOKENIZER_FILE = "byte_bpe_50k.json"
 SHARDS = 40
 # What a shard spends on a document besides its text.
 RECORD_OVERHEAD_BYTES = 16
@@ -28,7 +29,7 @@ URL_RULES = (
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of `documents`, `pages`, `labels` and `benchmark`."""
+    """One of `documents`, `pages`, `labels`, `benchmark` and `embeddings`."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
@@ -181,3 +182,10 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     judged = quality.judge_quality(docs, quality.train_line_model(docs, read_table(spark, data_dir, "labels")))
     measures = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
     return judged.select("doc_id", *measures, "base_failed", "kept", "content_share")
+
+
+def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of each document lies when all are packed into sequences, with a checksum of its ids."""
+    tokenizer_file = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    pieces = packing.cut_into_pieces(read_table(spark, data_dir, "documents").select("doc_id", "text"), tokenizer_file)
+    return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("tokens")).drop("tokens"))
