@@ -41,6 +41,7 @@ def cut_into_pieces(
     """
     if capacity < 1:
         raise ValueError("A sequence holds at least one token")
+    # A worker keeps a broadcast between tasks, and with it the vocabulary that the encoder has loaded.
     encoder = docs.sparkSession.sparkContext.broadcast(BlockEncoder(Path(tokenizer_file).read_text(encoding="utf-8")))
     cut = partial(_cut_block, encoder=encoder, capacity=capacity, end_token=end_token)
     piece = unused_name("piece")

@@ -1,54 +1,63 @@
-"""Running a `tokenizers` file over blocks of texts, inside Spark tasks."""
+"""The ids that a `tokenizers` file gives for blocks of texts, inside Spark tasks."""
 
+import json
 import os
-from itertools import chain
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer, pre_tokenizers
+import tiktoken
+from tokenizers import Tokenizer
 
-from wiretone.llm.blocks import TextBlock, binary_array, offsets_of
+from wiretone.llm.blocks import TextBlock, binary_array
+from wiretone.llm.bpe import SPLIT_PATTERN
 
 TOKEN = np.dtype("<u4")
-# How many words a worker remembers the ids of, at about 140 bytes each.
-REMEMBERED_WORDS = 1_000_000
 
-_LONGEST_REMEMBERED = 64
-_ENCODED_AT_ONCE = 1_024
-
-
-def _byte_set(members: bytes) -> np.ndarray:
-    return np.isin(np.arange(256), list(members))
-
-
-_IS_LETTER = _byte_set(bytes(byte for byte in range(128) if chr(byte).isalpha()))
+_PLAIN_SPLITTER = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
+_MODEL_OPTIONS = ("dropout", "continuing_subword_prefix", "end_of_word_suffix")
+# In a byte-level vocabulary these bytes stand for themselves, and all others are the characters from U+0100 on.
+_PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 # White space in UTF-8 begins with a control character, a space, or one of these four bytes.
-_BEGINS_NO_SPACE = ~_byte_set(bytes(range(0x21)) + b"\xc2\xe1\xe2\xe3")
-_WORD_ENDS = " ,.\n"
+_BEGINS_NO_SPACE = ~np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
 
 class BlockEncoder:
-    """Gives the ids of whole texts. A plain byte-level tokenizer encodes word by word, so it gets each word once."""
+    """Gives the ids of whole texts, without added special tokens.
+
+    A plain byte-level BPE goes word by word and ranks its merges by their ids. Each distinct word of a block is then
+    merged once, by tiktoken, which gives the same ids in a fraction of the time.
+    """
 
     def __init__(self, definition: str):
         self._definition = definition
-        self._tokenizer: Tokenizer | None = None
-        self._known: dict[bytes, bytes] = {}
 
     def encode(self, block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and the offsets that divide them."""
-        self._tokenizer = self._tokenizer or self._load()
-        is_cut = np.zeros(len(block.data) + 1, bool)
+        is_whole, is_cut = self._needs_tokenizer(block), np.zeros(len(block.data) + 1, bool)
+        is_cut[_word_edges(block.data)] = True
+        is_cut[:-1] &= np.repeat(~is_whole, np.diff(block.offsets))
         is_cut[block.offsets] = True
-        if self._goes_word_by_word():
-            is_cut[_word_edges(block.data)] = True
         cuts = np.flatnonzero(is_cut)
         parts = binary_array(block.data, cuts).dictionary_encode()
-        distinct = pa.array(self._tokens_of(parts.dictionary.to_numpy(zero_copy_only=False)), pa.large_binary())
-        encoded = TextBlock(distinct.take(parts.indices))
-        return encoded.data.view(TOKEN), encoded.offsets[np.searchsorted(cuts, block.offsets)] // TOKEN.itemsize
-
-    def _load(self) -> Tokenizer:
+        whole_parts = set(parts.indices.filter(is_whole[block.owners(cuts[:-1])]).to_pylist())
+        ids = [
+            self._tokenizer.encode(text, add_special_tokens=False).ids
+            if number in whole_parts
+            else self._merger.encode_ordinary(text)
+            for number, text in enumerate(_decoded(parts.dictionary))
+        ]
+        encoded = pa.array(ids, pa.large_list(pa.uint32())).take(parts.indices)
+        return encoded.values.to_numpy(), encoded.offsets.to_numpy()[np.searchsorted(cuts, block.offsets)]
+
+    def _needs_tokenizer(self, block: TextBlock) -> np.ndarray:
+        """Which texts cannot go word by word: those that spell out an added token, or all under another model."""
+        added = [token.content.encode() for token in self._tokenizer.get_added_tokens_decoder().values()]
+        return np.array([not self._merger or any(token in text for token in added) for text in block.array.to_pylist()])
+
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
         # A task has one core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self._definition)
@@ -56,25 +65,25 @@ class BlockEncoder:
         tokenizer.no_truncation()
         return tokenizer
 
-    def _goes_word_by_word(self) -> bool:
-        splitter, added = self._tokenizer.pre_tokenizer, self._tokenizer.get_added_tokens_decoder().values()
-        is_plain = isinstance(splitter, pre_tokenizers.ByteLevel) and not splitter.add_prefix_space
-        spans_words = any(token.lstrip or token.rstrip or set(token.content) & set(_WORD_ENDS) for token in added)
-        return is_plain and splitter.use_regex and self._tokenizer.normalizer is None and not spans_words
-
-    def _tokens_of(self, parts: np.ndarray) -> np.ndarray:
-        tokens = np.fromiter(map(self._known.get, parts), object, len(parts))
-        unknown = np.flatnonzero(np.equal(tokens, None))
-        for first in range(0, len(unknown), _ENCODED_AT_ONCE):
-            places = unknown[first : first + _ENCODED_AT_ONCE]
-            texts = [part.decode(errors="replace") for part in parts[places]]
-            ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-            data, ends = np.fromiter(chain.from_iterable(ids), TOKEN), offsets_of(list(map(len, ids))) * TOKEN.itemsize
-            tokens[places] = binary_array(data.view(np.uint8), ends).to_numpy(zero_copy_only=False)
-            if len(self._known) < REMEMBERED_WORDS:
-                words = zip(parts[places], tokens[places])
-                self._known.update(word for word in words if len(word[0]) <= _LONGEST_REMEMBERED)
-        return tokens
+    @cached_property
+    def _merger(self) -> tiktoken.Encoding | None:
+        definition = json.loads(self._definition)
+        model, splitter = definition["model"], definition["pre_tokenizer"] or {}
+        is_plain = not definition["normalizer"] and not any(map(model.get, _MODEL_OPTIONS)) and "merges" in model
+        if not is_plain or any(splitter.get(name) != value for name, value in _PLAIN_SPLITTER.items()):
+            return None
+        others = (byte for byte in range(256) if byte not in _PRINTABLE_BYTES)
+        byte_of = {byte: byte for byte in _PRINTABLE_BYTES} | dict(enumerate(others, 0x100))
+        tokens = [*map(chr, byte_of), *("".join(merge).replace(" ", "") for merge in model["merges"])]
+        ids = [model["vocab"].get(token) for token in tokens]
+        if None in ids or ids[len(byte_of) :] != sorted(set(ids[len(byte_of) :])):
+            return None
+        ranks = {token.translate(byte_of).encode("latin-1"): rank for token, rank in zip(tokens, ids)}
+        return tiktoken.Encoding("words", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+
+def _decoded(parts: pa.Array) -> list[str]:
+    return [part.decode(errors="replace") for part in parts.to_numpy(zero_copy_only=False)]
 
 
 def _word_edges(data: np.ndarray) -> np.ndarray:
