@@ -2,6 +2,7 @@
 
 import math
 import re
+import shutil
 import struct
 
 import numpy as np
@@ -184,6 +185,14 @@ def test_a_model_failure_is_not_an_unreadable_clip_and_is_tried_again(spark, tmp
     assert values(corpus.outcomes(), "status") == [("stored",), ("unreadable",)]
 
 
+def test_adding_to_a_plain_corpus_keeps_its_documents_visible(spark, data_dir, tmp_path):
+    shutil.copy(f"{data_dir}/audio_corpus.parquet", tmp_path)
+    vectors = {"text_embedding": [1.0] * 384, "audio_embedding": [1.0] * 128}
+    Corpus(spark, tmp_path).add(frame(spark, schemas.AUDIO_CORPUS, [{"doc_id": name, **vectors} for name in "abc"]))
+    before, after = (load_table(spark, folder, "audio_corpus").count() for folder in (data_dir, tmp_path))
+    assert after == before + 3
+
+
 def test_no_exchange_carries_clips_into_a_filled_corpus(spark, tmp_path, monkeypatch, as_if_huge):
     corpus, plans, staged = Corpus(spark, tmp_path), [], audio_index.staged
     corpus.index(uploads(spark, [A440]), pitch_namer, word_hasher)

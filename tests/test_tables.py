@@ -1,5 +1,6 @@
 """Stored tables, the shared folder, and the batch jobs that maintain tables."""
 
+import shutil
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from pathlib import Path
@@ -9,7 +10,7 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import at, frame, packet, packets, records, registry, stat, stats, values
+from tests.builders import anomaly, at, frame, packet, packets, plan_of, records, registry, stat, stats, values
 from tests.comparison import assert_same_rows
 from wiretone import schemas
 from wiretone.jobs import daily
@@ -19,15 +20,21 @@ from wiretone.operators.baselines import stored_samples
 from wiretone.operators.estimates import bytes_quantiles, destination_reach
 from wiretone.operators.reports import subscriber_summary
 from wiretone.plans import workspace
+from wiretone.sources import tables as storage
+from wiretone.sources.corrections import aggregated
 from wiretone.sources.datasets import database_traffic_tables, load_table, stored_table, traffic_tables
 from wiretone.sources.tables import Batch, FileTable
-from wiretone.sources.upserts import upsert
 
 DAY = 86_400
 
 
 def assert_plainly_readable(table: FileTable) -> None:
-    assert_same_rows(table.spark.read.parquet(table.path).drop("load"), table.read())
+    """Once the superseded folders are cleared out, any Parquet reader sees the table's rows."""
+    rows = table.read().toArrow()
+    for folder in table.superseded():
+        shutil.rmtree(folder)
+    assert_same_rows(table.spark.read.parquet(table.path).drop("load"), rows)
+    assert_same_rows(table.read(), rows)
 
 
 def test_a_repeated_batch_is_skipped_for_its_own_writer_only(spark, tmp_path):
@@ -47,46 +54,84 @@ def test_writers_and_a_rewriter_side_by_side_lose_no_acknowledged_row(spark, tmp
 
     with ThreadPoolExecutor(4) as pool:
         list(pool.map(write, range(4)))
-    assert values(spark.read.parquet(f"{tmp_path}/subscriber_stats"), "bytes") == [(size,) for size in range(20)]
+    assert values(load_table(spark, tmp_path, "subscriber_stats"), "bytes") == [(size,) for size in range(20)]
 
 
 def test_a_failed_write_changes_nothing(spark, tmp_path):
     table = stored_table(spark, tmp_path, "subscriber_stats")
     table.append(stats(spark, [stat(0, 1), stat(DAY, 2)]))
     with pytest.raises(Exception, match="disk on fire"):
-        table.replace(table.files(), table.read().withColumn("bytes", F.raise_error("disk on fire")))
+        table.rewrite(lambda rows: rows.withColumn("bytes", F.raise_error("disk on fire")))
     assert values(table.read(), "bytes") == [(1,), (2,)]
-    table.replace(table.files(["2025-03-11"]), stats(spark, [stat(DAY, 3)]))
+    table.replace(stats(spark, [stat(DAY, 3)]), ["2025-03-11"])
     assert values(table.read(), "bytes", "record_date") == [(1, date(2025, 3, 10)), (3, date(2025, 3, 11))]
     assert_plainly_readable(table)
 
 
-def test_a_swap_that_dies_halfway_is_completed_by_the_next_reader(spark, tmp_path, monkeypatch):
+def test_writes_that_die_while_they_commit_count_for_nothing_and_can_be_repeated(spark, tmp_path):
     table = stored_table(spark, tmp_path, "subscriber_stats")
     table.append(stats(spark, [stat(0, 1), stat(DAY, 2)]))
-    files, move = table.files(), table._folder.move
+    finished = set(tmp_path.glob("*/*/_SUCCESS"))
 
-    def move_all_but_the_last(name: str, new_name: str) -> bool:
-        if name == files[-1]:
-            raise OSError("power cut")
-        return move(name, new_name)
+    def write() -> None:
+        table.replace(stats(spark, [stat(0, 3)]), ["2025-03-10"])
+        table.append(stats(spark, [stat(60, 4)]), Batch("stream", 0))
+        table.correct(stats(spark, [stat(DAY, 5)]), Batch("stream", 0))
 
-    monkeypatch.setattr(table._folder, "move", move_all_but_the_last)
-    with pytest.raises(OSError, match="power cut"):
-        table.replace(files, stats(spark, [stat(0, 3)]))
-    assert values(load_table(spark, tmp_path, "subscriber_stats"), "bytes") == [(3,)]
+    write()
+    for marker in set(tmp_path.glob("*/*/_SUCCESS")) - finished:
+        marker.unlink()
+    assert values(table.read(), "bytes") == [(1,), (2,)] and not table.has_applied(Batch("stream", 0))
+    write()
+    assert values(load_table(spark, tmp_path, "subscriber_stats"), "bytes") == [(3,), (4,), (7,)]
 
 
-def test_a_replacement_keeps_later_appends_and_refuses_a_rival(spark, tmp_path):
+def test_a_rewrite_keeps_what_is_written_meanwhile_and_yields_to_a_later_one(spark, tmp_path):
     table = stored_table(spark, tmp_path, "subscriber_stats")
-    table.append(stats(spark, [stat(0, 1)]), Batch("b", 0))
-    early_files = table.files()
-    table.append(stats(spark, [stat(0, 2)]), Batch("a", 0))
-    all_files = table.files()
-    table.replace(early_files, stats(spark, [stat(0, 3)]))
-    with pytest.raises(RuntimeError, match="Another job"):
-        table.replace(all_files, stats(spark, [stat(0, 4)]))
-    assert values(table.read(), "bytes") == [(2,), (3,)]
+    table.append(stats(spark, [stat(0, 1), stat(DAY, 2)]))
+
+    def slowly_multiply(rows):
+        table.replace(stats(spark, [stat(DAY, 3)]), ["2025-03-11"])
+        table.append(stats(spark, [stat(60, 4)]))
+        table.correct(stats(spark, [stat(0, 5)]))
+        return rows.withColumn("bytes", F.col("bytes") * 100)
+
+    table.rewrite(slowly_multiply)
+    assert values(table.read(), "bytes") == [(3,), (4,), (105,)]
+
+
+def test_a_report_begun_before_a_correction_or_a_rewrite_still_finishes(spark, tmp_path):
+    table = stored_table(spark, tmp_path, "subscriber_stats")
+    table.append(stats(spark, [stat(60, 1), stat(120, 2)]))
+    reports = []
+    for change in (lambda: table.correct(stats(spark, [stat(60, 4)])), lambda: compact_stats(spark, tmp_path, at(DAY))):
+        reports.append(subscriber_summary(load_table(spark, tmp_path, "subscriber_stats"), as_of=at(600)))
+        change()
+    reports.append(subscriber_summary(table.read(), as_of=at(600)))
+    table.replace(stats(spark, []))
+    assert [values(report, "total_bytes", "connection_count") for report in reports] == [[(3, 2)], [(7, 2)], [(7, 2)]]
+
+
+def test_corrections_change_only_their_own_rows_and_cost_other_dates_nothing(spark, tmp_path):
+    table = stored_table(spark, tmp_path, "subscriber_stats")
+    table.append(stats(spark, [stat(60, 1), stat(120, 2), stat(120, 2), stat(DAY, 8)]))
+    table.correct(stats(spark, [stat(60, 4) | {"last_seen": at(59.5)}, stat(180, 16)]))
+    corrected = [(2, at(119)), (2, at(119)), (5, at(59.5)), (8, at(DAY - 1)), (16, at(179))]
+    assert values(table.read(), "bytes", "last_seen") == corrected
+    assert "Join" in plan_of(table.read()) and "Join" not in plan_of(table.read(["2025-03-11"]))
+    table.consolidate(min_loads=2)
+    assert values(table.read(), "bytes", "last_seen") == corrected and "Join" not in plan_of(table.read())
+    assert_plainly_readable(table)
+
+
+def test_anomalies_are_withdrawn_and_raised_again_in_any_order(spark, tmp_path):
+    table, signed = stored_table(spark, tmp_path, "traffic_anomalies"), []
+    table.append(frame(spark, table.schema, [anomaly(60), anomaly(120), anomaly(180)]))
+    for seconds, size, weight in [(60, 600, -1), (60, 700, 1), (120, 500, -1), (60, 500, -1), (60, 600, 1)]:
+        signed.append(anomaly(seconds, current_value=size, weight=weight))
+    for changes in (signed[:3], signed[3:]):
+        table.correct(frame(spark, schemas.struct(table.schema, table.merge.marks), changes))
+    assert values(table.read(), "record_timestamp", "current_value") == [(at(60), 700), (at(180), 500)]
 
 
 def test_consolidation_keeps_rows_and_applied_batches(spark, tmp_path):
@@ -95,20 +140,21 @@ def test_consolidation_keeps_rows_and_applied_batches(spark, tmp_path):
         table.append(stats(spark, [stat(0), stat(DAY * number)]), Batch("stream", number))
     before = table.read().toArrow()
     table.consolidate(min_loads=2)
-    assert len(table.files()) == 3 and all(table.has_applied(Batch("stream", number)) for number in range(3))
+    assert_plainly_readable(table)
+    assert len(table.read().inputFiles()) == 3 and all(table.has_applied(Batch("stream", n)) for n in range(3))
     assert_same_rows(table.read(), before)
 
 
-def test_upserts_apply_once_and_rewrite_only_the_files_of_their_keys(spark, tmp_path):
+def test_upserts_apply_once_and_are_folded_at_intervals(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(storage, "BATCHES_PER_FOLD", 16)
     schema = schemas.struct(name=schemas.TEXT, total=schemas.LONG)
-    table = FileTable(spark, tmp_path / "with space", schema)
-    for number, names in enumerate(["z", "ab", "a", "ac", "a", "b"]):
-        rows = frame(spark, schema, [{"name": name, "total": 1} for name in names])
+    table = FileTable(spark, tmp_path / "with space", schema, merge=aggregated(["name"], total=F.sum))
+    for number, names in enumerate(["z", "ab", "a", "ac", "a", "b"] * 3):
+        rows = frame(spark, schema, [{"name": name, "total": 1} for name in names]).coalesce(1)
         for _ in range(2):
-            upsert(table, rows, ["name"], [F.sum("total").alias("total")], Batch("counter", number))
-    assert values(table.read(), "name", "total") == [("a", 4), ("b", 2), ("c", 1), ("z", 1)]
-    assert any(name.startswith(Batch("counter", 0).folder) for name in table.files())
-    assert_plainly_readable(table)
+            table.upsert(rows, Batch("counter", number))
+    assert values(table.read(), "name", "total") == [("a", 12), ("b", 6), ("c", 3), ("z", 3)]
+    assert len(table.read().inputFiles()) == 3 and len(table.superseded()) == 16
 
 
 def test_database_tables_append_their_own_columns():
@@ -119,6 +165,15 @@ def test_database_tables_append_their_own_columns():
     rows.select().write.save.assert_called_once_with(**saved)
 
 
+def test_a_database_gets_late_totals_as_rows_and_revised_anomalies_apart():
+    rows, tables = Mock(), database_traffic_tables({"url": "jdbc:example:stats"})
+    tables.global_stats.correct(rows)
+    tables.traffic_anomalies.correct(rows)
+    rows.select.assert_called_with([*schemas.TRAFFIC_ANOMALIES.names, "weight"])
+    written = [call.kwargs["dbtable"] for call in rows.select().write.save.call_args_list]
+    assert written == ["global_stats", "traffic_anomalies_corrections"]
+
+
 def test_scratch_space_is_the_configured_folder(spark):
     (file,) = workspace.materialize(spark.range(1).coalesce(1), "numbers").inputFiles()
     assert spark.conf.get("spark.checkpoint.dir") in file
@@ -169,9 +224,9 @@ def test_compaction_keeps_all_bytes_and_can_be_repeated_or_moved_on(spark, tmp_p
     shown = "record_timestamp", "grain", "bytes", "source_rows"
     assert values(compacted, *shown)[:2] == [(at(0), "hour", 3, 2), (at(1_800), "minute", 4, 1)]
 
-    files = table.files()
+    files = set(table.read().inputFiles())
     assert_same_rows(compact_stats(spark, tmp_path, at(1_800)), compacted)
-    assert table.files() == files
+    assert set(table.read().inputFiles()) == files
 
     later = compact_stats(spark, tmp_path, at(7_200))
     assert values(later, *shown) == [(at(0), "hour", 15, 4), (at(DAY), "minute", 16, 1)]
@@ -195,11 +250,13 @@ def test_inventory_counts_each_row_once_also_when_a_day_comes_again_with_late_ro
     rows = [early_sighting, stat(DAY, 4), stat(5, 2), stat(3 * DAY, 8), stat(7, 16, second_party="once")]
     inventory = daily.ConnectionInventory(spark, tmp_path)
     inventory.update(stats(spark, [*rows[:2], stat(9, second_party="later backfilled away")]))
-    for days in ([10], [13], [10, 13]):
+    for days in ([10], [13], [10, 13], [13]):
+        inventory.fold(date(2025, 3, 11))
         inventory.update(stats(spark, rows), [date(2025, 3, day) for day in days])
     regular, once = records(inventory.read().drop("subscriber"), "second_party")
     assert list(regular.values()) == ["far.example", at(5), at(9 * DAY), 15, 4, 3]
     assert list(once.values()) == ["once", at(7), at(6), 16, 1, 1]
+    assert all("/folded/" in file or "2025-03-13" in file for file in inventory.read().inputFiles())
 
 
 def test_reach_can_be_asked_for_any_run_of_days(spark, tmp_path):

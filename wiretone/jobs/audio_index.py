@@ -1,22 +1,19 @@
 """Filling the searchable corpus, from finished documents or from raw uploads."""
 
-import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wiretone.functions.sound import Decoder
+from wiretone.jobs.uploads import in_passes, latest_attempts
 from wiretone.models import SpeechModel, TextModel
 from wiretone.operators.audio import analyse_clips
 from wiretone.operators.corpus import is_declared_audio, metadata_map, vector_fault
 from wiretone.operators.text_vectors import embed_texts
-from wiretone.plans.ordered import slice_number
 from wiretone.plans.workspace import run_together, staged
 from wiretone.schemas import STORED_CORPUS, TEXT, struct
-from wiretone.sources.datasets import stored_table
-from wiretone.sources.tables import FileTable
-from wiretone.sources.upserts import upsert
+from wiretone.sources.datasets import is_only_plain, load_table, stored_table
 
 STORED = "stored"
 UPLOADS_PER_PASS = 1_000_000
@@ -27,20 +24,23 @@ class Corpus:
     """The corpus in a data folder, and beside it the documents that were turned away.
 
     An id is stored only once, so any batch can be offered again. A rejected one gets a new chance each time, for
-    instance with a decoder that was missing before.
+    instance with a decoder that was missing before. A corpus that is there only as plain Parquet is taken in ahead of
+    the first addition, because the written one takes its place.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.documents = stored_table(spark, data_dir, "audio_corpus")
-        self.rejects = FileTable(spark, f"{data_dir}/audio_rejects", REJECTED_DOCUMENTS)
+        self.rejects = latest_attempts(spark, f"{data_dir}/audio_rejects", REJECTED_DOCUMENTS, "doc_id")
+        self._data_dir = data_dir
 
     def outcomes(self) -> DataFrame:
         """Every document ever offered, with its `status`: 'stored', or why it was last rejected."""
         stored = self.documents.read().withColumn("status", F.lit(STORED))
-        return stored.unionByName(self._not_stored(self.rejects.read()), allowMissingColumns=True)
+        return stored.unionByName(self._not_stored(self.rejects.read().drop("tried_at")), allowMissingColumns=True)
 
     def add(self, documents: DataFrame) -> None:
         """Store the documents whose vectors fit the corpus, and set the others aside."""
+        self._take_in_plain_corpus()
         self._store(self._not_stored(documents).withColumns({"status": vector_fault(), "error": F.lit(None)}))
 
     def index(
@@ -59,18 +59,22 @@ class Corpus:
         New uploads are found by their ids alone. They are indexed and stored in passes of about `UPLOADS_PER_PASS`,
         whose ids are broadcast, so that no clip's bytes are ever shuffled.
         """
-        contents = (uploads if contents is None else contents).select("upload_id", "audio_bytes")
+        self._take_in_plain_corpus()
         with staged(self._not_stored(with_doc_id(uploads.drop("audio_bytes"))), "pending-uploads") as pending:
-            for share in _id_ranges(pending):
-                wanted = pending.where(share & is_declared_audio()).select("upload_id")
-                clips = contents.where(share).join(F.broadcast(wanted), "upload_id", "left_semi")
+            for share, clips in in_passes(pending, uploads if contents is None else contents, UPLOADS_PER_PASS):
                 analysed = analyse_clips(clips, load_speech_model, decoder).withColumnRenamed("error", "clip_error")
                 encoded = embed_texts(analysed.withColumn("text", F.col("transcription")), "text", load_text_model)
-                joined = pending.where(share).join(encoded, "upload_id", "left")
+                joined = share.join(encoded, "upload_id", "left")
                 # Written once, so that the models run once per clip although two tables are filled from the result.
                 with staged(joined.withColumns(_outcome()), "analysed-clips") as judged:
                     self._store(judged)
 
+    def _take_in_plain_corpus(self) -> None:
+        """All of its documents stay, also one with a faulty vector, which can still be listed or found by the other."""
+        if is_only_plain(self.documents.spark, self._data_dir, "audio_corpus"):
+            plain = load_table(self.documents.spark, self._data_dir, "audio_corpus")
+            self.documents.append(plain.withColumn("metadata", metadata_map(F.col("metadata"))))
+
     def _not_stored(self, rows: DataFrame) -> DataFrame:
         return rows.join(self.documents.read().select("doc_id"), "doc_id", "left_anti")
 
@@ -80,17 +84,10 @@ class Corpus:
         run_together(
             judged.sparkSession,
             lambda: self.documents.append(documents.where(F.col("status").isNull())),
-            lambda: upsert(self.rejects, documents.where(F.col("status").isNotNull()), ["doc_id"]),
+            lambda: self.rejects.correct(documents.where(F.col("status").isNotNull())),
         )
 
 
-def _id_ranges(pending: DataFrame) -> list[Column]:
-    """Conditions on `upload_id` that cut the uploads into passes. A scan can skip files by them."""
-    passes = slice_number(pending, "upload_id", max(1, math.ceil(pending.count() / UPLOADS_PER_PASS)))
-    ranges = pending.withColumn("pass", passes).groupBy("pass").agg(F.min("upload_id"), F.max("upload_id")).collect()
-    return [F.col("upload_id").between(first, last) for _, first, last in sorted(ranges)]
-
-
 def _outcome() -> dict[str, Column]:
     """The `status` of an upload that cannot be stored, and its `error`."""
     failure = F.coalesce("analysis_error", "error")

@@ -12,9 +12,9 @@ from wiretone.operators import rollups
 from wiretone.operators.anomalies import STANDARD_RULES, Rule, as_stored_anomalies, detect_anomalies
 from wiretone.operators.attribution import user_flows
 from wiretone.plans.workspace import run_together, staged
-from wiretone.schemas import CONNECTION
+from wiretone.schemas import CONNECTION, DATE_COLUMN
 from wiretone.sources.datasets import TrafficTables
-from wiretone.sources.tables import FileTable, date_of_file
+from wiretone.sources.tables import FileTable
 
 
 def backfill(
@@ -49,7 +49,6 @@ def _table_rows(panes: DataFrame, rules: Sequence[Rule]) -> tuple[DataFrame, Dat
 
 def _replace_after(table: FileTable, computed: DataFrame, cut: datetime) -> None:
     """Dates before that of the cut are not even read."""
-    cut_date, is_after = cut.date().isoformat(), F.col("record_timestamp") > cut
-    files = [name for name in table.files() if date_of_file(name) >= cut_date]
-    kept = table.read_files([name for name in files if date_of_file(name) == cut_date]).where(~is_after)
-    table.replace(files, table.typed(kept).union(table.typed(computed.where(is_after))))
+    is_after, dates = F.col("record_timestamp") > cut, [day for day in table.dates() if day >= cut.date().isoformat()]
+    is_kept, new_rows = (F.col(DATE_COLUMN) == cut.date()) & ~is_after, table.typed(computed.where(is_after))
+    table.rewrite(lambda stored: table.typed(stored.where(is_kept)).union(new_rows), dates)

@@ -8,8 +8,8 @@ from wiretone.operators.corpus import is_declared_audio
 from wiretone.plans.lookups import lookup
 from wiretone.plans.workspace import staged
 from wiretone.schemas import LONG, TEXT, TIME, struct
+from wiretone.sources.corrections import aggregated, of_greatest
 from wiretone.sources.tables import FileTable
-from wiretone.sources.upserts import upsert
 
 UPLOAD_LOG = struct(upload_id=LONG, clip_id=TEXT, filename=TEXT, metadata=TEXT, upload_timestamp=TIME)
 CATALOGUE = struct(UPLOAD_LOG, first_uploaded=TIME, uploads=LONG)
@@ -20,7 +20,9 @@ class ClipCatalogue:
 
     def __init__(self, spark: SparkSession, path: str):
         self.log = FileTable(spark, f"{path}/uploads", UPLOAD_LOG)
-        self.entries = FileTable(spark, f"{path}/clips", CATALOGUE)
+        # The log only grows, so of a clip's entries the one that counts the most uploads is the present one.
+        details = dict.fromkeys((name for name in CATALOGUE.names if name != "clip_id"), of_greatest("uploads"))
+        self.entries = FileTable(spark, f"{path}/clips", CATALOGUE, merge=aggregated(["clip_id"], **details))
 
     def merge(self, uploads: DataFrame) -> None:
         """Insert the new clips among the audio uploads and update the known ones. A clip is its name and its bytes."""
@@ -35,7 +37,8 @@ class ClipCatalogue:
                 F.min("upload_timestamp").alias("first_uploaded"),
                 F.count("*").alias("uploads"),
             )
-            upsert(self.entries, entries.select("clip_id", "newest.*", "first_uploaded", "uploads"), ["clip_id"])
+            self.entries.correct(entries.select("clip_id", "newest.*", "first_uploaded", "uploads"))
+        self.entries.consolidate()
 
     def read(self) -> DataFrame:
         """One row per clip, described by its newest upload."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wiretone.functions.times import HOUR, as_utc, floor_time
 from wiretone.operators.grains import minute_rows
 from wiretone.schemas import CONNECTION, SUBSCRIBER_STATS
-from wiretone.sources.datasets import stored_table
+from wiretone.sources.datasets import writable_table
 
 
 def fold_old_rows(stats: DataFrame, cut: datetime) -> DataFrame:
@@ -26,8 +26,8 @@ def compact_stats(spark: SparkSession, data_dir: str, cut: datetime) -> DataFram
     Only the dates that still have minutes to fold are rewritten. Reports count a folded row as its `source_rows`, and
     baselines and quantiles, which are about minutes, leave it out.
     """
-    table = stored_table(spark, data_dir, "subscriber_stats")
+    table = writable_table(spark, data_dir, "subscriber_stats")
     due = minute_rows(table.read()).where(F.col("record_timestamp") < as_utc(cut))
-    if files := table.files(table.dates_of(due)):
-        table.replace(files, fold_old_rows(table.typed(table.read_files(files)), cut))
+    if dates := table.dates_of(due):
+        table.rewrite(lambda stored: fold_old_rows(table.typed(stored), cut), dates)
     return table.read().select("grain", *SUBSCRIBER_STATS.names, "source_rows")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from wiretone.functions.times import utc_date
 from wiretone.operators.estimates import REACH_SUMMARIES, daily_reach_summaries
 from wiretone.operators.grains import with_grain
-from wiretone.schemas import CONNECTION, DATE_COLUMN, LONG, TEXT, TIME, struct
+from wiretone.schemas import CONNECTION, DATE, DATE_COLUMN, LONG, TEXT, TIME, struct
 from wiretone.sources.tables import FileTable
 
 CONNECTION_DAYS = struct(
@@ -23,30 +23,52 @@ INVENTORY = struct(CONNECTION_DAYS, active_days=LONG)
 
 
 class ConnectionInventory:
-    """Every connection ever seen, with its lifetime totals."""
+    """Every connection ever seen, with its lifetime totals.
+
+    An update writes only its own days, and readers add those to the totals of the days that `fold` has summed up.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.days = FileTable(spark, f"{path}/days", CONNECTION_DAYS, dated_by="first_recorded")
-        self.connections = FileTable(spark, f"{path}/connections", INVENTORY)
+        self.folded = FileTable(spark, f"{path}/folded", struct(INVENTORY, through=DATE))
 
     def update(self, stats: DataFrame, days: Collection[date] | None = None) -> None:
-        """Take in these `days` of `stats`, or all that it has. What other days contributed stays as it is."""
-        last_seen = F.max("last_seen").alias("last_seen")
+        """Take in these `days` of `stats`, or all that it has. What other days contributed stays as it is.
+
+        Taking a folded day in again undoes the folding, so fold only days that are unlikely to change.
+        """
         contributions = with_grain(_on_days(stats, days)).groupBy(*CONNECTION, utc_date("record_timestamp"))
         contributions = contributions.agg(
             F.min("record_timestamp").alias("first_recorded"),
-            last_seen,
+            F.max("last_seen").alias("last_seen"),
             F.sum("bytes").alias("total_bytes"),
             F.sum("source_rows").alias("connection_count"),
         )
-        _replace_days(self.days, contributions, days)
-        sums = [F.sum(name).alias(name) for name in ("total_bytes", "connection_count")]
-        lifetime = F.min("first_recorded").alias("first_recorded"), last_seen, *sums, F.count("*").alias("active_days")
-        self.connections.replace(self.connections.files(), self.days.read().groupBy(*CONNECTION).agg(*lifetime))
+        dates, folded = _dates(self.days, contributions, days), self.folded.read()
+        if dates and min(dates) <= _last_day(folded):
+            self.folded.replace(folded.limit(0))
+        self.days.replace(contributions, dates)
+
+    def fold(self, through: date) -> None:
+        """Sum up the days up to and including `through`, so that readers no longer have to. No total changes."""
+        if through.isoformat() > _last_day(self.folded.read()):
+            self.folded.rewrite(lambda folded: self._totals(folded, through).withColumn("through", F.lit(through)))
 
     def read(self) -> DataFrame:
         """One row per connection."""
-        return self.connections.read()
+        return self._totals(self.folded.read(), date.max)
+
+    def _totals(self, folded: DataFrame, through: date) -> DataFrame:
+        last_folded = _last_day(folded)
+        recent = self.days.read([day for day in self.days.dates() if last_folded < day <= through.isoformat()])
+        rows = recent.withColumn("active_days", F.lit(1)).select(INVENTORY.names).union(folded.select(INVENTORY.names))
+        sums = (F.sum(name).alias(name) for name in ("total_bytes", "connection_count", "active_days"))
+        times = F.min("first_recorded").alias("first_recorded"), F.max("last_seen").alias("last_seen")
+        return rows.groupBy(*CONNECTION).agg(*times, *sums)
+
+
+def _last_day(folded: DataFrame) -> str:
+    return "".join(row.through.isoformat() for row in folded.select("through").take(1))
 
 
 def reach_summaries(spark: SparkSession, path: str) -> FileTable:
@@ -56,7 +78,8 @@ def reach_summaries(spark: SparkSession, path: str) -> FileTable:
 
 def update_reach_summaries(summaries: FileTable, stats: DataFrame, days: Collection[date] | None = None) -> None:
     """Summarise these `days` of `stats`, or all that it has. The summaries of other days stay as they are."""
-    _replace_days(summaries, daily_reach_summaries(_on_days(stats, days)), days)
+    rows = daily_reach_summaries(_on_days(stats, days))
+    summaries.replace(rows, _dates(summaries, rows, days))
 
 
 def _on_days(stats: DataFrame, days: Collection[date] | None) -> DataFrame:
@@ -64,5 +87,5 @@ def _on_days(stats: DataFrame, days: Collection[date] | None) -> DataFrame:
     return stats if days is None else stats.where(day.isin(list(days)))
 
 
-def _replace_days(table: FileTable, rows: DataFrame, days: Collection[date] | None) -> None:
-    table.replace(table.files(table.dates_of(rows) if days is None else {day.isoformat() for day in days}), rows)
+def _dates(table: FileTable, rows: DataFrame, days: Collection[date] | None) -> set[str]:
+    return table.dates_of(rows) if days is None else {day.isoformat() for day in days}

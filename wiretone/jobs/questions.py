@@ -33,8 +33,8 @@ def sort_questions(questions: DataFrame, accepted: FileTable, refused: FileTable
     with cached(triage_questions(questions, whole_words)) as triaged:
         run_together(
             questions.sparkSession,
-            partial(accepted.replace, accepted.files(), triaged.where(is_accepted)),
-            partial(refused.replace, refused.files(), triaged.where(~is_accepted)),
+            partial(accepted.replace, triaged.where(is_accepted)),
+            partial(refused.replace, triaged.where(~is_accepted)),
         )
 
 

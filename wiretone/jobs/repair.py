@@ -80,8 +80,8 @@ def _repair(rows: DataFrame, may_be_restamped: bool, repaired: FileTable, remove
         surplus = F.col("count") - F.col("record_timestamp").eqNullSafe(F.col("first")).cast("long")
         run_together(
             rows.sparkSession,
-            lambda: removed.replace(removed.files(), _each_copy(counted.withColumn("copies", surplus))),
-            lambda: repaired.replace(repaired.files(), groups.withColumn("record_timestamp", F.col("first"))),
+            lambda: removed.replace(_each_copy(counted.withColumn("copies", surplus))),
+            lambda: repaired.replace(groups.withColumn("record_timestamp", F.col("first"))),
         )
 
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wiretone.functions.sound import Decoder
@@ -12,7 +12,7 @@ from wiretone.operators import search
 from wiretone.operators.audio import audio_embeddings
 from wiretone.operators.text_vectors import embed_texts
 from wiretone.plans.workspace import materialize
-from wiretone.schemas import LONG, TEXT, TEXT_DIM, struct
+from wiretone.schemas import AUDIO_CORPUS, LONG, TEXT, TEXT_DIM, struct
 from wiretone.sources.tables import FileTable, Sink
 
 REQUEST_ERRORS = struct(request_id=LONG, error=TEXT)
@@ -44,10 +44,15 @@ def reindex(corpus: DataFrame, target: str, load_model: Callable[[], TextModel])
     stopped run leaves them as they were. Nothing is shuffled.
     """
     table = FileTable(corpus.sparkSession, target, corpus.schema)
-    table.replace(table.files(), encode_transcripts(corpus, load_model))
+    table.replace(encode_transcripts(corpus, load_model))
     return table.read()
 
 
+def read_reindexed(spark: SparkSession, target: str) -> DataFrame:
+    """What searches need of the corpus that the last `reindex` stored under `target`."""
+    return FileTable(spark, target, AUDIO_CORPUS).read().drop("metadata")
+
+
 def reindex_and_search(
     corpus: DataFrame, target: str, requests: DataFrame, errors: Sink, load_model: Callable[[], TextModel]
 ) -> DataFrame:

@@ -107,8 +107,11 @@ def upsert_connection_inventory(spark: SparkSession, data_dir: str) -> DataFrame
     stats = load_table(spark, data_dir, "subscriber_stats")
     inventory = daily.ConnectionInventory(spark, scratch_folder(spark, "inventory"))
     days = sorted(stats.agg(F.collect_set(utc_date("record_timestamp"))).first()[0])
-    for half in (days[: len(days) // 2], days[len(days) // 2 :]):
-        inventory.update(stats, half)
+    earlier, later = days[: len(days) // 2], days[len(days) // 2 :]
+    inventory.update(stats, earlier)
+    if earlier:
+        inventory.fold(earlier[-1])
+    inventory.update(stats, later)
     return inventory.read()
 
 

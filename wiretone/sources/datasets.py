@@ -4,12 +4,14 @@ from collections.abc import Mapping
 from typing import Generic, NamedTuple, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wiretone.schemas import MINUTE_GRAIN, STORED_CORPUS, STORED_STATS, TABLE_SCHEMAS
+from wiretone.schemas import CONNECTION, MINUTE_GRAIN, STORED_CORPUS, STORED_STATS, TABLE_SCHEMAS
+from wiretone.sources.corrections import aggregated, retractable
 from wiretone.sources.files import Folder
-from wiretone.sources.tables import Batch, FileTable, JdbcTable, Sink
+from wiretone.sources.tables import Batch, CorrectableSink, FileTable, JdbcTable
 
-Table = TypeVar("Table", bound=Sink)
+Table = TypeVar("Table", bound=CorrectableSink)
 
 
 class TrafficTables(NamedTuple, Generic[Table]):
@@ -21,23 +23,30 @@ class TrafficTables(NamedTuple, Generic[Table]):
 
 
 TRAFFIC_TABLE_NAMES = TrafficTables._fields
+_MERGES = {
+    "subscriber_stats": aggregated(["record_timestamp", *CONNECTION, "grain"], bytes=F.sum, last_seen=F.max),
+    "global_stats": aggregated(["record_timestamp", "second_party"], packets=F.sum, bytes=F.sum, last_seen=F.max),
+    "traffic_anomalies": retractable(["record_timestamp", *CONNECTION, "anomaly_type"]),
+}
 
 
 def traffic_tables(spark: SparkSession, data_dir: str) -> TrafficTables[FileTable]:
-    """The traffic tables under `data_dir`, ready to be written to.
+    """The traffic tables under `data_dir`, ready to be written to."""
+    return TrafficTables(*(writable_table(spark, data_dir, name) for name in TRAFFIC_TABLE_NAMES))
 
-    History that is there only as plain Parquet is copied in first, because the written table will take its place.
-    """
-    tables = TrafficTables(*(stored_table(spark, data_dir, name) for name in TRAFFIC_TABLE_NAMES))
-    for name, table in tables._asdict().items():
-        if is_only_plain(spark, data_dir, name):
-            table.append(load_table(spark, data_dir, name), Batch("plain-history", 0))
-    return tables
+
+def writable_table(spark: SparkSession, data_dir: str, name: str) -> FileTable:
+    """A stored table, into which history that is there only as plain Parquet is copied, since it takes its place."""
+    table = stored_table(spark, data_dir, name)
+    if is_only_plain(spark, data_dir, name):
+        table.append(load_table(spark, data_dir, name), Batch("plain-history", 0))
+    return table
 
 
 def database_traffic_tables(options: Mapping[str, str]) -> TrafficTables[JdbcTable]:
     """The traffic tables in the database that the JDBC `options` name."""
-    return TrafficTables(*(JdbcTable(name, TABLE_SCHEMAS[name], options) for name in TRAFFIC_TABLE_NAMES))
+    tables = (JdbcTable(name, TABLE_SCHEMAS[name], options, _MERGES[name]) for name in TRAFFIC_TABLE_NAMES)
+    return TrafficTables(*tables)
 
 
 def stored_table(spark: SparkSession, data_dir: str, name: str) -> FileTable:
@@ -45,7 +54,7 @@ def stored_table(spark: SparkSession, data_dir: str, name: str) -> FileTable:
     schema = {**TABLE_SCHEMAS, "audio_corpus": STORED_CORPUS, "subscriber_stats": STORED_STATS}[name]
     dated_by = "record_timestamp" if name in TRAFFIC_TABLE_NAMES else None
     defaults = MINUTE_GRAIN if name == "subscriber_stats" else None
-    return FileTable(spark, f"{data_dir}/{name}", schema, dated_by, defaults=defaults)
+    return FileTable(spark, f"{data_dir}/{name}", schema, dated_by, defaults=defaults, merge=_MERGES.get(name))
 
 
 def is_only_plain(spark: SparkSession, data_dir: str, name: str) -> bool:

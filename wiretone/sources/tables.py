@@ -1,19 +1,27 @@
 """Stored tables that a job can write again after a failure without losing or doubling rows."""
 
 from collections import Counter
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
+from itertools import count
 from typing import NamedTuple, Protocol
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wiretone.functions.times import utc_date
 from wiretone.schemas import DATE, DATE_COLUMN, struct
+from wiretone.sources.corrections import Merge
 from wiretone.sources.files import Folder
 
+# A stream that writes only corrections folds them after this many batches, which by default is an hour.
+BATCHES_PER_FOLD = 240
+
+_CORRECTIONS, _REWRITE = "load=corrections-", "load=rewrite-"
+_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
+
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that Catalyst knows to be empty, so joins and unions with it fall out of the plan."""
@@ -42,12 +50,19 @@ class Sink(Protocol):
         """Add the rows, unless their batch was applied before."""
 
 
+class CorrectableSink(Sink, Protocol):
+    """A sink that can also be told that earlier rows were incomplete or wrong."""
+
+    def correct(self, corrections: DataFrame, batch: Batch | None = None) -> None:
+        """Add the corrections, unless those of this batch were applied before."""
+
+
 class FileTable:
-    """A folder that any Spark reader can read as it is, with a subfolder `load=...` for each write.
+    """A folder in which every write is a new subfolder `load=...`, which counts once Spark has marked it `_SUCCESS`.
 
-    Spark writes a load under a hidden name, and one rename makes it part of the table. Writers therefore never meet,
-    and a batch is known to be stored by its folder alone. Nothing is deleted: files that a rewrite has replaced are
-    kept under `_replaced/`, which readers skip.
+    No file is ever changed, moved or deleted, so writers never meet and a running query keeps its rows. A load holds
+    appended rows, corrections that `read` applies by the table's `merge`, or the rewritten rows of some dates, with a
+    list of the folders that it stands in for.
 
     With `dated_by`, rows are partitioned by the UTC date of that column, which reads back as `record_date`. `defaults`
     are the values of columns that a writer may leave out.
@@ -61,6 +76,7 @@ class FileTable:
         dated_by: str | None = None,
         file_format: str = "parquet",
         defaults: Mapping[str, object] | None = None,
+        merge: Merge | None = None,
     ):
         self.spark = spark
         self.path = str(path).rstrip("/")
@@ -68,133 +84,134 @@ class FileTable:
         self.dated_by = dated_by
         self.file_format = file_format
         self.defaults = defaults or {}
+        self.merge = merge
         self._folder = Folder(spark, self.path)
 
     def exists(self) -> bool:
         """Whether the table was ever created or written to."""
-        return self._folder.exists("_emptied") or bool(self._folder.sizes("load=*"))
+        return self._folder.exists("_created") or bool(self._finished_loads())
 
     def create(self) -> None:
         """Make an empty table unless one exists."""
-        Folder(self.spark, f"{self.path}/_emptied").create()
+        Folder(self.spark, f"{self.path}/_created").create()
 
-    def has_applied(self, batch: Batch | None) -> bool:
-        """Whether this batch has been stored, even if its rows have been rewritten since."""
-        if batch is None:
-            return False
-        self._finish_swaps()
-        return self._folder.exists(batch.folder) or self._folder.exists(f"_emptied/{batch.folder}")
-
-    def files(self, dates: Collection[str] | None = None) -> list[str]:
-        """The names of the data files of all or only of the given ISO dates."""
-        self._finish_swaps()
-        names = self._folder.sizes("load=*/*/part-*" if self.dated_by else "load=*/part-*")
-        return [name for name in names if dates is None or date_of_file(name) in dates]
-
-    def dates_of(self, rows: DataFrame) -> set[str] | None:
-        """The ISO dates under which `rows` would be stored, or None if the table is not dated."""
-        return self.dated_by and set(rows.agg(F.collect_set(utc_date(self.dated_by).cast("string"))).first()[0])
+    def dates(self) -> set[str]:
+        """The ISO dates that have rows."""
+        return set(map(_date_of, self._current()))
 
-    def read(self, dates: Collection[str] | None = None) -> DataFrame:
-        """The rows of all or only of the given ISO dates."""
-        self._finish_swaps()
-        rows = self._read([self.path] if self._folder.exists() else [])
-        return rows if dates is None else rows.where(F.col(DATE_COLUMN).isin([F.to_date(F.lit(day)) for day in dates]))
+    def dates_of(self, rows: DataFrame) -> set[str]:
+        """The ISO dates under which `rows` would be stored."""
+        return set(rows.agg(F.collect_set(utc_date(self.dated_by).cast("string"))).first()[0])
 
-    def read_files(self, files: Sequence[str]) -> DataFrame:
-        """The rows of some of `files()`, to compute their replacement from."""
-        return self._read([f"{self.path}/{name}" for name in files])
+    def read(self, dates: Collection[str] | None = None) -> DataFrame:
+        """The rows of all or only of the given ISO dates. Those without corrections are just scanned."""
+        return self._corrected(self._current(dates))
 
-    def typed(self, rows: DataFrame) -> DataFrame:
-        """Exactly the table's columns, with their types."""
+    def typed(self, rows: DataFrame, *more: StructType) -> DataFrame:
+        """Exactly the table's columns and any `more`, with their types."""
         missing = {name: F.lit(value) for name, value in self.defaults.items() if name not in rows.columns}
-        return rows.withColumns(missing).select([F.col(column.name).cast(column.dataType) for column in self.schema])
+        columns = [F.col(column.name).cast(column.dataType) for column in struct(self.schema, *more)]
+        return rows.withColumns(missing).select(columns)
+
+    def has_applied(self, batch: Batch | None) -> bool:
+        """Whether this batch has been appended, even if its rows have been rewritten since."""
+        return batch is not None and self._next_attempt(batch.folder) is None
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows, creating the table if it is absent. A batch that was applied before is skipped."""
-        self.replace([], rows, batch)
+        if load := self._next_attempt((batch or Batch(uuid4().hex, 0)).folder):
+            self._write(self.typed(rows), load)
+
+    def correct(self, corrections: DataFrame, batch: Batch | None = None) -> None:
+        """Insert new keys and update known ones, without reading the table. A batch's corrections count only once."""
+        writer, number = batch or Batch(uuid4().hex, 0)
+        if load := self._next_attempt(f"{_CORRECTIONS}{writer}-{number}"):
+            self._write(self.typed(corrections, self.merge.marks), load)
 
-    def replace(self, files: Sequence[str], rows: DataFrame, batch: Batch | None = None) -> None:
-        """Put `rows` in the place of these `files`. Rows appended meanwhile are kept, and a rival rewrite is refused.
+    def upsert(self, changes: DataFrame, batch: Batch) -> None:
+        """Like `correct`, for a stream that writes nothing else, and so also has to fold its changes at intervals."""
+        self.correct(changes, batch)
+        if (batch.number + 1) % BATCHES_PER_FOLD == 0:
+            self.consolidate()
 
-        The swap takes a rename per file. If the job dies among them, the table's next reader or rewriter completes it.
+    def rewrite(self, change: Callable[[DataFrame], DataFrame], dates: Collection[str] | None = None) -> None:
+        """Put `change` of the rows of all or only of the given ISO dates in their place, all at once or not at all.
+
+        Rows and corrections that are appended meanwhile stay. Of two rewrites of a date, the one begun later holds.
         """
-        if self.has_applied(batch):
-            return
-        load, draft = (batch or Batch(uuid4().hex, 0)).folder, self._write(rows)
-        if files:
-            swap = uuid4().hex
-            self._folder.publish_text(f"_replaced/{swap}/_files", "\n".join(files))
-            self._folder.rename(draft, f"_pending/{swap}.{load}")
-            if not self._swap(swap, load):
-                raise RuntimeError(f"Another job replaced rows of {self.path} in the meantime; nothing was changed")
-        else:
-            self._folder.rename(draft, load)
-            self._clear_away([load])
-        self.create()
+        begun, finished = sorted(self._folder.sizes(f"{_REWRITE}*")), self._finished_loads()
+        load = f"{_REWRITE}{int(begun[-1].removeprefix(_REWRITE)) + 1 if begun else 0:08}"
+        sources = self._current(dates)
+        places = {source.partition("/")[2] for source in sources}
+        overtaken = [f"{other}/{place}".rstrip("/") for other in begun if other not in finished for place in places]
+        self._folder.publish_text(f"{load}/_stands_for", "\n".join(sources + overtaken))
+        self._write(self.typed(change(self._corrected(sources))), load)
+
+    def replace(self, rows: DataFrame, dates: Collection[str] | None = None) -> None:
+        """Put `rows` in the place of all rows, or of those of the given ISO dates."""
+        self.rewrite(lambda _: rows, dates)
 
     def consolidate(self, min_loads: int = 16) -> None:
-        """Rewrite as one each date that has at least `min_loads` writes, as a stream's small batches leave behind."""
-        files = self.files()
-        loads = Counter(date for date, _ in {(date_of_file(name), _load_of_file(name)) for name in files})
-        if crowded := [name for name in files if loads[date_of_file(name)] >= min_loads]:
-            self.replace(crowded, self.read_files(crowded))
-
-    def _read(self, paths: list[str]) -> DataFrame:
-        schema = struct(self.schema, **{DATE_COLUMN: DATE}) if self.dated_by else self.schema
-        if not paths:
+        """Rewrite, with its corrections folded in, each date that is spread over at least `min_loads` writes."""
+        loads = Counter(map(_date_of, self._current()))
+        if crowded := [date for date in loads if loads[date] >= min_loads]:
+            self.rewrite(lambda rows: rows, crowded)
+
+    def superseded(self) -> list[str]:
+        """The folders that only queries begun before a rewrite still read, in an order in which they can be deleted."""
+        names = set(self._written(self._finished_loads())).difference(self._current())
+        return [f"{self.path}/{name}" for name in sorted(names, key=lambda name: (name.startswith(_REWRITE), name))]
+
+    def _finished_loads(self) -> set[str]:
+        return {name.partition("/")[0] for name in self._folder.sizes("load=*/_SUCCESS")}
+
+    def _written(self, loads: set[str]) -> list[str]:
+        """The folders with the data files of these loads: each load's dates, or else the load itself."""
+        names = self._folder.sizes(f"load=*/{DATE_COLUMN}=*") if self.dated_by else loads
+        return sorted(name for name in names if name.partition("/")[0] in loads)
+
+    def _current(self, dates: Collection[str] | None = None) -> list[str]:
+        loads = self._finished_loads()
+        lists = (self._folder.read_text(f"{load}/_stands_for") for load in loads if load.startswith(_REWRITE))
+        replaced = {name for names in lists for name in names.splitlines()}
+        wanted = (name for name in self._written(loads) if dates is None or _date_of(name) in dates)
+        return [name for name in wanted if name not in replaced]
+
+    def _next_attempt(self, load: str) -> str | None:
+        """A name for a load that no failed attempt has used, or None if an attempt has succeeded."""
+        for name in (f"{load}.{attempt}" if attempt else load for attempt in count()):
+            if self._folder.exists(f"{name}/_SUCCESS"):
+                return None
+            if not self._folder.exists(name):
+                return name
+
+    def _corrected(self, folders: list[str]) -> DataFrame:
+        corrections = {name for name in folders if name.startswith(_CORRECTIONS)}
+        if not corrections:
+            return self._scan(folders)
+        dates = set(map(_date_of, corrections))
+        affected = {name for name in folders if _date_of(name) in dates}
+        merged = self.merge.apply(self._scan(affected - corrections), self._scan(corrections, self.merge.marks))
+        return self._scan(set(folders) - affected).union(merged)
+
+    def _scan(self, folders: Collection[str], *more: StructType) -> DataFrame:
+        schema = struct(self.schema, *more, **({DATE_COLUMN: DATE} if self.dated_by else {}))
+        if not folders:
             return no_rows(self.spark, schema)
         reader = self.spark.read.format(self.file_format).schema(schema).option("basePath", self.path)
-        return reader.load(paths, lineSep="\n").select(schema.names)
+        return reader.load([f"{self.path}/{name}" for name in sorted(folders)], lineSep="\n").select(schema.names)
 
-    def _write(self, rows: DataFrame) -> str:
-        draft, typed = f"_drafts/{uuid4().hex}", self.typed(rows)
-        if self.dated_by is None:
-            typed.write.save(f"{self.path}/{draft}", self.file_format, timeZone="UTC")
-        else:
+    def _write(self, rows: DataFrame, load: str) -> None:
+        writer = rows.write
+        if self.dated_by:
             # Rebalancing gives each date a few well-sized files and splits a busy date over many tasks.
-            dated = typed.withColumn(DATE_COLUMN, utc_date(self.dated_by)).hint("rebalance", DATE_COLUMN)
-            dated.write.save(f"{self.path}/{draft}", self.file_format, partitionBy=DATE_COLUMN)
-        return draft
-
-    def _finish_swaps(self) -> None:
-        for name in self._folder.sizes("_pending/*"):
-            self._swap(*name.removeprefix("_pending/").split(".", 1))
-
-    def _swap(self, swap: str, load: str) -> bool:
-        """Set the old files aside and bring in the new load, or undo that if another job has taken any of them."""
-        folder = self._folder
-        aside = {name: f"_replaced/{swap}/{name}" for name in folder.read_text(f"_replaced/{swap}/_files").split("\n")}
-        has_all = all(folder.move(name, new_name) or folder.exists(new_name) for name, new_name in aside.items())
-        folder.move(f"_pending/{swap}.{load}", load if has_all else f"_refused/{swap}")
-        if folder.exists(f"_pending/{swap}.{load}"):
-            raise OSError(f"Cannot move {self.path}/_pending/{swap}.{load}")
-        if folder.exists(f"_refused/{swap}"):
-            for name, new_name in aside.items():
-                folder.move(new_name, name)
-            return False
-        self._clear_away(set(map(_load_of_file, aside)))
-        return True
-
-    def _clear_away(self, loads: Collection[str]) -> None:
-        """Take loads without data files out of the readers' way. Their names still show that they were applied."""
-        for load in loads:
-            if not self._folder.sizes(f"{load}/*/part-*" if self.dated_by else f"{load}/part-*"):
-                self._folder.move(load, f"_emptied/{load}")
-
+            dated = rows.withColumn(DATE_COLUMN, utc_date(self.dated_by)).hint("rebalance", DATE_COLUMN)
+            writer = dated.write.partitionBy(DATE_COLUMN)
+        writer.save(f"{self.path}/{load}", self.file_format, "append", timeZone="UTC", **_MARK_SUCCESS)
 
-def stored_file_name() -> Column:
-    """For a row read from a `FileTable`, which of its `files()` holds it."""
-    return F.concat(F.lit("load="), F.substring_index(F.input_file_name(), "/load=", -1))
 
-
-def date_of_file(name: str) -> str:
-    """The ISO date of one of a table's `files()`, or '' if the table is not dated."""
-    return name.partition(f"/{DATE_COLUMN}=")[2].partition("/")[0]
-
-
-def _load_of_file(name: str) -> str:
-    return name.partition("/")[0]
+def _date_of(folder: str) -> str:
+    return folder.partition(f"/{DATE_COLUMN}=")[2]
 
 
 @dataclass(frozen=True)
@@ -207,6 +224,7 @@ class JdbcTable:
     name: str
     schema: StructType
     options: Mapping[str, str]
+    merge: Merge
 
     def has_applied(self, batch: Batch | None) -> bool:
         """The database keeps no record of batches."""
@@ -214,4 +232,12 @@ class JdbcTable:
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Insert the rows, from all tasks at once."""
-        rows.select(self.schema.names).write.save(format="jdbc", mode="append", dbtable=self.name, **self.options)
+        self._insert(rows.select(self.schema.names), self.name)
+
+    def correct(self, corrections: DataFrame, batch: Batch | None = None) -> None:
+        """Insert totals as further rows, which a sum takes in. Corrections with marks go to `NAME_corrections`."""
+        marks = self.merge.marks.names
+        self._insert(corrections.select(self.schema.names + marks), f"{self.name}_corrections" if marks else self.name)
+
+    def _insert(self, rows: DataFrame, table: str) -> None:
+        rows.write.save(format="jdbc", mode="append", dbtable=table, **self.options)

@@ -12,8 +12,8 @@ from wiretone.operators import rollups
 from wiretone.operators.attribution import user_traffic
 from wiretone.operators.filters import ALLOWED_LAG_SECONDS, is_late, is_on_time
 from wiretone.schemas import CAPTURED_FIELDS, CONNECTION, DATE_COLUMN, LONG, PACKETS, TEXT, TIME, struct
+from wiretone.sources.corrections import aggregated
 from wiretone.sources.tables import Batch, FileTable
-from wiretone.sources.upserts import upsert
 from wiretone.streaming.runs import StreamRun
 
 _BOUNDS = struct(window_start=TIME, window_end=TIME)
@@ -51,7 +51,8 @@ def stream_distinct_packets(
 
 def corrected_windows(spark: SparkSession, path: str) -> FileTable:
     """The table that `stream_late_corrections` keeps."""
-    return FileTable(spark, path, struct(SUBSCRIBER_WINDOWS, late_packets=LONG), dated_by="window_start")
+    merge = aggregated([*_BOUNDS.names, *CONNECTION], packets=F.sum, bytes=F.sum, last_seen=F.max, late_packets=F.sum)
+    return FileTable(spark, path, struct(SUBSCRIBER_WINDOWS, late_packets=LONG), dated_by="window_start", merge=merge)
 
 
 def stream_late_corrections(
@@ -66,8 +67,7 @@ def stream_late_corrections(
     def correct(traffic: DataFrame, batch: Batch) -> None:
         late = F.count_if(is_late(allowed_lag)).alias("late_packets")
         windows = rollups.with_bounds(rollups.panes(traffic, CONNECTION, rollups.WINDOW_SECONDS, "event_time", late))
-        combine = [*rollups.merged_totals(), F.sum("late_packets").alias("late_packets")]
-        upsert(target, windows, [*_BOUNDS.names, *CONNECTION], combine, batch)
+        target.upsert(windows, batch)
 
     with run:
         run.each_batch("corrections", user_traffic(run.read_parquet(packet_folder, PACKETS), subscribers), correct)

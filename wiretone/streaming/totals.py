@@ -13,10 +13,10 @@ from wiretone.operators.rollups import packet_bytes
 from wiretone.plans.lookups import lookup
 from wiretone.plans.workspace import run_together
 from wiretone.schemas import LONG, PACKETS, TEXT, TIME, struct
+from wiretone.sources.corrections import aggregated, of_greatest
 from wiretone.sources.registry import read_registry
 from wiretone.sources.tables import Batch, FileTable, Sink
 from wiretone.sources.topics import Topic
-from wiretone.sources.upserts import upsert
 from wiretone.streaming.runs import StreamRun
 
 COUNTERS = struct(packet_count=LONG, total_bytes=LONG)
@@ -81,17 +81,17 @@ def _emit(rows: DataFrame, keys: Sequence[str], sum_up: Callable[..., DataFrame]
 
 def latest_totals(spark: SparkSession, path: str) -> FileTable:
     """The table that `stream_latest_totals` keeps."""
-    return FileTable(spark, path, LATEST_TOTALS)
+    of_last_packet = dict.fromkeys([*_PACKET_DETAILS.names, "arrival_time", "seq"], of_greatest("arrival_time", "seq"))
+    merge = aggregated(totals.SUBSCRIBER_KEYS, **dict.fromkeys(COUNTERS.names, F.sum), **of_last_packet)
+    return FileTable(spark, path, LATEST_TOTALS, merge=merge)
 
 
 def stream_latest_totals(run: StreamRun, packet_folder: str, subscribers: DataFrame, target: FileTable) -> None:
     """Keep one row per subscriber and protocol, with its totals and the details of its last packet to arrive."""
-    arrival = F.struct("arrival_time", "seq")
-    of_last_packet = [F.max_by(name, arrival).alias(name) for name in (*_PACKET_DETAILS.names, "arrival_time", "seq")]
 
     def update(traffic: DataFrame, batch: Batch) -> None:
-        changes = traffic.groupBy(*totals.SUBSCRIBER_KEYS).agg(*_count_packets(), *of_last_packet)
-        upsert(target, changes, totals.SUBSCRIBER_KEYS, [*_add_counters(), *of_last_packet], batch)
+        single_packets = target.typed(traffic.withColumns({"packet_count": F.lit(1), "total_bytes": packet_bytes()}))
+        target.upsert(target.merge.combine(single_packets), batch)
 
     stream = totals.countable(attribute_first_match(run.read_parquet(packet_folder, PACKETS), subscribers))
     with run:
