@@ -40,6 +40,7 @@ RESTATEMENTS = {
     traffic.capture_to_top_subscribers: traffic.TOP_CAPTURED_SUBSCRIBERS_SQL,
     anomalies.rolling_baseline: anomalies.ROLLING_BASELINE_SQL,
     anomalies.detect_anomalies: anomalies.PACKET_ANOMALIES_SQL,
+    anomalies.anomaly_causes_job: anomalies.ANOMALY_CAUSES_SQL,
     anomalies.traffic_spikes: anomalies.SPIKES_SQL,
     anomalies.new_connections: anomalies.NEW_CONNECTIONS_SQL,
     anomalies.traffic_drops: anomalies.DROPS_SQL,
@@ -72,6 +73,8 @@ RESTATEMENTS = {
     maintenance.compact_old_stats: maintenance.COMPACTED_STATS_SQL,
     maintenance.upsert_connection_inventory: maintenance.CONNECTION_INVENTORY_SQL,
     streams.traffic_monitor_job: streams.MONITOR_TABLES_SQL,
+    streams.monitor_takeover_job: streams.TAKEOVER_ANOMALIES_SQL,
+    streams.anomaly_revision_job: streams.REVISED_ALERTS_SQL,
     streams.mac_traffic_job: streams.MAC_MONITOR_TABLES_SQL,
     streams.running_totals_job: streams.RUNNING_FEEDS_SQL,
     streams.stream_latest_totals: streams.LATEST_TOTALS_SQL,

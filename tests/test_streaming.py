@@ -6,11 +6,11 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.builders import START, at, frame, message, messages, packet, packets, records, registry, stat, stats, values
 from tests.comparison import assert_same_rows, run_duckdb
+from tests.deliveries import FailsOnce, deliveries, rerun_on_failure, split
 from tests.restatements import REPLAYED, RESTATEMENTS
 from wiretone import schemas
 from wiretone.jobs.alerts import AlertFeed
@@ -33,39 +33,6 @@ from wiretone.streaming.replay import Replay
 from wiretone.streaming.runs import Mode, StreamRun
 
 
-def deliveries(tmp_path, *batches):
-    """Add each batch to the inbox and yield the run that should take it in."""
-    for rows in batches:
-        rows.coalesce(1).write.mode("append").parquet(str(tmp_path / "inbox"))
-        mode = Mode.FINISH if rows is batches[-1] else Mode.CATCH_UP
-        yield StreamRun(rows.sparkSession, tmp_path / "checkpoint", mode)
-
-
-def split(rows, column, *cuts):
-    return [rows.where(F.col(column).between(low, high - 1)) for low, high in zip((0, *cuts), (*cuts, 10**9))]
-
-
-class FailsOnce:
-    """A sink whose job dies right after its first write."""
-
-    def __init__(self, sink):
-        self.sink, self.has_applied, self.has_failed = sink, sink.has_applied, False
-
-    def append(self, rows, batch=None):
-        self.sink.append(rows, batch)
-        if not self.has_failed:
-            self.has_failed = True
-            raise OSError("power cut")
-
-
-def rerun_on_failure(run, job):
-    try:
-        job(run)
-    except StreamingQueryException as error:
-        assert "power cut" in str(error)
-        rerun_on_failure(StreamRun(run.spark, run.checkpoint, run.mode), job)
-
-
 def test_monitor_survives_restarts_and_a_crash_between_its_writes(spark, tmp_path, caplog):
     rows = [packet(0), packet(70), packet(130), packet(140, event_time=None), packet(190, frame_len=700)]
     rows += [packet(200, protocol="eth:ethertype:arp"), packet(-9_000, lag=9_210, frame_len=800)]
@@ -111,7 +78,7 @@ def test_a_following_monitor_starts_at_the_latest_message_without_a_registry(spa
             time.sleep(3)
             messages(spark, [message(packet(1)), message(packet(500))]).coalesce(1).write.mode("append").parquet(inbox)
             deadline = time.monotonic() + 120
-            while not (job.done() or tables.subscriber_stats.files() or time.monotonic() > deadline):
+            while not (job.done() or tables.subscriber_stats.dates() or time.monotonic() > deadline):
                 time.sleep(0.2)
         finally:
             run.stop()
@@ -141,7 +108,7 @@ def test_a_lagging_message_corrects_the_stored_windows(spark, tmp_path):
     for run in deliveries(tmp_path, *split(topic, "message_id", 3, 7)):
         monitor.monitor_traffic(run, source, devices, *targets, starting="earliest")
         assert run.counts["rows_too_late"] == 0
-    minutes = spark.read.parquet(tables.subscriber_stats.path)
+    minutes = tables.subscriber_stats.read()
     assert values(minutes, "record_timestamp", "bytes", "last_seen")[0] == (at(60), 400, at(56))
     assert minutes.count() == 4
     traffic = attribution.user_traffic(parse_packets(topic), registry(spark))
@@ -246,6 +213,7 @@ def test_copies_are_recognised_across_restarts(spark, tmp_path):
 def test_late_packets_correct_stored_windows(spark, tmp_path):
     rows, table = packets(spark, LAGGING), packet_jobs.corrected_windows(spark, tmp_path / "windows")
     for run in deliveries(tmp_path, *split(rows, "seq", 2, 6)):
+        table.consolidate(min_loads=2)
         packet_jobs.stream_late_corrections(run, tmp_path / "inbox", registry(spark), table)
     expected = rollups.subscriber_windows(attribution.user_traffic(rows, registry(spark)))
     assert_same_rows(table.read().drop("late_packets", "record_date"), expected)
@@ -256,6 +224,7 @@ def test_latest_totals_describe_the_last_packet_to_arrive(spark, tmp_path):
     rows = packets(spark, [packet(50), packet(50, event_time=None, dest_hostname=None, frame_len=None), packet(10)])
     table = totals.latest_totals(spark, tmp_path / "totals")
     for run in deliveries(tmp_path, *split(rows, "seq", 1, 2)):
+        table.consolidate(min_loads=2)
         totals.stream_latest_totals(run, tmp_path / "inbox", registry(spark), table)
     assert values(table.read(), "packet_count", "total_bytes", "last_seen", "dest_hostname") == [(3, 200, None, None)]
 

@@ -1,11 +1,15 @@
 """The monitoring feed: one line of UTF-8 text per anomaly."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wiretone.operators.anomalies import alert_lines
+from wiretone.operators.anomalies import alert_line, alert_lines
 from wiretone.schemas import TEXT, struct
+from wiretone.sources.corrections import WEIGHT
 from wiretone.sources.tables import Batch, FileTable
 
+WITHDRAWN = "WITHDRAWN "
+
 
 class AlertFeed:
     """A sink that takes stored anomalies and writes their alert lines to text files."""
@@ -20,3 +24,9 @@ class AlertFeed:
     def append(self, anomalies: DataFrame, batch: Batch | None = None) -> None:
         """Add a line for each anomaly. A batch that was applied before is skipped."""
         self.lines.append(alert_lines(anomalies), batch)
+
+    def correct(self, corrections: DataFrame, batch: Batch | None = None) -> None:
+        """Add a line for each anomaly that a revision raises, and repeat after `WITHDRAWN` each that it takes back."""
+        line = F.concat(F.when(F.col(WEIGHT) < 0, WITHDRAWN).otherwise(""), alert_line())
+        revisions = batch and Batch(f"{batch.writer}-revised", batch.number)
+        self.lines.append(corrections.select(line.alias("alert_line")), revisions)

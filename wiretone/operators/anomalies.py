@@ -104,10 +104,12 @@ class HighTraffic:
 STANDARD_RULES = (Spike(), NewConnection(), Drop())
 
 
-def apply_rules(baselines: DataFrame, time: str, rules: Sequence[Rule], min_history: int = MIN_HISTORY) -> DataFrame:
-    """One row per sample of `rolling_baseline` and rule that holds. The rules are independent of each other."""
+def apply_rules(
+    baselines: DataFrame, time: str, rules: Sequence[Rule], min_history: int = MIN_HISTORY, kept: Sequence[str] = ()
+) -> DataFrame:
+    """One row per sample of `rolling_baseline` and rule that holds, with its `kept` columns. Rules are independent."""
     judged = baselines.where(F.col("sample_count") >= min_history)
-    findings = judged.select(time, *CONNECTION, F.inline(F.array(*(rule.finding() for rule in rules))))
+    findings = judged.select(time, *CONNECTION, F.inline(F.array(*(rule.finding() for rule in rules))), *kept)
     return findings.where(F.col("anomaly_type").isNotNull())
 
 
@@ -123,11 +125,15 @@ def as_stored_anomalies(anomalies: DataFrame, time: str) -> DataFrame:
     return anomalies.withColumns({"record_timestamp": F.col(time), "detection_time": F.col(time)})
 
 
+def alert_line() -> Column:
+    """The monitoring text of a stored anomaly."""
+    details = "description", "anomaly_score", "current_value", "baseline_value", F.unix_millis("detection_time")
+    return F.format_string(ALERT_TEXT, "severity", "anomaly_type", *CONNECTION, *details)
+
+
 def alert_lines(anomalies: DataFrame) -> DataFrame:
     """One `alert_line` of monitoring text per stored anomaly."""
-    details = "description", "anomaly_score", "current_value", "baseline_value", F.unix_millis("detection_time")
-    line = F.format_string(ALERT_TEXT, "severity", "anomaly_type", *CONNECTION, *details)
-    return anomalies.select(line.alias("alert_line"))
+    return anomalies.select(alert_line().alias("alert_line"))
 
 
 def spike_threshold_sweep(

@@ -4,12 +4,17 @@ A sample is one connection's `bytes` at one time. Silent minutes are not filled
 history is simply the previous few samples, however old and whether or not they were anomalous.
 """
 
+from collections.abc import Callable
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wiretone.functions.text import or_default
-from wiretone.operators.grains import minute_rows
+from wiretone.functions.times import as_utc
+from wiretone.operators.grains import minute_rows, with_grain
 from wiretone.plans.ordered import over_previous_rows
+from wiretone.plans.ranking import top_per_key
 from wiretone.schemas import CONNECTION
 
 HISTORY_SIZE = 10
@@ -24,6 +29,24 @@ def stored_samples(stats: DataFrame) -> DataFrame:
     return minute_rows(stats).groupBy("record_timestamp", *CONNECTION).agg(F.max("bytes").alias("bytes"))
 
 
+def last_samples(stats: DataFrame, cut: datetime) -> DataFrame:
+    """The stored samples that make up each connection's history at `cut`, however old they are.
+
+    An hour that compaction has folded stands in for its minutes, with their mean size, so that a connection which has
+    been quiet since is still known.
+    """
+    earlier = with_grain(stats.where(F.col("record_timestamp") <= as_utc(cut)))
+    count = F.least("source_rows", F.lit(HISTORY_SIZE))
+    unfolded = earlier.where("grain = 'hour'").withColumn("nth", F.explode(F.sequence(-count, F.lit(-1))))
+    stand_ins = unfolded.select(
+        F.timestamp_micros(F.unix_micros("record_timestamp") + F.col("nth")).alias("record_timestamp"),
+        *CONNECTION,
+        F.expr("bytes div source_rows").alias("bytes"),
+    )
+    samples = stored_samples(earlier).unionByName(stand_ins)
+    return top_per_key(samples, CONNECTION, [F.desc("record_timestamp")], HISTORY_SIZE).drop("rank")
+
+
 def history_length(in_order: WindowSpec, size: int) -> Column:
     """How many samples a history of at most `size` holds."""
     return F.least(F.row_number().over(in_order) - 1, F.lit(size))
@@ -42,8 +65,16 @@ def history_mean(column: str, in_order: WindowSpec, size: int) -> Column:
     return (sum_through(-1) - sum_through(-1 - size)) / F.greatest(history_length(in_order, size), F.lit(1))
 
 
-def rolling_baseline(samples: DataFrame, time: str, history_size: int = HISTORY_SIZE) -> DataFrame:
-    """Add `sample_count`, `avg_bytes`, `stddev_bytes` and, given `packets`, `avg_packets` of each sample's history."""
+def rolling_baseline(
+    samples: DataFrame,
+    time: str,
+    history_size: int = HISTORY_SIZE,
+    more: Callable[[WindowSpec], dict[str, Column]] | None = None,
+) -> DataFrame:
+    """Add `sample_count`, `avg_bytes`, `stddev_bytes` and, given `packets`, `avg_packets` of each sample's history.
+
+    `more` gives further columns over the window of the connection's samples, and may look as far back as the history.
+    """
 
     def measures(in_order: WindowSpec) -> dict[str, Column]:
         baseline = {
@@ -53,7 +84,7 @@ def rolling_baseline(samples: DataFrame, time: str, history_size: int = HISTORY_
         }
         if "packets" in samples.columns:
             baseline["avg_packets"] = history_mean("packets", in_order, history_size)
-        return baseline
+        return baseline | (more(in_order) if more else {})
 
     return over_previous_rows(samples, CONNECTION, time, history_size, measures)
 

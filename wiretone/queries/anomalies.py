@@ -3,9 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wiretone.jobs.alerts import AlertFeed
-from wiretone.operators import anomalies, baselines
+from wiretone.operators import anomalies, baselines, causes
 from wiretone.plans.workspace import scratch_folder
-from wiretone.queries.traffic import SUBSCRIBER_WINDOWS_SQL, subscriber_windows
+from wiretone.queries.traffic import (
+    SUBSCRIBER_WINDOWS_SQL,
+    packets_and_subscribers,
+    subscriber_windows,
+    user_traffic_sql,
+    windows_sql,
+)
 from wiretone.schemas import CONNECTION
 from wiretone.sources.datasets import load_table
 
@@ -46,12 +52,17 @@ def detect_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def anomalies_sql(samples: str, time: str = "record_timestamp") -> str:
-    """SQL for the three standard rules. Going through text and decimals makes the descriptions round half up."""
+    """SQL for the three standard rules over samples."""
+    return findings_sql(baseline_sql(samples, time), time)
+
+
+def findings_sql(measured: str, time: str) -> str:
+    """SQL for the rules over baselines. Going through text and decimals makes the descriptions round half up."""
     return f"""
         WITH judged AS (
             SELECT *, bytes / nullif(avg_bytes, 0) AS ratio,
                    round(avg_bytes::VARCHAR::DECIMAL(38, 18))::VARCHAR AS mean_text
-            FROM ({baseline_sql(samples, time)}) WHERE sample_count >= 3)
+            FROM ({measured}) WHERE sample_count >= 3)
         SELECT {time}, subscriber, second_party, 'TRAFFIC_SPIKE' AS anomaly_type,
                CASE WHEN ratio >= 5 THEN 'CRITICAL' WHEN ratio >= 4 THEN 'HIGH' ELSE 'MEDIUM' END AS severity,
                ratio AS anomaly_score, bytes AS current_value, avg_bytes AS baseline_value,
@@ -73,6 +84,37 @@ PACKET_ANOMALIES_SQL = anomalies_sql(SUBSCRIBER_WINDOWS_SQL, "window_end")
 STORED_ANOMALIES_SQL = anomalies_sql(STORED_SAMPLES_SQL)
 
 
+def anomaly_causes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain every spike and drop in the archived packets by the devices, directions and protocols that changed."""
+    return causes.anomaly_causes(*packets_and_subscribers(spark, data_dir))
+
+
+_CAUSE_SQL = "subscriber, second_party, subscriber_machine, traffic_type, protocol"
+_NAMED_TRAFFIC_SQL = f"""
+    SELECT * REPLACE (coalesce(subscriber_machine, 'unknown') AS subscriber_machine, coalesce(protocol, '') AS protocol)
+    FROM ({user_traffic_sql()})
+"""
+ANOMALY_CAUSES_SQL = f"""
+    WITH shares AS MATERIALIZED (
+        SELECT *, dense_rank() OVER (PARTITION BY subscriber, second_party ORDER BY window_end) AS nth
+        FROM ({windows_sql(_NAMED_TRAFFIC_SQL, _CAUSE_SQL)})),
+    found AS (
+        SELECT DISTINCT window_end, subscriber, second_party, anomaly_type, nth AS own, least(nth - 1, 10) AS samples
+        FROM ({PACKET_ANOMALIES_SQL}) JOIN shares USING (window_end, subscriber, second_party)
+        WHERE anomaly_type <> 'NEW_CONNECTION'),
+    split AS (
+        SELECT found.window_end, anomaly_type, {_CAUSE_SQL}, samples,
+               sum(if(nth = own, bytes, 0))::BIGINT AS current_bytes, sum(if(nth < own, bytes, 0)) AS history_bytes
+        FROM found JOIN shares USING (subscriber, second_party) WHERE nth BETWEEN own - 10 AND own GROUP BY ALL)
+    SELECT window_end, subscriber, second_party, anomaly_type, subscriber_machine, traffic_type, protocol,
+           (row_number() OVER strongest)::INT AS rank, current_bytes, history_bytes::DOUBLE / samples AS baseline_bytes
+    FROM split
+    WINDOW strongest AS (
+        PARTITION BY window_end, subscriber, second_party
+        ORDER BY (current_bytes * samples - history_bytes) * if(anomaly_type = 'TRAFFIC_DROP', 1, -1), {_CAUSE_SQL})
+"""
+
+
 def _rescan(spark: SparkSession, data_dir: str, rule: anomalies.Rule) -> DataFrame:
     samples = baselines.stored_samples(load_table(spark, data_dir, "subscriber_stats"))
     return anomalies.detect_anomalies(samples, "record_timestamp", [rule])

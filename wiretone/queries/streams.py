@@ -1,12 +1,21 @@
 """The streaming jobs, run over a replay of an archived table. Several `runs` stop and resume on the way."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wiretone.jobs.alerts import AlertFeed
-from wiretone.queries.anomalies import anomalies_sql, high_traffic_sql
+from wiretone.queries.anomalies import (
+    PACKET_ANOMALIES_SQL,
+    STORED_SAMPLES_SQL,
+    anomalies_sql,
+    findings_sql,
+    high_traffic_sql,
+)
 from wiretone.queries.ingest import PARSED_PACKETS_SQL
+from wiretone.queries.settings import TAKEOVER_CUT
 from wiretone.queries.traffic import (
     RUNNING_SUBSCRIBER_TOTALS_SQL,
     first_match_sql,
@@ -15,12 +24,12 @@ from wiretone.queries.traffic import (
     valid_packets_sql,
     windows_sql,
 )
-from wiretone.schemas import CONNECTION, PACKET_FIELDS
+from wiretone.schemas import CONNECTION, DATE_COLUMN, PACKET_FIELDS
 from wiretone.sources.datasets import TrafficTables, load_table, stored_table, traffic_tables
 from wiretone.sources.registry import write_registry
 from wiretone.sources.tables import FileTable
 from wiretone.sources.topics import MessageFolder
-from wiretone.streaming import anomalies, monitor, packets, totals
+from wiretone.streaming import anomalies, monitor, packets, revisions, totals
 from wiretone.streaming.replay import Replay
 
 
@@ -67,6 +76,67 @@ MONITOR_TABLES_SQL = f"""
 """
 
 
+def monitor_takeover_job(spark: SparkSession, data_dir: str, runs: int = 1, cut: datetime = TAKEOVER_CUT) -> DataFrame:
+    """Start a new monitor at the cut with the stored statistics as its baselines, and return its anomalies."""
+    replay, topic = _replay_topic(spark, data_dir, runs)
+    registry = write_registry(load_table(spark, data_dir, "subscribers"), f"{replay.folder}/registry")
+    tables, alerts = traffic_tables(spark, replay.folder), AlertFeed(spark, f"{replay.folder}/alerts")
+    takeover = anomalies.Takeover(load_table(spark, data_dir, "subscriber_stats"), cut)
+    for run in replay:
+        monitor.monitor_traffic(run, topic, registry, f"{replay.folder}/archive", tables, alerts, starting=takeover)
+    return tables.traffic_anomalies.read().drop("detection_time", DATE_COLUMN)
+
+
+_TAKEN_OVER_SQL = user_traffic_sql(f"FROM ({PARSED_PACKETS_SQL}) WHERE arrival_time >= '{TAKEOVER_CUT}'")
+TAKEOVER_ANOMALIES_SQL = f"""
+    WITH samples AS MATERIALIZED (
+        FROM ({STORED_SAMPLES_SQL}) WHERE record_timestamp <= '{TAKEOVER_CUT}'
+        UNION ALL BY NAME
+        FROM ({_recorded_sql(_TAKEN_OVER_SQL, "subscriber, second_party")}))
+    FROM ({anomalies_sql("FROM samples")}) WHERE record_timestamp > '{TAKEOVER_CUT}'
+"""
+
+
+def anomaly_revision_job(spark: SparkSession, data_dir: str, runs: int = 1) -> DataFrame:
+    """Alert as each minute ends, revise the alerts as late packets arrive, and say what became of each."""
+    replay, subscribers = _replay_packets(spark, data_dir, runs), load_table(spark, data_dir, "subscribers")
+    log = revisions.AlertLog(spark, f"{replay.folder}/alerts")
+    for run in replay:
+        revisions.stream_anomaly_revisions(run, replay.source, subscribers, log)
+    return log.verdicts()
+
+
+REVISED_ALERTS_SQL = f"""
+    WITH arrivals AS MATERIALIZED (
+        SELECT time_bucket(INTERVAL 1 MINUTE, event_time) + INTERVAL 1 MINUTE AS window_end, subscriber, second_party,
+               time_bucket(INTERVAL 1 MINUTE, arrival_time) AS arrived, sum(coalesce(frame_len, 0)) AS bytes
+        FROM ({user_traffic_sql()}) WHERE event_time IS NOT NULL GROUP BY ALL),
+    known_then AS (
+        SELECT own.window_end, subscriber, second_party, sum(other.bytes) AS size,
+               row_number() OVER (PARTITION BY own.window_end, subscriber, second_party ORDER BY other.window_end DESC)
+                   AS nth
+        FROM (SELECT DISTINCT window_end, subscriber, second_party FROM arrivals WHERE arrived < window_end) own
+        JOIN arrivals other USING (subscriber, second_party)
+        WHERE other.window_end <= own.window_end AND other.arrived < own.window_end
+        GROUP BY own.window_end, subscriber, second_party, other.window_end QUALIFY nth <= 11),
+    baselines_then AS (
+        SELECT window_end, subscriber, second_party, (sum(size) FILTER (nth = 1))::BIGINT AS bytes,
+               count(*) - 1 AS sample_count, (sum(size) FILTER (nth > 1))::DOUBLE / (count(*) - 1) AS avg_bytes
+        FROM known_then GROUP BY ALL),
+    verdicts AS (
+        SELECT *, false AS is_final FROM ({findings_sql("FROM baselines_then", "window_end")})
+        UNION ALL
+        SELECT *, true FROM ({PACKET_ANOMALIES_SQL}))
+    SELECT window_end, subscriber, second_party, anomaly_type,
+           CASE WHEN NOT is_final THEN 'withdrawn' WHEN count(*) OVER alert = 1 THEN 'raised_late'
+                WHEN count(DISTINCT (current_value, baseline_value)) OVER alert = 1 THEN 'confirmed'
+                ELSE 'corrected' END AS status,
+           severity, anomaly_score, current_value, baseline_value, description
+    FROM verdicts WINDOW alert AS (PARTITION BY window_end, subscriber, second_party, anomaly_type)
+    QUALIFY is_final = max(is_final) OVER alert
+"""
+
+
 def mac_traffic_job(spark: SparkSession, data_dir: str, runs: int = 1) -> DataFrame:
     """Stream the topic into per-minute hardware-address statistics and z-score anomalies, and stack the three."""
     replay, topic = _replay_topic(spark, data_dir, runs)

@@ -1,19 +1,20 @@
 """Alerts from a stream of subscriber statistics, which arrive as Parquet files in the order of `record_timestamp`."""
 
 from collections.abc import Sequence
-from functools import partial
+from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wiretone.functions.times import add_seconds
+from wiretone.functions.times import add_seconds, as_utc
 from wiretone.operators.anomalies import STANDARD_RULES, Rule, apply_rules, as_stored_anomalies
-from wiretone.operators.baselines import MIN_HISTORY, baseline_from_history, stored_samples
+from wiretone.operators.baselines import MIN_HISTORY, baseline_from_history, last_samples, stored_samples
 from wiretone.operators.grains import minute_rows
-from wiretone.plans.workspace import run_together
 from wiretone.schemas import CONNECTION, LONG, STORED_STATS, TEXT, TIME, struct
-from wiretone.sources.tables import Batch, Sink
-from wiretone.streaming.histories import with_history
+from wiretone.sources.corrections import WEIGHT
+from wiretone.sources.tables import Sink
+from wiretone.streaming.histories import with_history, with_running_total
 from wiretone.streaming.runs import StreamRun
 
 SILENCE_ALERTS = struct(subscriber=TEXT, second_party=TEXT, silent_since=TIME, alert_time=TIME, samples_seen=LONG)
@@ -21,19 +22,65 @@ SILENCE_ALERTS = struct(subscriber=TEXT, second_party=TEXT, silent_since=TIME, a
 SILENCE_SECONDS = 600
 
 
-def raise_anomalies(samples: DataFrame, batch: Batch, rules: Sequence[Rule], sinks: Sequence[Sink]) -> None:
-    """Judge a batch of samples against the `history` that each brings along, and send the anomalies to all `sinks`."""
-    found = apply_rules(baseline_from_history(samples), "record_timestamp", rules)
-    stored = as_stored_anomalies(found, "record_timestamp")
-    run_together(samples.sparkSession, *(partial(sink.append, stored, batch) for sink in sinks))
+@dataclass(frozen=True)
+class Takeover:
+    """Where a job with an empty checkpoint goes on from a predecessor, after an upgrade or a lost checkpoint.
 
+    The stored subscriber `stats` up to and including the `cut` become the baselines and raise nothing, so connections
+    that were known are not announced as new. Later stored rows are ignored. Give the same takeover on every restart:
+    the samples are taken in only once, but the cut goes on deciding which input counts.
+    """
+
+    stats: DataFrame
+    cut: datetime
+
+
+@dataclass(frozen=True)
+class Detector:
+    """What a stream's samples are judged by, what it starts from, and after how many idle seconds it forgets."""
+
+    rules: Sequence[Rule] = STANDARD_RULES
+    takeover: Takeover | None = None
+    ttl_seconds: int | None = None
+
+    def cut(self, run: StreamRun) -> datetime | None:
+        """The cut of the takeover, which has to be the one that the checkpoint began with."""
+        cut = self.takeover and as_utc(self.takeover.cut)
+        if (first := run.decided_once("takeover-cut", cut)) != str(cut):
+            raise ValueError(f"{run.checkpoint} began with a takeover at {first}, not at {cut}")
+        return cut
 
-def stream_anomalies(run: StreamRun, stats_folder: str, target: Sink, rules: Sequence[Rule] = STANDARD_RULES) -> None:
-    """Raise each anomaly once. A sample is judged when a later row shows that no larger repeat of it can follow."""
-    samples = stored_samples(run.watermarked(_read_minutes(run, stats_folder), "record_timestamp", delay_seconds=1))
-    samples = with_history(run, samples, "record_timestamp", F.col("bytes"))
+    def readings(self, run: StreamRun, minutes: DataFrame, known_at: str | None = None) -> DataFrame:
+        """`with_history` for a stream of `bytes` by `record_timestamp`."""
+        earlier = self.takeover and last_samples(self.takeover.stats, self.takeover.cut)
+        return with_history(run, minutes, "record_timestamp", F.col("bytes"), known_at, earlier, self.ttl_seconds)
+
+    def judge(self, readings: DataFrame, *kept: str) -> DataFrame:
+        """The anomalies of the readings, as their table keeps them, with the reading's `weight` and `kept` columns."""
+        samples = readings.withColumns({"record_timestamp": F.col("sample_time"), "bytes": F.col("sample_value")})
+        found = apply_rules(baseline_from_history(samples), "record_timestamp", self.rules, kept=[WEIGHT, *kept])
+        return as_stored_anomalies(found, "record_timestamp")
+
+
+def stream_anomalies(
+    run: StreamRun,
+    stats_folder: str,
+    target: Sink,
+    rules: Sequence[Rule] = STANDARD_RULES,
+    takeover: Takeover | None = None,
+    ttl_seconds: int | None = None,
+) -> None:
+    """Raise each anomaly once. A sample is judged when a later row shows that no larger repeat of it can follow.
+
+    With a `takeover`, only rows after its cut are judged. With `ttl_seconds`, a connection that is idle for longer
+    loses its baseline and its state.
+    """
+    detector, minutes = Detector(rules, takeover, ttl_seconds), _read_minutes(run, stats_folder)
+    if cut := detector.cut(run):
+        minutes = minutes.where(F.col("record_timestamp") > cut)
+    samples = stored_samples(run.watermarked(minutes, "record_timestamp", delay_seconds=1))
     with run:
-        run.each_staged_batch("anomalies", samples, partial(raise_anomalies, rules=rules, sinks=[target]))
+        run.append_to("anomalies", detector.judge(detector.readings(run, samples)), target)
 
 
 def stream_silent_connections(
@@ -50,7 +97,7 @@ def stream_silent_connections(
     samples = moments.withWatermark("stretched", "1 millisecond").dropDuplicates()
     sessions = samples.groupBy(F.session_window("stretched", f"{1_000 * silence_seconds} seconds"), *CONNECTION)
     ended = sessions.agg(F.max("record_timestamp").alias("silent_since"), F.count("*").alias("samples"))
-    counted = with_history(run, ended.drop("session_window"), "silent_since", F.col("samples"))
+    counted = with_running_total(run, ended.drop("session_window"), "silent_since", F.col("samples"))
     alerts = counted.withColumnRenamed("running_total", "samples_seen").where(F.col("samples_seen") >= MIN_HISTORY)
     with run:
         run.append_to("silence", alerts.withColumn("alert_time", add_seconds("silent_since", silence_seconds)), target)

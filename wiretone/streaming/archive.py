@@ -7,6 +7,7 @@ Windows on that column therefore never meet a row that comes too late, however a
 
 import time
 from collections.abc import Callable
+from datetime import datetime
 from typing import Literal, get_args
 from uuid import uuid4
 
@@ -15,13 +16,15 @@ from pyspark.sql import functions as F
 
 from wiretone.functions.times import MICROS
 from wiretone.operators.messages import DECODED_MESSAGES, WELL_FORMED, decode_messages, well_formed
-from wiretone.schemas import TEXT, TIME, struct
+from wiretone.schemas import PACKETS, TEXT, TIME, struct
 from wiretone.sources.files import Folder
 from wiretone.sources.tables import Batch
 from wiretone.sources.topics import Topic
 from wiretone.streaming.runs import END_OF_TIME, Mode, StreamRun
 
 Position = Literal["earliest", "latest"]
+# Adds a subscriber and a second party to a batch, and may leave out the columns that its job has no use for.
+Attribution = Callable[[DataFrame], DataFrame]
 
 TICK = "tick"
 ARCHIVED_MESSAGES = struct(DECODED_MESSAGES, subscriber=TEXT, second_party=TEXT, counted_at=TIME)
@@ -34,22 +37,39 @@ def read_archive(spark: SparkSession, archive: str) -> DataFrame:
 
 
 def archive_topic(
-    run: StreamRun,
-    topic: Topic,
-    archive: str,
-    starting: Position,
-    skew_seconds: int,
-    attribute: Callable[[DataFrame], DataFrame],
+    run: StreamRun, topic: Topic, archive: str, starting: Position | datetime, skew_seconds: int, attribute: Attribution
 ) -> tuple[DataFrame, DataFrame]:
-    """Start filling the archive, and return its streams of packets and of ticks.
+    """Start filling the archive from a position or a time of arrival, and return its streams of packets and of ticks.
 
-    `attribute` adds a subscriber and a second party to every message. Malformed messages are counted in the log and
-    stay in the archive, each with its payload and the reason. The clock trails by `skew_seconds`; once a live topic
-    has been read to its end it follows the wall clock, so that windows also close while the network is silent. When
-    the input is finished, a last tick sets it to the end of time.
+    Malformed messages are counted in the log and stay in the archive, each with its payload and the reason. The clock
+    trails by `skew_seconds`; once a live topic has been read to its end it follows the wall clock, so that windows also
+    close while the network is silent. When the input is finished, a last tick sets it to the end of time.
     """
-    if starting not in get_args(Position):
+    if starting not in get_args(Position) and not isinstance(starting, datetime):
         raise ValueError(f"A job starts at the earliest or the latest message, not at {starting!r}")
+    messages = topic.read(run.spark, run.first_started() if starting == "latest" else None, run.batch_bytes)
+    if isinstance(starting, datetime):
+        messages = messages.where(F.col("arrival_time") >= starting)
+    counts = F.count("*").alias("messages"), F.count_if(F.col("status") != WELL_FORMED).alias("malformed_messages")
+    decoded = decode_messages(messages).observe("decoded", *counts)
+    if topic.is_live():
+        # A row in every trigger makes Spark run a batch even when the topic has nothing new.
+        pulse = run.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+        decoded = decoded.unionByName(pulse.select(F.lit(TICK).alias("status")), allowMissingColumns=True)
+    return _archive(run, decoded, archive, attribute, skew_seconds, topic.is_live())
+
+
+def archive_packets(
+    run: StreamRun, packet_folder: str, archive: str, attribute: Attribution
+) -> tuple[DataFrame, DataFrame]:
+    """Like `archive_topic`, for Parquet files of packets that need no decoding."""
+    packets = run.read_parquet(packet_folder, PACKETS).withColumn("status", F.lit(WELL_FORMED))
+    return _archive(run, packets, archive, attribute, skew_seconds=0, is_live=False)
+
+
+def _archive(
+    run: StreamRun, decoded: DataFrame, archive: str, attribute: Attribution, skew_seconds: int, is_live: bool
+) -> tuple[DataFrame, DataFrame]:
     # A job that starts afresh on an old archive reads back only its own batches.
     folder, writer = Folder(run.spark, archive), run.decided_once("archive-writer", uuid4().hex)
     own_loads = Batch(writer, 0).folder.removesuffix("0")
@@ -70,20 +90,14 @@ def archive_topic(
             raise ValueError(f"The input of {run.checkpoint} was finished, so no further message can be counted")
         draft, arrivals, began = f"_drafts/{uuid4().hex}", Observation(), time.time_ns() // 1_000
         clock = int(folder.read_text(f"{previous_load}/_clock")) if batch.number else 0
+        last_arrival = F.max(F.unix_micros("arrival_time")).alias("last")
         rows = attribute(messages.where(F.col("status") != TICK))
         rows = rows.withColumn("counted_at", F.greatest("arrival_time", F.timestamp_micros(F.lit(clock))))
-        last_arrival = F.max(F.unix_micros("arrival_time")).alias("last")
-        rows.select(ARCHIVED_MESSAGES.names).observe(arrivals, last_arrival).write.parquet(f"{folder.path}/{draft}")
-        present = arrivals.get["last"] or (began if topic.is_live() else 0)
+        rows = rows.select([name for name in ARCHIVED_MESSAGES.names if name in rows.columns])
+        rows.observe(arrivals, last_arrival).write.parquet(f"{folder.path}/{draft}")
+        present = arrivals.get["last"] or (began if is_live else 0)
         seal(draft, load, max(clock, present - skew_seconds * MICROS))
 
-    since = run.first_started() if starting == "latest" else None
-    counts = F.count("*").alias("messages"), F.count_if(F.col("status") != WELL_FORMED).alias("malformed_messages")
-    decoded = decode_messages(topic.read(run.spark, since, run.batch_bytes)).observe("decoded", *counts)
-    if topic.is_live():
-        # A row in every trigger makes Spark run a batch even when the topic has nothing new.
-        pulse = run.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
-        decoded = decoded.unionByName(pulse.select(F.lit(TICK).alias("status")), allowMissingColumns=True)
     run.each_batch("decode", decoded, store)
     run.finish_stage()
     if run.mode is Mode.FINISH and not run.is_stopped and not folder.exists(f"{own_loads}end"):

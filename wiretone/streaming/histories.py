@@ -1,59 +1,153 @@
-"""Remembering each connection's earlier samples in Spark's state store."""
+"""Remembering each connection's samples in Spark's state store, so that any of them can be corrected later.
 
+Connections are grouped in hash buckets, with state entries of their own, so Python is called once per bucket. A batch
+reads and writes only the entries of its own connections, however many others have been seen.
+"""
+
+import math
+from collections import defaultdict
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
-from wiretone.operators.baselines import HISTORY_SIZE
-from wiretone.schemas import CONNECTION, LONG, TEXT, TIME, struct
+from wiretone.functions.times import MICROS
+from wiretone.schemas import CONNECTION, INT, LONG, TIME, struct
+from wiretone.streaming import timelines
 from wiretone.streaming.runs import StreamRun
+from wiretone.streaming.timelines import Reading, Timeline
+
+READINGS = struct(sample_time=TIME, sample_value=LONG, history=T.ArrayType(LONG), weight=INT, is_first=T.BooleanType())
+_NO_TIME = -(2**63)
 
-_MEMORY = struct(history=T.ArrayType(LONG), running_total=LONG)
 
+def with_history(
+    run: StreamRun,
+    rows: DataFrame,
+    time: str,
+    value: Column,
+    known_at: str | None = None,
+    earlier: DataFrame | None = None,
+    ttl_seconds: int | None = None,
+) -> DataFrame:
+    """Add each row's bigint `value` to its connection's sample at `time`, and repeat the row for each of its readings.
 
-def with_history(run: StreamRun, rows: DataFrame, time: str, value: Column) -> DataFrame:
-    """Add to a stream, which comes in the order of `time`, two summaries of the bigint `value` per connection.
+    A reading is a `sample_time` and `sample_value` with the `history` of the last few values before it. A sample that
+    follows all others has just one, which `is_first`. Any other row changes a sample and the histories of its
+    successors, so each of those is read twice: as it stood, with a `weight` of -1, and as it stands, with 1.
 
-    `history` holds the last few values before the row's own, and `running_total` sums all of them including it. A row
-    with a null value passes through without being remembered.
+    Rows come in the order of `known_at`, by default their time, which it never precedes. A new checkpoint starts from
+    the `earlier` samples, which have the same columns for time and value.
 
-    Connections are grouped in hash buckets, with a state entry each, so Python is called once per bucket. A batch reads
-    and writes only the entries of its own connections, however many others have been seen.
+    By default nothing is forgotten, which takes 16 bytes a sample. With `ttl_seconds`, a connection that is idle for
+    longer starts afresh, and a row that is later than that is read alone, with no history, and not remembered. The
+    clock for this is `known_at`, so that a replay gives the same readings as a live run.
     """
-    # Times cross into Python as numbers, which no time zone can shift.
-    times = [column.name for column in rows.schema if column.dataType == TIME]
-    numeric = rows.withColumns({name: F.unix_micros(name) for name in times})
-    packed = numeric.select(
-        F.pmod(F.xxhash64(*CONNECTION), F.lit(run.state_buckets())).alias("bucket"),
-        F.when(value.isNull(), "").otherwise(F.to_json(F.array(*CONNECTION))).alias("connection"),
-        F.col(time).alias("time"),
-        F.coalesce(value, F.lit(0)).alias("value"),
-        F.to_json(F.struct("*")).alias("row"),
-    )
-    schema = struct(_MEMORY, row=TEXT)
-    extended = packed.groupBy("bucket").transformWithStateInPandas(_Histories(), schema, "append", "none")
-    unpacked = extended.withColumn("row", F.from_json("row", numeric.schema)).select("row.*", *_MEMORY.names)
-    return unpacked.withColumns({name: F.timestamp_micros(name) for name in times})
+    sample = {"own_time": F.col(time), "own_value": value}
+    seeds = earlier and earlier.withColumns(sample).select(*CONNECTION, *sample)
+    marked = rows.withColumns({**sample, "own_known_at": F.col(known_at or time)})
+    processor = _Histories(math.inf if ttl_seconds is None else ttl_seconds * MICROS)
+    return _by_connection(run, marked, processor, READINGS, seeds).drop(*sample, "own_known_at")
+
+
+def with_running_total(run: StreamRun, rows: DataFrame, time: str, value: Column) -> DataFrame:
+    """Add to a stream in the order of `time` the `running_total` of its connection's bigint `value`."""
+    sample = {"own_time": F.col(time), "own_value": value}
+    return _by_connection(run, rows.withColumns(sample), _Totals(), struct(running_total=LONG)).drop(*sample)
+
+
+def _by_connection(
+    run: StreamRun, rows: DataFrame, processor: StatefulProcessor, added: T.StructType, seeds: DataFrame | None = None
+) -> DataFrame:
+    """Times cross into Python as numbers, which no time zone can shift and no null can turn into doubles."""
+    bucket = F.pmod(F.xxhash64(*CONNECTION), F.lit(run.state_buckets()))
+
+    def bucketed(table: DataFrame) -> GroupedData:
+        numbers = {name: F.coalesce(F.unix_micros(name), F.lit(_NO_TIME)) for name in _times_in(table.schema)}
+        return table.withColumns({**numbers, "state_bucket": bucket}).groupBy("state_bucket")
+
+    result = struct(rows.schema, added)
+    numeric = struct(**{column.name: LONG if column.dataType == TIME else column.dataType for column in result})
+    initial = seeds and bucketed(seeds)
+    times = {name: F.timestamp_micros(F.nullif(name, F.lit(_NO_TIME))) for name in _times_in(result)}
+    return bucketed(rows).transformWithStateInPandas(processor, numeric, "append", "none", initial).withColumns(times)
+
+
+def _times_in(schema: T.StructType) -> list[str]:
+    return [column.name for column in schema if column.dataType == TIME]
+
+
+def _in_order(bucket: pd.DataFrame, *columns: str) -> dict[tuple, list[tuple]]:
+    """For each connection its rows' `columns`, sorted, each followed by the row's number."""
+    changes = defaultdict(list)
+    connections = zip(*(bucket[name].tolist() for name in CONNECTION))
+    for connection, change in zip(connections, zip(*(bucket[name].tolist() for name in columns), range(len(bucket)))):
+        changes[connection].append(change)
+    return {connection: sorted(own) for connection, own in changes.items()}
 
 
 class _Histories(StatefulProcessor):
+    """Spark's own expiry is not used, because it follows the wall clock and keeps a catch-up run from ever ending."""
+
+    def __init__(self, ttl: float):
+        self.ttl = ttl
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.heads = handle.getMapState("heads", timelines.CONNECTION_KEY, timelines.HEAD)
+        self.pages = handle.getMapState("pages", timelines.PAGE_KEY, timelines.PAGE)
+        self.last_sweep = handle.getValueState("last_sweep", struct(time=LONG))
+
+    def handleInitialState(self, key: tuple, samples: pd.DataFrame, timer_values: object) -> None:
+        for connection, own in _in_order(samples, "own_time", "own_value").items():
+            self._apply(connection, [(time, time, value, number) for time, value, number in own])
+
+    def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timer_values: object) -> Iterator[pd.DataFrame]:
+        if not (parts := [part for part in rows if len(part)]):
+            return
+        bucket, readings = pd.concat(parts, ignore_index=True), []
+        for connection, changes in _in_order(bucket, "own_known_at", "own_time", "own_value").items():
+            readings += self._apply(connection, changes)
+        if self.ttl < math.inf:
+            self._sweep(int(bucket["own_known_at"].max()))
+        found = pd.DataFrame(readings, columns=["number", *Reading._fields])
+        yield bucket.drop(columns="state_bucket").iloc[found.pop("number")].reset_index(drop=True).join(found)
+
+    def _apply(self, connection: tuple, changes: list[tuple]) -> list[tuple]:
+        timeline, readings = Timeline(connection, self.heads, self.pages), []
+        for known_at, time, value, number in changes:
+            if timeline.last_heard is not None and known_at - timeline.last_heard > self.ttl:
+                timeline.forget()
+            timeline.last_heard = known_at
+            is_in_reach = known_at - time <= self.ttl
+            own = timeline.add(time, value) if is_in_reach else [Reading(time, value, [], 1, is_first=False)]
+            readings += [(number, *reading) for reading in own]
+        timeline.forget_before(timeline.last_heard - self.ttl)
+        timeline.save()
+        return readings
+
+    def _sweep(self, now: int) -> None:
+        """Once in every period of the TTL, remove the bucket's idle connections."""
+        if self.last_sweep.exists() and now - self.last_sweep.get()[0] <= self.ttl:
+            return
+        self.last_sweep.update((now,))
+        idle = [tuple(key) for key, (last_heard, *_) in self.heads.iterator() if now - last_heard > self.ttl]
+        for connection in idle:
+            Timeline(connection, self.heads, self.pages).forget()
+
+
+class _Totals(StatefulProcessor):
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.memories = handle.getMapState("memories", struct(connection=TEXT), _MEMORY)
+        self.totals = handle.getMapState("totals", timelines.CONNECTION_KEY, struct(total=LONG))
 
     def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timer_values: object) -> Iterator[pd.DataFrame]:
-        bucket = pd.concat(rows).sort_values(["connection", "time"], ignore_index=True)
-        connections, starts = np.unique(bucket["connection"], return_index=True)
-        histories, totals = [], []
-        for connection, values in zip(connections, np.split(bucket["value"].to_numpy(), starts[1:])):
-            recent, total = self.memories.getValue((connection,)) or ([], 0)
-            known = [*recent, *values.tolist()]
-            histories += [known[max(end - HISTORY_SIZE, 0) : end] for end in range(len(recent), len(known))]
-            totals += (total + values.cumsum()).tolist()
-            if connection:
-                self.memories.updateValue((connection,), (known[-HISTORY_SIZE:], totals[-1]))
-        yield pd.DataFrame({"history": histories, "running_total": totals, "row": bucket["row"]})
+        bucket = pd.concat(rows, ignore_index=True)
+        reached = [0] * len(bucket)
+        for connection, changes in _in_order(bucket, "own_time", "own_value").items():
+            (total,) = self.totals.getValue(connection) or (0,)
+            for _, value, number in changes:
+                reached[number] = total = total + value
+            self.totals.updateValue(connection, (total,))
+        yield bucket.drop(columns="state_bucket").assign(running_total=reached)

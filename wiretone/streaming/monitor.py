@@ -3,31 +3,32 @@
 A first query decodes and attributes the topic into a Parquet archive. Two more read only the columns they need from
 there. Windows follow the time of arrival, so a packet with a wrong or missing capture time counts.
 
-Every packet counts. Windows wait `skew_seconds` for a partition or file that lags behind the others, and what comes
-even later is added to the stored row. Such a correction raises no anomaly and does not change a baseline.
+Every packet counts and is judged. Windows wait `skew_seconds` for a partition or file that lags behind the others. What
+comes even later corrects its stored windows, and its minute is judged again with the ten after it, which raises,
+corrects or withdraws their anomalies. The tables therefore end up the same in whatever order messages are delivered.
 """
 
 from collections.abc import Sequence
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wiretone.functions.times import floor_time, micros_between
 from wiretone.operators import rollups
 from wiretone.operators.anomalies import STANDARD_RULES, HighTraffic, Rule
 from wiretone.operators.attribution import attribute_traffic
 from wiretone.operators.filters import exclude_protocols, valid_packets
 from wiretone.plans.workspace import run_together
 from wiretone.schemas import CONNECTION
+from wiretone.sources.corrections import WEIGHT, net_changes
 from wiretone.sources.datasets import TrafficTables
 from wiretone.sources.registry import read_registry
-from wiretone.sources.tables import Batch, FileTable, Sink
+from wiretone.sources.tables import Batch, CorrectableSink, FileTable
 from wiretone.sources.topics import Topic
-from wiretone.sources.upserts import upsert
-from wiretone.streaming.anomalies import raise_anomalies
+from wiretone.streaming import lateness
+from wiretone.streaming.anomalies import Detector, Takeover
 from wiretone.streaming.archive import Position, archive_topic
-from wiretone.streaming.histories import with_history
 from wiretone.streaming.runs import StreamRun
 
 SKEW_SECONDS = 10
@@ -39,20 +40,30 @@ def monitor_traffic(
     registry_path: str,
     archive: str,
     tables: TrafficTables,
-    alerts: Sink,
-    starting: Position = "latest",
+    alerts: CorrectableSink,
+    starting: Position | Takeover = "latest",
     rules: Sequence[Rule] = STANDARD_RULES,
     skew_seconds: int = SKEW_SECONDS,
+    ttl_seconds: int | None = None,
 ) -> None:
-    """Fill the tables by subscriber and second party, and send every anomaly to `alerts` as well."""
+    """Fill the tables by subscriber and second party, and send every anomaly and revision to `alerts` as well.
+
+    A monitor that starts with a `Takeover` stores the windows that end after its cut. Minutes count the messages that
+    arrive from the cut on, and the first sliding windows also the earlier ones that the topic still has. Give it an
+    archive of its own. `ttl_seconds` bounds the state: connections idle for longer lose their baselines, and packets
+    that lag further are still counted but no longer judged.
+    """
+    detector = Detector(rules, starting if isinstance(starting, Takeover) else None, ttl_seconds)
     by_registry = partial(attribute_traffic, subscribers=run.snapshot(read_registry(run.spark, registry_path)))
-    seconds, slide = rollups.DESTINATION_WINDOW_SECONDS, rollups.DESTINATION_SLIDE_SECONDS
+    seconds, slide, cut = rollups.DESTINATION_WINDOW_SECONDS, rollups.DESTINATION_SLIDE_SECONDS, detector.cut(run)
     with run:
-        packets, ticks = archive_topic(run, topic, archive, starting, skew_seconds, by_registry)
-        traffic = run.watermarked(exclude_protocols(packets), "counted_at", 0, ticks)
-        panes = _panes(traffic, ["second_party"], slide)
-        destinations = rollups.slide_panes(panes, ["second_party", "lateness"], seconds, slide)
-        _fill_tables(run, traffic, destinations, tables, rules, [tables.traffic_anomalies, alerts])
+        position = cut - timedelta(seconds=seconds) if cut else starting
+        packets, ticks = archive_topic(run, topic, archive, position, skew_seconds, by_registry)
+        traffic = exclude_protocols(packets)
+        own_traffic = traffic.where(F.col("arrival_time") >= cut) if cut else traffic
+        minutes = lateness.windows(run, own_traffic, ticks, CONNECTION)
+        _keep_minutes(run, minutes, tables, detector, [tables.traffic_anomalies, alerts])
+        _keep_destinations(run, lateness.windows(run, traffic, ticks, ["second_party"], seconds, slide), tables, cut)
 
 
 def monitor_mac_traffic(
@@ -61,70 +72,50 @@ def monitor_mac_traffic(
     archive: str,
     tables: TrafficTables,
     min_score: float = HighTraffic.min_score,
-    starting: Position = "earliest",
+    starting: Position | Takeover = "earliest",
     skew_seconds: int = SKEW_SECONDS,
+    ttl_seconds: int | None = None,
 ) -> None:
     """Fill the tables by hardware address, which needs no registry, and flag minutes by their z-score.
 
     The source MAC takes the place of the subscriber and the destination MAC that of the second party. Destination
-    statistics are per minute here, and do not overlap.
+    statistics are per minute here, and do not overlap. All else is as in `monitor_traffic`.
     """
 
     def by_address(messages: DataFrame) -> DataFrame:
         return messages.withColumns({"subscriber": F.col("source_mac"), "second_party": F.col("dest_mac")})
 
+    detector = Detector([HighTraffic(min_score)], starting if isinstance(starting, Takeover) else None, ttl_seconds)
     with run:
-        packets, ticks = archive_topic(run, topic, archive, starting, skew_seconds, by_address)
-        traffic = run.watermarked(valid_packets(packets), "counted_at", 0, ticks)
-        destinations = rollups.with_bounds(_panes(traffic, ["second_party"], rollups.WINDOW_SECONDS))
-        _fill_tables(run, traffic, destinations, tables, [HighTraffic(min_score)], [tables.traffic_anomalies])
-
-
-def _panes(traffic: DataFrame, keys: Sequence[str], seconds: int) -> DataFrame:
-    """Totals by when packets are counted, and by their `lateness`: how many microseconds earlier their own pane was."""
-    lateness = micros_between(floor_time("arrival_time", seconds), floor_time("counted_at", seconds))
-    return rollups.panes(traffic.withColumn("lateness", lateness), [*keys, "lateness"], seconds, "counted_at")
-
-
-def _recorded(windows: DataFrame) -> DataFrame:
-    own_end = F.timestamp_micros(F.unix_micros("window_end") - F.col("lateness"))
-    return rollups.as_stored_stats(windows.withColumn("window_end", own_end)).drop("window_start", "window_end")
+        packets, ticks = archive_topic(run, topic, archive, detector.cut(run) or starting, skew_seconds, by_address)
+        minutes_by = partial(lateness.windows, run, valid_packets(packets), ticks)
+        _keep_minutes(run, minutes_by(CONNECTION), tables, detector, [tables.traffic_anomalies])
+        _keep_destinations(run, minutes_by(["second_party"]), tables)
 
 
-def _fill_tables(
-    run: StreamRun,
-    traffic: DataFrame,
-    destinations: DataFrame,
-    tables: TrafficTables,
-    rules: Sequence[Rule],
-    anomaly_sinks: Sequence[Sink],
+def _keep_minutes(
+    run: StreamRun, minutes: DataFrame, tables: TrafficTables, detector: Detector, sinks: Sequence[CorrectableSink]
 ) -> None:
-    def store_minutes(rows: DataFrame, batch: Batch) -> None:
-        run_together(
-            run.spark,
-            lambda: _store(tables.subscriber_stats, CONNECTION, rows, batch),
-            lambda: raise_anomalies(rows.where("lateness = 0"), batch, rules, anomaly_sinks),
-        )
+    def store(readings: DataFrame, batch: Batch) -> None:
+        first, revised = readings.where("is_first"), readings.where("NOT is_first")
+        writes = [(tables.subscriber_stats.append, first), *((sink.append, detector.judge(first)) for sink in sinks)]
+        if not revised.isEmpty():
+            late_totals = revised.where((F.col(WEIGHT) > 0) & (F.col("sample_time") == F.col("record_timestamp")))
+            changes = net_changes(detector.judge(revised))
+            writes += [(tables.subscriber_stats.correct, late_totals), *((sink.correct, changes) for sink in sinks)]
+        run_together(run.spark, *(partial(write, rows, batch) for write, rows in writes))
 
     for table in tables:
         if isinstance(table, FileTable):
             table.create()
-    minutes = _recorded(rollups.with_bounds(_panes(traffic, CONNECTION, rollups.WINDOW_SECONDS)))
-    samples = with_history(run, minutes, "record_timestamp", F.when(F.col("lateness") == 0, F.col("bytes")))
-    run.each_staged_batch("subscribers", samples, store_minutes)
-    store_destinations = partial(_store, tables.global_stats, ["second_party"])
-    run.each_staged_batch("destinations", _recorded(destinations), store_destinations)
-
-
-def _store(table: Sink, keys: Sequence[str], windows: DataFrame, batch: Batch) -> None:
-    """Append the closed windows and add late totals to their stored rows. A database gets those as further rows."""
-    table.append(windows.where("lateness = 0"), batch)
-    late, corrections = windows.where("lateness > 0"), Batch(f"{batch.writer}-late", batch.number)
-    if late.isEmpty():
-        return
-    if isinstance(table, FileTable):
-        sums = [F.sum(name).alias(name) for name in ("packets", "bytes") if name in table.schema.names]
-        combine = [*sums, F.max("last_seen").alias("last_seen")]
-        upsert(table, late, ["record_timestamp", *keys, *table.defaults], combine, corrections)
-    else:
-        table.append(late, corrections)
+    run.each_staged_batch("subscribers", detector.readings(run, minutes, "known_at"), store)
+
+
+def _keep_destinations(run: StreamRun, windows: DataFrame, tables: TrafficTables, cut: datetime | None = None) -> None:
+    def store(rows: DataFrame, batch: Batch) -> None:
+        own = rows.where(F.col("record_timestamp") > cut) if cut else rows
+        tables.global_stats.append(own.where("known_at = record_timestamp"), batch)
+        if not (late := own.where("known_at > record_timestamp")).isEmpty():
+            tables.global_stats.correct(late, batch)
+
+    run.each_staged_batch("destinations", windows, store)

@@ -35,6 +35,14 @@ STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.multipleWatermarkPolicy": "min",
 }
+# A local folder renames atomically and keeps checksums by itself, and Spark's default way starts several processes for
+# each file that it writes there.
+LOCAL_FOLDER_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
 
 BatchHandler = Callable[[DataFrame, Batch], None]
 
@@ -150,6 +158,8 @@ class StreamRun:
         if self._end_markers:
             self._windowed_writers[name] = writer
         settings = {**STREAM_SETTINGS, PARTITIONS_SETTING: _state_partitions(self.spark)}
+        if Folder(self.spark, self.checkpoint).uri().startswith("file:"):
+            settings |= LOCAL_FOLDER_SETTINGS
         # A batch without input only closes windows, which the end marker is about to do anyway.
         settings["spark.sql.streaming.noDataMicroBatches.enabled"] = not self._is_marker_due()
         with session_settings(self.spark, settings):
