@@ -166,9 +166,29 @@ def test_answers_have_the_right_values_limits_and_clock(spark):
     assert too_long["status"] == unreviewed["status"] == "needs_approval" and unreviewed["reason"] == "It calls reflect"
 
 
-def test_an_ad_hoc_statement_keeps_its_own_limit(spark, data_dir):
-    assert query_tables(spark, "SELECT * FROM global_stats LIMIT 500;", data_dir).count() == 500
-    assert query_tables(spark, "SELECT * FROM global_stats", data_dir).count() == 100
+def test_a_reviewed_limit_holds_however_it_is_written(spark):
+    tables = {"subscriber_stats": spark.range(30_000).toDF("bytes")}
+    endings = "20000", "20000 OFFSET 5", "20000 -- all", "2 * 10000"
+    texts = [f"SELECT bytes FROM subscriber_stats ORDER BY bytes LIMIT {ending}" for ending in endings]
+    asked = replies(spark, [*texts, *(text.replace("ORDER BY bytes", "") for text in texts)])
+    reviewed = replies(spark, texts).withColumnRenamed("completion", "sql_text")
+    answers = jobs.answer_questions(asked, tables, example_picker, at(0), reviewed=reviewed)
+    expected = [("answered", 20_000, False)] * 4 + [("needs_approval", None, None)] * 4
+    assert [row[1:] for row in values(answers, "question_id", "status", "row_count", "is_cut")] == expected
+
+
+def test_a_lost_file_fails_the_job_and_not_the_statement(spark, tmp_path):
+    stats(spark, [stat(0)]).coalesce(1).write.parquet(str(tmp_path / "stats"))
+    tables = {"subscriber_stats": spark.read.parquet(str(tmp_path / "stats"))}
+    next(tmp_path.glob("stats/part-*")).unlink()
+    asked = replies(spark, ["SELECT avg(bytes) FROM subscriber_stats"])
+    with pytest.raises(Exception, match="FILE_NOT_EXIST"):
+        jobs.answer_questions(asked, tables, example_picker, at(0))
+
+
+def test_the_row_cap_of_an_ad_hoc_statement_always_holds(spark, data_dir):
+    for ending, rows in (("LIMIT 5000;", 100), ("", 100), ("LIMIT 7", 7)):
+        assert query_tables(spark, f"SELECT * FROM global_stats {ending}", data_dir).count() == rows
 
 
 def test_shared_runs_answer_like_running_each_statement_alone(spark):

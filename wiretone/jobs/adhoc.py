@@ -4,7 +4,6 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wiretone.operators.statement_checks import has_own_limit
 from wiretone.sources.datasets import load_traffic
 
 DEFAULT_ROW_CAP = 100
@@ -22,6 +21,5 @@ def run_select(spark: SparkSession, statement: str, tables: Mapping[str, DataFra
 
 
 def query_tables(spark: SparkSession, statement: str, data_dir: str, row_cap: int = DEFAULT_ROW_CAP) -> DataFrame:
-    """Run a trusted SELECT over the three traffic tables. Without a LIMIT of its own it gives `row_cap` rows."""
-    rows = run_select(spark, statement, load_traffic(spark, data_dir))
-    return rows if has_own_limit(spark, statement.strip().rstrip(";")) else rows.limit(row_cap)
+    """Run a trusted SELECT over the three traffic tables, and keep its first `row_cap` rows whatever its own LIMIT."""
+    return run_select(spark, statement, load_traffic(spark, data_dir)).limit(row_cap)

@@ -1,8 +1,8 @@
 """Running a table of generated statements over the traffic tables.
 
-People ask the same few questions about many subscribers and hosts. Statements that differ only in that name, or in
-their LIMIT, have the same *template*, and one lateral join answers all of them with a single scan. Sharing only saves
-work: where Spark cannot run a template that way, its statements run one by one.
+Nearly all are of the recurring forms, which share their scans. The rest run as a job per *template*: statements that
+differ only in their first name, or in their LIMIT, have the same one, and a lateral join answers them together. Sharing
+only saves work: where Spark cannot run statements that way, they run one by one.
 """
 
 from collections.abc import Mapping
@@ -12,14 +12,16 @@ from threading import Lock
 from uuid import uuid4
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wiretone.jobs.adhoc import run_select
+from wiretone.jobs.shared_scans import answer_recurring, as_json, in_order
 from wiretone.operators.statement_checks import CheckedStatement, StatementChecker
 from wiretone.plans.lookups import lookup
+from wiretone.plans.sizing import most_rows
 from wiretone.plans.workspace import materialize, run_together, scratch_folder
 from wiretone.schemas import INT, TEXT, struct
 from wiretone.sources.files import Folder
@@ -29,10 +31,14 @@ ANSWERED, FAILED, NEEDS_APPROVAL = "answered", "failed", "needs_approval"
 MAX_UNREVIEWED_ROWS = 10_000
 WORKERS = 16
 
+_TOO_MANY_ROWS = f"It asks for over {MAX_UNREVIEWED_ROWS} rows"
 _NAME_COLUMN = "_asked._name"
 _FIRST_NAME = r"(?i)\A([^'\"`]*\swhere\s+\w+\s*=\s*)('(?:[^'\\$]++|'')*+')(?=\s*\z|\s+(?:and|group|order)\s)"
 _FINAL_LIMIT = r"(?i)\s+limit\s+([0-9]{1,9})\z"
 _RESULTS = struct(template_id=TEXT, literal=TEXT, outcome=TEXT, error=TEXT, rows=T.ArrayType(TEXT), cap=INT)
+# The classes of SQLSTATE for which a statement is to blame, and not a disk or an executor: an unsupported feature, too
+# many rows, bad values, an external routine, syntax and names, a program limit, and an error that it raises itself.
+_OWN_FAULTS = ("0A", "21", "22", "38", "42", "54", "P0")
 
 
 def run_statements(statements: DataFrame, tables: Mapping[str, DataFrame], as_of: datetime, row_cap: int) -> DataFrame:
@@ -40,6 +46,23 @@ def run_statements(statements: DataFrame, tables: Mapping[str, DataFrame], as_of
 
     A statement's own LIMIT holds. One without gets `row_cap` rows, and `is_cut` says whether there were more.
     """
+    try:
+        shared = answer_recurring(statements, tables, as_of, row_cap, MAX_UNREVIEWED_ROWS)
+    except PySparkException as error:
+        _own_fault(error)
+        return _by_template(statements, tables, as_of, row_cap)
+    others = _by_template(statements.join(shared, "sql_text", "left_anti"), tables, as_of, row_cap)
+    return others.unionByName(shared.withColumn("outcome", F.lit(ANSWERED)), allowMissingColumns=True)
+
+
+def _own_fault(error: PySparkException) -> str:
+    """What a statement did wrong. Any other error is raised again, so that it fails the job and is not recorded."""
+    if (error.getSqlState() or "")[:2] not in _OWN_FAULTS and not isinstance(error, AnalysisException):
+        raise error
+    return str(error).strip().splitlines()[0]
+
+
+def _by_template(statements: DataFrame, tables: Mapping[str, DataFrame], as_of: datetime, row_cap: int) -> DataFrame:
     spark, lock = statements.sparkSession, Lock()
     split = materialize(_with_templates(statements), "templates")
     asks_too_much = F.coalesce(F.col("own_limit") > MAX_UNREVIEWED_ROWS, F.lit(False)) & ~F.col("is_reviewed")
@@ -66,7 +89,7 @@ def run_statements(statements: DataFrame, tables: Mapping[str, DataFrame], as_of
     return results.select(
         "sql_text",
         outcome.alias("outcome"),
-        F.when(asks_too_much, f"It asks for over {MAX_UNREVIEWED_ROWS} rows").otherwise(F.col("error")).alias("error"),
+        F.when(asks_too_much, _TOO_MANY_ROWS).otherwise(F.col("error")).alias("error"),
         F.when(outcome == ANSWERED, F.slice(rows, 1, limit)).alias("answer"),
         F.when(outcome == ANSWERED, F.col("own_limit").isNull() & (F.size(rows) > limit)).alias("is_cut"),
     )
@@ -121,7 +144,7 @@ class _Runner:
                 return False
             lateral = f"SELECT _literal, found.*, struct(found.*) AS _row FROM _asked, LATERAL ({checked.sql}) found"
             found = run_select(self.spark, lateral, {**self._tables_in(checked), "_asked": asked})
-            rows = found.withColumn("_row", _as_json(F.col("_row")))
+            rows = found.withColumn("_row", as_json(F.col("_row")))
             order = ", ".join([*checked.sort_keys, "_row"])
             place = F.expr(f"row_number() OVER (PARTITION BY _literal ORDER BY {order})")
             first_rows = rows.withColumn("_place", place).where(F.col("_place") <= template.wanted_rows)
@@ -137,13 +160,17 @@ class _Runner:
             if checked.objection and not template.is_reviewed:
                 record(self.spark.range(1, numPartitions=1), outcome=NEEDS_APPROVAL, error=checked.objection)
                 return
-            cap = MAX_UNREVIEWED_ROWS if checked.has_limit else self.row_cap
             found = run_select(self.spark, checked.sql, self._tables_in(checked))
+            cap = most_rows(found) if checked.has_limit else self.row_cap
+            if checked.has_limit and cap > MAX_UNREVIEWED_ROWS and not template.is_reviewed:
+                record(self.spark.range(1, numPartitions=1), outcome=NEEDS_APPROVAL, error=_TOO_MANY_ROWS)
+                return
             # After a limit the rows lie in one partition, in their order.
-            placed = _as_json(F.struct("*")).alias("_row"), F.monotonically_increasing_id().alias("_place")
-            record(found.limit(max(template.wanted_rows, cap + 1)).select(*placed).agg(_rows_in_order()), cap=cap)
-        except (PySparkException, Py4JJavaError) as error:
-            record(self.spark.range(1, numPartitions=1), outcome=FAILED, error=str(error).strip().splitlines()[0])
+            placed = as_json(F.struct("*")).alias("_row"), F.monotonically_increasing_id().alias("_place")
+            wanted = cap if checked.has_limit else template.wanted_rows
+            record(found.limit(wanted).select(*placed).agg(_rows_in_order()), cap=cap)
+        except PySparkException as error:
+            record(self.spark.range(1, numPartitions=1), outcome=FAILED, error=_own_fault(error))
 
     def _tables_in(self, checked: CheckedStatement) -> dict[str, DataFrame]:
         return {name: rows for name, rows in self.tables.items() if name in checked.sql.lower()} or dict(self.tables)
@@ -153,9 +180,5 @@ class _Runner:
         results.withColumns(columns).write.parquet(f"{self.folder}/{uuid4().hex}")
 
 
-def _as_json(row: Column) -> Column:
-    return F.to_json(row, {"ignoreNullFields": "false"})
-
-
 def _rows_in_order() -> Column:
-    return F.sort_array(F.collect_list(F.struct("_place", "_row")))["_row"].alias("rows")
+    return in_order(F.col("_place"), F.col("_row")).alias("rows")

@@ -97,12 +97,6 @@ class StatementChecker:
                 waiting += [(part, readable) for part in _items(node.productIterator())]
 
 
-def has_own_limit(spark: SparkSession, statement: str) -> bool:
-    """Whether a query as a whole has a LIMIT."""
-    plan = spark._jsparkSession.sessionState().sqlParser().parseQuery(statement)
-    return _outermost(plan).nodeName() == "GlobalLimit"
-
-
 def _outermost(plan: JavaObject) -> JavaObject:
     return plan.child() if plan.nodeName() == "UnresolvedWith" else plan
 

@@ -11,6 +11,11 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def most_rows(limited: DataFrame) -> int:
+    """How many rows a query that ends in a LIMIT can have at most, however that is written."""
+    return limited._jdf.queryExecution().optimizedPlan().maxRows().get()
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether `rows` is within the session's `spark.sql.autoBroadcastJoinThreshold`."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
