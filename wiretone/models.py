@@ -15,6 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from wiretone.functions.sound import Clip
+from wiretone.functions.speech import Segment, SpeechModel
 from wiretone.functions.text import WORD_CHARACTERS
 from wiretone.schemas import TEXT_DIM
 
@@ -30,8 +31,6 @@ class Sampling:
     stop: tuple[str, ...] = ("\nQuestion:",)
 
 
-# From a clip to its text and its language code, which may be None.
-SpeechModel = Callable[[Clip], tuple[str, str | None]]
 # From texts to one vector for each.
 TextModel = Callable[[list[str]], Sequence[Sequence[float]]]
 # From prompts to one reply for each.
@@ -45,17 +44,27 @@ def _words(text: str) -> list[str]:
 def pitch_namer() -> SpeechModel:
     """Stands in for a speech model by naming the strongest pitch of each second."""
 
-    def name_pitches(clip: Clip) -> tuple[str, None]:
-        names = []
-        for start in range(0, len(clip.samples), clip.sample_rate):
+    def name_pitches(clip: Clip) -> tuple[list[Segment], None]:
+        segments = []
+        for number, start in enumerate(range(0, len(clip.samples), clip.sample_rate)):
             second = clip.samples[start : start + clip.sample_rate].mean(axis=1)
             hertz = np.abs(np.fft.rfft(second)).argmax() * clip.sample_rate / len(second)
-            names.append(f"tone{hertz:.0f}" if second.any() else "silence")
-        return " ".join(names), None
+            segments.append(Segment(number, number + 1, f"tone{hertz:.0f}" if second.any() else "silence"))
+        return segments, None
 
     return name_pitches
 
 
+def frame_counter() -> SpeechModel:
+    """Stands in for a second speech model: each tenth of a second with positive frames says how many it has."""
+
+    def count_frames(clip: Clip) -> tuple[list[Segment], None]:
+        counts = np.bincount(np.flatnonzero(clip.samples.mean(axis=1) > 0) * 10 // clip.sample_rate).tolist()
+        return [Segment(tenth / 10, (tenth + 1) / 10, str(count)) for tenth, count in enumerate(counts) if count], None
+
+    return count_frames
+
+
 def word_hasher() -> TextModel:
     """Stands in for a sentence model by hashing words, so that texts with the same words get similar vectors."""
 

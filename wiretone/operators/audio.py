@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wiretone.functions.sound import Clip, Decoder, decode, for_analysis, sound_vectorizer
-from wiretone.models import SpeechModel
+from wiretone.functions.speech import Segment, SpeechModel, listen, whole_text
 from wiretone.plans.inference import Step, apply_step, describe_error
-from wiretone.schemas import DOUBLE, INT, LONG, TEXT, UNKNOWN, VECTOR, struct
+from wiretone.schemas import DOUBLE, INT, LONG, SEGMENTS, TEXT, UNKNOWN, VECTOR, struct
 
 # From a decoded clip and its bytes to a tuple of results.
 Analysis = Callable[[Clip, bytes], tuple]
@@ -63,13 +63,13 @@ def _embeddable(clip: Clip, content: bytes, decoder: Decoder | None, convert: bo
 
 
 def transcribe(clips: DataFrame, load_model: Callable[[], SpeechModel], decoder: Decoder | None = None) -> DataFrame:
-    """Each whole clip's `transcription` and `lang`, which is 'unknown' where the model names none."""
+    """Each whole clip's `transcription`, `lang` ('unknown' where the model names none) and timed `segments`."""
 
     def load() -> Analysis:
         model = load_model()
         return lambda clip, _: _transcript(model, clip)
 
-    return _per_clip(clips, decoder, load, struct(transcription=TEXT, lang=TEXT))
+    return _per_clip(clips, decoder, load, struct(transcription=TEXT, lang=TEXT, segments=SEGMENTS))
 
 
 def analyse_clips(clips: DataFrame, load_model: Callable[[], SpeechModel], decoder: Decoder | None = None) -> DataFrame:
@@ -86,7 +86,7 @@ def analyse_clips(clips: DataFrame, load_model: Callable[[], SpeechModel], decod
                 raise ValueError("no frames")
             try:
                 vector = sound_vector(for_analysis(clip, content, decoder)).astype("float32")
-                return clip.duration, vector, *_transcript(model, clip), None
+                return clip.duration, vector, *_transcript(model, clip)[:2], None
             except MemoryError:
                 raise
             except Exception as error:
@@ -98,9 +98,9 @@ def analyse_clips(clips: DataFrame, load_model: Callable[[], SpeechModel], decod
     return _per_clip(clips, decoder, load, outputs)
 
 
-def _transcript(model: SpeechModel, clip: Clip) -> tuple[str, str]:
-    text, lang = model(clip)
-    return str(text or ""), str(lang or UNKNOWN)
+def _transcript(model: SpeechModel, clip: Clip) -> tuple[str, str, list[Segment]]:
+    segments, lang = listen(model, clip)
+    return whole_text(segments), lang or UNKNOWN, segments
 
 
 def _per_clip(

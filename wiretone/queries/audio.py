@@ -9,7 +9,8 @@ from wiretone.functions.sound import Decoder
 from wiretone.functions.vectors import standardize
 from wiretone.jobs.audio_index import STORED, Corpus, with_doc_id
 from wiretone.jobs.clip_catalogue import ClipCatalogue
-from wiretone.models import SpeechModel, TextModel, pitch_namer, word_hasher
+from wiretone.jobs.transcription import Transcripts
+from wiretone.models import SpeechModel, TextModel, frame_counter, pitch_namer, word_hasher
 from wiretone.operators import audio, corpus, text_vectors
 from wiretone.plans.ordered import slice_number
 from wiretone.plans.sizing import use_all_cores
@@ -61,10 +62,22 @@ def resampled_audio_embeddings(spark: SparkSession, data_dir: str, decoder: Deco
 def transcribe_clips(
     spark: SparkSession, data_dir: str, load_model: Callable[[], SpeechModel] = pitch_namer
 ) -> DataFrame:
-    """Transcribe every clip, giving its text and language, or an error."""
+    """Transcribe every clip, giving its text, language and timed segments, or an error."""
     return audio.transcribe(_clips(spark, data_dir), load_model)
 
 
+def transcript_segments_job(
+    spark: SparkSession,
+    data_dir: str,
+    load_model: Callable[[], SpeechModel] = frame_counter,
+    decoder: Decoder | None = None,
+) -> DataFrame:
+    """Transcribe the uploads into new tables of transcripts, segments and errors, and return the timed segments."""
+    transcripts = Transcripts(spark, scratch_folder(spark, "transcripts"))
+    transcripts.add(load_table(spark, data_dir, "audio_clips"), load_model, decoder, contents=_clips(spark, data_dir))
+    return transcripts.segments.read()
+
+
 def embed_texts(spark: SparkSession, data_dir: str, load_model: Callable[[], TextModel] = word_hasher) -> DataFrame:
     """Encode the whole text of every document as a vector."""
     documents = use_all_cores(load_table(spark, data_dir, "documents"), "doc_id")

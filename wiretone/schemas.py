@@ -90,6 +90,7 @@ TRAFFIC_ANOMALIES = struct(
 AUDIO_CLIPS = struct(
     upload_id=LONG, upload_timestamp=TIME, filename=TEXT, content_type=TEXT, metadata=TEXT, audio_bytes=BINARY
 )
+SEGMENTS = T.ArrayType(struct(start_seconds=DOUBLE, end_seconds=DOUBLE, segment_text=TEXT))
 CLIP_DETAILS = struct(doc_id=TEXT, filename=TEXT, transcription=TEXT, lang=TEXT, duration=DOUBLE, upload_timestamp=TIME)
 AUDIO_CORPUS = struct(CLIP_DETAILS, metadata=TEXT, text_embedding=VECTOR, audio_embedding=VECTOR)
 STORED_CORPUS = struct(CLIP_DETAILS, metadata=T.MapType(TEXT, TEXT), text_embedding=VECTOR, audio_embedding=VECTOR)
