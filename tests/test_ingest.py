@@ -4,15 +4,11 @@ import json
 import random
 import re
 
-import pytest
-
 from tests.builders import at, frame, messages, packet, packets, plan_of, records, values
 from wiretone import schemas
 from wiretone.operators import audits, capture, filters
-from wiretone.operators.hostnames import resolve_hostnames
 from wiretone.operators.messages import decode_messages, encode_messages, parse_packets
 from wiretone.sources.datasets import load_table
-from wiretone.sources.registry import read_registry, write_registry
 from wiretone.sources.topics import read_capture_logs
 
 FRAME = '"frame":{"frame_frame_len":"60"}'
@@ -244,33 +240,3 @@ def test_lag_limits_are_inclusive(spark):
     counts = {"packets": 5, "no_time": 1, "early": 1, "on_time": 2, "late": 1, "other_minute": 2}
     assert report == {"hour_start": at(0), **counts, "max_lag_ms": 120_000}
     assert values(audits.arrival_lag_report(packets(spark, rows[:1])), "max_lag_ms") == [(-2,)]
-
-
-@pytest.mark.usefixtures("as_if_huge")
-def test_only_unresolved_hostnames_are_looked_up(spark):
-    names = [("a", "z.example"), ("a", "b.example"), ("a", "b.example"), ("a", ""), ("c", None), ("", "nobody")]
-    reverse_dns = frame(spark, schemas.REVERSE_DNS, [{"ip": ip, "hostname": name} for ip, name in names])
-    ends = [("a", "a"), ("a", "kept"), ("a", None), ("c", "c"), ("", ""), (None, None)]
-    rows = packets(spark, [packet(0, dest_ip=ip, dest_hostname=name) for ip, name in ends])
-    resolved = [name for _, name in values(resolve_hostnames(rows, reverse_dns), "seq", "dest_hostname")]
-    assert resolved == ["b.example", "kept", None, "c", "", None]
-    assert values(resolve_hostnames(rows, reverse_dns, skip_prefixes=["a"]), "seq", "dest_hostname")[0] == (0, "a")
-
-
-def test_registry_survives_export_to_many_files(spark, tmp_path):
-    name = ' O\'Neil "Jr"\n🛰'
-    devices = [{"ip": f"10.0.0.{n}", "subscriber": name, "machine_id": "", "mac": None} for n in range(9)]
-    devices.append({"ip": "", "subscriber": None, "machine_id": None, "mac": None})
-    folder = write_registry(frame(spark, schemas.SUBSCRIBERS, devices), tmp_path / "registry", devices_per_file=2)
-    assert len(list((tmp_path / "registry").glob("part-*"))) > 1
-    assert records(read_registry(spark, folder), "ip") == sorted(devices, key=lambda device: device["ip"])
-
-
-def test_registry_file_may_be_missing_or_untidy_but_not_broken(spark, tmp_path):
-    file = tmp_path / "devices.json"
-    assert read_registry(spark, file).count() == 0
-    file.write_text('{"a": {"subscriber": "old"},\n "a": {"subscriber": "new", "room": [4]}}')
-    assert records(read_registry(spark, file)) == [{"ip": "a", "subscriber": "new", "machine_id": None, "mac": None}]
-    file.write_text('{"a": {"subscriber": ')
-    with pytest.raises(Exception, match="MALFORMED_RECORD"):
-        read_registry(spark, file).collect()

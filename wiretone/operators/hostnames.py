@@ -5,22 +5,54 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wiretone.plans.lookups import lookup
+from wiretone.plans.sizing import fits_broadcast
+from wiretone.plans.workspace import materialize
 from wiretone.schemas import PACKET_MARKS
 
+# How many of the most frequent addresses are always broadcast. No other then has over 1 / HOT_ADDRESSES of the lookups.
+HOT_ADDRESSES = 10_000
+
+_ENDS = ("source", "dest")
+
 
 def resolve_hostnames(packets: DataFrame, reverse_dns: DataFrame, skip_prefixes: Collection[str] = ()) -> DataFrame:
     """At both ends, replace a hostname that merely repeats the IP by the IP's smallest known name.
 
     Failed lookups, which are null or empty, are ignored, as are addresses that start with one of `skip_prefixes`.
+
+    A table that is too large to broadcast is first reduced to the addresses that the packets leave unresolved, which
+    often fits. If not, the most frequent of those are broadcast, and only packets that still lack a name are shuffled.
+    A stream cannot be counted in advance, so there all unresolved packets are, and Spark splits a hot address.
     """
     found = reverse_dns.where((F.col("ip") != "") & (F.col("hostname") != ""))
     for prefix in skip_prefixes:
         found = found.where(~F.col("ip").startswith(prefix))
-    names = found.groupBy("ip").agg(F.min("hostname").alias("_name"))
-    for end in ("source", "dest"):
-        ip, hostname = f"{end}_ip", f"{end}_hostname"
-        resolved = F.coalesce(F.when(F.col(hostname) == F.col(ip), F.col("_name")), hostname)
-        joined = lookup(packets, names.withColumnRenamed("ip", ip), [ip], spread_by=PACKET_MARKS)
-        packets = joined.withColumn(hostname, resolved).drop("_name")
-    return packets
+    names = found.groupBy(F.col("ip").alias("_ip")).agg(F.min("hostname").alias("_name"))
+    ips = {end: F.col(f"{end}_ip") for end in _ENDS}
+    wanted = {f"_{end}": F.when((F.col(f"{end}_hostname") == ip) & (ip != ""), ip) for end, ip in ips.items()}
+    asking = packets.withColumns(wanted)
+
+    is_small = fits_broadcast(names)
+    if not is_small and not packets.isStreaming:
+        asked = asking.select(F.explode(F.array(*wanted)).alias("_ip")).dropna().groupBy("_ip").count()
+        names = materialize(asked.join(names, "_ip", "left").withColumnRenamed("count", "_asks"), "wanted-names")
+        if not (is_small := fits_broadcast(names)):
+            asking = _answered(asking, F.broadcast(names.orderBy(F.desc("_asks"), "_ip").limit(HOT_ADDRESSES)))
+    if is_small:
+        return _answered(asking, F.broadcast(names)).select(packets.columns)
+    is_open = F.coalesce(*wanted).isNotNull()
+    return asking.where(~is_open).union(_answered(asking.where(is_open), names, scatter=True)).select(packets.columns)
+
+
+def _answered(asking: DataFrame, names: DataFrame, scatter: bool = False) -> DataFrame:
+    """Fill in the names that are there, and stop asking for those addresses.
+
+    With `scatter`, an end that asks for nothing passes through its shuffle under a key of the packet's own.
+    """
+    own_key = F.hash(*(name for name in PACKET_MARKS if name in asking.columns), F.lit(0)).cast("string")
+    for end in _ENDS:
+        address, hostname = F.col(f"_{end}"), f"{end}_hostname"
+        joined = asking.join(names, (F.coalesce(address, own_key) if scatter else address) == F.col("_ip"), "left")
+        name = F.coalesce(F.when(address.isNotNull(), F.col("_name")), hostname)
+        asking = joined.withColumns({hostname: name, f"_{end}": F.nullif(address, "_ip")}).select(asking.columns)
+    return asking

@@ -7,30 +7,39 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wiretone.plans.sizing import estimated_bytes
 from wiretone.schemas import SUBSCRIBERS, TEXT, struct
 from wiretone.sources.files import Folder
+from wiretone.sources.json_objects import object_parts
 from wiretone.sources.tables import no_rows
 
 log = logging.getLogger(__name__)
 
 REGISTRY_FILE = T.MapType(TEXT, struct(subscriber=TEXT, machineId=TEXT, mac=TEXT))
+WHOLE_FILE_BYTES = 16 * 1024**2
 
+_COMPRESSED = r"\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)\z"
 
-def read_registry(spark: SparkSession, path: str) -> DataFrame:
+
+def read_registry(spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
     """Load a registry file, or a folder of them, as one row per address.
 
     A missing path is an empty registry, so that traffic is still counted, as unattributed. A file that is not valid
     JSON fails the job. An address listed more than once keeps its last entry, in the order of file names.
+
+    A file over `whole_file_bytes` is read by many tasks, with the same result, unless it is compressed.
     """
     if not Folder(spark, path).exists():
         log.warning("No registry at %s: all traffic will be unattributed", path)
         return no_rows(spark, SUBSCRIBERS)
     files = spark.read.text(str(path), wholetext=True)
-    entries = files.select(
-        F.col("_metadata.file_path").alias("file"),
-        F.posexplode(F.from_json("value", REGISTRY_FILE, {"mode": "FAILFAST"})).alias("place", "ip", "device"),
-    )
-    devices = entries.groupBy("ip").agg(F.max_by("device", F.struct("file", "place")).alias("device"))
+    is_large = (F.col("_metadata.file_size") > whole_file_bytes) & ~F.col("_metadata.file_name").rlike(_COMPRESSED)
+    parts = files.where(~is_large).select(F.col("_metadata.file_path").alias("file"), F.lit(0).alias("part"), "value")
+    if estimated_bytes(files) > whole_file_bytes:
+        parts = parts.union(object_parts(spark, path, is_large))
+    members = F.posexplode(F.from_json("value", REGISTRY_FILE, {"mode": "FAILFAST"})).alias("place", "ip", "device")
+    entries = parts.select("file", "part", members).where((F.col("part") == 0) | (F.col("place") > 0))
+    devices = entries.groupBy("ip").agg(F.max_by("device", F.struct("file", "part", "place")).alias("device"))
     return devices.select("ip", "device.subscriber", F.col("device.machineId").alias("machine_id"), "device.mac")
 
 

@@ -1,15 +1,17 @@
 """Where packet messages travel: a Kafka topic, or a folder that plays its part."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
 from typing import Protocol
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
-from wiretone.schemas import PACKET_MESSAGES
+from wiretone.schemas import LONG, PACKET_MESSAGES
 from wiretone.sources.files import Folder
 
 BATCH_BYTES_PER_CORE = 64 * 1024**2
@@ -80,22 +82,23 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 class LineFolder:
     """Text files with one payload per line. A message arrives when its file is last modified.
 
-    The ids of a file's messages count up from a hash of its path. Numbering the lines needs each file in one piece, so
-    keep files to some tens of megabytes, as `writer` does.
+    A large file is read by many tasks. Each counts its lines up from a hash of the path plus the offset of its split,
+    and since a split has no more lines than bytes, a file's ids are unique and in order. They skip from split to split.
     """
 
     path: str
 
     def read(self, spark: SparkSession, since: datetime | None = None, batch_bytes: int | None = None) -> DataFrame:
         # A consumer may well start before the producer has made the folder.
-        files = file_stream(spark, batch_bytes).text(Folder(spark, self.path).create(), wholetext=True)
-        lines = F.posexplode(F.split(F.regexp_replace("value", r"\n\z", ""), "\n")).alias("line", "payload")
-        numbered = _written_since(files, since).where(F.col("value") != "").select(
-            F.shiftrightunsigned(F.xxhash64("_metadata.file_path"), 2).alias("first_id"),
+        lines = file_stream(spark, batch_bytes).text(Folder(spark, self.path).create(), lineSep="\n")
+        # The line that begins exactly at the offset of a split still belongs to the one before.
+        offset = F.col("_metadata.file_block_start")
+        first_id = F.shiftrightunsigned(F.xxhash64("_metadata.file_path"), 2) + offset + (offset > 0).cast(LONG)
+        return _written_since(lines, since).select(
+            F.arrow_udf(_count_up, LONG).asNondeterministic()(first_id).alias("message_id"),
             F.col("_metadata.file_modification_time").alias("arrival_time"),
-            lines,
+            F.col("value").alias("payload"),
         )
-        return numbered.select((F.col("first_id") + F.col("line")).alias("message_id"), "arrival_time", "payload")
 
     def is_live(self) -> bool:
         return True
@@ -119,6 +122,17 @@ class MessageFolder:
         return False
 
 
+def _count_up(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Add to each number how many equal ones came right before it in the task. No payload has to pass through here."""
+    previous, so_far = -1, 0
+    for batch in batches:
+        firsts, places = batch.to_numpy(), np.arange(len(batch))
+        counts = places - np.maximum.accumulate(np.where(np.diff(firsts, prepend=previous) != 0, places, -so_far))
+        if len(batch):
+            previous, so_far = firsts[-1], counts[-1] + 1
+        yield pa.array(firsts + counts)
+
+
 def _written_since(files: DataFrame, since: datetime | None) -> DataFrame:
     return files.where(F.col("_metadata.file_modification_time") >= since) if since else files
 
