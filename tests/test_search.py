@@ -244,6 +244,15 @@ def test_similar_clips_over_several_levels_when_a_third_are_copies(spark, monkey
     assert neighbour_recall(sound_corpus(spark, matrix)) >= 0.9
 
 
+def test_similar_clips_without_probes_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "TARGETS_PER_TILE", 400)
+    matrix = np.random.default_rng(2).normal(size=(1_000, 128)).astype(np.float32).astype(float)
+    units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    nearest = np.argsort(-(units @ units.T).round(6), axis=1, kind="stable")[:, 1:11]
+    found = records(clusters.similar_clips(sound_corpus(spark, matrix), probes=None), "doc_id", "rank")
+    assert [row["neighbour_id"] for row in found] == [f"d{number:05}" for number in nearest.ravel()]
+
+
 def test_tiny_and_empty_corpora(spark, tmp_path):
     assert neighbour_recall(sound_corpus(spark, np.eye(3, 128))) == 1
     assert clusters.similar_clips(sound_corpus(spark, np.eye(1, 128))).isEmpty()

@@ -9,7 +9,7 @@ from wiretone.functions.matrices import to_matrix, unit_matrix
 from wiretone.functions.times import utc_hour
 from wiretone.functions.vectors import is_usable
 from wiretone.plans.kmeans import fit_kmeans
-from wiretone.plans.neighbours import nearest_neighbours
+from wiretone.plans.neighbours import Probes, nearest_neighbours
 from wiretone.plans.workspace import materialize
 from wiretone.schemas import AUDIO_DIM
 
@@ -24,9 +24,11 @@ def cluster_clips(corpus: DataFrame, clusters: int = 16, dim: int = AUDIO_DIM) -
     return labelled.select(F.col("id").alias("doc_id"), "cluster_id", "distance")
 
 
-def similar_clips(corpus: DataFrame, neighbours: int = 10, dim: int = AUDIO_DIM) -> DataFrame:
-    """For every clip, approximately the others that sound most like it, with their exact cosine similarity."""
-    return nearest_neighbours(_usable_sounds(corpus, dim), dim, neighbours).withColumnRenamed("id", "doc_id")
+def similar_clips(
+    corpus: DataFrame, neighbours: int = 10, dim: int = AUDIO_DIM, probes: Probes | None = Probes()
+) -> DataFrame:
+    """For every clip, the others that sound most like it, with their cosine similarity. Exact only without `probes`."""
+    return nearest_neighbours(_usable_sounds(corpus, dim), dim, neighbours, probes).withColumnRenamed("id", "doc_id")
 
 
 def cluster_habits(stats: DataFrame, clusters: int = 5) -> DataFrame:

@@ -8,6 +8,7 @@ level by level, so the work grows little faster than the number of rows. A split
 
 from collections.abc import Iterator
 from hashlib import blake2b
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,22 +28,29 @@ CELL_SIZE = 256
 CROWDED_SIZE = 16 * CELL_SIZE
 # A cell that needs more children than this gets them over several levels.
 MAX_CHILDREN = 512
-# How many of a split cell's children a searcher goes on to: from its home cell, and from one that it only visits.
-HOME_PROBES = 8
-AWAY_PROBES = 3
 # Unit vectors that agree in steps of this size point the same way, for the purpose of being someone's neighbour.
 DIRECTION_STEP = 1e-5
 
 
-def nearest_neighbours(points: DataFrame, dim: int, k: int) -> DataFrame:
-    """For each `id` with its usable `vector`, `k` others as `rank`, `neighbour_id` and their exact `similarity`."""
+class Probes(NamedTuple):
+    """How many of a split cell's children a searcher goes on to: from its home cell, and from one that it visits."""
+
+    home: int = 8
+    away: int = 3
+
+
+def nearest_neighbours(points: DataFrame, dim: int, k: int, probes: Probes | None = Probes()) -> DataFrame:
+    """For each `id` with its usable `vector`, `k` others as `rank`, `neighbour_id` and their exact `similarity`.
+
+    More `probes` miss fewer neighbours. With None, every searcher meets every resident, in tiles, and none is missed.
+    """
     fingerprint = F.concat_ws(":", F.xxhash64("vector"), F.xxhash64(F.lit(1), "vector"))
     points = points.select("id", "vector", fingerprint.alias("fingerprint"))
-    rows = materialize(_first_cell(points, dim, k + 1), "cells")
+    rows = materialize(_first_cell(points, dim, k + 1, "direction" if probes else "fingerprint"), "cells")
     crowded, last_sizes = materialize(_cell_sizes(rows), "crowded-cells"), None
     # Cells that k-means cannot tell apart any further stay as they are, and are compared in tiles.
-    while (sizes := crowded.agg(F.count("*"), F.sum("count")).first())[0] and sizes != last_sizes:
-        rows = materialize(_split_cells(rows, crowded, dim, k + 1), "cells")
+    while probes and (sizes := crowded.agg(F.count("*"), F.sum("count")).first())[0] and sizes != last_sizes:
+        rows = materialize(_split_cells(rows, crowded, dim, k + 1, probes), "cells")
         crowded = materialize(_cell_sizes(rows).where(F.col("count") > CROWDED_SIZE), "crowded-cells")
         last_sizes = sizes
 
@@ -62,11 +70,11 @@ def _cell_sizes(rows: DataFrame) -> DataFrame:
     return rows.where("resides").groupBy("cell").count()
 
 
-def _first_cell(points: DataFrame, dim: int, list_length: int) -> DataFrame:
+def _first_cell(points: DataFrame, dim: int, list_length: int, alike: str) -> DataFrame:
     """All residents and searchers in one cell, where even a huge group of copies takes up little room.
 
-    Equal vectors have the same neighbours, so one of them searches for all. And of the vectors that point the same
-    way, no more need to be residents than fit in one list.
+    Equal vectors have the same neighbours, so one of them searches for all. And of the vectors that are `alike` in
+    direction or fingerprint, no more need to be residents than fit in one list.
     """
     schema = struct(id=points.schema["id"].dataType, vector=BINARY, fingerprint=TEXT, direction=BINARY)
 
@@ -78,13 +86,13 @@ def _first_cell(points: DataFrame, dim: int, list_length: int) -> DataFrame:
             yield pa.record_batch(columns, schema.names)
 
     packed = materialize(points.mapInArrow(pack, schema), "packed-vectors")
-    residents = top_per_key(packed, ["direction"], ["id"], list_length).withColumn("resides", F.lit(True))
+    residents = top_per_key(packed, [alike], ["id"], list_length).withColumn("resides", F.lit(True))
     searchers = top_per_key(packed, ["fingerprint"], ["id"], 1).withColumn("resides", F.lit(False))
     start = F.lit(0).cast("long").alias("cell"), F.lit(True).alias("at_home")
     return residents.union(searchers).select(*points.columns, "resides", *start)
 
 
-def _split_cells(rows: DataFrame, crowded: DataFrame, dim: int, min_residents: int) -> DataFrame:
+def _split_cells(rows: DataFrame, crowded: DataFrame, dim: int, min_residents: int, probes: Probes) -> DataFrame:
     """Move the rows of crowded cells to child cells, where every searcher will meet at least `min_residents`."""
 
     def fit_children(sample: pa.Table) -> pa.Table:
@@ -106,7 +114,7 @@ def _split_cells(rows: DataFrame, crowded: DataFrame, dim: int, min_residents: i
             matrices.unit_matrix(movers["vector"], dim),
             matrices.to_matrix(children["centre"], dim),
             children["sampled"].to_numpy(),
-            np.where(at_home, HOME_PROBES, AWAY_PROBES),
+            np.where(at_home, probes.home, probes.away),
             min_residents,
         )
         goes = (place == 0) | ~resides[row]

@@ -9,6 +9,7 @@ from wiretone.functions.text import WORD_CHARACTERS
 from wiretone.jobs import keyword_index, searches, vector_index
 from wiretone.models import TextModel, word_counter, word_hasher
 from wiretone.operators import clusters, search
+from wiretone.plans.neighbours import Probes
 from wiretone.plans.sizing import use_all_cores
 from wiretone.plans.workspace import materialize, scratch_folder
 from wiretone.queries.audio import is_finite_sql
@@ -159,9 +160,9 @@ def approx_text_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return vector_index.search_index(requests, index)
 
 
-def approx_similar_clips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Precompute for every indexed clip the ten others that sound most like it."""
-    return clusters.similar_clips(load_table(spark, data_dir, "audio_corpus"))
+def approx_similar_clips(spark: SparkSession, data_dir: str, probes: Probes | None = Probes()) -> DataFrame:
+    """Precompute for every indexed clip the ten others that sound most like it, exactly so without `probes`."""
+    return clusters.similar_clips(load_table(spark, data_dir, "audio_corpus"), probes=probes)
 
 
 def cluster_audio_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
