@@ -3,9 +3,10 @@
 import json
 import shutil
 
-from tests.builders import tone, values, wave_file
+from tests.builders import packet, packets, registry, tone, values, wave_file
 from wiretone.cli import main
 from wiretone.sources.datasets import load_table
+from wiretone.sources.registry import write_registry
 from wiretone.streaming.totals import json_feeds
 
 
@@ -34,9 +35,26 @@ def test_from_sniffer_logs_to_the_dashboard(spark, data_dir, tmp_path, capsys):
     run("compact", data=tmp_path, cut="2025-03-11")
     run("dashboard", data=tmp_path, as_of="2025-03-10T00:00:00")
     assert "1.50 KB" in capsys.readouterr().out
+    run("superseded", data=tmp_path)
+    for folder in capsys.readouterr().out.splitlines():
+        shutil.rmtree(folder)
+    assert spark.read.parquet(f"{tmp_path}/subscriber_stats").count() == 1
     assert load_table(spark, tmp_path, "subscriber_stats").count() == 1
 
 
+def test_from_packets_to_revised_alerts_and_their_causes(spark, tmp_path, capsys):
+    rows = [*(packet(60 * minute) for minute in range(4)), packet(181, lag=600, frame_len=400, protocol="backup")]
+    packets(spark, rows).coalesce(1).write.parquet(str(tmp_path / "packets"))
+    devices = write_registry(registry(spark), tmp_path / "registry")
+    stream = {"checkpoint": tmp_path / "revising", "mode": "finish", "ttl": 3_600}
+
+    run("revise-alerts", packets=tmp_path / "packets", registry=devices, data=tmp_path, **stream)
+    run("alerts", data=tmp_path)
+    run("causes", archive=tmp_path / "packets", registry=devices, output=tmp_path / "causes")
+    assert "raised_late" in capsys.readouterr().out
+    assert values(spark.read.parquet(str(tmp_path / "causes")), "rank", "protocol")[0] == (1, "backup")
+
+
 def test_plain_history_stays_visible_once_a_job_writes_its_table(spark, data_dir, tmp_path):
     shutil.copy(f"{data_dir}/subscriber_stats.parquet", tmp_path)
     for _ in range(2):
@@ -58,6 +76,9 @@ def test_from_audio_files_to_search_hits(spark, data_dir, tmp_path, capsys):
     assert {row.filename for row in spark.read.parquet(str(tmp_path / "hits")).collect()} == {"440.wav", "3000.wav"}
     run("query|audio.list_audio", data=tmp_path)
     assert "tone3000" in capsys.readouterr().out
+    run("transcribe", uploads=tmp_path / "clips", data=tmp_path, speech_model=models["speech_model"])
+    segments = spark.read.parquet(str(tmp_path / "transcript_segments"))
+    assert values(segments, "segment_text", "end_seconds") == [("tone3000", 0.3), ("tone440", 0.3)]
 
 
 def test_later_searches_use_the_keyword_index_and_the_reindexed_corpus(spark, data_dir, tmp_path):

@@ -16,25 +16,22 @@ from wiretone.jobs.backfill import backfill
 from wiretone.jobs.compaction import compact_stats
 from wiretone.jobs.keyword_index import KeywordIndex
 from wiretone.jobs.repair import repair_history, repair_report
+from wiretone.jobs.transcription import Transcripts
 from wiretone.operators.anomalies import HighTraffic
+from wiretone.operators.causes import anomaly_causes
 from wiretone.operators.reports import dashboard
 from wiretone.session import build_session
 from wiretone.sources.audio_files import open_upload_folder, read_loose_files
-from wiretone.sources.datasets import (
-    TrafficTables,
-    database_traffic_tables,
-    is_only_plain,
-    load_table,
-    load_traffic,
-    traffic_tables,
-)
+from wiretone.sources.datasets import TrafficTables, database_traffic_tables, load_table, load_traffic, traffic_tables
 from wiretone.sources.files import Folder
 from wiretone.sources.registry import read_registry
 from wiretone.sources.tables import FileTable
 from wiretone.sources.topics import MessageFolder, open_topic
+from wiretone.streaming.anomalies import Takeover
 from wiretone.streaming.archive import read_archive
 from wiretone.streaming.monitor import SKEW_SECONDS, monitor_mac_traffic, monitor_traffic
 from wiretone.streaming.publisher import publish_captures
+from wiretone.streaming.revisions import AlertLog, stream_anomaly_revisions
 from wiretone.streaming.runs import SAVE_INTERVAL_SECONDS, Mode, StreamRun
 from wiretone.streaming.totals import json_feeds, stream_running_totals
 
@@ -53,6 +50,9 @@ OPTIONS = {
     "--jdbc-url": {"help": "write the traffic tables to this database instead of the data folder"},
     "--batch-bytes": {"type": int, "help": "the most input that a micro-batch takes, by default 64 MB per core"},
     "--skew": {"type": int, "default": SKEW_SECONDS, "help": "seconds that a window waits before it is stored"},
+    "--take-over-at": {"type": datetime.fromisoformat, "help": "start here, with the stored statistics as baselines"},
+    "--ttl": {"type": int, "help": "seconds after which an idle connection is forgotten, by default never"},
+    "--packets": {"required": True, "help": "the folder to which Parquet files of packets are added"},
     "--logs": {"required": True, "help": "the folder of sniffer logs"},
     "--exclude-host": {"action": "append", "default": [], "metavar": "IP", "help": "may be given several times"},
     "--min-score": {"type": float, "default": HighTraffic.min_score, "help": "the z-score above which to alert"},
@@ -60,7 +60,7 @@ OPTIONS = {
     "--target": {"required": True, "help": "the folder that the job fills; its earlier rows are replaced"},
     "--as-of": {"type": datetime.fromisoformat, "help": "an ISO time, by default now"},
     "--hours": {"type": float, "default": 24, "help": "how far to look back"},
-    "--row-cap": {"type": int, "default": DEFAULT_ROW_CAP, "help": "the most rows of a statement without a LIMIT"},
+    "--row-cap": {"type": int, "default": DEFAULT_ROW_CAP, "help": "the most rows; a LIMIT lifts it only in answer"},
     "--reviewed": {"help": "a Parquet table of the sql_text that a person has approved"},
     "--uploads": {"required": True, "help": "an upload folder, or any folder of audio files"},
     "--speech-model": {"required": True, "help": "loads the model that transcribes clips", **_MODEL},
@@ -78,8 +78,9 @@ OPTIONS = {
     "statement": {"help": "a trusted SELECT"},
     "name": {"help": "a function of wiretone.queries, such as reports.top_destinations"},
 }
-STREAM = ("--topic", "--checkpoint", "--mode", "--interval", "--batch-bytes")
-MONITOR = (*STREAM, "--starting", "--archive", "--data", "--jdbc-url", "--skew")
+RUN = ("--checkpoint", "--mode", "--interval", "--batch-bytes")
+STREAM = ("--topic", *RUN)
+MONITOR = (*STREAM, "--starting", "--archive", "--data", "--jdbc-url", "--skew", "--take-over-at", "--ttl")
 
 
 def _run(spark: SparkSession, args: Arguments) -> StreamRun:
@@ -90,6 +91,17 @@ def _monitored_tables(spark: SparkSession, args: Arguments) -> TrafficTables:
     return database_traffic_tables({"url": args.jdbc_url}) if args.jdbc_url else traffic_tables(spark, args.data)
 
 
+def _monitor_choices(spark: SparkSession, args: Arguments) -> dict[str, object]:
+    takeover = args.take_over_at and Takeover(load_table(spark, args.data, "subscriber_stats"), args.take_over_at)
+    return {"starting": takeover or args.starting, "skew_seconds": args.skew, "ttl_seconds": args.ttl}
+
+
+def _uploads(spark: SparkSession, args: Arguments) -> tuple[DataFrame, DataFrame]:
+    if Folder(spark, args.uploads).exists("manifest"):
+        return open_upload_folder(spark, args.uploads)
+    return (files := read_loose_files(spark, args.uploads)), files
+
+
 def _publish(spark: SparkSession, args: Arguments) -> None:
     """Turn sniffer logs into packet messages."""
     if isinstance(args.topic, MessageFolder):
@@ -101,16 +113,32 @@ def _publish(spark: SparkSession, args: Arguments) -> None:
 def _monitor(spark: SparkSession, args: Arguments) -> None:
     """Stream the topic into the three traffic tables and an alert feed."""
     tables, alerts = _monitored_tables(spark, args), AlertFeed(spark, f"{args.data}/alerts")
-    choices = {"starting": args.starting, "skew_seconds": args.skew}
+    choices = _monitor_choices(spark, args)
     monitor_traffic(_run(spark, args), args.topic, args.registry, args.archive, tables, alerts, **choices)
 
 
 def _mac_monitor(spark: SparkSession, args: Arguments) -> None:
     """Stream the topic into the three traffic tables by hardware address."""
-    choices = {"min_score": args.min_score, "starting": args.starting, "skew_seconds": args.skew}
+    choices = {"min_score": args.min_score, **_monitor_choices(spark, args)}
     monitor_mac_traffic(_run(spark, args), args.topic, args.archive, _monitored_tables(spark, args), **choices)
 
 
+def _revise_alerts(spark: SparkSession, args: Arguments) -> None:
+    """Alert on capture time as each minute ends, and revise the alerts as late packets arrive."""
+    log, subscribers = AlertLog(spark, f"{args.data}/alert_changes"), read_registry(spark, args.registry)
+    stream_anomaly_revisions(_run(spark, args), args.packets, subscribers, log, ttl_seconds=args.ttl)
+
+
+def _alerts(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Show what has become of each alert of revise-alerts."""
+    return AlertLog(spark, f"{args.data}/alert_changes").verdicts(args.as_of)
+
+
+def _causes(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Explain the spikes and drops in an archive by device, direction and protocol."""
+    return anomaly_causes(read_archive(spark, args.archive), read_registry(spark, args.registry))
+
+
 def _running_totals(spark: SparkSession, args: Arguments) -> None:
     """Stream the topic into two JSON feeds of running totals."""
     feeds = json_feeds(spark, f"{args.data}/running_totals")
@@ -130,14 +158,24 @@ def _repair(spark: SparkSession, args: Arguments) -> DataFrame:
     return repair_report(repaired, removed)
 
 
+def _monitor_output(spark: SparkSession, args: Arguments) -> list[FileTable]:
+    return [*traffic_tables(spark, args.data), AlertFeed(spark, f"{args.data}/alerts").lines]
+
+
 def _compact(spark: SparkSession, args: Arguments) -> None:
-    """Fold subscriber statistics before a cut into hours, and merge the small files of the other tables."""
-    tables = traffic_tables(spark, args.data)
+    """Fold subscriber statistics before a cut into hours, and merge the tables' small files and corrections."""
     compact_stats(spark, args.data, args.cut)
-    for table in (tables.global_stats, tables.traffic_anomalies, AlertFeed(spark, f"{args.data}/alerts").lines):
+    for table in _monitor_output(spark, args):
         table.consolidate()
 
 
+def _superseded(spark: SparkSession, args: Arguments) -> None:
+    """List the folders of the traffic tables that rewrites have made redundant, for you to delete in that order."""
+    for table in _monitor_output(spark, args):
+        for folder in table.superseded():
+            print(folder)
+
+
 def _dashboard(spark: SparkSession, args: Arguments) -> DataFrame:
     """Show the top subscribers, top destinations and anomaly severities."""
     stats, anomalies = (load_table(spark, args.data, name) for name in ("subscriber_stats", "traffic_anomalies"))
@@ -151,17 +189,18 @@ def _sql(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _index_audio(spark: SparkSession, args: Arguments) -> DataFrame:
     """Add uploaded clips to the corpus, and count the corpus's outcomes."""
-    if Folder(spark, args.uploads).exists("manifest"):
-        uploads, contents = open_upload_folder(spark, args.uploads)
-    else:
-        uploads = contents = read_loose_files(spark, args.uploads)
-    corpus = Corpus(spark, args.data)
-    if is_only_plain(spark, args.data, "audio_corpus"):
-        corpus.add(load_table(spark, args.data, "audio_corpus"))
+    corpus, (uploads, contents) = Corpus(spark, args.data), _uploads(spark, args)
     corpus.index(uploads, args.speech_model, args.text_model, args.decoder, contents)
     return corpus.outcomes().groupBy("status").count()
 
 
+def _transcribe(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Store the timed transcripts of uploaded clips, and list the uploads that have none."""
+    transcripts, (uploads, contents) = Transcripts(spark, args.data), _uploads(spark, args)
+    transcripts.add(uploads, args.speech_model, args.decoder, contents)
+    return transcripts.errors()
+
+
 def _reindex(spark: SparkSession, args: Arguments) -> None:
     """Store the corpus in a target with text vectors from another model."""
     searches.reindex(load_table(spark, args.data, "audio_corpus"), args.target, args.text_model)
@@ -181,7 +220,8 @@ def _search(spark: SparkSession, args: Arguments) -> DataFrame:
     requests = load_table(spark, args.data, "search_requests")
     if args.by == "keywords":
         return _keyword_index(spark, args).search(requests)
-    corpus = spark.read.parquet(args.corpus) if args.corpus else load_table(spark, args.data, "audio_corpus")
+    reindexed = args.corpus and searches.read_reindexed(spark, args.corpus)
+    corpus = reindexed or load_table(spark, args.data, "audio_corpus")
     errors = FileTable(spark, f"{args.data}/search_errors", searches.REQUEST_ERRORS)
     if "words" in args.by and not args.query_model:
         raise SystemExit("Searching by words needs --query-model")
@@ -217,13 +257,18 @@ COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], DataFrame | None],
     "publish": (_publish, (*STREAM, "--logs", "--data", "--exclude-host")),
     "monitor": (_monitor, (*MONITOR, "--registry")),
     "mac-monitor": (_mac_monitor, (*MONITOR, "--min-score")),
+    "revise-alerts": (_revise_alerts, (*RUN, "--packets", "--registry", "--data", "--ttl")),
+    "alerts": (_alerts, ("--data", "--as-of", "--output")),
+    "causes": (_causes, ("--archive", "--registry", "--output")),
     "running-totals": (_running_totals, (*STREAM, "--registry", "--data")),
     "backfill": (_backfill, ("--archive", "--registry", "--data", "--cut")),
     "repair": (_repair, ("--data", "--target", "--output")),
     "compact": (_compact, ("--data", "--cut")),
+    "superseded": (_superseded, ("--data",)),
     "dashboard": (_dashboard, ("--data", "--hours", "--as-of", "--output")),
     "sql": (_sql, ("statement", "--data", "--row-cap", "--output")),
     "index-audio": (_index_audio, ("--uploads", "--data", "--speech-model", "--text-model", "--decoder", "--output")),
+    "transcribe": (_transcribe, ("--uploads", "--data", "--speech-model", "--decoder", "--output")),
     "reindex": (_reindex, ("--data", "--target", "--text-model")),
     "index-keywords": (_index_keywords, ("--data",)),
     "search": (_search, ("--data", "--corpus", "--by", "--query-model", "--decoder", "--output")),
