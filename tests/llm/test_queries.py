@@ -2,7 +2,6 @@
 
 import hashlib
 import zlib
-from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,10 +9,12 @@ import tiktoken
 from tokenizers import Tokenizer
 
 from tests.comparison import assert_same_rows, run_duckdb
+from tests.llm.samples import documents, prose
 from tests.llm.test_packing import fillings, plain_best_fit, plain_pieces, tokenizer_file
 from tests.llm.test_quality import plain_measures
 from tests.llm.test_secret_scan import plain_known
 from tests.llm.test_simhash import plain_fingerprint
+from tests.llm.test_substring_dedup import plain_marks, plain_spans
 from tests.llm.test_warc import inventory_row
 from wiretone.llm import bpe, queries
 
@@ -76,22 +77,22 @@ def test_token_digests(spark, data_dir, docs):
     assert first_columns(queries.bpe_round_trip(spark, data_dir), 4) == expected
 
 
-def test_kept_bytes(spark, data_root):
-    def windows(data: bytes) -> list[int]:
-        return [hash(data[start : start + 400]) for start in range(len(data) - 399)]
-
+def test_kept_bytes_and_passages_of_fifty_one_words(spark, data_root, tmp_path):
     def summary(data: bytes) -> tuple:
-        marks = bytearray(b" " * len(data))
-        for start in (start for start, window in enumerate(windows(data)) if counts[window] > 1):
-            marks[start : start + 400] = b"x" * 400
-        kept = bytes(byte for byte, mark in zip(data, marks) if mark == ord(" "))
-        return len(data), len(data) - len(kept), len(marks.split()), sha256(kept)
-
-    folder = str(data_root / "sf0.001")
-    texts = [(doc_id, text.encode()) for doc_id, text in stored(folder, "documents", "doc_id", "text")]
-    counts = Counter(window for _, data in texts for window in windows(data))
-    expected = [(doc_id, *summary(data)) for doc_id, data in texts]
-    assert any(row[2] for row in expected) and first_columns(queries.repeated_substrings(spark, folder), 5) == expected
+        kept = bytes(byte for byte, mark in zip(data, removed[data]) if not mark)
+        passages = [data[start:end] for start, end in plain_spans(reported[data])]
+        longest = max((len(passage.split()) for passage in passages), default=0)
+        counts = len(data), len(data) - len(kept), len(plain_spans(removed[data]))
+        return *counts, sha256(kept), sum(map(len, passages)), longest
+
+    # Made up for the test: two documents that share a passage of under 400 bytes.
+    sharing = [(-number, f"{prose(number, 90)}.\n{prose(0, 51)}\n{prose(10 + number, 90)}") for number in (2, 1)]
+    rows = [*sharing, *stored(data_root / "sf0.001", "documents", "doc_id", "text")]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    removed, reported = (plain_marks([text.encode() for _, text in rows], width) for width in (400, 250))
+    found = first_columns(queries.repeated_substrings(spark, str(tmp_path)), 7)
+    assert found == [(doc_id, *summary(text.encode())) for doc_id, text in rows]
+    assert any(row[2] for row in found) and all(row[2] == 0 and row[6] >= 51 for row in found[:2])
 
 
 def test_quality_measures(spark, data_dir, docs):

@@ -11,18 +11,31 @@ from wiretone.llm import bwt
 from wiretone.llm.substring_dedup import remove_repeated_strings
 
 
-def assert_equals_brute_force(spark, rows: list[tuple], width: int, **options) -> None:
-    texts = [(text or "").encode() for _, text in rows]
+def plain_marks(texts: list[bytes], width: int) -> dict[bytes, bytearray]:
+    """For each text, an x at every byte that lies in a repeated window."""
     windows = Counter(text[start : start + width] for text in texts for start in range(len(text) - width + 1))
-    found = collect_keeping_clashes(remove_repeated_strings(with_clashes(documents(spark, rows)), width, **options))
+    marks = {text: bytearray(len(text)) for text in texts}
+    for text in marks:
+        for start in (start for start in range(len(text)) if windows[text[start : start + width]] > 1):
+            marks[text][start : start + width] = b"x" * width
+    return marks
+
+
+def plain_spans(marks: bytearray) -> list[tuple[int, int]]:
+    return [match.span() for match in re.finditer(b"x+", marks)]
+
+
+def assert_equals_brute_force(spark, rows: list[tuple], width: int, report_bytes: int, **options) -> None:
+    texts = [(text or "").encode() for _, text in rows]
+    removed, reported = plain_marks(texts, width), plain_marks(texts, report_bytes)
+    found = remove_repeated_strings(with_clashes(documents(spark, rows)), width, report_bytes=report_bytes, **options)
+    found = collect_keeping_clashes(found)
     assert Counter((row.doc_id, row.text) for row in found) == Counter(rows)
     for row in found:
         text = (row.text or "").encode()
-        marks = bytearray(len(text))
-        for start in (start for start in range(len(text)) if windows[text[start : start + width]] > 1):
-            marks[start : start + width] = b"x" * width
-        assert list(map(tuple, row.removed_spans)) == [match.span() for match in re.finditer(b"x+", marks)]
-        assert row.kept_bytes == bytes(byte for byte, mark in zip(text, marks) if not mark)
+        assert list(map(tuple, row.removed_spans)) == plain_spans(removed[text])
+        assert list(map(tuple, row.reported_spans)) == plain_spans(reported[text])
+        assert row.kept_bytes == bytes(byte for byte, mark in zip(text, removed[text]) if not mark)
 
 
 @pytest.mark.parametrize("seed", range(30))
@@ -41,7 +54,8 @@ def test_passages_around_the_threshold(spark):
     texts = [*ODD_TEXTS, f"<{passage[:400]}>", f"({passage[:400]})", f"[{passage[450:849]}]", f"{{{passage[450:849]}}}"]
     texts += ["a" * 400, "b" * 401, "é" * 20_000, f"{prose(1, 60_000)} {prose(2, 90)} | {prose(2, 90)}", "c" * 300]
     rows = [*enumerate(texts), (1, "c" * 300), *[(None, prose(3, 100))] * 3, (2, prose(4, 100))]
-    assert_equals_brute_force(spark, rows, 400)
+    rows += [(3, f"{mark}{passage[::-1][:250]}{mark}{passage[::-1][300:549]}{mark}") for mark in "+-"]
+    assert_equals_brute_force(spark, rows, 400, report_bytes=250)
 
 
 def test_a_repeat_of_several_megabytes_goes_whole(spark):
@@ -59,4 +73,5 @@ def test_crowded_anchors_are_searched_again_without_loss(spark, few_hot_keys):
     def noise() -> str:
         return "".join(draw.choices("abéè", k=draw.randrange(30)))
 
-    assert_equals_brute_force(spark, [(n, noise() + common + noise()) for n in range(300)], 33, block_bytes=200)
+    rows = [(number, noise() + common + noise()) for number in range(300)]
+    assert_equals_brute_force(spark, rows, 33, report_bytes=21, block_bytes=200)

@@ -1,26 +1,34 @@
 """Repeated strings within one bounded block of bytes, from its Burrows-Wheeler transform.
 
 The common prefixes are those of Beller et al., "Computing the longest common prefix array based on the Burrows-Wheeler
-transform". That search finds them by increasing value, so it can stop at the only length that matters.
+transform". That search finds them by increasing value, so it can stop at the greatest length that matters.
 """
 
+from collections.abc import Iterator, Sequence
+
 import numpy as np
 
 # Sorting packs two ranks and a position into one 64-bit word, which limits the size of a block.
 POSITION_BITS = 21
 
 
-def equal_strings(data: np.ndarray, length: int) -> np.ndarray:
-    """A number for each position, the same for two positions exactly if the `length` bytes from there are equal."""
+def equal_strings(data: np.ndarray, lengths: Sequence[int]) -> Iterator[np.ndarray]:
+    """For each length, a number per position, the same for two exactly if that many bytes from there are equal."""
     codes = np.cumsum(np.bincount(data, minlength=256) > 0).astype(np.uint16)
     symbols = np.append(codes[data], np.uint16(0))
-    order, intervals = suffix_order(symbols), np.empty(len(symbols), np.int64)
-    intervals[order] = np.cumsum(common_prefixes(symbols[order - 1], length) < length)
-    return intervals[:-1]
+    order = suffix_order(symbols)
+    shared = common_prefixes(symbols[order - 1], max(lengths))
+    for length in lengths:
+        intervals = np.empty(len(symbols), np.int32)
+        intervals[order] = np.cumsum(shared < length, dtype=np.int32)
+        yield intervals[:-1]
 
 
 def suffix_order(symbols: np.ndarray) -> np.ndarray:
-    """The starts of the suffixes in sorted order, for small symbols of which only the last is 0."""
+    """The starts of the suffixes in sorted order, for small symbols of which only the last is 0.
+
+    Each doubling of the compared length sorts only the suffixes that are still tied, within the places that they hold.
+    """
     size, mask = len(symbols), 2**POSITION_BITS - 1
     if size > mask:
         raise ValueError(f"A block holds fewer than {mask} bytes")
@@ -29,20 +37,21 @@ def suffix_order(symbols: np.ndarray) -> np.ndarray:
     for skip in range(length):
         prefixes <<= symbol_bits
         prefixes[: size - skip] |= symbols[skip:]
-    positions, ranks, new_ranks = np.arange(size), np.empty(size, np.int32), np.zeros(size, np.int32)
-    while True:
+    tied = places = np.arange(size, dtype=np.int32)
+    order, ranks = np.empty(size, np.int64), np.empty(size, np.int32)
+    while len(tied):
         prefixes <<= POSITION_BITS
-        prefixes |= positions
+        prefixes |= tied
         prefixes.sort()
-        order = prefixes & mask
+        order[places] = tied = prefixes & mask
         prefixes >>= POSITION_BITS
-        np.cumsum(prefixes[1:] != prefixes[:-1], dtype=np.int32, out=new_ranks[1:])
-        if new_ranks[-1] == size - 1:
-            return order
-        ranks[order] = new_ranks
-        np.left_shift(ranks, POSITION_BITS, out=prefixes, dtype=np.int64)
-        prefixes[:-length] |= ranks[length:]
+        differs = np.concatenate([[True], prefixes[1:] != prefixes[:-1], [True]])
+        ranks[tied] = first_places = np.maximum.accumulate(places * differs[:-1])
+        still = np.flatnonzero(~(differs[:-1] & differs[1:]))
+        tied, places = tied.take(still), places.take(still)
+        prefixes = np.left_shift(first_places.take(still), POSITION_BITS, dtype=np.int64) | ranks.take(tied + length)
         length *= 2
+    return order
 
 
 def common_prefixes(transform: np.ndarray, limit: int) -> np.ndarray:

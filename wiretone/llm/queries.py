@@ -7,6 +7,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wiretone.functions.binding import let
 from wiretone.llm import bpe, decontamination, packing, quality, secret_scan, sharding, simhash, url_filter, warc
 from wiretone.llm.frames import utf8
 from wiretone.llm.line_dedup import remove_repeated_lines
@@ -18,6 +19,8 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 SHARDS = 40
 # What a shard spends on a document besides its text.
 RECORD_OVERHEAD_BYTES = 16
+# Fifty words of four letters and a space. Repeats from this length are reported, although only longer ones are removed.
+PASSAGE_BYTES = 250
 # Verdict, host and path of each URL rule.
 URL_RULES = (
     ("allow", "org", "/"),
@@ -166,13 +169,25 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in 400-byte strings that repeat, with a digest of what is left."""
-    return remove_repeated_strings(read_table(spark, data_dir, "documents")).select(
+    """How much of each document lies in 400-byte strings that repeat, with a digest of what is left.
+
+    A paragraph of fifty words is usually shorter than that. So `n_passage_bytes` counts the bytes in repeated strings
+    of `PASSAGE_BYTES`, and `longest_passage_words` is the most words in one stretch of those.
+    """
+
+    def words_in(data: Column) -> Column:
+        passages = F.transform("reported_spans", lambda span: F.substring(data, span.start + 1, span.end - span.start))
+        return F.transform(passages.cast("array<string>"), lambda passage: F.regexp_count(passage, F.lit(r"\S+")))
+
+    passage_bytes = F.aggregate("reported_spans", F.lit(0), lambda total, span: total + span.end - span.start)
+    return remove_repeated_strings(read_table(spark, data_dir, "documents"), report_bytes=PASSAGE_BYTES).select(
         "doc_id",
         F.length(utf8("text")).cast("long").alias("n_bytes"),
         (F.length(utf8("text")) - F.length("kept_bytes")).cast("long").alias("n_removed"),
         F.size("removed_spans").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        passage_bytes.cast("long").alias("n_passage_bytes"),
+        F.zeroifnull(F.array_max(let(utf8("text"), words_in))).cast("long").alias("longest_passage_words"),
     )
 
 

@@ -4,6 +4,9 @@ No task can index the corpus, so it is first cut into overlapping pieces. The *a
 of a shorter string inside it, and a piece is a stretch of windows with the same anchor. Equal windows have equal
 anchors, so each anchor's pieces can be searched on their own and nothing is missed. Pieces whose anchor is unique,
 which is most of a corpus, are never moved, and identical pieces are searched once, with their count.
+
+Strings of two lengths are found in one search. Equal long windows begin with equal short ones, so the anchors of the
+short ones serve both, and the common prefixes of one transform give the repeats of either length.
 """
 
 import math
@@ -18,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wiretone.functions.binding import let
-from wiretone.llm.blocks import BLOCK_BYTES, RollingHash, TextBlock, slices_by_size
+from wiretone.llm.blocks import BLOCK_BYTES, RollingHash, TextBlock, offsets_of, slices_by_size
 from wiretone.llm.bwt import equal_strings
 from wiretone.llm.frames import (
     SaveTable,
@@ -33,11 +36,14 @@ from wiretone.plans.workspace import materialize
 
 # A text that repeats one short string keeps one anchor throughout, and is cut after this many windows.
 MAX_PIECE_WINDOWS = 4096
-# By how much each further search narrows the slack between anchor and window. At 400 bytes: 266, 15 and 0.
-SLACK_DIVISOR = 17
+# By how much each further search narrows the slack between anchor and window. At 400 bytes: 300, 16 and 0.
+SLACK_DIVISOR = 18
 # How many bytes of pieces one task searches.
 TASK_BYTES = 8 * 1024**2
 
+# The `scope` of a text that is searched for windows of every width. Any other scope is the one width to search it for.
+_ALL_WIDTHS = 0
+
 
 def remove_repeated_strings(
     docs: DataFrame,
@@ -45,62 +51,74 @@ def remove_repeated_strings(
     id_column: str = "doc_id",
     text_column: str = "text",
     block_bytes: int = BLOCK_BYTES,
+    report_bytes: int | None = None,
 ) -> DataFrame:
     """Add `removed_spans`, the maximal byte ranges (`start`, `end`) that repeat, and `kept_bytes`, all the others.
 
     A byte of the UTF-8 text is removed if it lies in a string of `min_bytes` that also starts anywhere else, in the
     same document or another. All occurrences go, overlapping ones too, and no match crosses documents. A cut may fall
-    inside a character, so what is kept is binary.
+    inside a character, so what is kept is binary. With a smaller `report_bytes`, `reported_spans` are the ranges that
+    the same rule gives for that length. They stay, but show the passages that are too short to be removed.
 
     Null and empty texts have no spans and keep no bytes. Repeated rows are copies of each other, ids may be null or
     reused, and an empty table stays empty. One anchor may fill `block_bytes` of a transform, which holds at most four
-    times that; the result does not depend on it.
+    times that; the result does not depend on it. A text of any length is cut whole, at some tens of bytes of memory for
+    each of its own.
     """
-    if not 1 <= min_bytes <= block_bytes <= BLOCK_BYTES:
-        raise ValueError(f"min_bytes must be from 1 to block_bytes, and that at most {BLOCK_BYTES}")
-    key = document_key(id_column, text_column)
-    texts = docs.select(key.alias("key"), F.lit(1).cast("long").alias("weight"), utf8(text_column).alias("data"))
+    widths = {"removed_spans": min_bytes} | ({} if report_bytes is None else {"reported_spans": report_bytes})
+    if not 1 <= (shortest := min(widths.values())) <= max(widths.values()) == min_bytes <= block_bytes <= BLOCK_BYTES:
+        raise ValueError(f"From 1 to {BLOCK_BYTES}, the sizes must be report_bytes <= min_bytes <= block_bytes")
+    key, data = document_key(id_column, text_column), utf8(text_column)
+    texts = docs.select(key.alias("key"), F.lit(_ALL_WIDTHS).alias("scope"), data.alias("data"))
     with scratch_tables() as save:
-        spans = _repeated_spans(texts, min_bytes, 2 * min_bytes // 3, block_bytes, save)
+        spans = _repeated_spans(texts, sorted(set(widths.values())), 3 * shortest // 4, block_bytes, save)
         findings = materialize(_merged(spans).withColumnRenamed("spans", "finding"), "repeated-spans")
     found = unused_name("spans")
-    marked = attach_by_document(docs, findings, key, found).withColumn("removed_spans", F.coalesce(found, F.array()))
-    return marked.withColumn("kept_bytes", _outside(utf8(text_column), F.col("removed_spans"))).drop(found)
 
+    def of_width(width: int) -> Column:
+        own = F.filter(found, lambda span: span["width"] == width)
+        return F.coalesce(F.transform(own, lambda span: span.dropFields("width")), F.array())
+
+    marked = attach_by_document(docs, findings, key, found)
+    marked = marked.withColumns({name: of_width(width) for name, width in widths.items()})
+    return marked.withColumn("kept_bytes", _outside(data, F.col("removed_spans"))).drop(found)
 
-def _repeated_spans(texts: DataFrame, width: int, slack: int, block_bytes: int, save: SaveTable) -> DataFrame:
-    """The `key`, `start` and `end` of overlapping spans that cover the repeats of `texts`, each counted `weight` times.
 
-    Anchors are `slack` bytes shorter than a window. One with more different pieces than fit a block is *crowded*. Its
-    pieces are scattered over many blocks, each of which settles the repeats it sees and passes on one copy of every
-    window, as texts for another search with longer anchors. Without slack an anchor has just one piece, so that ends.
+def _repeated_spans(texts: DataFrame, widths: list[int], slack: int, block_bytes: int, save: SaveTable) -> DataFrame:
+    """The `key`, `width`, `start` and `end` of overlapping spans that cover the repeated windows of `texts`.
+
+    Anchors are `slack` bytes shorter than the shortest window. One with more different pieces than fit a block is
+    *crowded*. Its pieces are scattered over many blocks, each of which settles the repeats it sees and passes on one
+    copy of every window, as texts for another search of that width with longer anchors. Without slack an anchor of one
+    width has just one piece, so that ends.
     """
-    columns = "key binary, weight long, start int, length int, anchor long, recurs boolean, digest binary"
-    pieces = texts.mapInArrow(partial(_cut_pieces, width=width, slack=slack), columns)
+    columns = "key binary, scope int, start int, length int, windows int, anchor long, recurs boolean, digest binary"
+    pieces = texts.mapInArrow(partial(_cut_pieces, widths=widths, slack=slack), columns)
     pieces = save(pieces.withColumn("row", F.monotonically_increasing_id()), "pieces")
-    copies, weight = F.count("*").alias("copies"), F.sum("weight").alias("weight")
-    anchors = pieces.groupBy("anchor").agg(copies, weight, F.max("recurs").alias("recurs"))
-    anchors = save(anchors.where("weight > 1 OR recurs").select("anchor", "copies"), "anchors")
+    copies = F.count("*").alias("copies")
+    anchors = pieces.groupBy("anchor").agg(copies, F.max("recurs").alias("recurs"))
+    anchors = save(anchors.where("copies > 1 OR recurs").select("anchor", "copies"), "anchors")
     pieces = lookup_counted(pieces, anchors, ["anchor"], spread_by="row").where("copies IS NOT NULL").drop("copies")
     pieces = save(pieces, "anchored-pieces")
 
     # A form is a piece's content, whichever texts it stands in.
     example = F.min(F.struct("key", "start")).alias("example")
-    forms = save(pieces.groupBy("anchor", "digest", "length").agg(copies, weight, example), "forms")
+    forms = save(pieces.groupBy("anchor", "digest", "scope", "length", "windows").agg(copies, example), "forms")
     loads = save(forms.groupBy("anchor").agg(copies, F.sum("length").alias("load")), "anchor-loads")
-    contents = _read_forms(texts, lookup_counted(forms.drop("copies"), loads, ["anchor"], spread_by="digest"), save)
-    contents = contents.withColumn("is_crowded", (F.col("load") > block_bytes) & (slack > 0))
-    searched = save(_search_forms(contents, loads.agg(F.sum("load")).first()[0] or 0, width, block_bytes), "searched")
+    weighted = lookup_counted(forms.withColumnRenamed("copies", "weight"), loads, ["anchor"], spread_by="digest")
+    may_differ = F.lit(slack > 0) | (F.col("scope") == _ALL_WIDTHS)
+    contents = _read_forms(texts, weighted, save).withColumn("is_crowded", (F.col("load") > block_bytes) & may_differ)
+    searched = save(_search_forms(contents, loads.agg(F.sum("load")).first()[0] or 0, widths, block_bytes), "searched")
     spans = searched.where("data IS NULL").drop("data")
     passed_on = searched.where("data IS NOT NULL").select(
-        F.unhex(F.md5(F.concat_ws(":", F.hex("key"), "start"))).alias("key"),
-        F.lit(1).cast("long").alias("weight"),
+        F.unhex(F.md5(F.concat_ws(":", F.hex("key"), "width", "start"))).alias("key"),
+        F.col("width").alias("scope"),
         "data",
         F.col("key").alias("form"),
         F.col("start").alias("shift"),
     )
     if not passed_on.isEmpty():
-        deeper = _repeated_spans(passed_on.select(texts.columns), width, slack // SLACK_DIVISOR, block_bytes, save)
+        deeper = _repeated_spans(passed_on.select(texts.columns), widths, slack // SLACK_DIVISOR, block_bytes, save)
         spans = spans.union(_shifted(deeper.join(passed_on, "key"), "form"))
 
     by_form = _merged(spans).withColumnRenamed("key", "digest").join(forms.select("digest", "copies"), "digest")
@@ -110,17 +128,21 @@ def _repeated_spans(texts: DataFrame, width: int, slack: int, block_bytes: int,
 
 def _shifted(spans: DataFrame, key: str) -> DataFrame:
     edges = ((F.col(edge) + F.col("shift")).alias(edge) for edge in ("start", "end"))
-    return spans.select(F.col(key).alias("key"), *edges)
+    return spans.select(F.col(key).alias("key"), "width", *edges)
 
 
-def _cut_pieces(batches: Iterator[pa.RecordBatch], width: int, slack: int) -> Iterator[pa.RecordBatch]:
+def _cut_pieces(batches: Iterator[pa.RecordBatch], widths: list[int], slack: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts = batch.filter(pc.greater_equal(pc.binary_length(batch["data"]), width))
-        for part in slices_by_size(pc.binary_length(texts["data"]).to_numpy(), BLOCK_BYTES):
-            yield _pieces_of(texts[part], width, slack)
+        for scope in batch["scope"].unique().to_pylist():
+            width, longest = scope or widths[0], scope or widths[-1]
+            is_long_enough = pc.greater_equal(pc.binary_length(batch["data"]), width)
+            texts = batch.filter(pc.and_(pc.equal(batch["scope"], scope), is_long_enough))
+            for part in slices_by_size(pc.binary_length(texts["data"]).to_numpy(), BLOCK_BYTES):
+                yield _pieces_of(texts[part], width, longest, slack)
 
 
-def _pieces_of(texts: pa.RecordBatch, width: int, slack: int) -> pa.RecordBatch:
+def _pieces_of(texts: pa.RecordBatch, width: int, longest: int, slack: int) -> pa.RecordBatch:
+    """A piece holds the starts of some `windows`, and as much after the last as the `longest` window can have."""
     block = TextBlock(texts["data"])
     hashes = RollingHash(block.data).windows(width - slack).view(np.int64)
     anchors = _sliding_minimum(hashes, slack + 1)
@@ -133,15 +155,18 @@ def _pieces_of(texts: pa.RecordBatch, width: int, slack: int) -> pa.RecordBatch:
     # A piece can repeat within itself only if its anchor somewhere slides out of the window and yet stays the minimum.
     recurrences = np.flatnonzero(is_unchanged & (anchors == hashes[: len(anchors)])[:-1])
     owners, data = block.owners(starts), block.data.tobytes()
+    ends, windows = np.minimum(lasts + longest, block.offsets[owners + 1]), lasts + 1 - starts
+    extents = zip(starts.tolist(), ends.tolist(), windows.tolist())
     return pa.record_batch(
         {
             "key": texts["key"].take(owners),
-            "weight": texts["weight"].take(owners),
+            "scope": texts["scope"].take(owners),
             "start": (starts - block.offsets[owners]).astype(np.int32),
-            "length": (lasts + width - starts).astype(np.int32),
+            "length": (ends - starts).astype(np.int32),
+            "windows": windows.astype(np.int32),
             "anchor": anchors[starts],
             "recurs": np.searchsorted(recurrences, starts) < np.searchsorted(recurrences, lasts),
-            "digest": [xxhash.xxh3_128_digest(data[a : b + width]) for a, b in zip(starts.tolist(), lasts.tolist())],
+            "digest": [xxhash.xxh3_128_digest(data[start:end] + count.to_bytes(2)) for start, end, count in extents],
         }
     )
 
@@ -155,7 +180,8 @@ def _sliding_minimum(values: np.ndarray, length: int) -> np.ndarray:
 
 def _read_forms(texts: DataFrame, forms: DataFrame, save: SaveTable) -> DataFrame:
     """Each form's `data`, cut out of its example, under its digest as `key`."""
-    request = F.struct(F.col("digest").alias("key"), "weight", "anchor", "load", "example.start", "length")
+    details = "scope", "windows", "weight", "anchor", "load"
+    request = F.struct(F.col("digest").alias("key"), *details, "example.start", "length")
     by_text = forms.groupBy(F.col("example.key").alias("key"))
     wanted = save(by_text.agg(F.collect_list(request).alias("forms")), "wanted-forms")
 
@@ -170,7 +196,7 @@ def _read_forms(texts: DataFrame, forms: DataFrame, save: SaveTable) -> DataFram
     return save(contents.drop("start", "length").distinct(), "form-contents")
 
 
-def _search_forms(forms: DataFrame, total_bytes: int, width: int, block_bytes: int) -> DataFrame:
+def _search_forms(forms: DataFrame, total_bytes: int, widths: list[int], block_bytes: int) -> DataFrame:
     tasks = max(forms.sparkSession.sparkContext.defaultParallelism, math.ceil(total_bytes / TASK_BYTES))
     buckets = total_bytes // (2 * block_bytes) + 1
     anchor = F.when(F.col("is_crowded"), F.xxhash64("key")).otherwise(F.col("anchor"))
@@ -182,38 +208,46 @@ def _search_forms(forms: DataFrame, total_bytes: int, width: int, block_bytes: i
         bounds = np.append(np.unique(bucket["anchor"], return_index=True)[1], len(bucket))
         loads = np.add.reduceat(pc.binary_length(bucket["data"]).to_numpy(), bounds[:-1])
         blocks = (bucket[bounds[part.start] : bounds[part.stop]] for part in slices_by_size(loads, 3 * block_bytes))
-        return pa.concat_tables(_search_block(block, width) for block in blocks)
+        return pa.concat_tables(spans for block in blocks for spans in _search_block(block, widths))
 
-    return bucketed.groupBy("bucket").applyInArrow(search, "key binary, start int, end int, data binary")
+    return bucketed.groupBy("bucket").applyInArrow(search, "key binary, width int, start int, end int, data binary")
 
 
-def _search_block(forms: pa.RecordBatch, width: int) -> pa.Table:
+def _search_block(forms: pa.RecordBatch, widths: list[int]) -> Iterator[pa.Table]:
     """The repeated spans of the forms, and with their `data` the spans that crowded forms pass on."""
-    block = TextBlock(forms["data"])
-    windows = np.flatnonzero(np.arange(len(block.data)) + width <= np.repeat(block.offsets[1:], np.diff(block.offsets)))
-    strings, owners = equal_strings(block.data, width)[windows], block.owners(windows)
-    repeated = windows[np.bincount(strings, forms["weight"].to_numpy()[owners])[strings] > 1]
-    is_crowded = forms["is_crowded"].to_numpy(zero_copy_only=False)[owners]
-    first_copies = windows[is_crowded][np.unique(strings[is_crowded], return_index=True)[1]]
-
-    def spans_of(marked_windows: np.ndarray, with_data: bool) -> pa.Table:
-        firsts, after_lasts = block.runs(np.bincount(marked_windows, minlength=len(block.data)) > 0)
-        holders, ends = block.owners(firsts), after_lasts + width - 1
-        data = [block.data[first:end].tobytes() if with_data else None for first, end in zip(firsts, ends)]
-        start, end = (np.array([firsts, ends]) - block.offsets[holders]).astype(np.int32)
-        keys = forms["key"].take(holders)
-        return pa.table({"key": keys, "start": start, "end": end, "data": pa.array(data, pa.binary())})
-
-    return pa.concat_tables([spans_of(repeated, with_data=False), spans_of(first_copies, with_data=True)])
+    block, scopes = TextBlock(forms["data"]), forms["scope"].to_numpy()
+    for width, strings in zip(widths, equal_strings(block.data, widths)):
+        fitting = np.clip(np.diff(block.offsets) - width + 1, 0, forms["windows"].to_numpy())
+        counts = fitting * np.isin(scopes, [_ALL_WIDTHS, width])
+        owners = np.repeat(np.arange(len(block)), counts)
+        starts = np.arange(len(owners)) - offsets_of(counts)[owners]
+        strings = strings[block.offsets[owners] + starts]
+        repeated = np.flatnonzero(np.bincount(strings, forms["weight"].to_numpy()[owners])[strings] > 1)
+        crowded = np.flatnonzero(forms["is_crowded"].to_numpy(zero_copy_only=False)[owners])
+        first_copies = np.sort(crowded[np.unique(strings[crowded], return_index=True)[1]])
+        for windows, with_data in ((repeated, False), (first_copies, True)):
+            yield _spans_of(forms, width, owners[windows], starts[windows], with_data)
+
+
+def _spans_of(forms: pa.RecordBatch, width: int, owners: np.ndarray, starts: np.ndarray, with_data: bool) -> pa.Table:
+    """One span for each run of consecutive windows of a form."""
+    bounds = np.flatnonzero(np.diff((owners << 32) + starts, prepend=-2, append=-2) != 1)
+    holders, start, end = owners[bounds[:-1]], starts[bounds[:-1]], starts[bounds[1:] - 1] + width
+    data = pa.nulls(len(holders), pa.binary())
+    if with_data:
+        contents = forms["data"].take(holders).to_pylist()
+        data = pa.array([content[first:last] for content, first, last in zip(contents, start, end)], data.type)
+    edges = np.array([np.full(len(holders), width), start, end], np.int32)
+    return pa.table([forms["key"].take(holders), *edges, data], names=["key", "width", "start", "end", "data"])
 
 
 def _merged(spans: DataFrame) -> DataFrame:
-    """Each key's `spans` in order, with those that overlap or touch joined."""
-    in_order = Window.partitionBy("key").orderBy("start", "end")
+    """Each key's `spans` in order, with those of one width that overlap or touch joined."""
+    in_order = Window.partitionBy("key", "width").orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    gaps = spans.distinct().withColumn("follows_gap", F.col("start") > reached)
-    runs = gaps.withColumn("run", F.count_if("follows_gap").over(in_order)).groupBy("key", "run")
-    joined = runs.agg(F.struct(F.min("start").alias("start"), F.max("end").alias("end")).alias("span"))
+    gaps = spans.distinct().repartition("key").withColumn("follows_gap", F.col("start") > reached)
+    runs = gaps.withColumn("run", F.count_if("follows_gap").over(in_order)).groupBy("key", "width", "run")
+    joined = runs.agg(F.struct("width", F.min("start").alias("start"), F.max("end").alias("end")).alias("span"))
     return joined.groupBy("key").agg(F.sort_array(F.collect_list("span")).alias("spans"))
 
 
