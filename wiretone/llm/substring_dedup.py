@@ -3,7 +3,8 @@
 No task can index the corpus, so it is first cut into overlapping pieces. The *anchor* of a window is the smallest hash
 of a shorter string inside it, and a piece is a stretch of windows with the same anchor. Equal windows have equal
 anchors, so each anchor's pieces can be searched on their own and nothing is missed. Pieces whose anchor is unique,
-which is most of a corpus, are never moved, and identical pieces are searched once, with their count.
+which is most of a corpus, are never moved. Identical pieces are counted, and repeat as a whole; they are searched once,
+and only for the sake of a piece without a twin that shares their anchor.
 
 Strings of two lengths are found in one search. Equal long windows begin with equal short ones, so the anchors of the
 short ones serve both, and the common prefixes of one transform give the repeats of either length.
@@ -104,11 +105,13 @@ def _repeated_spans(texts: DataFrame, widths: list[int], slack: int, block_bytes
     # A form is a piece's content, whichever texts it stands in.
     example = F.min(F.struct("key", "start")).alias("example")
     forms = save(pieces.groupBy("anchor", "digest", "scope", "length", "windows").agg(copies, example), "forms")
-    loads = save(forms.groupBy("anchor").agg(copies, F.sum("length").alias("load")), "anchor-loads")
-    weighted = lookup_counted(forms.withColumnRenamed("copies", "weight"), loads, ["anchor"], spread_by="digest")
+    load = F.sum("length").alias("load"), (F.min("copies") > 1).alias("is_settled")
+    loads = save(forms.groupBy("anchor").agg(copies, *load), "anchor-loads")
+    forms = save(lookup_counted(forms.withColumnRenamed("copies", "weight"), loads, ["anchor"], "digest"), "forms")
+    open_forms, open_bytes = forms.where("NOT is_settled"), loads.where("NOT is_settled").agg(F.sum("load")).first()[0]
     may_differ = F.lit(slack > 0) | (F.col("scope") == _ALL_WIDTHS)
-    contents = _read_forms(texts, weighted, save).withColumn("is_crowded", (F.col("load") > block_bytes) & may_differ)
-    searched = save(_search_forms(contents, loads.agg(F.sum("load")).first()[0] or 0, widths, block_bytes), "searched")
+    contents = _read_forms(texts, open_forms, save).withColumn("is_crowded", (F.col("load") > block_bytes) & may_differ)
+    searched = save(_search_forms(contents, open_bytes or 0, widths, block_bytes), "searched")
     spans = searched.where("data IS NULL").drop("data")
     passed_on = searched.where("data IS NOT NULL").select(
         F.unhex(F.md5(F.concat_ws(":", F.hex("key"), "width", "start"))).alias("key"),
@@ -121,11 +124,24 @@ def _repeated_spans(texts: DataFrame, widths: list[int], slack: int, block_bytes
         deeper = _repeated_spans(passed_on.select(texts.columns), widths, slack // SLACK_DIVISOR, block_bytes, save)
         spans = spans.union(_shifted(deeper.join(passed_on, "key"), "form"))
 
-    by_form = _merged(spans).withColumnRenamed("key", "digest").join(forms.select("digest", "copies"), "digest")
+    by_form = _merged(spans).withColumnRenamed("key", "digest").join(open_forms.select("digest", "weight"), "digest")
+    twins = forms.where("is_settled").select("digest", _whole_form(widths).alias("spans"), "weight")
+    by_form = by_form.union(twins).withColumnRenamed("weight", "copies")
     found = lookup_counted(pieces, save(by_form, "form-spans"), ["digest"], spread_by="row")
     return _shifted(found.select("key", F.col("start").alias("shift"), F.inline("spans")), "key")
 
 
+def _whole_form(widths: list[int]) -> Column:
+    """The spans of a form all of whose windows repeat."""
+
+    def span(width: int) -> Column:
+        end = F.least("length", F.col("windows") + width - 1)
+        has_windows = F.col("scope").isin(_ALL_WIDTHS, width) & (end >= width)
+        return F.when(has_windows, F.struct(F.lit(width).alias("width"), F.lit(0).alias("start"), end.alias("end")))
+
+    return F.array_compact(F.array(*map(span, widths)))
+
+
 def _shifted(spans: DataFrame, key: str) -> DataFrame:
     edges = ((F.col(edge) + F.col("shift")).alias(edge) for edge in ("start", "end"))
     return spans.select(F.col(key).alias("key"), "width", *edges)
