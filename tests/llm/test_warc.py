@@ -12,7 +12,7 @@ from wiretone.llm import warc
 PAGES = "page_id long, url string, html string"
 
 
-def record(block: bytes, number: int = 0) -> bytes:
+def record(block: bytes, number: int | str = 0) -> bytes:
     head = f"WARC/1.0\r\nWARC-Type: resource\r\nWARC-Target-URI: urn:{number}\r\ncontent-length:\r\n {len(block)}"
     return head.encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
 
@@ -63,6 +63,18 @@ def test_decoys_that_lead_back_into_the_true_chain_are_rejected(spark, tmp_path)
     assert sorted(found) == sorted([(f"urn:{number}", block) for number, block in enumerate(blocks)] * 2)
 
 
+def test_megabytes_of_false_record_starts_are_read_in_linear_time(spark, tmp_path):
+    starts = b"WARC/1.0 ", b"WARC/1.0\r\n", b"x: WARC/1.1\r\n", b"Content-Length: 0\r\nx: WARC/1.0\r\n"
+    blocks = [start * (2_000_000 // len(start)) + ending for start in starts for ending in (b"", b"\r\n" * 3)]
+    (tmp_path / "magic.warc").write_bytes(b"".join(record(block, number) for number, block in enumerate(blocks)))
+    assert [bytes(row.payload) for row in warc.read_warc(spark, str(tmp_path)).orderBy("offset").collect()] == blocks
+
+
+def test_a_true_record_may_have_a_header_that_ends_like_a_record_start(spark, tmp_path):
+    (tmp_path / "odd.warc").write_bytes(b"".join(record(b"block %d" % number, "WARC/1.1") for number in range(9)))
+    assert warc.read_warc(spark, str(tmp_path), split_bytes=250).count() == 9
+
+
 def test_a_cut_file_fails_unless_reading_is_lenient(spark, tmp_path):
     # Deliberately cut short for the test.
     (tmp_path / "cut.warc").write_bytes(record(b"whole") + record(DECOYS)[:-30])

@@ -12,7 +12,7 @@ import math
 import re
 import string
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from datetime import UTC, datetime
 from functools import partial
 from itertools import chain
@@ -30,7 +30,8 @@ from wiretone.llm.frames import id_order, lookup_counted, scratch_tables, utf8
 from wiretone.plans.workspace import materialize
 from wiretone.sources.files import Folder
 
-RECORD_MAGIC, GZIP_MAGIC = b"WARC/1.", b"\x1f\x8b\x08"
+RECORD_MAGIC, GZIP_MAGIC = rb"WARC/1\.[01]\r\n", rb"\x1f\x8b\x08"
+VERSION_BYTES = len("WARC/1.0")
 BLANK_LINE = b"\r\n\r\n"
 IDENTICAL_PAYLOAD_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
@@ -150,7 +151,8 @@ def read_warc(spark: SparkSession, path: str, split_bytes: int = 4 * 1024**2, st
     Header names are in lower case, and the payload of an HTTP message is its body. Files named `.gz` must hold one gzip
     member per record. Text that looks like a record inside a payload is never taken for one. Empty files and folders
     have no records. A file that is damaged or cut short fails the read, or without `strict` ends at its last good
-    record. A task holds one split of `split_bytes` and the records that start in it at a time.
+    record. A task holds one split of `split_bytes` and the records that start in it at a time, and its work
+    stays in proportion to the split however many false record starts a payload has.
     """
     files = spark.read.format("binaryFile").load(path).select(F.col("_metadata.file_path").alias("path"), "length")
     files = files.where("length > 0")
@@ -182,16 +184,32 @@ def _reachable(file_starts: DataFrame, links: DataFrame, max_hops: int) -> DataF
 def _candidate_links(batches: Iterator[pa.RecordBatch], split_bytes: int) -> Iterator[pa.RecordBatch]:
     """For each candidate record of a split, its first successor beyond the split. Jumps inside it are made here."""
     for path, start, end, read in _open_splits(batches, split_bytes):
-        magic, parse = (GZIP_MAGIC, _gzip_record) if path.endswith(".gz") else (RECORD_MAGIC, _plain_record)
-        found = re.finditer(re.escape(magic), read(start, end - start + len(magic) - 1))
-        successors = {}
-        for offset in reversed([start + match.start() for match in found]):
-            if record := parse(read, offset):
-                successors[offset] = successors.get(record[0], record[0])
+        magic, follow = (GZIP_MAGIC, _gzip_successors) if path.endswith(".gz") else (RECORD_MAGIC, _plain_successors)
+        found = re.finditer(magic, read(start, end - start + VERSION_BYTES + 1))
+        candidates, successors = [offset for match in found if (offset := start + match.start()) < end], {}
+        for offset, successor in follow(read, reversed(candidates)):
+            successors[offset] = successors.get(successor, successor)
         leaving = {offset: successor for offset, successor in successors.items() if successor >= end}
         yield pa.record_batch([[path] * len(leaving), list(leaving), list(leaving.values())], LINKS)
 
 
+def _plain_successors(read: ReadAt, descending: Iterable[int]) -> Iterator[tuple[int, int]]:
+    """A candidate whose head runs on into the next one takes over its end and length, so no line is read twice."""
+    later = head_end = length = None
+    for offset in descending:
+        own = read(offset, later + VERSION_BYTES + len(BLANK_LINE) - offset) if later else _read_head(read, offset)
+        head, blank_line, _ = own.partition(BLANK_LINE)
+        if blank_line:
+            head_end, length = offset + len(head) + len(BLANK_LINE), None
+        later, length = offset, _headers(head).get("content-length") if length is None else length
+        if head_end and (successor := _record_end(read, head_end, length)):
+            yield offset, successor
+
+
+def _gzip_successors(read: ReadAt, descending: Iterable[int]) -> Iterator[tuple[int, int]]:
+    return ((offset, record[0]) for offset in descending if (record := _gzip_record(read, offset)))
+
+
 def _read_records(batches: Iterator[pa.RecordBatch], split_bytes: int, strict: bool) -> Iterator[pa.RecordBatch]:
     """The records from each verified offset to the end of its split."""
     for path, offset, end, read in _open_splits(batches, split_bytes):
@@ -230,20 +248,32 @@ def _read_at(file: pa.NativeFile, fetched_start: int, fetched: bytes, offset: in
 
 def _plain_record(read: ReadAt, offset: int) -> tuple[int, dict[str, str], Callable[[], bytes]] | None:
     """If a well-formed record starts at `offset`: its successor, its headers, and a function that reads its block."""
+    head = _read_head(read, offset)
+    headers, start = _headers(head.removesuffix(BLANK_LINE)), offset + len(head)
+    if re.match(RECORD_MAGIC, head) and (successor := _record_end(read, start, headers.get("content-length"))):
+        return successor, headers, partial(read, start, int(headers["content-length"]))
+    return None
+
+
+def _read_head(read: ReadAt, offset: int) -> bytes:
+    """The bytes up to and including the next blank line, or none if anything but header lines goes on without one."""
     size = READ_BYTES
     while BLANK_LINE not in (data := read(offset, size)):
         if len(data) < size or not all(b":" in line or line[:1].isspace() for line in data.split(b"\r\n")[1:-1]):
-            return None
+            return b""
         size *= 4
-    head = data[: data.index(BLANK_LINE)]
-    version, *lines = re.sub(r"\r\n[ \t]+", " ", head.decode(errors="replace")).split("\r\n")
-    headers = {name.lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
-    if version not in ("WARC/1.0", "WARC/1.1") or not re.fullmatch("[0-9]{1,18}", headers.get("content-length", "")):
-        return None
-    start, length = offset + len(head) + len(BLANK_LINE), int(headers["content-length"])
-    if read(start + length, len(BLANK_LINE)) != BLANK_LINE:
+    return data[: data.index(BLANK_LINE) + len(BLANK_LINE)]
+
+
+def _headers(head: bytes) -> dict[str, str]:
+    _, *lines = re.sub(r"\r\n[ \t]+", " ", head.decode(errors="replace")).split("\r\n")
+    return {name.lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
+
+
+def _record_end(read: ReadAt, block_start: int, length: str | None) -> int | None:
+    if not re.fullmatch("[0-9]{1,18}", length or "") or read(block_start + int(length), len(BLANK_LINE)) != BLANK_LINE:
         return None
-    return start + length + len(BLANK_LINE), headers, partial(read, start, length)
+    return block_start + int(length) + len(BLANK_LINE)
 
 
 def _gzip_record(read: ReadAt, offset: int) -> tuple[int, dict[str, str], Callable[[], bytes]] | None:
