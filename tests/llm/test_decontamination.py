@@ -26,7 +26,7 @@ def plain_overlap(text: str | None, items: list[tuple]) -> tuple:
     return len(words), sorted(hit), sorted(map(str, ids - {None})), len(hit), bool(hit) and 20 * len(hit) >= len(words)
 
 
-@pytest.mark.parametrize("pass_bytes", [10**6, 250])
+@pytest.mark.parametrize("pass_bytes", [10**6, 80])
 def test_overlap_equals_brute_force(spark, pass_bytes):
     draw, long, other = random.Random(0), prose(1, 40), prose(2, 13)
     items = [(9, long), (9, long), (10, long[:120]), (3, other), (4, "two, words"), (None, "one"), (6, None), (7, "?!")]
@@ -42,6 +42,15 @@ def test_overlap_equals_brute_force(spark, pass_bytes):
         assert (row.n_words, row.hit_words, row.item_ids, row.n_hit, row.contaminated) == plain_overlap(row.text, items)
 
 
+def test_a_window_that_thousands_of_items_share_is_verified_once(spark):
+    preamble = prose(0, 40)
+    items = [(number, f"{preamble} question{number}") for number in range(4_000)] + [(-1, "0 " * 100_000)]
+    docs = documents(spark, [(1, f"{preamble} then " * 500), (2, "0 " * 200_000)])
+    found = decontamination.find_contamination(docs, spark.createDataFrame(items, ITEMS))
+    expected = [(1, 20_000, sorted(map(str, range(4_000)))), (2, 200_000, ["-1"])]
+    assert sorted(found.select("doc_id", "n_hit", "item_ids").collect()) == expected
+
+
 def test_a_hash_collision_is_not_a_hit(spark):
     word, twin = ("".join(letters[n.bit_count() % 2] for n in range(2048)) for letters in ("ab", "ba"))
     assert len({RollingHash(np.frombuffer(text.encode(), np.uint8)).windows(2048)[0] for text in (word, twin)}) == 1

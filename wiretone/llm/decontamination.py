@@ -2,16 +2,17 @@
 
 import math
 import re
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wiretone.llm.blocks import RollingHash, TextBlock, covered, map_blocks, offsets_of
 from wiretone.llm.frames import unused_name, utf8, with_fields
+from wiretone.plans.lookups import lookup
 from wiretone.plans.workspace import materialize
 
 # Words are runs of ASCII letters and digits and of any character outside ASCII.
@@ -20,6 +21,9 @@ WORD = rb"[0-9A-Za-z\x80-\xff]+"
 NORMAL_BYTES = b"".join(bytes([code]).lower() if re.match(WORD, bytes([code])) else b" " for code in range(256))
 # How much benchmark text one broadcast covers. Its index takes about eight times as much.
 PASS_BYTES = 8 * 1024**2
+BROADCASTS_PER_SCAN = 4
+
+_FINDINGS = ("hit_words", "item_ids")
 
 
 def find_contamination(
@@ -40,28 +44,50 @@ def find_contamination(
     Null texts have no words, on either side. An item with a null id hits words but is not listed. Repeated documents
     are each judged, repeated items count once, and either table may be empty.
 
-    Documents are never shuffled. Windows are broadcast as a hash set and every hit is verified word for word. A
-    benchmark of more than `pass_bytes` is split, and the documents are scanned once for each part.
+    Distinct windows are broadcast as a hash set, and every hit is verified word for word, once however many items share
+    it. A text of any length is scanned whole, at some tens of bytes of memory for each of its own. A benchmark is split
+    into broadcasts of `pass_bytes`. Up to `BROADCASTS_PER_SCAN` of them take one scan and no shuffle; of any further
+    scans only the hits are stored, and joined to the last.
     """
     items = benchmark.select(F.col("item_id").cast("string"), utf8("text").alias("text")).distinct()
-    passes = max(1, math.ceil((items.agg(F.sum(F.length("text"))).first()[0] or 0) / pass_bytes))
-    earlier = unused_name("earlier")
-    for number in range(passes):
-        share = items.where(F.pmod(F.hash("item_id", "text"), F.lit(passes)) == number).toArrow()
-        index = docs.sparkSession.sparkContext.broadcast(_index_windows(share, window_words))
-        fields = "n_words long, hit_words array<int>, item_ids array<string>"
-        found = map_blocks(text_column, partial(_scan, shared_index=index), fields)
-        if number:
-            docs = materialize(docs.withColumn(earlier, F.struct("hit_words", "item_ids")), "benchmark-hits")
-            both = {name: F.sort_array(F.array_union(name, F.col(earlier)[name])) for name in ("hit_words", "item_ids")}
-            docs = with_fields(docs, found).withColumns(both).drop(earlier)
-        else:
-            docs = with_fields(docs, found)
+    parts = range(max(1, math.ceil((items.agg(F.sum(F.length("text"))).first()[0] or 0) / pass_bytes)))
+
+    def broadcast(part: int) -> Broadcast:
+        share = items.where(F.pmod(F.hash("item_id", "text"), F.lit(len(parts))) == part).toArrow()
+        return docs.sparkSession.sparkContext.broadcast(_index_windows(share, window_words))
+
+    *earlier, last = (parts[first : first + BROADCASTS_PER_SCAN] for first in parts[::BROADCASTS_PER_SCAN])
+    stored = [_stored_hits(docs, text_column, list(map(broadcast, scan))) for scan in earlier]
+    docs = with_fields(docs, _scanned(text_column, list(map(broadcast, last))))
+    if stored:
+        docs = _with_stored_hits(docs, reduce(lambda hits, more: hits.union(more), stored), text_column)
     hits = F.size("hit_words").cast("long")
     contaminated = (hits > 0) & (100 * hits >= min_percent * F.col("n_words"))
     return docs.withColumns({"n_hit": hits, "contaminated": contaminated})
 
 
+def _scanned(text_column: str, indexes: list[Broadcast]) -> Column:
+    fields = "n_words long, hit_words array<int>, item_ids array<string>"
+    return map_blocks(text_column, partial(_scan, indexes=indexes), fields)
+
+
+def _stored_hits(docs: DataFrame, text_column: str, indexes: list[Broadcast]) -> DataFrame:
+    found = docs.select(F.sha2(utf8(text_column), 256).alias("digest"), _scanned(text_column, indexes).alias("found"))
+    hits = materialize(found.select("digest", "found.*").where(F.size("hit_words") > 0), "benchmark-hits")
+    for index in indexes:
+        index.unpersist()
+    return hits
+
+
+def _with_stored_hits(docs: DataFrame, hits: DataFrame, text_column: str) -> DataFrame:
+    gathered = F.struct(*(F.flatten(F.collect_set(name)).alias(name) for name in _FINDINGS)).alias("stored")
+    by_text, stored = materialize(hits.groupBy("digest").agg(gathered), "benchmark-hits"), unused_name("stored")
+    digest, origin = F.sha2(utf8(text_column), 256).alias("digest"), F.spark_partition_id().alias("origin")
+    joined = lookup(docs.select(F.struct("*").alias("row"), digest, origin), by_text, ["digest"], ["origin"])
+    both = {name: F.sort_array(F.array_union(name, F.coalesce(F.col(stored)[name], name))) for name in _FINDINGS}
+    return joined.select("row.*", F.col("stored").alias(stored)).withColumns(both).drop(stored)
+
+
 def cut_hit_spans(found: DataFrame, text_column: str = "text") -> DataFrame:
     """Remove each run of hit words from the texts of `find_contamination`, for those who would keep the documents."""
 
@@ -100,7 +126,7 @@ class _Words:
 
 
 def _index_windows(items: pa.Table, window_words: int) -> dict:
-    """The items' windows, sorted by hash, behind a table of the occupied hash slots."""
+    """The distinct windows, each with its items, sorted by hash and behind a table of the occupied hash slots."""
     words = _Words(TextBlock(items["text"].combine_chunks()))
     lengths = np.minimum(words.counts, window_words)[words.owners]
     firsts = np.flatnonzero(np.arange(len(lengths)) + lengths <= np.cumsum(words.counts)[words.owners])
@@ -109,34 +135,49 @@ def _index_windows(items: pa.Table, window_words: int) -> dict:
     occupied = np.zeros(1 << (8 * len(hashes) + 2**20).bit_length(), bool)
     occupied[hashes.view(np.int64) & (len(occupied) - 1)] = True
     order = np.argsort(hashes)
-    windows = np.column_stack([words.owners[firsts], words.starts[firsts], words.ends[ends - 1]]).astype(np.uint32)
+    hashes, extents = hashes[order], np.column_stack([words.starts[firsts], words.ends[ends - 1]])[order]
+    originals, seen, repeats = np.arange(len(hashes)), {}, np.flatnonzero(hashes[1:] == hashes[:-1])
+    for window in np.union1d(repeats, repeats + 1).tolist():
+        originals[window] = seen.setdefault(b" ".join(words.text[slice(*extents[window])].split()), window)
+    pairs = np.unique(originals << 32 | words.owners[firsts][order])
+    distinct, first_items = np.unique(pairs >> 32, return_index=True)
     return {
         "lengths": np.unique(lengths).tolist(),
         "occupied": occupied,
-        "hashes": hashes[order],
-        "windows": windows[order],
+        "hashes": hashes[distinct],
+        "extents": extents[distinct].astype(np.uint32),
+        "first_items": np.append(first_items, len(pairs)).astype(np.uint32),
+        "items": pairs.astype(np.uint32),
         "text": words.text,
         "item_ids": items["item_id"].to_pylist(),
     }
 
 
-def _scan(block: TextBlock, shared_index: Broadcast) -> dict:
-    index, words = shared_index.value, _Words(block)
+def _occurrences(words: _Words, index: dict, length: int) -> np.ndarray:
+    """The first word and the window of each verified occurrence of a window of that length."""
+    hashes = words.hashes.windows(length)
+    likely = np.flatnonzero(index["occupied"][hashes.view(np.int64) & (len(index["occupied"]) - 1)])
+    likely = words.within_one_text(likely, length)
+    lows, highs = (np.searchsorted(index["hashes"], hashes[likely], side) for side in ("left", "right"))
+    verified = []
+    for first, low, high in np.column_stack([likely, lows, highs])[lows < highs].tolist():
+        own = words.text[words.starts[first] : words.ends[first + length - 1]].split()
+        same_hash = enumerate(index["extents"][low:high].tolist(), low)
+        verified += [(first, window) for window, (start, end) in same_hash if index["text"][start:end].split() == own]
+    return np.array(verified, np.int64).reshape(-1, 2).T
+
+
+def _scan(block: TextBlock, indexes: list[Broadcast]) -> dict:
+    words = _Words(block)
     is_hit, item_ids = np.zeros(len(words.starts), bool), [set() for _ in range(len(block))]
-    for length in index["lengths"]:
-        hashes = words.hashes.windows(length)
-        likely = np.flatnonzero(index["occupied"][hashes.view(np.int64) & (len(index["occupied"]) - 1)])
-        likely = words.within_one_text(likely, length)
-        lows, highs = (np.searchsorted(index["hashes"], hashes[likely], side) for side in ("left", "right"))
-        verified = []
-        for first, low, high in np.column_stack([likely, lows, highs])[lows < highs].tolist():
-            window = words.text[words.starts[first] : words.ends[first + length - 1]].split()
-            entries = index["windows"][low:high].tolist()
-            if items := [item for item, start, end in entries if index["text"][start:end].split() == window]:
-                verified.append(first)
-                item_ids[words.owners[first]].update(index["item_ids"][item] for item in items)
-        if verified:
-            is_hit |= covered(np.array(verified), length, len(is_hit))
+    for index, length in ((shared.value, length) for shared in indexes for length in shared.value["lengths"]):
+        firsts, windows = _occurrences(words, index, length)
+        if len(firsts):
+            is_hit |= covered(firsts, length, len(is_hit))
+            owners, bounds = np.unique(words.owners[firsts], return_index=True)
+            for owner, own in zip(owners, np.split(windows, bounds[1:])):
+                lists = [index["items"][slice(*index["first_items"][window : window + 2])] for window in np.unique(own)]
+                item_ids[owner].update(index["item_ids"][item] for item in np.unique(np.concatenate(lists)))
     hits, first_words = np.flatnonzero(is_hit), offsets_of(words.counts)
     return {
         "n_words": words.counts,
