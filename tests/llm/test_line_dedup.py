@@ -21,7 +21,8 @@ def plain_removed(texts: list, min_lines: int, min_chars: int) -> list[list[int]
     for text in texts:
         removed = set()
         for numbers, run in plain_runs(text):
-            if run in seen and (len(run) >= min_lines or sum(map(len, run)) * (copies[run] - 1) >= min_chars):
+            chars = sum(len(line) for line in run if any(map(str.isalnum, line)))
+            if run in seen and (len(run) >= min_lines or chars * (copies[run] - 1) >= min_chars):
                 removed.update(range(numbers[0], numbers[-1] + 1))
             seen.add(run)
         result.append(sorted(removed))
@@ -46,7 +47,7 @@ def test_suffix_array_and_prefixes_equal_sorting(spark, few_hot_keys):
 @pytest.mark.parametrize(("min_lines", "min_chars"), [(2, 50), (4, 12), (4, 60)])
 def test_deleted_lines_equal_brute_force(spark, few_hot_keys, min_lines, min_chars):
     draw = random.Random(min_lines)
-    lines = ["a", "b", "c", "a ", "", " \r", "é" * 6, "seven 7", "x" * 50, *(f"{number}" for number in range(6))]
+    lines = ["a", "b", "};", "a ", "", " \r", "é" * 6, "seven 7", "x" * 50, *(f"{number}" for number in range(6))]
     texts = ["\n".join(draw.choices(lines, k=draw.randint(1, 7))) for _ in range(120)]
     texts += [*ODD_TEXTS, *ODD_TEXTS, *texts[:5], "z\n" * 6, *[f"{prose(0, 30_000)}\nend"] * 2]
     docs = with_clashes(documents(spark, list(enumerate(texts))))
@@ -57,15 +58,16 @@ def test_deleted_lines_equal_brute_force(spark, few_hot_keys, min_lines, min_cha
         assert row.text == (text and "\n".join(kept))
 
 
-def test_a_short_footer_of_many_documents_goes_and_a_chance_repeat_stays(spark):
-    bodies = [prose(number, 12) for number in range(60)]
-    pages = [(number, f"*\n{body}\nContact us") for number, body in enumerate(bodies)]
-    by_chance = [(100, "Is it so?\nYes."), *[(101, "Yes.\nSo it is.")] * 20]
+def test_a_short_footer_of_many_documents_goes_but_a_brace_and_a_chance_repeat_stay(spark):
+    bodies = [f"{prose(number, 12)} {{\n}}\n{prose(100 + number, 3)}" for number in range(60)]
+    pages = [(number, f"{body}\nContact us") for number, body in enumerate(bodies)]
+    by_chance = [(100, "Is it so?\nYes."), (101, "Yes.\nSo it is.")]
     cleaned = remove_repeated_lines(documents(spark, pages + by_chance)).select("doc_id", "text")
     assert sorted(map(tuple, cleaned.collect())) == [pages[0], *enumerate(bodies[1:], 1), *by_chance]
 
 
-def test_null_ids_come_last_and_repeated_rows_share_their_result(spark):
-    rows = [(None, "a\nx"), (5, "a\nb"), (5, "a\nb"), (6, "b\nc"), (6, "b\nc"), (7, "d\ne"), (7, "f\nd")]
-    texts = sorted(row.text for row in remove_repeated_lines(documents(spark, rows), min_lines=1).collect())
-    assert texts in (["a\nb", "a\nb", "c", "c", *tied, "x"] for tied in (["d\ne", "f"], ["e", "f\nd"]))
+def test_null_ids_come_last_and_repeated_rows_are_copies(spark, few_hot_keys):
+    rows = [*[(None, "a\nx")] * 3, (5, "a\nb"), (5, "a\nb"), (6, "b\nc"), (6, "b\nc"), (7, "d\ne"), (7, "f\nd")]
+    cleaned = collect_keeping_clashes(remove_repeated_lines(with_clashes(documents(spark, rows)), min_lines=1))
+    texts = sorted(row.text for row in cleaned)
+    assert texts in (["", "", "", "", "a\nb", "c", *tied, "x"] for tied in (["d\ne", "f"], ["e", "f\nd"]))

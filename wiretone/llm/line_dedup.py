@@ -29,15 +29,16 @@ def remove_repeated_lines(
 
     A run counts if it has `min_lines` lines, or if all its later copies together have `min_chars` characters. A single
     line of any length therefore counts once it recurs often enough, as a header or footer does: the shorter it is, the
-    likelier it recurs by chance, and the more copies it takes.
+    likelier it recurs by chance, and the more copies it takes. A line without a letter or digit, such as a closing
+    brace, adds no characters.
 
     Earlier means in a document with a smaller id, or higher up in the same one; the first occurrence of a line is
     therefore never deleted. Lines are split at `\\n`, numbered from 0, and compared by a 128-bit digest. Blank lines do
     not interrupt a run, and go only when inside one. No run crosses from one document to the next.
 
     Every row is returned, with an empty text if nothing is left. Null and empty texts stay as they are. Null ids come
-    last, and a hash of the text orders equal ids. Rows equal in both id and text are one document, and each gets its
-    result. An empty table stays empty.
+    last, and a hash of the text orders equal ids. Of rows equal in both id and text, any one comes first and the
+    others are its copies. An empty table stays empty. A repeated run of n lines takes log2(n) passes over its lines.
     """
     if min_lines < 1:
         raise ValueError("min_lines must be at least 1")
@@ -48,20 +49,38 @@ def remove_repeated_lines(
         suffixes = save(lines.join(suffix_array(lines, save), "position"), "line-suffixes")
         later = _later_runs(suffixes, min_lines, min_chars, save)
         numbers = later.withColumn("cut", F.explode(F.sequence("number", "run_end")))
-        findings = materialize(numbers.groupBy("key").agg(F.sort_array(F.collect_set("cut")).alias("finding")), "cuts")
+        cuts = {"first": F.when(~F.col("only_in_copies"), F.col("cut")), "copy": F.col("cut")}
+        finding = F.struct(*(F.sort_array(F.collect_set(cut)).alias(name) for name, cut in cuts.items()))
+        findings = materialize(numbers.groupBy("key").agg(finding.alias("finding")), "cuts")
     found = unused_name("lines")
-    marked = attach_by_document(docs, findings, key, found)
+    marked = _own_cuts(attach_by_document(docs, findings, key, found), findings, key, found)
     text = F.when(F.col(found).isNull(), F.col(text_column)).otherwise(_without_lines(text_column, F.col(found)))
     return marked.withColumns({text_column: text, removed_column: F.coalesce(found, F.array())}).drop(found)
 
 
+def _own_cuts(marked: DataFrame, findings: DataFrame, key: Column, found: str) -> DataFrame:
+    """Narrow `found` to the cuts of a first row or of a copy. Only repeated rows, if any, are numbered for that."""
+    first, copy = F.col(found)["first"], F.col(found)["copy"]
+    if findings.where("finding.first <> finding.copy").isEmpty():
+        return marked.withColumn(found, first)
+    whole_rows = F.struct("*").alias("whole"), key.alias("key"), F.monotonically_increasing_id().alias("row")
+    repeated = materialize(marked.where(first != copy).select(*whole_rows), "repeated-rows")
+    groups = repeated.groupBy("key").agg(F.min("row").alias("first_row"), F.count("*").alias("copies"))
+    placed = lookup_counted(repeated, materialize(groups, "first-rows"), ["key"], spread_by="row")
+    cuts = F.col("whole")[found]
+    own = F.when(F.col("row") == F.col("first_row"), cuts["first"]).otherwise(cuts["copy"])
+    chosen = placed.select(F.col("whole").withField(found, own).alias("whole")).select("whole.*")
+    return marked.where(first.eqNullSafe(copy)).withColumn(found, first).union(chosen)
+
+
 def _recurring_lines(texts: DataFrame, save: SaveTable) -> DataFrame:
     """The lines that occur more than once, as sequences for `suffix_array`. Any other line ends a sequence."""
     lines = texts.withColumn("row", F.monotonically_increasing_id()).select(
         "id", "key", "row", F.posexplode(F.split("text", "\n")).alias("number", "line")
     )
+    chars = F.when(F.col("line").rlike(r"[\p{L}\p{N}]"), F.length("line")).otherwise(0)
     lines = lines.where(F.col("line").rlike(r"\S")).withColumns(
-        {"position": F.monotonically_increasing_id(), "digest": F.unhex(F.md5("line")), "chars": F.length("line")}
+        {"position": F.monotonically_increasing_id(), "digest": F.unhex(F.md5("line")), "chars": chars}
     )
     lines = save(lines.drop("line"), "lines")
     counted = lines.groupBy("digest").agg(F.min("position").alias("symbol"), F.count("*").alias("copies"))
@@ -82,7 +101,7 @@ def _with_runs(lines: DataFrame, min_lines: int) -> DataFrame:
         )
         for further in range(min_lines)
     ]
-    return lines.withColumn("runs", F.array(*runs)).drop("row", "chars")
+    return lines.withColumn("runs", F.array(*runs)).drop("chars")
 
 
 def _later_runs(suffixes: DataFrame, min_lines: int, min_chars: int, save: SaveTable) -> DataFrame:
@@ -92,16 +111,14 @@ def _later_runs(suffixes: DataFrame, min_lines: int, min_chars: int, save: SaveT
     """
     intervals = lcp_intervals(suffixes, range(1, min_lines + 1))
     runs = intervals.select("*", F.posexplode("intervals").alias("depth", "interval"))
-    runs = runs.withColumns({"run": F.get("runs", "depth"), "place": id_order("id", "key", "number")})
+    runs = runs.withColumns({"run": F.get("runs", "depth"), "place": id_order("id", "key", "number", "row")})
     repeat = ["depth", "interval"]
     runs = save(runs.where("run.run_end IS NOT NULL").select(*repeat, "place", "run.*"), "line-runs")
-    # Rows equal in id and text share their places, so they do not make a run look more frequent.
-    repeats = runs.groupBy(repeat).agg(
-        F.min("place").alias("first"), F.count("*").alias("copies"), F.count_distinct("place").alias("places")
-    )
-    runs = lookup_counted(runs, save(repeats.where("places > 1"), "repeats"), repeat, spread_by="place")
-    counts = (F.col("depth") + 1 == min_lines) | (F.col("chars") * (F.col("places") - 1) >= min_chars)
-    return runs.where(counts).where("place > first").select("place.key", "place.number", "run_end")
+    repeats = runs.groupBy(repeat).agg(F.min("place").alias("first"), F.count("*").alias("copies"))
+    runs = lookup_counted(runs, save(repeats.where("copies > 1"), "repeats"), repeat, spread_by="place")
+    counts = (F.col("depth") + 1 == min_lines) | (F.col("chars") * (F.col("copies") - 1) >= min_chars)
+    only_in_copies = F.expr("place.key = first.key AND place.number = first.number").alias("only_in_copies")
+    return runs.where(counts).where("place > first").select("place.key", "place.number", "run_end", only_in_copies)
 
 
 def _without_lines(text_column: str, numbers: Column) -> Column:
