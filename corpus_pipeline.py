@@ -1,7 +1,8 @@
 """From raw documents to token ids: filter by quality, remove repeated lines, near copies and benchmark text, encode.
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder, and all but the last
-return the columns that they were given. No stage fails on nulls, repeated rows or an empty table.
+return the columns that they were given. No stage fails on nulls, repeated rows or an empty table. Each takes texts of
+any length whole, needs only `doc_id` and `text`, and is not disturbed by the names of other columns.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,10 @@ from wiretone.llm.frames import unused_name
 from wiretone.llm.queries import default_vocabulary, read_table, token_digests
 from wiretone.plans.workspace import materialize
 
+# What has to be left of a document that loses lines: as many words as the quality rules demand, and this share.
+MIN_WORDS_LEFT = 20
+MIN_SHARE_LEFT = 0.2
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are too short, repetitive or mostly boilerplate, null and empty texts among them."""
@@ -20,12 +25,18 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later copies of runs of lines and update `n_chars`. A document goes if that leaves it without a word."""
-    removed = unused_name("removed")
-    is_whole = F.size(removed) == 0
-    cleaned = line_dedup.remove_repeated_lines(docs, removed_column=removed)
-    n_chars = F.when(is_whole, F.col("n_chars")).otherwise(F.length("text"))
-    return cleaned.where(is_whole | F.col("text").rlike(r"\S")).withColumn("n_chars", n_chars).drop(removed)
+    """Delete later copies of runs of lines, and update `n_chars` if it is there. Null and empty texts stay.
+
+    A document that loses lines goes if too little is left. Such remains are mostly the changed lines of a near copy,
+    which no longer resemble their original and so would pass the next stage.
+    """
+    removed, size = unused_name("removed"), unused_name("size")
+    cleaned = line_dedup.remove_repeated_lines(docs.withColumn(size, F.octet_length("text")), removed_column=removed)
+    is_whole, has_words = F.size(removed) == 0, F.col("text").rlike(rf"\A(?:\s*+\S++){{{MIN_WORDS_LEFT}}}")
+    kept = cleaned.where(is_whole | (has_words & (F.octet_length("text") > MIN_SHARE_LEFT * F.col(size))))
+    if "n_chars" in docs.columns:
+        kept = kept.withColumn("n_chars", F.when(is_whole, F.col("n_chars")).otherwise(F.length("text")))
+    return kept.drop(removed, size)
 
 
 def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,11 +1,15 @@
 import hashlib
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.samples import collect_keeping_clashes, documents, prose, with_clashes
-from wiretone.llm.queries import read_table
+from tests.llm.test_decontamination import plain_overlap
+from tests.llm.test_line_dedup import plain_removed
+from tests.llm.test_queries import plain_components, sha256, stored
+from wiretone.llm.queries import quality_verdicts, read_table
 from wiretone.plans.workspace import materialize
 
 
@@ -45,5 +49,34 @@ def test_each_stage_removes_what_was_planted_for_it_and_keeps_clean_documents(sp
     assert {row.decoded_sha256 for row in encoded} == {hashlib.sha256(text.encode()).hexdigest() for text in texts}
 
 
+def test_the_whole_run_equals_plain_versions_of_the_stages_after_the_first(spark, data_root):
+    folder = str(data_root / "sf0.001")
+    good = {row.doc_id for row in quality_verdicts(spark, folder).where("kept").collect()}
+    docs, left = [row for row in stored(folder, "documents", "doc_id", "text") if row[0] in good], {}
+    for (doc_id, text), removed in zip(docs, plain_removed([text for _, text in docs], 2, 50)):
+        rest = "\n".join(line for number, line in enumerate(text.split("\n")) if number not in removed)
+        if not removed or (len(rest.encode().split()) >= 20 and 5 * len(rest.encode()) > len(text.encode())):
+            left[doc_id] = rest
+    items, firsts = stored(folder, "benchmark", "item_id", "text"), {row[2] for row in plain_components(left.items())}
+    expected = {doc_id: sha256(left[doc_id]) for doc_id in firsts if not plain_overlap(left[doc_id], items)[-1]}
+    assert dict(corpus_pipeline.run(spark, folder).select("doc_id", "decoded_sha256").collect()) == expected
+
+
+@pytest.mark.parametrize(
+    ("name", "kept"),
+    [
+        ("line_dedup", [1, 2, 3, 4]),
+        ("simhash_near_dedup", [1, 3, 4]),
+        ("benchmark_decontamination", [1, 2, 3, 3, 4, 5]),
+        ("bpe_encoding", [1, 2, 3, 3, 4, 5]),
+    ],
+)
+def test_each_later_stage_alone_takes_odd_rows_with_only_ids_and_texts(spark, data_dir, name, kept):
+    long = f"{prose(0, 30_000)}\n{prose(1, 30)}"
+    rows = [(1, None), (2, ""), (3, prose(2, 30)), (3, prose(2, 30)), (4, long), (5, f"{long}!")]
+    found = dict(corpus_pipeline.STAGES)[name](spark, with_clashes(documents(spark, rows)), data_dir)
+    assert sorted(row.doc_id for row in found.collect()) == kept
+
+
 def test_an_empty_corpus_stays_empty(spark, empty_dir):
     assert corpus_pipeline.run(spark, empty_dir).collect() == []

@@ -10,10 +10,11 @@ from tokenizers import Tokenizer
 
 from tests.comparison import assert_same_rows, run_duckdb
 from tests.llm.samples import documents, prose
+from tests.llm.test_line_dedup import plain_removed
 from tests.llm.test_packing import fillings, plain_best_fit, plain_pieces, tokenizer_file
 from tests.llm.test_quality import plain_measures
 from tests.llm.test_secret_scan import plain_known
-from tests.llm.test_simhash import plain_fingerprint
+from tests.llm.test_simhash import components, near_pairs, plain_fingerprint
 from tests.llm.test_substring_dedup import plain_marks, plain_spans
 from tests.llm.test_warc import inventory_row
 from wiretone.llm import bpe, queries
@@ -45,9 +46,21 @@ def test_query_equals_its_sql(spark, data_dir, query, sql):
     assert_same_rows(query(spark, data_dir), run_duckdb(sql, data_dir))
 
 
-def test_fingerprints(spark, data_dir, docs):
-    expected = [(doc_id, f"{plain_fingerprint(text):016x}") for doc_id, text in docs]
-    assert first_columns(queries.simhash_components(spark, data_dir), 2) == expected
+def plain_components(docs) -> list[tuple]:
+    prints = {doc_id: plain_fingerprint(text) for doc_id, text in docs}
+    groups = components(set(prints.values()), near_pairs(set(prints.values()), 2))
+    smallest = {groups[value]: doc_id for doc_id, value in sorted(prints.items(), reverse=True)}
+    return [(doc_id, f"{value:016x}", smallest[groups[value]]) for doc_id, value in prints.items()]
+
+
+def test_fingerprints_and_components(spark, data_dir, docs):
+    assert first_columns(queries.simhash_components(spark, data_dir), 3) == plain_components(docs)
+
+
+def test_removed_lines(spark, data_root):
+    ids, texts = zip(*stored(data_root / "sf0.001", "documents", "doc_id", "text"))
+    found = queries.deduplicated_lines(spark, str(data_root / "sf0.001")).select("doc_id", "removed_lines")
+    assert sorted(found.collect()) == list(zip(ids, plain_removed(texts, 2, 50)))
 
 
 def test_archived_pages(spark, data_dir):

@@ -1,9 +1,11 @@
 """Every key, token and password here is made up for the test."""
 
 import base64
+import math
 import random
 import re
 from collections import Counter
+from itertools import pairwise
 
 import pytest
 
@@ -74,3 +76,23 @@ def test_a_known_secret_is_not_reported_again_as_random(spark, model):
 def test_a_model_without_samples_has_no_opinion(spark):
     samples = spark.createDataFrame([(None, True), ("abc", None)], "sample string, is_random boolean")
     assert secret_scan.train_randomness_model(samples).score("q7ZpX2vKw9") == 0
+
+
+def test_the_fitted_chains_and_their_spans_equal_plain_counting(spark):
+    draw, size = random.Random(0), len(secret_scan.ALPHABET)
+    keys = ["".join(draw.choices(secret_scan.KEY_ALPHABETS[0], k=draw.randint(10, 30))) for _ in range(400)]
+    names = ["_".join(draw.choices(secret_scan.CODE_WORDS, k=3)) for _ in range(400)]
+    samples = [(key, True) for key in keys[100:]] + [(name, False) for name in names[100:]]
+    pairs = Counter((is_random, *pair) for sample, is_random in samples for pair in pairwise(f" {sample}"))
+    firsts = Counter(pair[:2] for pair in pairs.elements())
+
+    def likelihood(token: str, is_random: bool) -> float:
+        seen = ((pairs[is_random, a, b] + 1 / size) / (firsts[is_random, a] + 1) for a, b in pairwise(f" {token}"))
+        return sum(math.log(0.95 * share + 0.05 / size) for share in seen)
+
+    scores = {token: likelihood(token, True) - likelihood(token, False) for token in keys[:100] + names[:100]}
+    model = secret_scan.train_randomness_model(spark.createDataFrame(samples, "sample string, is_random boolean"))
+    assert {token: model.score(token) for token in scores} == pytest.approx(scores)
+    text = " ".join(draw.sample(list(scores), len(scores)))
+    spans = [("random", *match.span()) for match in re.finditer(r"\S{12,}", text) if scores[match[0]] > 8]
+    assert len(spans) > 50 and secret_scan.find_secrets(documents(spark, [(1, text)]), model).first().secrets == spans

@@ -1,4 +1,5 @@
 from collections import Counter
+from itertools import permutations
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -31,6 +32,15 @@ def test_order_is_well_mixed_repeatable_and_takes_one_exchange(spark, tmp_path):
     assert [number for file in files for number in pq.ParquetFile(file).read()["id"].to_pylist()] == orders[0]
 
 
+def test_any_four_rows_come_in_each_of_their_permutations_equally_often(spark):
+    placed = sharding.shuffle_into_shards(spark.range(48_000, numPartitions=4), 3).toPandas()
+    places = placed.sort_values(["shard", "slot"])["id"].to_numpy().argsort()
+    neighbours, strangers = places.reshape(-1, 4), places.reshape(4, -1).T
+    for groups in (neighbours, strangers):
+        orders = Counter(map(tuple, groups.argsort(axis=1).tolist()))
+        assert [orders[order] for order in permutations(range(4))] == pytest.approx([500] * 24, abs=90)
+
+
 def test_the_matrix_follows_the_hypergeometric_law():
     corners = Counter(sharding.communication_matrix([3, 4], np.array([3, 2, 2]), seed)[0, 0] for seed in range(3500))
     assert [corners[count] for count in range(4)] == pytest.approx([400, 1800, 1200, 100], abs=75)
