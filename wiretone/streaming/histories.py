@@ -40,14 +40,15 @@ def with_history(
     successors, so each of those is read twice: as it stood, with a `weight` of -1, and as it stands, with 1.
 
     Rows come in the order of `known_at`, by default their time, which it never precedes. A new checkpoint starts from
-    the `earlier` samples, which have the same columns for time and value.
+    the `earlier` samples, a history's worth for each connection, which have the same columns for time and value.
 
     By default nothing is forgotten, which takes 16 bytes a sample. With `ttl_seconds`, a connection that is idle for
     longer starts afresh, and a row that is later than that is read alone, with no history, and not remembered. The
     clock for this is `known_at`, so that a replay gives the same readings as a live run.
     """
     sample = {"own_time": F.col(time), "own_value": value}
-    seeds = earlier and earlier.withColumns(sample).select(*CONNECTION, *sample)
+    in_order = F.sort_array(F.collect_list(F.array(F.unix_micros(time), value))).alias("samples")
+    seeds = earlier and earlier.groupBy(*CONNECTION).agg(in_order)
     marked = rows.withColumns({**sample, "own_known_at": F.col(known_at or time)})
     processor = _Histories(math.inf if ttl_seconds is None else ttl_seconds * MICROS)
     return _by_connection(run, marked, processor, READINGS, seeds).drop(*sample, "own_known_at")
@@ -100,9 +101,9 @@ class _Histories(StatefulProcessor):
         self.pages = handle.getMapState("pages", timelines.PAGE_KEY, timelines.PAGE)
         self.last_sweep = handle.getValueState("last_sweep", struct(time=LONG))
 
-    def handleInitialState(self, key: tuple, samples: pd.DataFrame, timer_values: object) -> None:
-        for connection, own in _in_order(samples, "own_time", "own_value").items():
-            self._apply(connection, [(time, time, value, number) for time, value, number in own])
+    def handleInitialState(self, key: tuple, seeds: pd.DataFrame, timer_values: object) -> None:
+        for *connection, samples in zip(*(seeds[name] for name in (*CONNECTION, "samples"))):
+            self._apply(tuple(connection), [(int(time), int(time), int(value), None) for time, value in samples])
 
     def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timer_values: object) -> Iterator[pd.DataFrame]:
         if not (parts := [part for part in rows if len(part)]):
