@@ -1,32 +1,37 @@
 import random
 from itertools import product
 
+import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 
 from tests.llm.samples import ODD_TEXTS, collect_keeping_clashes, documents, prose, with_clashes
 from wiretone.llm import bpe
+from wiretone.llm.blocks import TextBlock
 from wiretone.llm.queries import default_vocabulary
+from wiretone.llm.word_split import SPLIT_PATTERN, split_words
 
 
-def assert_equals_tiktoken(spark, vocabulary: bpe.Vocabulary, texts: list, block_bytes: int) -> None:
+def assert_equals_tiktoken(spark, vocabulary: bpe.Vocabulary, texts: list, block_bytes: int, **options) -> None:
     ranks = {token: rank for rank, token in enumerate(vocabulary.tokens.to_pylist())}
-    expected = tiktoken.Encoding("test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    expected = tiktoken.Encoding("test", pat_str=vocabulary.pattern, mergeable_ranks=ranks, special_tokens={})
     docs = with_clashes(documents(spark, [(None, text) for text in texts]))
-    rows = collect_keeping_clashes(bpe.decode(bpe.encode(docs, vocabulary, block_bytes=block_bytes), vocabulary))
+    encoded = bpe.encode(docs, vocabulary, block_bytes=block_bytes, **options)
+    rows = collect_keeping_clashes(bpe.decode(encoded, vocabulary))
     assert len(rows) == len(texts)
     for row in rows:
         assert row.token_ids == expected.encode_ordinary(row.text or "")
         assert bytes(row.decoded) == (row.text or "").encode()
 
 
-@pytest.mark.parametrize("block_bytes", [1, 10**6])
-def test_odd_texts_equal_tiktoken(spark, block_bytes):
+@pytest.mark.parametrize(("block_bytes", "lexicon_bytes"), [(1, 2_000), (10**6, 0), (10**6, bpe.LEXICON_BYTES)])
+def test_odd_texts_equal_tiktoken(spark, block_bytes, lexicon_bytes):
     draw = random.Random(0)
     texts = [*ODD_TEXTS, *ODD_TEXTS, prose(0, 30_000), "a" * 5001, " " * 300 + "x", "=-" * 999, "I'll <|endoftext|> 'S"]
     texts += ["".join(f"a{chr(code)}1 {chr(code)} " for code in range(0x500))]
     texts += ["".join(draw.choices("aeht 's\n0.é語😀\u2003", k=200)) for _ in range(50)]
-    assert_equals_tiktoken(spark, default_vocabulary(), texts, block_bytes)
+    assert_equals_tiktoken(spark, default_vocabulary(), texts, block_bytes, lexicon_bytes=lexicon_bytes)
 
 
 @pytest.mark.parametrize("seed", range(3))
@@ -38,6 +43,26 @@ def test_ranks_in_any_order_equal_tiktoken(spark, seed):
     assert_equals_tiktoken(spark, vocabulary, texts, 10**6)
 
 
+def test_the_lexicon_holds_each_word_once_and_prefers_the_widespread(spark):
+    texts = [f"shared words {number}" for number in range(200)]
+    docs, vocabulary = documents(spark, list(enumerate(texts))), default_vocabulary()
+    whole, bounded = (bpe.corpus_lexicon(docs, vocabulary, "text", 1, size) for size in (10**6, 500))
+    assert sorted(whole["word"].to_pylist()) == sorted([b"shared", b" words", *(b" %d" % n for n in range(200))])
+    assert sorted(bounded["word"].to_pylist()) == [b" words", b"shared"] and bounded.nbytes <= 500
+
+
+@pytest.mark.parametrize("pattern", [SPLIT_PATTERN, r"\S+\s*|\s+"])
+def test_splitting_a_block_equals_splitting_each_text(pattern):
+    # The bytes that are not UTF-8 are made up for the test.
+    parts = [*map(str.encode, "ast'  \n\n\t\r0.,é語😀\x1c\x85\xa0\u2003\u3000"), b"\xff", b"\xe2"]
+    draw = random.Random(0)
+    texts = [b"".join(draw.choices(parts, k=draw.randrange(40))) for _ in range(5_000)]
+    words = split_words(TextBlock(pa.array(texts)), pattern)
+    distinct = [word.decode() for word in words.distinct.to_pylist()]
+    found = [[distinct[place] for place in places] for places in words.texts.to_pylist()]
+    assert found == [regex.findall(pattern, text.decode(errors="replace")) for text in texts]
+
+
 def test_ids_that_cannot_be_decoded_give_null(spark):
     lists = [(0, None), (1, []), (2, [64, None]), (3, [-1]), (4, [10**6]), (5, [64, 65])]
     decoded = bpe.decode(spark.createDataFrame(lists, "n int, token_ids array<int>").coalesce(1), default_vocabulary())

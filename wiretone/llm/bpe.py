@@ -1,25 +1,32 @@
-"""Byte-level BPE encoding and decoding, by replaying the merges over all words of a stretch of the corpus at once."""
+"""Byte-level BPE encoding and decoding, by replaying the merges over the distinct words of the whole corpus.
+
+A first scan gathers the corpus's words, and the merges are replayed on that table, in partitions. A second scan spells
+each text with the result. The texts themselves are never shuffled: the encoded words go to them in a broadcast of
+bounded size, the most widespread first, and the rare ones that it has no room for are replayed where they occur.
+"""
 
 import base64
 import heapq
 from collections.abc import Iterator, Mapping
-from functools import partial
+from itertools import accumulate
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wiretone.llm.blocks import BLOCK_BYTES, TextBlock, map_blocks, offsets_of, slices_by_size
-from wiretone.llm.frames import with_fields
+from wiretone.llm.frames import scratch_tables, utf8, with_fields
+from wiretone.llm.word_split import SPLIT_PATTERN, spelled_out, split_words
 
-# How the GPT-2 family of vocabularies splits a text into words, across which nothing merges.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+LEXICON_BYTES = 16 * 1024**2
 NO_MERGE = np.iinfo(np.int32).max
 
+# Words are ranked by the logarithm of their spread, in this many steps to a doubling, so there are at most 512 ranks.
+_STEPS_PER_DOUBLING = 8
+
 
 class Vocabulary:
     """Byte strings by rank. Two tokens can merge if their bytes together are a token, and lower ranks merge first."""
@@ -60,24 +67,60 @@ def encode(
     text_column: str = "text",
     block_bytes: int = 3 * 1024**2,
     and_decode: bool = False,
+    lexicon_bytes: int = LEXICON_BYTES,
 ) -> DataFrame:
     """Add `token_ids`, the encoding of each whole text without special tokens.
 
-    A task takes about `block_bytes` of texts at a time and replays the merges once over their distinct words, so
-    nothing is shuffled and memory does not grow with the corpus. The ids do not depend on the block size. Null and
-    empty texts have no tokens, repeated rows are each encoded, and an empty table stays empty.
+    A task takes about `block_bytes` of texts at a time, and at most `lexicon_bytes` of encoded words are broadcast, so
+    memory does not grow with the corpus. The ids depend on neither size. Null and empty texts have no tokens, repeated
+    rows are each encoded, and an empty table stays empty. A text of any length is encoded whole, at some tens of bytes
+    of memory for each of its own.
 
     `and_decode` also adds what `decode` would, without sending the ids to a second Python worker.
     """
+    lexicon = corpus_lexicon(docs, vocabulary, text_column, block_bytes, lexicon_bytes)
+    shared = docs.sparkSession.sparkContext.broadcast(lexicon)
 
     def compute(block: TextBlock) -> dict:
-        ids = _encode_block(block, vocabulary)
+        ids = _encode_block(block, vocabulary, shared.value)
         return {"token_ids": ids, "decoded": _decode_lists(ids, vocabulary.tokens) if and_decode else None}
 
     fields = "token_ids array<int>, decoded binary" if and_decode else "token_ids array<int>"
     return with_fields(docs, map_blocks(text_column, compute, fields, block_bytes))
 
 
+def corpus_lexicon(
+    docs: DataFrame, vocabulary: Vocabulary, text_column: str, block_bytes: int, max_bytes: int
+) -> pa.Table:
+    """Each distinct `word` of the corpus with its `token_ids`; beyond `max_bytes`, those found in the most blocks."""
+
+    def words_of_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for texts in _in_blocks(batches, block_bytes):
+            yield pa.record_batch({"word": split_words(TextBlock(texts), pattern).distinct})
+
+    def replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = pa.chunked_array([batch["word"] for batch in batches], pa.binary()).combine_chunks()
+        yield pa.record_batch({"word": words, "token_ids": _MergeReplay(words, vocabulary).run()})
+
+    pattern, cores = vocabulary.pattern, docs.sparkSession.sparkContext.defaultParallelism
+    spread = F.floor(_STEPS_PER_DOUBLING * F.log2(F.count("*"))).alias("spread")
+    # An entry has two offsets, and for each byte of its word that byte and at most one id.
+    entry_bytes = 8 + 5 * F.length("word").cast("long")
+    with scratch_tables() as save:
+        sightings = docs.select(utf8(text_column)).mapInArrow(words_of_blocks, "word binary")
+        words = save(sightings.groupBy("word").agg(spread), "words")
+        sizes = sorted(words.groupBy("spread").agg(F.sum(entry_bytes).alias("bytes")).collect(), reverse=True)
+        totals = accumulate(size.bytes for size in sizes)
+        fitting = [size.spread for size, total in zip(sizes, totals) if total <= max_bytes]
+        chosen = words.where(F.col("spread").isin(fitting)).select("word").repartition(cores)
+        return chosen.mapInArrow(replay, "word binary, token_ids array<int>").toArrow().combine_chunks()
+
+
+def _in_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.Array]:
+    for texts in (batch.column(0) for batch in batches):
+        yield from (texts[part] for part in slices_by_size(pc.binary_length(texts).to_numpy(), block_bytes))
+
+
 def decode(encoded: DataFrame, vocabulary: Vocabulary, ids_column: str = "token_ids") -> DataFrame:
     """Add `decoded`, the bytes that the ids stand for. A null list, or one with a null or unknown id, gives null."""
     tokens = vocabulary.tokens
@@ -98,13 +141,13 @@ def _decode_lists(lists: pa.ListArray, tokens: pa.Array) -> pa.Array:
     return pc.binary_join(pa.ListArray.from_arrays(offsets, tokens.take(known), mask=lists.is_null()), b"")
 
 
-def _encode_block(block: TextBlock, vocabulary: Vocabulary) -> pa.ListArray:
-    split = partial(regex.compile(vocabulary.pattern).findall, concurrent=False)
-    texts = [pa.array(split(text.as_py().decode(errors="replace")), pa.binary()) for text in block.array]
-    words = pa.concat_arrays(texts).dictionary_encode()
-    encoded = _MergeReplay(words.dictionary, vocabulary).run().take(words.indices)
-    first_words = offsets_of(np.array([len(text) for text in texts]))
-    return pa.ListArray.from_arrays(encoded.offsets.take(first_words), encoded.values)
+def _encode_block(block: TextBlock, vocabulary: Vocabulary, lexicon: pa.Table) -> pa.ListArray:
+    words = split_words(block, vocabulary.pattern)
+    known = lexicon.filter(pc.is_in(lexicon["word"], words.distinct))
+    rare = words.distinct.filter(pc.invert(pc.is_in(words.distinct, known["word"])))
+    entries = pa.concat_tables([known, pa.table([rare, _MergeReplay(rare, vocabulary).run()], known.schema)])
+    spellings = entries["token_ids"].take(pc.index_in(words.distinct, entries["word"]))
+    return spelled_out(words.texts, spellings.combine_chunks())
 
 
 class _MergeReplay:

@@ -10,7 +10,7 @@ import tiktoken
 from tokenizers import Tokenizer
 
 from wiretone.llm.blocks import TextBlock, binary_array
-from wiretone.llm.bpe import SPLIT_PATTERN
+from wiretone.llm.word_split import SPLIT_PATTERN, decoded, word_edges
 
 TOKEN = np.dtype("<u4")
 
@@ -18,9 +18,6 @@ _PLAIN_SPLITTER = {"type": "ByteLevel", "add_prefix_space": False, "use_regex":
 _MODEL_OPTIONS = ("dropout", "continuing_subword_prefix", "end_of_word_suffix")
 # In a byte-level vocabulary these bytes stand for themselves, and all others are the characters from U+0100 on.
 _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
-# White space in UTF-8 begins with a control character, a space, or one of these four bytes.
-_BEGINS_NO_SPACE = ~np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
 
 class BlockEncoder:
@@ -36,7 +33,7 @@ class BlockEncoder:
     def encode(self, block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and the offsets that divide them."""
         is_whole, is_cut = self._needs_tokenizer(block), np.zeros(len(block.data) + 1, bool)
-        is_cut[_word_edges(block.data)] = True
+        is_cut[word_edges(block)] = True
         is_cut[:-1] &= np.repeat(~is_whole, np.diff(block.offsets))
         is_cut[block.offsets] = True
         cuts = np.flatnonzero(is_cut)
@@ -46,7 +43,7 @@ class BlockEncoder:
             self._tokenizer.encode(text, add_special_tokens=False).ids
             if number in whole_parts
             else self._merger.encode_ordinary(text)
-            for number, text in enumerate(_decoded(parts.dictionary))
+            for number, text in enumerate(decoded(parts.dictionary))
         ]
         encoded = pa.array(ids, pa.large_list(pa.uint32())).take(parts.indices)
         return encoded.values.to_numpy(), encoded.offsets.to_numpy()[np.searchsorted(cuts, block.offsets)]
@@ -80,18 +77,3 @@ class BlockEncoder:
             return None
         ranks = {token.translate(byte_of).encode("latin-1"): rank for token, rank in zip(tokens, ids)}
         return tiktoken.Encoding("words", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-
-
-def _decoded(parts: pa.Array) -> list[str]:
-    return [part.decode(errors="replace") for part in parts.to_numpy(zero_copy_only=False)]
-
-
-def _word_edges(data: np.ndarray) -> np.ndarray:
-    """Places at which the byte-level pattern is sure to split, and to split both sides as it would the whole."""
-    before, here, after = data[:-2], data[1:-1], data[2:]
-    spaces, breaks = np.flatnonzero(here == ord(" ")), np.flatnonzero(here == ord("\n"))
-    stops = np.flatnonzero((here == ord(",")) | (here == ord(".")))
-    ends_line = (before[breaks] == ord(".")) | _IS_LETTER[before[breaks]]
-    lone_breaks = breaks[ends_line & _BEGINS_NO_SPACE[after[breaks]]]
-    edges = spaces[_BEGINS_NO_SPACE[after[spaces]]], stops[_IS_LETTER[before[stops]]], lone_breaks, lone_breaks + 1
-    return np.concatenate(edges) + 1
