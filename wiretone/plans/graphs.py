@@ -1,6 +1,7 @@
 """Connectivity and distances on an undirected graph, given as a DataFrame of links between `a` and `b`.
 
 Every pass is written to the shared folder, so the lineage stays short and a lost executor costs at most one pass.
+Only the last one stays there.
 """
 
 from collections.abc import Iterator
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wiretone.plans.lookups import lookup
-from wiretone.plans.workspace import materialize
+from wiretone.plans.workspace import Passes, staged
 
 # The most links that a task holds in memory at once.
 CHUNK_LINKS = 500_000
@@ -25,8 +26,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     Between shuffles, each task also contracts its own share of the links, which saves most of the passes.
     """
     stars = links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
+    passes = Passes("components")
     while True:
-        stars = materialize(stars.distinct().mapInArrow(_contract, stars.schema), "components")
+        stars = passes.save(stars.distinct().mapInArrow(_contract, stars.schema))
         if _are_disjoint_stars(stars):
             return stars.distinct()
         stars = _small_star(_large_star(stars))
@@ -74,12 +76,12 @@ def nearest_origins(links: DataFrame, origins: DataFrame) -> DataFrame:
     Each pass joins the frontier, the nodes whose route has just improved, to their arcs. A chain without branches is
     crossed by one arc, so only the junctions on the way cost a pass each.
     """
-    arcs = _arcs_across_chains(links, origins)
+    arcs, passes = _arcs_across_chains(links, origins), Passes("distances")
     best = origins.select("node", F.lit(0).alias("hops"), F.col("node").alias("origin"), F.lit(True).alias("is_new"))
     while True:
         # Of two equal routes the known one wins, which takes the node off the frontier.
         shortest = best.groupBy("node").agg(F.min(F.struct("hops", "origin", "is_new")).alias("route"))
-        best = materialize(shortest.select("node", "route.*"), "distances")
+        best = passes.save(shortest.select("node", "route.*"))
         frontier = best.where("is_new").withColumnRenamed("node", "source")
         if frontier.isEmpty():
             return best.drop("is_new")
@@ -99,11 +101,12 @@ def _arcs_across_chains(links: DataFrame, origins: DataFrame) -> DataFrame:
     neighbours = arcs.groupBy("source").agg(sides, F.count("*").alias("n"))
     inner = neighbours.where("n = 2").join(origins.select(F.col("node").alias("source")), "source", "left_anti")
     beyond = F.get(F.array_remove("sides", F.col("target")), 0).alias("beyond")
-    arcs = lookup(arcs, materialize(inner, "chain-links"), ["source"], spread_by=["target"], salts=4)
-    arcs = arcs.select("target", F.col("source").alias("via"), "source", F.lit(1).alias("length"), beyond)
-    open_before = None
+    passes, open_before = Passes("arcs"), None
+    with staged(inner, "chain-links") as chain_links:
+        arcs = lookup(arcs, chain_links, ["source"], spread_by=["target"], salts=4)
+        arcs = arcs.select("target", F.col("source").alias("via"), "source", F.lit(1).alias("length"), beyond)
+        arcs = passes.save(arcs)
     while True:
-        arcs = materialize(arcs, "arcs")
         unfinished = arcs.where("beyond IS NOT NULL")
         # Arcs that never finish run around a ring that no origin can reach.
         if (still_open := unfinished.count()) in (0, open_before):
@@ -111,7 +114,7 @@ def _arcs_across_chains(links: DataFrame, origins: DataFrame) -> DataFrame:
         onward = arcs.select(F.col("target").alias("source"), F.col("via").alias("beyond"), F.struct("*").alias("next"))
         longer = unfinished.join(onward, ["source", "beyond"])
         longer = longer.select("target", "via", "next.source", F.col("length") + F.col("next.length"), "next.beyond")
-        arcs, open_before = arcs.where("beyond IS NULL").union(longer), still_open
+        arcs, open_before = passes.save(arcs.where("beyond IS NULL").union(longer)), still_open
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:

@@ -21,7 +21,7 @@ from wiretone.plans.kmeans import SEED_ROWS_PER_CENTRE, even_centres, in_sample
 from wiretone.plans.lookups import lookup
 from wiretone.plans.ranking import top_per_key
 from wiretone.plans.tiles import compare_within_cells
-from wiretone.plans.workspace import materialize
+from wiretone.plans.workspace import Passes, materialize
 from wiretone.schemas import BINARY, DOUBLE, LONG, TEXT, struct
 
 CELL_SIZE = 256
@@ -46,12 +46,13 @@ def nearest_neighbours(points: DataFrame, dim: int, k: int, probes: Probes | Non
     """
     fingerprint = F.concat_ws(":", F.xxhash64("vector"), F.xxhash64(F.lit(1), "vector"))
     points = points.select("id", "vector", fingerprint.alias("fingerprint"))
-    rows = materialize(_first_cell(points, dim, k + 1, "direction" if probes else "fingerprint"), "cells")
-    crowded, last_sizes = materialize(_cell_sizes(rows), "crowded-cells"), None
+    levels, counts = Passes("cells"), Passes("crowded-cells")
+    rows = levels.save(_first_cell(points, dim, k + 1, "direction" if probes else "fingerprint"))
+    crowded, last_sizes = counts.save(_cell_sizes(rows)), None
     # Cells that k-means cannot tell apart any further stay as they are, and are compared in tiles.
     while probes and (sizes := crowded.agg(F.count("*"), F.sum("count")).first())[0] and sizes != last_sizes:
-        rows = materialize(_split_cells(rows, crowded, dim, k + 1, probes), "cells")
-        crowded = materialize(_cell_sizes(rows).where(F.col("count") > CROWDED_SIZE), "crowded-cells")
+        rows = levels.save(_split_cells(rows, crowded, dim, k + 1, probes))
+        crowded = counts.save(_cell_sizes(rows).where(F.col("count") > CROWDED_SIZE))
         last_sizes = sizes
 
     merged = F.slice(F.sort_array(F.flatten(F.collect_list("nearest"))), 1, k + 1)

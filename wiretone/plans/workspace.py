@@ -57,6 +57,23 @@ def staged(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
         Folder(rows.sparkSession, own_folder).remove()
 
 
+class Passes:
+    """Like `materialize`, for the state of a loop. Each pass frees the one before, so at most two are ever on disk."""
+
+    def __init__(self, purpose: str):
+        self._purpose = purpose
+        self._own_folder: Folder | None = None
+
+    def save(self, rows: DataFrame) -> DataFrame:
+        """Write the next state. What the previous call returned can be read until this one has succeeded."""
+        folder = Folder(rows.sparkSession, scratch_folder(rows.sparkSession, self._purpose))
+        written = written_to(rows, folder.path)
+        if self._own_folder:
+            self._own_folder.remove()
+        self._own_folder = folder
+        return written
+
+
 def written_to(rows: DataFrame, new_folder: str) -> DataFrame:
     """The same rows, read back from a folder that did not exist before."""
     rows.write.mode("errorifexists").parquet(new_folder)

@@ -11,7 +11,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
-        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._path_class = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path_class(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def _at(self, name: str):
@@ -35,6 +36,21 @@ class Folder:
         """Remove the folder and its content. Only for a folder that the caller has just made itself."""
         self._system.delete(self._at(""), True)
 
+    def names(self, pattern: str) -> list[str]:
+        """The entries that match a glob pattern, which may reach into subfolders, in order.
+
+        They leave the JVM as one string, because a stream makes thousands of folders a day and every call is slow.
+        """
+        if not (entries := self._system.globStatus(self._at(pattern))):
+            return []
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        joined = getattr(self._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(paths).mkString("\0")
+        return sorted("/".join(path.split("/")[-pattern.count("/") - 1 :]) for path in joined.split("\0"))
+
+    def numbered(self, prefix: str) -> list[str]:
+        """The entries that are named by `prefix` and a number, from the lowest number to the highest."""
+        return sorted(self.names(f"{prefix}*"), key=lambda name: int(name.removeprefix(prefix)))
+
     def sizes(self, pattern: str) -> dict[str, int]:
         """The name and size of each entry that matches a glob pattern, which may reach into subfolders."""
         levels = pattern.count("/") + 1

@@ -139,7 +139,7 @@ class FileTable:
 
         Rows and corrections that are appended meanwhile stay. Of two rewrites of a date, the one begun later holds.
         """
-        begun, finished = sorted(self._folder.sizes(f"{_REWRITE}*")), self._finished_loads()
+        begun, finished = self._folder.names(f"{_REWRITE}*"), self._finished_loads()
         load = f"{_REWRITE}{int(begun[-1].removeprefix(_REWRITE)) + 1 if begun else 0:08}"
         sources = self._current(dates)
         places = {source.partition("/")[2] for source in sources}
@@ -163,11 +163,11 @@ class FileTable:
         return [f"{self.path}/{name}" for name in sorted(names, key=lambda name: (name.startswith(_REWRITE), name))]
 
     def _finished_loads(self) -> set[str]:
-        return {name.partition("/")[0] for name in self._folder.sizes("load=*/_SUCCESS")}
+        return {name.partition("/")[0] for name in self._folder.names("load=*/_SUCCESS")}
 
     def _written(self, loads: set[str]) -> list[str]:
         """The folders with the data files of these loads: each load's dates, or else the load itself."""
-        names = self._folder.sizes(f"load=*/{DATE_COLUMN}=*") if self.dated_by else loads
+        names = self._folder.names(f"load=*/{DATE_COLUMN}=*") if self.dated_by else loads
         return sorted(name for name in names if name.partition("/")[0] in loads)
 
     def _current(self, dates: Collection[str] | None = None) -> list[str]:
