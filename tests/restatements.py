@@ -96,6 +96,7 @@ RESTATEMENTS = {
     search.search_by_audio: search.AUDIO_HITS_SQL,
     search.hybrid_search_job: search.HYBRID_HITS_SQL,
     search.keyword_search_job: search.KEYWORD_HITS_SQL,
+    search.incremental_keyword_search: search.KEYWORD_HITS_SQL,
     search.search_request_errors: search.REQUEST_ERRORS_SQL,
     questions.extract_sql: questions.EXTRACTED_STATEMENTS_SQL,
     questions.screen_sql: questions.SCREENED_STATEMENTS_SQL,

@@ -87,6 +87,7 @@ def test_later_searches_use_the_keyword_index_and_the_reindexed_corpus(spark, da
     model, corpus = "wiretone.models:word_counter", tmp_path / "reindexed"
 
     run("index-keywords", data=tmp_path)
+    run("add-keywords", data=tmp_path)
     run("search", data=tmp_path, by="keywords", output=tmp_path / "spoken")
     run("reindex", data=tmp_path, target=corpus, text_model=model)
     run("search", data=tmp_path, corpus=corpus, by="words", query_model=model, output=tmp_path / "similar")

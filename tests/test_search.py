@@ -187,6 +187,28 @@ def test_a_search_reads_only_a_part_of_the_index(spark, large_data_dir, tmp_path
     assert share_of_cells_read(request, tmp_path) < 1 / 3
 
 
+def test_an_extended_index_finds_most_true_hits(spark, large_data_dir):
+    requests, corpus = (load_table(spark, large_data_dir, name) for name in ("search_requests", "audio_corpus"))
+    asked = unit_vectors(requests, "request_id", "text_embedding", 384)
+    lists = ranked_lists(queries.incremental_text_search(spark, large_data_dir), "request_id", "doc_id", "score")
+    assert recall(lists, asked, unit_vectors(corpus, "doc_id", "text_embedding", 384), 0.7, 1) >= 0.9
+
+
+def test_vectors_are_added_once_under_a_bounded_number_of_centres(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(vector_index, "MAX_CENTRE_BYTES", 2 * 384 * 8)
+    made_up = [*(padded(1, n) for n in range(20)), None, padded(), padded(NAN)]
+    rows = [{"doc_id": f"{n:02}", "text_embedding": vector} for n, vector in enumerate(made_up)]
+    corpus = frame(spark, schemas.AUDIO_CORPUS, rows)
+    vector_index.build_index(corpus.limit(0), tmp_path)
+    for offered in (corpus.where("doc_id < '15'"), corpus, corpus):
+        vector_index.extend_index(offered, tmp_path)
+    assert len(list(tmp_path.glob("added-*"))) == 2
+    assert len({cell.name for cell in tmp_path.glob("added-*/vectors/cell=*")}) == 2
+    request = frame(spark, schemas.SEARCH_REQUESTS, [{"request_id": 1, "text_embedding": padded(1)}])
+    hits = records(vector_index.search_index(request, tmp_path, hits=50), "rank")
+    assert [hit["doc_id"] for hit in hits] == [f"{n:02}" for n in range(20)]
+
+
 def neighbour_recall(corpus) -> float:
     sounds = unit_vectors(corpus, "doc_id", "audio_embedding", 128)
     lists = ranked_lists(clusters.similar_clips(corpus), "doc_id", "neighbour_id", "similarity")

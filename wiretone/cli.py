@@ -215,6 +215,11 @@ def _index_keywords(spark: SparkSession, args: Arguments) -> None:
     _keyword_index(spark, args).build(load_table(spark, args.data, "audio_corpus"))
 
 
+def _add_keywords(spark: SparkSession, args: Arguments) -> None:
+    """Add to the full-text index the clips that it still lacks."""
+    _keyword_index(spark, args).add(load_table(spark, args.data, "audio_corpus"))
+
+
 def _search(spark: SparkSession, args: Arguments) -> DataFrame:
     """Answer the search requests. Those that give no usable vector go to search_errors."""
     requests = load_table(spark, args.data, "search_requests")
@@ -271,6 +276,7 @@ COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], DataFrame | None],
     "transcribe": (_transcribe, ("--uploads", "--data", "--speech-model", "--decoder", "--output")),
     "reindex": (_reindex, ("--data", "--target", "--text-model")),
     "index-keywords": (_index_keywords, ("--data",)),
+    "add-keywords": (_add_keywords, ("--data",)),
     "search": (_search, ("--data", "--corpus", "--by", "--query-model", "--decoder", "--output")),
     "sort-questions": (_sort_questions, ("--data",)),
     "answer": (_answer, ("--data", "--language-model", "--as-of", "--row-cap", "--reviewed", "--output")),

@@ -3,10 +3,11 @@
 It needs no model. Hits are ranked by BM25 (Robertson and Zaragoza, "The Probabilistic Relevance Framework"). A build
 is four Parquet tables: the `clips` as they are shown, the `postings` of each word, the `words` with the number of clips
 that hold them, and one row of `totals`. Postings and words lie in folders by a hash of the word, so a search opens only
-those of its own words.
+those of its own words. Clips that come later are added as a further *part* with the same four tables, and a search sums
+the counts of all parts, so its scores are those of a fresh build.
 """
 
-from functools import partial
+from functools import partial, reduce
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,7 +18,7 @@ from wiretone.functions.text import words_of
 from wiretone.operators import search
 from wiretone.plans.lookups import lookup
 from wiretone.plans.sizing import estimated_bytes, use_all_cores
-from wiretone.plans.workspace import materialize, run_together
+from wiretone.plans.workspace import materialize, run_together, staged
 from wiretone.schemas import CLIP_DETAILS, DOUBLE, INT, LONG, TEXT, struct
 from wiretone.sources.files import Folder
 
@@ -29,6 +30,7 @@ BYTES_PER_SHARD = 1024**3
 # Up to this many words of a batch of requests are named in the scans' filter, which skips pages of the sorted files.
 MAX_PUSHED_WORDS = 10_000
 
+_BUILD, _ADDITION = "build-", "added-"
 _TABLES = {
     "clips": struct(**{name: CLIP_DETAILS[name].dataType for name in ("doc_id", *search.HIT_DETAILS)}),
     "postings": struct(word=TEXT, doc_id=TEXT, occurrences=INT, length=INT, place=INT, shard=INT),
@@ -40,7 +42,8 @@ _TABLES = {
 class KeywordIndex:
     """The index in one folder. Each build is a subfolder that appears whole or not at all, and the newest one answers.
 
-    Searches can therefore go on during a build, and a build that was stopped is simply run again.
+    Each addition to a build appears in the same way. Searches can therefore go on meanwhile, and a build or an addition
+    that was stopped is simply run again.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -53,36 +56,45 @@ class KeywordIndex:
         A clip's words are counted where it is read, so the postings are shuffled just once. That shuffle splits the
         shard of a very frequent word over many tasks.
         """
-        draft = f"_drafts/{uuid4().hex}"
-        write = partial(self._write, draft)
-        write("clips", use_all_cores(corpus.select(_TABLES["clips"].names), "doc_id"))
-        clips = self._read(draft, "clips")
-        shards = estimated_bytes(clips) // bytes_per_shard + 1
-        counted = clips.select("doc_id", F.inline(_word_counts("transcription"))).withColumn("shard", _shard(shards))
-        write("postings", counted)
+        draft, builds = self._draft(corpus, bytes_per_shard), self._folder.numbered(_BUILD)
+        self._folder.rename(draft, f"{_BUILD}{int(builds[-1].removeprefix(_BUILD)) + 1 if builds else 1}")
 
-        postings = self._read(draft, "postings")
-        words = postings.groupBy("shard", "word").agg(F.count("*").alias("holders"))
-        totals = postings.where(F.col("place") == 0).agg(
-            F.count("*").alias("clips"), F.avg("length").alias("mean_length"), F.lit(shards).alias("shards")
-        )
-        run_together(self.spark, partial(write, "words", words), partial(write, "totals", totals))
-        self._folder.rename(draft, f"build-{self._last_build() + 1}")
+    def add(self, corpus: DataFrame, bytes_per_shard: int = BYTES_PER_SHARD) -> None:
+        """Index only the clips whose ids are new, so any batch or the whole corpus can be offered again.
+
+        Known clips are compared by their ids alone. Of two additions that run at once, one fails and can be repeated.
+        A search opens every part, so `build` again when they have become many.
+        """
+        if not (parts := self._parts()):
+            self.build(corpus, bytes_per_shard)
+            return
+        known = self._read_all(parts, "clips")
+        with staged(corpus.select("doc_id").join(known, "doc_id", "left_anti"), "new-clips") as new_ids:
+            if not new_ids.isEmpty():
+                draft = self._draft(corpus.join(new_ids, "doc_id", "left_semi"), bytes_per_shard)
+                self._folder.rename(draft, f"{parts[0]}/{_ADDITION}{len(parts)}")
 
     def search(self, requests: DataFrame) -> DataFrame:
         """Each request's `top_k` clips by its `query_text`, with the `total` number that share a word with it.
 
         The order of a request's words and their repeats play no part. One without any known word has no hits.
         """
-        if not (number := self._last_build()):
+        if not (parts := self._parts()):
             raise FileNotFoundError(f"No keyword index has been built in {self._folder.path}")
-        build = f"build-{number}"
-        clips, mean_length, shards = self._read(build, "totals").first()
+        totals = {part: self._read(part, "totals").first() for part in parts}
+        clips = sum(total.clips for total in totals.values())
+        mean_length = sum(round(t.clips * t.mean_length) for t in totals.values() if t.clips) / clips if clips else None
         requests = requests.select("request_id", search.wanted_hits(), "query_text").where(F.col("top_k") > 0)
         asked = requests.withColumn("word", F.explode(F.array_distinct(words_of("query_text")))).drop("query_text")
-        is_needed = _scan_filter(asked, shards)
-        words, postings = (self._read(build, name).where(is_needed).drop("shard") for name in ("words", "postings"))
+        is_needed = {shards: _scan_filter(asked, shards) for shards in {total.shards for total in totals.values()}}
+
+        def needed(table: str) -> DataFrame:
+            scans = (self._read(part, table).where(is_needed[totals[part].shards]) for part in parts)
+            return reduce(DataFrame.union, scans).drop("shard")
 
+        words, postings = needed("words"), needed("postings")
+        if len(parts) > 1:
+            words = words.groupBy("word").agg(F.sum("holders").alias("holders"))
         known = lookup(asked, words, ["word"], spread_by=["request_id"], salts=1).where(F.col("holders").isNotNull())
         rarity = F.log(1 + (clips - F.col("holders") + 0.5) / (F.col("holders") + 0.5))
         terms = materialize(known.withColumn("rarity", rarity), "search-terms")
@@ -90,16 +102,38 @@ class KeywordIndex:
         hits = search.best_hits(_scores(matches, mean_length))
         if (requests.agg(F.sum("top_k")).first()[0] or 0) <= search.MAX_BROADCAST_HITS:
             hits = F.broadcast(hits)
-        return search.with_details(hits, self._read(build, "clips"))
+        return search.with_details(hits, self._read_all(parts, "clips"))
+
+    def _parts(self) -> list[str]:
+        """The folders of the newest build and of its additions."""
+        builds = self._folder.numbered(_BUILD)
+        return [builds[-1], *self._folder.numbered(f"{builds[-1]}/{_ADDITION}")] if builds else []
+
+    def _draft(self, corpus: DataFrame, bytes_per_shard: int) -> str:
+        draft = f"_drafts/{uuid4().hex}"
+        write = partial(self._write, draft)
+        write("clips", use_all_cores(corpus.select(_TABLES["clips"].names), "doc_id"))
+        clips = self._read(draft, "clips")
+        shards = estimated_bytes(clips) // bytes_per_shard + 1
+        counted = clips.select("doc_id", F.inline(_word_counts("transcription"))).withColumn("shard", _shard(shards))
+        write("postings", counted)
+
+        postings = self._read(draft, "postings")
+        words = postings.groupBy("shard", "word").agg(F.count("*").alias("holders"))
+        totals = postings.where(F.col("place") == 0).agg(
+            F.count("*").alias("clips"), F.avg("length").alias("mean_length"), F.lit(shards).alias("shards")
+        )
+        run_together(self.spark, partial(write, "words", words), partial(write, "totals", totals))
+        return draft
 
-    def _last_build(self) -> int:
-        return max((int(name.removeprefix("build-")) for name in self._folder.sizes("build-*")), default=0)
+    def _read_all(self, parts: list[str], table: str) -> DataFrame:
+        return reduce(DataFrame.union, (self._read(part, table) for part in parts))
 
-    def _read(self, build: str, table: str) -> DataFrame:
-        return self.spark.read.schema(_TABLES[table]).parquet(f"{self._folder.path}/{build}/{table}")
+    def _read(self, part: str, table: str) -> DataFrame:
+        return self.spark.read.schema(_TABLES[table]).parquet(f"{self._folder.path}/{part}/{table}")
 
-    def _write(self, build: str, table: str, rows: DataFrame) -> None:
-        rows, path = rows.select(_TABLES[table].names), f"{self._folder.path}/{build}/{table}"
+    def _write(self, part: str, table: str, rows: DataFrame) -> None:
+        rows, path = rows.select(_TABLES[table].names), f"{self._folder.path}/{part}/{table}"
         if "shard" in rows.columns:
             in_order = rows.hint("rebalance", "shard").sortWithinPartitions("shard", "word")
             in_order.write.parquet(path, partitionBy="shard")

@@ -3,11 +3,13 @@
 A search compares its vector with the cells' centres and then reads only the folders of the nearest cells. There are
 as many cells as the square root of the corpus, and a search visits a multiple of the square root of those, so it scores
 an ever smaller share as the corpus grows. The centres start as randomly picked vectors and are refined on all of them.
+Vectors that come later are added as a further *part*, which files them under the centres that the index already has.
 """
 
 import math
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -18,36 +20,70 @@ from wiretone.functions import matrices
 from wiretone.functions.vectors import is_usable
 from wiretone.operators.search import DEFAULT_HITS, SINGLE_WEIGHT, TEXT_SEARCH, Modality, best_documents
 from wiretone.plans.kmeans import in_sample, refine_centres
+from wiretone.plans.workspace import staged
 from wiretone.schemas import BINARY, INT, TEXT, struct
+from wiretone.sources.files import Folder
 
 # Centres are refined until no more than this share of the vectors would change their cell.
 SETTLED_SHARE = 0.1
 MIN_SCORED_PER_HIT = 8
+# Every task holds all centres. Where they would take more than this, the cells grow instead of their number.
+MAX_CENTRE_BYTES = 64 * 1024**2
+_ADDITION = "added-"
 _ENTRIES = struct(id=TEXT, vector=BINARY, cell=INT)
 _CENTRES = "cell int, centre array<double>"
 
 
 def build_index(corpus: DataFrame, path: str, modality: Modality = TEXT_SEARCH) -> None:
     """Write an index of the usable vectors to a new folder. The list of cells comes last and marks it complete."""
-    spark, as_points = corpus.sparkSession, partial(matrices.unit_matrix, dim=modality.dim)
+    vectors = _usable_vectors(corpus, modality)
+    _write_part(vectors, _fit_cells(vectors, modality.dim), modality.dim, path)
+
+
+def extend_index(corpus: DataFrame, path: str, modality: Modality = TEXT_SEARCH) -> None:
+    """Add the usable vectors whose ids the index lacks, so any batch or the whole corpus can be offered again.
+
+    The addition appears whole or not at all, and searches can go on meanwhile. Of two that run at once, one fails and
+    can be repeated. The centres stay where they are, so build a new index when the corpus has grown severalfold.
+    """
+    spark, folder = corpus.sparkSession, Folder(corpus.sparkSession, path)
+    parts, draft = _parts(folder), f"_drafts/{uuid4().hex}"
+    known = _entries(spark, parts).select(F.col("id").alias("doc_id"))
+    with staged(corpus.select("doc_id").join(known, "doc_id", "left_anti"), "new-vectors") as new_ids:
+        vectors = _usable_vectors(corpus.join(new_ids, "doc_id", "left_semi"), modality)
+        if not vectors.isEmpty():
+            cells = _cells(spark, parts).drop_columns("count")
+            cells = cells if cells.num_rows else _fit_cells(vectors, modality.dim)
+            _write_part(vectors, cells, modality.dim, f"{folder.path}/{draft}")
+            folder.rename(draft, f"{_ADDITION}{len(parts)}")
+
+
+def _usable_vectors(corpus: DataFrame, modality: Modality) -> DataFrame:
     vectors = corpus.select(F.col("doc_id").alias("id"), F.col(modality.vector).alias("vector"))
-    vectors = vectors.where(is_usable(F.col("vector"), modality.dim))
-    row_count = vectors.count()
-    cell_count = math.isqrt(row_count) + 1
+    return vectors.where(is_usable(F.col("vector"), modality.dim))
+
+
+def _fit_cells(vectors: DataFrame, dim: int) -> pa.Table:
+    as_points, row_count = partial(matrices.unit_matrix, dim=dim), vectors.count()
+    cell_count = min(math.isqrt(row_count) + 1, MAX_CENTRE_BYTES // (dim * np.dtype(float).itemsize))
     likely = vectors.where(in_sample(F.lit((2 * cell_count + 32) / max(row_count, 1))))
     centres = np.unique(as_points(likely.orderBy(F.xxhash64("id")).limit(cell_count).toArrow()["vector"]), axis=0)
     if row_count:
         centres = refine_centres(vectors, centres, as_points, SETTLED_SHARE * row_count).means
+    return pa.table({"cell": pa.array(range(len(centres)), pa.int32()), "centre": matrices.to_vectors(centres)})
+
+
+def _write_part(vectors: DataFrame, cells: pa.Table, dim: int, path: str) -> None:
+    spark, numbers, centres = vectors.sparkSession, cells["cell"].to_numpy(), matrices.to_matrix(cells["centre"], dim)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            cells = matrices.nearest_centre(as_points(batch["vector"]), centres).astype("int32")
-            yield pa.record_batch([batch["id"], matrices.pack(batch["vector"], modality.dim), cells], _ENTRIES.names)
+            nearest = numbers[matrices.nearest_centre(matrices.unit_matrix(batch["vector"], dim), centres)]
+            yield pa.record_batch([batch["id"], matrices.pack(batch["vector"], dim), nearest], _ENTRIES.names)
 
     vectors.mapInArrow(place, _ENTRIES).hint("rebalance", "cell").write.partitionBy("cell").parquet(f"{path}/vectors")
-    listing = pa.table({"cell": pa.array(range(len(centres)), pa.int32()), "centre": matrices.to_vectors(centres)})
-    sizes = _entries(spark, path).groupBy("cell").count()
-    sizes.join(spark.createDataFrame(listing, _CENTRES), "cell").write.parquet(f"{path}/cells")
+    sizes = _entries(spark, [path]).groupBy("cell").count()
+    sizes.join(spark.createDataFrame(cells, _CENTRES), "cell").write.parquet(f"{path}/cells")
 
 
 def search_index(
@@ -58,8 +94,8 @@ def search_index(
     effort: float = 1.0,
 ) -> DataFrame:
     """Each usable request's best `hits` in its nearest cells. Scores are exact; more `effort` visits more cells."""
-    spark = requests.sparkSession
-    cells = spark.read.schema(f"{_CENTRES}, count long").parquet(f"{path}/cells").toArrow()
+    spark, parts = requests.sparkSession, _parts(Folder(requests.sparkSession, path))
+    cells = _cells(spark, parts)
     numbers, sizes = cells["cell"].to_numpy(), cells["count"].to_numpy()
     centres = matrices.to_matrix(cells["centre"], modality.dim)
     min_cells = math.ceil(effort * math.sqrt(len(centres)))
@@ -74,10 +110,21 @@ def search_index(
     asked = asked.where(is_usable(F.col(modality.vector), modality.dim))
     probes = asked.mapInArrow(route, struct(asked.schema, cell=INT))
     probed_cells = [row.cell for row in probes.select("cell").distinct().collect()]
-    documents = _entries(spark, path).where(F.col("cell").isin(probed_cells))
+    documents = _entries(spark, parts).where(F.col("cell").isin(probed_cells))
     queries = probes.withColumns({"top_k": F.lit(hits), modality.weight: F.lit(SINGLE_WEIGHT)})
     return best_documents(queries, documents.withColumnRenamed("vector", modality.vector), [modality]).drop("total")
 
 
-def _entries(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(_ENTRIES).parquet(f"{path}/vectors")
+def _parts(index: Folder) -> list[str]:
+    return [index.path, *(f"{index.path}/{name}" for name in index.numbered(_ADDITION))]
+
+
+def _cells(spark: SparkSession, parts: list[str]) -> pa.Table:
+    cells = spark.read.schema(f"{_CENTRES}, count long").parquet(*(f"{part}/cells" for part in parts))
+    if len(parts) > 1:
+        cells = cells.groupBy("cell").agg(F.first("centre").alias("centre"), F.sum("count").alias("count"))
+    return cells.toArrow().sort_by("cell")
+
+
+def _entries(spark: SparkSession, parts: list[str]) -> DataFrame:
+    return reduce(DataFrame.union, (spark.read.schema(_ENTRIES).parquet(f"{part}/vectors") for part in parts))

@@ -1,8 +1,10 @@
 """Searching and browsing the audio corpus. The text model defaults to a stand-in."""
 
 from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wiretone.functions.sound import Decoder
 from wiretone.functions.text import WORD_CHARACTERS
@@ -13,6 +15,7 @@ from wiretone.plans.neighbours import Probes
 from wiretone.plans.sizing import use_all_cores
 from wiretone.plans.workspace import materialize, scratch_folder
 from wiretone.queries.audio import is_finite_sql
+from wiretone.queries.settings import INDEX_BUILT_AT
 from wiretone.sources.datasets import load_table
 from wiretone.sources.tables import FileTable
 
@@ -115,6 +118,15 @@ def keyword_search_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return keyword_index.index_and_search(corpus, scratch_folder(spark, "keyword-index"), requests)
 
 
+def incremental_keyword_search(spark: SparkSession, data_dir: str, built_at: datetime = INDEX_BUILT_AT) -> DataFrame:
+    """Build the full-text index as of an earlier day, add the clips that have come since, and search all of them."""
+    requests, corpus = _requests_and_corpus(spark, data_dir)
+    index = keyword_index.KeywordIndex(spark, scratch_folder(spark, "keyword-index"))
+    index.build(corpus.where(F.col("upload_timestamp") < built_at))
+    index.add(corpus)
+    return index.search(requests)
+
+
 KEYWORD_HITS_SQL = f"""
     WITH clips AS MATERIALIZED (
         SELECT doc_id, regexp_extract_all(lower(transcription), '[{WORD_CHARACTERS}]+') AS words
@@ -160,6 +172,14 @@ def approx_text_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return vector_index.search_index(requests, index)
 
 
+def incremental_text_search(spark: SparkSession, data_dir: str, built_at: datetime = INDEX_BUILT_AT) -> DataFrame:
+    """Build the cosine index as of an earlier day, add the clips that have come since, and answer from a part of it."""
+    (requests, corpus), index = _requests_and_corpus(spark, data_dir), scratch_folder(spark, "text-index")
+    vector_index.build_index(corpus.where(F.col("upload_timestamp") < built_at), index)
+    vector_index.extend_index(corpus, index)
+    return vector_index.search_index(requests, index)
+
+
 def approx_similar_clips(spark: SparkSession, data_dir: str, probes: Probes | None = Probes()) -> DataFrame:
     """Precompute for every indexed clip the ten others that sound most like it, exactly so without `probes`."""
     return clusters.similar_clips(load_table(spark, data_dir, "audio_corpus"), probes=probes)

@@ -7,6 +7,7 @@ CAPTURE_AS_OF = datetime(2025, 3, 12, tzinfo=UTC)
 BACKFILL_CUT = datetime(2025, 3, 10, 18, tzinfo=UTC)
 TAKEOVER_CUT = datetime(2025, 3, 10, 18, tzinfo=UTC)
 COMPACTION_CUT = datetime(2025, 3, 9, 12, tzinfo=UTC)
+INDEX_BUILT_AT = datetime(2025, 3, 1, tzinfo=UTC)
 FORECAST_TRAINING_END = datetime(2025, 3, 10, tzinfo=UTC)
 PROTOCOL_TRAINING_END = datetime(2025, 3, 11, 12, tzinfo=UTC)
 
