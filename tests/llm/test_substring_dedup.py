@@ -58,6 +58,14 @@ def test_passages_around_the_threshold(spark):
     assert_equals_brute_force(spark, rows, 400, report_bytes=250)
 
 
+def test_near_copies_whose_pieces_overlap_in_a_block(spark):
+    draw, rows = random.Random(0), []
+    for seed, copies in enumerate([2, 2, 3, 5, 40]):
+        words = prose(seed, 3_000).split(" ")
+        rows += [(seed, " ".join(word if draw.random() > 0.01 else "?" for word in words)) for _ in range(copies)]
+    assert_equals_brute_force(spark, rows, 400, report_bytes=250, block_bytes=50_000)
+
+
 def test_a_repeat_of_several_megabytes_goes_whole(spark):
     long = random.Random(0).randbytes(1_500_000).hex()
     found = remove_repeated_strings(documents(spark, [(1, f"{long}!"), (2, f"<<{long}")]))

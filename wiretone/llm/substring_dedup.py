@@ -4,7 +4,8 @@ No task can index the corpus, so it is first cut into overlapping pieces. The *a
 of a shorter string inside it, and a piece is a stretch of windows with the same anchor. Equal windows have equal
 anchors, so each anchor's pieces can be searched on their own and nothing is missed. Pieces whose anchor is unique,
 which is most of a corpus, are never moved. Identical pieces are counted, and repeat as a whole; they are searched once,
-and only for the sake of a piece without a twin that shares their anchor.
+and only for the sake of a piece without a twin that shares their anchor. Anchors that follow each other in a text are
+searched together, so that the transform holds the bytes in which their pieces overlap only once.
 
 Strings of two lengths are found in one search. Equal long windows begin with equal short ones, so the anchors of the
 short ones serve both, and the common prefixes of one transform give the repeats of either length.
@@ -40,7 +41,9 @@ MAX_PIECE_WINDOWS = 4096
 # By how much each further search narrows the slack between anchor and window. At 400 bytes: 300, 16 and 0.
 SLACK_DIVISOR = 18
 # How many bytes of pieces one task searches.
-TASK_BYTES = 8 * 1024**2
+TASK_BYTES = 16 * 1024**2
+# Anchors go together if they first occur in the same stretch of this many bytes, unless they have more bytes of pieces.
+HOME_BYTES = 8 * 1024
 
 # The `scope` of a text that is searched for windows of every width. Any other scope is the one width to search it for.
 _ALL_WIDTHS = 0
@@ -62,7 +65,7 @@ def remove_repeated_strings(
     the same rule gives for that length. They stay, but show the passages that are too short to be removed.
 
     Null and empty texts have no spans and keep no bytes. Repeated rows are copies of each other, ids may be null or
-    reused, and an empty table stays empty. One anchor may fill `block_bytes` of a transform, which holds at most four
+    reused, and an empty table stays empty. One anchor may fill `block_bytes` of a transform, which holds at most seven
     times that; the result does not depend on it. A text of any length is cut whole, at some tens of bytes of memory for
     each of its own.
     """
@@ -105,8 +108,10 @@ def _repeated_spans(texts: DataFrame, widths: list[int], slack: int, block_bytes
     # A form is a piece's content, whichever texts it stands in.
     example = F.min(F.struct("key", "start")).alias("example")
     forms = save(pieces.groupBy("anchor", "digest", "scope", "length", "windows").agg(copies, example), "forms")
-    load = F.sum("length").alias("load"), (F.min("copies") > 1).alias("is_settled")
-    loads = save(forms.groupBy("anchor").agg(copies, *load), "anchor-loads")
+    load, first = F.sum("length"), F.min("example")
+    home = F.when(load <= HOME_BYTES, F.xxhash64(first["key"], F.floor(first["start"] / HOME_BYTES))).alias("home")
+    is_settled = (F.min("copies") > 1).alias("is_settled")
+    loads = save(forms.groupBy("anchor").agg(copies, load.alias("load"), is_settled, home), "anchor-loads")
     forms = save(lookup_counted(forms.withColumnRenamed("copies", "weight"), loads, ["anchor"], "digest"), "forms")
     open_forms, open_bytes = forms.where("NOT is_settled"), loads.where("NOT is_settled").agg(F.sum("load")).first()[0]
     may_differ = F.lit(slack > 0) | (F.col("scope") == _ALL_WIDTHS)
@@ -195,8 +200,8 @@ def _sliding_minimum(values: np.ndarray, length: int) -> np.ndarray:
 
 
 def _read_forms(texts: DataFrame, forms: DataFrame, save: SaveTable) -> DataFrame:
-    """Each form's `data`, cut out of its example, under its digest as `key`."""
-    details = "scope", "windows", "weight", "anchor", "load"
+    """Each form's `data`, cut from `start` out of the text `source`, under its digest as `key`."""
+    details = "scope", "windows", "weight", "anchor", "load", "home"
     request = F.struct(F.col("digest").alias("key"), *details, "example.start", "length")
     by_text = forms.groupBy(F.col("example.key").alias("key"))
     wanted = save(by_text.agg(F.collect_list(request).alias("forms")), "wanted-forms")
@@ -208,22 +213,24 @@ def _read_forms(texts: DataFrame, forms: DataFrame, save: SaveTable) -> DataFram
         return F.transform("forms", with_data)
 
     # Every read of a binary column copies it, so the text is bound once for all of its forms.
-    contents = texts.join(wanted.hint("shuffle_hash"), "key").select(F.inline(let(F.col("data"), cut_from)))
-    return save(contents.drop("start", "length").distinct(), "form-contents")
+    examples = texts.join(wanted.hint("shuffle_hash"), "key")
+    contents = examples.select(F.col("key").alias("source"), F.inline(let(F.col("data"), cut_from)))
+    return save(contents.drop("length").distinct(), "form-contents")
 
 
 def _search_forms(forms: DataFrame, total_bytes: int, widths: list[int], block_bytes: int) -> DataFrame:
     tasks = max(forms.sparkSession.sparkContext.defaultParallelism, math.ceil(total_bytes / TASK_BYTES))
-    buckets = total_bytes // (2 * block_bytes) + 1
+    buckets = total_bytes // (5 * block_bytes) + 1
     anchor = F.when(F.col("is_crowded"), F.xxhash64("key")).otherwise(F.col("anchor"))
-    forms = forms.withColumn("anchor", anchor)
-    bucketed = forms.withColumn("bucket", F.pmod(F.xxhash64("anchor"), F.lit(buckets))).repartition(tasks, "bucket")
+    home = F.when(F.col("is_crowded") | F.col("home").isNull(), anchor).otherwise(F.col("home"))
+    forms = forms.withColumns({"anchor": anchor, "home": home})
+    bucketed = forms.withColumn("bucket", F.pmod(F.xxhash64("home"), F.lit(buckets))).repartition(tasks, "bucket")
 
     def search(bucket: pa.Table) -> pa.Table:
-        bucket = bucket.sort_by("anchor").combine_chunks().to_batches()[0]
-        bounds = np.append(np.unique(bucket["anchor"], return_index=True)[1], len(bucket))
+        bucket = bucket.sort_by([("home", "ascending"), ("anchor", "ascending")]).combine_chunks().to_batches()[0]
+        bounds = np.append(np.sort(np.unique(bucket["anchor"], return_index=True)[1]), len(bucket))
         loads = np.add.reduceat(pc.binary_length(bucket["data"]).to_numpy(), bounds[:-1])
-        blocks = (bucket[bounds[part.start] : bounds[part.stop]] for part in slices_by_size(loads, 3 * block_bytes))
+        blocks = (bucket[bounds[part.start] : bounds[part.stop]] for part in slices_by_size(loads, 6 * block_bytes))
         return pa.concat_tables(spans for block in blocks for spans in _search_block(block, widths))
 
     return bucketed.groupBy("bucket").applyInArrow(search, "key binary, width int, start int, end int, data binary")
@@ -231,13 +238,15 @@ def _search_forms(forms: DataFrame, total_bytes: int, widths: list[int], block_b
 
 def _search_block(forms: pa.RecordBatch, widths: list[int]) -> Iterator[pa.Table]:
     """The repeated spans of the forms, and with their `data` the spans that crowded forms pass on."""
+    forms = forms.sort_by([("source", "ascending"), ("start", "ascending")])
     block, scopes = TextBlock(forms["data"]), forms["scope"].to_numpy()
-    for width, strings in zip(widths, equal_strings(block.data, widths)):
+    data, positions = _without_overlaps(block, forms["source"], forms["start"].to_numpy())
+    for width, strings in zip(widths, equal_strings(data, widths)):
         fitting = np.clip(np.diff(block.offsets) - width + 1, 0, forms["windows"].to_numpy())
         counts = fitting * np.isin(scopes, [_ALL_WIDTHS, width])
         owners = np.repeat(np.arange(len(block)), counts)
         starts = np.arange(len(owners)) - offsets_of(counts)[owners]
-        strings = strings[block.offsets[owners] + starts]
+        strings = strings[positions[owners] + starts]
         repeated = np.flatnonzero(np.bincount(strings, forms["weight"].to_numpy()[owners])[strings] > 1)
         crowded = np.flatnonzero(forms["is_crowded"].to_numpy(zero_copy_only=False)[owners])
         first_copies = np.sort(crowded[np.unique(strings[crowded], return_index=True)[1]])
@@ -245,6 +254,17 @@ def _search_block(forms: pa.RecordBatch, widths: list[int]) -> Iterator[pa.Table
             yield _spans_of(forms, width, owners[windows], starts[windows], with_data)
 
 
+def _without_overlaps(excerpts: TextBlock, sources: pa.Array, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes that excerpts cover in their sources, and where each begins in them. They come by source and start."""
+    lengths = np.diff(excerpts.offsets)
+    starts = (sources.dictionary_encode().indices.to_numpy().astype(np.int64) << 32) + starts
+    reached = np.maximum.accumulate(np.append(0, starts + lengths))[:-1]
+    overlaps = np.maximum(reached - starts, 0)
+    added = np.maximum(lengths - overlaps, 0)
+    is_added = np.repeat(np.tile([False, True], len(lengths)), np.column_stack([lengths - added, added]).ravel())
+    return excerpts.data[is_added], offsets_of(added)[:-1] - overlaps
+
+
 def _spans_of(forms: pa.RecordBatch, width: int, owners: np.ndarray, starts: np.ndarray, with_data: bool) -> pa.Table:
     """One span for each run of consecutive windows of a form."""
     bounds = np.flatnonzero(np.diff((owners << 32) + starts, prepend=-2, append=-2) != 1)
