@@ -3,19 +3,27 @@
 The archive also keeps the monitors' clock, which trails the newest time of arrival. Each batch ends with a *tick*, a
 row that says where the clock stands, and a packet is `counted_at` its arrival or, if that is earlier, at the clock.
 Windows on that column therefore never meet a row that comes too late, however a reader cuts the files into batches.
+
+A batch's folder, its *load*, begins under `_open`, which is all that the job's other queries list in their triggers.
+Once each of them has read past it, it is *filed* in the archive proper, where it stays. A trigger therefore costs the
+same after a year as after a minute.
 """
 
 import time
 from collections.abc import Callable
-from datetime import datetime
+from datetime import UTC, datetime, timedelta
+from functools import reduce
 from typing import Literal, get_args
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wiretone.functions.times import MICROS
 from wiretone.operators.messages import DECODED_MESSAGES, WELL_FORMED, decode_messages, well_formed
+from wiretone.plans.workspace import materialize
 from wiretone.schemas import PACKETS, TEXT, TIME, struct
 from wiretone.sources.files import Folder
 from wiretone.sources.tables import Batch
@@ -29,10 +37,30 @@ Attribution = Callable[[DataFrame], DataFrame]
 TICK = "tick"
 ARCHIVED_MESSAGES = struct(DECODED_MESSAGES, subscriber=TEXT, second_party=TEXT, counted_at=TIME)
 
+_OPEN, _WRITING_QUERY = "_open", "decode"
+_EPOCH = datetime.fromtimestamp(0, UTC)
+
 
 def read_archive(spark: SparkSession, archive: str) -> DataFrame:
-    """The packets in a monitor's archive, or in any other Parquet folder of packets, for a backfill."""
-    rows = spark.read.schema(DECODED_MESSAGES).parquet(str(archive)).select(DECODED_MESSAGES.names)
+    """The packets in a monitor's archive, or in any other Parquet folder of packets, for a backfill.
+
+    The monitor may go on meanwhile. Its few open loads are copied to the shared folder, because they have yet to move.
+    """
+    folder, reader, copies = Folder(spark, archive), spark.read.schema(DECODED_MESSAGES), {}
+    for load in folder.names(f"{_OPEN}/load=*"):
+        try:
+            copy = materialize(reader.parquet(f"{folder.path}/{load}"), "open-load")
+        except (PySparkException, Py4JJavaError):
+            if folder.exists(load):
+                raise
+        else:
+            # A load that was filed during its copy is read where it lies now.
+            if folder.exists(load):
+                copies[load.partition("=")[2]] = copy
+    filed = reader.parquet(folder.path)
+    if copies and "load" in filed.columns:
+        filed = filed.where(~F.col("load").isin(*copies))
+    rows = reduce(DataFrame.union, (part.select(DECODED_MESSAGES.names) for part in (filed, *copies.values())))
     return well_formed(rows.fillna(WELL_FORMED, "status"))
 
 
@@ -71,36 +99,75 @@ def _archive(
     run: StreamRun, decoded: DataFrame, archive: str, attribute: Attribution, skew_seconds: int, is_live: bool
 ) -> tuple[DataFrame, DataFrame]:
     # A job that starts afresh on an old archive reads back only its own batches.
-    folder, writer = Folder(run.spark, archive), run.decided_once("archive-writer", uuid4().hex)
-    own_loads = Batch(writer, 0).folder.removesuffix("0")
-
-    def seal(draft: str, load: str, clock: int) -> None:
-        blank = {column.name: F.lit(None).cast(column.dataType) for column in ARCHIVED_MESSAGES}
-        tick = blank | {"status": F.lit(TICK), "counted_at": F.timestamp_micros(F.lit(clock))}
-        ticks = run.spark.range(1, numPartitions=1).withColumns(tick).drop("id")
-        ticks.write.mode("append").parquet(f"{folder.path}/{draft}")
-        folder.publish_text(f"{draft}/_clock", str(clock))
-        folder.rename(draft, load)
+    loads = _Loads(run.spark, archive, run.decided_once("archive-writer", uuid4().hex))
 
     def store(messages: DataFrame, batch: Batch) -> None:
-        previous_load, load = (Batch(writer, number).folder for number in (batch.number - 1, batch.number))
-        if folder.exists(load):
+        if loads.has(batch.number):
             return
-        if folder.exists(f"{own_loads}end") and not messages.where(F.col("status") != TICK).isEmpty():
+        if loads.has("end") and not messages.where(F.col("status") != TICK).isEmpty():
             raise ValueError(f"The input of {run.checkpoint} was finished, so no further message can be counted")
-        draft, arrivals, began = f"_drafts/{uuid4().hex}", Observation(), time.time_ns() // 1_000
-        clock = int(folder.read_text(f"{previous_load}/_clock")) if batch.number else 0
+        draft, arrivals, began = loads.new_draft(), Observation(), time.time_ns() // 1_000
+        clock = loads.clock_after(batch.number - 1) if batch.number else 0
         last_arrival = F.max(F.unix_micros("arrival_time")).alias("last")
         rows = attribute(messages.where(F.col("status") != TICK))
         rows = rows.withColumn("counted_at", F.greatest("arrival_time", F.timestamp_micros(F.lit(clock))))
         rows = rows.select([name for name in ARCHIVED_MESSAGES.names if name in rows.columns])
-        rows.observe(arrivals, last_arrival).write.parquet(f"{folder.path}/{draft}")
+        rows.observe(arrivals, last_arrival).write.parquet(f"{loads.folder.path}/{draft}")
         present = arrivals.get["last"] or (began if is_live else 0)
-        seal(draft, load, max(clock, present - skew_seconds * MICROS))
+        loads.seal(draft, batch.number, max(clock, present - skew_seconds * MICROS))
+        if watermark := run.slowest_watermark(besides=_WRITING_QUERY):
+            loads.file(before=watermark)
 
-    run.each_batch("decode", decoded, store)
+    run.each_batch(_WRITING_QUERY, decoded, store)
     run.finish_stage()
-    if run.mode is Mode.FINISH and not run.is_stopped and not folder.exists(f"{own_loads}end"):
-        seal(f"_drafts/{uuid4().hex}", f"{own_loads}end", int(END_OF_TIME.timestamp()) * MICROS)
-    archived = run.read_parquet(f"{folder.create()}/{own_loads}*", ARCHIVED_MESSAGES)
+    if run.mode is Mode.FINISH and not run.is_stopped and not loads.has("end"):
+        loads.seal(loads.new_draft(), "end", int(END_OF_TIME.timestamp()) * MICROS)
+    run.when_caught_up(loads.file)
+    archived = run.read_parquet(f"{loads.folder.path}/{loads.open_pattern}", ARCHIVED_MESSAGES)
     return well_formed(archived), archived.where(F.col("status") == TICK)
+
+
+class _Loads:
+    """The open and the filed loads of one writer, by the number of their batch. The last of all is numbered `end`."""
+
+    def __init__(self, spark: SparkSession, archive: str, writer: str):
+        self._spark, self._prefix = spark, Batch(writer, 0).folder.removesuffix("0")
+        self.folder, self.open_pattern = Folder(spark, archive), f"{_OPEN}/{self._prefix}*"
+        Folder(spark, f"{self.folder.path}/{_OPEN}").create()
+
+    def has(self, number: int | str) -> bool:
+        """Whether that load has been sealed."""
+        return self.folder.exists(self._place(number))
+
+    def clock_after(self, number: int) -> int:
+        """Where the load's tick has set the clock, in microseconds."""
+        return self._clock(self._place(number))
+
+    def new_draft(self) -> str:
+        """A name in the archive that no reader looks at."""
+        return f"_drafts/{uuid4().hex}"
+
+    def seal(self, draft: str, number: int | str, clock: int) -> None:
+        """End a draft with its tick and show it to the readers, all at once."""
+        blank = {column.name: F.lit(None).cast(column.dataType) for column in ARCHIVED_MESSAGES}
+        tick = blank | {"status": F.lit(TICK), "counted_at": F.timestamp_micros(F.lit(clock))}
+        ticks = self._spark.range(1, numPartitions=1).withColumns(tick).drop("id")
+        ticks.write.mode("append").parquet(f"{self.folder.path}/{draft}")
+        self.folder.publish_text(f"{draft}/_clock", str(clock))
+        self.folder.rename(draft, f"{_OPEN}/{self._prefix}{number}")
+
+    def file(self, before: datetime | None = None) -> None:
+        """File all open loads, or those whose tick lies `before` the readers' watermark.
+
+        That watermark stems from the tick of a later load, and files are read in the order in which they were written.
+        """
+        for load in self.folder.names(self.open_pattern):
+            if before is None or _EPOCH + timedelta(microseconds=self._clock(load)) < before:
+                self.folder.rename(load, load.removeprefix(f"{_OPEN}/"))
+
+    def _place(self, number: int | str) -> str:
+        filed = f"{self._prefix}{number}"
+        return filed if self.folder.exists(filed) else f"{_OPEN}/{filed}"
+
+    def _clock(self, load: str) -> int:
+        return int(self.folder.read_text(f"{load}/_clock"))

@@ -83,6 +83,9 @@ class StreamRun:
         self.is_stopped = False
         self._end_markers: Folder | None = None
         self._windowed_writers: dict[str, DataStreamWriter] = {}
+        self._queries: dict[str, StreamingQuery] = {}
+        self._has_all_queries = False
+        self._closing_actions: list[Callable[[], None]] = []
 
     def __enter__(self) -> "StreamRun":
         if self.is_stopped:
@@ -92,8 +95,12 @@ class StreamRun:
     def __exit__(self, error_type: type | None, *_: object) -> None:
         try:
             if error_type is None:
+                self._has_all_queries = True
                 self._wait()
                 self._close_windows()
+                if self.mode is not Mode.FOLLOW and not self.is_stopped:
+                    for action in self._closing_actions:
+                        action()
         finally:
             self.stop()
 
@@ -163,7 +170,8 @@ class StreamRun:
         # A batch without input only closes windows, which the end marker is about to do anyway.
         settings["spark.sql.streaming.noDataMicroBatches.enabled"] = not self._is_marker_due()
         with session_settings(self.spark, settings):
-            self._last_batches[writer.start(checkpointLocation=f"{self.checkpoint}/{name}")] = -1
+            query = self._queries[name] = writer.start(checkpointLocation=f"{self.checkpoint}/{name}")
+            self._last_batches[query] = -1
 
     def each_batch(self, name: str, rows: DataFrame, handle: BatchHandler, output_mode: str = "append") -> None:
         """Start a query that hands each micro-batch to `handle`. After a failure, the same batch comes again."""
@@ -205,6 +213,18 @@ class StreamRun:
         if self.mode is not Mode.FOLLOW:
             self._wait()
 
+    def when_caught_up(self, action: Callable[[], None]) -> None:
+        """Call `action` if the run ends by itself, which is when every query has committed all of its input."""
+        self._closing_actions.append(action)
+
+    def slowest_watermark(self, besides: str) -> datetime | None:
+        """The time that the committed input of all queries but the named one has reached, if each has reported one."""
+        if not self._has_all_queries:
+            return None
+        reports = [query.lastProgress for name, query in self._queries.items() if name != besides]
+        times = [report and report.eventTime.get("watermark") for report in reports]
+        return min(map(datetime.fromisoformat, times)) if times and all(times) else None
+
     def _end_marker(self) -> DataFrame:
         """A stream that gets its only row when a run finishes the input."""
         self._end_markers = Folder(self.spark, f"{self.checkpoint}/end-of-input")
