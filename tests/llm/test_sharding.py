@@ -7,12 +7,14 @@ import pytest
 
 from tests.llm.samples import ODD_TEXTS, collect_keeping_clashes, documents, prose, with_clashes
 from wiretone.llm import sharding
+from wiretone.plans.workspace import session_settings
 
 
+@pytest.mark.parametrize("side", [2048, 2])
 @pytest.mark.parametrize(("shards", "partitions"), [(1, 4), (3, 11), (7, 2), (200, 3)])
-def test_every_row_gets_one_gapless_slot_in_equal_shards(spark, shards, partitions):
+def test_every_row_gets_one_gapless_slot_in_equal_shards(spark, shards, partitions, side):
     rows = [*enumerate([*ODD_TEXTS, prose(0, 50_000)]), *[(None, "copy")] * 93]
-    placed = sharding.shuffle_into_shards(with_clashes(documents(spark, rows, partitions)), shards)
+    placed = sharding.shuffle_into_shards(with_clashes(documents(spark, rows, partitions)), shards, matrix_side=side)
     placed = collect_keeping_clashes(placed)
     assert Counter((row.doc_id, row.text) for row in placed) == Counter(rows)
     assert sorted((row.slot, row.shard) for row in placed) == [divmod(number, shards) for number in range(len(rows))]
@@ -32,8 +34,23 @@ def test_order_is_well_mixed_repeatable_and_takes_one_exchange(spark, tmp_path):
     assert [number for file in files for number in pq.ParquetFile(file).read()["id"].to_pylist()] == orders[0]
 
 
-def test_any_four_rows_come_in_each_of_their_permutations_equally_often(spark):
-    placed = sharding.shuffle_into_shards(spark.range(48_000, numPartitions=4), 3).toPandas()
+def test_tasks_grow_with_an_input_that_has_more_partitions_than_the_matrix(spark, tmp_path):
+    with session_settings(spark, {"spark.sql.files.openCostInBytes": "1g"}):
+        placed = sharding.shuffle_into_shards(spark.range(24_000, numPartitions=24), 2, matrix_side=4)
+        sharding.write_shards(placed, str(tmp_path / "shards"))
+    parts = [pq.ParquetFile(file).read() for file in sorted(tmp_path.glob("shards/shard=*/*.parquet"))]
+    assert [part.num_rows for part in parts] == pytest.approx([1_000] * 24, abs=150)
+    assert np.concatenate([part["slot"] for part in parts]).tolist() == [*range(12_000)] * 2
+    order = np.concatenate([part["id"] for part in parts])
+    assert sorted(order) == list(range(24_000))
+    # Pearson's statistic for independent sources and targets has a mean of 23 * 23 and a deviation of 33.
+    sent = np.histogram2d(order, range(24_000), bins=24)[0]
+    assert ((sent - sent.mean()) ** 2 / sent.mean()).sum() == pytest.approx(529, abs=130)
+
+
+@pytest.mark.parametrize("side", [2048, 1])
+def test_any_four_rows_come_in_each_of_their_permutations_equally_often(spark, side):
+    placed = sharding.shuffle_into_shards(spark.range(48_000, numPartitions=4), 3, matrix_side=side).toPandas()
     places = placed.sort_values(["shard", "slot"])["id"].to_numpy().argsort()
     neighbours, strangers = places.reshape(-1, 4), places.reshape(4, -1).T
     for groups in (neighbours, strangers):

@@ -1,4 +1,4 @@
-"""A uniformly random order of all rows, cut into shards of exactly equal size, with a single exchange.
+"""A uniformly random order of all rows, cut into shards of exactly equal size, with a single exchange of the rows.
 
 See Gustedt, "Efficient sampling of random permutations": if the numbers of rows that go from each source to each target
 are drawn from the multivariate hypergeometric law, shuffling locally before and after gives every order the same odds.
@@ -8,56 +8,78 @@ import json
 import math
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wiretone.llm.frames import unused_name
+from wiretone.plans.ordered import running_sums
 from wiretone.plans.workspace import materialize, scratch_folder
 from wiretone.sources.files import Folder
 
 # `monotonically_increasing_id` counts a partition's rows in this many low bits, and puts the partition above them.
 ROW_BITS = 33
+# Spark numbers its files with five digits, so those of more tasks would not sort in slot order.
+MAX_TASKS = 100_000
 
 
-def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0, max_tasks: int = 2048) -> DataFrame:
+def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0, matrix_side: int = 2048) -> DataFrame:
     """Add each row's `shard`, from 0, and its `slot` there, gapless from 0. Shard sizes differ by at most one row.
 
     The values in a row play no part, so nulls, long texts and repeated rows are dealt like any others and nothing can
     be hot. With fewer rows than shards the last shards stay empty, and an empty table stays empty. The same seed gives
     the same order for the same input partitions.
 
-    A shard is filled as several cells of consecutive slots, so that it never has to fit one task. `max_tasks` bounds
-    the tasks on either side of the exchange, and with them the matrix, which is all that is broadcast.
+    A shard is filled as several cells of consecutive slots, so that it never has to fit one task. The matrix is
+    broadcast, so it keeps to `matrix_side` squared entries, or one per shard. For an input with more partitions it is
+    only the first level of the draw: partitions then share a source and tasks share a cell, and the executors split
+    their counts by lot. Tasks on both sides of the exchange thus grow with the input, and the order stays uniform.
     """
-    if shards < 1:
-        raise ValueError("shards must be at least 1")
-    origin, cell, bounds = unused_name("origin"), unused_name("cell"), unused_name("bounds")
-    drawn = rows.coalesce(max_tasks).withColumn(origin, F.xxhash64(F.lit(seed), F.monotonically_increasing_id()))
+    if min(shards, matrix_side) < 1:
+        raise ValueError("shards and matrix_side must be at least 1")
+    origin, cell, task, bounds, first_slot = map(unused_name, ("origin", "cell", "task", "bounds", "first_slot"))
+    drawn = rows.withColumn(origin, F.xxhash64(F.lit(seed), F.monotonically_increasing_id()))
     # Written down, so that the counts below stay true of the rows whichever tasks are run again.
     mixed = materialize(drawn.sortWithinPartitions(origin).withColumn(origin, F.monotonically_increasing_id()), "mixed")
-    source, rank = F.shiftright(origin, ROW_BITS), F.col(origin) % 2**ROW_BITS
-    source_sizes = dict(sorted(mixed.groupBy(source).count().collect()))
+
+    def lot(purpose: str) -> Column:
+        # The hash permutes the 64-bit numbers, so no two rows draw the same lot.
+        return F.xxhash64(F.lit(seed), F.lit(purpose), origin)
+
+    partition, turn = F.shiftright(origin, ROW_BITS), F.col(origin) % 2**ROW_BITS
+    source = (partition % max(1, matrix_side**2 // max(matrix_side, shards))).alias("source")
+    sources = sorted(mixed.groupBy(source).agg(F.count("*"), F.count_distinct(partition)).collect())
+    source_sizes, partitions = {number: size for number, size, _ in sources}, sum(members for *_, members in sources)
     total = sum(source_sizes.values())
 
-    cells_per_shard = max(1, min(math.ceil(len(source_sizes) / shards), max_tasks // shards))
-    cells = shards * cells_per_shard
+    cells = shards * _divisions(shards, wanted=partitions, most=matrix_side)
     # Cell c belongs to shard c % shards. The first `larger` cells take one more row, which levels the shards too.
     cell_size, larger = divmod(total, cells)
     matrix = communication_matrix(list(source_sizes.values()), cell_size + (np.arange(cells) < larger), seed)
-    table = _bounds_table(rows.sparkSession, list(source_sizes), matrix).select(F.struct("*").alias(bounds))
-    routed = mixed.join(F.broadcast(table), source == F.col(bounds)["source"]).withColumn(cell, F.lit(0))
+    table = _bounds_table(rows.sparkSession, list(source_sizes), matrix)
+    if partitions > len(sources):
+        turn = lot("turn")
+        table = _bounds_in_lots(table, mixed.select(source, turn.alias("lot")), total)
+    routed = mixed.join(F.broadcast(table.select(F.struct("*").alias(bounds))), source == F.col(bounds)["source"])
+    routed = routed.withColumn(cell, F.lit(0))
     for bit in reversed(range(cells.bit_length())):
         further = F.col(cell) + 2**bit
-        is_reached = F.get(F.col(bounds)["first_ranks"], further) <= rank
+        is_reached = F.get(F.col(bounds)["first_turns"], further) <= turn
         routed = routed.withColumn(cell, F.when(is_reached, further).otherwise(F.col(cell)))
 
-    shard, earlier_cells = F.col(cell) % shards, F.floor(F.col(cell) / shards)
-    larger_cells = F.ceil((larger - shard) / shards)
-    first_slot = earlier_cells * cell_size + F.least(earlier_cells, larger_cells)
-    mixed_again = Window.partitionBy(cell).orderBy(F.xxhash64(F.lit(seed), cell, origin), origin)
-    exchanged = routed.drop(bounds).repartitionById(cells, cell)
-    placed = exchanged.withColumns({"shard": shard, "slot": first_slot + F.row_number().over(mixed_again) - 1})
-    return placed.drop(origin, cell)
+    per_cell, shard = _divisions(cells, wanted=partitions, most=MAX_TASKS), F.col(cell) % shards
+    routed = routed.drop(bounds).withColumn(task, (F.col(cell) * per_cell + F.pmod(lot("task"), per_cell)).cast("int"))
+    task_sizes = routed.groupBy(shard.alias("shard"), task).count()
+    earlier_rows = F.sum("count").over(Window.partitionBy("shard").orderBy(task)) - F.col("count")
+    first_slots = materialize(task_sizes.select(task, earlier_rows.alias(first_slot)), "first-slots")
+    exchanged = routed.repartitionById(cells * per_cell, task).join(F.broadcast(first_slots), task)
+    mixed_again = F.row_number().over(Window.partitionBy(task).orderBy(lot("slot")))
+    placed = exchanged.withColumns({"shard": shard, "slot": F.col(first_slot) + mixed_again - 1})
+    return placed.drop(origin, cell, task, first_slot)
+
+
+def _divisions(count: int, wanted: int, most: int) -> int:
+    """Into how many parts to cut each of `count` things to get the `wanted` number, but if possible not over `most`."""
+    return max(1, min(math.ceil(wanted / count), most // count))
 
 
 def communication_matrix(source_sizes: list[int], target_sizes: np.ndarray, seed: int) -> np.ndarray:
@@ -84,12 +106,23 @@ def _draw_without_replacement(random: np.random.Generator, places: np.ndarray, w
 
 
 def _bounds_table(spark: SparkSession, sources: list[int], matrix: np.ndarray) -> DataFrame:
-    """For each `source`, the rank from which its rows go to each cell."""
-    first_ranks = (np.cumsum(matrix, axis=1) - matrix).tolist()
-    lines = (json.dumps({"source": source, "first_ranks": ranks}) for source, ranks in zip(sources, first_ranks))
+    """For each `source`, the turn from which its rows go to each cell. A row's turn is its rank in the source."""
+    first_turns = (np.cumsum(matrix, axis=1) - matrix).tolist()
+    lines = (json.dumps({"source": source, "first_turns": turns}) for source, turns in zip(sources, first_turns))
     folder = Folder(spark, scratch_folder(spark, "communication-matrix"))
     folder.publish_text("matrix.json", "\n".join(lines))
-    return spark.read.schema("source long, first_ranks array<long>").json(folder.path)
+    return spark.read.schema("source long, first_turns array<long>").json(folder.path)
+
+
+def _bounds_in_lots(bounds: DataFrame, lots: DataFrame, row_count: int) -> DataFrame:
+    """The same bounds for sources that span partitions: each rank is replaced by the `lot` that has it in its source.
+
+    Only the lots are sorted. Cutting them there splits a source's counts among its partitions hypergeometrically.
+    """
+    ranked = running_sums(lots, ["source"], [F.col("lot")], {"nth": F.lit(1)}, row_count)
+    wanted = bounds.select("source", F.explode("first_turns").alias("rank"))
+    cuts = wanted.join(ranked.withColumn("rank", F.col("nth") - 1), ["source", "rank"])
+    return materialize(cuts.groupBy("source").agg(F.sort_array(F.collect_list("lot")).alias("first_turns")), "cuts")
 
 
 def write_shards(sharded: DataFrame, new_folder: str) -> None:
