@@ -58,6 +58,11 @@ def test_any_four_rows_come_in_each_of_their_permutations_equally_often(spark, s
         assert [orders[order] for order in permutations(range(4))] == pytest.approx([500] * 24, abs=90)
 
 
+def test_the_plan_stays_small_for_thousands_of_shards(spark):
+    placed = sharding.shuffle_into_shards(spark.range(100, numPartitions=2), 4096)
+    assert len(placed._jdf.queryExecution().optimizedPlan().toString()) < 20_000
+
+
 def test_the_matrix_follows_the_hypergeometric_law():
     corners = Counter(sharding.communication_matrix([3, 4], np.array([3, 2, 2]), seed)[0, 0] for seed in range(3500))
     assert [corners[count] for count in range(4)] == pytest.approx([400, 1800, 1200, 100], abs=75)

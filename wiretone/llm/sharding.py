@@ -71,7 +71,8 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0, matrix_side
     task_sizes = routed.groupBy(shard.alias("shard"), task).count()
     earlier_rows = F.sum("count").over(Window.partitionBy("shard").orderBy(task)) - F.col("count")
     first_slots = materialize(task_sizes.select(task, earlier_rows.alias(first_slot)), "first-slots")
-    exchanged = routed.repartitionById(cells * per_cell, task).join(F.broadcast(first_slots), task)
+    # An inner join would push a null check down through the search above, tripling its size with each bit.
+    exchanged = routed.repartitionById(cells * per_cell, task).join(F.broadcast(first_slots), task, "left")
     mixed_again = F.row_number().over(Window.partitionBy(task).orderBy(lot("slot")))
     placed = exchanged.withColumns({"shard": shard, "slot": F.col(first_slot) + mixed_again - 1})
     return placed.drop(origin, cell, task, first_slot)
