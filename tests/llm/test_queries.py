@@ -78,10 +78,24 @@ def test_secret_digests(spark, data_dir, docs):
         kinds, listed = [kind for kind, _, _ in secrets], ",".join(":".join(map(str, secret)) for secret in secrets)
         return *map(kinds.count, ("assign", "access", "hex")), sha256(listed)
 
-    expected = [(doc_id, *summary(plain_known(text))) for doc_id, text in docs]
+    expected = [(doc_id, *summary(plain_known(text, group=0))) for doc_id, text in docs]
     assert first_columns(queries.secret_spans(spark, data_dir), 5) == expected
 
 
+def test_an_assignment_is_reported_from_its_keyword_and_judged_by_its_value(spark, tmp_path):
+    # These credentials are made up for the test.
+    cases = [
+        ('😀 Token = "0123456789abcdef"', (1, 0, 1), "assign:2:27,hex:11:27"),
+        ("my_API_KEY:AKIA0123456789WXYZ", (1, 1, 0), "assign:3:29,access:11:29"),
+        ("password = too.short.1", (0, 0, 0), ""),
+        (None, (0, 0, 0), ""),
+    ]
+    rows = [(doc_id, text) for doc_id, (text, _, _) in enumerate(cases)]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    expected = [(doc_id, *counts, sha256(spans), spans) for doc_id, (_, counts, spans) in enumerate(cases)]
+    assert first_columns(queries.secret_spans(spark, str(tmp_path)), 6) == expected
+
+
 def test_token_digests(spark, data_dir, docs):
     ranks = {token: rank for rank, token in enumerate(queries.default_vocabulary().tokens.to_pylist())}
     encoding = tiktoken.Encoding("test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})

@@ -21,8 +21,8 @@ def model(spark):
     return secret_scan.train_randomness_model(secret_scan.labelled_samples(corpus, per_label=4000))
 
 
-def plain_known(text: str) -> list[tuple]:
-    found = [("assign", *match.span(2)) for match in re.finditer(ASSIGNMENT, text) if len(match[2]) >= 12]
+def plain_known(text: str, group: int = 2) -> list[tuple]:
+    found = [("assign", *match.span(group)) for match in re.finditer(ASSIGNMENT, text) if len(match[2]) >= 12]
     found += [("access", *match.span()) for match in re.finditer("AKIA[A-Z0-9]+", text) if len(match[0]) >= 18]
     found += [("hex", *match.span()) for match in re.finditer("[0-9a-f]+", text) if len(match[0]) >= 16]
     return sorted(found, key=lambda secret: secret[1])

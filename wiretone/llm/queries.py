@@ -92,7 +92,10 @@ def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets: counts and a digest of the known forms, and the spans of all, the model's included."""
+    """Each document's secrets: counts and a digest of the known forms, and the spans of all, the model's included.
+
+    The span of an assignment begins at its keyword.
+    """
     docs = read_table(spark, data_dir, "documents")
     model = secret_scan.train_randomness_model(secret_scan.labelled_samples(docs))
 
@@ -103,7 +106,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         spans = F.transform(secrets, lambda secret: F.concat_ws(":", secret["kind"], secret["start"], secret["end"]))
         return F.array_join(spans, ",")
 
-    return secret_scan.find_secrets(docs, model).select(
+    return secret_scan.find_secrets(docs, model, whole_matches=True).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in secret_scan.KNOWN_FORMS),
         F.sha2(listed(of_kinds(*secret_scan.KNOWN_FORMS)), 256).alias("base_sha256"),

@@ -106,30 +106,36 @@ def _identifier(draw: random.Random, vocabulary: list[str]) -> str:
 
 
 def find_secrets(
-    docs: DataFrame, model: RandomnessModel, text_column: str = "text", min_length: int = 12, min_score: float = 8.0
+    docs: DataFrame,
+    model: RandomnessModel,
+    text_column: str = "text",
+    min_length: int = 12,
+    min_score: float = 8.0,
+    whole_matches: bool = False,
 ) -> DataFrame:
     """Add `secrets`: the `kind`, `start` and `end` of each find, in code points, ordered by start and then kind.
 
     Every known form is searched on its own, leftmost first and without overlap; for an assignment the span is the
-    value. The model adds, as kind `random`, each token of at least `min_length` characters, with a letter among them,
-    that scores over `min_score` and does not already lie inside a known secret. The default length is that of the
-    shortest known form.
+    value, or with `whole_matches` everything from the keyword to the value's end. The model adds, as kind `random`,
+    each token of at least `min_length` characters, with a letter among them, that scores over `min_score` and does not
+    already lie inside a known secret. The default length is that of the shortest known form.
 
     Whole texts are scanned, without a shuffle. Null and empty texts have no secrets, repeated rows are each scanned,
     and an empty table stays empty.
     """
-    scan = partial(_scan, model=model, token=f"{TOKEN_CHARACTER}{{{min_length},}}", min_score=min_score)
+    token = f"{TOKEN_CHARACTER}{{{min_length},}}"
+    scan = partial(_scan, model=model, token=token, min_score=min_score, whole_matches=whole_matches)
     fields = "secrets array<struct<kind: string, start: long, end: long>>"
     return with_fields(docs, map_blocks(text_column, scan, fields, block_bytes=4 * 1024**2))
 
 
-def _scan(block: TextBlock, model: RandomnessModel, token: str, min_score: float) -> dict:
+def _scan(block: TextBlock, model: RandomnessModel, token: str, min_score: float, whole_matches: bool) -> dict:
     # One linear pass in Arrow spares the slower search for positions wherever there is nothing to find.
     anything = "|".join(f"(?:{pattern})" for pattern in [token, *(pattern for pattern, _ in KNOWN_FORMS.values())])
     secrets = [[] for _ in range(len(block))]
     for row in pc.indices_nonzero(pc.match_substring_regex(block.array, anything)).to_pylist():
         text = block.array[row].as_py().decode(errors="replace")
-        known = _known_secrets(text)
+        known = _known_secrets(text, whole_matches)
         starts, reach = [start for _, start, _ in known], [0, *accumulate((end for _, _, end in known), max)]
         added = [
             (RANDOM_KIND, *match.span())
@@ -142,9 +148,9 @@ def _scan(block: TextBlock, model: RandomnessModel, token: str, min_score: float
     return {"secrets": secrets}
 
 
-def _known_secrets(text: str) -> list[tuple[str, int, int]]:
+def _known_secrets(text: str, whole_matches: bool) -> list[tuple[str, int, int]]:
     found = [
-        (kind, *match.span(1))
+        (kind, *match.span(0 if whole_matches else 1))
         for kind, (pattern, min_length) in KNOWN_FORMS.items()
         for match in re.finditer(pattern, text, re.ASCII)
         if len(match[1]) >= min_length
