@@ -3,6 +3,7 @@ from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
+from pyspark import Accumulator, AccumulatorParam
 from pyspark.sql import SparkSession
 
 from wiretone.session import build_session
@@ -53,3 +54,30 @@ def as_if_huge(spark: SparkSession) -> Iterator[None]:
     yield
     for key in settings:
         spark.conf.unset(key)
+
+
+@pytest.fixture
+def largest_batch(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Accumulator:
+    """The bytes of the largest batch that enters or leaves a `mapInArrow`, starting from Spark's default limit."""
+
+    class Greatest(AccumulatorParam):
+        def zero(self, _):
+            return 0
+
+        def addInPlace(self, one, other):
+            return max(one, other)
+
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    largest, frame_type = spark.sparkContext.accumulator(0, Greatest()), type(spark.range(0))
+    map_in_arrow = frame_type.mapInArrow
+
+    def measured(batches):
+        for batch in batches:
+            largest.add(batch.nbytes)
+            yield batch
+
+    def map_measured(rows, function, schema):
+        return map_in_arrow(rows, lambda batches: measured(function(measured(batches))), schema)
+
+    monkeypatch.setattr(frame_type, "mapInArrow", map_measured)
+    return largest

@@ -238,3 +238,24 @@ def test_catalogue_is_the_same_for_overlapping_repeated_and_reordered_batches(sp
         (2, None, at(0), 3),
         (3, "other", at(3), 1),
     ]
+
+
+def test_indexing_holds_only_a_few_clips_at_a_time(spark, tmp_path, largest_batch):
+    bulky = wave_file(tone(440), extra=b"JUNK" + struct.pack("<I", 500_000) + bytes(500_000))
+    corpus = Corpus(spark, str(tmp_path))
+    corpus.index(uploads(spark, [bulky] * 30).coalesce(1), pitch_namer, word_hasher)
+    assert [row["status"] for row in records(corpus.outcomes().select("status"))] == ["stored"] * 30
+    assert len(bulky) < largest_batch.value < 5 * 1024**2
+
+
+def test_a_clip_larger_than_a_batch_is_read_whole(spark):
+    clips = uploads(spark, [wave_file(np.zeros(frames)) for frames in (10, 3_000_000, 20)]).coalesce(1)
+    assert [row["frames"] for row in records(audio.audio_durations(clips), "upload_id")] == [10, 3_000_000, 20]
+
+
+def test_the_vectors_of_many_short_texts_are_handed_back_in_parts(spark, largest_batch):
+    texts = spark.range(5_000, numPartitions=1).withColumn("text", F.col("id").cast("string"))
+    encoded = embed_texts(texts, "text", word_hasher).toArrow().sort_by("id")
+    expected = np.float32(word_hasher()([str(number) for number in range(5_000)]))
+    assert np.array_equal(np.stack(encoded["text_embedding"].to_numpy()), expected)
+    assert 0 < largest_batch.value < 1024**2

@@ -7,8 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from wiretone.plans.batches import map_small_batches
 from wiretone.schemas import TEXT, struct
 
+# Results can be far larger than their inputs, so they are handed back after about this many rows.
+RESULTS_AT_ONCE = 512
+
 # Takes a list of inputs and returns, for each, a tuple of outputs.
 Step = Callable[[list], Sequence[tuple]]
 
@@ -25,9 +29,11 @@ def apply_step(
 
     `load_step` runs once per task, so a model is loaded where it is used and never travels. A batch that raises is
     tried again row by row. Failing to load the step, or running out of memory, fails the task so that Spark retries it.
+    A task holds one small batch of inputs at a time, however many rows it has.
     """
     kept = rows.drop(source).schema
     added = to_arrow_schema(struct(outputs, error=TEXT))
+    part_size = max(RESULTS_AT_ONCE // batch_size, 1) * batch_size
 
     def attempt(step: Step, inputs: list) -> list[tuple]:
         try:
@@ -41,7 +47,8 @@ def apply_step(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         step = None
-        for batch in filter(len, batches):
+        parts = (whole.slice(first, part_size) for whole in batches for first in range(0, len(whole), part_size))
+        for batch in parts:
             step = step or load_step()
             results = []
             for start in range(0, batch.num_rows, batch_size):
@@ -49,4 +56,4 @@ def apply_step(
             columns = [pa.array(values, field.type) for values, field in zip(zip(*results), added)]
             yield pa.record_batch(batch.select(kept.names).columns + columns, names=kept.names + added.names)
 
-    return rows.mapInArrow(run, struct(kept, outputs, error=TEXT))
+    return map_small_batches(rows, run, struct(kept, outputs, error=TEXT))
