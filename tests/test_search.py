@@ -1,5 +1,6 @@
 """Exact and approximate vector search, held against brute force."""
 
+import tracemalloc
 from collections import defaultdict
 
 import numpy as np
@@ -209,6 +210,28 @@ def test_vectors_are_added_once_under_a_bounded_number_of_centres(spark, tmp_pat
     assert [hit["doc_id"] for hit in hits] == [f"{n:02}" for n in range(20)]
 
 
+def test_an_index_is_built_extended_and_searched_in_small_batches(spark, tmp_path, largest_batch):
+    points = np.random.default_rng(0).normal(size=(4, 384)).astype(np.float32)[np.arange(10_000) % 4]
+    columns = {"doc_id": [f"{n:05}" for n in range(10_000)], "text_embedding": matrices.to_vectors(points)}
+    corpus = materialize(spark.createDataFrame(pa.table(columns)).coalesce(1), "corpus")
+    vector_index.build_index(corpus.where("doc_id >= '05000'"), tmp_path)
+    vector_index.extend_index(corpus, tmp_path)
+    request = frame(spark, schemas.SEARCH_REQUESTS, [{"request_id": 1, "text_embedding": points[0].tolist()}])
+    hits = records(vector_index.search_index(request, tmp_path), "rank")
+    assert [hit["doc_id"] for hit in hits] == [f"{n:05}" for n in range(0, 40, 4)]
+    assert 0 < largest_batch.value < 5 * 1024**2
+
+
+def test_distances_are_computed_without_copies_of_their_matrix():
+    points, centres = np.split(np.random.default_rng(0).normal(size=(2_000, 3)), 2)
+    tracemalloc.start()
+    distances = matrices.squared_distances(points, centres)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert np.allclose(distances, ((points[:, None] - centres) ** 2).sum(axis=2))
+    assert peak < 1.5 * distances.nbytes
+
+
 def neighbour_recall(corpus) -> float:
     sounds = unit_vectors(corpus, "doc_id", "audio_embedding", 128)
     lists = ranked_lists(clusters.similar_clips(corpus), "doc_id", "neighbour_id", "similarity")

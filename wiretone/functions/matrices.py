@@ -55,8 +55,10 @@ def best_per_row(scores: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np
 
 def squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """From every point to every centre, rounded so that equal points always agree on the nearest."""
-    distances = np.einsum("ij,ij->i", points, points)[:, None] + points @ (-2 * centres.T) + (centres**2).sum(axis=1)
-    return np.maximum(distances, 0).round(12)
+    distances = points @ (-2 * centres.T)
+    distances += np.einsum("ij,ij->i", points, points)[:, None]
+    distances += (centres**2).sum(axis=1)
+    return np.maximum(distances, 0, out=distances).round(12, out=distances)
 
 
 def nearest_centre(points: np.ndarray, centres: np.ndarray) -> np.ndarray:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from wiretone.functions import matrices
 from wiretone.functions.vectors import is_usable
 from wiretone.operators.search import DEFAULT_HITS, SINGLE_WEIGHT, TEXT_SEARCH, Modality, best_documents
+from wiretone.plans.batches import map_small_batches
 from wiretone.plans.kmeans import in_sample, refine_centres
 from wiretone.plans.workspace import staged
 from wiretone.schemas import BINARY, INT, TEXT, struct
@@ -81,7 +82,8 @@ def _write_part(vectors: DataFrame, cells: pa.Table, dim: int, path: str) -> Non
             nearest = numbers[matrices.nearest_centre(matrices.unit_matrix(batch["vector"], dim), centres)]
             yield pa.record_batch([batch["id"], matrices.pack(batch["vector"], dim), nearest], _ENTRIES.names)
 
-    vectors.mapInArrow(place, _ENTRIES).hint("rebalance", "cell").write.partitionBy("cell").parquet(f"{path}/vectors")
+    entries = map_small_batches(vectors, place, _ENTRIES)
+    entries.hint("rebalance", "cell").write.partitionBy("cell").parquet(f"{path}/vectors")
     sizes = _entries(spark, [path]).groupBy("cell").count()
     sizes.join(spark.createDataFrame(cells, _CENTRES), "cell").write.parquet(f"{path}/cells")
 
@@ -108,7 +110,7 @@ def search_index(
 
     asked = requests.select(F.col("request_id").alias("id"), modality.vector)
     asked = asked.where(is_usable(F.col(modality.vector), modality.dim))
-    probes = asked.mapInArrow(route, struct(asked.schema, cell=INT))
+    probes = map_small_batches(asked, route, struct(asked.schema, cell=INT))
     probed_cells = [row.cell for row in probes.select("cell").distinct().collect()]
     documents = _entries(spark, parts).where(F.col("cell").isin(probed_cells))
     queries = probes.withColumns({"top_k": F.lit(hits), modality.weight: F.lit(SINGLE_WEIGHT)})

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from wiretone.functions.matrices import best_per_row, unit_matrix
 from wiretone.functions.text import or_default
 from wiretone.functions.vectors import is_usable
+from wiretone.plans.batches import map_small_batches
 from wiretone.plans.tiles import compare_within_cells
 from wiretone.schemas import AUDIO_DIM, DOUBLE, INT, LONG, TEXT_DIM, struct
 
@@ -119,7 +120,7 @@ def best_documents(queries: DataFrame, documents: DataFrame, modalities: Sequenc
                 if asking.num_rows:
                     yield from _score(asking, pa.table(present), modalities).to_batches()
 
-    hits = best_hits(documents.mapInArrow(scan, schema).select("*", merge_group()))
+    hits = best_hits(map_small_batches(documents, scan, schema).select("*", merge_group()))
     return F.broadcast(hits) if sum(held["top_k"].to_pylist()) <= MAX_BROADCAST_HITS else hits
 
 

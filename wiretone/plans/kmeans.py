@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wiretone.functions.matrices import group_sums, nearest_centre, squared_distances, to_vectors
+from wiretone.plans.batches import map_small_batches
 from wiretone.schemas import DOUBLE, INT, struct
 
 log = logging.getLogger(__name__)
@@ -43,7 +44,7 @@ class Clustering:
                 labelled = batch.append_column("cluster_id", pa.array(clusters, pa.int32()))
                 yield labelled.append_column("distance", pa.array(distances))
 
-        return rows.mapInArrow(label, struct(rows.schema, cluster_id=INT, distance=DOUBLE))
+        return map_small_batches(rows, label, struct(rows.schema, cluster_id=INT, distance=DOUBLE))
 
 
 def fit_kmeans(
@@ -138,7 +139,7 @@ def _refine(
             totals += np.column_stack(group_sums(np.column_stack([moved, points]), clusters, len(centres)))
         yield pa.record_batch({"slot": np.arange(totals.size), "total": totals.ravel()})
 
-    partial = rows.select("vector").mapInArrow(summarize, "slot long, total double")
+    partial = map_small_batches(rows.select("vector"), summarize, "slot long, total double")
     totals = partial.groupBy("slot").agg(F.sum("total").alias("total")).toArrow().sort_by("slot")["total"]
     sizes, moved, sums = np.hsplit(totals.to_numpy().reshape(len(centres), -1), [1, 2])
     means = np.where(sizes > 0, sums / np.maximum(sizes, 1), centres)
